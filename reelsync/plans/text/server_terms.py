@@ -1,0 +1,39 @@
+"""Terms with offsets and positions as the search server's own analyzer produces them."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelsync.functions.fields import evaluated_once
+from reelsync.functions.tokens import RUSSIAN_STOP_WORDS
+from reelsync.functions.word_breaks import lower_each_letter, segmented_words
+from reelsync.model import ENTITIES
+from reelsync.operators.analysis import reduce_to_terms
+from reelsync.operators.frames import union_tagged
+from reelsync.plans.text.terms import index_texts, is_unstemmed_field
+from reelsync.session import concurrently
+from reelsync.sources.catalog import read_catalog
+
+# Search servers ship the full Snowball Russian stop list, which has eight more words.
+SERVER_RUSSIAN_STOP_WORDS = [*RUSSIAN_STOP_WORDS, *"сказал человек жизнь говорил кажется сказать сегодня сказала".split()]
+
+
+def server_exact_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every term of every document with its position and character offsets, for highlighting and term vectors."""
+    catalog = read_catalog(spark, data_dir)
+    texts = union_tagged("index_name", concurrently(spark, lambda name: index_texts(catalog, name), ENTITIES))
+    return server_terms(texts.repartition("id", "field", "ordinal"), is_unstemmed_field())
+
+
+def server_terms(texts: DataFrame, verbatim: Column | None = None) -> DataFrame:
+    """Replace ``text`` with rows of ``(position, term, start_offset, end_offset)``, each counted within that text.
+
+    Unlike the plain tokenizer, Unicode segmentation keeps ``3.14``, ``u.s.a`` and combining accents inside
+    one word, and makes words of emoji and of single ideographs.
+    """
+    key = [name for name in texts.columns if name != "text"]
+    words = texts.select(*key, F.posexplode(segmented_words("text")).alias("position", "word"))
+    token = evaluated_once(lower_each_letter("word.word")).alias("token")
+    tokens = words.select(*key, "position", token, "word.start_offset", "word.end_offset")
+    return reduce_to_terms(tokens, verbatim, SERVER_RUSSIAN_STOP_WORDS)

@@ -1,0 +1,77 @@
+"""The nine catalog tables, wherever they come from."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import cache, cached_property, partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelsync.model import CREDIT_TABLES, ENTITIES, ENTITY_ROW, ENTITY_TABLES
+from reelsync.operators.frames import union_all, union_tagged
+from reelsync.operators.keyed import upsert
+from reelsync.sources.parquet import read_checked, read_table
+
+
+class Catalog:
+    """The catalog as DataFrames. ``load`` opens a table by name, and is called only for tables in use."""
+
+    def __init__(self, load: Callable[[str], DataFrame]):
+        self.table = cache(load)
+
+    @property
+    def film(self) -> DataFrame:
+        return self.table("film")
+
+    @property
+    def person(self) -> DataFrame:
+        return self.table("person")
+
+    @property
+    def genre(self) -> DataFrame:
+        return self.table("genre")
+
+    @property
+    def film_genre(self) -> DataFrame:
+        return self.table("film_genre")
+
+    @cached_property
+    def credits(self) -> DataFrame:
+        """The three credit tables as ``(path, film_id, person_id)``, with repeated and dangling links."""
+        return union_tagged("path", {path: self.table(name) for path, name in CREDIT_TABLES.items()})
+
+    @cached_property
+    def links(self) -> DataFrame:
+        """Credits and genre links together as ``(path, film_id, member_id)``."""
+        genres = self.film_genre.select(F.lit("genres").alias("path"), "film_id", F.col("genre_id").alias("member_id"))
+        return self.credits.withColumnRenamed("person_id", "member_id").unionByName(genres)
+
+    def entity(self, entity: str) -> DataFrame:
+        return self.table(ENTITY_TABLES[entity])
+
+    def stamps(self, *entities: str) -> DataFrame:
+        """``(entity, id, updated_at)`` of every row of the given entities, or of all three."""
+        return union_tagged("entity", {name: self.entity(name).select("id", "updated_at") for name in entities or ENTITIES})
+
+    def entity_rows(self, *entities: str) -> DataFrame:
+        """Whole rows of the given entities, or of all three, with nulls in the columns that a table lacks."""
+        tagged = (self.entity(name).withColumn("entity", F.lit(name)) for name in entities or ENTITIES)
+        return union_all(rows.to(ENTITY_ROW) for rows in tagged)
+
+    def edited(self, edits: DataFrame) -> Catalog:
+        """The catalog after ``edits``, at most one per entity and id, have replaced or added their rows."""
+        entities = {table: entity for entity, table in ENTITY_TABLES.items()}
+
+        def load(name: str) -> DataFrame:
+            rows = self.table(name)
+            if name not in entities:
+                return rows
+            return upsert(rows, edits.where(F.col("entity") == entities[name]).select(*rows.columns), ["id"])
+
+        return Catalog(load)
+
+
+def read_catalog(spark: SparkSession, data_dir: str, checked: bool = False) -> Catalog:
+    """The catalog in a folder of Parquet tables. ``checked`` compares their stored schemas with the declared ones."""
+    return Catalog(partial(read_checked if checked else read_table, spark, data_dir))

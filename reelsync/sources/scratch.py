@@ -1,0 +1,81 @@
+"""Intermediate tables in the cluster's shared checkpoint folder."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from reelsync.sources import files
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a folder that nothing uses yet and that every executor can reach."""
+    return f"{_shared_folder(spark)}/reelsync-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a job keeps its tables: ``output_dir``, or a new shared folder if the caller names none."""
+    return output_dir or new_folder(spark, "output")
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a shared table and return that table.
+
+    The rows then survive the loss of any executor and stay the same for every later step. Spark also
+    knows their true size, so it broadcasts them only when they are small, and it can split a hot key
+    in a join against them, which it cannot do against the direct output of an aggregation.
+    """
+    spark = rows.sparkSession
+    scope = _scope_folder.get()
+    path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "stage")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def stage_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``stage``, and also return aggregates over all rows, taken during the same pass."""
+    observation = Observation()
+    staged = stage(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return staged, observation.get
+
+
+def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``stage``, and also return the number of rows."""
+    staged, measured = stage_measured(rows, rows_written=F.count(F.lit(1)))
+    return staged, measured["rows_written"]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Stage into a new folder and remove it on leaving, so that an endless job leaves nothing behind."""
+    folder = new_folder(spark, "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        file_system, location = files.locate(spark, folder)
+        file_system.delete(location, True)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelsync-"))
+    return context.getCheckpointDir()
