@@ -40,11 +40,7 @@ DOUBLE_SUFFIXES = {
     "logi": "log",
 }
 DERIVED_SUFFIXES = {"icate": "ic", "ative": "", "alize": "al", "iciti": "ic", "ical": "ic", "ful": "", "ness": ""}
-FINAL_SUFFIXES = {
-    **dict.fromkeys("al ance ence er ic able ible ant ement ment ent ou ism ate iti ous ive ize".split(), ""),
-    "sion": "s",
-    "tion": "t",
-}
+FINAL_SUFFIXES = dict.fromkeys("al ance ence er ic able ible ant ement ment ent ou ism ate iti ous ive ize".split(), "")
 
 # The Snowball Russian ending classes. Those named AFTER_A count only after а or я.
 GERUND_AFTER_A = "в вши вшись"
@@ -71,6 +67,7 @@ def stem_english(token: Column) -> Column:
     """The Porter stem of a lower-case token; tokens under three characters stay as they are."""
     ed_or_ing = f"(?!{_ending('eed')}){_ending('ed ing')}(?={_HAS_VOWEL})"
     doubled_consonant = r"(?:([^aeiouylsz])(?=\1)|Y(?=y))"
+    ion_after_s_or_t = f"{_ending('ion')}(?=[st])(?={_MEASURE_ABOVE_1})"
     silent_e = f"e(?={_MEASURE_ABOVE_0})(?!{_ONE_SHORT_SYLLABLE})"
     rewrites = [
         # Step 1: plurals, then -ed and -ing, then a final y.
@@ -86,7 +83,7 @@ def stem_english(token: Column) -> Column:
             _in_turn(
                 _suffix_rules(DOUBLE_SUFFIXES, _MEASURE_ABOVE_0),
                 _suffix_rules(DERIVED_SUFFIXES, _MEASURE_ABOVE_0),
-                _suffix_rules(FINAL_SUFFIXES, _MEASURE_ABOVE_1),
+                f"{_suffix_rules(FINAL_SUFFIXES, _MEASURE_ABOVE_1)}|{ion_after_s_or_t}",
                 silent_e,
                 f"l(?=l)(?={_MEASURE_ABOVE_1})",
             ),

@@ -39,9 +39,9 @@ WORD_PATTERN = "|".join(
         f"{_CONNECTOR}*+{_RUN}(?:{_CONNECTOR}++{_RUN})*+{_CONNECTOR}*+",
         rf"(?:\p{{Line_Break=Complex_Context}}{_MARKS})++",
         rf"[\p{{Script=Han}}\p{{Script=Hiragana}}]{_MARKS}",
-        rf"{_PICTOGRAPH}(?:(?<=‍){_PICTOGRAPH})*+",
+        rf"{_PICTOGRAPH}(?:(?<=\u200D){_PICTOGRAPH})*+",
         rf"(?:\p{{WB=Regional_Indicator}}{_MARKS}){{2}}",
-        r"[#*]️?⃣",
+        r"[#*]\uFE0F?\u20E3",
     ]
 )
 
@@ -65,8 +65,8 @@ def _segment_batch(texts: pa.Array) -> pa.Array:
 
 def _segment(pattern: regex.Pattern, text: str) -> Iterator[tuple[str, int, int]]:
     offsets = range(len(text) + 1)
-    if max(text, default="") > "￿":
-        offsets = list(accumulate((1 + (letter > "￿") for letter in text), initial=0))
+    if max(text, default="") > "\uFFFF":
+        offsets = list(accumulate((1 + (letter > "\uFFFF") for letter in text), initial=0))
     position = 0
     while match := pattern.search(text, position):
         start, position = match.span()

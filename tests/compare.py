@@ -5,13 +5,25 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
+from pathlib import Path
 from typing import Any
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelsync.model import TABLE_SCHEMAS
 from reelsync.sources.parquet import table_path
+from reelsync.sqltext import expand
+
+
+def frame_of(spark: SparkSession, rows: Iterable[tuple], schema: str | StructType) -> DataFrame:
+    """A DataFrame of the rows, passed through Arrow so that scanning it starts no Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def rows_of(frame: DataFrame) -> list[dict[str, Any]]:
@@ -23,6 +35,16 @@ def tuples_of(frame: DataFrame) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows_of(frame)), key=repr)
 
 
+def stored(spark: SparkSession, table: Path) -> DataFrame:
+    """The rows of the newest version of a table that a job has published."""
+    rows = spark.read.parquet(str(max(table.iterdir())))
+    return rows.select(*(name for name in rows.columns if not name.startswith("_")))
+
+
+def files_under(folder: Path) -> set[Path]:
+    return set(folder.rglob("*"))
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[dict[str, Any]]]:
     """The column names and rows that DuckDB gives for a statement over the tables in a folder."""
     with duckdb.connect() as connection:
@@ -32,6 +54,11 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[dict[str, Any]]]:
     return table.column_names, table.to_pylist()
 
 
+def sql_rows(data_dir: str, sql: str) -> list[dict[str, Any]]:
+    """The rows of a statement, which may use ``{{name}}`` for a stored one."""
+    return run_sql(data_dir, expand(sql))[1]
+
+
 def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     columns, rows = run_sql(data_dir, sql)
     assert frame.columns == columns
