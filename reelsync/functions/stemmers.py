@@ -1,19 +1,12 @@
-"""English and Russian stemming as built-in Spark expressions.
+"""The stem of one lower-case word, in English and in Russian.
 
 The algorithms are Porter, "An algorithm for suffix stripping" (1980), with the changes of its author's
 released version, and the Russian stemmer of Porter, "Snowball: A language for stemming algorithms" (2001).
-
-Both work on the reversed word. An ending is then a pattern anchored at the start, which fails at once
-where it does not apply, and a condition on the remaining stem is a look-ahead. Stemming so stays inside
-generated code, with neither Python workers nor a join against the vocabulary, whose keys are badly skewed.
 """
 
 from __future__ import annotations
 
-from os.path import commonprefix
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import re
 
 # Porter's steps 2 to 4: suffixes and what replaces them.
 DOUBLE_SUFFIXES = {
@@ -40,7 +33,7 @@ DOUBLE_SUFFIXES = {
     "logi": "log",
 }
 DERIVED_SUFFIXES = {"icate": "ic", "ative": "", "alize": "al", "iciti": "ic", "ical": "ic", "ful": "", "ness": ""}
-FINAL_SUFFIXES = dict.fromkeys("al ance ence er ic able ible ant ement ment ent ou ism ate iti ous ive ize".split(), "")
+FINAL_SUFFIXES = "al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize".split()
 
 # The Snowball Russian ending classes. Those named AFTER_A count only after а or я.
 GERUND_AFTER_A = "в вши вшись"
@@ -55,102 +48,112 @@ NOUN = "а ев ов ие ье е иями ями ами еи ии и ией е
 SUPERLATIVE = "ейш ейше"
 DERIVATIONAL = "ост ость"
 
-# Conditions on a reversed English stem, in which Y marks a y that acts as a consonant.
-_VOWEL, _CONSONANT = "[aeiouy]", "[^aeiouy]"
-_HAS_VOWEL = f".*?{_VOWEL}"
-_MEASURE_ABOVE_0 = f".*?{_CONSONANT}{_VOWEL}"
-_MEASURE_ABOVE_1 = _MEASURE_ABOVE_0 * 2
-_ONE_SHORT_SYLLABLE = f"[^aeiouywxY]{_VOWEL}{_CONSONANT}++$"
-
-
-def stem_english(token: Column) -> Column:
-    """The Porter stem of a lower-case token; tokens under three characters stay as they are."""
-    ed_or_ing = f"(?!{_ending('eed')}){_ending('ed ing')}(?={_HAS_VOWEL})"
-    doubled_consonant = r"(?:([^aeiouylsz])(?=\1)|Y(?=y))"
-    ion_after_s_or_t = f"{_ending('ion')}(?=[st])(?={_MEASURE_ABOVE_1})"
-    silent_e = f"e(?={_MEASURE_ABOVE_0})(?!{_ONE_SHORT_SYLLABLE})"
-    rewrites = [
-        # Step 1: plurals, then -ed and -ing, then a final y.
-        (f"{_ending('es')}(?=ss|i)|s(?!s)", ""),
-        (f"{ed_or_ing}(?={_ending('at bl iz')}|{_ONE_SHORT_SYLLABLE})", "e"),
-        (f"d(?=ee{_MEASURE_ABOVE_0})|{ed_or_ing}{doubled_consonant}?", ""),
-        (f"[yY](?={_HAS_VOWEL})", "i"),
-        # Step 2 where it adds letters. The results end in e, so no second rule of the step applies.
-        (_suffix_rules(DOUBLE_SUFFIXES, _MEASURE_ABOVE_0, adding="e"), "e"),
-        (_suffix_rules(DOUBLE_SUFFIXES, _MEASURE_ABOVE_0, adding="le"), "le"),
-        # The rest of step 2 and steps 3 to 5 only remove letters.
-        (
-            _in_turn(
-                _suffix_rules(DOUBLE_SUFFIXES, _MEASURE_ABOVE_0),
-                _suffix_rules(DERIVED_SUFFIXES, _MEASURE_ABOVE_0),
-                f"{_suffix_rules(FINAL_SUFFIXES, _MEASURE_ABOVE_1)}|{ion_after_s_or_t}",
-                silent_e,
-                f"l(?=l)(?={_MEASURE_ABOVE_1})",
-            ),
-            "",
-        ),
-    ]
-    word = F.reverse(F.regexp_replace(token, f"(^|{_VOWEL})y", "$1Y"))
-    for pattern, letters in rewrites:
-        word = F.regexp_replace(word, f"^(?:{pattern})", letters[::-1])
-    stem = F.replace(F.reverse(word), F.lit("Y"), F.lit("y"))
-    return F.when((F.length(token) >= 3) & _ends_between(token, "a", "z"), stem).otherwise(token)
-
-
-def strip_possessive(token: Column) -> Column:
-    """The token without a final 's or ’s."""
-    return F.regexp_replace(token, "['’]s$", "")
-
-
-def stem_russian(token: Column) -> Column:
-    """The Snowball Russian stem of a lower-case token, with ё read as е."""
-    vowel, consonant = "[аеиоуыэюя]", "[^аеиоуыэюя]"
-
-    def ending(anywhere: str, after_a: str = "") -> str:
-        choices = [f"{_ending(anywhere)}(?=.*?{vowel})"]
-        if after_a:
-            choices.append(f"{_ending(after_a)}(?=[ая].*?{vowel})")
-        return f"(?:{'|'.join(choices)})"
-
-    adjectival = ending(ADJECTIVE) + _in_turn(ending(PARTICIPLE, PARTICIPLE_AFTER_A))
-    inflection = _in_turn(ending(REFLEXIVE), f"{adjectival}|{ending(VERB, VERB_AFTER_A)}|{ending(NOUN)}")
-    doubled_n = f"н(?=н.*?{vowel})"
-    endings = _in_turn(
-        f"{ending(GERUND, GERUND_AFTER_A)}|{inflection}",
-        ending("и"),
-        f"{_ending(DERIVATIONAL)}(?=(?:.*?{consonant}{vowel}){{2}})",
-        f"{ending(SUPERLATIVE)}{_in_turn(doubled_n)}|{doubled_n}|{ending('ь')}",
-    )
-    word = F.replace(token, F.lit("ё"), F.lit("е"))
-    stem = F.reverse(F.regexp_replace(F.reverse(word), f"^{endings}", ""))
-    return F.when(_ends_between(token, "а", "ё"), stem).otherwise(word)
-
-
-def _ends_between(token: Column, first: str, last: str) -> Column:
-    """Whether the last letter is in the range; a word in another script has no ending to look for."""
-    return F.substring(token, -1, 1).between(first, last)
-
-
-def _ending(endings: str) -> str:
-    """A pattern for the longest of the space-separated endings."""
-    return f"(?:{'|'.join(ending[::-1] for ending in sorted(endings.split(), key=len, reverse=True))})"
-
-
-def _in_turn(*patterns: str) -> str:
-    """A pattern that takes each of the given ones where it applies, and never gives one back."""
-    return "".join(f"(?:{pattern})?+" for pattern in patterns)
-
-
-def _suffix_rules(rules: dict[str, str], condition: str, adding: str = "") -> str:
-    """A pattern for the letters dropped by those rules that then append ``adding``.
-
-    Only the longest suffix of a step counts, even if its stem fails the condition.
-    """
-    choices = []
-    for suffix, replacement in rules.items():
-        kept = commonprefix([suffix, replacement])
-        if replacement.removeprefix(kept) == adding:
-            longer = " ".join(other for other in rules if other != suffix and other.endswith(suffix))
-            guard = f"(?!{_ending(longer)})" if longer else ""
-            choices.append(f"{guard}{suffix.removeprefix(kept)[::-1]}(?={kept[::-1]}{condition})")
-    return "|".join(choices)
+# A search finds the leftmost match, which at the end of a word is the longest suffix.
+_DOUBLE_SUFFIX, _DERIVED_SUFFIX, _FINAL_SUFFIX = (
+    re.compile(f"(?:{'|'.join(suffixes)})$") for suffixes in (DOUBLE_SUFFIXES, DERIVED_SUFFIXES, FINAL_SUFFIXES)
+)
+_LONGEST_SUFFIX = max(map(len, DOUBLE_SUFFIXES))
+
+
+def _endings(anywhere: str, after_a: str = "") -> str:
+    choices = anywhere.split() + [f"(?<=[ая]){ending}" for ending in after_a.split()]
+    return f"(?:{'|'.join(choices)})"
+
+
+_GERUND = re.compile(f"{_endings(GERUND, GERUND_AFTER_A)}$")
+_REFLEXIVE = re.compile(f"{_endings(REFLEXIVE)}$")
+_INFLECTIONS = (
+    re.compile(f"{_endings(PARTICIPLE, PARTICIPLE_AFTER_A)}?{_endings(ADJECTIVE)}$"),
+    re.compile(f"{_endings(VERB, VERB_AFTER_A)}$"),
+    re.compile(f"{_endings(NOUN)}$"),
+)
+_DERIVATIONAL = re.compile(f"{_endings(DERIVATIONAL)}$")
+_LEFTOVER = re.compile(f"(?:(?:(?<=н)н)?{_endings(SUPERLATIVE)}|(?<=н)н|ь)$")
+_RUSSIAN_VOWEL = re.compile("[аеиоуыэюя]")
+_RUSSIAN_SYLLABLE_END = re.compile("[аеиоуыэюя][^аеиоуыэюя]")
+
+
+def stem_english(word: str) -> str:
+    """The Porter stem; words under three characters stay as they are."""
+    if len(word) < 3 or not "a" <= word[-1] <= "z":
+        return word
+    word = _without_inflection(word)
+    for pattern, replacements in ((_DOUBLE_SUFFIX, DOUBLE_SUFFIXES), (_DERIVED_SUFFIX, DERIVED_SUFFIXES)):
+        base, suffix = _split(word, pattern)
+        if suffix and _measure(base) > 0:
+            word = base + replacements[suffix]
+    base, suffix = _split(word, _FINAL_SUFFIX)
+    if suffix and _measure(base) > 1 and (suffix != "ion" or base[-1] in "st"):
+        word = base
+    if word.endswith("e") and _measure(word[:-1]) > 0 and not _is_one_short_syllable(word[:-1]):
+        word = word[:-1]
+    return word[:-1] if word.endswith("ll") and _measure(word) > 1 else word
+
+
+def strip_possessive(word: str) -> str:
+    """The word without a final 's or ’s."""
+    return word[:-2] if word.endswith(("'s", "’s")) else word
+
+
+def stem_russian(word: str) -> str:
+    """The Snowball Russian stem, with ё read as е."""
+    word = word.replace("ё", "е")
+    if not (vowel := _RUSSIAN_VOWEL.search(word)):
+        return word
+    # Endings are looked for only after the first vowel.
+    head, tail = word[: vowel.end()], word[vowel.end() :]
+    tail, gerund = _split(tail, _GERUND)
+    if not gerund:
+        tail, _ = _split(tail, _REFLEXIVE)
+        for inflection in _INFLECTIONS:
+            tail, ending = _split(tail, inflection)
+            if ending:
+                break
+    tail = tail.removesuffix("и")
+    base, ending = _split(tail, _DERIVATIONAL)
+    if ending and len(_RUSSIAN_SYLLABLE_END.findall(head + base)) > 1:
+        tail = base
+    return head + _split(tail, _LEFTOVER)[0]
+
+
+def _without_inflection(word: str) -> str:
+    """Porter's step 1: plurals, then -ed and -ing, then a final y."""
+    if word.endswith(("sses", "ies")):
+        word = word[:-2]
+    elif not word.endswith("ss"):
+        word = word.removesuffix("s")
+
+    base = word[:-2] if word.endswith("ed") else word.removesuffix("ing")
+    if word.endswith("eed"):
+        word = word[:-1] if _measure(word[:-3]) > 0 else word
+    elif base != word and "v" in _shape(base):
+        doubled = base[-2:] == base[-1] * 2 and _shape(base)[-1] == "c" and base[-1] not in "lsz"
+        if base.endswith(("at", "bl", "iz")) or _is_one_short_syllable(base):
+            word = base + "e"
+        else:
+            word = base[:-1] if doubled else base
+    return word[:-1] + "i" if word.endswith("y") and "v" in _shape(word[:-1]) else word
+
+
+def _split(word: str, suffixes: re.Pattern) -> tuple[str, str]:
+    """The word as what precedes its longest matching suffix, and that suffix, which may be empty."""
+    found = suffixes.search(word, max(len(word) - _LONGEST_SUFFIX, 0))
+    return (word[: found.start()], found[0]) if found else (word, "")
+
+
+def _shape(word: str) -> str:
+    """A v for each vowel and a c for any other character; y is a vowel after a consonant."""
+    shape, kind = [], ""
+    for letter in word:
+        kind = "v" if letter in "aeiou" or (letter == "y" and kind == "c") else "c"
+        shape.append(kind)
+    return "".join(shape)
+
+
+def _measure(word: str) -> int:
+    return _shape(word).count("vc")
+
+
+def _is_one_short_syllable(word: str) -> bool:
+    shape = _shape(word)
+    return shape.endswith("cvc") and shape.count("v") == 1 and word[-1] not in "wxy"

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 TOKEN_PATTERN = r"[\p{L}\p{N}_]++(?:['’][\p{L}\p{N}_]++)*+"
 
 # The customary short English stop list of full-text search.
-ENGLISH_STOP_WORDS = """
+ENGLISH_STOP_WORDS = frozenset(
+    """
     a an and are as at be but by for if in into is it no not of on or such that the their then there these they
     this to was will with
-""".split()
+    """.split()
+)
 
 # The Snowball Russian stop list, in its 151-word edition.
-RUSSIAN_STOP_WORDS = """
+RUSSIAN_STOP_WORDS = frozenset(
+    """
     и в во не что он на я с со как а то все она так его но да ты к у же вы за бы по только ее мне было вот от меня
     еще нет о из ему теперь когда даже ну вдруг ли если уже или ни быть был него до вас нибудь опять уж вам ведь там
     потом себя ничего ей может они тут где есть надо ней для мы тебя их чем была сам чтоб без будто чего раз тоже
@@ -24,7 +27,8 @@ RUSSIAN_STOP_WORDS = """
     были куда зачем всех никогда можно при наконец два об другой хоть после над больше тот через эти нас про всего
     них какая много разве три эту моя впрочем хорошо свою этой перед иногда лучше чуть том нельзя такой им более
     всегда конечно всю между
-""".split()
+    """.split()
+)
 
 
 def tokens(text: Column | str) -> Column:

@@ -1,11 +1,12 @@
-"""Words by the Unicode segmentation rules (UAX #29), as a search server's standard tokenizer finds them.
+"""Terms of words that are found by the Unicode segmentation rules (UAX #29), as a search server finds them.
 
-Java's regular expressions lack the Word_Break property, so this one step runs in Python.
+Java's regular expressions lack the Word_Break property, so the words are found in Python.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import pyarrow as pa
@@ -13,10 +14,18 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelsync.functions.terms import CACHED_TOKENS_PER_TASK, term_of
+from reelsync.functions.tokens import RUSSIAN_STOP_WORDS
 from reelsync.session import send_code_with_tasks
 
 MAX_WORD_LENGTH = 255
 
+# Search servers ship the full Snowball Russian stop list, which has eight more words.
+FULL_RUSSIAN_STOP_WORDS = RUSSIAN_STOP_WORDS.union("сказал человек жизнь говорил кажется сказать сегодня сказала".split())
+
+# They also lower-case letter by letter: İ stays one letter, and Σ does not depend on its place in the word.
+_LETTER_BY_LETTER = str.maketrans("İΣ", "iσ")
+
 _MARKS = r"[\p{WB=Extend}\p{WB=Format}\p{WB=ZWJ}]*+"
 _LETTER = r"[\p{WB=ALetter}\p{WB=Hebrew_Letter}]" + _MARKS
 _HEBREW = r"\p{WB=Hebrew_Letter}" + _MARKS
@@ -46,21 +55,32 @@ WORD_PATTERN = "|".join(
 )
 
 
-def segmented_words(text: Column | str) -> Column:
-    """The text's words as ``(word, start_offset, end_offset)``, with offsets in UTF-16 code units."""
+def located_terms(text: Column | str, verbatim: Column | bool = False) -> Column:
+    """The text's terms as ``(position, term, start_offset, end_offset)``, with offsets in UTF-16 code units.
+
+    Unlike plain tokens, these words keep ``3.14``, ``u.s.a`` and combining accents together, and include
+    emoji and single ideographs. In a ``verbatim`` text every lower-cased word is a term.
+    """
     send_code_with_tasks()
-    return F.arrow_udf(_segment_batch, "array<struct<word:string,start_offset:int,end_offset:int>>")(text)
+    located = "array<struct<position:int,term:string,start_offset:int,end_offset:int>>"
+    return F.arrow_udf(_terms_of_batches, located)(text, F.lit(verbatim))
 
 
-def lower_each_letter(word: Column | str) -> Column:
-    """Lower case letter by letter: İ stays one letter, and Σ does not depend on its place in the word."""
-    return F.lower(F.translate(word, "İΣ", "iσ"))
+def _terms_of_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    pattern = regex.compile(WORD_PATTERN)
+    located = pa.struct({"position": pa.int32(), "term": pa.string(), "start_offset": pa.int32(), "end_offset": pa.int32()})
 
+    @lru_cache(CACHED_TOKENS_PER_TASK)
+    def reduced(word: str, verbatim: bool) -> str | None:
+        token = word.translate(_LETTER_BY_LETTER).lower()
+        return token if verbatim else term_of(token, FULL_RUSSIAN_STOP_WORDS)
 
-def _segment_batch(texts: pa.Array) -> pa.Array:
-    pattern = regex.compile(WORD_PATTERN)
-    word = pa.struct([("word", pa.string()), ("start_offset", pa.int32()), ("end_offset", pa.int32())])
-    return pa.array([list(_segment(pattern, text or "")) for text in texts.to_pylist()], pa.list_(word))
+    def terms(text: str | None, verbatim: bool) -> list[tuple[int, str, int, int]]:
+        words = enumerate(_segment(pattern, text or ""))
+        return [(place, term, start, end) for place, (word, start, end) in words if (term := reduced(word, verbatim))]
+
+    for texts, verbatim in batches:
+        yield pa.array(map(terms, texts.to_pylist(), verbatim.to_pylist()), pa.list_(located))
 
 
 def _segment(pattern: regex.Pattern, text: str) -> Iterator[tuple[str, int, int]]:

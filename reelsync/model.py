@@ -70,10 +70,11 @@ TABLE_SCHEMAS = CATALOG_SCHEMAS | LOG_SCHEMAS
 
 @dataclass(frozen=True)
 class Index:
-    """A search index: its strict document schema and how its text fields are analyzed."""
+    """A search index: its strict document schema, the tables it is built from, and how its texts are analyzed."""
 
     name: str
     schema: T.StructType
+    tables: tuple[str, ...]
     stemmed_fields: tuple[str, ...]
     unstemmed_fields: tuple[str, ...] = ()
 
@@ -100,16 +101,23 @@ INDEXES = {
             writers=MEMBERS,
             directors=MEMBERS,
         ),
+        tables=("film", "person", "genre", "film_genre", *CREDIT_TABLES.values()),
         stemmed_fields=("title", "description", "directors_names", "genres_names", "actors_names", "writers_names"),
         unstemmed_fields=("type",),
     ),
     PERSON: Index(
         PERSON,
         record(id=TEXT, full_name=TEXT, roles=TEXTS, film_ids=TEXTS, birth_day=TEXT),
+        tables=("person", "role_type", "person_role", *CREDIT_TABLES.values()),
         stemmed_fields=("full_name", "roles"),
         unstemmed_fields=("birth_day",),
     ),
-    GENRE: Index(GENRE, record(id=TEXT, name=TEXT, description=TEXT), stemmed_fields=("name", "description")),
+    GENRE: Index(
+        GENRE,
+        record(id=TEXT, name=TEXT, description=TEXT),
+        tables=("genre",),
+        stemmed_fields=("name", "description"),
+    ),
 }
 
 

@@ -1,18 +1,15 @@
-"""Text analysis: from rows with a ``text`` to rows of tokens, terms and postings.
+"""Text analysis: from rows with a ``text`` to rows of tokens and of terms.
 
 Every step keeps the other columns of its input, which identify the text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsync.functions.fields import evaluated_once
-from reelsync.functions.stemmers import stem_english, stem_russian, strip_possessive
-from reelsync.functions.tokens import ENGLISH_STOP_WORDS, RUSSIAN_STOP_WORDS, tokens
+from reelsync.functions.terms import postings
+from reelsync.functions.tokens import tokens
 
 FILM_TEXT_FIELDS = ("title", "description")
 
@@ -27,47 +24,14 @@ def token_rows(texts: DataFrame) -> DataFrame:
     return texts.select("*", F.posexplode(tokens("text")).alias("position", "token")).drop("text")
 
 
-def without_words(rows: DataFrame, words: Sequence[str]) -> DataFrame:
-    """Drop the rows whose ``token`` is one of the words. Positions are not renumbered."""
-    return rows.where(~F.col("token").isin(*words))
-
-
-def reduce_to_terms(
-    rows: DataFrame, verbatim: Column | None = None, russian_stop_words: Sequence[str] = RUSSIAN_STOP_WORDS
-) -> DataFrame:
-    """Replace ``token`` with its ``term``, except in ``verbatim`` rows, where every token is a term as it is.
-
-    In order: drop English stop words, stem English, strip possessives, drop Russian stop words, stem Russian.
-    """
-    verbatim = F.lit(False) if verbatim is None else verbatim
-    token = F.col("token")
-    steps = [(ENGLISH_STOP_WORDS, strip_possessive(stem_english(token))), (russian_stop_words, stem_russian(token))]
-    for stop_words, stem in steps:
-        kept = rows.where(verbatim | ~token.isin(*stop_words))
-        rows = kept.withColumn("token", evaluated_once(F.when(verbatim, token).otherwise(stem)))
-    return rows.withColumnRenamed("token", "term")
-
-
-def term_rows(texts: DataFrame, verbatim: Column | None = None) -> DataFrame:
-    """Replace ``text`` with a row for each ``term``, at the ``position`` of its token."""
-    return reduce_to_terms(token_rows(texts), verbatim)
-
-
-def postings(texts: DataFrame, verbatim: Column | None = None) -> DataFrame:
-    """One row per text and ``term``, with its ``frequency`` and its ascending ``positions``.
-
-    The texts are shuffled rather than their terms, which are many times larger; grouping then stays local.
-    """
-    key = [name for name in texts.columns if name != "text"]
-    grouped = term_rows(texts.repartition(*key), verbatim).groupBy(*key, "term")
-    positions = F.sort_array(F.collect_list("position"))
-    return grouped.agg(F.count("*").cast("int").alias("frequency"), positions.alias("positions"))
+def term_rows(texts: DataFrame, verbatim: Column | bool = False) -> DataFrame:
+    """Replace ``text`` with a row for each distinct ``term``, with its ``frequency`` and ascending ``positions``."""
+    return texts.select("*", F.inline(postings("text", verbatim))).drop("text")
 
 
-def term_sets(texts: DataFrame) -> DataFrame:
-    """The ascending distinct ``terms`` of each text that has any."""
-    key = [name for name in texts.columns if name != "text"]
-    return term_rows(texts).groupBy(*key).agg(F.sort_array(F.collect_set("term")).alias("terms"))
+def term_set(text: Column | str) -> Column:
+    """The text's distinct terms, ascending."""
+    return F.sort_array(postings(text)["term"])
 
 
 def inverse_document_frequency(documents: Column, with_term: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Putting DataFrames of different shapes together."""
+"""Small building blocks: unions, constant frames, and filters by another frame's keys."""
 
 from __future__ import annotations
 
@@ -31,6 +31,15 @@ def literal_frame(spark: SparkSession, name: str, values: Sequence[str]) -> Data
     return spark.range(0, 1, 1, 1).select(F.explode(distinct).alias(name))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Prepare a scan for costly work per row: if it is too small to occupy all cores, deal it out to them.
+
+    A scan with more input splits than there are cores is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, scan.columns[0]) if scan.rdd.getNumPartitions() <= cores else scan
+
+
 def having_key(rows: DataFrame, column: str, keys: DataFrame, key: str = "id") -> DataFrame:
     """The rows whose ``column`` occurs as ``key`` in ``keys``, however often it does."""
     return rows.join(keys.select(F.col(key).alias("_key")), F.col(column) == F.col("_key"), "left_semi")

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from reelsync.sources.scratch import stage, stage_counted
 
+# While the hash stays the same, a winning node keeps winning, which swallows a closely knit graph fastest.
+STEPS_WITH_ONE_HASH = 6
+
 NEIGHBOURS_PER_ROW = 1000
 ITERATIONS_PER_CHECKPOINT = 5
 
@@ -20,14 +23,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to each ``node`` a ``root``, a number that exactly the nodes of its component share.
 
     The graph is contracted until no edge is left: every node merges into whichever of itself and its
-    neighbours has the least hash. A fresh hash for each step shrinks any graph, long chains included,
+    neighbours has the least hash. A fresh hash for each later step shrinks any graph, long chains included,
     by a constant share per step (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     steps = []
     edges, remaining = stage_counted(edges)
     while remaining:
         own, other = (
-            F.struct(F.xxhash64(name, F.lit(len(steps))).alias("hash"), F.col(name).alias("node"))
+            F.struct(F.xxhash64(name, F.lit(max(len(steps), STEPS_WITH_ONE_HASH))).alias("hash"), F.col(name).alias("node"))
             for name in ("node", "neighbour")
         )
         merged = stage(both_ways(edges).groupBy("node").agg(F.min(F.least(own, other))["node"].alias("root")))

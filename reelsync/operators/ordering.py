@@ -52,7 +52,7 @@ def with_preceding(rows: DataFrame, name: str, running: Running, order: Order, g
     sliced = stage(
         ranged.withColumns(
             {
-                "_group": F.struct(*(group or [F.lit(0).alias("all")])),
+                "_group": _group_key(group),
                 "_row": F.row_number().over(in_slice),
                 "_before": running.aggregate(running.value).over(in_slice.rowsBetween(Window.unboundedPreceding, -1)),
             }
@@ -64,7 +64,19 @@ def with_preceding(rows: DataFrame, name: str, running: Running, order: Order, g
 
 def with_position(rows: DataFrame, name: str, order: Order, group: Sequence[str] = (), first: int = 1) -> DataFrame:
     """Add column ``name``, which numbers the rows of each group from ``first`` without gaps."""
-    return with_preceding(rows, name, total(F.lit(1)), order, group).withColumn(name, F.col(name) + first)
+    marks = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    numbered = number_across_slices(rows.orderBy(*group, *order).withColumns(marks), name, "_slice", "_serial", group)
+    return numbered.select(*rows.columns, (F.col(name) + first).alias(name))
+
+
+def number_across_slices(rows: DataFrame, name: str, slice_no: str, serial: str, group: Sequence[str] = ()) -> DataFrame:
+    """Add column ``name``, which numbers each group's rows from 0, given consecutive serial numbers within each slice."""
+    key = [slice_no, "_group"]
+    sliced = stage(rows).withColumn("_group", _group_key(group))
+    parts = sliced.groupBy(*key).agg(F.min(serial).alias("first"), F.count("*").alias("rows"))
+    through_part = F.sum("rows").over(Window.partitionBy("_group").orderBy(slice_no))
+    shifts = stage(parts.select(*key, (through_part - F.col("rows") - F.col("first")).alias("_shift")))
+    return sliced.join(shifts, key).select(*rows.columns, (F.col(serial) + F.col("_shift")).alias(name))
 
 
 def page_of(position: Column, page_size: int) -> Column:
@@ -72,6 +84,11 @@ def page_of(position: Column, page_size: int) -> Column:
     return F.call_function("div", position - 1, F.lit(page_size)) + 1
 
 
+def _group_key(group: Sequence[str]) -> Column:
+    """The group's columns as one value, which joins with its like even where they are null."""
+    return F.struct(*(group or [F.lit(0).alias("all")]))
+
+
 def _carry_per_slice(sliced: DataFrame, running: Running) -> DataFrame:
     """One row per slice: its first group, the only one that can have begun earlier, and the aggregate so far."""
     through_row = running.combine(F.col("_before"), running.value).alias("value")

@@ -1,13 +1,14 @@
 """For each set, the sets that overlap it most: exactly, and without pairing all the sets that share an element.
 
 Sets come as distinct rows ``(item, element)`` of numbers, and no number is both an item and an element.
-Two sets are related if they share at least two elements. Three things keep the work near the input's size:
+Two sets are related if they share at least two elements. Four things keep the work near the input's size:
 
 * Equal sets are handled once, by their smallest item.
 * Two shared elements form a cycle item-element-item-element. Each cycle is sought only from its node with
   the most links (Chiba and Nishizeki, "Arboricity and subgraph listing algorithms", 1985), so neither a
   huge set nor an element of very many sets has its links paired with each other.
-* Where too many sets share the same two elements, they are cut down to such crowded elements, which makes
+* Of the sets that share two given elements, only the first few can be best matches on those two alone.
+* Where too many of them may share a third element as well, they are cut down to such crowded elements, which makes
   most of them equal, and that smaller problem is solved in the same way.
 """
 
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsync.operators.frames import having_key, union_all
+from reelsync.operators.frames import union_all
 from reelsync.operators.keyed import top_per_key
 from reelsync.sources.scratch import stage, stage_measured
 
@@ -35,18 +36,15 @@ def most_overlapping(sets: DataFrame, count: int, crowd_size: int = CROWD_SIZE)
 def _best_with_self(sets: DataFrame, count: int, crowd_size: int) -> DataFrame:
     """``(item, other, shared)`` of each item's best matches, among which it competes itself."""
     repeated = stage(sets.groupBy("element").count().where(F.col("count") > 1))
-    sets = having_key(sets, "element", repeated, "element")
+    sets = sets.join(repeated, "element")
     members = _group_equal_sets(sets)
-    leaders = members.where(F.col("item") == F.col("leader")).select("item", "size")
-    links = stage(sets.join(leaders, "item").join(repeated, "element"))
-
-    shared = _count_shared(_related_pairs(links, count, crowd_size), links, leaders)
-    matches = union_all(
-        [
-            shared.selectExpr("stack(2, a, b, b, a) AS (leader, matched)", "shared"),
-            leaders.selectExpr("item AS leader", "item AS matched", "size AS shared"),
-        ]
-    )
+    leaders = members.where(F.col("item") == F.col("leader")).drop("leader")
+    links = stage(sets.join(leaders, "item"))
+
+    own = leaders.selectExpr("item AS a", "item AS b", "size AS shared")
+    found = union_all([own, _overlaps(links, leaders.select("item", "size"), count, crowd_size)])
+    matches = found.groupBy(F.col("a").alias("leader"), F.col("b").alias("matched")).agg(F.max("shared").alias("shared"))
+    matches = top_per_key(matches, ["leader"], [F.desc("shared"), "matched"], count)
     # Equal sets tie, so only the first few items of a group can be anyone's best matches.
     front = top_per_key(members, ["leader"], ["item"], count).selectExpr("leader AS matched", "item AS other")
     best = top_per_key(matches.join(stage(front), "matched"), ["leader"], [F.desc("shared"), "other"], count)
@@ -54,42 +52,55 @@ def _best_with_self(sets: DataFrame, count: int, crowd_size: int) -> DataFrame:
 
 
 def _group_equal_sets(sets: DataFrame) -> DataFrame:
-    """``(item, size, leader)`` for sets of at least two elements; equal sets have equal 128-bit fingerprints."""
+    """``(item, size, busiest, leader)`` for sets of two elements or more; equal sets have equal 128-bit fingerprints."""
     halves = [F.bit_xor(F.xxhash64(F.lit(half), "element")).alias(half) for half in ("high", "low")]
-    prints = stage(sets.groupBy("item").agg(F.count("*").alias("size"), *halves).where(F.col("size") > 1))
+    busiest = F.max_by("element", F.struct("count", "element")).alias("busiest")
+    prints = stage(sets.groupBy("item").agg(F.count("*").alias("size"), busiest, *halves).where(F.col("size") > 1))
     key = ["size", "high", "low"]
     leaders = stage(prints.groupBy(*key).agg(F.min("item").alias("leader")))
-    return stage(prints.join(leaders, key).select("item", "size", "leader"))
+    return prints.join(leaders, key).select("item", "size", "busiest", "leader")
 
 
-def _related_pairs(links: DataFrame, count: int, crowd_size: int) -> DataFrame:
-    """Pairs of items ``(a, b)``, with repeats, that include every item's best matches."""
+def _overlaps(links: DataFrame, sizes: DataFrame, count: int, crowd_size: int) -> DataFrame:
+    """Rows ``(a, b, shared)`` that never overstate an overlap, and state it exactly for every item's best matches."""
     item = F.struct(F.col("size").alias("links"), F.col("item").alias("node"))
     element = F.struct(F.col("count").alias("links"), F.col("element").alias("node"))
+    between_items = _paths(links.select(element.alias("middle"), item.alias("end")))
+    between_elements = _paths(links.select(item.alias("middle"), element.alias("end"), "busiest"))
 
-    def paths(ends: DataFrame) -> DataFrame:
-        """The paths ``a - via - b`` on which ``a`` has the most links."""
-        tops = ends.where(F.col("end") > F.col("middle")).selectExpr("middle.node AS via", "end AS top")
-        walks = tops.join(ends.selectExpr("middle.node AS via", "end"), "via").where(F.col("end") < F.col("top"))
-        return walks.selectExpr("top.node AS a", "via", "end.node AS b")
+    # Sets that share three elements or more share two that are not the busiest element of either.
+    may_share_more = F.col("a") != F.col("busiest")
+    groups = between_elements.groupBy("a", "b").agg(F.count("*").alias("sets"), F.count_if(may_share_more).alias("crowd"))
+    groups, measured = stage_measured(groups.where(F.col("sets") > 1), largest=F.max("crowd"))
+    members = stage(between_elements.join(groups, ["a", "b"]))
 
-    between_items = paths(links.select(element.alias("middle"), item.alias("end")))
-    pairs = [between_items.groupBy("a", "b").count().where(F.col("count") > 1).select("a", "b")]
+    front = top_per_key(members, ["a", "b"], ["via"], count).selectExpr("a", "b", "via AS fellow")
+    sharing_two = members.join(stage(front), ["a", "b"]).selectExpr("via AS a", "fellow AS b", "2L AS shared")
 
-    between_elements = paths(links.select(item.alias("middle"), element.alias("end")))
-    group_sizes = between_elements.groupBy("a", "b").count().where(F.col("count") > 1)
-    group_sizes, measured = stage_measured(group_sizes, largest=F.max("count"))
-    groups = stage(between_elements.join(group_sizes, ["a", "b"]))
-    small = groups.where(F.col("count") <= crowd_size).select("a", "b", "via")
+    small = members.where(may_share_more & (F.col("crowd") <= crowd_size)).select("a", "b", "via")
     fellows = small.join(small.withColumnRenamed("via", "fellow"), ["a", "b"]).where(F.col("via") < F.col("fellow"))
-    pairs.append(fellows.selectExpr("via AS a", "fellow AS b"))
-
+    pairs = [
+        fellows.selectExpr("via AS a", "fellow AS b"),
+        between_items.groupBy("a", "b").count().where(F.col("count") > 1).select("a", "b"),
+    ]
     if (measured["largest"] or 0) > crowd_size:
-        # A pair not found so far shares crowded elements only, so cutting the sets down keeps its overlap.
-        crowded = groups.where(F.col("count") > crowd_size).selectExpr("via AS item", "explode(array(a, b)) AS element")
-        best = _best_with_self(stage(crowded.distinct()), count, 4 * crowd_size)
+        crowded = members.where(may_share_more & (F.col("crowd") > crowd_size)).selectExpr("via AS item", "b AS element")
+        # A pair not found so far shares nothing rarer than its crowded elements, so the cut keeps its overlap.
+        cuts = links.join(crowded, ["item", "element"], "left_semi").groupBy("item").agg(F.min(element).alias("cut"))
+        remainder = links.join(stage(cuts), "item").where(element >= F.col("cut")).select("item", "element")
+        best = _best_with_self(stage(remainder), count, 4 * crowd_size)
         pairs.append(best.where(F.col("item") != F.col("other")).selectExpr("item AS a", "other AS b"))
-    return union_all(pairs)
+
+    counted = _count_shared(union_all(pairs), links, sizes)
+    return sharing_two.unionByName(counted.selectExpr("stack(2, a, b, b, a) AS (a, b)", "shared"))
+
+
+def _paths(links: DataFrame) -> DataFrame:
+    """From links between a ``middle`` and an ``end``, the paths ``a - via - b`` on which ``a`` has the most links."""
+    links = links.withColumn("via", F.col("middle.node"))
+    tops = links.where(F.col("end") > F.col("middle")).selectExpr("via", "end AS top")
+    paths = tops.join(links, "via").where(F.col("end") < F.col("top"))
+    return paths.withColumns({"a": F.col("top.node"), "b": F.col("end.node")}).drop("top", "middle", "end")
 
 
 def _count_shared(pairs: DataFrame, links: DataFrame, sizes: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.functions.fields import evaluated_once
-from reelsync.operators.analysis import term_rows
+from reelsync.functions.terms import postings
 from reelsync.operators.frames import having_key, union_all
 from reelsync.operators.keyed import top_per_key
 from reelsync.sources.scratch import stage, stage_counted, stage_measured
@@ -31,8 +31,8 @@ def similar_texts(texts: DataFrame, count: int, threshold: float, least_terms: i
 
     Only texts with ``least_terms`` distinct terms take part. The signatures are tuned for thresholds from 0.7.
     """
-    frequencies = term_rows(texts).groupBy("id", F.xxhash64("term").alias("term")).count()
-    bags = frequencies.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("term", "count"))).alias("bag"))
+    bag = F.sort_array(F.transform(postings("text"), lambda entry: F.struct(F.xxhash64(entry["term"]).alias("term"), entry["frequency"].alias("count"))))
+    bags = texts.select("id", evaluated_once(bag).alias("bag"))
     fingerprint = F.struct(*(F.xxhash64(F.lit(half), "bag").alias(half) for half in ("high", "low")))
     bags, corpus_size = stage_counted(bags.where(F.size("bag") >= least_terms).withColumn("print", fingerprint))
 

@@ -70,5 +70,5 @@ def keywords(catalog: Catalog, index_name: str) -> DataFrame:
 
 
 def _build_index(spark: SparkSession, data_dir: str, output_dir: str | None, index_name: str) -> DataFrame:
-    documents = build_documents(read_catalog(spark, data_dir, checked=True), index_name)
+    documents = build_documents(read_catalog(spark, data_dir, checked_for=[index_name]), index_name)
     return IndexStore(spark, f"{output_folder(spark, output_dir)}/indexes").replace(index_name, documents).documents

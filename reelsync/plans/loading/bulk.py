@@ -25,7 +25,7 @@ def bulk_export(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
     ``field_count``, ``label`` and ``link_count`` are read from each written line, as a check on the export.
     """
-    catalog, folder = read_catalog(spark, data_dir, checked=True), output_folder(spark, output_dir)
+    catalog, folder = read_catalog(spark, data_dir, checked_for=ENTITIES), output_folder(spark, output_dir)
 
     def export(name: str) -> str:
         return write_bulk_files(route({name: build_documents(catalog, name)}), f"{folder}/{name}")

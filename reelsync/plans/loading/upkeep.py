@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelsync.functions.times import parse_time
-from reelsync.model import ENTITIES, LONG, TEXT, TIME, record
+from reelsync.model import ENTITIES, ENTITY_TABLES, LONG, TEXT, TIME, record
 from reelsync.operators.changes import Cursor
 from reelsync.operators.keyed import latest
 from reelsync.operators.ordering import last, with_preceding
 from reelsync.plans.loading.raw_documents import DOCUMENT_KEY, WRITE
 from reelsync.sources.catalog import Catalog, read_catalog
-from reelsync.sources.parquet import read_table
+from reelsync.sources.parquet import check_schemas, read_table
 from reelsync.sources.scratch import output_folder, stage
 from reelsync.sources.tables import StoredTable, publish
 
@@ -26,13 +26,14 @@ def orphan_document_purge(spark: SparkSession, data_dir: str, output_dir: str |
 
     The first run stores the indexes from the write log; later runs purge the stored ones.
     """
+    check_schemas(spark, data_dir, ENTITY_TABLES.values())
     folder = output_folder(spark, output_dir)
     documents = StoredTable(spark, f"{folder}/documents", STORED_DOCUMENT, DOCUMENT_KEY)
     if not documents.exists():
         documents.replace(latest(read_table(spark, data_dir, "index_write"), DOCUMENT_KEY, "write_id", writes=F.count("*")))
     removals = StoredTable(spark, f"{folder}/removed", REMOVAL, ["write_id"])
     # Recorded first, so that a stop between the two writes cannot lose track of a removed document.
-    removed = removals.upsert(orphans(documents.read(), read_catalog(spark, data_dir, checked=True)))
+    removed = removals.upsert(orphans(documents.read(), read_catalog(spark, data_dir)))
     documents.delete(removed)
     return removed
 

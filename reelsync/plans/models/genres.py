@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsync.operators.analysis import term_sets
+from reelsync.operators.analysis import term_set
 from reelsync.operators.documents import attach_arrays, film_genres
 from reelsync.plans.models.training import HOLDOUT, TRAIN, split_of, stable_sum
 from reelsync.sources.catalog import read_catalog
@@ -46,9 +46,9 @@ def genre_suggestion(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     folder = output_folder(spark, output_dir)
     catalog = read_catalog(spark, data_dir)
-    texts = read_spread(spark, data_dir, "film").select("id", F.concat_ws(" ", "title", "description").alias("text"))
+    terms = term_set(F.concat_ws(" ", "title", "description")).alias("terms")
     genres = film_genres(catalog).groupBy("film_id").agg(F.collect_list("genre_id").alias("genres"))
-    films = attach_arrays(attach_arrays(catalog.film.select("id"), term_sets(texts)), genres)
+    films = attach_arrays(read_spread(spark, data_dir, "film"), genres).select("id", "genres", terms)
     films = stage(films.withColumn("split", split_of("id", F.size("genres") > 0, UNLABELED)))
 
     model = train_genre_model(films.where(F.col("split") == TRAIN), folder)

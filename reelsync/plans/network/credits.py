@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from reelsync.model import FILM, PERSON
 from reelsync.operators.frames import union_tagged
 from reelsync.operators.graphs import connected_components, page_rank
-from reelsync.operators.ordering import with_position
 from reelsync.operators.overlap import most_overlapping
 from reelsync.sources.catalog import Catalog, read_catalog
 from reelsync.sources.scratch import stage
@@ -36,7 +35,7 @@ def credit_graph(catalog: Catalog) -> CreditGraph:
         FILM: catalog.film.select("id", F.lit(False).alias("placeholder")),
         PERSON: catalog.person.select("id", placeholder.alias("placeholder")),
     }
-    nodes = stage(with_position(union_tagged("entity", rows), "node", ["entity", "id"]))
+    nodes = stage(union_tagged("entity", rows).orderBy("entity", "id").withColumn("node", F.monotonically_increasing_id()))
     films = nodes.where(F.col("entity") == FILM).selectExpr("id AS film_id", "node AS a")
     persons = nodes.where((F.col("entity") == PERSON) & ~F.col("placeholder")).selectExpr("id AS person_id", "node AS b")
     edges = catalog.credits.join(persons, "person_id").join(films, "film_id").select("a", "b").distinct()

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelsync.functions.terms import postings
 from reelsync.operators.analysis import film_texts, inverse_document_frequency, term_rows
 from reelsync.operators.documents import film_genres, genre_names, person_names
 from reelsync.operators.frames import having_key, literal_frame, union_all
@@ -38,21 +40,18 @@ def search_ranked_films(spark: SparkSession, data_dir: str, count: int = 10) ->
 
 def rank_by_relevance(queries: DataFrame, documents: DataFrame, count: int) -> DataFrame:
     """``(query_id, rank, id, score)``: the best ``(id, text)`` documents for each ``(query_id, text)``, by BM25."""
-    wanted = stage(term_rows(queries).select("query_id", "term").distinct())
-    # Every occurrence also counts under a null term, whose frequency is then the document's length.
-    terms = term_rows(documents).withColumn("term", F.explode(F.array("term", F.lit(None))))
-    length = F.when(F.col("term").isNull(), F.col("frequency"))
-    counted, corpus = stage_measured(
-        terms.groupBy("id", "term").agg(F.count("*").alias("frequency")), size=F.count(length), mean_length=F.avg(length)
-    )
+    wanted = stage(term_rows(queries).select("query_id", "term"))
+    bags = documents.select("id", postings("text").alias("bag"))
+    length = F.nullif(F.aggregate("bag.frequency", F.lit(0), operator.add), F.lit(0))
+    bags, corpus = stage_measured(bags.withColumn("length", length), size=F.count("length"), mean_length=F.avg("length"))
+    counted = bags.select("id", "length", F.inline("bag")).drop("positions")
 
     holders = having_key(counted, "term", wanted, "term").groupBy("term").count()
     idf = inverse_document_frequency(F.lit(corpus["size"]), F.col("count"))
     weights = stage(wanted.join(holders, "term").select("query_id", "term", idf.alias("idf")))
-    lengths = counted.where(F.col("term").isNull()).select("id", F.col("frequency").alias("length"))
     damping = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / F.lit(corpus["mean_length"]))
     gain = F.col("idf") * (BM25_K1 + 1) * F.col("frequency") / (F.col("frequency") + damping)
-    scores = counted.join(weights, "term").join(lengths, "id").groupBy("query_id", "id").agg(F.sum(gain).alias("score"))
+    scores = counted.join(weights, "term").groupBy("query_id", "id").agg(F.sum(gain).alias("score"))
     # Six decimals decide, so that the order in which a score was summed cannot break a tie.
     best = top_per_key(scores, ["query_id"], [F.round("score", 6).desc(), "id"], count)
     return best.select("query_id", "rank", "id", "score")
@@ -61,16 +60,14 @@ def rank_by_relevance(queries: DataFrame, documents: DataFrame, count: int) -> D
 def search_phrases(spark: SparkSession, data_dir: str, phrases: Sequence[str] = SAMPLE_PHRASES) -> DataFrame:
     """Where phrases occur in titles and descriptions, across inflections; a stop word stands for any one token."""
     in_phrase = Window.partitionBy("phrase")
-    wanted = _query_terms(spark, "phrase", phrases).select(
-        "phrase",
-        "term",
-        (F.col("position") - F.min("position").over(in_phrase)).alias("offset"),
-        F.count("*").over(in_phrase).alias("terms"),
-    )
+    wanted = _query_terms(spark, "phrase", phrases).withColumn("position", F.explode("positions"))
+    offset = F.col("position") - F.min("position").over(in_phrase)
+    wanted = wanted.select("phrase", "term", offset.alias("offset"), F.count("*").over(in_phrase).alias("terms"))
+
     found = term_rows(film_texts(read_spread(spark, data_dir, "film"))).join(stage(wanted), "term")
     # Each term votes for the position at which the phrase would start; an occurrence has all the votes.
-    start = (F.col("position") - F.col("offset")).alias("start")
-    starts = found.groupBy("phrase", "film_id", "field", "terms", start).count().where(F.col("count") == F.col("terms"))
+    votes = found.withColumn("position", F.explode("positions")).withColumn("start", F.col("position") - F.col("offset"))
+    starts = votes.groupBy("phrase", "film_id", "field", "terms", "start").count().where(F.col("count") == F.col("terms"))
     return starts.groupBy("phrase", "film_id", "field").agg(
         F.count("*").alias("occurrences"), F.min("start").alias("first_position")
     )
@@ -79,11 +76,11 @@ def search_phrases(spark: SparkSession, data_dir: str, phrases: Sequence[str] =
 def search_facets(spark: SparkSession, data_dir: str, queries: Sequence[str] = SAMPLE_QUERIES) -> DataFrame:
     """Count by genre, type and rating the films that hold all terms of a query, in any of their text fields."""
     catalog = read_catalog(spark, data_dir)
-    wanted = _query_terms(spark, "query", queries).select("query", "term").distinct()
+    wanted = _query_terms(spark, "query", queries).select("query", "term")
     wanted = stage(wanted.withColumn("terms", F.count("*").over(Window.partitionBy("query"))))
 
     def matching(texts: DataFrame) -> DataFrame:
-        return term_rows(texts).join(wanted, "term").drop("position")
+        return term_rows(texts).join(wanted, "term").drop("frequency", "positions")
 
     # A name is analyzed once, not once per film, and only the matching names are joined to the links.
     names = union_all(

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsync.functions.fields import full_name
+from reelsync.functions.fields import evaluated_once, full_name
 from reelsync.model import PERSON
-from reelsync.operators.analysis import term_sets
+from reelsync.operators.analysis import term_set
 from reelsync.operators.frames import having_key
 from reelsync.sources.catalog import read_catalog
 from reelsync.sources.parquet import read_table
@@ -22,9 +22,9 @@ def search_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each name in the edit log, the persons and films whose credits hold all its words within one name."""
     catalog = read_catalog(spark, data_dir)
     edits = read_table(spark, data_dir, "catalog_change").where(F.col("entity") == PERSON)
-    queries = term_sets(edits.select(full_name().alias("query")).distinct().withColumn("text", F.col("query")))
-    queries = stage(queries.withColumnRenamed("terms", "wanted"))
-    persons = term_sets(catalog.person.select(F.col("id").alias("person_id"), full_name().alias("text")))
+    names = edits.select(full_name().alias("query")).dropna().distinct()
+    queries = stage(names.withColumn("wanted", term_set("query"))).where(F.size("wanted") > 0)
+    persons = catalog.person.select(F.col("id").alias("person_id"), evaluated_once(term_set(full_name())).alias("terms"))
 
     # Spellings that reduce to the same terms are answered once.
     matches = stage(containing_all(queries.select("wanted").distinct(), persons))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsync.functions.stemmers import stem_english, stem_russian, strip_possessive
+from reelsync.functions.terms import stem
 from reelsync.functions.tokens import ENGLISH_STOP_WORDS, RUSSIAN_STOP_WORDS
-from reelsync.operators.analysis import film_texts, token_rows, without_words
+from reelsync.operators.analysis import film_texts, token_rows
 from reelsync.operators.documents import attach_arrays, film_genres
 from reelsync.operators.frames import literal_frame
 from reelsync.plans.defaults import SKETCH_PRECISION
@@ -24,14 +24,13 @@ def corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_stop_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens that are neither English nor Russian stop words, at their original positions."""
-    return without_words(corpus_tokens(spark, data_dir), [*ENGLISH_STOP_WORDS, *RUSSIAN_STOP_WORDS])
+    return corpus_tokens(spark, data_dir).where(~F.col("token").isin(*ENGLISH_STOP_WORDS, *RUSSIAN_STOP_WORDS))
 
 
 def corpus_stems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole vocabulary, stop words included, with each token's stem and number of occurrences."""
     vocabulary = corpus_tokens(spark, data_dir).groupBy("token").agg(F.count("*").alias("occurrences"))
-    english = vocabulary.withColumn("stem", strip_possessive(stem_english(F.col("token"))))
-    return english.select("token", stem_russian(F.col("stem")).alias("stem"), "occurrences")
+    return vocabulary.select("token", stem("token").alias("stem"), "occurrences")
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelsync.functions.fields import or_empty
+from reelsync.functions.terms import postings
+from reelsync.functions.word_breaks import located_terms
 from reelsync.model import ENTITIES, FILM, INDEXES, INT, PERSON, TEXT, record
-from reelsync.operators.analysis import FILM_TEXT_FIELDS, film_texts, inverse_document_frequency, postings, term_rows
+from reelsync.operators.analysis import FILM_TEXT_FIELDS, film_texts, inverse_document_frequency, term_rows
 from reelsync.operators.documents import build_documents, film_members, role_titles
-from reelsync.operators.frames import having_key, union_all, union_tagged
+from reelsync.operators.frames import having_key, spread, union_tagged
 from reelsync.operators.keyed import latest
 from reelsync.operators.ordering import with_position
 from reelsync.session import concurrently
 from reelsync.sources.catalog import Catalog, read_catalog
-from reelsync.sources.parquet import read_table
+from reelsync.sources.parquet import read_spread, read_table
 from reelsync.sources.scratch import output_folder, stage
 from reelsync.sources.tables import StoredTable, publish
 
@@ -36,15 +38,20 @@ def term_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_tagged("index_name", concurrently(spark, lambda name: index_postings(catalog, name), ENTITIES))
 
 
+def server_exact_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every term of every text as a search server's own analyzer places it, with offsets for highlighting."""
+    catalog = read_catalog(spark, data_dir)
+    texts = union_tagged("index_name", concurrently(spark, lambda name: index_texts(catalog, name), ENTITIES))
+    return texts.select("*", F.inline(located_terms("text", is_unstemmed_field()))).drop("text")
+
+
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The term dictionary: how many documents hold each term, how often, and how rare it is in its field."""
     catalog = read_catalog(spark, data_dir)
     field = ["index_name", "field"]
-    texts = union_tagged("index_name", {name: index_texts(catalog, name, numbered=False) for name in ENTITIES})
-    terms = term_rows(texts.repartition(*field, "id"), is_unstemmed_field())
-    # Every occurrence also counts under a null term, whose document count is then the field's.
-    counted = terms.withColumn("term", F.explode(F.array("term", F.lit(None)))).groupBy(*field, "id", "term").count()
-    dictionary = stage(counted.groupBy(*field, "term").agg(F.count("*").alias("doc_count"), F.sum("count").alias("occurrences")))
+    counted = union_tagged("index_name", {name: _document_terms(catalog, name) for name in ENTITIES})
+    totals = F.count("*").alias("doc_count"), F.sum("frequency").alias("occurrences")
+    dictionary = stage(counted.groupBy(*field, "term").agg(*totals))
 
     sizes = dictionary.where(F.col("term").isNull()).select(*field, F.col("doc_count").alias("documents"))
     idf = inverse_document_frequency(F.col("documents"), F.col("doc_count"))
@@ -60,9 +67,9 @@ def term_index_update(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/film_postings", FILM_POSTING, POSTING_KEY)
     if not table.exists():
-        table.replace(postings(film_texts(read_table(spark, data_dir, "film"))))
+        table.replace(term_rows(film_texts(read_spread(spark, data_dir, "film"))))
     edits = stage(latest_film_texts(read_table(spark, data_dir, "catalog_change")))
-    differences = stage(posting_differences(having_key(table.read(), "film_id", edits), postings(film_texts(edits))))
+    differences = stage(posting_differences(having_key(table.read(), "film_id", edits), term_rows(film_texts(edits))))
     removed = F.col("action") == "remove"
     table.upsert(differences.where(~removed), removed=differences.where(removed))
     return differences
@@ -70,24 +77,16 @@ def term_index_update(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def index_postings(catalog: Catalog, index_name: str) -> DataFrame:
     """``(id, field, ordinal, term, frequency, positions)`` of one index."""
-    return postings(index_texts(catalog, index_name), is_unstemmed_field())
+    return term_rows(index_texts(catalog, index_name), is_unstemmed_field())
 
 
-def index_texts(catalog: Catalog, index_name: str, numbered: bool = True) -> DataFrame:
-    """``(id, field, text, ordinal)`` for each text in the index's documents; ``ordinal`` only if ``numbered``.
-
-    The elements of array fields come straight from the links, so no cast is ever gathered in one row.
-    """
-    index = INDEXES[index_name]
-    plain = [name for name in index.text_fields if index.schema[name].dataType == TEXT]
-    texts = build_documents(catalog, index_name).unpivot("id", plain, "field", "text").dropna(subset="text")
-    parts = [texts.withColumn("ordinal", F.lit(0)) if numbered else texts]
-    if (elements := _array_elements(catalog, index_name)) is not None:
-        if numbered:
-            elements = with_position(elements, "ordinal", ["sort_key"], ["id", "field"], first=0)
-            elements = elements.withColumn("ordinal", F.col("ordinal").cast("int"))
-        parts.append(elements.drop("sort_key"))
-    return union_all(parts)
+def index_texts(catalog: Catalog, index_name: str) -> DataFrame:
+    """``(id, field, text, ordinal)`` for each text in the index's documents; ``ordinal`` is its place in an array."""
+    texts = _plain_texts(catalog, index_name).withColumn("ordinal", F.lit(0))
+    if (elements := _array_elements(catalog, index_name)) is None:
+        return texts
+    numbered = with_position(elements, "ordinal", ["sort_key"], ["id", "field"], first=0)
+    return texts.unionByName(numbered.select("id", "field", "text", F.col("ordinal").cast("int")))
 
 
 def is_unstemmed_field() -> Column:
@@ -108,7 +107,29 @@ def posting_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.where(~before.eqNullSafe(after)).select(*POSTING_KEY, action.alias("action"), or_empty(after).alias("positions"))
 
 
+def _document_terms(catalog: Catalog, index_name: str) -> DataFrame:
+    """``(id, field, term, frequency)`` per document, and a row with a null term for each field that has any."""
+
+    def counted(texts: DataFrame) -> DataFrame:
+        rows = texts.select("id", "field", F.posexplode(postings("text", is_unstemmed_field())).alias("place", "posting"))
+        terms = F.when(F.col("place") == 0, F.array("posting.term", F.lit(None))).otherwise(F.array("posting.term"))
+        return rows.select("id", "field", F.explode(terms).alias("term"), "posting.frequency")
+
+    plain = counted(_plain_texts(catalog, index_name))
+    if (elements := _array_elements(catalog, index_name)) is None:
+        return plain
+    return plain.unionByName(counted(elements).groupBy("id", "field", "term").agg(F.sum("frequency").alias("frequency")))
+
+
+def _plain_texts(catalog: Catalog, index_name: str) -> DataFrame:
+    """``(id, field, text)`` of the fields that hold one text. Spark drops the documents' joins, which these do not need."""
+    index = INDEXES[index_name]
+    fields = [name for name in index.text_fields if index.schema[name].dataType == TEXT]
+    return spread(build_documents(catalog, index_name).select("id", *fields)).unpivot("id", fields, "field", "text")
+
+
 def _array_elements(catalog: Catalog, index_name: str) -> DataFrame | None:
+    """The texts of the array fields, straight from the links, so that no cast is gathered in one row."""
     if index_name == FILM:
         named = film_members(catalog).where(F.col("name").isNotNull())
         elements = named.select("film_id", F.concat("path", F.lit("_names")), "name", "member_id")

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsync.model import CREDIT_TABLES, ENTITIES, ENTITY_ROW, ENTITY_TABLES
+from reelsync.model import CREDIT_TABLES, ENTITIES, ENTITY_ROW, ENTITY_TABLES, INDEXES
 from reelsync.operators.frames import union_all, union_tagged
 from reelsync.operators.keyed import upsert
-from reelsync.sources.parquet import read_checked, read_table
+from reelsync.sources.parquet import check_schemas, read_table
 
 
 class Catalog:
@@ -72,6 +72,10 @@ class Catalog:
         return Catalog(load)
 
 
-def read_catalog(spark: SparkSession, data_dir: str, checked: bool = False) -> Catalog:
-    """The catalog in a folder of Parquet tables. ``checked`` compares their stored schemas with the declared ones."""
-    return Catalog(partial(read_checked if checked else read_table, spark, data_dir))
+def read_catalog(spark: SparkSession, data_dir: str, checked_for: Iterable[str] = ()) -> Catalog:
+    """The catalog in a folder of Parquet tables.
+
+    Jobs that write indexes name them in ``checked_for``, to fail early if their tables' columns have changed.
+    """
+    check_schemas(spark, data_dir, {table for index_name in checked_for for table in INDEXES[index_name].tables})
+    return Catalog(partial(read_table, spark, data_dir))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsync.model import TABLE_SCHEMAS, SchemaError
-from reelsync.session import configure
+from reelsync.operators.frames import spread
+from reelsync.session import concurrently, configure
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,23 +20,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like ``read_table``, but first fail on a wrong type or on a missing column, which would read as nulls."""
-    found = {column.name: column.dataType for column in spark.read.parquet(table_path(data_dir, name)).schema}
-    for column in TABLE_SCHEMAS[name]:
-        if column.name not in found:
-            raise SchemaError(f"{name}.{column.name} is missing")
-        if found[column.name] != column.dataType:
-            actual, declared = found[column.name].simpleString(), column.dataType.simpleString()
-            raise SchemaError(f"{name}.{column.name} is {actual}, not {declared}")
-    return read_table(spark, data_dir, name)
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, for costly work per row, which should occupy all cores even if the table is small."""
+    return spread(read_table(spark, data_dir, name))
+
 
+def check_schemas(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
+    """Fail if one of the tables has a column of the wrong type, or lacks one, which would be read as nulls."""
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like ``read_table``, for costly work per row: a table too small to occupy all cores is dealt out to them.
+    def check(name: str) -> None:
+        found = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
+        for column in TABLE_SCHEMAS[name]:
+            declared = column.dataType.simpleString()
+            if found.get(column.name) != declared:
+                raise SchemaError(f"{name}.{column.name} should be {declared} but is {found.get(column.name, 'missing')}")
 
-    A table with more input splits than there are cores is not shuffled.
-    """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, rows.columns[0]) if rows.rdd.getNumPartitions() <= cores else rows
+    concurrently(spark, check, names)

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelsync.functions.fields import or_zero
+from reelsync.functions.terms import POSTINGS, postings
 from reelsync.model import LONG, TEXT, record
-from reelsync.operators.analysis import film_texts, term_rows
-from reelsync.operators.documents import attach_arrays
+from reelsync.operators.analysis import FILM_TEXT_FIELDS
 from reelsync.operators.frames import having_key, union_all
 from reelsync.operators.keyed import newer_than
 from reelsync.plans.text.terms import latest_film_texts
@@ -19,7 +18,7 @@ from reelsync.sources.tables import StoredTable
 from reelsync.streaming.runner import replay_log, run_to_end
 
 TERM_KEY = ["field", "term"]
-FILM_TERMS = record(id=TEXT, change_id=LONG, terms=T.ArrayType(record(field=TEXT, term=TEXT, occurrences=LONG)))
+FILM_TERMS = record(id=TEXT, change_id=LONG, **dict.fromkeys(FILM_TEXT_FIELDS, POSTINGS))
 DICTIONARY = record(field=TEXT, term=TEXT, doc_count=LONG, occurrences=LONG)
 
 
@@ -60,14 +59,12 @@ def streaming_term_index(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def _with_terms(films: DataFrame) -> DataFrame:
-    counted = term_rows(film_texts(films)).groupBy("film_id", *TERM_KEY).agg(F.count("*").alias("occurrences"))
-    terms = counted.groupBy("film_id").agg(F.collect_list(F.struct(*TERM_KEY, "occurrences")).alias("terms"))
-    return attach_arrays(films.select("id", "change_id"), terms)
+    return films.select("id", "change_id", *(postings(field).alias(field) for field in FILM_TEXT_FIELDS))
 
 
 def _entries(films: DataFrame, sign: int) -> DataFrame:
-    entries = films.select(F.inline("terms"))
-    return entries.withColumns({"doc_count": F.lit(sign), "occurrences": sign * F.col("occurrences")})
+    entries = films.unpivot([], list(FILM_TEXT_FIELDS), "field", "postings").select("field", F.inline("postings"))
+    return entries.select(*TERM_KEY, F.lit(sign).alias("doc_count"), (sign * F.col("frequency")).alias("occurrences"))
 
 
 def _totals(entries: DataFrame) -> DataFrame:

@@ -1,8 +1,14 @@
-"""Text analysis in plain Python, step by step as the algorithms are published, to check the Spark expressions."""
+"""Text analysis token by token, to check the jobs against.
+
+The stemmers here work differently from the library's on purpose: they match patterns on the reversed
+word, where an ending is a prefix and a condition on the rest of the word is a look-ahead.
+"""
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
+from functools import cache
 
 import regex
 
@@ -39,88 +45,49 @@ def without_possessive(token: str) -> str:
     return token[:-2] if token.endswith(("'s", "’s")) else token
 
 
-def porter(word: str) -> str:
-    if len(word) < 3:
-        return word
-    if word.endswith(("sses", "ies")):
-        word = word[:-2]
-    elif not word.endswith("ss"):
-        word = word.removesuffix("s")
-
-    suffix = _longest(word, ["eed", "ed", "ing"])
-    base = word.removesuffix(suffix)
-    if suffix == "eed":
-        word = word[:-1] if _measure(base) > 0 else word
-    elif suffix and "v" in _shape(base):
-        word = base
-        if word.endswith(("at", "bl", "iz")):
-            word += "e"
-        elif word[-2:] == word[-1] * 2 and _shape(word).endswith("c"):
-            word = word if word[-1] in "lsz" else word[:-1]
-        elif _measure(word) == 1 and _ends_short(word):
-            word += "e"
-    if word.endswith("y") and "v" in _shape(word[:-1]):
-        word = word[:-1] + "i"
-
+@cache
+def porter(token: str) -> str:
+    if len(token) < 3:
+        return token
+    # Y marks a y that acts as a consonant.
+    vowel, syllable, short = ".*[aeiouy]", ".*?[^aeiouy][aeiouy]", "[^aeiouywxY][aeiouy][^aeiouy]+$"
+    ed_or_ing = f"(?!dee)(?:de|gni)(?={vowel})"
+    word = re.sub("(^|[aeiouy])y", r"\1Y", token)[::-1]
+    word = _cut(word, "se(?=ss|i)|s(?!s)")
+    word = _cut(word, f"{ed_or_ing}(?=ta|lb|zi|{short})", "e")
+    word = _cut(word, rf"d(?=ee{syllable})|{ed_or_ing}(?:([^aeiouylsz])(?=\1)|Y(?=y))?")
+    word = _cut(word, f"[yY](?={vowel})", "i")
     for rules in (endings.DOUBLE_SUFFIXES, endings.DERIVED_SUFFIXES):
-        suffix = _longest(word, rules)
-        if suffix and _measure(word.removesuffix(suffix)) > 0:
-            word = word.removesuffix(suffix) + rules[suffix]
-    suffix = _longest(word, "al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize".split())
-    base = word.removesuffix(suffix)
-    if _measure(base) > 1 and (suffix != "ion" or base.endswith(("s", "t"))):
-        word = base
-
-    if word.endswith("e") and (_measure(word[:-1]) > 1 or (_measure(word[:-1]) == 1 and not _ends_short(word[:-1]))):
-        word = word[:-1]
-    return word[:-1] if word.endswith("ll") and _measure(word) > 1 else word
-
-
-def russian(word: str) -> str:
-    word = word.replace("ё", "е")
-    shape = "".join("v" if letter in "аеиоуыэюя" else "c" for letter in word)
-    if "v" not in shape:
-        return word
-    second_region = match.end() if (match := regex.match(".*?vc.*?vc", shape)) else len(word)
-    head, tail = word[: shape.index("v") + 1], word[shape.index("v") + 1 :]
-
-    def remove(anywhere: str, after_a: str = "") -> bool:
-        nonlocal tail
-        ending = _longest(tail, anywhere.split() + after_a.split())
-        if not ending or (ending in after_a.split() and not tail.removesuffix(ending).endswith(("а", "я"))):
-            return False
-        tail = tail.removesuffix(ending)
-        return True
-
-    if not remove(endings.GERUND, endings.GERUND_AFTER_A):
-        remove(endings.REFLEXIVE)
-        if remove(endings.ADJECTIVE):
-            remove(endings.PARTICIPLE, endings.PARTICIPLE_AFTER_A)
-        elif not remove(endings.VERB, endings.VERB_AFTER_A):
-            remove(endings.NOUN)
-    remove("и")
-    if len(head + tail) - len(_longest(tail, endings.DERIVATIONAL.split())) >= second_region:
-        remove(endings.DERIVATIONAL)
-    if not remove("ь"):
-        remove(endings.SUPERLATIVE)
-        tail = tail[:-1] if tail.endswith("нн") else tail
-    return head + tail
-
-
-def _longest(word: str, suffixes) -> str:
-    return max((suffix for suffix in suffixes if word.endswith(suffix)), key=len, default="")
-
-
-def _shape(word: str) -> str:
-    shape = ""
-    for letter in word:
-        shape += "v" if letter in "aeiou" or (letter == "y" and shape.endswith("c")) else "c"
-    return shape
-
-
-def _measure(word: str) -> int:
-    return _shape(word).count("vc")
-
-
-def _ends_short(word: str) -> bool:
-    return _shape(word).endswith("cvc") and word[-1] not in "wxy"
+        if found := re.match(f"(?>{_any_of(' '.join(rules))})(?={syllable})", word):
+            word = rules[found[0][::-1]][::-1] + word[found.end() :]
+    word = _cut(word, f"(?!noi[^st])(?>{_any_of(' '.join(endings.FINAL_SUFFIXES))})(?={syllable * 2})")
+    word = _cut(word, f"e(?={syllable})(?!{short})")
+    return _cut(word, f"l(?=l)(?={syllable * 2})")[::-1].replace("Y", "y")
+
+
+@cache
+def russian(token: str) -> str:
+    vowel = "[аеиоуыэюя]"
+
+    def ending(anywhere: str, after_a: str = "") -> str:
+        second_kind = f"|{_any_of(after_a)}(?=[ая].*{vowel})" if after_a else ""
+        return f"(?:{_any_of(anywhere)}(?=.*{vowel}){second_kind})"
+
+    adjectival = f"{ending(endings.ADJECTIVE)}{ending(endings.PARTICIPLE, endings.PARTICIPLE_AFTER_A)}?"
+    inflection = f"(?:{adjectival}|{ending(endings.VERB, endings.VERB_AFTER_A)}|{ending(endings.NOUN)})"
+    doubled_n = f"(?:н(?=н.*{vowel}))"
+    word = token.replace("ё", "е")[::-1]
+    word = _cut(word, f"{ending(endings.GERUND, endings.GERUND_AFTER_A)}|{ending(endings.REFLEXIVE)}?{inflection}?")
+    word = _cut(word, ending("и"))
+    word = _cut(word, f"{_any_of(endings.DERIVATIONAL)}(?=(?:.*?[^аеиоуыэюя]{vowel}){{2}})")
+    return _cut(word, f"{ending(endings.SUPERLATIVE)}{doubled_n}?|{doubled_n}|{ending('ь')}")[::-1]
+
+
+@cache
+def _any_of(suffixes: str) -> str:
+    return f"(?:{'|'.join(sorted(suffixes[::-1].split(), key=len, reverse=True))})"
+
+
+def _cut(word: str, pattern: str, replacement: str = "") -> str:
+    found = re.match(pattern, word)
+    return replacement + word[found.end() :] if found else word

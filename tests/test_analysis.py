@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from reelsync.functions import stemmers
 from reelsync.functions.tokens import RUSSIAN_STOP_WORDS, tokens
+from reelsync.functions.word_breaks import located_terms
 from reelsync.operators.analysis import term_rows
-from reelsync.plans.text.server_terms import server_terms
 from tests import plain_text
 from tests.compare import assert_rows, frame_of, tuples_of
 
@@ -44,12 +44,12 @@ def apply(spark, function, words):
 
 
 @pytest.mark.parametrize(("stemmer", "examples"), [(stemmers.stem_english, ENGLISH_STEMS), (stemmers.stem_russian, RUSSIAN_STEMS)], ids=["english", "russian"])
-def test_published_examples(spark, stemmer, examples):
+def test_published_examples(stemmer, examples):
     expected = dict(pair.split(":") for pair in examples.split())
-    assert apply(spark, stemmer, expected) == expected
+    assert {word: stemmer(word) for word in expected} == expected
 
 
-def test_english_patterns_equal_the_stepwise_algorithm(spark):
+def test_english_stemmer_agrees_with_a_pattern_based_one():
     dice = random.Random(1)
     suffixes = [*stemmers.DOUBLE_SUFFIXES, *stemmers.DERIVED_SUFFIXES, *stemmers.FINAL_SUFFIXES]
     suffixes += "s es ies sses ss ed eed ing y e l ll at bl iz ion sion tion 's".split() * 3
@@ -57,10 +57,10 @@ def test_english_patterns_equal_the_stepwise_algorithm(spark):
     for _ in range(60_000):
         base = dice.choices("aeiouyybtlszwx'я𝐀", k=dice.randint(0, 6))
         words.add("".join(base + dice.choices(suffixes, k=dice.randint(1, 3))))
-    assert apply(spark, stemmers.stem_english, words) == {word: plain_text.porter(word) for word in words}
+    assert [word for word in words if stemmers.stem_english(word) != plain_text.porter(word)] == []
 
 
-def test_russian_pattern_equals_the_stepwise_algorithm(spark):
+def test_russian_stemmer_agrees_with_a_pattern_based_one():
     dice = random.Random(2)
     names = "GERUND GERUND_AFTER_A ADJECTIVE PARTICIPLE PARTICIPLE_AFTER_A REFLEXIVE VERB VERB_AFTER_A NOUN SUPERLATIVE DERIVATIONAL"
     classes = [getattr(stemmers, name).split() for name in names.split()] + [["н", "нн", "ь", "а", "я", "и", "ё"]]
@@ -68,11 +68,11 @@ def test_russian_pattern_equals_the_stepwise_algorithm(spark):
     for _ in range(80_000):
         base = dice.choices("аяоеёнстбвx", k=dice.randint(0, 5))
         words.add("".join(base + [dice.choice(dice.choice(classes)) for _ in range(dice.randint(1, 4))]))
-    assert apply(spark, stemmers.stem_russian, words) == {word: plain_text.russian(word) for word in words}
+    assert [word for word in words if stemmers.stem_russian(word) != plain_text.russian(word)] == []
 
 
 def test_russian_stop_words_are_the_list_that_spark_bundles(spark):
-    assert RUSSIAN_STOP_WORDS == StopWordsRemover.loadDefaultStopWords("russian")
+    assert RUSSIAN_STOP_WORDS == set(StopWordsRemover.loadDefaultStopWords("russian"))
 
 
 def test_tokens(spark):
@@ -94,6 +94,7 @@ def test_tokens(spark):
     [
         ("The ponies running", [(1, "poni"), (2, "run")]),
         ("Война и мир", [(0, "войн"), (2, "мир")]),
+        ("Night after nights", [(0, "night"), (1, "after"), (2, "night")]),
         ("actor's", [(0, "actor'")]),
         ("еще ещё his from", [(1, "ещ"), (2, "hi"), (3, "from")]),
         ("онаs a'sed", [(1, "a")]),
@@ -102,7 +103,8 @@ def test_tokens(spark):
     ],
 )
 def test_terms_keep_the_positions_of_their_tokens(spark, text, terms):
-    assert_rows(term_rows(frame_of(spark, [(text,)], "text string")), terms)
+    expected = [(term, len(places), places) for term, places in plain_text.positions_by_term(terms).items()]
+    assert_rows(term_rows(frame_of(spark, [(text,)], "text string")), expected)
 
 
 @pytest.mark.parametrize(
@@ -121,4 +123,4 @@ def test_terms_keep_the_positions_of_their_tokens(spark, text, terms):
     ids=["words", "numbers", "connectors", "marks", "emoji", "scripts", "case", "overlong", "null"],
 )
 def test_server_terms_follow_unicode_word_breaks(spark, text, terms):
-    assert_rows(server_terms(frame_of(spark, [(text,)], "text string")), terms)
+    assert_rows(frame_of(spark, [(text,)], "text string").select(F.inline(located_terms("text"))), terms)

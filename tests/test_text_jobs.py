@@ -10,7 +10,6 @@ import pytest
 
 from reelsync.functions.tokens import ENGLISH_STOP_WORDS, RUSSIAN_STOP_WORDS
 from reelsync.plans.text import corpus, suggestions, terms
-from reelsync.plans.text.server_terms import server_exact_terms
 from reelsync.sources.tables import StoredTable
 from reelsync.streaming.term_index import streaming_term_index
 from tests.compare import assert_rows, rows_of, sql_rows
@@ -109,7 +108,7 @@ def test_streamed_dictionary_equals_a_rebuild(spark, data_dir):
 
 def test_server_terms_lead_back_to_their_words(spark, data_dir):
     texts, found = document_texts(data_dir), defaultdict(list)
-    for row in rows_of(server_exact_terms(spark, data_dir)):
+    for row in rows_of(terms.server_exact_terms(spark, data_dir)):
         key = row["index_name"], row["id"], row["field"], row["ordinal"]
         word = texts[key].encode("utf-16-le")[2 * row["start_offset"] : 2 * row["end_offset"]].decode("utf-16-le").lower()
         assert row["term"] == (word if row["field"] in ("type", "birth_day") else stem(word))
