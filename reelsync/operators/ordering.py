@@ -65,18 +65,13 @@ def with_preceding(rows: DataFrame, name: str, running: Running, order: Order, g
 def with_position(rows: DataFrame, name: str, order: Order, group: Sequence[str] = (), first: int = 1) -> DataFrame:
     """Add column ``name``, which numbers the rows of each group from ``first`` without gaps."""
     marks = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    numbered = number_across_slices(rows.orderBy(*group, *order).withColumns(marks), name, "_slice", "_serial", group)
-    return numbered.select(*rows.columns, (F.col(name) + first).alias(name))
-
-
-def number_across_slices(rows: DataFrame, name: str, slice_no: str, serial: str, group: Sequence[str] = ()) -> DataFrame:
-    """Add column ``name``, which numbers each group's rows from 0, given consecutive serial numbers within each slice."""
-    key = [slice_no, "_group"]
-    sliced = stage(rows).withColumn("_group", _group_key(group))
-    parts = sliced.groupBy(*key).agg(F.min(serial).alias("first"), F.count("*").alias("rows"))
-    through_part = F.sum("rows").over(Window.partitionBy("_group").orderBy(slice_no))
-    shifts = stage(parts.select(*key, (through_part - F.col("rows") - F.col("first")).alias("_shift")))
-    return sliced.join(shifts, key).select(*rows.columns, (F.col(serial) + F.col("_shift")).alias(name))
+    sliced = stage(rows.orderBy(*group, *order).withColumns(marks)).withColumn("_group", _group_key(group))
+    # Serial numbers are consecutive within a slice, so each group's part of a slice needs just one shift.
+    parts = sliced.groupBy("_slice", "_group").agg(F.min("_serial").alias("start"), F.count("*").alias("rows"))
+    earlier_rows = F.sum("rows").over(Window.partitionBy("_group").orderBy("_slice")) - F.col("rows")
+    shifts = stage(parts.select("_slice", "_group", (first + earlier_rows - F.col("start")).alias("_shift")))
+    position = F.col("_serial") + F.col("_shift")
+    return sliced.join(shifts, ["_slice", "_group"]).select(*rows.columns, position.alias(name))
 
 
 def page_of(position: Column, page_size: int) -> Column:

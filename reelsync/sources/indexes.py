@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from reelsync.functions.fields import document_json
 from reelsync.model import INDEXES, TEXT, record
+from reelsync.operators.documents import route
 from reelsync.operators.frames import union_tagged
 from reelsync.operators.validation import reject_reason, require_schema
+from reelsync.sources.scratch import stage_measured
+from reelsync.sources.search_server import INDEXED, REJECTED, UNDELIVERED, SearchServer, deliver
 from reelsync.sources.tables import StoredTable
 
 REJECT = record(index_name=TEXT, id=TEXT, reason=TEXT, document=TEXT)
@@ -27,9 +30,13 @@ class Written:
 
 
 class IndexStore:
-    """One table per index, keyed by document id, and a table of rejected documents. Every write is validated."""
+    """One table per index, keyed by document id, and a table of rejected documents. Every write is validated.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With a ``server``, a write also sends what it stored there, and fails unless all of it is answered.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, server: SearchServer | None = None):
+        self.server = server
         self.tables = {name: StoredTable(spark, f"{folder}/{name}", index.schema, ["id"]) for name, index in INDEXES.items()}
         self.rejects = StoredTable(spark, f"{folder}/rejects", REJECT)
 
@@ -58,4 +65,18 @@ class IndexStore:
         if written.rejected:
             described = {"index_name": F.lit(index_name), "reason": reason, "document": document_json(*documents.columns)}
             self.rejects.append(documents.where(reason.isNotNull()).withColumns(described))
-        return written
+        return self._forward(index_name, written) if self.server and written.loaded else written
+
+    def _forward(self, index_name: str, written: Written) -> Written:
+        documents = route({index_name: written.documents})
+        outcome = F.col("outcome")
+        failed, counts = stage_measured(
+            deliver(documents, self.server).where(outcome != INDEXED),
+            rejected=F.count_if(outcome == REJECTED),
+            undelivered=F.count_if(outcome == UNDELIVERED),
+        )
+        if counts["undelivered"]:
+            raise ConnectionError(f"{counts['undelivered']} {index_name} documents did not reach the search server")
+        if counts["rejected"]:
+            self.rejects.append(documents.join(failed, ["index_name", "id"]))
+        return Written(written.documents, written.loaded - counts["rejected"], written.rejected + counts["rejected"])

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
@@ -35,6 +37,13 @@ def tuples_of(frame: DataFrame) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows_of(frame)), key=repr)
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; after the frame has been collected, the one that adaptive execution ended with."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def stored(spark: SparkSession, table: Path) -> DataFrame:
     """The rows of the newest version of a table that a job has published."""
     rows = spark.read.parquet(str(max(table.iterdir())))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from reelsync.session import build_session
-from tests.odd_catalog import odd_tables, write_tables
+from tests.odd_catalog import odd_tables, small_catalog, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +56,11 @@ def large_sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def small_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("small"), small_catalog())
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
