@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from reelsync.functions.times import format_time, parse_time, shift_time
 from reelsync.model import FILM, GENRE, PERSON
-from reelsync.operators.documents import build_documents
-from reelsync.operators.frames import having_key, union_all, union_tagged
+from reelsync.operators.documents import build_documents, only
+from reelsync.operators.frames import union_all, union_tagged
 from reelsync.operators.keyed import latest
 from reelsync.sources.catalog import Catalog
 from reelsync.sources.scratch import stage
@@ -91,7 +91,7 @@ def changed_ids(changed: DataFrame, entity: str) -> DataFrame:
 def links_to_changed(catalog: Catalog, changed: DataFrame, entity: str) -> DataFrame:
     """``(film_id, member_id)`` for each link to a changed person, or to a changed genre."""
     links, member = (catalog.credits, "person_id") if entity == PERSON else (catalog.film_genre, "genre_id")
-    return having_key(links, member, changed_ids(changed, entity)).select("film_id", F.col(member).alias("member_id"))
+    return only(catalog, links, member, changed_ids(changed, entity)).selectExpr("film_id", f"{member} AS member_id")
 
 
 def film_hits(catalog: Catalog, changed: DataFrame, feeds: Collection[str]) -> DataFrame:

@@ -80,18 +80,25 @@ def attach_arrays(rows: DataFrame, arrays: DataFrame) -> DataFrame:
     return joined.withColumns({name: or_empty(name) for name in names})
 
 
+def only(catalog: Catalog, rows: DataFrame, column: str, ids: DataFrame | None) -> DataFrame:
+    """The catalog's ``rows`` whose ``column`` is among ``ids``; all of them without ``ids``."""
+    return rows if ids is None else having_key(catalog.prefilter(rows, column, ids), column, ids)
+
+
 def assemble_films(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
     """Each film's own columns with its four member arrays; only for the films in ``ids``, if given."""
-    links = catalog.links
-    if ids is not None:
+    if ids is None:
+        members = named_members(catalog, catalog.links)
+    else:
         # Once staged, the links of a few films are broadcast to the scan of persons instead of shuffling it.
-        links = stage(having_key(links, "film_id", ids))
-    return attach_arrays(_only(catalog.film, "id", ids), member_arrays(named_members(catalog, links)))
+        links = stage(only(catalog, catalog.links, "film_id", ids))
+        members = catalog.prefilter(named_members(catalog, links), "member_id", links.selectExpr("member_id AS id"))
+    return attach_arrays(only(catalog, catalog.film, "id", ids), member_arrays(members))
 
 
 def assemble_persons(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
     """Each person's own columns with roles and the films of each kind of credit; only for ``ids``, if given."""
-    return attach_arrays(_persons_with_roles(catalog, ids), film_arrays(_only(catalog.credits, "person_id", ids)))
+    return attach_arrays(_persons_with_roles(catalog, ids), film_arrays(only(catalog, catalog.credits, "person_id", ids)))
 
 
 def build_films(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
@@ -103,13 +110,13 @@ def build_films(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
 
 def build_persons(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
     """Person documents; only for the persons in ``ids``, if given. Credits of absent films count too."""
-    persons = attach_arrays(_persons_with_roles(catalog, ids), filmographies(_only(catalog.credits, "person_id", ids)))
+    persons = attach_arrays(_persons_with_roles(catalog, ids), filmographies(only(catalog, catalog.credits, "person_id", ids)))
     return persons.select("id", full_name().alias("full_name"), "roles", "film_ids", F.col("birth_day").cast("string"))
 
 
 def build_genres(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
     """Genre documents; only for the genres in ``ids``, if given."""
-    return _only(catalog.genre, "id", ids).select("id", F.col("title").alias("name"), "description")
+    return only(catalog, catalog.genre, "id", ids).select("id", F.col("title").alias("name"), "description")
 
 
 def build_documents(catalog: Catalog, entity: str, ids: DataFrame | None = None) -> DataFrame:
@@ -129,11 +136,7 @@ def route(documents: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _persons_with_roles(catalog: Catalog, ids: DataFrame | None) -> DataFrame:
-    return attach_arrays(_only(catalog.person, "id", ids), role_arrays(_only(role_titles(catalog), "person_id", ids)))
-
-
-def _only(rows: DataFrame, column: str, ids: DataFrame | None) -> DataFrame:
-    return rows if ids is None else having_key(rows, column, ids)
+    return attach_arrays(only(catalog, catalog.person, "id", ids), role_arrays(only(catalog, role_titles(catalog), "person_id", ids)))
 
 
 def _sorted_on_path(path: str, value: Column) -> Column:

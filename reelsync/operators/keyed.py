@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelsync.sources.scratch import stage
+
 
 def latest(rows: DataFrame, key: Sequence[str], version: str | Column, **aggregates: Column) -> DataFrame:
     """Each key's whole row with the highest ``version``, followed by aggregates over all the key's rows."""
@@ -28,6 +30,11 @@ def newer_than(rows: DataFrame, stored: DataFrame, key: Sequence[str], version:
     return compared.where(F.col("_stored").isNull() | (F.col(version) > F.col("_stored"))).select(*rows.columns)
 
 
+def touched_by(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``changes``. The distinct keys are staged, so a few of them shuffle nothing."""
+    return rows.join(stage(changes.select(*key).distinct()), list(key), "left_semi")
+
+
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], count: int) -> DataFrame:
     """Each key's first ``count`` rows in the given order, numbered from 1 in ``rank``.
 

@@ -1,9 +1,8 @@
 """Near neighbours among texts by the cosine of their TF-IDF weights, found with locality-sensitive hashing.
 
 Texts with equal terms are compared once and matched with each other exactly. Every other text gets a
-weighted MinHash signature (Moulton and Jiang, "Maximally consistent sampling and the Jaccard index of
-probability distributions", 2018), and texts whose signatures agree in a band of places are candidates.
-Every reported similarity is the true cosine; only the choice of candidates is approximate.
+MinHash signature, and texts whose signatures agree in a band of adjacent places are candidates. Every
+reported similarity is the true cosine; only the choice of candidates is approximate.
 """
 
 from __future__ import annotations
@@ -12,104 +11,108 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.functions.fields import evaluated_once
+from reelsync.functions.minhash import SIGNATURE_LENGTH, agreement, digest, signature
 from reelsync.functions.terms import postings
 from reelsync.operators.frames import having_key, union_all
 from reelsync.operators.keyed import top_per_key
 from reelsync.sources.scratch import stage, stage_counted, stage_measured
 
 # Texts with a cosine of 0.7 agree in about half of all places, and in two adjacent ones 999 times in 1000.
-SIGNATURE_LENGTH = 32
-LEAST_AGREEMENT = 6
+LEAST_AGREEMENT = 8
 
 # A bucket with more texts than this is split by lengthening its band, and in the end by the hash of the id.
-BUCKET_SIZE = 64
+BUCKET_SIZE = 256
 BAND_LENGTHS = (2, 3, 5, 12, SIGNATURE_LENGTH)
 
 
-def similar_texts(texts: DataFrame, count: int, threshold: float, least_terms: int) -> DataFrame:
+def similar_texts(
+    texts: DataFrame, count: int, threshold: float, least_terms: int, bucket_size: int = BUCKET_SIZE
+) -> DataFrame:
     """``(id, other, similarity)``: up to ``count`` neighbours at or above ``threshold`` for each ``(id, text)``.
 
     Only texts with ``least_terms`` distinct terms take part. The signatures are tuned for thresholds from 0.7.
     """
-    bag = F.sort_array(F.transform(postings("text"), lambda entry: F.struct(F.xxhash64(entry["term"]).alias("term"), entry["frequency"].alias("count"))))
-    bags = texts.select("id", evaluated_once(bag).alias("bag"))
-    fingerprint = F.struct(*(F.xxhash64(F.lit(half), "bag").alias(half) for half in ("high", "low")))
-    bags, corpus_size = stage_counted(bags.where(F.size("bag") >= least_terms).withColumn("print", fingerprint))
-
+    bags, corpus_size = stage_counted(_bags(texts).where(F.size("bag") >= least_terms))
     # Copies tie, so only the first few of a group can be anyone's neighbours; the very first stands for them all.
     front = top_per_key(bags.select("print", "id"), ["print"], ["id"], count + 1)
     groups = stage(front.groupBy("print").agg(F.min("id").alias("leader"), F.collect_list("id").alias("front")))
     vectors = stage(_vectors(bags, groups, corpus_size))
 
-    close = _with_cosine(_candidates(vectors), vectors).where(F.col("similarity") >= threshold)
-    matches = union_all(
-        [
-            close.selectExpr("stack(2, a, b, b, a) AS (leader, matched)", "similarity"),
-            groups.where(F.size("front") > 1).selectExpr("leader", "leader AS matched", "1D AS similarity"),
-        ]
+    close = _with_cosine(_candidates(vectors, count, bucket_size), vectors).where(F.col("similarity") >= threshold)
+    matches = close.selectExpr("stack(2, a, b, b, a) AS (leader, matched)", "similarity").unionByName(
+        groups.where(F.size("front") > 1).selectExpr("leader", "leader AS matched", "1D AS similarity")
     )
-    others = matches.join(groups.select(F.col("leader").alias("matched"), F.explode("front").alias("other")), "matched")
+    others = matches.join(groups.selectExpr("leader AS matched", "explode(front) AS other"), "matched")
     by_similarity = [F.desc("similarity"), "other"]
     best = top_per_key(others, ["leader"], by_similarity, count + 1).join(groups.select("leader", "print"), "leader")
-    neighbours = bags.join(stage(best.select("print", "other", "similarity")), "print").where(F.col("id") != F.col("other"))
+    neighbours = bags.join(stage(best), "print").where(F.col("id") != F.col("other"))
     return top_per_key(neighbours, ["id"], by_similarity, count).select("id", "other", "similarity")
 
 
+def _bags(texts: DataFrame) -> DataFrame:
+    """``(id, bag, print)``: the hashed terms with their counts, and a 128-bit fingerprint that copies share."""
+
+    def counted(posting: Column) -> Column:
+        return F.struct(F.xxhash64(posting["term"]).alias("term"), posting["frequency"].alias("count"))
+
+    bags = texts.select("id", evaluated_once(F.sort_array(F.transform(postings("text"), counted))).alias("bag"))
+    halves = (F.xxhash64(F.lit(half), "bag").alias(half) for half in ("high", "low"))
+    return bags.withColumn("print", F.struct(*halves))
+
+
 def _vectors(bags: DataFrame, groups: DataFrame, corpus_size: int) -> DataFrame:
-    """``(id, weights, norm, signature)`` of each group's leader. Copies do count towards a term's rarity."""
-    rarity = F.log(1 + corpus_size / F.count("*")).alias("rarity")
-    rarities = stage(bags.select(F.explode("bag.term").alias("term")).groupBy("term").agg(rarity))
+    """``(id, weights, norm, typicality, signature)`` of each group's leader; copies count towards a term's rarity.
+
+    ``typicality`` grows with the cosine between the text and the sum of all texts.
+    """
+    rarity = F.log(1 + corpus_size / F.count("*"))
+    totals = rarity.alias("rarity"), (F.sum("count") * rarity).alias("corpus_weight")
+    rarities = stage(bags.select(F.inline("bag")).groupBy("term").agg(*totals))
     entries = having_key(bags, "id", groups, "leader").select("id", F.inline("bag")).join(rarities, "term")
-    weighted = entries.select("id", "term", (F.col("count") * F.col("rarity")).alias("weight")).repartition("id")
-    return weighted.groupBy("id").agg(
-        F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("weights"),
-        F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"),
-        F.array(*(F.hash(F.lit(place), _drawn_term(place)) for place in range(SIGNATURE_LENGTH))).alias("signature"),
+    weight = F.col("count") * F.col("rarity")
+    norm = F.sqrt(F.sum(weight * weight))
+    vectors = entries.groupBy("id").agg(
+        F.collect_list(F.struct("term", weight.alias("weight"))).alias("weights"),
+        norm.alias("norm"),
+        (F.sum(weight * F.col("corpus_weight")) / norm).cast("float").alias("typicality"),
     )
+    return vectors.withColumn("signature", signature("weights"))
 
 
-def _drawn_term(place: int) -> Column:
-    """One term of a text, drawn with odds of its squared weight, by the same lottery for all texts."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(place), "term"), 11) + 0.5) / 2.0**53
-    return F.min_by("term", -F.log(uniform) / (F.col("weight") * F.col("weight")))
-
-
-def _candidates(vectors: DataFrame) -> DataFrame:
+def _candidates(vectors: DataFrame, count: int, bucket_size: int) -> DataFrame:
     """Distinct pairs ``(a, b)`` that share a bucket. No bucket is paired up before it has been split to size."""
-    signatures = vectors.select("id", "signature")
-    crowded = signatures.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(SIGNATURE_LENGTH))))
-    text = F.struct("id", "signature")
+    texts = vectors.withColumn("text", F.struct("id", digest("signature").alias("digest")))
+    banded = texts.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(SIGNATURE_LENGTH))))
     pairs = []
     for length in BAND_LENGTHS:
-        banded = crowded.withColumn("bucket", F.xxhash64(F.slice(F.concat("signature", "signature"), "band", length)))
-        sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-        sizes, measured = stage_measured(sizes, largest=F.max("size"))
-        members = stage(banded.join(sizes, "bucket"))
-        pairs.append(_pairs_in_buckets(members.where(F.col("size") <= BUCKET_SIZE)))
-        if (measured["largest"] or 0) <= BUCKET_SIZE:
+        bucket = F.xxhash64(F.slice(F.concat("signature", "signature"), "band", length))
+        filed = banded.select(bucket.alias("bucket"), "band", "text", "typicality")
+        sizes, measured = stage_measured(filed.groupBy("bucket").count().where("count > 1"), largest=F.max("count"))
+        members = stage(filed.join(sizes, "bucket"))
+        pairs.append(_pairs_in_buckets(members.where(F.col("count") <= bucket_size)))
+        if (measured["largest"] or 0) <= bucket_size:
             break
-        members = members.where(F.col("size") > BUCKET_SIZE)
-        # A longer band may leave a text on the edge of a crowd alone, so each also meets one of the crowd now.
-        hosts = stage(members.groupBy("bucket").agg(F.min_by(text, F.xxhash64("id", "bucket")).alias("b")))
-        pairs.append(members.join(hosts, "bucket").select(text.alias("a"), "b"))
-        crowded = members.drop("bucket", "size")
+        crowded = members.where(F.col("count") > bucket_size)
+        # The nearest neighbours in a crowd are mostly its most typical texts, so every member meets those.
+        hosts = top_per_key(crowded, ["bucket"], [F.desc("typicality"), "text.id"], count + 1)
+        pairs.append(crowded.selectExpr("bucket", "text AS a").join(stage(hosts.selectExpr("bucket", "text AS b")), "bucket"))
+        banded = texts.join(crowded.select("text.id", "band"), "id")
     else:
-        part = F.pmod(F.xxhash64("id", "band"), F.ceil(F.col("size") / BUCKET_SIZE))
-        pairs.append(_pairs_in_buckets(members.withColumn("bucket", F.xxhash64("bucket", part))))
+        part = F.pmod(F.xxhash64("text.id", "band"), F.ceil(F.col("count") / bucket_size))
+        pairs.append(_pairs_in_buckets(crowded.withColumn("bucket", F.xxhash64("bucket", part))))
 
-    agreement = F.size(F.array_intersect("a.signature", "b.signature"))
-    likely = union_all(pairs).where((F.col("a.id") != F.col("b.id")) & (agreement >= LEAST_AGREEMENT))
-    return likely.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+    likely = union_all(pairs).where(agreement(F.col("a.digest"), F.col("b.digest")) >= LEAST_AGREEMENT)
+    return likely.where("a.id != b.id").selectExpr("least(a.id, b.id) AS a", "greatest(a.id, b.id) AS b").distinct()
 
 
 def _pairs_in_buckets(members: DataFrame) -> DataFrame:
-    a, b = (members.select("bucket", F.struct("id", "signature").alias(side)) for side in "ab")
-    return a.join(b, "bucket").where(F.col("a.id") < F.col("b.id")).select("a", "b")
+    a, b = (members.selectExpr("bucket", f"text AS {side}") for side in "ab")
+    return a.join(b, "bucket").where("a.id < b.id").select("a", "b")
 
 
 def _with_cosine(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     for side in "ab":
-        pairs = pairs.join(vectors.selectExpr(f"id AS {side}", f"weights AS {side}_weights", f"norm AS {side}_norm"), side)
+        pairs = pairs.join(vectors.select("id", "weights", "norm").toDF(side, f"{side}_weights", f"{side}_norm"), side)
     # Sorted together, the two entries of a shared term lie side by side.
     dot_product = F.expr(
         """aggregate(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from copy import copy
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,10 @@ class Catalog:
         genres = self.film_genre.select(F.lit("genres").alias("path"), "film_id", F.col("genre_id").alias("member_id"))
         return self.credits.withColumnRenamed("person_id", "member_id").unionByName(genres)
 
+    def prefilter(self, rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+        """Ahead of a join with ``ids``, let a source with indexes skip the rows whose ``column`` is not among them."""
+        return rows
+
     def entity(self, entity: str) -> DataFrame:
         return self.table(ENTITY_TABLES[entity])
 
@@ -69,7 +74,9 @@ class Catalog:
                 return rows
             return upsert(rows, edits.where(F.col("entity") == entities[name]).select(*rows.columns), ["id"])
 
-        return Catalog(load)
+        edited = copy(self)
+        edited.table = cache(load)
+        return edited
 
 
 def read_catalog(spark: SparkSession, data_dir: str, checked_for: Iterable[str] = ()) -> Catalog:

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from reelsync.model import LONG, TIME, record
 from reelsync.operators.frames import empty_frame
-from reelsync.operators.keyed import latest, newer_than, upsert
+from reelsync.operators.keyed import latest, newer_than
 from reelsync.sources.batches import Batch, BatchFolder
 from reelsync.sources.scratch import output_folder
 
@@ -44,10 +44,10 @@ class StoredTable:
     def read(self, with_batch_no: bool = False) -> DataFrame:
         """The present rows, optionally with the number of the batch that wrote each."""
         live = self._live_batches()
-        rows = self._scan(live[:1])
-        if live[1:]:
-            deltas = self._net_deltas(live[1:])
-            rows = upsert(rows, deltas, self.key) if self.key else rows.unionByName(deltas)
+        rows, deltas = self._scan(live[:1]), live[1:]
+        if deltas:
+            kept = rows.join(self._scan(deltas), self.key, "left_anti") if self.key else rows
+            rows = self._net_deltas(deltas).unionByName(kept)
         return self._visible(rows, with_batch_no)
 
     def spanning(self, rows: DataFrame, column: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelsync.functions.times import floor_time, shift_time
 from reelsync.model import LONG, TEXT, TIME, record
+from reelsync.operators.keyed import touched_by
 from reelsync.sources.scratch import output_folder, stage
 from reelsync.sources.tables import StoredTable
 from reelsync.streaming.runner import replay_log, run_to_end
@@ -34,7 +35,7 @@ class EditBursts:
         single = edits.selectExpr(
             *ROW_KEY, "updated_at AS started_at", "updated_at AS ended_at", "1L AS changes", "change_id AS last_change_id"
         )
-        stored = self.bursts.read().join(edits, ROW_KEY, "left_semi").withColumn("stored_at", F.col("started_at"))
+        stored = touched_by(self.bursts.read(), edits, ROW_KEY).withColumn("stored_at", F.col("started_at"))
         merged = stage(self._merge(single, stored).where("touched"))
 
         absorbed = merged.select(*ROW_KEY, F.explode(F.array_remove("stored_at", F.col("started_at"))).alias("started_at"))

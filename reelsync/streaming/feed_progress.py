@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelsync.functions.times import floor_time
 from reelsync.model import LONG, TEXT, TIME, record
-from reelsync.operators.keyed import upsert
+from reelsync.operators.keyed import touched_by, upsert
 from reelsync.sources.scratch import output_folder
 from reelsync.sources.tables import StoredTable
 from reelsync.streaming.runner import replay_log, run_to_end
@@ -30,8 +30,7 @@ class FeedProgress:
         hourly = changes.withColumn("hour_start", floor_time(F.col("committed_at"), timedelta(hours=1)))
         arrived = self.deliveries.append(hourly, label=str(batch_id))
         recounted = (
-            self.deliveries.spanning(arrived, "hour_start")
-            .join(arrived.select(*HOUR_KEY), HOUR_KEY, "left_semi")
+            touched_by(self.deliveries.spanning(arrived, "hour_start"), arrived, HOUR_KEY)
             .distinct()
             .groupBy(*HOUR_KEY)
             .agg(

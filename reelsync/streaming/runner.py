@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelsync.model import TABLE_SCHEMAS
 from reelsync.session import configure
 from reelsync.sources.batches import BatchFolder
-from reelsync.sources.parquet import read_table
+from reelsync.sources.parquet import read_table, table_path
 from reelsync.sources.scratch import scratch_scope
 
 REPLAY_BATCHES = 3
@@ -28,16 +28,17 @@ def watch_folder(spark: SparkSession, folder: str, log: str, files_per_batch: in
 def replay_log(spark: SparkSession, data_dir: str, log: str, work_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored log as a stream of about ``batches`` micro-batches, for a backfill.
 
-    A file stream cannot divide a file, so the log is copied once, unchanged, into files that are small enough.
+    A file stream cannot divide a file, so a log of too few files is first copied, unchanged, into smaller ones.
     """
-    copies = BatchFolder(spark, f"{work_dir}/replay/{log}")
-    if copies.newest() is None:
-        rows = read_table(spark, data_dir, log)
-        writer = rows.write.format("parquet").option("maxRecordsPerFile", ceil(rows.count() / batches))
-        copies.write(copies.next("full"), writer)
-    folder = copies.newest().path
-    file_count = len(spark.read.schema(TABLE_SCHEMAS[log]).parquet(folder).inputFiles())
-    return watch_folder(spark, folder, log, ceil(file_count / batches))
+    rows, folder = read_table(spark, data_dir, log), table_path(data_dir, log)
+    if len(rows.inputFiles()) < max(batches, 2):
+        copies = BatchFolder(spark, f"{work_dir}/replay/{log}")
+        if copies.newest() is None:
+            writer = rows.write.format("parquet").option("maxRecordsPerFile", ceil(rows.count() / batches))
+            copies.write(copies.next("full"), writer)
+        folder = copies.newest().path
+        rows = spark.read.schema(rows.schema).parquet(folder)
+    return watch_folder(spark, folder, log, ceil(len(rows.inputFiles()) / batches))
 
 
 def start(stream: DataFrame, job: BatchJob, work_dir: str, every_seconds: float | None = None) -> StreamingQuery:

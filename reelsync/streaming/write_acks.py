@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelsync.functions.fields import or_zero
 from reelsync.model import LONG, TEXT, TIME, record
 from reelsync.operators.frames import union_all
+from reelsync.operators.keyed import touched_by
 from reelsync.operators.replies import reply_items
 from reelsync.session import concurrently
 from reelsync.sources.scratch import output_folder, stage
@@ -37,7 +38,7 @@ class WriteAcknowledgements:
         )
         arrived = self.events.append(union_all([traffic.where(is_write), answers]), label=str(batch_id))
 
-        touched = self.events.spanning(arrived, "batch_id").join(arrived.select(*ITEM_KEY), ITEM_KEY, "left_semi")
+        touched = touched_by(self.events.spanning(arrived, "batch_id"), arrived, ITEM_KEY)
         totals = touched.groupBy(*ITEM_KEY).agg(or_zero(F.sum("failures")).alias("failures"), F.min("acked_at").alias("acked_at"))
         states = touched.where(is_write).drop("failures", "acked_at").join(stage(totals), ITEM_KEY)
         self.states.upsert(states.withColumn("wait_us", F.unix_micros("acked_at") - F.unix_micros("sent_at")))

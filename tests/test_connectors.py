@@ -13,8 +13,8 @@ from urllib.request import Request
 import pytest
 from pyspark.errors import PythonException
 
-from reelsync.model import CATALOG_SCHEMAS, FILM, INDEXES
-from reelsync.operators.changes import Cursor, is_pending
+from reelsync.model import CATALOG_SCHEMAS, FILM, INDEXES, PERSON
+from reelsync.operators.changes import Cursor, is_pending, rebuild_documents
 from reelsync.plans.catalog.extract import extract_changes
 from reelsync.plans.loading.bulk import bulk_export, deliver_catalog, import_bulk_files
 from reelsync.plans.sync.runner import Sync
@@ -89,6 +89,15 @@ def test_the_database_filters_by_time_but_never_compares_ids(spark, database):
     assert "GreaterThan(id" not in plan
 
 
+@pytest.mark.parametrize("most_ids", [0, 1000])
+def test_a_small_cascade_asks_the_database_for_its_ids_only(spark, odd_dir, database, monkeypatch, most_ids):
+    monkeypatch.setattr("reelsync.sources.database.MAX_LISTED_IDS", most_ids)
+    changed = frame_of(spark, [(PERSON, "p1")], "entity string, id string")
+    films = rebuild_documents(database.catalog(spark), changed, [PERSON], FILM)
+    assert plan_of(films).count("*In(id, ") == (3 if most_ids else 0)
+    assert_rows(films, sql_rows(odd_dir, "FROM {{film_documents}} WHERE id IN ('f1', 'f2')"))
+
+
 def test_a_sync_reads_straight_from_the_database(spark, odd_dir, database, tmp_path):
     sync = Sync(spark, SyncSettings.under(str(tmp_path), database))
     sync.drain()

@@ -118,7 +118,7 @@ def test_similar_texts_among_crowds_of_copies_and_near_copies(spark):
 
     copied, varied = words(30), words(120)
     texts = {f"copy{number}": copied for number in range(300)}
-    texts |= {f"variant{number}": f"{varied} unique{number}" for number in range(300)}
+    texts |= {f"variant{number}": f"{varied} unique{number} {words(number % 5)}" for number in range(300)}
     texts |= {f"other{number}": words(30) for number in range(300)}
-    found = similar_texts(frame_of(spark, texts.items(), "id string, text string"), 5, 0.7, 5)
+    found = similar_texts(frame_of(spark, texts.items(), "id string, text string"), 5, 0.7, 5, bucket_size=16)
     assert recall_of(tuples_of(found), texts) >= 0.9
