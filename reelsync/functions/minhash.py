@@ -32,8 +32,8 @@ def digest(signature: Column | str) -> Column:
     """A 16-byte summary of a signature, for ``agreement``."""
 
     def packed(start: int) -> Column:
-        places = F.slice(signature, start + 1, _PLACES_PER_NUMBER)
-        return F.aggregate(places, F.lit(0).cast("long"), lambda bits, place: F.shiftleft(bits, 4) + place.bitwiseAND(15))
+        places = F.transform(F.slice(signature, start + 1, _PLACES_PER_NUMBER), lambda place: place.bitwiseAND(0xF))
+        return F.aggregate(places, F.lit(0).cast("long"), lambda bits, place: F.shiftleft(bits, 4) + place)
 
     return F.array(*map(packed, range(0, SIGNATURE_LENGTH, _PLACES_PER_NUMBER)))
 

@@ -31,6 +31,11 @@ RUSSIAN_STOP_WORDS = frozenset(
 )
 
 
+def lower_case(text: Column | str) -> Column:
+    """Lower case by the Unicode rules. Under the default collation, a Turkish JVM locale would turn I into ı."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def tokens(text: Column | str) -> Column:
     """The text's lower-cased tokens, in order; null for null text."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
+    return F.regexp_extract_all(lower_case(text), F.lit(TOKEN_PATTERN), 0)

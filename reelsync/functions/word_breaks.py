@@ -21,7 +21,9 @@ from reelsync.session import send_code_with_tasks
 MAX_WORD_LENGTH = 255
 
 # Search servers ship the full Snowball Russian stop list, which has eight more words.
-FULL_RUSSIAN_STOP_WORDS = RUSSIAN_STOP_WORDS.union("сказал человек жизнь говорил кажется сказать сегодня сказала".split())
+FULL_RUSSIAN_STOP_WORDS = RUSSIAN_STOP_WORDS.union(
+    "сказал человек жизнь говорил кажется сказать сегодня сказала".split()
+)
 
 # They also lower-case letter by letter: İ stays one letter, and Σ does not depend on its place in the word.
 _LETTER_BY_LETTER = str.maketrans("İΣ", "iσ")
@@ -68,7 +70,9 @@ def located_terms(text: Column | str, verbatim: Column | bool = False) -> Column
 
 def _terms_of_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     pattern = regex.compile(WORD_PATTERN)
-    located = pa.struct({"position": pa.int32(), "term": pa.string(), "start_offset": pa.int32(), "end_offset": pa.int32()})
+    located = pa.struct(
+        {"position": pa.int32(), "term": pa.string(), "start_offset": pa.int32(), "end_offset": pa.int32()}
+    )
 
     @lru_cache(CACHED_TOKENS_PER_TASK)
     def reduced(word: str, verbatim: bool) -> str | None:

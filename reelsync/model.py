@@ -28,9 +28,9 @@ TIME = T.TimestampType()
 RATING = T.DecimalType(3, 1)
 
 
-def record(**fields: T.DataType) -> T.StructType:
-    """A struct type of nullable fields, in the order given."""
-    return T.StructType([T.StructField(name, data_type) for name, data_type in fields.items()])
+def record(*leading: T.StructField, **fields: T.DataType) -> T.StructType:
+    """A struct type of the ``leading`` fields, followed by nullable fields in the order given."""
+    return T.StructType([*leading, *(T.StructField(name, data_type) for name, data_type in fields.items())])
 
 
 MEMBERS = T.ArrayType(record(id=TEXT, name=TEXT))

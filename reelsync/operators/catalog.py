@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from copy import copy
-from functools import cache, cached_property, partial
+from functools import cache, cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsync.model import CREDIT_TABLES, ENTITIES, ENTITY_ROW, ENTITY_TABLES, INDEXES
-from reelsync.operators.frames import union_all, union_tagged
+from reelsync.model import CREDIT_TABLES, ENTITIES, ENTITY_ROW, ENTITY_TABLES
+from reelsync.operators.frames import having_key, union_all, union_tagged
 from reelsync.operators.keyed import upsert
-from reelsync.sources.parquet import check_schemas, read_table
 
 
 class Catalog:
@@ -48,6 +47,10 @@ class Catalog:
         genres = self.film_genre.select(F.lit("genres").alias("path"), "film_id", F.col("genre_id").alias("member_id"))
         return self.credits.withColumnRenamed("person_id", "member_id").unionByName(genres)
 
+    def only(self, rows: DataFrame, column: str, ids: DataFrame | None) -> DataFrame:
+        """Those of the catalog's ``rows`` whose ``column`` is among ``ids``; all of them without ``ids``."""
+        return rows if ids is None else having_key(self.prefilter(rows, column, ids), column, ids)
+
     def prefilter(self, rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
         """Ahead of a join with ``ids``, let a source with indexes skip the rows whose ``column`` is not among them."""
         return rows
@@ -57,7 +60,8 @@ class Catalog:
 
     def stamps(self, *entities: str) -> DataFrame:
         """``(entity, id, updated_at)`` of every row of the given entities, or of all three."""
-        return union_tagged("entity", {name: self.entity(name).select("id", "updated_at") for name in entities or ENTITIES})
+        stamps = {name: self.entity(name).select("id", "updated_at") for name in entities or ENTITIES}
+        return union_tagged("entity", stamps)
 
     def entity_rows(self, *entities: str) -> DataFrame:
         """Whole rows of the given entities, or of all three, with nulls in the columns that a table lacks."""
@@ -77,12 +81,3 @@ class Catalog:
         edited = copy(self)
         edited.table = cache(load)
         return edited
-
-
-def read_catalog(spark: SparkSession, data_dir: str, checked_for: Iterable[str] = ()) -> Catalog:
-    """The catalog in a folder of Parquet tables.
-
-    Jobs that write indexes name them in ``checked_for``, to fail early if their tables' columns have changed.
-    """
-    check_schemas(spark, data_dir, {table for index_name in checked_for for table in INDEXES[index_name].tables})
-    return Catalog(partial(read_table, spark, data_dir))

@@ -1,8 +1,8 @@
-"""Change capture: the rows past a feed's cursor, and the films that embed them."""
+"""Change capture: the rows past a feed's cursor, and the edits in a log."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -10,12 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.functions.times import format_time, parse_time, shift_time
-from reelsync.model import FILM, GENRE, PERSON
-from reelsync.operators.documents import build_documents, only
-from reelsync.operators.frames import union_all, union_tagged
+from reelsync.operators.catalog import Catalog
+from reelsync.operators.frames import union_all
 from reelsync.operators.keyed import latest
-from reelsync.sources.catalog import Catalog
-from reelsync.sources.scratch import stage
 
 FEED_ORDER = ("updated_at", "id")
 
@@ -51,8 +48,9 @@ def is_pending(cursor: Cursor | None) -> Column:
     time = parse_time(cursor.time)
     if cursor.id is None:
         return updated_at > time
+    position = F.struct(time.alias("updated_at"), F.lit(cursor.id).alias("id"))
     # Only the plain bound is pushed to the source, so a database's collation never orders the ids.
-    return (updated_at >= time) & (F.struct(*FEED_ORDER) > F.struct(time.alias("updated_at"), F.lit(cursor.id).alias("id")))
+    return (updated_at >= time) & (F.struct(*FEED_ORDER) > position)
 
 
 def is_within(cursor: Cursor, look_back: timedelta) -> Column:
@@ -84,42 +82,6 @@ def end_cursors(catalog: Catalog) -> dict[str, Cursor]:
     return {end.entity: Cursor(end.next_cursor, end.next_id) for end in feed_ends(catalog.stamps()).collect()}
 
 
-def changed_ids(changed: DataFrame, entity: str) -> DataFrame:
-    return changed.where(F.col("entity") == entity).select("id")
-
-
-def links_to_changed(catalog: Catalog, changed: DataFrame, entity: str) -> DataFrame:
-    """``(film_id, member_id)`` for each link to a changed person, or to a changed genre."""
-    links, member = (catalog.credits, "person_id") if entity == PERSON else (catalog.film_genre, "genre_id")
-    return only(catalog, links, member, changed_ids(changed, entity)).selectExpr("film_id", f"{member} AS member_id")
-
-
-def film_hits(catalog: Catalog, changed: DataFrame, feeds: Collection[str]) -> DataFrame:
-    """``(entity, id)`` for each way in which a change of one of the feeds reaches a film id."""
-    hits = {FILM: changed_ids(changed, FILM)} if FILM in feeds else {}
-    for entity in (PERSON, GENRE):
-        if entity in feeds:
-            hits[entity] = links_to_changed(catalog, changed, entity).select(F.col("film_id").alias("id"))
-    return union_tagged("entity", hits)
-
-
-def affected_indexes(feeds: Collection[str]) -> list[str]:
-    """The indexes that changes of the feeds write to: their own, and the film index, which embeds them all."""
-    return [FILM, *(entity for entity in (PERSON, GENRE) if entity in feeds)] if feeds else []
-
-
-def rebuild_documents(catalog: Catalog, changed: DataFrame, feeds: Collection[str], index_name: str) -> DataFrame:
-    """The documents of one index that the ``changed`` rows of the feeds make outdated, each built once.
-
-    Links are narrowed by the affected films, not by the changed members, so a film keeps its whole cast.
-    """
-    if index_name != FILM:
-        return build_documents(catalog, index_name, changed_ids(changed, index_name))
-    if set(feeds) == {FILM}:
-        return build_documents(catalog, FILM, changed_ids(changed, FILM))
-    return build_documents(catalog, FILM, stage(film_hits(catalog, changed, feeds).select("id").distinct()))
-
-
 def distinct_changes(changes: DataFrame, *columns: str) -> DataFrame:
     """``change_id`` and the given columns of an edit log, with repeated deliveries counted once."""
     return changes.select("change_id", *columns).distinct()

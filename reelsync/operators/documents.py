@@ -1,4 +1,8 @@
-"""Folding the catalog's many-to-many relations into one nested document per film, person and genre."""
+"""Folding the catalog's many-to-many relations into one nested document per film, person and genre.
+
+A document holds its lists whole, so this is the one place where all links of a film or person meet in a
+row. They are combined in each map task first, and jobs that need no documents work on the links instead.
+"""
 
 from __future__ import annotations
 
@@ -9,46 +13,10 @@ from pyspark.sql import functions as F
 
 from reelsync.functions.fields import document_json, full_name, or_empty
 from reelsync.model import CREDIT_KINDS, ENTITIES, FILM, GENRE, INDEXES, MEMBER_PATHS, PERSON
-from reelsync.operators.frames import having_key, union_tagged
-from reelsync.sources.catalog import Catalog
-from reelsync.sources.scratch import stage
-
-
-def person_names(catalog: Catalog) -> DataFrame:
-    """``(member_id, name)`` of every person."""
-    return catalog.person.select(F.col("id").alias("member_id"), full_name().alias("name"))
-
-
-def genre_names(catalog: Catalog) -> DataFrame:
-    """``(member_id, name)`` of every genre."""
-    return catalog.genre.select(F.col("id").alias("member_id"), F.col("title").alias("name"))
-
-
-def named_members(catalog: Catalog, links: DataFrame) -> DataFrame:
-    """Add each link's ``name``. Repeated links stay, and links to absent persons or genres vanish.
-
-    Genres are joined apart from persons, so that their few, very frequent ids need no shuffle.
-    """
-    is_genre = F.col("path") == "genres"
-    persons = links.where(~is_genre).join(person_names(catalog), "member_id")
-    return persons.unionByName(links.where(is_genre).join(genre_names(catalog), "member_id"))
-
-
-def film_members(catalog: Catalog) -> DataFrame:
-    """``(member_id, path, film_id, name)`` for each member of each film document."""
-    return having_key(named_members(catalog, catalog.links), "film_id", catalog.film)
-
-
-def film_genres(catalog: Catalog) -> DataFrame:
-    """The distinct ``(film_id, genre_id)`` links to existing genres."""
-    return having_key(catalog.film_genre, "genre_id", catalog.genre).distinct()
-
-
-def role_titles(catalog: Catalog) -> DataFrame:
-    """``(person_id, role)`` for each link to an existing role that has a title."""
-    titled = catalog.table("role_type").where(F.col("title").isNotNull())
-    roles = titled.select(F.col("id").alias("role_id"), F.col("title").alias("role"))
-    return catalog.table("person_role").join(roles, "role_id").select("person_id", "role")
+from reelsync.operators.catalog import Catalog
+from reelsync.operators.frames import union_tagged
+from reelsync.operators.relations import named_members, role_titles
+from reelsync.scratch import stage
 
 
 def member_arrays(members: DataFrame) -> DataFrame:
@@ -80,25 +48,21 @@ def attach_arrays(rows: DataFrame, arrays: DataFrame) -> DataFrame:
     return joined.withColumns({name: or_empty(name) for name in names})
 
 
-def only(catalog: Catalog, rows: DataFrame, column: str, ids: DataFrame | None) -> DataFrame:
-    """The catalog's ``rows`` whose ``column`` is among ``ids``; all of them without ``ids``."""
-    return rows if ids is None else having_key(catalog.prefilter(rows, column, ids), column, ids)
-
-
 def assemble_films(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
     """Each film's own columns with its four member arrays; only for the films in ``ids``, if given."""
     if ids is None:
         members = named_members(catalog, catalog.links)
     else:
         # Once staged, the links of a few films are broadcast to the scan of persons instead of shuffling it.
-        links = stage(only(catalog, catalog.links, "film_id", ids))
+        links = stage(catalog.only(catalog.links, "film_id", ids))
         members = catalog.prefilter(named_members(catalog, links), "member_id", links.selectExpr("member_id AS id"))
-    return attach_arrays(only(catalog, catalog.film, "id", ids), member_arrays(members))
+    return attach_arrays(catalog.only(catalog.film, "id", ids), member_arrays(members))
 
 
 def assemble_persons(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
     """Each person's own columns with roles and the films of each kind of credit; only for ``ids``, if given."""
-    return attach_arrays(_persons_with_roles(catalog, ids), film_arrays(only(catalog, catalog.credits, "person_id", ids)))
+    credits = catalog.only(catalog.credits, "person_id", ids)
+    return attach_arrays(_persons_with_roles(catalog, ids), film_arrays(credits))
 
 
 def build_films(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
@@ -110,13 +74,14 @@ def build_films(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
 
 def build_persons(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
     """Person documents; only for the persons in ``ids``, if given. Credits of absent films count too."""
-    persons = attach_arrays(_persons_with_roles(catalog, ids), filmographies(only(catalog, catalog.credits, "person_id", ids)))
+    credits = catalog.only(catalog.credits, "person_id", ids)
+    persons = attach_arrays(_persons_with_roles(catalog, ids), filmographies(credits))
     return persons.select("id", full_name().alias("full_name"), "roles", "film_ids", F.col("birth_day").cast("string"))
 
 
 def build_genres(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
     """Genre documents; only for the genres in ``ids``, if given."""
-    return only(catalog, catalog.genre, "id", ids).select("id", F.col("title").alias("name"), "description")
+    return catalog.only(catalog.genre, "id", ids).select("id", F.col("title").alias("name"), "description")
 
 
 def build_documents(catalog: Catalog, entity: str, ids: DataFrame | None = None) -> DataFrame:
@@ -131,12 +96,15 @@ def build_all(catalog: Catalog) -> dict[str, DataFrame]:
 
 def route(documents: Mapping[str, DataFrame]) -> DataFrame:
     """The documents of several indexes as ``(index_name, id, document)``, each as one line of JSON."""
-    texts = {name: rows.select("id", document_json(*rows.columns).alias("document")) for name, rows in documents.items()}
+    texts = {
+        name: rows.select("id", document_json(*rows.columns).alias("document")) for name, rows in documents.items()
+    }
     return union_tagged("index_name", texts)
 
 
 def _persons_with_roles(catalog: Catalog, ids: DataFrame | None) -> DataFrame:
-    return attach_arrays(only(catalog, catalog.person, "id", ids), role_arrays(only(catalog, role_titles(catalog), "person_id", ids)))
+    roles = catalog.only(role_titles(catalog), "person_id", ids)
+    return attach_arrays(catalog.only(catalog.person, "id", ids), role_arrays(roles))
 
 
 def _sorted_on_path(path: str, value: Column) -> Column:

@@ -43,8 +43,3 @@ def spread(scan: DataFrame) -> DataFrame:
 def having_key(rows: DataFrame, column: str, keys: DataFrame, key: str = "id") -> DataFrame:
     """The rows whose ``column`` occurs as ``key`` in ``keys``, however often it does."""
     return rows.join(keys.select(F.col(key).alias("_key")), F.col(column) == F.col("_key"), "left_semi")
-
-
-def lacking_key(rows: DataFrame, column: str, keys: DataFrame, key: str = "id") -> DataFrame:
-    """The rows whose ``column`` does not occur as ``key`` in ``keys``."""
-    return rows.join(keys.select(F.col(key).alias("_key")), F.col(column) == F.col("_key"), "left_anti")

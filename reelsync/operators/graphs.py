@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsync.sources.scratch import stage, stage_counted
+from reelsync.scratch import stage, stage_counted
 
 # While the hash stays the same, a winning node keeps winning, which swallows a closely knit graph fastest.
 STEPS_WITH_ONE_HASH = 6
@@ -29,10 +29,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     steps = []
     edges, remaining = stage_counted(edges)
     while remaining:
-        own, other = (
-            F.struct(F.xxhash64(name, F.lit(max(len(steps), STEPS_WITH_ONE_HASH))).alias("hash"), F.col(name).alias("node"))
-            for name in ("node", "neighbour")
-        )
+        own, other = (_by_hash(name, seed=max(len(steps), STEPS_WITH_ONE_HASH)) for name in ("node", "neighbour"))
         merged = stage(both_ways(edges).groupBy("node").agg(F.min(F.least(own, other))["node"].alias("root")))
         steps.append(merged)
         for end in ("a", "b"):
@@ -77,3 +74,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         # Every neighbour sends one share, so counting them gives the degree without another join.
         scores = received.groupBy("node").agg(F.count("*").alias("degree"), score.alias("score"))
     return scores
+
+
+def _by_hash(node: str, seed: int) -> Column:
+    return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("node"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelsync.sources.scratch import stage
+from reelsync.scratch import stage
 
 
 def latest(rows: DataFrame, key: Sequence[str], version: str | Column, **aggregates: Column) -> DataFrame:

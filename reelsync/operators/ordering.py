@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelsync.functions.fields import or_zero
-from reelsync.sources.scratch import stage
+from reelsync.scratch import stage
 
 Order = Sequence[str | Column]
 

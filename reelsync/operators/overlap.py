@@ -14,14 +14,16 @@ Two sets are related if they share at least two elements. Four things keep the w
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.operators.frames import union_all
 from reelsync.operators.keyed import top_per_key
-from reelsync.sources.scratch import stage, stage_measured
+from reelsync.scratch import stage, stage_measured
 
+# The most sets that are compared with each other directly. It grows at each deeper level, so that the levels end.
 CROWD_SIZE = 256
+CROWD_GROWTH = 4
 
 
 def most_overlapping(sets: DataFrame, count: int, crowd_size: int = CROWD_SIZE) -> DataFrame:
@@ -35,66 +37,84 @@ def most_overlapping(sets: DataFrame, count: int, crowd_size: int = CROWD_SIZE)
 
 def _best_with_self(sets: DataFrame, count: int, crowd_size: int) -> DataFrame:
     """``(item, other, shared)`` of each item's best matches, among which it competes itself."""
-    repeated = stage(sets.groupBy("element").count().where(F.col("count") > 1))
-    sets = sets.join(repeated, "element")
-    members = _group_equal_sets(sets)
-    leaders = members.where(F.col("item") == F.col("leader")).drop("leader")
+    repeated = sets.groupBy("element").agg(F.count("*").alias("holders")).where("holders > 1")
+    sets = sets.join(stage(repeated), "element")
+    items = _group_equal_sets(sets)
+    leaders = items.where("item = leader").drop("leader")
     links = stage(sets.join(leaders, "item"))
 
-    own = leaders.selectExpr("item AS a", "item AS b", "size AS shared")
-    found = union_all([own, _overlaps(links, leaders.select("item", "size"), count, crowd_size)])
-    matches = found.groupBy(F.col("a").alias("leader"), F.col("b").alias("matched")).agg(F.max("shared").alias("shared"))
+    with_itself = leaders.selectExpr("item AS a", "item AS b", "size AS shared")
+    found = with_itself.unionByName(_overlaps(links, leaders.select("item", "size"), count, crowd_size))
+    matches = found.groupBy("a", "b").agg(F.max("shared")).toDF("leader", "matched", "shared")
     matches = top_per_key(matches, ["leader"], [F.desc("shared"), "matched"], count)
+
     # Equal sets tie, so only the first few items of a group can be anyone's best matches.
-    front = top_per_key(members, ["leader"], ["item"], count).selectExpr("leader AS matched", "item AS other")
+    front = top_per_key(items, ["leader"], ["item"], count).selectExpr("leader AS matched", "item AS other")
     best = top_per_key(matches.join(stage(front), "matched"), ["leader"], [F.desc("shared"), "other"], count)
-    return members.join(stage(best), "leader").select("item", "other", "shared")
+    return items.join(stage(best), "leader").select("item", "other", "shared")
 
 
 def _group_equal_sets(sets: DataFrame) -> DataFrame:
-    """``(item, size, busiest, leader)`` for sets of two elements or more; equal sets have equal 128-bit fingerprints."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), "element")).alias(half) for half in ("high", "low")]
-    busiest = F.max_by("element", F.struct("count", "element")).alias("busiest")
-    prints = stage(sets.groupBy("item").agg(F.count("*").alias("size"), busiest, *halves).where(F.col("size") > 1))
-    key = ["size", "high", "low"]
-    leaders = stage(prints.groupBy(*key).agg(F.min("item").alias("leader")))
-    return prints.join(leaders, key).select("item", "size", "busiest", "leader")
+    """``(item, size, busiest, leader)`` for each set of two elements or more.
+
+    ``busiest`` is its element with the most holders, and ``leader`` the least item with the same 128-bit fingerprint.
+    """
+    fingerprint = ["size", "high", "low"]
+    items = sets.groupBy("item").agg(
+        F.count("*").alias("size"),
+        *(F.bit_xor(F.xxhash64(F.lit(half), "element")).alias(half) for half in ("high", "low")),
+        F.max(_element_node())["node"].alias("busiest"),
+    )
+    items = stage(items.where("size > 1"))
+    leaders = stage(items.groupBy(*fingerprint).agg(F.min("item").alias("leader")))
+    return items.join(leaders, fingerprint).select("item", "size", "busiest", "leader")
 
 
 def _overlaps(links: DataFrame, sizes: DataFrame, count: int, crowd_size: int) -> DataFrame:
     """Rows ``(a, b, shared)`` that never overstate an overlap, and state it exactly for every item's best matches."""
-    item = F.struct(F.col("size").alias("links"), F.col("item").alias("node"))
-    element = F.struct(F.col("count").alias("links"), F.col("element").alias("node"))
-    between_items = _paths(links.select(element.alias("middle"), item.alias("end")))
-    between_elements = _paths(links.select(item.alias("middle"), element.alias("end"), "busiest"))
-
-    # Sets that share three elements or more share two that are not the busiest element of either.
-    may_share_more = F.col("a") != F.col("busiest")
-    groups = between_elements.groupBy("a", "b").agg(F.count("*").alias("sets"), F.count_if(may_share_more).alias("crowd"))
-    groups, measured = stage_measured(groups.where(F.col("sets") > 1), largest=F.max("crowd"))
-    members = stage(between_elements.join(groups, ["a", "b"]))
-
-    front = top_per_key(members, ["a", "b"], ["via"], count).selectExpr("a", "b", "via AS fellow")
-    sharing_two = members.join(stage(front), ["a", "b"]).selectExpr("via AS a", "fellow AS b", "2L AS shared")
-
-    small = members.where(may_share_more & (F.col("crowd") <= crowd_size)).select("a", "b", "via")
-    fellows = small.join(small.withColumnRenamed("via", "fellow"), ["a", "b"]).where(F.col("via") < F.col("fellow"))
-    pairs = [
-        fellows.selectExpr("via AS a", "fellow AS b"),
-        between_items.groupBy("a", "b").count().where(F.col("count") > 1).select("a", "b"),
-    ]
-    if (measured["largest"] or 0) > crowd_size:
-        crowded = members.where(may_share_more & (F.col("crowd") > crowd_size)).selectExpr("via AS item", "b AS element")
-        # A pair not found so far shares nothing rarer than its crowded elements, so the cut keeps its overlap.
-        cuts = links.join(crowded, ["item", "element"], "left_semi").groupBy("item").agg(F.min(element).alias("cut"))
-        remainder = links.join(stage(cuts), "item").where(element >= F.col("cut")).select("item", "element")
-        best = _best_with_self(stage(remainder), count, 4 * crowd_size)
-        pairs.append(best.where(F.col("item") != F.col("other")).selectExpr("item AS a", "other AS b"))
+    # Cycles whose busiest node is an item: two paths between the same two items.
+    between_items = _paths(links.select(_element_node().alias("middle"), _item_node().alias("end")))
+    pairs = [between_items.groupBy("a", "b").count().where("count > 1").select("a", "b")]
+
+    # Cycles whose busiest node is an element: the items on the paths between the same two elements form a group.
+    members, largest_crowd = _groups_by_two_elements(links)
+    front = top_per_key(members, ["a", "b"], ["item"], count).selectExpr("a", "b", "item AS fellow")
+    sharing_two = members.join(stage(front), ["a", "b"]).selectExpr("item AS a", "fellow AS b", "2L AS shared")
+
+    few = members.where(F.col("crowd") <= crowd_size).select("a", "b", "item")
+    fellows = few.join(few.withColumnRenamed("item", "fellow"), ["a", "b"]).where("item < fellow")
+    pairs.append(fellows.selectExpr("item AS a", "fellow AS b"))
+    if largest_crowd > crowd_size:
+        remainder = _cut_to_crowded(links, members.where(F.col("crowd") > crowd_size))
+        best = _best_with_self(remainder, count, CROWD_GROWTH * crowd_size)
+        pairs.append(best.where("item != other").selectExpr("item AS a", "other AS b"))
 
     counted = _count_shared(union_all(pairs), links, sizes)
     return sharing_two.unionByName(counted.selectExpr("stack(2, a, b, b, a) AS (a, b)", "shared"))
 
 
+def _groups_by_two_elements(links: DataFrame) -> tuple[DataFrame, int]:
+    """``(a, b, item, crowd)`` for the items that hold elements ``a`` and ``b``, and the largest crowd.
+
+    Sets that share three elements or more share two that are not the busiest element of either. ``crowd``
+    counts the items of the group that may so share more, and is null for the others.
+    """
+    paths = _paths(links.select(_item_node().alias("middle"), _element_node().alias("end"), "busiest"))
+    may_share_more = F.col("a") != F.col("busiest")
+    groups = paths.groupBy("a", "b").agg(F.count("*").alias("items"), F.count_if(may_share_more).alias("crowd"))
+    groups, measured = stage_measured(groups.where("items > 1"), largest=F.max("crowd"))
+    crowd = F.when(may_share_more, F.col("crowd")).alias("crowd")
+    members = paths.join(groups, ["a", "b"]).select("a", "b", F.col("via").alias("item"), crowd)
+    return stage(members), measured["largest"] or 0
+
+
+def _cut_to_crowded(links: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each crowded item's set from its rarest crowded element on. A pair not yet found shares nothing rarer."""
+    in_crowds = links.join(crowded.selectExpr("item", "b AS element"), ["item", "element"], "left_semi")
+    cuts = stage(in_crowds.groupBy("item").agg(F.min(_element_node()).alias("cut")))
+    return stage(links.join(cuts, "item").where(_element_node() >= F.col("cut")).select("item", "element"))
+
+
 def _paths(links: DataFrame) -> DataFrame:
     """From links between a ``middle`` and an ``end``, the paths ``a - via - b`` on which ``a`` has the most links."""
     links = links.withColumn("via", F.col("middle.node"))
@@ -105,9 +125,18 @@ def _paths(links: DataFrame) -> DataFrame:
 
 def _count_shared(pairs: DataFrame, links: DataFrame, sizes: DataFrame) -> DataFrame:
     """``(a, b, shared)`` for each distinct pair, found by looking up the smaller set's elements in the larger."""
-    distinct = pairs.select(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y")).distinct()
+    distinct = pairs.selectExpr("least(a, b) AS x", "greatest(a, b) AS y").distinct()
     sized = distinct.join(sizes.toDF("x", "x_size"), "x").join(sizes.toDF("y", "y_size"), "y")
     oriented = sized.selectExpr("if(x_size <= y_size, x, y) AS a", "if(x_size <= y_size, y, x) AS b")
     elements = links.select("item", "element")
     common = oriented.join(elements.toDF("a", "element"), "a").join(elements.toDF("b", "element"), ["b", "element"])
     return common.groupBy("a", "b").agg(F.count("*").alias("shared"))
+
+
+def _item_node() -> Column:
+    """An item as a node; nodes compare by their number of links."""
+    return F.struct(F.col("size").alias("links"), F.col("item").alias("node"))
+
+
+def _element_node() -> Column:
+    return F.struct(F.col("holders").alias("links"), F.col("element").alias("node"))

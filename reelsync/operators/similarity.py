@@ -15,7 +15,7 @@ from reelsync.functions.minhash import SIGNATURE_LENGTH, agreement, digest, sign
 from reelsync.functions.terms import postings
 from reelsync.operators.frames import having_key, union_all
 from reelsync.operators.keyed import top_per_key
-from reelsync.sources.scratch import stage, stage_counted, stage_measured
+from reelsync.scratch import stage, stage_counted, stage_measured
 
 # Texts with a cosine of 0.7 agree in about half of all places, and in two adjacent ones 999 times in 1000.
 LEAST_AGREEMENT = 8
@@ -95,7 +95,8 @@ def _candidates(vectors: DataFrame, count: int, bucket_size: int) -> DataFrame:
         crowded = members.where(F.col("count") > bucket_size)
         # The nearest neighbours in a crowd are mostly its most typical texts, so every member meets those.
         hosts = top_per_key(crowded, ["bucket"], [F.desc("typicality"), "text.id"], count + 1)
-        pairs.append(crowded.selectExpr("bucket", "text AS a").join(stage(hosts.selectExpr("bucket", "text AS b")), "bucket"))
+        hosts = stage(hosts.selectExpr("bucket", "text AS b"))
+        pairs.append(crowded.join(hosts, "bucket").selectExpr("text AS a", "b"))
         banded = texts.join(crowded.select("text.id", "band"), "id")
     else:
         part = F.pmod(F.xxhash64("text.id", "band"), F.ceil(F.col("count") / bucket_size))

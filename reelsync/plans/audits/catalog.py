@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from reelsync.functions.fields import LIST_SEPARATOR, full_name, look_up
 from reelsync.model import CREDIT_KINDS, FILM, GENRE, LINK_TABLES, LINK_TARGETS, MEMBER_PATHS, PERSON
-from reelsync.operators.documents import named_members, role_titles
 from reelsync.operators.frames import having_key, union_all, union_tagged
-from reelsync.sources.catalog import read_catalog
+from reelsync.operators.relations import named_members, role_titles
+from reelsync.sources.parquet import read_catalog
 from reelsync.sources.tables import publish
 
 
@@ -48,7 +48,9 @@ def incomplete_record_audit(spark: SparkSession, data_dir: str, output_dir: str
             comma_in_name=F.concat_ws(" ", "first_name", "last_name").contains(LIST_SEPARATOR),
             no_roles=F.col("roles").isNull(),
         ),
-        GENRE: _problems(catalog.genre, no_name=F.col("title").isNull(), comma_in_name=F.col("title").contains(LIST_SEPARATOR)),
+        GENRE: _problems(
+            catalog.genre, no_name=F.col("title").isNull(), comma_in_name=F.col("title").contains(LIST_SEPARATOR)
+        ),
     }
     return publish(union_tagged("entity", findings), output_dir, "record_findings")
 

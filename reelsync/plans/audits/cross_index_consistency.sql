@@ -2,7 +2,8 @@ WITH usable AS {{stored_documents}},
 by_films AS (SELECT film_id, member_id AS person_id FROM {{stored_members}} WHERE path <> 'genres'),
 by_persons AS (
     SELECT listed ->> '$' AS film_id, doc_id AS person_id
-    FROM (SELECT doc_id, unnest(json_extract(document, '$.film_ids[*]')) AS listed FROM usable WHERE index_name = 'person')
+    FROM (SELECT doc_id, unnest(json_extract(document, '$.film_ids[*]')) AS listed
+          FROM usable WHERE index_name = 'person')
     WHERE json_type(listed) = 'VARCHAR'
 )
 SELECT * FROM (

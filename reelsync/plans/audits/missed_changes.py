@@ -1,33 +1,19 @@
-"""The changes that a timestamp cursor misses: late commits, undated rows, and ties at the end of a page."""
+"""The changes that a timestamp cursor misses: late commits and undated rows."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.model import ENTITIES
-from reelsync.operators.changes import (
-    EPOCH,
-    FEED_ORDER,
-    Cursor,
-    distinct_changes,
-    end_cursors,
-    is_pending,
-    is_within,
-    latest_edits,
-    pending_rows,
-)
+from reelsync.operators.changes import EPOCH, Cursor, distinct_changes, end_cursors, is_pending, is_within, latest_edits
 from reelsync.operators.frames import union_all
 from reelsync.operators.keyed import upsert
-from reelsync.operators.ordering import maximum, page_of, with_position, with_preceding
-from reelsync.plans.defaults import PAGE_SIZE
-from reelsync.sources.catalog import read_catalog
-from reelsync.sources.parquet import read_table
-from reelsync.sources.scratch import stage, stage_measured
-
-STEPS_PER_BLOCK = 512
+from reelsync.operators.ordering import maximum, with_preceding
+from reelsync.scratch import stage
+from reelsync.sources.parquet import read_catalog, read_table
 
 
 def late_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,61 +45,3 @@ def lookback_resync(spark: SparkSession, data_dir: str, look_back_days: float =
         return rows.withColumn("outcome", outcome.otherwise("missed")).drop("edited")
 
     return union_all(map(outcomes, ENTITIES))
-
-
-def tie_skipped_rows(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The rows that a loader with a timestamp-only cursor skipped at the ends of its pages, to backfill them."""
-    return skipped_at_page_ends(pending_rows(read_catalog(spark, data_dir), dict.fromkeys(ENTITIES, EPOCH)), page_size)
-
-
-def skipped_at_page_ends(rows: DataFrame, page_size: int, block_size: int = STEPS_PER_BLOCK) -> DataFrame:
-    """Of ``(entity, id, updated_at)``, the rows that share the last time of a full page but did not fit on it.
-
-    Only ties lose rows, and how many one loses depends only on the number of rows skipped before it,
-    modulo the page size. So each tie is tabulated for every such remainder, independently of the others.
-    """
-    first, last, skipped = F.col("first"), F.col("last"), F.col("skipped")
-
-    def page_end(skipped_before: Column) -> Column:
-        return first + F.pmod(skipped_before - first, F.lit(page_size))
-
-    numbered = with_position(rows, "position", FEED_ORDER, ["entity"])
-    ties = numbered.groupBy("entity", "updated_at").agg(F.min("position").alias("first"), F.max("position").alias("last"))
-    ties, measured = stage_measured(ties.where(first < last), span=F.max("first"))
-    losses = F.transform(_remainders(page_size), lambda before: F.greatest(last - page_end(before), F.lit(0)))
-    steps = ties.select("entity", first.alias("place"), losses.alias("losses"))
-    before = _skipped_before(steps, measured["span"] or 0, page_size, block_size).withColumnRenamed("place", "first")
-
-    cuts = ties.join(before, ["entity", "first"]).withColumn("end", page_end(skipped)).where(F.col("end") < last)
-    lost = numbered.join(stage(cuts), ["entity", "updated_at"]).where(F.col("position") > F.col("end"))
-    return lost.select("entity", "id", "updated_at", page_of(F.col("end") - skipped, page_size).alias("page_no"))
-
-
-def _skipped_before(steps: DataFrame, span: int, page_size: int, block_size: int) -> DataFrame:
-    """``(entity, place, skipped)`` for steps at places up to ``span``, whose ``losses`` are listed by remainder.
-
-    A block of consecutive steps is itself such a step. So the blocks are solved first, by the same means,
-    and each then walks through its own steps; no task ever holds more than one block.
-    """
-
-    def advance(skipped: Column, step: Column) -> Column:
-        return skipped + step["losses"][(skipped % page_size).cast("int")]
-
-    block = F.call_function("div", F.col("place"), F.lit(block_size)).alias("block")
-    blocks = steps.groupBy("entity", block).agg(F.sort_array(F.collect_list(F.struct("place", "losses"))).alias("steps"))
-    if span < block_size:
-        blocks = blocks.withColumn("skipped", F.lit(0).cast("long"))
-    else:
-        blocks = stage(blocks)
-        losses = F.transform(_remainders(page_size), lambda start: F.aggregate("steps", start, advance) - start)
-        outer = blocks.select("entity", F.col("block").alias("place"), losses.alias("losses"))
-        starts = _skipped_before(outer, span // block_size, page_size, block_size)
-        blocks = blocks.join(starts.withColumnRenamed("place", "block"), ["entity", "block"])
-
-    walk = F.aggregate("steps", F.array("skipped"), lambda seen, step: F.array_append(seen, advance(F.element_at(seen, -1), step)))
-    before_each = F.slice(walk, 1, F.size("steps")).alias("skipped")
-    return blocks.select("entity", F.inline(F.arrays_zip(F.col("steps.place").alias("place"), before_each)))
-
-
-def _remainders(page_size: int) -> Column:
-    return F.sequence(F.lit(0).cast("long"), F.lit(page_size - 1))

@@ -12,12 +12,12 @@ from pyspark.sql import types as T
 from reelsync.functions import json_values as J
 from reelsync.functions.fields import or_empty
 from reelsync.model import CREDIT_TABLES, ENTITIES, FILM, INDEXES, MEMBER_PATHS, PERSON, TEXT, Index
-from reelsync.operators.documents import build_documents, genre_names, person_names
+from reelsync.operators.documents import build_documents
 from reelsync.operators.frames import having_key, union_all, union_tagged
 from reelsync.operators.keyed import latest
-from reelsync.sources.catalog import read_catalog
-from reelsync.sources.parquet import read_table
-from reelsync.sources.scratch import stage
+from reelsync.operators.relations import member_entity, member_names
+from reelsync.scratch import stage
+from reelsync.sources.parquet import read_catalog, read_table
 
 
 def stored_documents(writes: DataFrame, index_name: str) -> DataFrame:
@@ -29,7 +29,10 @@ def stored_documents(writes: DataFrame, index_name: str) -> DataFrame:
 def index_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored indexes with a full rebuild: missing and unreadable documents, and outdated fields."""
     catalog, writes = read_catalog(spark, data_dir), read_table(spark, data_dir, "index_write")
-    found = {name: differences(build_documents(catalog, name), stored_documents(writes, name), INDEXES[name]) for name in ENTITIES}
+    found = {
+        name: differences(build_documents(catalog, name), stored_documents(writes, name), INDEXES[name])
+        for name in ENTITIES
+    }
     return union_tagged("index_name", found)
 
 
@@ -52,15 +55,15 @@ def differences(expected: DataFrame, stored: DataFrame, index: Index) -> DataFra
 def stale_member_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed cascades: stored film documents that still embed a deleted member or an outdated name."""
     catalog = read_catalog(spark, data_dir)
-    members = _stored_members(stored_documents(read_table(spark, data_dir, "index_write"), FILM), *MEMBER_PATHS)
-    current = union_all(
-        rows.select("member_id", F.lit(is_genre).alias("is_genre"), F.struct("name").alias("current"))
-        for is_genre, rows in ((False, person_names(catalog)), (True, genre_names(catalog)))
-    )
-    compared = members.withColumn("is_genre", F.col("path") == "genres").join(current, ["is_genre", "member_id"], "left")
-    problem = F.when(F.col("current").isNull(), "deleted").when(~F.col("name").eqNullSafe(F.col("current.name")), "renamed")
-    found = compared.select("film_id", "path", "member_id", problem.alias("problem"), F.col("current.name").alias("current_name"))
-    return found.where(F.col("problem").isNotNull()).distinct()
+    films = stored_documents(read_table(spark, data_dir, "index_write"), FILM)
+    members = films.select(F.col("id").alias("film_id"), F.inline(_members(*MEMBER_PATHS))).dropna(subset="member_id")
+    current = member_names(catalog).selectExpr("entity", "member_id", "name AS current_name", "true AS present")
+    compared = members.withColumn("entity", member_entity()).join(current, ["entity", "member_id"], "left")
+
+    renamed = ~F.col("name").eqNullSafe(F.col("current_name"))
+    problem = F.when(F.col("present").isNull(), "deleted").when(renamed, "renamed")
+    found = compared.select("film_id", "path", "member_id", problem.alias("problem"), "current_name")
+    return found.dropna(subset="problem").distinct()
 
 
 def cross_index_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,16 +85,13 @@ def cross_index_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
             persons.selectExpr("explode(array_distinct(listed)) AS film_id", "id AS person_id", "listed_by"),
         ]
     )
-    pairs = claims.groupBy("film_id", "person_id").agg(F.count("*").alias("sides"), F.min("listed_by").alias("listed_by"))
+    pairs = claims.groupBy("film_id", "person_id").agg(
+        F.count("*").alias("sides"), F.min("listed_by").alias("listed_by")
+    )
     one_sided = pairs.where(F.col("sides") == 1).drop("sides")
     return having_key(having_key(one_sided, "film_id", films), "person_id", persons)
 
 
-def _stored_members(films: DataFrame, *paths: str) -> DataFrame:
-    members = films.select(F.col("id").alias("film_id"), F.inline(_members(*paths)))
-    return members.where(F.col("member_id").isNotNull())
-
-
 def _members(*paths: str) -> Column:
     """``(path, member_id, name)`` for each element of the film document's arrays; other JSON types give nulls."""
 

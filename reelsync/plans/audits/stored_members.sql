@@ -4,7 +4,9 @@ WITH paths AS (
     FROM {{stored_documents}}
     WHERE index_name = 'filmwork'
 ),
-members AS (SELECT film_id, path, unnest(json_extract(json_extract(document, '$.' || path), '$[*]')) AS member FROM paths)
+members AS (
+    SELECT film_id, path, unnest(json_extract(json_extract(document, '$.' || path), '$[*]')) AS member FROM paths
+)
 SELECT film_id, path, member ->> '$.id' AS member_id,
        if(json_type(member, '$.name') = 'VARCHAR', member ->> '$.name', NULL) AS name
 FROM members

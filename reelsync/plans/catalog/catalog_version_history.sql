@@ -1,5 +1,6 @@
 WITH changes AS (
-    SELECT DISTINCT *, json_array(title, description, rating, type, first_name, last_name, birth_day)::VARCHAR AS content
+    SELECT DISTINCT *,
+           json_array(title, description, rating, type, first_name, last_name, birth_day)::VARCHAR AS content
     FROM catalog_change
 ),
 starts AS (

@@ -10,8 +10,8 @@ from reelsync.model import CREDIT_KINDS, MEMBER_PATHS
 from reelsync.operators.changes import Cursor, next_page
 from reelsync.operators.documents import assemble_films, assemble_persons
 from reelsync.plans.defaults import RECENT_SINCE
-from reelsync.sources.catalog import read_catalog
-from reelsync.sources.scratch import stage
+from reelsync.scratch import stage
+from reelsync.sources.parquet import read_catalog
 
 NAME_LISTS = {path: "genres_titles" if path == "genres" else f"{path}_names" for path in MEMBER_PATHS}
 
@@ -26,21 +26,27 @@ def person_flat_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_persons(assemble_persons(read_catalog(spark, data_dir)))
 
 
-def film_changes(spark: SparkSession, data_dir: str, since: str = RECENT_SINCE, page_size: int | None = None) -> DataFrame:
+def film_changes(
+    spark: SparkSession, data_dir: str, since: str = RECENT_SINCE, page_size: int | None = None
+) -> DataFrame:
     """The flat extract of the films edited after a time, or of the oldest page of them."""
     catalog = read_catalog(spark, data_dir)
     page = stage(next_page(catalog.film, Cursor.at(since), page_size).select("id"))
     return flatten_films(assemble_films(catalog, page))
 
 
-def person_changes(spark: SparkSession, data_dir: str, since: str = RECENT_SINCE, page_size: int | None = None) -> DataFrame:
+def person_changes(
+    spark: SparkSession, data_dir: str, since: str = RECENT_SINCE, page_size: int | None = None
+) -> DataFrame:
     """The flat extract of the persons edited after a time, or of the oldest page of them."""
     catalog = read_catalog(spark, data_dir)
     page = stage(next_page(catalog.person, Cursor.at(since), page_size).select("id"))
     return flatten_persons(assemble_persons(catalog, page))
 
 
-def genre_changes(spark: SparkSession, data_dir: str, since: str = RECENT_SINCE, page_size: int | None = None) -> DataFrame:
+def genre_changes(
+    spark: SparkSession, data_dir: str, since: str = RECENT_SINCE, page_size: int | None = None
+) -> DataFrame:
     """The genres edited after a time, or the oldest page of them."""
     return next_page(read_catalog(spark, data_dir).genre, Cursor.at(since), page_size)
 

@@ -4,23 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelsync.model import CATALOG_SCHEMAS, ENTITIES, ENTITY_ROW, ENTITY_TABLES, LONG, VALUE_COLUMNS, record
 from reelsync.operators.changes import distinct_changes
 from reelsync.operators.frames import union_tagged
 from reelsync.operators.ordering import last, total, with_preceding
+from reelsync.scratch import output_folder
 from reelsync.session import concurrently
-from reelsync.sources.catalog import read_catalog
-from reelsync.sources.parquet import read_table
-from reelsync.sources.scratch import output_folder
+from reelsync.sources.parquet import read_catalog, read_table
 from reelsync.sources.tables import StoredTable, publish
 
 
 def entity_table(spark: SparkSession, folder: str, entity: str) -> StoredTable:
     """A stored entity table whose rows carry the ``change_id`` that last replaced them."""
     name = ENTITY_TABLES[entity]
-    return StoredTable(spark, f"{folder}/{name}", T.StructType([*CATALOG_SCHEMAS[name], *record(change_id=LONG)]), ["id"])
+    return StoredTable(spark, f"{folder}/{name}", record(*CATALOG_SCHEMAS[name], change_id=LONG), ["id"])
 
 
 def catalog_merge_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -68,7 +66,9 @@ def version_history(changes: DataFrame) -> DataFrame:
         ) AS (version, start, valid_to, changes)""",
     )
     versions = events.groupBy(*row, "version").agg(
-        F.any_value("start", True).alias("start"), F.max("valid_to").alias("valid_to"), F.sum("changes").alias("changes")
+        F.any_value("start", True).alias("start"),
+        F.max("valid_to").alias("valid_to"),
+        F.sum("changes").alias("changes"),
     )
     return versions.where(F.col("start").isNotNull()).select(
         *row, "version", "start.change_id", "start.valid_from", "valid_to", "changes", "start.values.*"

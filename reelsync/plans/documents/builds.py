@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.model import ENTITIES, FILM, GENRE, PERSON
-from reelsync.operators.documents import build_documents, build_films, film_members
+from reelsync.operators.catalog import Catalog
+from reelsync.operators.documents import build_documents, build_films
 from reelsync.operators.frames import having_key, union_all, union_tagged
 from reelsync.operators.ordering import with_position
+from reelsync.operators.relations import film_members
+from reelsync.scratch import output_folder, stage
 from reelsync.session import concurrently
-from reelsync.sources.catalog import Catalog, read_catalog
 from reelsync.sources.indexes import IndexStore
-from reelsync.sources.parquet import read_table
-from reelsync.sources.scratch import output_folder, stage
+from reelsync.sources.parquet import read_catalog, read_table
 from reelsync.sources.tables import publish
 
 

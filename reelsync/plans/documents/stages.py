@@ -9,8 +9,9 @@ from reelsync.functions.times import format_time, parse_time
 from reelsync.model import CREDIT_TABLES, ENTITIES
 from reelsync.operators import documents
 from reelsync.operators.frames import union_tagged
+from reelsync.operators.relations import named_members, person_names, role_titles
 from reelsync.plans.documents.builds import keywords
-from reelsync.sources.catalog import read_catalog
+from reelsync.sources.parquet import read_catalog
 
 
 def document_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,7 @@ def document_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_full_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's name as documents show it; null if either part is."""
-    return documents.person_names(read_catalog(spark, data_dir)).toDF("id", "full_name")
+    return person_names(read_catalog(spark, data_dir)).toDF("id", "full_name")
 
 
 def film_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def film_genre_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_role_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person with each of their role titles; a person without any has one row with a null."""
     catalog = read_catalog(spark, data_dir)
-    return _ids(catalog.person, "person_id").join(documents.role_titles(catalog), "person_id", "left")
+    return _ids(catalog.person, "person_id").join(role_titles(catalog), "person_id", "left")
 
 
 def person_film_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,11 +127,11 @@ def _ids(table: DataFrame, name: str) -> DataFrame:
 
 def _films_with_members(spark: SparkSession, data_dir: str, *paths: str) -> DataFrame:
     catalog = read_catalog(spark, data_dir)
-    members = documents.named_members(catalog, catalog.links.where(F.col("path").isin(*paths)))
+    members = named_members(catalog, catalog.links.where(F.col("path").isin(*paths)))
     return _ids(catalog.film, "film_id").join(members, "film_id", "left").select("film_id", "path", "member_id", "name")
 
 
 def _films_with_arrays(spark: SparkSession, data_dir: str, *paths: str) -> DataFrame:
     catalog = read_catalog(spark, data_dir)
-    members = documents.named_members(catalog, catalog.links.where(F.col("path").isin(*paths)))
+    members = named_members(catalog, catalog.links.where(F.col("path").isin(*paths)))
     return documents.attach_arrays(catalog.film, documents.member_arrays(members)).select("id", *paths)

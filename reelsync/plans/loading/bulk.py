@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from reelsync.functions.fields import or_zero
 from reelsync.functions.json_values import with_json_object
 from reelsync.model import ENTITIES, MEMBER_PATHS
+from reelsync.operators.catalog import Catalog
 from reelsync.operators.documents import build_all, build_documents, route
+from reelsync.scratch import output_folder
 from reelsync.session import concurrently
 from reelsync.sources.bulk_files import read_bulk_files, write_bulk_files
-from reelsync.sources.catalog import Catalog, read_catalog
-from reelsync.sources.scratch import output_folder
+from reelsync.sources.parquet import read_catalog
 from reelsync.sources.search_server import SearchServer, deliver
 from reelsync.sources.tables import publish
 

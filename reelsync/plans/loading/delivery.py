@@ -10,9 +10,9 @@ from reelsync.operators.keyed import latest
 from reelsync.operators.ordering import total, with_preceding
 from reelsync.operators.replies import FIRST_SERVER_ERROR, has_failed, is_transient, reply_items, with_items
 from reelsync.plans.loading.raw_documents import DOCUMENT_KEY
+from reelsync.scratch import output_folder, scratch_scope, stage
 from reelsync.session import concurrently
 from reelsync.sources.parquet import read_table
-from reelsync.sources.scratch import output_folder, scratch_scope, stage
 from reelsync.sources.tables import publish
 
 
@@ -42,14 +42,17 @@ def bulk_retry_queue(spark: SparkSession, data_dir: str, output_dir: str | None
     cause = F.when(F.col("reply_id").isNull(), "unanswered").when(is_transient(F.col("status")), "transient")
     due = newest.join(answers, item_key, "left").select("write_id", cause.alias("cause"), "status")
     # Bodies are fetched last, so that those of delivered documents are never shuffled.
-    queue = writes.join(stage(due.where(F.col("cause").isNotNull())), "write_id")
-    return publish(queue.select(*DOCUMENT_KEY, "write_id", "batch_id", "cause", "status", "body"), output_dir, "retry_queue")
+    queued = writes.join(stage(due.where(F.col("cause").isNotNull())), "write_id")
+    queue = queued.select(*DOCUMENT_KEY, "write_id", "batch_id", "cause", "status", "body")
+    return publish(queue, output_dir, "retry_queue")
 
 
 def bulk_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bulk request, the items sent and attempts made, against what its last readable reply acknowledges."""
     sent = read_table(spark, data_dir, "index_write").groupBy("batch_id").agg(F.count("*").alias("sent"))
-    counts = F.struct("reply_id", "received_at", F.size("items").alias("items"), F.size(F.filter("items", has_failed)).alias("failed"))
+    counts = F.struct(
+        "reply_id", "received_at", F.size("items").alias("items"), F.size(F.filter("items", has_failed)).alias("failed")
+    )
     replies = with_items(read_table(spark, data_dir, "bulk_reply"))
     answered = (
         replies.select("batch_id", F.when(F.col("items").isNotNull(), counts).alias("answer"))

@@ -7,22 +7,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelsync.functions.times import parse_time
 from reelsync.model import INDEXES, LOG_SCHEMAS, LONG, TEXT, TEXTS, record
 from reelsync.operators.changes import Cursor
 from reelsync.operators.frames import union_all
 from reelsync.operators.validation import ACCEPTED, UNKNOWN_FIELD, with_verdicts
+from reelsync.scratch import output_folder, scratch_scope, stage, stage_counted
 from reelsync.session import concurrently
 from reelsync.sources.parquet import read_spread, read_table
-from reelsync.sources.scratch import output_folder, scratch_scope, stage, stage_counted
 from reelsync.sources.tables import StoredTable, publish
 
 DOCUMENT_KEY = ["index_name", "doc_id"]
 
 WRITE = LOG_SCHEMAS["index_write"]
-REJECTED_WRITE = T.StructType([*WRITE, *record(verdict=TEXT, fields=TEXTS)])
+REJECTED_WRITE = record(*WRITE, verdict=TEXT, fields=TEXTS)
 PROGRESS = record(write_id=LONG, index_name=TEXT, doc_id=TEXT, verdict=TEXT)
 
 

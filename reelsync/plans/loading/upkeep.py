@@ -4,20 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelsync.functions.times import parse_time
 from reelsync.model import ENTITIES, ENTITY_TABLES, LONG, TEXT, TIME, record
+from reelsync.operators.catalog import Catalog
 from reelsync.operators.changes import Cursor
 from reelsync.operators.keyed import latest
 from reelsync.operators.ordering import last, with_preceding
 from reelsync.plans.loading.raw_documents import DOCUMENT_KEY, WRITE
-from reelsync.sources.catalog import Catalog, read_catalog
-from reelsync.sources.parquet import check_schemas, read_table
-from reelsync.sources.scratch import output_folder, stage
+from reelsync.scratch import output_folder, stage
+from reelsync.sources.parquet import check_schemas, read_catalog, read_table
 from reelsync.sources.tables import StoredTable, publish
 
-STORED_DOCUMENT = T.StructType([*WRITE, *record(writes=LONG)])
+STORED_DOCUMENT = record(*WRITE, writes=LONG)
 REMOVAL = record(index_name=TEXT, doc_id=TEXT, write_id=LONG, sent_at=TIME, writes=LONG)
 
 
@@ -30,7 +29,8 @@ def orphan_document_purge(spark: SparkSession, data_dir: str, output_dir: str |
     folder = output_folder(spark, output_dir)
     documents = StoredTable(spark, f"{folder}/documents", STORED_DOCUMENT, DOCUMENT_KEY)
     if not documents.exists():
-        documents.replace(latest(read_table(spark, data_dir, "index_write"), DOCUMENT_KEY, "write_id", writes=F.count("*")))
+        writes = read_table(spark, data_dir, "index_write")
+        documents.replace(latest(writes, DOCUMENT_KEY, "write_id", writes=F.count("*")))
     removals = StoredTable(spark, f"{folder}/removed", REMOVAL, ["write_id"])
     # Recorded first, so that a stop between the two writes cannot lose track of a removed document.
     removed = removals.upsert(orphans(documents.read(), read_catalog(spark, data_dir)))

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.operators.analysis import term_set
-from reelsync.operators.documents import attach_arrays, film_genres
+from reelsync.operators.documents import attach_arrays
+from reelsync.operators.relations import film_genres
 from reelsync.plans.models.training import HOLDOUT, TRAIN, split_of, stable_sum
-from reelsync.sources.catalog import read_catalog
-from reelsync.sources.parquet import read_spread
-from reelsync.sources.scratch import output_folder, stage
+from reelsync.scratch import output_folder, stage
+from reelsync.sources.parquet import read_catalog, read_spread
 from reelsync.sources.tables import publish
 
 log = logging.getLogger(__name__)
@@ -88,7 +88,8 @@ def suggest_genres(model: GenreModel, films: DataFrame) -> DataFrame:
     fallback = films.select("id", F.lit(model.commonest).cast("string").alias("genre_id"), F.lit(0.0).alias("weight"))
     summed = evidence.unionByName(fallback).groupBy("id", "genre_id").agg(stable_sum(F.col("weight")).alias("evidence"))
     option = F.struct((F.col("evidence") + F.log("films")).alias("score"), "genre_id", "films")
-    options = summed.join(model.genres, "genre_id").groupBy("id").agg(F.sort_array(F.collect_list(option), False).alias("options"))
+    best_first = F.sort_array(F.collect_list(option), asc=False)
+    options = summed.join(model.genres, "genre_id").groupBy("id").agg(best_first.alias("options"))
 
     best = F.col("options")[0]
     # A genre without evidence for a film keeps its prior odds, which are its number of training films.

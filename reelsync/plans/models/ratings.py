@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.functions.fields import or_zero
+from reelsync.operators.catalog import Catalog
 from reelsync.operators.frames import union_all, union_tagged
 from reelsync.plans.models.training import HOLDOUT, TRAIN, split_of, stable_sum
-from reelsync.sources.catalog import Catalog, read_catalog
-from reelsync.sources.scratch import output_folder, stage, stage_measured
+from reelsync.scratch import output_folder, stage, stage_measured
+from reelsync.sources.parquet import read_catalog
 from reelsync.sources.tables import publish
 
 log = logging.getLogger(__name__)
@@ -86,4 +87,6 @@ def fit_effects(features: DataFrame) -> DataFrame:
 def apply_effects(features: DataFrame, effects: DataFrame) -> DataFrame:
     """``(film_id, split, rating, estimate)``; the estimate is null if the model knows none of the film's features."""
     known = features.join(effects, FEATURE, "left")
-    return known.groupBy("film_id", "split", "rating").agg(stable_sum(F.col("share") * F.col("effect")).alias("estimate"))
+    return known.groupBy("film_id", "split", "rating").agg(
+        stable_sum(F.col("share") * F.col("effect")).alias("estimate")
+    )

@@ -7,23 +7,26 @@ from pyspark.sql import functions as F
 
 from reelsync.functions.times import utc_date
 from reelsync.model import ENTITIES, FILM, GENRE, INDEXES, PERSON
-from reelsync.operators.changes import distinct_changes, film_hits, latest_edits
+from reelsync.operators.cascade import film_hits
+from reelsync.operators.catalog import Catalog
+from reelsync.operators.changes import distinct_changes, latest_edits
 from reelsync.operators.documents import build_films
 from reelsync.operators.frames import having_key, union_all
+from reelsync.operators.relations import member_entity
+from reelsync.scratch import stage
 from reelsync.session import concurrently
-from reelsync.sources.catalog import Catalog, read_catalog
-from reelsync.sources.parquet import read_table
-from reelsync.sources.scratch import stage
+from reelsync.sources.parquet import read_catalog, read_table
 
 FILMS_BY_FEED = {"direct_films": FILM, "via_persons": PERSON, "via_genres": GENRE}
 
 
 def effective_film_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The film documents that the logged edits really alter, and in which fields, so that other writes can be skipped."""
+    """The film documents that the logged edits really alter, and in which fields; other writes can be skipped."""
     catalog = read_catalog(spark, data_dir)
     edits = stage(latest_edits(read_table(spark, data_dir, "catalog_change")))
     reached = stage(film_hits(catalog, edits, ENTITIES).select("id").distinct())
-    old, new = concurrently(spark, lambda version: build_films(version, reached), [catalog, catalog.edited(edits)]).values()
+    versions = [catalog, catalog.edited(edits)]
+    old, new = concurrently(spark, lambda version: build_films(version, reached), versions).values()
 
     added = F.col("old").isNull()
     fields = sorted(INDEXES[FILM].schema.names)
@@ -55,12 +58,13 @@ def write_amplification(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = having_key(union_all([direct, _embeddings(catalog).join(edited, ["entity", "id"])]), "film_id", catalog.film)
     flags = (F.bool_or(F.col("entity") == feed).alias(name) for name, feed in FILMS_BY_FEED.items())
     films = hits.groupBy("day", "film_id").agg(*flags)
-    writes = films.groupBy("day").agg(*(F.count_if(name).alias(name) for name in FILMS_BY_FEED), F.count("*").alias("distinct_films"))
+    writes = films.groupBy("day").agg(
+        *(F.count_if(name).alias(name) for name in FILMS_BY_FEED), F.count("*").alias("distinct_films")
+    )
     days = edited.groupBy("day").agg(F.sum("count").alias("changes")).join(writes, "day", "left").fillna(0)
     return days.withColumn("saved_writes", sum(map(F.col, FILMS_BY_FEED)) - F.col("distinct_films"))
 
 
 def _embeddings(catalog: Catalog) -> DataFrame:
     """The distinct ``(entity, id, film_id)`` for which a film links to a person or genre."""
-    entity = F.when(F.col("path") == "genres", GENRE).otherwise(PERSON)
-    return catalog.links.select(entity.alias("entity"), F.col("member_id").alias("id"), "film_id").distinct()
+    return catalog.links.select(member_entity(), "member_id", "film_id").toDF("entity", "id", "film_id").distinct()

@@ -26,7 +26,9 @@ def approx_changed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # The window holds one sketch per calendar day, however many changes there are.
     week = Window.partitionBy("entity").orderBy(F.unix_date("day")).rangeBetween(1 - DAYS_PER_WEEK, 0)
-    estimates = {"day_ids": F.hll_sketch_estimate("ids"), "week_ids": F.hll_sketch_estimate(F.hll_union_agg("ids").over(week))}
+    estimates = {
+        "day_ids": F.hll_sketch_estimate("ids"), "week_ids": F.hll_sketch_estimate(F.hll_union_agg("ids").over(week))
+    }
     return days.withColumns(estimates).drop("ids")
 
 
@@ -40,7 +42,9 @@ def approx_commit_lag(spark: SparkSession, data_dir: str, percentiles: Sequence[
         .groupBy("entity")
         .agg(F.count("*").alias("changes"), F.percentile_approx("lag", fractions, RANK_ACCURACY).alias("lag_us"))
     )
-    rows = feeds.select("entity", "changes", F.inline(F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "lag_us")))
+    rows = feeds.select(
+        "entity", "changes", F.inline(F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "lag_us"))
+    )
     return rows.select("entity", "percentile", "changes", "lag_us")
 
 

@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.model import FILM, PERSON
+from reelsync.operators.catalog import Catalog
 from reelsync.operators.frames import union_tagged
 from reelsync.operators.graphs import connected_components, page_rank
 from reelsync.operators.overlap import most_overlapping
-from reelsync.sources.catalog import Catalog, read_catalog
-from reelsync.sources.scratch import stage
+from reelsync.scratch import stage
+from reelsync.sources.parquet import read_catalog
 
 # The first and last name of the person who stands in for unidentified cast members, and so connects nothing.
 PLACEHOLDER_NAME = ("Unknown", "Performer")
 
 
 class CreditGraph(NamedTuple):
-    """All films and persons as ``(entity, id, node)``, and the distinct credits as edges from film ``a`` to person ``b``.
+    """All films and persons as ``(entity, id, node)``, and the distinct credits of film ``a`` and person ``b``.
 
     Nodes are numbered in the order of entity and id. The numbers compare like the ids and shuffle far more cheaply.
     """
@@ -35,9 +36,10 @@ def credit_graph(catalog: Catalog) -> CreditGraph:
         FILM: catalog.film.select("id", F.lit(False).alias("placeholder")),
         PERSON: catalog.person.select("id", placeholder.alias("placeholder")),
     }
-    nodes = stage(union_tagged("entity", rows).orderBy("entity", "id").withColumn("node", F.monotonically_increasing_id()))
+    ordered = union_tagged("entity", rows).orderBy("entity", "id")
+    nodes = stage(ordered.withColumn("node", F.monotonically_increasing_id()))
     films = nodes.where(F.col("entity") == FILM).selectExpr("id AS film_id", "node AS a")
-    persons = nodes.where((F.col("entity") == PERSON) & ~F.col("placeholder")).selectExpr("id AS person_id", "node AS b")
+    persons = nodes.where(F.col("entity") == PERSON).where("NOT placeholder").selectExpr("id AS person_id", "node AS b")
     edges = catalog.credits.join(persons, "person_id").join(films, "film_id").select("a", "b").distinct()
     return CreditGraph(nodes.drop("placeholder"), stage(edges))
 

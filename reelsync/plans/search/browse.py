@@ -9,8 +9,8 @@ from reelsync.functions.fields import or_empty, or_zero
 from reelsync.operators.keyed import top_per_key
 from reelsync.operators.ordering import page_of, with_position
 from reelsync.plans.defaults import PAGE_SIZE
-from reelsync.sources.catalog import read_catalog
-from reelsync.sources.scratch import stage
+from reelsync.scratch import stage
+from reelsync.sources.parquet import read_catalog
 
 CREDIT_COUNTS = {"acted": "actors", "wrote": "writers", "directed": "directors"}
 
@@ -22,7 +22,8 @@ def top_films_per_genre(spark: SparkSession, data_dir: str, count: int = 20) ->
     films = catalog.film_genre.distinct().join(rated, "film_id")
     best = top_per_key(films, ["genre_id"], [F.desc("rating"), F.asc_nulls_last("title"), "film_id"], count)
     totals = films.groupBy("genre_id").agg(F.count("*").alias("rated_films"))
-    pages = best.join(totals, "genre_id").join(catalog.genre.selectExpr("id AS genre_id", "title AS genre_name"), "genre_id")
+    genres = catalog.genre.selectExpr("id AS genre_id", "title AS genre_name")
+    pages = best.join(totals, "genre_id").join(genres, "genre_id")
     return pages.select("genre_id", "rank", "genre_name", "film_id", "title", "rating", "rated_films")
 
 
@@ -51,6 +52,7 @@ def person_filmography(spark: SparkSession, data_dir: str, known_for: int = 3) -
     )
     best = top_per_key(films, ["person_id"], [F.desc_nulls_last("rating"), "film_id"], known_for)
     ranked = best.groupBy("person_id").agg(F.sort_array(F.collect_list(F.struct("rank", "film_id"))).alias("best"))
-    pages = catalog.person.selectExpr("id AS person_id").join(totals, "person_id", "left").join(ranked, "person_id", "left")
+    persons = catalog.person.selectExpr("id AS person_id")
+    pages = persons.join(totals, "person_id", "left").join(ranked, "person_id", "left")
     counts = (or_zero(name).alias(name) for name in (*CREDIT_COUNTS, "films"))
     return pages.select("person_id", *counts, "mean_rating", or_empty("best.film_id").alias("known_for"))

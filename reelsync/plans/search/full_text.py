@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from reelsync.functions.terms import postings
 from reelsync.operators.analysis import film_texts, inverse_document_frequency, term_rows
-from reelsync.operators.documents import film_genres, genre_names, person_names
 from reelsync.operators.frames import having_key, literal_frame, union_all
 from reelsync.operators.keyed import top_per_key
-from reelsync.sources.catalog import read_catalog
-from reelsync.sources.parquet import read_spread, read_table
-from reelsync.sources.scratch import stage, stage_measured
+from reelsync.operators.relations import film_genres, member_entity, member_names
+from reelsync.scratch import stage, stage_measured
+from reelsync.sources.parquet import read_catalog, read_spread, read_table
 
 # BM25: how fast a repeated term saturates, and how much a long text is discounted.
 BM25_K1, BM25_B = 1.2, 0.75
@@ -43,7 +42,9 @@ def rank_by_relevance(queries: DataFrame, documents: DataFrame, count: int) -> D
     wanted = stage(term_rows(queries).select("query_id", "term"))
     bags = documents.select("id", postings("text").alias("bag"))
     length = F.nullif(F.aggregate("bag.frequency", F.lit(0), operator.add), F.lit(0))
-    bags, corpus = stage_measured(bags.withColumn("length", length), size=F.count("length"), mean_length=F.avg("length"))
+    bags, corpus = stage_measured(
+        bags.withColumn("length", length), size=F.count("length"), mean_length=F.avg("length")
+    )
     counted = bags.select("id", "length", F.inline("bag")).drop("positions")
 
     holders = having_key(counted, "term", wanted, "term").groupBy("term").count()
@@ -66,8 +67,8 @@ def search_phrases(spark: SparkSession, data_dir: str, phrases: Sequence[str] =
 
     found = term_rows(film_texts(read_spread(spark, data_dir, "film"))).join(stage(wanted), "term")
     # Each term votes for the position at which the phrase would start; an occurrence has all the votes.
-    votes = found.withColumn("position", F.explode("positions")).withColumn("start", F.col("position") - F.col("offset"))
-    starts = votes.groupBy("phrase", "film_id", "field", "terms", "start").count().where(F.col("count") == F.col("terms"))
+    votes = found.withColumn("position", F.explode("positions")).withColumn("start", F.expr("position - offset"))
+    starts = votes.groupBy("phrase", "film_id", "field", "terms", "start").count().where("count = terms")
     return starts.groupBy("phrase", "film_id", "field").agg(
         F.count("*").alias("occurrences"), F.min("start").alias("first_position")
     )
@@ -83,12 +84,8 @@ def search_facets(spark: SparkSession, data_dir: str, queries: Sequence[str] = S
         return term_rows(texts).join(wanted, "term").drop("frequency", "positions")
 
     # A name is analyzed once, not once per film, and only the matching names are joined to the links.
-    names = union_all(
-        rows.withColumn("is_genre", F.lit(is_genre)).withColumnRenamed("name", "text")
-        for is_genre, rows in ((False, person_names(catalog)), (True, genre_names(catalog)))
-    )
-    links = catalog.links.withColumn("is_genre", F.col("path") == "genres")
-    in_names = links.join(stage(matching(names)), ["is_genre", "member_id"])
+    names = stage(matching(member_names(catalog).withColumnRenamed("name", "text")))
+    in_names = catalog.links.withColumn("entity", member_entity()).join(names, ["entity", "member_id"])
     found = union_all([in_names, matching(film_texts(read_spread(spark, data_dir, "film")))])
     hits = found.groupBy("query", "film_id", "terms").agg(F.count_distinct("term").alias("found"))
     hits = stage(hits.where(F.col("found") == F.col("terms")).select("query", "film_id"))

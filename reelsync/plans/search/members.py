@@ -9,9 +9,8 @@ from reelsync.functions.fields import evaluated_once, full_name
 from reelsync.model import PERSON
 from reelsync.operators.analysis import term_set
 from reelsync.operators.frames import having_key
-from reelsync.sources.catalog import read_catalog
-from reelsync.sources.parquet import read_table
-from reelsync.sources.scratch import stage
+from reelsync.scratch import stage
+from reelsync.sources.parquet import read_catalog, read_table
 
 # A name with more terms than this is filed under each of its terms instead of each two of them.
 MOST_TERMS_TO_PAIR = 8
@@ -24,7 +23,7 @@ def search_members(spark: SparkSession, data_dir: str) -> DataFrame:
     edits = read_table(spark, data_dir, "catalog_change").where(F.col("entity") == PERSON)
     names = edits.select(full_name().alias("query")).dropna().distinct()
     queries = stage(names.withColumn("wanted", term_set("query"))).where(F.size("wanted") > 0)
-    persons = catalog.person.select(F.col("id").alias("person_id"), evaluated_once(term_set(full_name())).alias("terms"))
+    persons = catalog.person.select("id", evaluated_once(term_set(full_name()))).toDF("person_id", "terms")
 
     # Spellings that reduce to the same terms are answered once.
     matches = stage(containing_all(queries.select("wanted").distinct(), persons))

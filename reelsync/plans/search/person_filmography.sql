@@ -9,6 +9,7 @@ SELECT p.id AS person_id,
        count(*) FILTER (list_contains(paths, 'directors')) AS directed,
        count(film_id) AS films,
        avg(rating)::DOUBLE AS mean_rating,
-       coalesce(list(film_id ORDER BY rating DESC NULLS LAST, film_id) FILTER (film_id IS NOT NULL), [])[:3] AS known_for
+       coalesce(list(film_id ORDER BY rating DESC NULLS LAST, film_id)
+                FILTER (film_id IS NOT NULL), [])[:3] AS known_for
 FROM person p LEFT JOIN credited ON credited.person_id = p.id
 GROUP BY p.id

@@ -6,23 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.model import ENTITIES, FILM, GENRE, PERSON
-from reelsync.operators.changes import (
-    EPOCH,
-    FEED_ORDER,
-    Cursor,
-    feed_ends,
-    film_hits,
-    links_to_changed,
-    pending_rows,
-    rebuild_documents,
-)
+from reelsync.operators.cascade import film_hits, links_to_changed, rebuild_documents
+from reelsync.operators.catalog import Catalog
+from reelsync.operators.changes import EPOCH, FEED_ORDER, Cursor, feed_ends, pending_rows
 from reelsync.operators.documents import route
 from reelsync.operators.frames import having_key, literal_frame, union_all
 from reelsync.operators.ordering import page_of, with_position
 from reelsync.plans.defaults import BACKFILL_SINCE, PAGE_SIZE, RECENT_SINCE
-from reelsync.sources.catalog import Catalog, read_catalog
+from reelsync.scratch import stage
 from reelsync.sources.cursors import CursorStore
-from reelsync.sources.scratch import stage
+from reelsync.sources.parquet import read_catalog
 
 
 def pending_work(catalog: Catalog, cursors: CursorStore, default: Cursor = EPOCH) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from reelsync.functions.terms import stem
 from reelsync.functions.tokens import ENGLISH_STOP_WORDS, RUSSIAN_STOP_WORDS
 from reelsync.operators.analysis import film_texts, token_rows
-from reelsync.operators.documents import attach_arrays, film_genres
+from reelsync.operators.documents import attach_arrays
 from reelsync.operators.frames import literal_frame
+from reelsync.operators.relations import film_genres
 from reelsync.plans.defaults import SKETCH_PRECISION
-from reelsync.sources.catalog import read_catalog
-from reelsync.sources.parquet import read_spread
+from reelsync.sources.parquet import read_catalog, read_spread
 
 ALL_FILMS = "all"
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from reelsync.functions.tokens import tokens
 from reelsync.operators.frames import having_key
 from reelsync.operators.keyed import top_per_key
+from reelsync.scratch import stage
 from reelsync.sources.parquet import read_spread
-from reelsync.sources.scratch import stage
 
 SHORTEST_PREFIX, LONGEST_PREFIX = 2, 10
 SHORTEST_MISSPELLING = 4
@@ -28,7 +28,8 @@ def title_completion(spark: SparkSession, data_dir: str, count: int = 5) -> Data
 
     words = F.filter(tokens("title"), lambda token: F.length(token) >= SHORTEST_PREFIX)
     prefix = F.explode(F.array_distinct(F.flatten(F.transform(words, beginnings))))
-    matches = read_spread(spark, data_dir, "film").select(prefix.alias("prefix"), F.col("id").alias("film_id"), "title", "rating")
+    films = read_spread(spark, data_dir, "film")
+    matches = films.select(prefix.alias("prefix"), F.col("id").alias("film_id"), "title", "rating")
     best = top_per_key(matches, ["prefix"], [F.desc_nulls_last("rating"), "film_id"], count)
     counts = matches.groupBy("prefix").agg(F.count("*").alias("matches"))
     return best.join(counts, "prefix").select("prefix", "rank", "film_id", "title", "matches")
@@ -60,14 +61,16 @@ def one_edit_away(rare: DataFrame, common: DataFrame) -> DataFrame:
     wanted = _edit_keys(rare, common, replaced, deleted, swapped, F.concat(F.lit(_MISSING), whole))
     preference = F.struct((-F.col("films")).alias("fewer"), "token", "films")
     offers = offered.groupBy("key").agg(F.min(preference).alias("best"), F.count("*").alias("candidates"))
-    matched = wanted.join(offers, "key").groupBy("token").agg(F.min("best").alias("best"), F.sum("candidates").alias("candidates"))
+    offers = wanted.join(offers, "key")
+    matched = offers.groupBy("token").agg(F.min("best").alias("best"), F.sum("candidates").alias("candidates"))
     return matched.selectExpr("token", "best.token AS suggestion", "best.films AS suggestion_films", "candidates")
 
 
 def _edit_keys(words: DataFrame, others: DataFrame, *keys: Column) -> DataFrame:
     """The keys at each letter of each word. A word whose length rules out all ``others`` needs none."""
     lengths = others.select(F.explode(F.sequence(F.col("length") - 1, F.col("length") + 1)).alias("length")).distinct()
-    places = having_key(words, "length", stage(lengths), "length").selectExpr("*", "explode(sequence(1, length)) AS place")
+    words = having_key(words, "length", stage(lengths), "length")
+    places = words.selectExpr("*", "explode(sequence(1, length)) AS place")
     letters = places.selectExpr(
         "token",
         "films",

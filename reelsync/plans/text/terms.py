@@ -11,14 +11,15 @@ from reelsync.functions.terms import postings
 from reelsync.functions.word_breaks import located_terms
 from reelsync.model import ENTITIES, FILM, INDEXES, INT, PERSON, TEXT, record
 from reelsync.operators.analysis import FILM_TEXT_FIELDS, film_texts, inverse_document_frequency, term_rows
-from reelsync.operators.documents import build_documents, film_members, role_titles
+from reelsync.operators.catalog import Catalog
+from reelsync.operators.documents import build_documents
 from reelsync.operators.frames import having_key, spread, union_tagged
 from reelsync.operators.keyed import latest
 from reelsync.operators.ordering import with_position
+from reelsync.operators.relations import film_members, role_titles
+from reelsync.scratch import output_folder, stage
 from reelsync.session import concurrently
-from reelsync.sources.catalog import Catalog, read_catalog
-from reelsync.sources.parquet import read_spread, read_table
-from reelsync.sources.scratch import output_folder, stage
+from reelsync.sources.parquet import read_catalog, read_spread, read_table
 from reelsync.sources.tables import StoredTable, publish
 
 POSTING_KEY = ["film_id", "field", "term"]
@@ -104,25 +105,29 @@ def posting_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     before, after = F.col("before"), F.col("positions")
     both = old.select(*POSTING_KEY, after.alias("before")).join(new, POSTING_KEY, "full")
     action = F.when(before.isNull(), "add").when(after.isNull(), "remove").otherwise("update")
-    return both.where(~before.eqNullSafe(after)).select(*POSTING_KEY, action.alias("action"), or_empty(after).alias("positions"))
+    differing = both.where(~before.eqNullSafe(after))
+    return differing.select(*POSTING_KEY, action.alias("action"), or_empty(after).alias("positions"))
 
 
 def _document_terms(catalog: Catalog, index_name: str) -> DataFrame:
     """``(id, field, term, frequency)`` per document, and a row with a null term for each field that has any."""
 
     def counted(texts: DataFrame) -> DataFrame:
-        rows = texts.select("id", "field", F.posexplode(postings("text", is_unstemmed_field())).alias("place", "posting"))
+        rows = texts.select(
+            "id", "field", F.posexplode(postings("text", is_unstemmed_field())).alias("place", "posting")
+        )
         terms = F.when(F.col("place") == 0, F.array("posting.term", F.lit(None))).otherwise(F.array("posting.term"))
         return rows.select("id", "field", F.explode(terms).alias("term"), "posting.frequency")
 
     plain = counted(_plain_texts(catalog, index_name))
     if (elements := _array_elements(catalog, index_name)) is None:
         return plain
-    return plain.unionByName(counted(elements).groupBy("id", "field", "term").agg(F.sum("frequency").alias("frequency")))
+    in_arrays = counted(elements).groupBy("id", "field", "term").agg(F.sum("frequency").alias("frequency"))
+    return plain.unionByName(in_arrays)
 
 
 def _plain_texts(catalog: Catalog, index_name: str) -> DataFrame:
-    """``(id, field, text)`` of the fields that hold one text. Spark drops the documents' joins, which these do not need."""
+    """``(id, field, text)`` of the fields that hold one text; Spark drops the joins that only the others need."""
     index = INDEXES[index_name]
     fields = [name for name in index.text_fields if index.schema[name].dataType == TEXT]
     return spread(build_documents(catalog, index_name).select("id", *fields)).unpivot("id", fields, "field", "text")

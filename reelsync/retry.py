@@ -6,20 +6,21 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 log = logging.getLogger(__name__)
 
-# Failed Spark jobs and lost connections. A wrong plan or setting raises something else, and waiting would not fix it.
-PASSING_ERRORS = (Py4JJavaError, OSError)
+V = TypeVar("V")
 
 
 @dataclass(frozen=True)
 class Backoff:
-    """Up to ``attempts`` tries; the wait between them doubles from ``first_wait`` to ``max_wait`` seconds."""
+    """Up to ``attempts`` tries, which may be infinite; the wait doubles from ``first_wait`` to ``max_wait`` seconds."""
 
-    attempts: int = 6
+    attempts: float = 6
     first_wait: float = 1.0
     max_wait: float = 60.0
 
@@ -27,14 +28,22 @@ class Backoff:
         if self.attempts < 1 or not 0 <= self.first_wait <= self.max_wait:
             raise ValueError(f"need at least one attempt and 0 <= first_wait <= max_wait, got {self}")
 
-    def run[V](self, action: Callable[[], V]) -> V:
+    def run(self, action: Callable[[], V]) -> V:
         """Call ``action``, which must be safe to repeat, until it succeeds; the last failure is raised."""
-        wait = self.first_wait
-        for attempt in range(1, self.attempts):
+        attempt, wait = 1, self.first_wait
+        while True:
             try:
                 return action()
-            except PASSING_ERRORS as error:
-                log.warning("attempt %d of %d failed, waiting %.1f s: %.300s", attempt, self.attempts, wait, error)
+            except Exception as error:
+                if attempt >= self.attempts or not may_pass(error):
+                    raise
+                log.warning("attempt %d failed, waiting %.1f s: %.300s", attempt, wait, error)
             time.sleep(wait)
-            wait = min(2 * wait, self.max_wait)
-        return action()
+            attempt, wait = attempt + 1, min(2 * wait, self.max_wait)
+
+
+def may_pass(error: Exception) -> bool:
+    """Whether this is a failed Spark job or a lost connection. Waiting would not fix a wrong plan or setting."""
+    if isinstance(error, PySparkException):
+        return (error.getCondition() or "").startswith("FAILED_JDBC")
+    return isinstance(error, Py4JJavaError | OSError)

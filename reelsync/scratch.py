@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reelsync.sources import files
+from reelsync import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -6,10 +6,14 @@ import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+K = TypeVar("K")
+V = TypeVar("V")
+
 # What the jobs count on in any session.
 SQL_SETTINGS = {
     # Split a hot join key even where the next step groups by the same key.
@@ -49,7 +53,7 @@ def send_code_with_tasks() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
-def concurrently[K, V](spark: SparkSession, action: Callable[[K], V], items: Iterable[K]) -> dict[K, V]:
+def concurrently(spark: SparkSession, action: Callable[[K], V], items: Iterable[K]) -> dict[K, V]:
     """Run ``action`` for all items at once, so that one job's stragglers do not idle the cluster."""
     with ThreadPoolExecutor() as pool:
         runs = {item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items}

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from reelsync.sources import files
+from reelsync import files
 
 _FOLDER_NAME = re.compile(r"(\d{10})-([a-z]+)(?:-(.+))?")
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelsync.functions.fields import or_zero
+from reelsync.scratch import stage, stage_measured
 from reelsync.sources.batches import BatchFolder
-from reelsync.sources.scratch import stage, stage_measured
 
 DOCUMENTS_PER_FILE = 20_000
 ACTION_SCHEMA = "index struct<_index: string, _id: string>"

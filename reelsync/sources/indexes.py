@@ -13,7 +13,7 @@ from reelsync.model import INDEXES, TEXT, record
 from reelsync.operators.documents import route
 from reelsync.operators.frames import union_tagged
 from reelsync.operators.validation import reject_reason, require_schema
-from reelsync.sources.scratch import stage_measured
+from reelsync.scratch import stage_measured
 from reelsync.sources.search_server import INDEXED, REJECTED, UNDELIVERED, SearchServer, deliver
 from reelsync.sources.tables import StoredTable
 
@@ -37,7 +37,9 @@ class IndexStore:
 
     def __init__(self, spark: SparkSession, folder: str, server: SearchServer | None = None):
         self.server = server
-        self.tables = {name: StoredTable(spark, f"{folder}/{name}", index.schema, ["id"]) for name, index in INDEXES.items()}
+        self.tables = {
+            name: StoredTable(spark, f"{folder}/{name}", index.schema, ["id"]) for name, index in INDEXES.items()
+        }
         self.rejects = StoredTable(spark, f"{folder}/rejects", REJECT)
 
     def read(self, index_name: str) -> DataFrame:
@@ -60,10 +62,14 @@ class IndexStore:
         require_schema(documents, index)
         reason = reject_reason(index)
         counts = Observation()
-        observed = documents.observe(counts, F.count_if(reason.isNull()).alias("loaded"), F.count(reason).alias("rejected"))
+        observed = documents.observe(
+            counts, F.count_if(reason.isNull()).alias("loaded"), F.count(reason).alias("rejected")
+        )
         written = Written(write(observed.where(reason.isNull())), **counts.get)
         if written.rejected:
-            described = {"index_name": F.lit(index_name), "reason": reason, "document": document_json(*documents.columns)}
+            described = {
+                "index_name": F.lit(index_name), "reason": reason, "document": document_json(*documents.columns)
+            }
             self.rejects.append(documents.where(reason.isNotNull()).withColumns(described))
         return self._forward(index_name, written) if self.server and written.loaded else written
 

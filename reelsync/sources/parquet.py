@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelsync.model import TABLE_SCHEMAS, SchemaError
+from reelsync.model import INDEXES, TABLE_SCHEMAS, SchemaError
+from reelsync.operators.catalog import Catalog
 from reelsync.operators.frames import spread
 from reelsync.session import concurrently, configure
 
@@ -25,14 +27,23 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
+def read_catalog(spark: SparkSession, data_dir: str, checked_for: Iterable[str] = ()) -> Catalog:
+    """The catalog in a folder of Parquet tables.
+
+    Jobs that write indexes name them in ``checked_for``, to fail early if their tables' columns have changed.
+    """
+    check_schemas(spark, data_dir, {table for index_name in checked_for for table in INDEXES[index_name].tables})
+    return Catalog(partial(read_table, spark, data_dir))
+
+
 def check_schemas(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
     """Fail if one of the tables has a column of the wrong type, or lacks one, which would be read as nulls."""
 
     def check(name: str) -> None:
         found = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
         for column in TABLE_SCHEMAS[name]:
-            declared = column.dataType.simpleString()
-            if found.get(column.name) != declared:
-                raise SchemaError(f"{name}.{column.name} should be {declared} but is {found.get(column.name, 'missing')}")
+            declared, actual = column.dataType.simpleString(), found.get(column.name, "missing")
+            if actual != declared:
+                raise SchemaError(f"{name}.{column.name} should be {declared} but is {actual}")
 
     concurrently(spark, check, names)

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from reelsync.operators.replies import FIRST_SERVER_ERROR, TOO_MANY_REQUESTS, is_transient, item_outcome, with_items
 from reelsync.retry import Backoff
+from reelsync.scratch import stage
 from reelsync.session import send_code_with_tasks
 from reelsync.sources.bulk_files import bulk_pair
-from reelsync.sources.scratch import stage
 
 INDEXED, REJECTED, UNDELIVERED = "indexed", "rejected", "undelivered"
 
@@ -52,7 +52,8 @@ class SearchServer:
         pending, size = [], 0
         for batch in batches:
             for pair in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                if pending and (len(pending) == self.documents_per_request or size + len(pair[-1]) > self.bytes_per_request):
+                full = len(pending) == self.documents_per_request or size + len(pair[-1]) > self.bytes_per_request
+                if pending and full:
                     yield self._send(pending)
                     pending, size = [], 0
                 pending.append(pair)
@@ -87,8 +88,9 @@ def deliver(documents: DataFrame, server: SearchServer) -> DataFrame:
     """
     send_code_with_tasks()
     pairs = documents.select("index_name", "id", F.encode(F.concat(bulk_pair(), F.lit("\n")), "UTF-8").alias("lines"))
+    pairs = pairs.repartition(server.connections, "index_name", "id")
     # Staged, so that looking at the outcomes sends nothing again.
-    requests = stage(pairs.repartition(server.connections, "index_name", "id").mapInArrow(server.send_all, _REQUEST_LOG))
+    requests = stage(pairs.mapInArrow(server.send_all, _REQUEST_LOG))
 
     # The server answers a request's documents in the order in which they were sent.
     answers = F.arrays_zip("index_names", "ids", F.coalesce("items", F.array()).alias("item"))

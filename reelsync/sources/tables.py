@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 from reelsync.model import LONG, TIME, record
 from reelsync.operators.frames import empty_frame
 from reelsync.operators.keyed import latest, newer_than
+from reelsync.scratch import output_folder
 from reelsync.sources.batches import Batch, BatchFolder
-from reelsync.sources.scratch import output_folder
 
 BATCH_NO = "_batch_no"
 _DELETED = "_deleted"
@@ -36,7 +36,7 @@ class StoredTable:
         self.schema = schema
         self.key = list(key)
         self._folder = BatchFolder(spark, path)
-        self._file_schema = T.StructType([*schema, *record(**{BATCH_NO: LONG, _DELETED: T.BooleanType()})])
+        self._file_schema = record(*schema, **{BATCH_NO: LONG, _DELETED: T.BooleanType()})
 
     def exists(self) -> bool:
         return self._folder.newest() is not None

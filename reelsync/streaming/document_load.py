@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsync.plans.loading.raw_documents import DOCUMENT_KEY, DocumentLoader
-from reelsync.sources.scratch import output_folder
+from reelsync.scratch import output_folder
 from reelsync.streaming.runner import replay_log, run_to_end
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelsync.functions.times import floor_time, shift_time
 from reelsync.model import LONG, TEXT, TIME, record
 from reelsync.operators.keyed import touched_by
-from reelsync.sources.scratch import output_folder, stage
+from reelsync.scratch import output_folder, stage
 from reelsync.sources.tables import StoredTable
 from reelsync.streaming.runner import replay_log, run_to_end
 
@@ -29,17 +29,23 @@ class EditBursts:
         self.counted = StoredTable(spark, f"{folder}/counted_edits", EDIT)
         self.bursts = StoredTable(spark, f"{folder}/bursts", BURST, [*ROW_KEY, "started_at"])
 
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
+    def apply(self, changes: DataFrame, label: str) -> None:
         dated = changes.where(F.col("updated_at").isNotNull()).select(*EDIT.names)
-        edits = self.counted.append(self.counted.unseen(dated, "change_id").distinct(), label=str(batch_id))
+        edits = self.counted.append(self.counted.unseen(dated, "change_id").distinct(), label=label)
         single = edits.selectExpr(
-            *ROW_KEY, "updated_at AS started_at", "updated_at AS ended_at", "1L AS changes", "change_id AS last_change_id"
+            *ROW_KEY,
+            "updated_at AS started_at",
+            "updated_at AS ended_at",
+            "1L AS changes",
+            "change_id AS last_change_id",
         )
         stored = touched_by(self.bursts.read(), edits, ROW_KEY).withColumn("stored_at", F.col("started_at"))
         merged = stage(self._merge(single, stored).where("touched"))
 
-        absorbed = merged.select(*ROW_KEY, F.explode(F.array_remove("stored_at", F.col("started_at"))).alias("started_at"))
-        self.bursts.upsert(merged, removed=absorbed, label=str(batch_id))
+        absorbed = merged.select(
+            *ROW_KEY, F.explode(F.array_remove("stored_at", F.col("started_at"))).alias("started_at")
+        )
+        self.bursts.upsert(merged, removed=absorbed, label=label)
 
     def _merge(self, new: DataFrame, stored: DataFrame) -> DataFrame:
         """Bursts, each with whether a new edit ``touched`` it and the starts of the bursts it was ``stored_at``."""

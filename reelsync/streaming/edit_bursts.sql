@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, epoch_us(updated_at) - epoch_us(lag(updated_at) OVER (PARTITION BY entity, id ORDER BY updated_at)) AS gap_us
+    SELECT *, epoch_us(updated_at)
+              - epoch_us(lag(updated_at) OVER (PARTITION BY entity, id ORDER BY updated_at)) AS gap_us
     FROM (SELECT DISTINCT change_id, entity, id, updated_at FROM catalog_change WHERE updated_at IS NOT NULL)
 ),
 numbered AS (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelsync.functions.times import floor_time
 from reelsync.model import LONG, TEXT, TIME, record
 from reelsync.operators.keyed import touched_by, upsert
-from reelsync.sources.scratch import output_folder
+from reelsync.scratch import output_folder
 from reelsync.sources.tables import StoredTable
 from reelsync.streaming.runner import replay_log, run_to_end
 
@@ -26,9 +26,9 @@ class FeedProgress:
         self.deliveries = StoredTable(spark, f"{folder}/deliveries", DELIVERY)
         self.hours = StoredTable(spark, f"{folder}/hours", HOUR)
 
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
+    def apply(self, changes: DataFrame, label: str) -> None:
         hourly = changes.withColumn("hour_start", floor_time(F.col("committed_at"), timedelta(hours=1)))
-        arrived = self.deliveries.append(hourly, label=str(batch_id))
+        arrived = self.deliveries.append(hourly, label=label)
         recounted = (
             touched_by(self.deliveries.spanning(arrived, "hour_start"), arrived, HOUR_KEY)
             .distinct()

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelsync.model import TABLE_SCHEMAS
+from reelsync.scratch import scratch_scope
 from reelsync.session import configure
 from reelsync.sources.batches import BatchFolder
 from reelsync.sources.parquet import read_table, table_path
-from reelsync.sources.scratch import scratch_scope
 
 REPLAY_BATCHES = 3
 
-BatchJob = Callable[[DataFrame, int], None]
+# Takes a micro-batch and a label, which is the same when a batch is replayed and different for any other batch.
+BatchJob = Callable[[DataFrame, str], None]
 
 
 def watch_folder(spark: SparkSession, folder: str, log: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,8 +49,9 @@ def start(stream: DataFrame, job: BatchJob, work_dir: str, every_seconds: float
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(batch.sparkSession):
-            job(batch, batch_id)
+            job(batch, f"{stream_id}-{batch_id}")
 
     trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
     return stream.writeStream.foreachBatch(apply).trigger(**trigger).start(checkpointLocation=f"{work_dir}/checkpoint")

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.model import ENTITIES, LOG_SCHEMAS
-from reelsync.operators.changes import affected_indexes, rebuild_documents
+from reelsync.operators.cascade import affected_indexes, rebuild_documents
+from reelsync.operators.catalog import Catalog
+from reelsync.scratch import output_folder, stage
 from reelsync.session import concurrently
-from reelsync.sources.catalog import Catalog, read_catalog
 from reelsync.sources.indexes import IndexStore
-from reelsync.sources.scratch import output_folder, stage
+from reelsync.sources.parquet import read_catalog
 from reelsync.sources.tables import StoredTable
 from reelsync.streaming.runner import replay_log, run_to_end
 
@@ -27,9 +28,9 @@ class StreamingSync:
         self.indexes = indexes
         self.edits = StoredTable(spark, f"{state_dir}/edits", LOG_SCHEMAS["catalog_change"], ["entity", "id"])
 
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
+    def apply(self, changes: DataFrame, label: str) -> None:
         # Repeated and outdated deliveries drop out here. The label gives a replayed batch the same edits again.
-        fresh = self.edits.merge(changes.where(F.col("entity").isin(*ENTITIES)), "change_id", label=str(batch_id))
+        fresh = self.edits.merge(changes.where(F.col("entity").isin(*ENTITIES)), "change_id", label=label)
         feeds = [row.entity for row in fresh.select("entity").distinct().collect()]
         catalog = self.open_snapshot().edited(stage(self.edits.read()))
 

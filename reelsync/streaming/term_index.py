@@ -12,8 +12,8 @@ from reelsync.operators.analysis import FILM_TEXT_FIELDS
 from reelsync.operators.frames import having_key, union_all
 from reelsync.operators.keyed import newer_than
 from reelsync.plans.text.terms import latest_film_texts
+from reelsync.scratch import output_folder, stage
 from reelsync.sources.parquet import read_spread
-from reelsync.sources.scratch import output_folder, stage
 from reelsync.sources.tables import StoredTable
 from reelsync.streaming.runner import replay_log, run_to_end
 
@@ -35,7 +35,7 @@ class TermDictionary:
             stored = self.films.replace(_with_terms(films.withColumn("change_id", F.lit(None).cast(LONG))))
             self.dictionary.replace(_totals(_entries(stored, 1)))
 
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
+    def apply(self, changes: DataFrame, label: str) -> None:
         stored = self.films.read()
         edited = stage(_with_terms(newer_than(latest_film_texts(changes), stored, ["id"], "change_id")))
         shifts = _totals(union_all([_entries(edited, 1), _entries(having_key(stored, "id", edited), -1)]))
@@ -44,8 +44,8 @@ class TermDictionary:
         before = self.dictionary.read().select(*TERM_KEY, F.struct("doc_count", "occurrences").alias("before"))
         counts = {name: F.col(name) + or_zero(f"before.{name}") for name in ("doc_count", "occurrences")}
         after = stage(shifts.join(before, TERM_KEY, "left").withColumns(counts).drop("before"))
-        # The totals go first and under the batch's label: if the job stops in between, the replay does not shift them twice.
-        self.dictionary.upsert(after.where("doc_count > 0"), removed=after.where("doc_count = 0"), label=str(batch_id))
+        # The totals go first and under the label, so that a replay after a stop in between shifts them only once.
+        self.dictionary.upsert(after.where("doc_count > 0"), removed=after.where("doc_count = 0"), label=label)
         self.films.upsert(edited)
 
 
@@ -68,4 +68,6 @@ def _entries(films: DataFrame, sign: int) -> DataFrame:
 
 
 def _totals(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*TERM_KEY).agg(F.sum("doc_count").alias("doc_count"), F.sum("occurrences").alias("occurrences"))
+    return entries.groupBy(*TERM_KEY).agg(
+        F.sum("doc_count").alias("doc_count"), F.sum("occurrences").alias("occurrences")
+    )

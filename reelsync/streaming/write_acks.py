@@ -10,8 +10,8 @@ from reelsync.model import LONG, TEXT, TIME, record
 from reelsync.operators.frames import union_all
 from reelsync.operators.keyed import touched_by
 from reelsync.operators.replies import reply_items
+from reelsync.scratch import output_folder, stage
 from reelsync.session import concurrently
-from reelsync.sources.scratch import output_folder, stage
 from reelsync.sources.tables import StoredTable
 from reelsync.streaming.runner import replay_log, run_to_end
 
@@ -29,17 +29,20 @@ class WriteAcknowledgements:
         self.events = StoredTable(spark, f"{folder}/events", EVENT)
         self.states = StoredTable(spark, f"{folder}/write_states", WRITE_STATE, ["write_id"])
 
-    def apply(self, traffic: DataFrame, batch_id: int) -> None:
+    def apply(self, traffic: DataFrame, label: str) -> None:
         """Take a micro-batch of ``combined_traffic``."""
         is_write = F.col("write_id").isNotNull()
         items = reply_items(traffic.where(~is_write).select("batch_id", "received_at", "body"))
         answers = items.groupBy(*ITEM_KEY).agg(
-            F.count_if("failed").alias("failures"), F.min(F.when(~F.col("failed"), F.col("received_at"))).alias("acked_at")
+            F.count_if("failed").alias("failures"),
+            F.min(F.when(~F.col("failed"), F.col("received_at"))).alias("acked_at"),
         )
-        arrived = self.events.append(union_all([traffic.where(is_write), answers]), label=str(batch_id))
+        arrived = self.events.append(union_all([traffic.where(is_write), answers]), label=label)
 
         touched = touched_by(self.events.spanning(arrived, "batch_id"), arrived, ITEM_KEY)
-        totals = touched.groupBy(*ITEM_KEY).agg(or_zero(F.sum("failures")).alias("failures"), F.min("acked_at").alias("acked_at"))
+        totals = touched.groupBy(*ITEM_KEY).agg(
+            or_zero(F.sum("failures")).alias("failures"), F.min("acked_at").alias("acked_at")
+        )
         states = touched.where(is_write).drop("failures", "acked_at").join(stage(totals), ITEM_KEY)
         self.states.upsert(states.withColumn("wait_us", F.unix_micros("acked_at") - F.unix_micros("sent_at")))
 

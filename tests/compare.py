@@ -84,7 +84,9 @@ def assert_rows(frame: DataFrame, expected: Iterable[Mapping[str, Any] | tuple])
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [value.astimezone(UTC) if isinstance(value, datetime) else value for value in row if not isinstance(value, float)]
+    exact = [
+        value.astimezone(UTC) if isinstance(value, datetime) else value for value in row if not isinstance(value, float)
+    ]
     return repr(exact), [value for value in row if isinstance(value, float)]
 
 

@@ -4,18 +4,25 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from reelsync.session import build_session
+from reelsync.sources.parquet import table_path
 from tests.odd_catalog import odd_tables, small_catalog, write_tables
 
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    # The optimizing JIT compiler costs many tiny jobs more than it gains. Turkish exposes locale-bound casing.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Duser.language=tr",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    # The tests run many tiny jobs, on which the optimizing JIT compiler costs more than it gains.
-    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = build_session("local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
@@ -66,7 +73,10 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
 
 
-@pytest.fixture(scope="session", params=["odd", "sample"])
-def data_dir(request: pytest.FixtureRequest) -> str:
-    """Both the hand-built odd catalog and the sample tables."""
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="session")
+def data_dir(tmp_path_factory: pytest.TempPathFactory, sample_dir: str) -> str:
+    """The sample tables with all the odd rows added."""
+    tables = odd_tables()
+    for name, rows in tables.items():
+        rows += [tuple(row.values()) for row in pq.read_table(table_path(sample_dir, name)).to_pylist()]
+    return write_tables(tmp_path_factory.mktemp("mixed"), tables)

@@ -27,7 +27,8 @@ class RecordingTransport:
     refusals: dict[str, int] = field(default_factory=dict)
 
     def __call__(self, request: Request, timeout: float) -> tuple[int, bytes]:
-        assert request.full_url.endswith(".invalid/_bulk") and request.get_header("Content-type") == "application/x-ndjson"
+        assert request.full_url.endswith(".invalid/_bulk")
+        assert request.get_header("Content-type") == "application/x-ndjson"
         if self.outages:
             outage = self.outages.pop(0)
             if isinstance(outage, Exception):

@@ -66,7 +66,7 @@ ODD_ERRORS = [
     *(None, False, True, 0, 0.0, 1, "", "0", "false", "{}", "mapper said no", {}, [], [1]),
     {"type": "strict_mapping", "reason": "unknown field", "caused_by": {"type": "inner", "reason": "inner"}},
     {"caused_by": {"type": "inner"}},
-    {"type": 5, "reason": ["x"]},
+    {"type": 5, "reason": [{"a": 1}, {"A": "x"}]},
 ]
 
 
@@ -117,7 +117,9 @@ def small_catalog() -> Tables:
             ("g2", "Action, Adventure", None, at("2024-12-02")),
             ("g3", "Комедия", "тайна дома", at("2024-12-03")),
         ],
-        "role_type": [("r1", "actor"), ("r2", "writer"), ("r3", "director"), ("r4", None), ("r5", " Actor "), ("r6", "a, b")],
+        "role_type": [
+            ("r1", "actor"), ("r2", "writer"), ("r3", "director"), ("r4", None), ("r5", " Actor "), ("r6", "a, b")
+        ],
         "film_actor": _pairs("f1:p1 f2:p2 f2:p4 f3:p3 f3:p4 f5:p4 f4:p9 f9:p2"),
         "film_writer": _pairs("f1:p1 f2:p1 f2:p1"),
         "film_director": _pairs("f1:p4 f2:p4"),
@@ -133,7 +135,14 @@ def odd_tables(seed: int = 7) -> Tables:
     tables["film"] += [
         ("", None, "night after night after night", None, "", at("1969-12-31 23:59:59.5")),
         ("F,1", " the EDGE-of a city", "edge near the city; city of the edge", Decimal("7.9"), "the", at("1970-01-01")),
-        ("🎬", "🎬", "rock'n'roll don’t ''x'' a_b cafe\N{COMBINING ACUTE ACCENT} 𝐀𝐁𝐂", Decimal("7.9"), "movie", at("2024-07-01")),
+        (
+            "🎬",
+            "🎬",
+            "rock'n'roll don’t ''x'' a_b cafe\N{COMBINING ACUTE ACCENT} 𝐀𝐁𝐂",
+            Decimal("7.9"),
+            "movie",
+            at("2024-07-01"),
+        ),
         ("ｚ", "ｚ", "secert silnt islandd rivor тайна дорго " + "y" * 400, None, "movie", at("2024-07-02")),
         ("shared", "Commas", "the of and и", Decimal("6.0"), "movie", at("2024-12-24")),
     ]
@@ -143,7 +152,9 @@ def odd_tables(seed: int = 7) -> Tables:
         ("nameless", None, "Performer", None, at("2024-12-05")),
         ("shared", " ann ", "LEE " + " ".join(WORDS), None, at("2023-01-01")),
     ]
-    tables["genre"] += [("shared", None, "the", at("2024-12-09")), ("g4", "", "", None), ("g5", "drama ", "island", None)]
+    tables["genre"] += [
+        ("shared", None, "the", at("2024-12-09")), ("g4", "", "", None), ("g5", "drama ", "island", None)
+    ]
 
     times = [None, *(at("2024-06-25") + timedelta(days=9 * step, microseconds=step) for step in range(21))]
     times += [at("2024-12-01")] * 8
@@ -155,7 +166,9 @@ def odd_tables(seed: int = 7) -> Tables:
         first, last = dice.choice(["Ann", "Bob", "Will", "Иван", None]), dice.choice(["Lee", "Rivers", "Storm", "Ann"])
         tables["person"].append((f"person{number}", first, last, None, dice.choice(times)))
 
-    films, persons, genres, roles = ([row[0] for row in tables[name]] for name in ("film", "person", "genre", "role_type"))
+    films, persons, genres, roles = (
+        [row[0] for row in tables[name]] for name in ("film", "person", "genre", "role_type")
+    )
     films, persons = [*films[5:], "new film"], [*persons[5:], "new person", *["unknown"] * 20, *persons[20:26] * 6]
     for name, count, left, right in [
         ("film_actor", 380, films, persons),
@@ -198,7 +211,9 @@ def _changes(dice: random.Random, ids: dict[str, list[str]]) -> list[tuple]:
     for change_id in range(10, 2400, 11):
         entity = dice.choice(["filmwork"] * 12 + ["person"] * 7 + ["genre"])
         values = {
-            "filmwork": {"title": dice.choice([None, "", "Night", "night"]), "description": dice.choice([None, _words(dice, 6)])},
+            "filmwork": {
+                "title": dice.choice([None, "", "Night", "night"]), "description": dice.choice([None, _words(dice, 6)])
+            },
             "person": {"first_name": dice.choice([None, "Ann", "Bob"]), "last_name": dice.choice(["Lee", "River"])},
             "genre": {"title": dice.choice([None, "Drama"])},
         }[entity]
@@ -213,19 +228,29 @@ def _writes(dice: random.Random) -> list[tuple]:
     ann, ivan = {"id": "p1", "name": "Ann Lee"}, {"name": "Иван Петров", "id": "p4", "age": 44}
     current = {
         ("filmwork", "f1"): {"id": "f1", "rating": 8.10, "actors": [ann], "writers": [ann, ann], "directors": [ivan]},
-        ("filmwork", "f2"): {"rating": 6, "actors": [ivan, {"id": "p2", "name": "Bob Ray, Jr."}], "genres": [{"id": "g9"}]},
-        ("filmwork", "f3"): {"actors": [{"id": "p3"}, ivan], "writers": None, "directors": [], "genres": [{"id": "p1"}]},
+        ("filmwork", "f2"): {
+            "rating": 6, "actors": [ivan, {"id": "p2", "name": "Bob Ray, Jr."}], "genres": [{"id": "g9"}]
+        },
+        ("filmwork", "f3"): {
+            "actors": [{"id": "p3"}, ivan], "writers": None, "directors": [], "genres": [{"id": "p1"}]
+        },
         ("filmwork", "f4"): {"rating": "0.0", "title": "", "type": [], "actors": [None], "writers": {"id": "p1"}},
-        ("filmwork", "f5"): {"rating": 1e1, "actors": [{"id": "p3", "name": 5}, {"id": "p4", "name": "Old"}, ivan, {"id": 4}]},
+        ("filmwork", "f5"): {
+            "rating": 1e1, "actors": [{"id": "p3", "name": 5}, {"id": "p4", "name": "Old"}, ivan, {"id": 4}]
+        },
         ("filmwork", "gone"): {"actors": [ann], "genres_names": "Drama"},
-        ("person", "p1"): {"id": "p1", "roles": ["writer", "actor"], "film_ids": ["f2", "f1"], "birth_day": "1970-01-02"},
+        ("person", "p1"): {
+            "id": "p1", "roles": ["writer", "actor"], "film_ids": ["f2", "f1"], "birth_day": "1970-01-02"
+        },
         ("person", "p3"): {"roles": ["actor"], "film_ids": "f3"},
         ("person", "p4"): {"full_name": ["Иван Петров"], "film_ids": ["f1", "f1", "f4", None, 5, ["f2"], "film3"]},
         ("genre", "g1"): {"id": "g1", "name": "Drama", "description": "Secret storms, secret rivers"},
         ("genre", "f1"): {},
     }
     documents = [(index, f"film{number}", body) for number, (index, body) in enumerate(ODD_BODIES)]
-    documents += [(index, dice.choice(["f1", "f1", "p1", "gone"]), body) for index, body in dice.choices(ODD_BODIES, k=50)]
+    documents += [
+        (index, dice.choice(["f1", "f1", "p1", "gone"]), body) for index, body in dice.choices(ODD_BODIES, k=50)
+    ]
     documents += [("genre", "g2", body) for body in dice.choices([None, "{}", '{"name": "x"}', "no body"], k=30)]
     documents += [(*key, json.dumps(body, ensure_ascii=dice.random() < 0.5)) for key, body in current.items()]
     days = [1, 10, 15, 16, 20, 23, 24, 28]
@@ -236,13 +261,21 @@ def _writes(dice: random.Random) -> list[tuple]:
 
 
 def _replies(dice: random.Random, writes: list[tuple]) -> list[tuple]:
-    unreadable = [None, "", "<html>Bad gateway</html>", '{"items": [{"ind', '{"items": {}}', '{"items": "[]"}', '{"items": []} x']
-    odd_items = [None, 5, [], {"index": None}, {"create": {"error": "x"}}, {"index": {"_id": 7, "status": "429", "error": "x"}}]
+    unreadable = [
+        None, "", "<html>Bad gateway</html>", '{"items": [{"ind', '{"items": {}}', '{"items": "[]"}', '{"items": []} x'
+    ]
+    odd_items = [
+        None, 5, [], {"index": None}, {"create": {"error": "x"}}, {"index": {"_id": 7, "status": "429", "error": "x"}}
+    ]
     rows = []
     for reply_id in range(120):
         batch_id = dice.randint(2, writes[-1][1] + 2)
         items = [
-            {"index": {"_index": index, "_id": doc_id, "status": dice.choice([200, 400, 429, 500, None]), "error": error}}
+            {
+                "index": {
+                    "_index": index, "_id": doc_id, "status": dice.choice([200, 400, 429, 500, None]), "error": error
+                }
+            }
             for _, batch, index, doc_id, _, _ in writes
             for error in [dice.choice([None] * 30 + ODD_ERRORS)]
             if batch == batch_id and dice.random() < 0.95
@@ -251,4 +284,4 @@ def _replies(dice: random.Random, writes: list[tuple]) -> list[tuple]:
         body = dice.choice(unreadable) if dice.random() < 0.4 else json.dumps({"errors": False, "items": items})
         received_at = at("2024-12-15") + timedelta(hours=dice.randint(0, 80))
         rows.append((2 * reply_id, batch_id, received_at, dice.choice([None, 503, 500, 499, 200]), body))
-    return rows + [(500 + number, 3, at("2024-12-31"), None, None) for number in range(3)]
+    return rows + [(500 + number, 3, at("2025-02-01"), None, None) for number in range(3)]

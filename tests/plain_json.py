@@ -65,5 +65,7 @@ def _problems(document: dict, allowed: list[str], prefix: str = ""):
 
 def _takes(name: str, value) -> bool:
     if name == "rating":
-        return is_number(value) or (isinstance(value, str) and bool(re.fullmatch(r"-?(0|[1-9]\d*)(\.\d+)?([eE][-+]?\d+)?", value)))
+        return is_number(value) or (
+            isinstance(value, str) and bool(re.fullmatch(r"-?(0|[1-9]\d*)(\.\d+)?([eE][-+]?\d+)?", value))
+        )
     return name not in MEMBER_PATHS and not isinstance(value, list | dict)

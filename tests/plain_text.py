@@ -22,7 +22,11 @@ def tokenize(text: str | None) -> list[str]:
 
 def analyze(text: str | None) -> list[tuple[int, str]]:
     """The text's ``(position, term)`` pairs."""
-    english = [(place, without_possessive(porter(token))) for place, token in enumerate(tokenize(text)) if token not in ENGLISH_STOP_WORDS]
+    english = [
+        (place, without_possessive(porter(token)))
+        for place, token in enumerate(tokenize(text))
+        if token not in ENGLISH_STOP_WORDS
+    ]
     return [(place, russian(token)) for place, token in english if token not in RUSSIAN_STOP_WORDS]
 
 
@@ -37,6 +41,22 @@ def positions_by_term(pairs) -> dict[str, list[int]]:
     return dict(positions)
 
 
+def film_postings(films):
+    return {
+        (film["id"], field, term): places
+        for film in films
+        for field in ("title", "description")
+        for term, places in positions_by_term(analyze(film[field])).items()
+    }
+
+
+def dictionary_of(films):
+    frequencies = defaultdict(list)
+    for (_, field, term), places in film_postings(films).items():
+        frequencies[field, term].append(len(places))
+    return [(*key, len(counts), sum(counts)) for key, counts in frequencies.items()]
+
+
 def stem(token: str) -> str:
     return russian(without_possessive(porter(token)))
 

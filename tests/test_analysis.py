@@ -40,10 +40,16 @@ RUSSIAN_STEMS = """
 
 
 def apply(spark, function, words):
-    return dict(tuples_of(frame_of(spark, [(word,) for word in words], "word string").select("word", function(F.col("word")))))
+    return dict(
+        tuples_of(frame_of(spark, [(word,) for word in words], "word string").select("word", function(F.col("word"))))
+    )
 
 
-@pytest.mark.parametrize(("stemmer", "examples"), [(stemmers.stem_english, ENGLISH_STEMS), (stemmers.stem_russian, RUSSIAN_STEMS)], ids=["english", "russian"])
+@pytest.mark.parametrize(
+    ("stemmer", "examples"),
+    [(stemmers.stem_english, ENGLISH_STEMS), (stemmers.stem_russian, RUSSIAN_STEMS)],
+    ids=["english", "russian"],
+)
 def test_published_examples(stemmer, examples):
     expected = dict(pair.split(":") for pair in examples.split())
     assert {word: stemmer(word) for word in expected} == expected
@@ -62,7 +68,8 @@ def test_english_stemmer_agrees_with_a_pattern_based_one():
 
 def test_russian_stemmer_agrees_with_a_pattern_based_one():
     dice = random.Random(2)
-    names = "GERUND GERUND_AFTER_A ADJECTIVE PARTICIPLE PARTICIPLE_AFTER_A REFLEXIVE VERB VERB_AFTER_A NOUN SUPERLATIVE DERIVATIONAL"
+    names = "GERUND GERUND_AFTER_A ADJECTIVE PARTICIPLE PARTICIPLE_AFTER_A REFLEXIVE"
+    names += " VERB VERB_AFTER_A NOUN SUPERLATIVE DERIVATIONAL"
     classes = [getattr(stemmers, name).split() for name in names.split()] + [["н", "нн", "ь", "а", "я", "и", "ё"]]
     words = set()
     for _ in range(80_000):
@@ -111,7 +118,10 @@ def test_terms_keep_the_positions_of_their_tokens(spark, text, terms):
     ("text", "terms"),
     [
         ("The 2 QUICK Brown-Foxes", [(1, "2", 4, 5), (2, "quick", 6, 11), (3, "brown", 12, 17), (4, "fox", 18, 23)]),
-        ("3.14, 1,000 U.S.A. x.1", [(0, "3.14", 0, 4), (1, "1,000", 6, 11), (2, "u.s.a", 12, 17), (3, "x", 19, 20), (4, "1", 21, 22)]),
+        (
+            "3.14, 1,000 U.S.A. x.1",
+            [(0, "3.14", 0, 4), (1, "1,000", 6, 11), (2, "u.s.a", 12, 17), (3, "x", 19, 20), (4, "1", 21, 22)],
+        ),
         ("can't 'go' ___ _x_", [(0, "can't", 0, 5), (1, "go", 7, 9), (2, "_x_", 15, 18)]),
         ("🎬 cafe\N{COMBINING ACUTE ACCENT}", [(0, "🎬", 0, 2), (1, "cafe\N{COMBINING ACUTE ACCENT}", 3, 8)]),
         ("👩\N{ZERO WIDTH JOINER}🚀🇫🇷", [(0, "👩\N{ZERO WIDTH JOINER}🚀", 0, 5), (1, "🇫🇷", 5, 9)]),

@@ -57,7 +57,9 @@ def test_jobs_are_listed_with_what_they_do(capsys):
 
 def test_the_example_settings_load_and_keep_secrets_out_of_logs(monkeypatch):
     # These credentials are made up for the test.
-    environment = {"CATALOG_JDBC_URL": "jdbc:none", "CATALOG_USER": "reader", "CATALOG_PASSWORD": "made-up", "SEARCH_URL": "x"}
+    environment = {
+        "CATALOG_JDBC_URL": "jdbc:none", "CATALOG_USER": "reader", "CATALOG_PASSWORD": "made-up", "SEARCH_URL": "x"
+    }
     for name, value in environment.items():
         monkeypatch.setenv(name, value)
     settings = load_settings(Path(__file__).parent.parent / "settings.example.toml")

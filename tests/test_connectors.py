@@ -14,7 +14,8 @@ import pytest
 from pyspark.errors import PythonException
 
 from reelsync.model import CATALOG_SCHEMAS, FILM, INDEXES, PERSON
-from reelsync.operators.changes import Cursor, is_pending, rebuild_documents
+from reelsync.operators.cascade import rebuild_documents
+from reelsync.operators.changes import Cursor, is_pending
 from reelsync.plans.catalog.extract import extract_changes
 from reelsync.plans.loading.bulk import bulk_export, deliver_catalog, import_bulk_files
 from reelsync.plans.sync.runner import Sync
@@ -22,9 +23,8 @@ from reelsync.retry import Backoff
 from reelsync.settings import SyncSettings
 from reelsync.sources import search_server
 from reelsync.sources.bulk_files import TruncatedBulkFile, newest_export, read_bulk_files, write_bulk_files
-from reelsync.sources.catalog import read_catalog
 from reelsync.sources.database import Database
-from reelsync.sources.parquet import read_table
+from reelsync.sources.parquet import read_catalog, read_table
 from reelsync.sources.search_server import SearchServer, deliver
 from tests.compare import assert_rows, frame_of, plan_of, sql_rows, tuples_of
 from tests.fakes import RecordingTransport, failing_on
@@ -113,7 +113,10 @@ def test_delivery_outlasts_outages_and_reports_each_document(spark, small_dir, t
     server = server_with(transport, documents_per_request=4, bytes_per_request=700)
     outcomes = deliver_catalog(read_catalog(spark, small_dir), server)
 
-    expected = {(row["index_name"], row["id"]): json.loads(row["document"]) for row in sql_rows(small_dir, "FROM {{json_documents}}")}
+    expected = {
+        (row["index_name"], row["id"]): json.loads(row["document"])
+        for row in sql_rows(small_dir, "FROM {{json_documents}}")
+    }
     assert transport.documents() == expected
     unusual = {"f2": ("rejected", 400, "not today"), "p1": ("undelivered", 429, "not today")}
     assert_rows(outcomes.drop("attempts"), [(*key, *unusual.get(key[1], ("indexed", 201, None))) for key in expected])
@@ -124,13 +127,17 @@ def test_delivery_outlasts_outages_and_reports_each_document(spark, small_dir, t
 
 
 def test_documents_without_an_answer_are_undelivered(spark, tmp_path):
-    outcomes = deliver(frame_of(spark, [("genre", "g1", "{}")], DOCUMENT), server_with(RecordingTransport(tmp_path, [200])))
+    outcomes = deliver(
+        frame_of(spark, [("genre", "g1", "{}")], DOCUMENT), server_with(RecordingTransport(tmp_path, [200]))
+    )
     assert_rows(outcomes.select("id", "outcome"), [("g1", "undelivered")])
 
 
 def test_a_lasting_outage_fails_the_delivery(spark, tmp_path):
     with pytest.raises(PythonException, match="answered 502"):
-        deliver(frame_of(spark, [("genre", "g1", "{}")], DOCUMENT), server_with(RecordingTransport(tmp_path, [502] * 4)))
+        deliver(
+            frame_of(spark, [("genre", "g1", "{}")], DOCUMENT), server_with(RecordingTransport(tmp_path, [502] * 4))
+        )
 
 
 def test_a_refusal_is_a_reply_and_a_broken_reply_is_a_lost_connection(monkeypatch):

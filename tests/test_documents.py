@@ -17,7 +17,9 @@ from reelsync.sources.indexes import IndexStore
 from tests.compare import assert_rows, rows_of, sql_rows, stored, tuples_of
 from tests.odd_catalog import small_catalog, write_tables
 
-ANN, BOB, IVAN = {"id": "p1", "name": "Ann Lee"}, {"id": "p2", "name": "Bob Ray, Jr."}, {"id": "p4", "name": "Иван Петров"}
+ANN = {"id": "p1", "name": "Ann Lee"}
+BOB = {"id": "p2", "name": "Bob Ray, Jr."}
+IVAN = {"id": "p4", "name": "Иван Петров"}
 
 
 def test_film_members_keep_commas_repeats_and_null_names(spark, small_dir):
@@ -69,7 +71,11 @@ def test_a_rebuild_drops_deleted_films_and_spares_open_readers(spark, small_dir,
 
 @pytest.mark.parametrize(
     ("field", "value"),
-    [("slug", "title"), ("rating", "title"), ("actors", "transform(actors, actor -> struct(actor.id, actor.name, 3 AS age))")],
+    [
+        ("slug", "title"),
+        ("rating", "title"),
+        ("actors", "transform(actors, actor -> struct(actor.id, actor.name, 3 AS age))"),
+    ],
 )
 def test_documents_off_the_schema_are_refused(spark, small_dir, tmp_path, field, value):
     with pytest.raises(SchemaError, match=field):
@@ -81,7 +87,10 @@ def test_unindexable_documents_are_set_aside(spark, small_dir, tmp_path):
     indexes = IndexStore(spark, str(tmp_path))
     written = indexes.upsert(FILM, film_documents(spark, small_dir).withColumns(spoiled))
     assert (written.loaded, written.rejected, indexes.read(FILM).count()) == (3, 2, 3)
-    assert_rows(indexes.rejects.read().select("id", "reason"), [(None, "id is missing"), ("f2", "rating is not a finite number")])
+    assert_rows(
+        indexes.rejects.read().select("id", "reason"),
+        [(None, "id is missing"), ("f2", "rating is not a finite number")],
+    )
 
 
 def test_extract_copies_row_for_row_and_reports_empty_tables(spark, tmp_path):
@@ -97,7 +106,9 @@ def test_extract_copies_row_for_row_and_reports_empty_tables(spark, tmp_path):
 def test_a_changed_source_schema_stops_the_job_before_it_writes(spark, tmp_path, job, problem):
     source = write_tables(tmp_path / "source", small_catalog())
     films = pq.read_table(f"{source}/film.parquet").drop_columns("rating")
-    pq.write_table(films if problem == "missing" else films.append_column("rating", pa.array("abcde")), f"{source}/film.parquet")
+    pq.write_table(
+        films if problem == "missing" else films.append_column("rating", pa.array("abcde")), f"{source}/film.parquet"
+    )
     with pytest.raises(SchemaError, match=f"film.rating .* {problem}"):
         job(spark, source, str(tmp_path / "output"))
     assert not (tmp_path / "output").exists()

@@ -14,17 +14,18 @@ import pytest
 from reelsync.plans.models.genres import genre_suggestion
 from reelsync.plans.models.ratings import rating_estimate
 from reelsync.plans.monitoring import estimates
-from tests.compare import rows_of, sql_rows, stored, tuples_of
+from tests.compare import assert_rows, rows_of, sql_rows, stored, tuples_of
 from tests.odd_catalog import at, change, odd_tables, write_tables
 
 
-@pytest.fixture(scope="module", params=["odd", "sample", "crowded"])
+@pytest.fixture(scope="module", params=["data", "crowded"])
 def log_dir(request, tmp_path_factory):
     """Also an edit log with more ids than any sketch can hold exactly."""
     if request.param != "crowded":
         return request.getfixturevalue(f"{request.param}_dir")
     dice = random.Random(5)
-    ids = [f"row{number}" for number in range(90_000)] + [f"hot{count}" for count in range(80, 260, 3) for _ in range(count)]
+    ids = [f"row{number}" for number in range(90_000)]
+    ids += [f"hot{count}" for count in range(80, 260, 3) for _ in range(count)]
     dice.shuffle(ids)
     rows = []
     for change_id, row_id in enumerate(ids):
@@ -49,8 +50,8 @@ def test_changed_ids_are_within_five_percent(spark, log_dir):
 
 def test_commit_lags_are_actual_lags_near_their_rank(spark, log_dir):
     lags = defaultdict(list)
-    lag_sql = "SELECT DISTINCT change_id, entity, epoch_us(committed_at) - epoch_us(updated_at) AS lag FROM catalog_change"
-    for row in sql_rows(log_dir, f"{lag_sql} WHERE updated_at IS NOT NULL ORDER BY lag"):
+    lag_sql = "SELECT DISTINCT change_id, entity, epoch_us(committed_at) - epoch_us(updated_at) AS lag"
+    for row in sql_rows(log_dir, f"{lag_sql} FROM catalog_change WHERE updated_at IS NOT NULL ORDER BY lag"):
         lags[row["entity"]].append(row["lag"])
     rows = tuples_of(estimates.approx_commit_lag(spark, log_dir))
     assert sorted(row[:2] for row in rows) == [(entity, rank) for entity in sorted(lags) for rank in (50, 90, 95, 99)]
@@ -76,7 +77,10 @@ def is_held_out(film_id):
 
 
 def test_genre_model_beats_the_commonest_genre(spark, large_sample_dir, tmp_path):
-    genres = {film["id"]: {genre["id"] for genre in film["genres"]} for film in sql_rows(large_sample_dir, "FROM {{genres_per_film}}")}
+    genres = {
+        film["id"]: {genre["id"] for genre in film["genres"]}
+        for film in sql_rows(large_sample_dir, "FROM {{genres_per_film}}")
+    }
     rows = rows_of(genre_suggestion(spark, large_sample_dir, str(tmp_path)))
     splits = {film: "holdout" if own else "unlabeled" for film, own in genres.items() if not own or is_held_out(film)}
     assert sorted((row["film_id"], row["split"]) for row in rows) == sorted(splits.items())
@@ -87,7 +91,7 @@ def test_genre_model_beats_the_commonest_genre(spark, large_sample_dir, tmp_path
     hit_rate = sum(row["genre_id"] in genres[row["film_id"]] for row in holdout) / len(holdout)
     baseline = sum(trained.most_common(1)[0][0] in genres[row["film_id"]] for row in holdout) / len(holdout)
     assert hit_rate >= baseline + 0.3
-    assert tuples_of(stored(spark, tmp_path / "genre_model/scores"))[0] == pytest.approx((len(holdout), hit_rate, baseline))
+    assert_rows(stored(spark, tmp_path / "genre_model/scores"), [(len(holdout), hit_rate, baseline)])
 
 
 def test_rating_model_beats_the_mean(spark, large_sample_dir, tmp_path):
@@ -102,7 +106,8 @@ def test_rating_model_beats_the_mean(spark, large_sample_dir, tmp_path):
     error = math.sqrt(sum((rating - estimate) ** 2 for rating, estimate in holdout) / len(holdout))
     baseline = math.sqrt(sum((rating - sum(training) / len(training)) ** 2 for rating, _ in holdout) / len(holdout))
     assert error <= 0.75 * baseline
-    assert tuples_of(stored(spark, tmp_path / "rating_model/scores"))[0] == pytest.approx((len(holdout), error, baseline))
+    [scores] = tuples_of(stored(spark, tmp_path / "rating_model/scores"))
+    assert scores == pytest.approx((len(holdout), error, baseline))
 
 
 @pytest.mark.parametrize("job", [genre_suggestion, rating_estimate])
@@ -111,9 +116,14 @@ def test_models_depend_neither_on_holdout_labels_nor_on_row_order(spark, odd_dir
     tables = {name: rows[::-1] for name, rows in odd_tables().items()}
     genres = {genre[0] for genre in tables["genre"]}
     if job is genre_suggestion:
-        tables["film_genre"] = [(film, "g3" if is_held_out(film) and genre in genres else genre) for film, genre in tables["film_genre"]]
+        tables["film_genre"] = [
+            (film, "g3" if is_held_out(film) and genre in genres else genre) for film, genre in tables["film_genre"]
+        ]
     else:
-        tables["film"] = [(*row[:3], Decimal(1), *row[4:]) if is_held_out(row[0]) and row[3] is not None else row for row in tables["film"]]
+        tables["film"] = [
+            (*row[:3], Decimal(1), *row[4:]) if is_held_out(row[0]) and row[3] is not None else row
+            for row in tables["film"]
+        ]
     request.getfixturevalue("as_on_a_cluster")
     assert tuples_of(job(spark, write_tables(tmp_path, tables)).drop("rating")) == expected
 
@@ -121,5 +131,7 @@ def test_models_depend_neither_on_holdout_labels_nor_on_row_order(spark, odd_dir
 def test_models_give_nulls_if_nothing_trains(spark, tmp_path):
     films = [("a0", "Held out", None, Decimal(5), None, None), ("b7", None, None, None, None, None)]
     data_dir = write_tables(tmp_path, {"film": films, "genre": [("g", None, None, None)], "film_genre": [("a0", "g")]})
-    assert tuples_of(genre_suggestion(spark, data_dir)) == [("a0", "holdout", None, None), ("b7", "unlabeled", None, None)]
+    assert tuples_of(genre_suggestion(spark, data_dir)) == [
+        ("a0", "holdout", None, None), ("b7", "unlabeled", None, None)
+    ]
     assert tuples_of(rating_estimate(spark, data_dir)) == [("a0", "holdout", 5, None), ("b7", "unrated", None, None)]

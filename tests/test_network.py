@@ -22,7 +22,10 @@ def neighbours_of(edges):
 
 
 def credit_edges(data_dir):
-    return [(("filmwork", edge["film_id"]), ("person", edge["person_id"])) for edge in sql_rows(data_dir, "FROM {{credit_edges}}")]
+    return [
+        (("filmwork", edge["film_id"]), ("person", edge["person_id"]))
+        for edge in sql_rows(data_dir, "FROM {{credit_edges}}")
+    ]
 
 
 def components_of(nodes, edges):
@@ -86,7 +89,9 @@ def test_overlaps_are_exact_with_hubs_copies_and_a_huge_set(spark, crowd_size):
 
     expected = []
     for item, own in sets.items():
-        related = sorted((-len(own & held), other) for other, held in sets.items() if other != item and len(own & held) > 1)
+        related = sorted(
+            (-len(own & held), other) for other, held in sets.items() if other != item and len(own & held) > 1
+        )
         expected += [(item, other, -shared, rank) for rank, (shared, other) in enumerate(related[:5], 1)]
     rows = [(item, element) for item, held in sets.items() for element in held]
     assert_rows(most_overlapping(frame_of(spark, rows, "item long, element long"), 5, crowd_size), expected)

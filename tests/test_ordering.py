@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelsync.functions.times import floor_time, format_time, parse_time, utc_date
 from reelsync.operators import ordering
-from reelsync.plans.audits.missed_changes import skipped_at_page_ends
+from reelsync.plans.audits.page_ties import skipped_at_page_ends
 from tests.compare import assert_rows, frame_of, rows_of
 from tests.odd_catalog import at
 
@@ -22,7 +22,9 @@ pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 def rows(spark):
     dice = random.Random(8)
     groups = ["hot"] * 12 + [None] * 6 + [f"key{number}" for number in range(12)]
-    values = [(dice.choice(groups), place, dice.choice([None, None, dice.randrange(place + 1)])) for place in range(600)]
+    values = [
+        (dice.choice(groups), place, dice.choice([None, None, dice.randrange(place + 1)])) for place in range(600)
+    ]
     return frame_of(spark, dice.sample(values, len(values)), "key string, place long, value long")
 
 
@@ -48,7 +50,10 @@ def test_preceding_aggregates_equal_a_plain_window(rows, group, running):
 def test_skipped_rows_equal_those_of_a_page_by_page_loader(spark):
     dice = random.Random(9)
     minutes = [*range(400), *[77] * 150]
-    stamps = [(dice.choice("ab"), f"row{number}", at("2024-01-01") + timedelta(minutes=dice.choice(minutes))) for number in range(1500)]
+    stamps = [
+        (dice.choice("ab"), f"row{number}", at("2024-01-01") + timedelta(minutes=dice.choice(minutes)))
+        for number in range(1500)
+    ]
     expected = []
     for entity in "ab":
         pending, page_no = sorted((time, row_id) for name, row_id, time in stamps if name == entity), 0
@@ -68,6 +73,8 @@ def test_times_do_not_depend_on_the_session_zone(spark, set_conf, zone):
     instant = parse_time(F.col("text"))
     times = frame_of(spark, [(text,) for text in texts], "text string")
     assert_rows(
-        times.select(instant.alias("instant"), format_time(instant), utc_date(instant), floor_time(instant, timedelta(hours=1))),
+        times.select(
+            instant.alias("instant"), format_time(instant), utc_date(instant), floor_time(instant, timedelta(hours=1))
+        ),
         [(at(text), text, at(text).date(), at(text[:13])) for text in texts],
     )

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import json
+import random
 from collections import defaultdict
 
 from reelsync.model import INDEXES
+from reelsync.operators.validation import with_verdicts
 from reelsync.plans.audits.stored_documents import index_drift_audit
 from reelsync.plans.loading import delivery, raw_documents, upkeep
 from reelsync.plans.loading.raw_documents import DOCUMENT_KEY, REJECTED_WRITE, DocumentLoader
 from reelsync.sources.tables import StoredTable
 from reelsync.streaming.document_load import streaming_document_load
-from tests.compare import assert_rows, files_under, sql_rows, stored, tuples_of
+from tests.compare import assert_rows, files_under, frame_of, sql_rows, stored, tuples_of
 from tests.plain_json import is_number, load_all, parse_object, verdict_of
 
 
 def judged_writes(data_dir):
-    return [write | dict(zip(("verdict", "fields"), verdict_of(write), strict=True)) for write in sql_rows(data_dir, "FROM index_write")]
+    return [
+        write | dict(zip(("verdict", "fields"), verdict_of(write), strict=True))
+        for write in sql_rows(data_dir, "FROM index_write")
+    ]
 
 
 def test_every_write_is_accepted_or_quarantined(spark, data_dir, tmp_path):
@@ -26,6 +32,36 @@ def test_every_write_is_accepted_or_quarantined(spark, data_dir, tmp_path):
     assert_rows(quarantine.read(), [write for write in writes if write["verdict"] != "accepted"])
 
 
+def random_value(dice, depth):
+    scalars = [None, True, 0, -1.5, 10**40, 1e-300, "", "7", "1e5", "x", "{}", "Я🎬"]
+    shape = dice.choice(["scalar", "scalar", "array", "object"]) if depth else "scalar"
+    if shape == "array":
+        return [random_value(dice, depth - 1) for _ in range(dice.randrange(4))]
+    if shape == "object":
+        return random_object(dice, ["id", "name"] * 6 + ["ID", "", "a.b"], depth - 1)
+    return dice.choice(scalars)
+
+
+def random_object(dice, names, depth):
+    return {name: random_value(dice, depth) for name in dice.choices(names, k=dice.randrange(3))}
+
+
+def test_verdicts_on_generated_bodies(spark):
+    # These bodies, and the damage done to some of them, are made up for the test.
+    dice = random.Random(10)
+    names = ["id", "rating", "rating", "title", "actors", "actors", "genres", "roles", "name"]
+    bodies = [json.dumps(random_object(dice, names, 3)) for _ in range(6000)]
+    for body in bodies[:2000]:
+        cut = dice.randrange(len(body) + 1)
+        bodies.append(body[:cut] + dice.choice(' ,:"{}[]0e.-\\') + body[cut + dice.randrange(2) :])
+    bodies += [f'{{"{name}": {"[" * 800}{"]" * 800}}}' for name in names] + ['{"id": "twice", "id": "twice"}']
+    writes = [{"index_name": dice.choice([*INDEXES, "filmwork", "filmwork"]), "body": body} for body in bodies]
+    checked = with_verdicts(
+        frame_of(spark, [tuple(write.values()) for write in writes], "index_name string, body string")
+    )
+    assert_rows(checked, [(*write.values(), *verdict_of(write)) for write in writes])
+
+
 def test_load_keeps_the_newest_accepted_write_and_is_repeatable(spark, data_dir, tmp_path):
     writes = judged_writes(data_dir)
     expected = [document for document in load_all(writes) if document["accepted_writes"]]
@@ -47,7 +83,9 @@ def test_unknown_field_census(spark, data_dir):
     for write in judged_writes(data_dir):
         for path in write["fields"] if write["verdict"] == "unknown_field" else []:
             uses[write["index_name"], path].append((write["sent_at"], write["doc_id"]))
-    expected = [(*key, len(seen), len({doc_id for _, doc_id in seen}), min(seen)[0], max(seen)[0]) for key, seen in uses.items()]
+    expected = [
+        (*key, len(seen), len({doc_id for _, doc_id in seen}), min(seen)[0], max(seen)[0]) for key, seen in uses.items()
+    ]
     assert_rows(raw_documents.unknown_field_census(spark, data_dir), expected)
 
 
@@ -62,7 +100,9 @@ def holds(value, expected):
 
 
 def test_drift_audit(spark, data_dir):
-    last_writes = {(write["index_name"], write["doc_id"]): write for write in sql_rows(data_dir, "FROM {{last_writes}}")}
+    last_writes = {
+        (write["index_name"], write["doc_id"]): write for write in sql_rows(data_dir, "FROM {{last_writes}}")
+    }
     expected = []
     for document in sql_rows(data_dir, "FROM {{all_documents}}"):
         key = document["index_name"], document["id"]
@@ -87,7 +127,9 @@ def test_purge_removes_only_orphans_and_remembers_them(spark, odd_dir, tmp_path)
     assert upkeep.orphan_document_purge(spark, odd_dir, str(tmp_path)).isEmpty()
     assert_rows(StoredTable(spark, f"{tmp_path}/removed", upkeep.REMOVAL, ["write_id"]).read(), removed)
     documents = StoredTable(spark, f"{tmp_path}/documents", upkeep.STORED_DOCUMENT, DOCUMENT_KEY).read().drop("writes")
-    assert_rows(documents, sql_rows(odd_dir, "FROM {{last_writes}} ANTI JOIN {{orphan_document_purge}} USING (write_id)"))
+    assert_rows(
+        documents, sql_rows(odd_dir, "FROM {{last_writes}} ANTI JOIN {{orphan_document_purge}} USING (write_id)")
+    )
 
 
 def test_unreadable_replies_are_set_aside(spark, odd_dir, tmp_path):

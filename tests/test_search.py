@@ -18,7 +18,9 @@ from tests.plain_text import analyze, terms_of
 
 
 def test_ranked_search_is_bm25(spark, data_dir):
-    bags = {film["id"]: bag for film in sql_rows(data_dir, "FROM film") if (bag := Counter(terms_of(film["description"])))}
+    bags = {
+        film["id"]: bag for film in sql_rows(data_dir, "FROM film") if (bag := Counter(terms_of(film["description"])))
+    }
     holders = Counter(term for bag in bags.values() for term in bag)
     mean_length = sum(bag.total() for bag in bags.values()) / len(bags)
 
@@ -29,7 +31,9 @@ def test_ranked_search_is_bm25(spark, data_dir):
     expected = []
     for genre in sql_rows(data_dir, "FROM genre"):
         wanted = set(terms_of(genre["description"]))
-        scores = {film: sum(gain(term, bag) for term in wanted & set(bag)) for film, bag in bags.items() if wanted & set(bag)}
+        scores = {
+            film: sum(gain(term, bag) for term in wanted & set(bag)) for film, bag in bags.items() if wanted & set(bag)
+        }
         best = sorted(scores.items(), key=lambda item: (-round(item[1], 6), item[0]))[:10]
         expected += [(genre["id"], rank, film, score) for rank, (film, score) in enumerate(best, 1)]
     assert_rows(full_text.search_ranked_films(spark, data_dir), expected)
@@ -42,7 +46,11 @@ def test_phrases_match_by_position(spark, data_dir):
             text = dict(analyze(film[field]))
             for phrase in full_text.SAMPLE_PHRASES:
                 wanted = analyze(phrase)
-                starts = [start for start in text if all(text.get(start + place - wanted[0][0]) == term for place, term in wanted)]
+                starts = [
+                    start
+                    for start in text
+                    if all(text.get(start + place - wanted[0][0]) == term for place, term in wanted)
+                ]
                 if starts:
                     expected.append((phrase, film["id"], field, len(starts), min(starts)))
     assert expected
@@ -60,7 +68,8 @@ def test_facets_count_hits_across_fields(spark, data_dir):
         names = [name for field, value in film.items() if field.endswith("_names") for name in value]
         held = {term for text in (film["title"], film["description"], *names) for term in terms_of(text)}
         rating = None if film["rating"] is None else str(math.floor(film["rating"]))
-        facets = {("total", "all"), ("type", film["type"]), ("rating", rating)} | {("genre", genre["id"]) for genre in film["genres"]}
+        facets = {("total", "all"), ("type", film["type"]), ("rating", rating)}
+        facets |= {("genre", genre["id"]) for genre in film["genres"]}
         for query in full_text.SAMPLE_QUERIES:
             if set(terms_of(query)) <= held:
                 counts.update((query, facet, value) for facet, value in facets if value is not None)
@@ -73,11 +82,14 @@ def test_member_search_needs_all_words_in_one_name(spark, data_dir):
     for member in sql_rows(data_dir, "FROM {{film_members}} WHERE path <> 'genres'"):
         by_terms[frozenset(terms_of(member["name"]))].append(member)
     expected = []
-    for edit in sql_rows(data_dir, "SELECT DISTINCT first_name || ' ' || last_name AS name FROM catalog_change WHERE entity = 'person'"):
+    names = "SELECT DISTINCT first_name || ' ' || last_name AS name FROM catalog_change WHERE entity = 'person'"
+    for edit in sql_rows(data_dir, names):
         wanted = set(terms_of(edit["name"]))
         matches = [member for held, members in by_terms.items() if wanted and wanted <= held for member in members]
         for path in {member["path"] for member in matches}:
-            counts = (len({member[key] for member in matches if member["path"] == path}) for key in ("member_id", "film_id"))
+            counts = (
+                len({member[key] for member in matches if member["path"] == path}) for key in ("member_id", "film_id")
+            )
             expected.append((edit["name"], path, *counts))
     assert expected
     assert_rows(search_members(spark, data_dir), expected)

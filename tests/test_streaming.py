@@ -12,13 +12,16 @@ from reelsync.sources.batches import BatchFolder
 from reelsync.streaming.document_load import streaming_document_load
 from reelsync.streaming.edit_bursts import EditBursts, streaming_edit_bursts
 from reelsync.streaming.feed_progress import streaming_feed_progress
+from reelsync.streaming.runner import replay_log, run_to_end
 from reelsync.streaming.sync import streaming_sync
 from reelsync.streaming.term_index import streaming_term_index
 from reelsync.streaming.write_acks import streaming_write_acks
 from tests.compare import assert_rows, frame_of, sql_rows
-from tests.odd_catalog import at, change
+from tests.odd_catalog import at, change, write_rows
 from tests.plain_json import load_all
-from tests.test_text_jobs import EDITED_FILMS, dictionary_of
+from tests.plain_text import dictionary_of
+
+EDITED_FILMS = "FROM {{catalog_merge_changes}} WHERE entity = 'filmwork'"
 
 # Each job, the first and last table that it writes in a batch, and its result from the rows of a statement.
 STREAMS = [
@@ -31,8 +34,12 @@ STREAMS = [
 ]
 
 
-@pytest.mark.parametrize(("job", "first", "last", "sql", "result_of"), STREAMS, ids=[stream[0].__name__ for stream in STREAMS])
-def test_a_stream_resumes_after_stops_within_and_after_a_batch(spark, odd_dir, tmp_path, monkeypatch, job, first, last, sql, result_of):
+@pytest.mark.parametrize(
+    ("job", "first", "last", "sql", "result_of"), STREAMS, ids=[stream[0].__name__ for stream in STREAMS]
+)
+def test_a_stream_resumes_after_stops_within_and_after_a_batch(
+    spark, odd_dir, tmp_path, monkeypatch, job, first, last, sql, result_of
+):
     write = BatchFolder.write
 
     def write_then_stop(folder, batch, writer):
@@ -48,15 +55,27 @@ def test_a_stream_resumes_after_stops_within_and_after_a_batch(spark, odd_dir, t
     assert len(list((tmp_path / "checkpoint/commits").glob("[0-9]*"))) == 3
 
 
+def test_batches_of_different_streams_never_share_a_label(spark, tmp_path):
+    log = tmp_path / "catalog_change.parquet"
+    log.mkdir()
+    for change_id in range(3):
+        write_rows(log / f"{change_id}.parquet", "catalog_change", [change(change_id, "genre", "g1", None)])
+    labels = set()
+    for work_dir in (f"{tmp_path}/one", f"{tmp_path}/other"):
+        stream = replay_log(spark, str(tmp_path), "catalog_change", work_dir)
+        run_to_end(stream, lambda _, label: labels.add(label), work_dir)
+    assert len(labels) == 6 and not (tmp_path / "one/replay").exists()
+
+
 def test_a_late_edit_joins_two_bursts(spark, tmp_path):
     start, gap = at("2025-01-01"), timedelta(minutes=5)
     job = EditBursts(spark, str(tmp_path))
 
-    def arrive(batch_id, *edits):
+    def arrive(label, *edits):
         rows = [change(change_id, "genre", "g1", start + offset) for change_id, offset in edits]
-        job.apply(frame_of(spark, rows, LOG_SCHEMAS["catalog_change"]), batch_id)
+        job.apply(frame_of(spark, rows, LOG_SCHEMAS["catalog_change"]), label)
 
-    arrive(0, (1, 0 * gap), (3, 2 * gap))
+    arrive("first", (1, 0 * gap), (3, 2 * gap))
     assert job.bursts.read().count() == 2
-    arrive(1, (2, gap), (3, 2 * gap))
+    arrive("second", (2, gap), (3, 2 * gap))
     assert_rows(job.bursts.read(), [("genre", "g1", start, start + 2 * gap, 3, 3)])

@@ -14,8 +14,8 @@ from reelsync.plans.sync.runner import Sync
 from reelsync.plans.sync.worklists import pending_work
 from reelsync.retry import Backoff
 from reelsync.settings import SyncSettings
-from reelsync.sources.catalog import read_catalog
 from reelsync.sources.cursors import CursorStore
+from reelsync.sources.parquet import read_catalog
 from reelsync.sources.search_server import SearchServer
 from reelsync.sqltext import statement
 from tests.compare import assert_matches_sql, assert_rows, files_under, sql_rows, tuples_of
@@ -30,7 +30,9 @@ def sync_of(spark, source, folder, **settings):
 
 
 def written_ids(report):
-    return {name: [row[0] for row in tuples_of(written.documents.select("id"))] for name, written in report.written.items()}
+    return {
+        name: [row[0] for row in tuples_of(written.documents.select("id"))] for name, written in report.written.items()
+    }
 
 
 def test_pages_that_end_among_equal_times_lose_no_row(spark, small_dir, tmp_path):

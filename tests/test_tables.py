@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelsync.model import LONG, TEXT, record
+from reelsync.scratch import new_folder, scratch_scope, stage
 from reelsync.sources import tables
-from reelsync.sources.scratch import new_folder, scratch_scope, stage
 from reelsync.sources.tables import StoredTable
 from tests.compare import assert_rows, frame_of
 
@@ -52,7 +52,9 @@ def test_any_sequence_of_writes_reads_like_a_dict(spark, table, monkeypatch):
 def test_a_failed_write_is_invisible_and_blocks_nothing(spark, table):
     table.replace(frame_of(spark, [(1, 1, "old")], ROW))
     with pytest.raises(Exception, match="lost"):
-        table.replace(spark.range(9).withColumns({"version": F.lit(2), "value": F.expr("if(id = 8, raise_error('lost'), 'new')")}))
+        table.replace(
+            spark.range(9).withColumns({"version": F.lit(2), "value": F.expr("if(id = 8, raise_error('lost'), 'new')")})
+        )
     table.upsert(frame_of(spark, [(2, 1, "next")], ROW))
     assert_rows(table.read(), [(1, 1, "old"), (2, 1, "next")])
 

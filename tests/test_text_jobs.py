@@ -13,7 +13,7 @@ from reelsync.plans.text import corpus, suggestions, terms
 from reelsync.sources.tables import StoredTable
 from reelsync.streaming.term_index import streaming_term_index
 from tests.compare import assert_rows, rows_of, sql_rows
-from tests.plain_text import analyze, positions_by_term, stem, tokenize
+from tests.plain_text import analyze, dictionary_of, film_postings, positions_by_term, stem, tokenize
 
 TEXT_FIELDS = {
     "filmwork": "title description type genres_names actors_names writers_names directors_names".split(),
@@ -44,22 +44,6 @@ def all_postings(data_dir):
     return rows
 
 
-def film_postings(films):
-    return {
-        (film["id"], field, term): places
-        for film in films
-        for field in ("title", "description")
-        for term, places in positions_by_term(analyze(film[field])).items()
-    }
-
-
-def dictionary_of(films):
-    frequencies = defaultdict(list)
-    for (_, field, term), places in film_postings(films).items():
-        frequencies[field, term].append(len(places))
-    return [(*key, len(counts), sum(counts)) for key, counts in frequencies.items()]
-
-
 def test_stop_filter_leaves_gaps(spark, data_dir):
     tokens = sql_rows(data_dir, "FROM {{corpus_tokens}}")
     stop_words = {*ENGLISH_STOP_WORDS, *RUSSIAN_STOP_WORDS}
@@ -110,7 +94,8 @@ def test_server_terms_lead_back_to_their_words(spark, data_dir):
     texts, found = document_texts(data_dir), defaultdict(list)
     for row in rows_of(terms.server_exact_terms(spark, data_dir)):
         key = row["index_name"], row["id"], row["field"], row["ordinal"]
-        word = texts[key].encode("utf-16-le")[2 * row["start_offset"] : 2 * row["end_offset"]].decode("utf-16-le").lower()
+        units = texts[key].encode("utf-16-le")
+        word = units[2 * row["start_offset"] : 2 * row["end_offset"]].decode("utf-16-le").lower()
         assert row["term"] == (word if row["field"] in ("type", "birth_day") else stem(word))
         found[key].append((row["position"], row["term"]))
     # On plain English words, the two tokenizers have to agree.
