@@ -10,13 +10,12 @@ import pkgutil
 import tomllib
 from collections.abc import Callable, Sequence
 from datetime import timedelta
-from functools import partial
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsync import plans, streaming
-from reelsync.plans.sync.runner import Sync, open_catalog
+from reelsync.plans.sync.runner import Sync
 from reelsync.session import build_session
 from reelsync.settings import load_settings
 from reelsync.sources.indexes import IndexStore
@@ -73,8 +72,8 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Sync the indexes from a folder in which files of the edit log arrive."""
     settings = arguments.settings
     work_dir = f"{settings.state}/stream"
-    indexes = IndexStore(spark, settings.output, settings.server)
-    job = StreamingSync(spark, partial(open_catalog, spark, settings), indexes, work_dir)
+    sync = Sync(spark, settings)
+    job = StreamingSync(spark, sync.open_catalog, sync.indexes, work_dir)
     changes = watch_folder(spark, arguments.changes, "catalog_change", arguments.files_per_batch)
     start(changes, job.apply, work_dir, settings.poll_seconds if arguments.follow else None).awaitTermination()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
@@ -121,5 +122,10 @@ INDEXES = {
 }
 
 
+def tables_of(index_names: Iterable[str]) -> set[str]:
+    """The catalog tables that the indexes are built from."""
+    return {table for name in index_names for table in INDEXES[name].tables}
+
+
 class SchemaError(ValueError):
     """A table or a set of documents does not have its declared columns."""

@@ -77,9 +77,9 @@ def feed_ends(changed: DataFrame) -> DataFrame:
     return ends.select("entity", "found", next_cursor.alias("next_cursor"), F.col("end.id").alias("next_id"))
 
 
-def end_cursors(catalog: Catalog) -> dict[str, Cursor]:
-    """The cursor after the last dated row of each feed that has one."""
-    return {end.entity: Cursor(end.next_cursor, end.next_id) for end in feed_ends(catalog.stamps()).collect()}
+def end_cursors(catalog: Catalog, *feeds: str) -> dict[str, Cursor]:
+    """The cursor after the last dated row of each of the given feeds, or of all three, that has such a row."""
+    return {end.entity: Cursor(end.next_cursor, end.next_id) for end in feed_ends(catalog.stamps(*feeds)).collect()}
 
 
 def distinct_changes(changes: DataFrame, *columns: str) -> DataFrame:

@@ -25,8 +25,10 @@ def upsert(current: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFr
 
 
 def newer_than(rows: DataFrame, stored: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-    """The rows whose key is not stored, or is stored with a lower or a null ``version``."""
-    compared = rows.join(stored.select(*key, F.col(version).alias("_stored")), list(key), "left")
+    """Those ``rows``, one per key, whose key is not stored, or is stored with a lower or a null ``version``."""
+    # An outer join cannot broadcast its kept side. This one can, so that a few rows do not shuffle a large table.
+    known = stored.join(rows.select(*key), list(key), "left_semi")
+    compared = rows.join(known.select(*key, F.col(version).alias("_stored")), list(key), "left")
     return compared.where(F.col("_stored").isNull() | (F.col(version) > F.col("_stored"))).select(*rows.columns)
 
 

@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsync.operators.frames import union_all
+from reelsync.operators.copies import CopyGroups, best_others
+from reelsync.operators.frames import having_key, union_all
 from reelsync.operators.keyed import top_per_key
 from reelsync.scratch import stage, stage_measured
 
@@ -31,43 +32,32 @@ def most_overlapping(sets: DataFrame, count: int, crowd_size: int = CROWD_SIZE)
 
     ``crowd_size`` decides how the work is divided and never changes the result.
     """
-    best = _best_with_self(sets, count + 1, crowd_size).where(F.col("item") != F.col("other"))
-    return top_per_key(best, ["item"], [F.desc("shared"), "other"], count)
+    best = best_others(_best_with_self(sets, count + 1, crowd_size), count)
+    return best.toDF("item", "other", "shared", "rank")
 
 
 def _best_with_self(sets: DataFrame, count: int, crowd_size: int) -> DataFrame:
-    """``(item, other, shared)`` of each item's best matches, among which it competes itself."""
+    """``(id, other, score)`` of each item's largest overlaps, among which that with itself competes."""
     repeated = sets.groupBy("element").agg(F.count("*").alias("holders")).where("holders > 1")
     sets = sets.join(stage(repeated), "element")
-    items = _group_equal_sets(sets)
-    leaders = items.where("item = leader").drop("leader")
+    items = stage(_describe_sets(sets).where("size > 1"))
+    copies = CopyGroups(items.withColumnRenamed("item", "id"), count)
+    leaders = having_key(items, "item", copies.leaders).drop("fingerprint")
     links = stage(sets.join(leaders, "item"))
 
     with_itself = leaders.selectExpr("item AS a", "item AS b", "size AS shared")
-    found = with_itself.unionByName(_overlaps(links, leaders.select("item", "size"), count, crowd_size))
-    matches = found.groupBy("a", "b").agg(F.max("shared")).toDF("leader", "matched", "shared")
-    matches = top_per_key(matches, ["leader"], [F.desc("shared"), "matched"], count)
+    found = with_itself.unionByName(_overlaps(links, items.select("item", "size"), count, crowd_size))
+    return copies.best_matches(found.groupBy("a", "b").agg(F.max("shared").alias("score")))
 
-    # Equal sets tie, so only the first few items of a group can be anyone's best matches.
-    front = top_per_key(items, ["leader"], ["item"], count).selectExpr("leader AS matched", "item AS other")
-    best = top_per_key(matches.join(stage(front), "matched"), ["leader"], [F.desc("shared"), "other"], count)
-    return items.join(stage(best), "leader").select("item", "other", "shared")
 
-
-def _group_equal_sets(sets: DataFrame) -> DataFrame:
-    """``(item, size, busiest, leader)`` for each set of two elements or more.
-
-    ``busiest`` is its element with the most holders, and ``leader`` the least item with the same 128-bit fingerprint.
-    """
-    fingerprint = ["size", "high", "low"]
-    items = sets.groupBy("item").agg(
+def _describe_sets(sets: DataFrame) -> DataFrame:
+    """Per ``item``: its ``size``, a 128-bit ``fingerprint`` of its elements, and the ``busiest`` of them."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "element")).alias(half) for half in ("high", "low"))
+    return sets.groupBy("item").agg(
         F.count("*").alias("size"),
-        *(F.bit_xor(F.xxhash64(F.lit(half), "element")).alias(half) for half in ("high", "low")),
+        F.struct(*halves).alias("fingerprint"),
         F.max(_element_node())["node"].alias("busiest"),
     )
-    items = stage(items.where("size > 1"))
-    leaders = stage(items.groupBy(*fingerprint).agg(F.min("item").alias("leader")))
-    return items.join(leaders, fingerprint).select("item", "size", "busiest", "leader")
 
 
 def _overlaps(links: DataFrame, sizes: DataFrame, count: int, crowd_size: int) -> DataFrame:
@@ -87,7 +77,7 @@ def _overlaps(links: DataFrame, sizes: DataFrame, count: int, crowd_size: int) -
     if largest_crowd > crowd_size:
         remainder = _cut_to_crowded(links, members.where(F.col("crowd") > crowd_size))
         best = _best_with_self(remainder, count, CROWD_GROWTH * crowd_size)
-        pairs.append(best.where("item != other").selectExpr("item AS a", "other AS b"))
+        pairs.append(best.where("id != other").selectExpr("id AS a", "other AS b"))
 
     counted = _count_shared(union_all(pairs), links, sizes)
     return sharing_two.unionByName(counted.selectExpr("stack(2, a, b, b, a) AS (a, b)", "shared"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelsync.functions.fields import evaluated_once
 from reelsync.functions.minhash import SIGNATURE_LENGTH, agreement, digest, signature
 from reelsync.functions.terms import postings
+from reelsync.operators.copies import CopyGroups, best_others
 from reelsync.operators.frames import having_key, union_all
 from reelsync.operators.keyed import top_per_key
 from reelsync.scratch import stage, stage_counted, stage_measured
@@ -33,42 +34,35 @@ def similar_texts(
     Only texts with ``least_terms`` distinct terms take part. The signatures are tuned for thresholds from 0.7.
     """
     bags, corpus_size = stage_counted(_bags(texts).where(F.size("bag") >= least_terms))
-    # Copies tie, so only the first few of a group can be anyone's neighbours; the very first stands for them all.
-    front = top_per_key(bags.select("print", "id"), ["print"], ["id"], count + 1)
-    groups = stage(front.groupBy("print").agg(F.min("id").alias("leader"), F.collect_list("id").alias("front")))
-    vectors = stage(_vectors(bags, groups, corpus_size))
-
-    close = _with_cosine(_candidates(vectors, count, bucket_size), vectors).where(F.col("similarity") >= threshold)
-    matches = close.selectExpr("stack(2, a, b, b, a) AS (leader, matched)", "similarity").unionByName(
-        groups.where(F.size("front") > 1).selectExpr("leader", "leader AS matched", "1D AS similarity")
+    copies = CopyGroups(bags, count + 1)
+    vectors = stage(_vectors(bags, copies.leaders, corpus_size))
+    close = _with_cosine(_candidates(vectors, count, bucket_size), vectors).where(F.col("score") >= threshold)
+    scores = close.selectExpr("stack(2, a, b, b, a) AS (a, b)", "score").unionByName(
+        copies.leaders.selectExpr("id AS a", "id AS b", "1D AS score")
     )
-    others = matches.join(groups.selectExpr("leader AS matched", "explode(front) AS other"), "matched")
-    by_similarity = [F.desc("similarity"), "other"]
-    best = top_per_key(others, ["leader"], by_similarity, count + 1).join(groups.select("leader", "print"), "leader")
-    neighbours = bags.join(stage(best), "print").where(F.col("id") != F.col("other"))
-    return top_per_key(neighbours, ["id"], by_similarity, count).select("id", "other", "similarity")
+    return best_others(copies.best_matches(scores), count).selectExpr("id", "other", "score AS similarity")
 
 
 def _bags(texts: DataFrame) -> DataFrame:
-    """``(id, bag, print)``: the hashed terms with their counts, and a 128-bit fingerprint that copies share."""
+    """``(id, bag, fingerprint)``: the hashed terms with their counts, and a 128-bit hash of all that."""
 
     def counted(posting: Column) -> Column:
         return F.struct(F.xxhash64(posting["term"]).alias("term"), posting["frequency"].alias("count"))
 
     bags = texts.select("id", evaluated_once(F.sort_array(F.transform(postings("text"), counted))).alias("bag"))
     halves = (F.xxhash64(F.lit(half), "bag").alias(half) for half in ("high", "low"))
-    return bags.withColumn("print", F.struct(*halves))
+    return bags.withColumn("fingerprint", F.struct(*halves))
 
 
-def _vectors(bags: DataFrame, groups: DataFrame, corpus_size: int) -> DataFrame:
-    """``(id, weights, norm, typicality, signature)`` of each group's leader; copies count towards a term's rarity.
+def _vectors(bags: DataFrame, leaders: DataFrame, corpus_size: int) -> DataFrame:
+    """``(id, weights, norm, typicality, signature)`` of the leaders; their copies count towards a term's rarity.
 
     ``typicality`` grows with the cosine between the text and the sum of all texts.
     """
     rarity = F.log(1 + corpus_size / F.count("*"))
     totals = rarity.alias("rarity"), (F.sum("count") * rarity).alias("corpus_weight")
     rarities = stage(bags.select(F.inline("bag")).groupBy("term").agg(*totals))
-    entries = having_key(bags, "id", groups, "leader").select("id", F.inline("bag")).join(rarities, "term")
+    entries = having_key(bags, "id", leaders).select("id", F.inline("bag")).join(rarities, "term")
     weight = F.col("count") * F.col("rarity")
     norm = F.sqrt(F.sum(weight * weight))
     vectors = entries.groupBy("id").agg(
@@ -127,4 +121,4 @@ def _with_cosine(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
         ).total"""
     )
     cosine = F.least(dot_product / (F.col("a_norm") * F.col("b_norm")), F.lit(1.0))
-    return pairs.select("a", "b", evaluated_once(cosine).alias("similarity"))
+    return pairs.select("a", "b", evaluated_once(cosine).alias("score"))

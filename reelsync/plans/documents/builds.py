@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsync.model import ENTITIES, FILM, GENRE, PERSON
+from reelsync.model import ENTITIES, FILM, GENRE, INDEXES, PERSON
 from reelsync.operators.catalog import Catalog
 from reelsync.operators.documents import build_documents, build_films
 from reelsync.operators.frames import having_key, union_all, union_tagged
 from reelsync.operators.ordering import with_position
 from reelsync.operators.relations import film_members
-from reelsync.scratch import output_folder, stage
+from reelsync.scratch import output_folder, scratch_scope, stage
 from reelsync.session import concurrently
 from reelsync.sources.indexes import IndexStore
-from reelsync.sources.parquet import read_catalog, read_table
+from reelsync.sources.parquet import check_schemas, read_catalog, read_table
 from reelsync.sources.tables import publish
 
 
@@ -42,9 +42,10 @@ def films_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def nested_members(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each member of each film as a record of its own, so that a search matches id and name together."""
     members = film_members(read_catalog(spark, data_dir))
-    numbered = with_position(members, "ordinal", ["member_id"], ["film_id", "path"], first=0)
-    records = numbered.select("film_id", "path", F.col("ordinal").cast("int"), "member_id", "name")
-    return publish(records, output_dir, "members")
+    with scratch_scope(spark):
+        numbered = with_position(members, "ordinal", ["member_id"], ["film_id", "path"], first=0)
+        records = numbered.select("film_id", "path", F.col("ordinal").cast("int"), "member_id", "name")
+        return publish(records, output_dir, "members")
 
 
 def keyword_index_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,5 +72,6 @@ def keywords(catalog: Catalog, index_name: str) -> DataFrame:
 
 
 def _build_index(spark: SparkSession, data_dir: str, output_dir: str | None, index_name: str) -> DataFrame:
-    documents = build_documents(read_catalog(spark, data_dir, checked_for=[index_name]), index_name)
+    check_schemas(spark, data_dir, INDEXES[index_name].tables)
+    documents = build_documents(read_catalog(spark, data_dir), index_name)
     return IndexStore(spark, f"{output_folder(spark, output_dir)}/indexes").replace(index_name, documents).documents

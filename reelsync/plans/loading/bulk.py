@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from reelsync.functions.fields import or_zero
 from reelsync.functions.json_values import with_json_object
-from reelsync.model import ENTITIES, MEMBER_PATHS
+from reelsync.model import CATALOG_SCHEMAS, ENTITIES, MEMBER_PATHS
 from reelsync.operators.catalog import Catalog
 from reelsync.operators.documents import build_all, build_documents, route
 from reelsync.scratch import output_folder
 from reelsync.session import concurrently
 from reelsync.sources.bulk_files import read_bulk_files, write_bulk_files
-from reelsync.sources.parquet import read_catalog
+from reelsync.sources.parquet import check_schemas, read_catalog
 from reelsync.sources.search_server import SearchServer, deliver
 from reelsync.sources.tables import publish
 
@@ -26,7 +26,8 @@ def bulk_export(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
     ``field_count``, ``label`` and ``link_count`` are read from each written line, as a check on the export.
     """
-    catalog, folder = read_catalog(spark, data_dir, checked_for=ENTITIES), output_folder(spark, output_dir)
+    check_schemas(spark, data_dir, CATALOG_SCHEMAS)
+    catalog, folder = read_catalog(spark, data_dir), output_folder(spark, output_dir)
 
     def export(name: str) -> str:
         return write_bulk_files(route({name: build_documents(catalog, name)}), f"{folder}/{name}")

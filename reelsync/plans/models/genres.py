@@ -69,13 +69,13 @@ def genre_suggestion(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def train_genre_model(films: DataFrame, folder: str) -> GenreModel:
     """Learn from films with arrays of distinct ``terms`` and ``genres``, and store the model."""
-    labelled = films.select(F.explode("genres").alias("genre_id"), "terms")
-    genres = labelled.groupBy("genre_id").agg(F.count("*").alias("films"), F.sum(F.size("terms")).alias("terms"))
+    labeled = films.select(F.explode("genres").alias("genre_id"), "terms")
+    genres = labeled.groupBy("genre_id").agg(F.count("*").alias("films"), F.sum(F.size("terms")).alias("terms"))
     genres = publish(genres, folder, "genre_model/genres")
     most_films = F.min_by("genre_id", F.struct(-F.col("films"), "genre_id"))
     labels, all_terms, commonest = genres.agg(F.sum("films"), F.sum("terms"), most_films).first()
 
-    counts = labelled.select("genre_id", F.explode("terms").alias("term")).groupBy("term", "genre_id").count()
+    counts = labeled.select("genre_id", F.explode("terms").alias("term")).groupBy("term", "genre_id").count()
     # Relative to a genre that never had the term, so that only the pairs seen in training need a row.
     weight = F.log1p(F.col("count") / (SMOOTHING * F.col("terms") / F.lit(all_terms)))
     weights = counts.join(genres, "genre_id").select("term", "genre_id", weight.alias("weight"))

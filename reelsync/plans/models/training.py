@@ -13,10 +13,10 @@ HOLDOUT_ID_ENDINGS = ("0", "1", "2")
 _FIXED_POINT = 1e6
 
 
-def split_of(film_id: str, labelled: Column, unlabelled_name: str) -> Column:
+def split_of(film_id: str, labeled: Column, unlabeled_name: str) -> Column:
     """``train`` or ``holdout`` for a film with a label, else the given name."""
     held_out = F.substring(film_id, -1, 1).isin(*HOLDOUT_ID_ENDINGS)
-    return F.when(~labelled, unlabelled_name).when(held_out, HOLDOUT).otherwise(TRAIN)
+    return F.when(~labeled, unlabeled_name).when(held_out, HOLDOUT).otherwise(TRAIN)
 
 
 def stable_sum(value: Column) -> Column:

@@ -17,7 +17,7 @@ from reelsync.operators.frames import having_key, spread, union_tagged
 from reelsync.operators.keyed import latest
 from reelsync.operators.ordering import with_position
 from reelsync.operators.relations import film_members, role_titles
-from reelsync.scratch import output_folder, stage
+from reelsync.scratch import output_folder, scratch_scope, stage
 from reelsync.session import concurrently
 from reelsync.sources.parquet import read_catalog, read_spread, read_table
 from reelsync.sources.tables import StoredTable, publish
@@ -29,8 +29,12 @@ FILM_POSTING = record(film_id=TEXT, field=TEXT, term=TEXT, positions=T.ArrayType
 def term_index_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each index's term table: terms with their frequencies and positions per document and field."""
     catalog, folder = read_catalog(spark, data_dir), output_folder(spark, output_dir)
-    tables = concurrently(spark, lambda name: publish(index_postings(catalog, name), folder, f"terms/{name}"), ENTITIES)
-    return union_tagged("index_name", tables)
+
+    def build(index_name: str) -> DataFrame:
+        with scratch_scope(spark):
+            return publish(index_postings(catalog, index_name), folder, f"terms/{index_name}")
+
+    return union_tagged("index_name", concurrently(spark, build, ENTITIES))
 
 
 def term_table(spark: SparkSession, data_dir: str) -> DataFrame:

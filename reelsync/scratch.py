@@ -36,11 +36,16 @@ def stage(rows: DataFrame) -> DataFrame:
     The rows then survive the loss of any executor and stay the same for every later step. Spark also
     knows their true size, so it broadcasts them only when they are small, and it can split a hot key
     in a join against them, which it cannot do against the direct output of an aggregation.
+
+    The table lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
     """
     spark = rows.sparkSession
     scope = _scope_folder.get()
     path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "stage")
     rows.write.parquet(path)
+    if not scope:
+        file_system, location = files.locate(spark, path)
+        file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -17,7 +17,7 @@ from reelsync.scratch import stage_measured
 from reelsync.sources.search_server import INDEXED, REJECTED, UNDELIVERED, SearchServer, deliver
 from reelsync.sources.tables import StoredTable
 
-REJECT = record(index_name=TEXT, id=TEXT, reason=TEXT, document=TEXT)
+REJECT = record(id=TEXT, reason=TEXT, document=TEXT)
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class Written:
 
 
 class IndexStore:
-    """One table per index, keyed by document id, and a table of rejected documents. Every write is validated.
+    """Per index, a table of documents keyed by id and a table of rejected ones. Every write is validated.
 
     With a ``server``, a write also sends what it stored there, and fails unless all of it is answered.
     """
@@ -40,7 +40,7 @@ class IndexStore:
         self.tables = {
             name: StoredTable(spark, f"{folder}/{name}", index.schema, ["id"]) for name, index in INDEXES.items()
         }
-        self.rejects = StoredTable(spark, f"{folder}/rejects", REJECT)
+        self.rejects = {name: StoredTable(spark, f"{folder}/rejects/{name}", REJECT) for name in INDEXES}
 
     def read(self, index_name: str) -> DataFrame:
         return self.tables[index_name].read()
@@ -67,10 +67,8 @@ class IndexStore:
         )
         written = Written(write(observed.where(reason.isNull())), **counts.get)
         if written.rejected:
-            described = {
-                "index_name": F.lit(index_name), "reason": reason, "document": document_json(*documents.columns)
-            }
-            self.rejects.append(documents.where(reason.isNotNull()).withColumns(described))
+            described = {"reason": reason, "document": document_json(*documents.columns)}
+            self.rejects[index_name].append(documents.where(reason.isNotNull()).withColumns(described))
         return self._forward(index_name, written) if self.server and written.loaded else written
 
     def _forward(self, index_name: str, written: Written) -> Written:
@@ -84,5 +82,5 @@ class IndexStore:
         if counts["undelivered"]:
             raise ConnectionError(f"{counts['undelivered']} {index_name} documents did not reach the search server")
         if counts["rejected"]:
-            self.rejects.append(documents.join(failed, ["index_name", "id"]))
+            self.rejects[index_name].append(documents.join(failed, ["index_name", "id"]))
         return Written(written.documents, written.loaded - counts["rejected"], written.rejected + counts["rejected"])

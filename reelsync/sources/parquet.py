@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelsync.model import INDEXES, TABLE_SCHEMAS, SchemaError
+from reelsync.model import TABLE_SCHEMAS, SchemaError
 from reelsync.operators.catalog import Catalog
 from reelsync.operators.frames import spread
 from reelsync.session import concurrently, configure
@@ -27,12 +27,8 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
-def read_catalog(spark: SparkSession, data_dir: str, checked_for: Iterable[str] = ()) -> Catalog:
-    """The catalog in a folder of Parquet tables.
-
-    Jobs that write indexes name them in ``checked_for``, to fail early if their tables' columns have changed.
-    """
-    check_schemas(spark, data_dir, {table for index_name in checked_for for table in INDEXES[index_name].tables})
+def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
+    """The catalog in a folder of Parquet tables."""
     return Catalog(partial(read_table, spark, data_dir))
 
 

@@ -8,13 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsync.model import ENTITIES, LOG_SCHEMAS
+from reelsync.model import CATALOG_SCHEMAS, ENTITIES, LOG_SCHEMAS
 from reelsync.operators.cascade import affected_indexes, rebuild_documents
 from reelsync.operators.catalog import Catalog
 from reelsync.scratch import output_folder, stage
 from reelsync.session import concurrently
 from reelsync.sources.indexes import IndexStore
-from reelsync.sources.parquet import read_catalog
+from reelsync.sources.parquet import check_schemas, read_catalog
 from reelsync.sources.tables import StoredTable
 from reelsync.streaming.runner import replay_log, run_to_end
 
@@ -42,6 +42,7 @@ class StreamingSync:
 
 def streaming_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the edit log into the indexes, cascading person and genre edits to films; return the stored documents."""
+    check_schemas(spark, data_dir, [*CATALOG_SCHEMAS, "catalog_change"])
     folder = output_folder(spark, output_dir)
     indexes = IndexStore(spark, f"{folder}/indexes")
     sync = StreamingSync(spark, partial(read_catalog, spark, data_dir), indexes, folder)

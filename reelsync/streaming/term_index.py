@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsync.functions.fields import or_zero
 from reelsync.functions.terms import POSTINGS, postings
 from reelsync.model import LONG, TEXT, record
 from reelsync.operators.analysis import FILM_TEXT_FIELDS
@@ -19,43 +18,45 @@ from reelsync.streaming.runner import replay_log, run_to_end
 
 TERM_KEY = ["field", "term"]
 FILM_TERMS = record(id=TEXT, change_id=LONG, **dict.fromkeys(FILM_TEXT_FIELDS, POSTINGS))
-DICTIONARY = record(field=TEXT, term=TEXT, doc_count=LONG, occurrences=LONG)
+COUNTS = record(field=TEXT, term=TEXT, doc_count=LONG, occurrences=LONG)
 
 
-class TermDictionary:
-    """Each film's terms, and their totals. An edit withdraws the film's stored terms and adds its new ones."""
+class TermIndex:
+    """Each film's terms, and counts that add up to the dictionary.
+
+    An edit withdraws the film's stored terms and adds its new ones, and only the net shift is written.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.films = StoredTable(spark, f"{folder}/film_terms", FILM_TERMS, ["id"])
-        self.dictionary = StoredTable(spark, f"{folder}/dictionary", DICTIONARY, TERM_KEY)
+        self.counts = StoredTable(spark, f"{folder}/term_counts", COUNTS)
 
     def initialize(self, films: DataFrame) -> None:
         """Index a snapshot of the film table, unless an earlier run has."""
-        if not self.dictionary.exists():
+        if not self.counts.exists():
             stored = self.films.replace(_with_terms(films.withColumn("change_id", F.lit(None).cast(LONG))))
-            self.dictionary.replace(_totals(_entries(stored, 1)))
+            self.counts.replace(_totals(_entries(stored, 1)))
 
     def apply(self, changes: DataFrame, label: str) -> None:
         stored = self.films.read()
         edited = stage(_with_terms(newer_than(latest_film_texts(changes), stored, ["id"], "change_id")))
         shifts = _totals(union_all([_entries(edited, 1), _entries(having_key(stored, "id", edited), -1)]))
-        shifts = shifts.where("doc_count != 0 OR occurrences != 0")
-
-        before = self.dictionary.read().select(*TERM_KEY, F.struct("doc_count", "occurrences").alias("before"))
-        counts = {name: F.col(name) + or_zero(f"before.{name}") for name in ("doc_count", "occurrences")}
-        after = stage(shifts.join(before, TERM_KEY, "left").withColumns(counts).drop("before"))
-        # The totals go first and under the label, so that a replay after a stop in between shifts them only once.
-        self.dictionary.upsert(after.where("doc_count > 0"), removed=after.where("doc_count = 0"), label=label)
+        # The counts go first and under the label, so that a replay after a stop in between shifts them only once.
+        self.counts.append(shifts, label)
         self.films.upsert(edited)
 
+    def dictionary(self) -> DataFrame:
+        """Per field and term, the films that now hold it and its occurrences in them."""
+        return _totals(self.counts.read())
+
 
 def streaming_term_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Index all films, stream the edit log into that index, and return the term dictionary."""
     folder = output_folder(spark, output_dir)
-    job = TermDictionary(spark, folder)
+    job = TermIndex(spark, folder)
     job.initialize(read_spread(spark, data_dir, "film"))
     run_to_end(replay_log(spark, data_dir, "catalog_change", folder), job.apply, folder)
-    return job.dictionary.read()
+    return job.dictionary()
 
 
 def _with_terms(films: DataFrame) -> DataFrame:
@@ -68,6 +69,5 @@ def _entries(films: DataFrame, sign: int) -> DataFrame:
 
 
 def _totals(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*TERM_KEY).agg(
-        F.sum("doc_count").alias("doc_count"), F.sum("occurrences").alias("occurrences")
-    )
+    sums = (F.sum(name).alias(name) for name in ("doc_count", "occurrences"))
+    return entries.groupBy(*TERM_KEY).agg(*sums).where("doc_count != 0 OR occurrences != 0")

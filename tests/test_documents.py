@@ -88,7 +88,7 @@ def test_unindexable_documents_are_set_aside(spark, small_dir, tmp_path):
     written = indexes.upsert(FILM, film_documents(spark, small_dir).withColumns(spoiled))
     assert (written.loaded, written.rejected, indexes.read(FILM).count()) == (3, 2, 3)
     assert_rows(
-        indexes.rejects.read().select("id", "reason"),
+        indexes.rejects[FILM].read().select("id", "reason"),
         [(None, "id is missing"), ("f2", "rating is not a finite number")],
     )
 

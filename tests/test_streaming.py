@@ -30,7 +30,7 @@ STREAMS = [
     (streaming_edit_bursts, "counted_edits", "bursts", "FROM {{edit_bursts}}", list),
     (streaming_write_acks, "events", "write_states", "FROM {{write_acks}}", list),
     (streaming_document_load, "quarantine", "progress", "FROM index_write", load_all),
-    (streaming_term_index, "dictionary", "film_terms", EDITED_FILMS, dictionary_of),
+    (streaming_term_index, "term_counts", "film_terms", EDITED_FILMS, dictionary_of),
 ]
 
 

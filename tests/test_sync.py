@@ -81,6 +81,17 @@ def test_no_cursor_moves_until_every_index_is_written(spark, small_dir, tmp_path
     assert_rows(sync.indexes.read_all().select("id"), [("f1",), ("f2",), ("g1",), ("g2",), ("g3",)])
 
 
+def test_a_source_that_changes_after_the_poll_is_read_afresh(spark, tmp_path):
+    tables = small_catalog()
+    sync = sync_of(spark, write_tables(tmp_path / "source", tables), tmp_path, feeds=(FILM,), page_size=1)
+    page = sync.poll()
+    tables["film"][0] = ("f1", "Retitled meanwhile", None, None, None, at("2025-01-01"))
+    write_tables(tmp_path / "source", tables)
+
+    assert_rows(sync.process(page).written[FILM].documents.select("title"), [("Retitled meanwhile",)])
+    assert sync.cursors.saved() == {FILM: Cursor.at("2024-12-01", "f1")}
+
+
 def test_following_pauses_only_when_the_feeds_are_empty(spark, small_dir, tmp_path):
     pauses = []
 
@@ -105,7 +116,7 @@ def test_the_cursor_passes_a_rejected_document_but_not_an_undelivered_one(spark,
     transport.refusals["f2"] = 400
     written = sync.cycle().written[FILM]
     assert (written.loaded, written.rejected, sync.cursors.saved()[FILM].id) == (3, 1, "f4")
-    assert_rows(sync.indexes.rejects.read().select("id", "reason"), [("f2", "not today")])
+    assert_rows(sync.indexes.rejects[FILM].read().select("id", "reason"), [("f2", "not today")])
 
 
 def test_each_feed_resumes_from_its_own_cursor(spark, small_dir, tmp_path):
