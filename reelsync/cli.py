@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelsync import plans, streaming
 from reelsync.plans.sync.runner import Sync
 from reelsync.session import build_session
-from reelsync.settings import load_settings
+from reelsync.settings import SyncSettings, load_settings
 from reelsync.sources.indexes import IndexStore
 from reelsync.streaming.runner import start, watch_folder
 from reelsync.streaming.sync import StreamingSync
@@ -95,6 +95,15 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show()
 
 
+def _settings_in(path: str) -> SyncSettings:
+    try:
+        return load_settings(path)
+    except KeyError as error:
+        raise argparse.ArgumentTypeError(f"the environment variable {error} is not set") from error
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _job_named(name: str) -> Job:
     if job := find_jobs().get(name):
         return job
@@ -110,7 +119,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         subparser.set_defaults(action=action)
         if action is not _run:
-            subparser.add_argument("settings", type=load_settings, help="a TOML settings file")
+            subparser.add_argument("settings", type=_settings_in, help="a TOML settings file")
         return subparser
 
     sync, stream = command("sync", _sync), command("stream", _stream)

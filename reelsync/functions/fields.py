@@ -51,6 +51,11 @@ def document_json(*fields: str) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
+def content_digest(*columns: str) -> Column:
+    """A SHA-256 digest of the columns' values, nulls included, to compare wide rows without shuffling them."""
+    return F.unhex(F.sha2(document_json(*columns), 256))
+
+
 def evaluated_once(value: Column) -> Column:
     """The value as a whole column that later filters and joins read instead of computing it again.
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelsync.functions.fields import content_digest
 from reelsync.model import CATALOG_SCHEMAS, ENTITIES, ENTITY_ROW, ENTITY_TABLES, LONG, VALUE_COLUMNS, record
 from reelsync.operators.changes import distinct_changes
-from reelsync.operators.frames import union_tagged
+from reelsync.operators.frames import union_all, union_tagged
 from reelsync.operators.ordering import last, total, with_preceding
 from reelsync.scratch import output_folder, scratch_scope
 from reelsync.session import concurrently
@@ -49,28 +50,30 @@ def catalog_version_history(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def version_history(changes: DataFrame) -> DataFrame:
-    """One row per run of consecutive changes that leave a row's values the same."""
+    """One row per run of consecutive changes that leave a row's values the same.
+
+    The runs are found on digests, so the values themselves are shuffled only once.
+    """
     row, order = ["entity", "id"], ["change_id"]
-    values = F.struct(*VALUE_COLUMNS)
-    distinct = distinct_changes(changes, *row, "committed_at", *VALUE_COLUMNS)
-    compared = with_preceding(distinct, "previous", last(values), order, row)
-    start = F.struct("change_id", F.col("committed_at").alias("valid_from"), values.alias("values"))
-    flagged = compared.select(*row, *order, F.when(~values.eqNullSafe(F.col("previous")), start).alias("start"))
-    numbered = with_preceding(flagged, "earlier", total(F.col("start").isNotNull().cast("long")), order, row)
-
-    # A change that starts a version also ends the one before it; any other change only counts towards its version.
-    events = numbered.selectExpr(
-        *row,
-        """stack(2,
-            earlier,     NULL,  start.valid_from, int(start IS NULL),
-            earlier + 1, start, NULL,             int(start IS NOT NULL)
-        ) AS (version, start, valid_to, changes)""",
-    )
-    versions = events.groupBy(*row, "version").agg(
-        F.any_value("start", True).alias("start"),
-        F.max("valid_to").alias("valid_to"),
-        F.sum("changes").alias("changes"),
+    digests = changes.withColumn("digest", content_digest(*VALUE_COLUMNS))
+    digests = distinct_changes(digests, *row, "committed_at", "digest")
+    compared = with_preceding(digests, "previous", last(F.col("digest")), order, row)
+    flagged = compared.select(*row, *order, "committed_at", F.expr("digest IS DISTINCT FROM previous").alias("starts"))
+    numbered = with_preceding(flagged, "earlier", total(F.col("starts").cast("long")), order, row)
+
+    members = numbered.select(*row, F.expr("earlier + int(starts)").alias("version"), "change_id")
+    # A change that starts a version also ends the one before it.
+    endings = numbered.where("starts AND earlier > 0").selectExpr(*row, "earlier AS version", "committed_at")
+    versions = (
+        union_all([members, endings])
+        .groupBy(*row, "version")
+        .agg(
+            F.min("change_id").alias("change_id"),
+            F.max("committed_at").alias("valid_to"),
+            F.count("change_id").alias("changes"),
+        )
     )
-    return versions.where(F.col("start").isNotNull()).select(
-        *row, "version", "start.change_id", "start.valid_from", "valid_to", "changes", "start.values.*"
+    values = changes.dropDuplicates(order).withColumnRenamed("committed_at", "valid_from").drop(*row)
+    return versions.join(values, order).select(
+        *row, "version", *order, "valid_from", "valid_to", "changes", *VALUE_COLUMNS
     )

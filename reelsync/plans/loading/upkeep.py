@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelsync.functions.fields import content_digest
 from reelsync.functions.times import parse_time
 from reelsync.model import ENTITIES, ENTITY_TABLES, LONG, TEXT, TIME, record
 from reelsync.operators.catalog import Catalog
@@ -55,9 +56,9 @@ def index_log_compaction(
 def compact_log(writes: DataFrame, retain_from: str) -> DataFrame:
     """Drop writes that repeat the body before them, and all but the last of those sent before ``retain_from``.
 
-    The choice is made on SHA-256 digests, so the bodies themselves are never sorted.
+    The choice is made on digests, so the bodies themselves are never sorted.
     """
-    digest = F.coalesce(F.sha2("body", 256), F.lit("no body"))
+    digest = content_digest("body")
     recent = F.col("sent_at") >= parse_time(Cursor.at(retain_from).time)
     digests = stage(writes.select(*DOCUMENT_KEY, "write_id", recent.alias("recent"), digest.alias("digest")))
     compared = with_preceding(digests, "previous", last(F.col("digest")), ["write_id"], DOCUMENT_KEY)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsync.functions.fields import evaluated_once, full_name
+from reelsync.functions.fields import full_name
 from reelsync.model import PERSON
 from reelsync.operators.analysis import term_set
-from reelsync.operators.frames import having_key
+from reelsync.operators.frames import having_key, spread
 from reelsync.scratch import stage
 from reelsync.sources.parquet import read_catalog, read_table
 
@@ -23,10 +23,11 @@ def search_members(spark: SparkSession, data_dir: str) -> DataFrame:
     edits = read_table(spark, data_dir, "catalog_change").where(F.col("entity") == PERSON)
     names = edits.select(full_name().alias("query")).dropna().distinct()
     queries = stage(names.withColumn("wanted", term_set("query"))).where(F.size("wanted") > 0)
-    persons = catalog.person.select("id", evaluated_once(term_set(full_name()))).toDF("person_id", "terms")
+    persons = stage(spread(catalog.person).select(F.col("id").alias("person_id"), term_set(full_name()).alias("terms")))
 
-    # Spellings that reduce to the same terms are answered once.
-    matches = stage(containing_all(queries.select("wanted").distinct(), persons))
+    # Namesakes, and spellings that reduce to the same terms, are compared only once.
+    matching_terms = stage(containing_all(queries.select("wanted").distinct(), persons.select("terms").distinct()))
+    matches = persons.join(matching_terms, "terms")
     credits = having_key(catalog.credits.join(matches, "person_id"), "film_id", catalog.film)
     counts = credits.groupBy("wanted", "path").agg(
         F.count_distinct("person_id").alias("persons"), F.count_distinct("film_id").alias("films")
@@ -50,4 +51,4 @@ def containing_all(queries: DataFrame, names: DataFrame) -> DataFrame:
     filed = names.withColumn("key", F.explode(F.when(F.size(terms) <= MOST_TERMS_TO_PAIR, pairs).otherwise(singles)))
     probes = (F.concat_ws(" ", wanted[0], second) for second in (F.element_at(wanted, -1), F.lit(_LONG_NAME)))
     candidates = queries.withColumn("key", F.explode(F.array(*probes))).join(filed, "key")
-    return candidates.where(F.size(F.array_except(wanted, terms)) == 0).drop("key", "terms")
+    return candidates.where(F.size(F.array_except(wanted, terms)) == 0).drop("key")

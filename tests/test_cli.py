@@ -67,6 +67,16 @@ def test_the_example_settings_load_and_keep_secrets_out_of_logs(monkeypatch):
     assert settings.server.backoff.attempts == 10
 
 
+@pytest.mark.parametrize(
+    ("line", "complaint"), [("pagesize = 5", "pagesize"), ('server.url = "${NO_SUCH_URL}"', "NO_SUCH_URL")]
+)
+def test_a_faulty_settings_file_is_explained(settings_file, capsys, line, complaint):
+    Path(settings_file).write_text(Path(settings_file).read_text() + line)
+    with pytest.raises(SystemExit):
+        main(["sync", settings_file])
+    assert complaint in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("wrong", [{"page_size": 0}, {"feeds": ("studio",)}, {"feeds": ()}])
 def test_wrong_settings_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
