@@ -2,7 +2,8 @@
 
 A window function sends a whole group to one task, and a window without groups the whole table. Here the
 rows are cut into range slices of about equal size instead. Each slice is worked on alone, and only what
-carries over from one slice to the next, a value per slice, is brought together.
+carries over from one slice to the next, a value per slice, is brought together. Only rows that are
+equal in both group and order always share a slice.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ Two sets are related if they share at least two elements. Four things keep the w
 * Where too many of them may share a third element as well, they are cut down to such crowded elements, which makes
   most of them equal, and that smaller problem is solved in the same way.
 
-What stays costly is very many different sets that all overlap in many elements; no exact method avoids that.
+What stays costly is very many different sets that all overlap in many elements.
 """
 
 from __future__ import annotations

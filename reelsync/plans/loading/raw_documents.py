@@ -13,7 +13,7 @@ from reelsync.model import INDEXES, LOG_SCHEMAS, LONG, TEXT, TEXTS, record
 from reelsync.operators.changes import Cursor
 from reelsync.operators.frames import union_all
 from reelsync.operators.validation import ACCEPTED, UNKNOWN_FIELD, with_verdicts
-from reelsync.scratch import output_folder, scratch_scope, stage, stage_counted
+from reelsync.scratch import output_folder, scratch_scope, stage_counted
 from reelsync.session import concurrently
 from reelsync.sources.parquet import read_spread, read_table
 from reelsync.sources.tables import StoredTable, publish
@@ -69,14 +69,14 @@ class DocumentLoader:
 
 
 def validate_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check every write against its index's strict schema; store the accepted ones and quarantine the rest."""
-    folder = output_folder(spark, output_dir)
-    accepted = F.col("verdict") == ACCEPTED
-    with scratch_scope(spark):
-        checked = stage(with_verdicts(read_spread(spark, data_dir, "index_write")))
-        parts = {"accepted": checked.where(accepted), "quarantine": checked.where(~accepted)}
-        stored = concurrently(spark, lambda name: publish(parts[name], folder, name), parts)
-    return union_all(stored.values()).select("write_id", *DOCUMENT_KEY, "verdict", "fields")
+    """Check every write against its index's strict schema; store the accepted ones and quarantine the rest.
+
+    One pass writes both, whole and with their verdicts, to the folders ``status=accepted`` and ``status=quarantined``.
+    """
+    status = F.when(F.col("verdict") == ACCEPTED, "accepted").otherwise("quarantined")
+    checked = with_verdicts(read_spread(spark, data_dir, "index_write")).withColumn("status", status)
+    stored = publish(checked, output_dir, "checked_writes", partition_by=["status"])
+    return stored.select("write_id", *DOCUMENT_KEY, "verdict", "fields")
 
 
 def validated_index_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -43,7 +43,7 @@ def cascade_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an edit of each person or genre costs: the films to rebuild, and the link rows to read for them."""
     catalog = read_catalog(spark, data_dir)
     sizes = stage(having_key(catalog.links.groupBy("film_id").count(), "film_id", catalog.film))
-    reach = _embeddings(catalog).join(sizes, "film_id")
+    reach = _embeddings(catalog).distinct().join(sizes, "film_id")
     costs = reach.groupBy("entity", "id").agg(F.count("*").alias("films"), F.sum("count").alias("link_rows"))
     return catalog.stamps(PERSON, GENRE).drop("updated_at").join(costs, ["entity", "id"], "left").fillna(0)
 
@@ -53,18 +53,31 @@ def write_amplification(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = read_catalog(spark, data_dir)
     changes = distinct_changes(read_table(spark, data_dir, "catalog_change"), "entity", "id", "committed_at")
     edited = stage(changes.groupBy(utc_date(F.col("committed_at")).alias("day"), "entity", "id").count())
+    days = edited.groupBy("day").agg(F.sum("count").alias("changes"))
+    days = days.join(_films_per_day(catalog, edited), "day", "left").fillna(0)
+    return days.withColumn("saved_writes", sum(map(F.col, FILMS_BY_FEED)) - F.col("distinct_films"))
+
+
+def _films_per_day(catalog: Catalog, edited: DataFrame) -> DataFrame:
+    """Per day, the films that the ``(day, entity, id)`` of each feed reach, and those that any of them does.
 
-    direct = edited.where(F.col("entity") == FILM).withColumnRenamed("id", "film_id")
-    hits = having_key(union_all([direct, _embeddings(catalog).join(edited, ["entity", "id"])]), "film_id", catalog.film)
-    flags = (F.bool_or(F.col("entity") == feed).alias(name) for name, feed in FILMS_BY_FEED.items())
-    films = hits.groupBy("day", "film_id").agg(*flags)
-    writes = films.groupBy("day").agg(
-        *(F.count_if(name).alias(name) for name in FILMS_BY_FEED), F.count("*").alias("distinct_films")
+    A row's days travel as the bits of one number per block of 64 days, so links are not repeated for each day.
+    """
+    masks = edited.groupBy("entity", "id", F.floor(F.unix_date("day") / 64).cast("int").alias("block")).agg(
+        F.bit_or(F.expr("shiftleft(1L, pmod(unix_date(day), 64))")).alias("days")
     )
-    days = edited.groupBy("day").agg(F.sum("count").alias("changes")).join(writes, "day", "left").fillna(0)
-    return days.withColumn("saved_writes", sum(map(F.col, FILMS_BY_FEED)) - F.col("distinct_films"))
+    masks = stage(masks)
+    direct = masks.where(F.col("entity") == FILM).withColumnRenamed("id", "film_id")
+    hits = union_all([direct, _embeddings(catalog).join(masks, ["entity", "id"])])
+
+    reached = {name: F.when(F.col("entity") == feed, F.col("days")) for name, feed in FILMS_BY_FEED.items()}
+    reached["distinct_films"] = F.col("days")
+    films = hits.groupBy("film_id", "block").agg(*(F.bit_or(days).alias(name) for name, days in reached.items()))
+    bits = having_key(films, "film_id", catalog.film).withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    counts = (F.sum(F.getbit(name, "bit")).alias(name) for name in reached)
+    return bits.groupBy(F.date_from_unix_date(F.col("block") * 64 + F.col("bit")).alias("day")).agg(*counts)
 
 
 def _embeddings(catalog: Catalog) -> DataFrame:
-    """The distinct ``(entity, id, film_id)`` for which a film links to a person or genre."""
-    return catalog.links.select(member_entity(), "member_id", "film_id").toDF("entity", "id", "film_id").distinct()
+    """``(entity, id, film_id)`` for each link from a film to a person or genre."""
+    return catalog.links.select(member_entity(), "member_id", "film_id").toDF("entity", "id", "film_id")

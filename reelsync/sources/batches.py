@@ -10,6 +10,9 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from reelsync import files
 
+# The kind of batch that supersedes all earlier ones.
+FULL = "full"
+
 _FOLDER_NAME = re.compile(r"(\d{10})-([a-z]+)(?:-(.+))?")
 
 
@@ -38,6 +41,12 @@ class BatchFolder:
     def write(self, batch: Batch, writer: DataFrameWriter) -> None:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(batch.path)
 
+    def replace(self, writer: DataFrameWriter) -> str:
+        """Write a full batch and return its path."""
+        batch = self.next(FULL)
+        self.write(batch, writer)
+        return batch.path
+
     def started(self) -> list[Batch]:
         """All batches, complete or not, oldest first."""
         names = filter(None, map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path)))

@@ -28,11 +28,8 @@ def write_bulk_files(documents: DataFrame, folder: str, documents_per_file: int
 
     A pair is one record to Spark, so no file ends inside a pair, and each ends with a line break.
     """
-    exports = BatchFolder(documents.sparkSession, folder)
-    export = exports.next("full")
-    writer = documents.select(bulk_pair()).write.format("text")
-    exports.write(export, writer.options(lineSep="\n", maxRecordsPerFile=documents_per_file))
-    return export.path
+    writer = documents.select(bulk_pair()).write.options(lineSep="\n", maxRecordsPerFile=documents_per_file)
+    return BatchFolder(documents.sparkSession, folder).replace(writer.format("text"))
 
 
 def newest_export(spark: SparkSession, folder: str) -> str | None:
@@ -57,21 +54,28 @@ def read_bulk_files(spark: SparkSession, *paths: str) -> DataFrame:
         )
     )
     line_no = F.col("serial") + F.col("shift")
-    numbered = lines.join(_split_shifts(lines), ["file", "split"])
-    pairs = numbered.groupBy("file", F.shiftright(line_no, 1)).agg(
-        F.from_json(F.max(F.when(line_no % 2 == 0, F.col("value"))), ACTION_SCHEMA)["index"].alias("action"),
-        F.max(F.when(line_no % 2 == 1, F.col("value"))).alias("body"),
+    numbered = lines.join(_split_shifts(lines), ["file", "split"]).withColumn("pair_no", F.shiftright(line_no, 1))
+    pair = ["file_no", "pair_no"]
+    actions = numbered.where(line_no % 2 == 0).select(*pair, F.from_json("value", ACTION_SCHEMA).alias("action"))
+    bodies = numbered.where(line_no % 2 == 1).select(*pair, F.col("value").alias("body"))
+    return bodies.join(actions, pair).selectExpr(
+        "action.index._index AS index_name", "action.index._id AS doc_id", "body"
     )
-    return pairs.select(F.col("action._index").alias("index_name"), F.col("action._id").alias("doc_id"), "body")
 
 
 def _split_shifts(lines: DataFrame) -> DataFrame:
-    """Per file and split, the ``shift`` that turns a line's serial number into its number in the file."""
+    """Per file and split, a ``file_no`` and the ``shift`` from a line's serial number to its place in the file."""
     splits = lines.groupBy("file", "split").agg(F.min("serial").alias("first"), F.count("*").alias("lines"))
     in_file = Window.partitionBy("file")
     earlier = F.sum("lines").over(in_file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1))
-    shifts = splits.withColumns({"shift": or_zero(earlier) - F.col("first"), "total": F.sum("lines").over(in_file)})
+    shifts = splits.withColumns(
+        {
+            "file_no": F.min("first").over(in_file),
+            "shift": or_zero(earlier) - F.col("first"),
+            "total": F.sum("lines").over(in_file),
+        }
+    )
     shifts, found = stage_measured(shifts, truncated=F.min(F.when(F.col("total") % 2 == 1, F.col("file"))))
     if found["truncated"]:
         raise TruncatedBulkFile(f"{found['truncated']} ends between an action and its document")
-    return shifts.select("file", "split", "shift")
+    return shifts.select("file", "split", "file_no", "shift")

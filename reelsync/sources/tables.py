@@ -12,13 +12,13 @@ from reelsync.model import LONG, TIME, record
 from reelsync.operators.frames import empty_frame
 from reelsync.operators.keyed import latest, newer_than
 from reelsync.scratch import output_folder
-from reelsync.sources.batches import Batch, BatchFolder
+from reelsync.sources.batches import FULL, Batch, BatchFolder
 
 BATCH_NO = "_batch_no"
 _DELETED = "_deleted"
 
-# A full batch supersedes all earlier ones; a folded batch supersedes the deltas before it.
-_FULL, _DELTA, _FOLDED = "full", "delta", "folded"
+# Once there are too many deltas, their net effect is written as one folded batch, which supersedes them.
+_DELTA, _FOLDED = "delta", "folded"
 MAX_DELTAS = 32
 
 
@@ -63,7 +63,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored. Readers see the old rows until then."""
-        return self._visible(self._scan([self._write(self._marked(rows), _FULL)]))
+        return self._visible(self._scan([self._write(self._marked(rows), FULL)]))
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows to a table without a key and return them as stored."""
@@ -90,7 +90,7 @@ class StoredTable:
     def compact(self) -> None:
         """Rewrite the table as one batch, so that reading it is a plain scan again."""
         if len(self._live_batches()) > 1:
-            self._write(self.read(with_batch_no=True).withColumn(_DELETED, F.lit(False)), _FULL)
+            self._write(self.read(with_batch_no=True).withColumn(_DELETED, F.lit(False)), FULL)
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs. Removing them is left to the table's owner."""
@@ -104,7 +104,7 @@ class StoredTable:
             live = self._live_batches()
             if len(live) > MAX_DELTAS:
                 self._write(self._net_deltas(live[1:]), _FOLDED)
-            batch = self._write(changes, _DELTA if live else _FULL, label)
+            batch = self._write(changes, _DELTA if live else FULL, label)
         return self._visible(self._scan([batch]))
 
     def _write(self, rows: DataFrame, kind: str, label: str | None = None) -> Batch:
@@ -118,7 +118,7 @@ class StoredTable:
         """The newest full batch, then the batches that still apply on top of it."""
         live, folded = [], False
         for batch in self._folder.newest_first():
-            if batch.kind == _FULL:
+            if batch.kind == FULL:
                 return [batch, *reversed(live)]
             if not folded:
                 live.append(batch)
@@ -144,7 +144,17 @@ class StoredTable:
         return present if with_batch_no else present.drop(BATCH_NO)
 
 
-def publish(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    """Store ``rows`` as table ``name``, in place of any earlier version, and return the stored rows."""
+def publish(rows: DataFrame, output_dir: str | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store ``rows`` as plain Parquet, as the newest version of table ``name``, and return the stored rows."""
     spark = rows.sparkSession
-    return StoredTable(spark, f"{output_folder(spark, output_dir)}/{name}", rows.schema).replace(rows)
+    versions = BatchFolder(spark, f"{output_folder(spark, output_dir)}/{name}")
+    path = versions.replace(rows.write.format("parquet").partitionBy(*partition_by))
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def read_published(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest complete version of a table that ``publish`` has stored."""
+    version = BatchFolder(spark, table_dir).newest()
+    if version is None:
+        raise FileNotFoundError(f"{table_dir} holds no complete version")
+    return spark.read.parquet(version.path)

@@ -30,13 +30,14 @@ def replay_log(spark: SparkSession, data_dir: str, log: str, work_dir: str, batc
     """A stored log as a stream of about ``batches`` micro-batches, for a backfill.
 
     A file stream cannot divide a file, so a log of too few files is first copied, unchanged, into smaller ones.
+    A resumed run keeps to that copy. For a log that still grows, use ``watch_folder``.
     """
     rows, folder = read_table(spark, data_dir, log), table_path(data_dir, log)
-    if len(rows.inputFiles()) < max(batches, 2):
-        copies = BatchFolder(spark, f"{work_dir}/replay/{log}")
+    copies = BatchFolder(spark, f"{work_dir}/replay/{log}")
+    if copies.newest() or len(rows.inputFiles()) < max(batches, 2):
         if copies.newest() is None:
             writer = rows.write.format("parquet").option("maxRecordsPerFile", ceil(rows.count() / batches))
-            copies.write(copies.next("full"), writer)
+            copies.replace(writer)
         folder = copies.newest().path
         rows = spark.read.schema(rows.schema).parquet(folder)
     return watch_folder(spark, folder, log, ceil(len(rows.inputFiles()) / batches))

@@ -44,12 +44,6 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
-def stored(spark: SparkSession, table: Path) -> DataFrame:
-    """The rows of the newest version of a table that a job has published."""
-    rows = spark.read.parquet(str(max(table.iterdir())))
-    return rows.select(*(name for name in rows.columns if not name.startswith("_")))
-
-
 def files_under(folder: Path) -> set[Path]:
     return set(folder.rglob("*"))
 

@@ -14,7 +14,8 @@ from reelsync.plans.catalog.versions import catalog_merge_changes
 from reelsync.plans.documents.builds import film_index_build
 from reelsync.plans.documents.stages import film_documents, person_documents
 from reelsync.sources.indexes import IndexStore
-from tests.compare import assert_rows, rows_of, sql_rows, stored, tuples_of
+from reelsync.sources.tables import read_published
+from tests.compare import assert_rows, rows_of, sql_rows, tuples_of
 from tests.odd_catalog import small_catalog, write_tables
 
 ANN = {"id": "p1", "name": "Ann Lee"}
@@ -98,7 +99,7 @@ def test_extract_copies_row_for_row_and_reports_empty_tables(spark, tmp_path):
     profile = rows_of(catalog_extract(spark, source, str(tmp_path)))
     assert [row["row_count"] for row in profile if row["table_name"] == "film_genre"] == [0, 0]
     for name in CATALOG_SCHEMAS:
-        assert_rows(stored(spark, tmp_path / name), sql_rows(source, f"FROM {name}"))
+        assert_rows(read_published(spark, f"{tmp_path}/{name}"), sql_rows(source, f"FROM {name}"))
 
 
 @pytest.mark.parametrize("job", [catalog_extract, film_index_build])

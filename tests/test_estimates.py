@@ -14,7 +14,8 @@ import pytest
 from reelsync.plans.models.genres import genre_suggestion
 from reelsync.plans.models.ratings import rating_estimate
 from reelsync.plans.monitoring import estimates
-from tests.compare import assert_rows, rows_of, sql_rows, stored, tuples_of
+from reelsync.sources.tables import read_published
+from tests.compare import assert_rows, rows_of, sql_rows, tuples_of
 from tests.odd_catalog import at, change, odd_tables, write_tables
 
 
@@ -91,7 +92,7 @@ def test_genre_model_beats_the_commonest_genre(spark, large_sample_dir, tmp_path
     hit_rate = sum(row["genre_id"] in genres[row["film_id"]] for row in holdout) / len(holdout)
     baseline = sum(trained.most_common(1)[0][0] in genres[row["film_id"]] for row in holdout) / len(holdout)
     assert hit_rate >= baseline + 0.3
-    assert_rows(stored(spark, tmp_path / "genre_model/scores"), [(len(holdout), hit_rate, baseline)])
+    assert_rows(read_published(spark, f"{tmp_path}/genre_model/scores"), [(len(holdout), hit_rate, baseline)])
 
 
 def test_rating_model_beats_the_mean(spark, large_sample_dir, tmp_path):
@@ -106,7 +107,7 @@ def test_rating_model_beats_the_mean(spark, large_sample_dir, tmp_path):
     error = math.sqrt(sum((rating - estimate) ** 2 for rating, estimate in holdout) / len(holdout))
     baseline = math.sqrt(sum((rating - sum(training) / len(training)) ** 2 for rating, _ in holdout) / len(holdout))
     assert error <= 0.75 * baseline
-    [scores] = tuples_of(stored(spark, tmp_path / "rating_model/scores"))
+    [scores] = tuples_of(read_published(spark, f"{tmp_path}/rating_model/scores"))
     assert scores == pytest.approx((len(holdout), error, baseline))
 
 

@@ -11,9 +11,9 @@ from reelsync.operators.validation import with_verdicts
 from reelsync.plans.audits.stored_documents import index_drift_audit
 from reelsync.plans.loading import delivery, raw_documents, upkeep
 from reelsync.plans.loading.raw_documents import DOCUMENT_KEY, REJECTED_WRITE, DocumentLoader
-from reelsync.sources.tables import StoredTable
+from reelsync.sources.tables import StoredTable, read_published
 from reelsync.streaming.document_load import streaming_document_load
-from tests.compare import assert_rows, files_under, frame_of, sql_rows, stored, tuples_of
+from tests.compare import assert_rows, files_under, frame_of, sql_rows, tuples_of
 from tests.plain_json import is_number, load_all, parse_object, verdict_of
 
 
@@ -28,8 +28,8 @@ def test_every_write_is_accepted_or_quarantined(spark, data_dir, tmp_path):
     writes = judged_writes(data_dir)
     assert len({write["verdict"] for write in writes}) == 5
     assert_rows(raw_documents.validate_documents(spark, data_dir, str(tmp_path)), writes)
-    quarantine = StoredTable(spark, f"{tmp_path}/quarantine", REJECTED_WRITE)
-    assert_rows(quarantine.read(), [write for write in writes if write["verdict"] != "accepted"])
+    quarantine = read_published(spark, f"{tmp_path}/checked_writes").where("status = 'quarantined'")
+    assert_rows(quarantine.select(*REJECTED_WRITE.names), [write for write in writes if write["verdict"] != "accepted"])
 
 
 def random_value(dice, depth):
@@ -136,4 +136,4 @@ def test_unreadable_replies_are_set_aside(spark, odd_dir, tmp_path):
     delivery.bulk_errors(spark, odd_dir, str(tmp_path))
     unreadable = sql_rows(odd_dir, "FROM bulk_reply ANTI JOIN {{readable_replies}} USING (reply_id)")
     assert unreadable
-    assert_rows(stored(spark, tmp_path / "unreadable"), unreadable)
+    assert_rows(read_published(spark, f"{tmp_path}/unreadable"), unreadable)

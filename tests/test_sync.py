@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import timedelta
 from threading import Event
 
@@ -20,7 +21,7 @@ from reelsync.sources.search_server import SearchServer
 from reelsync.sqltext import statement
 from tests.compare import assert_matches_sql, assert_rows, files_under, sql_rows, tuples_of
 from tests.fakes import RecordingTransport, failing_on
-from tests.odd_catalog import at, small_catalog, write_tables
+from tests.odd_catalog import at, odd_tables, small_catalog, write_tables
 
 AT_ONCE = Backoff(attempts=3, first_wait=0)
 
@@ -69,6 +70,20 @@ def test_edits_rewrite_only_what_they_touch_and_a_look_back_recovers_late_ones(s
     assert_rows(sync.indexes.read_all(), sql_rows(edited, "FROM {{all_documents}}"))
 
 
+def test_syncing_random_edits_equals_a_full_rebuild(spark, odd_dir, tmp_path):
+    dice, tables = random.Random(12), odd_tables()
+    sync_of(spark, odd_dir, tmp_path).rebuild()
+    tables["person"].append(("new person", "Long", "Awaited", None, at("2025-01-01")))
+    for day in range(3):
+        for name in ("film", "person", "genre"):
+            for place in dice.sample(range(len(tables[name])), dice.randrange(5)):
+                row_id, _, *others, _ = tables[name][place]
+                tables[name][place] = (row_id, dice.choice([None, f"Edit {day}"]), *others, at(f"2025-01-0{day + 1}"))
+        sync = sync_of(spark, write_tables(tmp_path / f"day{day}", tables), tmp_path)
+        sync.drain()
+    assert_rows(sync.indexes.read_all(), sql_rows(sync.settings.source, "FROM {{all_documents}}"))
+
+
 def test_no_cursor_moves_until_every_index_is_written(spark, small_dir, tmp_path, monkeypatch):
     sync = sync_of(spark, small_dir, tmp_path, feeds=(GENRE,))
     genres = sync.indexes.tables[GENRE]
