@@ -19,7 +19,8 @@ from reelsync.operators.keyed import top_per_key
 from reelsync.scratch import stage, stage_counted, stage_measured
 
 # Texts with a cosine of 0.7 agree in about half of all places, and in two adjacent ones 999 times in 1000.
-LEAST_AGREEMENT = 8
+# Unrelated texts that happen to share a bucket agree in about five.
+LEAST_AGREEMENT = 10
 
 # A bucket with more texts than this is split by lengthening its band, and in the end by the hash of the id.
 BUCKET_SIZE = 256
