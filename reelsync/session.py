@@ -40,9 +40,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return configure((builder.master(master) if master else builder).getOrCreate())
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply ``SQL_SETTINGS``, leaving alone those that the session's owner has set."""
-    for key, value in SQL_SETTINGS.items():
+def configure(spark: SparkSession, further: Mapping[str, str] | None = None) -> SparkSession:
+    """Apply ``SQL_SETTINGS`` and any ``further`` ones, leaving alone those that the session's owner has set."""
+    for key, value in {**SQL_SETTINGS, **(further or {})}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
