@@ -69,6 +69,12 @@ def lists_of(owners: np.ndarray, count: int, values: np.ndarray | dict[str, np.n
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(count + 1)).astype(np.int32), items)
 
 
+def binaries_of(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Each sequence's bytes as one Arrow value."""
+    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 class Lockstep:
     """Sequences laid out by time step, longest first, so that a recurrence advances all of them at once.
 

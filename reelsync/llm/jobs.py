@@ -7,10 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelsync.llm.decontamination import find_leaks
 from reelsync.llm.hidden_markov import score_texts, train_markov_model
+from reelsync.llm.jaccard_join import similar_components
 from reelsync.llm.language_id import identify_languages, train_language_model
+from reelsync.llm.packing import pack_pieces
+from reelsync.llm.personal_data import KINDS, find_personal_data, train_tagger
+from reelsync.llm.repeats import RepeatIndex
 from reelsync.llm.secret_scan import ENTROPY, FORMATS, find_secrets
 from reelsync.llm.tables import in_fold, read_corpus_table, read_documents
+from reelsync.llm.tokenizing import token_pieces
+from reelsync.llm.top_k import quantized, search_top_k
 from reelsync.llm.toxicity import score_toxicity, train_toxicity_model
 
 
@@ -38,6 +45,47 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: counts and a digest of that in strict formats, and the spans of all."""
+    docs = read_documents(spark, data_dir)
+    formatted, added = (F.filter("spans", lambda span: span["learned"] == learned) for learned in (False, True))
+    report = _span_report(F.col("spans"), formatted, KINDS)
+    return find_personal_data(docs, train_tagger(docs)).select("doc_id", *report, F.size(added).alias("n_added"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
+    """For each vector whose id is a multiple of ``query_every``, the ``k`` others with the highest inner products."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", quantized(F.col("embedding"), 256).alias("vector"))
+    return search_top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that give away a benchmark item: one row per document and item, with the passage and the evidence."""
+    return find_leaks(read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, capacity: int = 4096, tokenizer_path: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in the training sequences, with a checksum in place of its ids."""
+    pieces = token_pieces(read_documents(spark, data_dir), capacity, tokenizer_path)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of what is left without it."""
+    return RepeatIndex(read_documents(spark, data_dir)).without_repeats().select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, named by its least id."""
+    return similar_components(read_documents(spark, data_dir))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in every document: counts and a digest of those in known formats, and the spans of all."""
     formatted = F.filter("secrets", lambda span: span["kind"] != ENTROPY)
