@@ -34,10 +34,11 @@ class Span(NamedTuple):
 
 
 class Format(NamedTuple):
-    """A pattern, the check that its matches must pass, and ``(pattern, replacement)`` for other ways to write one."""
+    """A pattern, the checks for its matches and for the tagger's spans, and rewrites that give other spellings."""
 
     pattern: regex.Pattern
-    valid: Callable[[str], bool]
+    valid: Callable[[str], object]
+    plausible: Callable[[str], object]
     spellings: tuple[tuple[str, str], ...]
 
 
@@ -46,7 +47,8 @@ def _digits(text: str) -> list[int]:
 
 
 def _is_address(text: str) -> bool:
-    return all(len(part := own.lstrip("0")) <= 3 and int(part or 0) <= 255 for own in text.split("."))
+    parts = [part.lstrip("0") for part in regex.findall("[0-9]+", text)]
+    return len(parts) == 4 and all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
 def _is_card(text: str) -> bool:
@@ -68,22 +70,28 @@ FORMATS = {
     "email": Format(
         _from_run_start("[A-Za-z0-9._%+-]", r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
         bool,
+        regex.compile(r"\w(?:@|\Wat\W)[\w-]+\.\w").search,
         (("@", "[at]"), ("@", "(at)"), (r"\.?[0-9]+", ""), (r"\.?[0-9]*@[^.]+\.(?=.+\.)", "[at]")),
     ),
-    "ip": Format(_from_run_start("[0-9]", r"(?:\.[0-9]+){3}"), _is_address, ((r"\.", "[.]"),)),
+    "ip": Format(_from_run_start("[0-9]", r"(?:\.[0-9]+){3}"), _is_address, _is_address, ((r"\.", "[.]"),)),
     "card": Format(
         regex.compile("[0-9](?:[ -]?[0-9])+"),
         _is_card,
+        _is_card,
         tuple((r"([0-9]{4})[ -]?(?=[0-9])", rf"\1{separator}") for separator in " -."),
     ),
     "phone": Format(
         regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
         _is_phone,
+        regex.compile(r"(?:[ ()+.-]{0,2}[0-9]){9,15}").fullmatch,
         ((r"^\+[0-9]+ ", ""), (r"^\+[0-9]+ \(?([0-9]+)\)? ", r"\1-"), (r"[ ()-]+", "."), (r"[ ()-]+", " ")),
     ),
 }
 KINDS = tuple(FORMATS)
 
+# Harmless numbers that training shows in the same surroundings as personal ones. Each # becomes a random digit.
+LOOKALIKES = ("20##-0#-1#", "1#.0#.19##", "#,###,###.##", "v#.##.#", "19##-20##", "1#:3#:0#", "(19##)", "#a##f#c###e#b##")
+
 
 def format_spans(column: pa.Array) -> list[list[Span]]:
     """Each text's valid matches of ``FORMATS``, by kind and then by start. A failing match is not tried again."""
@@ -126,7 +134,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None, keep: Sequence[st
     """Per row of ``docs``: the ``keep`` columns and ``spans``, a list of ``(kind, start, end, learned)``.
 
     Spans count code points, with exclusive ends, and go by kind and then by start. Every valid match of a format is
-    there. The tagger reads every character, and adds those of its spans that overlap no such match.
+    there. The tagger reads every character, and adds those of its spans that overlap no such match, cut no word and
+    pass what a network cannot learn, such as a card's check digit.
     A null or empty text has no spans. Texts are read whole; repeated rows repeat, and other columns are ignored.
     """
     span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "learned": pa.bool_()})
@@ -162,25 +171,34 @@ def _all_spans(column: pa.Array, tagger: Tagger | None) -> list[list[Span]]:
     if tagger is None or not spans:
         return spans
     # Each text starts a window and is followed by a margin, so its tags do not depend on its neighbours.
-    texts = [symbols_of(text or "") for text in column.to_pylist()]
+    texts = [text or "" for text in column.to_pylist()]
     starts = offsets_of([-(-(len(text) + MARGIN) // CORE) * CORE for text in texts])
     symbols, taken = np.full(starts[-1], BEYOND, np.uint8), np.zeros(starts[-1], bool)
     for start, text, own in zip(starts, texts, spans):
-        symbols[start : start + len(text)] = text
+        symbols[start : start + len(text)] = symbols_of(text)
         for span in own:
             taken[start + span.start : start + span.end] = True
     tags = tagger.tag(symbols)
     bounds = np.append(np.flatnonzero(run_starts(tags)), len(tags))
     for run in np.flatnonzero((tags[bounds[:-1]] > 0) & (np.diff(bounds) >= SHORTEST_SPAN)):
-        first, end = bounds[run : run + 2]
-        row = np.searchsorted(starts, first, "right") - 1
-        if not taken[first:end].any():
-            spans[row].append(Span(KINDS[tags[first] - 1], int(first - starts[row]), int(end - starts[row]), True))
+        row = np.searchsorted(starts, bounds[run], "right") - 1
+        found = _plausible(texts[row], KINDS[tags[bounds[run]] - 1], *(bounds[run : run + 2] - starts[row]).tolist())
+        spans[row] += [span for span in found if not taken[starts[row] + span.start : starts[row] + span.end].any()]
     return [sorted(own, key=lambda span: (KINDS.index(span.kind), span.start)) for own in spans]
 
 
+def _plausible(text: str, kind: str, start: int, end: int) -> list[Span]:
+    """A tagged stretch if it is plausible as a whole, or else those of its words that are."""
+
+    def passing(places: list[tuple[int, int]]) -> list[Span]:
+        whole = (own for own in places if not any(0 < cut < len(text) and text[cut - 1 : cut + 1].isalnum() for cut in own))
+        return [Span(kind, *own, learned=True) for own in whole if FORMATS[kind].plausible(text[slice(*own)])]
+
+    return passing([(start, end)]) or passing([word.span() for word in regex.finditer(r"\S+", text, pos=start, endpos=end)])
+
+
 def _examples(text: str, spans: list[Span]) -> Iterator[tuple[bool, bytes, bytes]]:
-    """Windows around each span and a respelling of it, around one random character, and around one unusual one."""
+    """Windows around each span, a respelling and a lookalike of it, one random character and one unusual one."""
     random = np.random.default_rng(zlib.crc32(text.encode()))
     labelled = np.zeros((2, len(text) + 2 * EXAMPLE_LENGTH), np.uint8)
     labelled[0] = np.pad(symbols_of(text), EXAMPLE_LENGTH, constant_values=BEYOND)
@@ -198,6 +216,8 @@ def _examples(text: str, spans: list[Span]) -> Iterator[tuple[bool, bytes, bytes
         for spelt in (text[start:end], regex.sub(*spellings[random.integers(len(spellings))], text[start:end])):
             tags = np.full(len(spelt), KINDS.index(kind) + 1, np.uint8)
             yield True, *window(start, end, np.stack([symbols_of(spelt), tags]))
+        harmless = symbols_of(regex.sub("#", lambda _: str(random.integers(10)), random.choice(LOOKALIKES)))
+        yield True, *window(start, end, np.stack([harmless, 0 * harmless]))
     place = int(random.integers(len(text)))
     unusual = regex.search(r"[^\pL\s.,]", text, pos=place)
     for centre in (place, unusual.start()) if unusual else (place,):
