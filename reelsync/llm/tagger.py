@@ -20,8 +20,9 @@ NON_ASCII, BEYOND, SYMBOLS = 128, 129, 130
 WINDOW, MARGIN = 448, 32
 CORE = WINDOW - 2 * MARGIN
 WINDOWS_PER_PASS = 768
-# Bounding the transition scores lets decoding prove of most characters at once that they are outside.
-MOST_TRANSITION = 1.5
+# Training bounds the transition scores, and gives wrong tags a head start (Gimpel and Smith, "Softmax-margin CRFs",
+# 2010). Right tags then win by more than any transitions could change, so most characters need no search.
+MOST_TRANSITION, HEAD_START = 1.0, 4.0
 
 
 def _families() -> np.ndarray:
@@ -108,9 +109,11 @@ class Tagger(NamedTuple):
         return scores
 
     def gradient(self, windows: np.ndarray, tags: np.ndarray) -> tuple[float, Tagger]:
-        """The negative log-likelihood of the windows' tags, and its gradient by backpropagation through time."""
+        """The CRF's loss on the windows' tags, and its gradient by backpropagation through time."""
         width, hidden = len(self.symbols), self.outputs.shape[2]
-        loss, by_score, by_transition = _crf_gradient(self.scores(windows, traces := ([], [])), tags.T, self.transitions)
+        scores = self.scores(windows, traces := ([], []))
+        scores[tags.T[:, None] != np.arange(len(self.bias))[:, None]] += HEAD_START
+        loss, by_score, by_transition = _crf_gradient(scores, tags.T, self.transitions)
         total = Tagger(*map(np.zeros_like, self[:-2]), by_score.sum(axis=(0, 2))[:, None], by_transition)
         by_embedding = np.zeros((width, *windows.T.shape), by_score.dtype)
         for direction, trace in enumerate(traces):
