@@ -14,6 +14,7 @@ that would join two components is lost. Shingles are represented by 64-bit hashe
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
@@ -24,21 +25,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsync.llm.arrays import lists_of, mix, offsets_of, owners_of, ranges, run_starts
+from reelsync.llm.arrays import lists_of, mix, offsets_of, owners_of, ranges, run_starts, sums_of
 from reelsync.llm.recurring import occurs_again, recurring
 from reelsync.llm.tables import Batches, map_batches, most_frequent, one_row_per_id
 from reelsync.llm.texts import Texts, annotate, shingles_of, valid_text
 from reelsync.operators.graphs import connected_components
 from reelsync.operators.keyed import top_per_key
 from reelsync.operators.skew import hot_keys, join_salted
-from reelsync.scratch import stage, stage_counted
+from reelsync.scratch import stage, stage_counted, stage_measured
 
 # Common shingles are looked up in a table of this size. It only steers the orders, so its errors cost just time.
 SLOTS, MOST_COMMON_SLOTS = 1 << 23, 1 << 19
-# So many documents of each list are probed in each step; at last, all outside the list's largest component.
-PROBES = (1, 32, None)
+# The first step probes one document of each list, and each further step so many times more.
+PROBE_GROWTH = 16
+# Once no more comparisons per listed document are left than this, one last step makes them all.
+LAST_STEP_COMPARISONS = 2000
 PARITY_WORDS = 16
-SIDES = (("other", "x"), ("probe", "y"))
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,7 @@ class Similarity:
 
     def prefixes(self, shingles: np.ndarray, offsets: np.ndarray, levels: np.ndarray, order: int) -> tuple:
         """The keys of each set's prefix under one order, ascending, and their offsets."""
-        keys = levels.take(shingles.view(np.int64) & (SLOTS - 1)).astype(np.uint64) << np.uint64(57)
+        keys = _levels_of(shingles, levels).astype(np.uint64) << np.uint64(57)
         keys |= mix(shingles + np.uint64(order)) >> np.uint64(7)
         sizes = np.diff(offsets)
         lengths = np.minimum(sizes * (100 - self.percent) // 100 + 1, sizes)
@@ -76,18 +78,22 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     and of rows that share one the greatest text counts. Texts are read whole, and other columns are ignored.
     """
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), valid_text().alias("text")))
-    sizes, levels = _measure(docs, similarity)
-    schema = "token long, doc_id long, position long, again boolean"
+    cards, levels = _measure(docs, similarity)
+    schema = "token long, doc_id long, position long, private float, again boolean"
     postings = stage(recurring(map_batches(docs, partial(_postings, similarity, levels), schema), "token"))
-    sets = _sets(docs.join(stage(postings.select("doc_id").distinct()), "doc_id"), similarity, levels)
 
     # The least id stands for all documents with the same set.
-    leaders = stage(sets.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-    components = _connect(postings, sets, leaders.select("doc_id"), similarity)
-    by_digest = stage(leaders.join(components, "doc_id").select("digest", "component"))
-    linked = join_salted(sets.select("doc_id", "digest"), by_digest, "digest")
-    component_id = F.coalesce("component", "doc_id").alias("component_id")
-    return sizes.join(linked, "doc_id", "left").select("doc_id", "n_shingles", component_id)
+    leaders = stage(cards.groupBy("digest", "size", "parity").agg(F.min("doc_id").alias("doc_id")))
+    nodes = _connect(postings, leaders, similarity, partial(_verified, docs, similarity, levels))
+    least = stage(nodes.groupBy("component").agg(F.min("doc_id").alias("least")))
+    by_digest = stage(join_salted(nodes.select("digest", "component"), least, "component"))
+    component_id = F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id"))
+    named = join_salted(cards.drop("parity"), by_digest, "digest")
+    return named.select("doc_id", F.col("size").alias("n_shingles"), component_id.alias("component_id"))
+
+
+def _levels_of(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    return levels.take(shingles.view(np.int64) & (SLOTS - 1))
 
 
 def _sort_each(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -97,77 +103,82 @@ def _sort_each(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _measure(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, np.ndarray]:
-    """Every set's size, and by slot the logarithm of how often its shingles recur within batches, over all documents."""
+    """Every set's size, digest and parity bits, and by slot the logarithm of how often shingles recur within batches."""
 
     def measure(column: pa.Array) -> dict:
-        shingles, offsets = similarity.sets(column)
+        (shingles, offsets), bits = similarity.sets(column), 64 * PARITY_WORDS
+        cells = owners_of(offsets) * bits + (shingles.view(np.int64) & (bits - 1))
+        parity = np.packbits(np.bincount(cells, minlength=len(column) * bits).astype(np.uint8) & 1).view(np.int64)
+        digests = [hashlib.sha256(shingles[start:end]).digest()[:16] for start, end in pairwise(offsets)]
         shingles.sort()
         slots, counts = np.unique(shingles[~run_starts(shingles)].view(np.int64) & (SLOTS - 1), return_counts=True)
-        recurrences = lists_of(np.zeros(len(slots)), len(column), {"slot": slots, "count": counts})
-        return {"n_shingles": np.diff(offsets), "recurrences": recurrences}
+        return {
+            "size": np.diff(offsets),
+            "digest": digests,
+            "parity": lists_of(np.arange(len(parity)) // PARITY_WORDS, len(column), parity),
+            "recurrences": lists_of(np.zeros(len(slots)), len(column), {"slot": slots, "count": counts}),
+        }
 
-    added = "n_shingles long, recurrences array<struct<slot: long, count: long>>"
+    added = "size long, digest binary, parity array<long>, recurrences array<struct<slot: long, count: long>>"
     measured = stage(annotate(docs, measure, added, ["doc_id"]))
     counts = stage(measured.select(F.inline("recurrences")).groupBy("slot").agg(F.sum("count").alias("count")))
     common, levels = most_frequent(counts, "count", MOST_COMMON_SLOTS), np.zeros(SLOTS, np.uint8)
     levels[common["slot"].to_numpy()] = 1 + np.log2(common["count"].to_numpy())
-    return measured.select("doc_id", "n_shingles"), levels
+    return measured.drop("recurrences"), levels
 
 
 def _postings(similarity: Similarity, levels: np.ndarray, batches: Batches) -> Batches:
+    """A row per prefix shingle. ``private`` is the share of its document's shingles that are not common."""
     for batch in batches:
-        tokens, offsets = similarity.prefixes(*similarity.sets(batch["text"]), levels, 0)
-        columns = [tokens, batch["doc_id"].take(owners_of(offsets)), ranges(0, np.diff(offsets)), occurs_again(tokens)]
-        yield pa.record_batch(columns, ["token", "doc_id", "position", "again"])
-
-
-def _sets(docs: DataFrame, similarity: Similarity, levels: np.ndarray) -> DataFrame:
-    """What the filters and the comparison need of each document. ``private`` is its share of uncommon shingles."""
-
-    def describe(column: pa.Array) -> dict:
-        shingles, offsets = similarity.sets(column)
-        owners, bits = owners_of(offsets), 64 * PARITY_WORDS
-        odd = np.bincount(owners * bits + (shingles % np.uint64(bits)).view(np.int64), minlength=len(column) * bits) & 1
-        parity = np.packbits(odd.astype(bool)).view(np.int64)
-        uncommon = levels.take(shingles.view(np.int64) & (SLOTS - 1)) == 0
-        columns = {
-            "digest": [hashlib.sha256(shingles[start:end]).digest()[:16] for start, end in pairwise(offsets)],
-            "size": np.diff(offsets),
-            "private": np.bincount(owners, uncommon, len(column)) / np.diff(offsets),
-            "parity": lists_of(np.arange(len(parity)) // PARITY_WORDS, len(column), parity),
-            "shingles": lists_of(owners, len(column), shingles.view(np.int64)),
-        }
-        for order in range(1, similarity.orders):
-            keys, own_offsets = similarity.prefixes(shingles, offsets, levels, order)
-            columns[f"prefix_{order}"] = lists_of(owners_of(own_offsets), len(column), keys.astype(np.int32))
-        return columns
-
-    added = "digest binary, size long, private double, parity array<long>, shingles array<long>"
-    added += "".join(f", prefix_{order} array<int>" for order in range(1, similarity.orders))
-    return stage(annotate(docs, describe, added, ["doc_id"]))
-
-
-def _connect(postings: DataFrame, sets: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(doc_id, component, members)`` for each of the ``nodes``."""
-    components = nodes.withColumns({"component": F.col("doc_id"), "members": F.lit(1)})
+        shingles, set_offsets = similarity.sets(batch["text"])
+        uncommon = sums_of(_levels_of(shingles, levels) == 0, set_offsets, np.int64)
+        private = (uncommon / np.maximum(np.diff(set_offsets), 1)).astype(np.float32)
+        tokens, offsets = similarity.prefixes(shingles, set_offsets, levels, 0)
+        owners, positions = owners_of(offsets), ranges(0, np.diff(offsets))
+        columns = [tokens, batch["doc_id"].take(owners), positions, private[owners], occurs_again(tokens)]
+        yield pa.record_batch(columns, ["token", "doc_id", "position", "private", "again"])
+
+
+def _connect(
+    postings: DataFrame, leaders: DataFrame, similarity: Similarity, verify: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add to each leader its ``component``, a number that exactly the leaders linked with it share."""
+    nodes, quota = leaders.withColumn("component", F.col("doc_id")), 1
     hot = stage(hot_keys(postings, "token", 1000))
-    for quota in PROBES:
-        cards = components.join(sets.select("doc_id", "size", "private", "parity"), "doc_id")
-        # Among components of one size the most private counts as the largest, so that it is probed last.
-        largest = F.max(F.struct("members", "private", "component"))["component"].alias("largest")
-        mixed = (F.min("component") < F.max("component")).alias("mixed")
-        lists, count = stage_counted(postings.join(cards, "doc_id").groupBy("token").agg(largest, mixed).where("mixed"))
-        if not count:
-            break
-        postings = stage(join_salted(postings, lists.drop("mixed"), "token", hot=hot))
-        listed = postings.join(cards, "doc_id")
+    while True:
+        lists, comparisons = _open_lists(postings.join(nodes, "doc_id"))
+        if not comparisons:
+            return nodes
+        last = quota > 1 and comparisons <= LAST_STEP_COMPARISONS
+        postings = stage(join_salted(postings, lists, "token", hot=hot))
+        listed = postings.join(nodes, "doc_id")
         probes = listed.where(F.col("component") != F.col("largest"))
-        if quota:
-            probes = stage(top_per_key(probes, ["token"], ["members", "private", "doc_id"], quota))
-        links = _verified(_candidates(probes, listed, hot, similarity), sets, similarity)
-        components = _merged(components, links) if links else components
+        probes = probes if last else stage(top_per_key(probes, ["token"], ["private", "doc_id"], quota))
+
+        pairs, count = stage_counted(_candidates(probes, listed, hot, similarity))
+        if count:
+            rooted = connected_components(nodes.withColumnRenamed("component", "node"), verify(pairs))
+            nodes = stage(rooted.select(*leaders.columns, F.col("root").alias("component")))
+        if last:
+            return nodes
         postings = postings.drop("largest").join(probes.select("token", "doc_id"), ["token", "doc_id"], "left_anti")
-    return components
+        quota *= PROBE_GROWTH
+
+
+def _open_lists(listed: DataFrame) -> tuple[DataFrame, float | None]:
+    """The ``token`` and ``largest`` component of each list that has several, and the comparisons left per document.
+
+    Among components of one size the most private counts as the largest, since it would make the worst probe.
+    """
+    parts = listed.groupBy("token", "component").agg(F.count("*").alias("members"), F.min("private").alias("private"))
+    lists = parts.groupBy("token").agg(
+        F.max(F.struct("members", "private", "component"))["component"].alias("largest"),
+        F.sum("members").cast("double").alias("members"),
+        (F.sum("members") - F.max("members")).alias("outside"),
+    )
+    mean = F.try_divide(F.sum(F.col("members") * F.col("outside")), F.sum("members"))
+    lists, measured = stage_measured(lists.where("outside > 0"), comparisons=mean)
+    return lists.select("token", "largest"), measured["comparisons"]
 
 
 def _candidates(probes: DataFrame, listed: DataFrame, hot: DataFrame, similarity: Similarity) -> DataFrame:
@@ -189,28 +200,27 @@ def _candidates(probes: DataFrame, listed: DataFrame, hot: DataFrame, similarity
     return possible.selectExpr("a.doc_id AS probe", "b.doc_id AS other", "a.component AS a", "b.component AS b").distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame | None:
-    """The components ``(a, b)`` of those pairs that pass the further orders and then truly link, if there are any."""
-    pairs, count = stage_counted(pairs)
-    if not count:
-        return None
-    hot = hot_keys(pairs, "probe")
-
-    def passing(rows: DataFrame, names: list[str], condition: Column) -> DataFrame:
-        others, probes = (sets.select(F.col("doc_id").alias(end), F.struct(*names).alias(side)) for end, side in SIDES)
-        return join_salted(rows.join(others, "other"), probes, "probe", hot=hot).where(condition).select(*rows.columns)
-
-    if further := [f"prefix_{order}" for order in range(1, similarity.orders)]:
-        shared = (F.size(F.array_intersect(f"x.{name}", f"y.{name}")) > 0 for name in further)
-        pairs = passing(pairs, further, reduce(and_, shared))
-    common = F.size(F.array_intersect("x.shingles", "y.shingles")).cast("long")
-    linked = passing(pairs, ["shingles", "size"], similarity.reached_by(common, F.col("x.size") + F.col("y.size")))
-    links, count = stage_counted(linked.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    return links if count else None
+def _verified(docs: DataFrame, similarity: Similarity, levels: np.ndarray, pairs: DataFrame) -> DataFrame:
+    """The components ``(a, b)`` of those pairs that pass all further orders and then truly link.
 
+    Sets take more room than their texts, so they are made only now, and only for the documents in some pair.
+    """
+    further = {f"prefix_{order}": order for order in range(1, similarity.orders)}
 
-def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
-    nodes = components.select("doc_id", F.col("component").alias("node"))
-    rooted = stage(connected_components(nodes, links).select("doc_id", "root"))
-    named = stage(rooted.groupBy("root").agg(F.min("doc_id").alias("component"), F.count("*").alias("members")))
-    return stage(join_salted(rooted, named, "root").drop("root"))
+    def describe(column: pa.Array) -> dict:
+        sets = similarity.sets(column)
+        parts = {"shingles": sets} | {name: similarity.prefixes(*sets, levels, order) for name, order in further.items()}
+        return {name: lists_of(owners_of(ends), len(column), keys.view(np.int64)) for name, (keys, ends) in parts.items()}
+
+    paired = docs.join(stage(pairs.selectExpr("stack(2, probe, other) AS doc_id").distinct()), "doc_id")
+    sets = stage(annotate(paired, describe, ", ".join(f"{name} array<long>" for name in ("shingles", *further)), ["doc_id"]))
+    others, probes = (sets.select(F.col("doc_id").alias(end), F.struct("*").alias(f"{end}_set")) for end in ("other", "probe"))
+    both = join_salted(pairs.join(others, "other"), probes, "probe", hot=hot_keys(pairs, "probe", 50))
+
+    def common(name: str) -> Column:
+        return F.size(F.array_intersect(f"other_set.{name}", f"probe_set.{name}")).cast("long")
+
+    passes = reduce(and_, (common(name) > 0 for name in further), F.lit(True))
+    sizes = F.size("other_set.shingles").cast("long") + F.size("probe_set.shingles")
+    linked = both.where(F.when(passes, similarity.reached_by(common("shingles"), sizes)))
+    return linked.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
