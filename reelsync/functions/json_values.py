@@ -6,21 +6,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.functions.fields import evaluated_once
+from reelsync.functions.large_json import parse_large_json
 from reelsync.session import configure
 
+# No text of at most so many bytes reaches any size limit of Spark's parser.
+SHORTEST_OVER_LIMITS = 1000
+
 
 def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add column ``name``: column ``text`` parsed, if it is exactly one standard JSON object, else null.
 
     Spark's parser ignores whatever follows the first value. So the text is parsed inside an array,
     followed by its own hash, and is whole only if that hash turns up as the second element.
+    A long text that it refuses may merely exceed its size limits, and gets a second, strict parse without them.
     """
     configure(rows.sparkSession)
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
-    whole = F.col(text).rlike(r"\A[ \t\r\n]*+\{") & (F.try_variant_get(name, "$[1]", "string") == seal)
-    parsed = rows.withColumn(name, evaluated_once(sealed))
-    return parsed.withColumn(name, F.when(whole, F.try_variant_get(name, "$[0]", "variant")))
+    opens = F.col(text).rlike(r"\A[ \t\r\n]*+\{")
+    whole = opens & (F.try_variant_get(name, "$[1]", "string") == seal)
+    refused = F.col(name).isNull() & (F.octet_length(text) > SHORTEST_OVER_LIMITS) & opens
+    value = F.when(whole, F.try_variant_get(name, "$[0]", "variant"))
+    second_try = parse_large_json(F.when(refused, F.make_valid_utf8(text)))
+    return rows.withColumn(name, evaluated_once(sealed)).withColumn(name, evaluated_once(value.otherwise(second_try)))
 
 
 def field(value: Column | str, path: str) -> Column:

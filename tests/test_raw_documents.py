@@ -62,6 +62,24 @@ def test_verdicts_on_generated_bodies(spark):
     assert_rows(checked, [(*write.values(), *verdict_of(write)) for write in writes])
 
 
+def test_bodies_beyond_the_limits_of_the_built_in_parser_get_their_true_verdicts(spark):
+    # These bodies are made up for the test.
+    name, deep = "n" * 50_001, "[{\"a\": " * 20_000 + "1" + "}]" * 20_000
+    expected = {
+        f'{{"title": "{"x" * 21_000_000}"}}': ("accepted", []),
+        f'{{"rating": {"9" * 1001}, "actors": [{{"id": "é🎬", "name": [true, null]}}]}}': ("accepted", []),
+        f'{{"{name}": 1}}': ("unknown_field", [name]),
+        f'{{"title": {"[" * 1000}{"]" * 1000}}}': ("wrong_type", ["title"]),
+        f'{{"title": {deep}, "type": "]\\"}}"}}': ("wrong_type", ["title"]),
+        f'{{"title": {deep.replace("1", "NaN")}}}': ("malformed", []),
+        f'{{"title": {deep}}} x': ("malformed", []),
+        f'{{"title": {deep}': ("malformed", []),
+    }
+    writes = frame_of(spark, [("filmwork", *row) for row in enumerate(expected)], "index_name string, no long, body string")
+    verdicts = with_verdicts(writes).select("no", "verdict", "fields")
+    assert_rows(verdicts, [(number, *verdict) for number, verdict in enumerate(expected.values())])
+
+
 def test_load_keeps_the_newest_accepted_write_and_is_repeatable(spark, data_dir, tmp_path):
     writes = judged_writes(data_dir)
     expected = [document for document in load_all(writes) if document["accepted_writes"]]
