@@ -1,14 +1,15 @@
 """Terms of words that are found by the Unicode segmentation rules (UAX #29), as a search server finds them.
 
-Java's regular expressions lack the Word_Break property, so the words are found in Python.
+The words are found in the JVM. Its patterns lack the Word_Break property, so the classes below are composed from the
+properties that define it. Only a batch's distinct words reach the stemmers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import accumulate
+from functools import cache, lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
@@ -28,15 +29,21 @@ FULL_RUSSIAN_STOP_WORDS = RUSSIAN_STOP_WORDS.union(
 # They also lower-case letter by letter: İ stays one letter, and Σ does not depend on its place in the word.
 _LETTER_BY_LETTER = str.maketrans("İΣ", "iσ")
 
-_MARKS = r"[\p{WB=Extend}\p{WB=Format}\p{WB=ZWJ}]*+"
-_LETTER = r"[\p{WB=ALetter}\p{WB=Hebrew_Letter}]" + _MARKS
-_HEBREW = r"\p{WB=Hebrew_Letter}" + _MARKS
-_DIGIT = r"\p{WB=Numeric}" + _MARKS
-_KATAKANA = r"\p{WB=Katakana}" + _MARKS
-_BETWEEN_LETTERS = r"[\p{WB=MidLetter}\p{WB=MidNumLet}']" + _MARKS
-_BETWEEN_DIGITS = r"[\p{WB=MidNum}\p{WB=MidNumLet}']" + _MARKS
-_CONNECTOR = rf"(?:\p{{WB=ExtendNumLet}}{_MARKS})"
-_PICTOGRAPH = r"\p{Extended_Pictographic}" + _MARKS
+# The scripts that are written without spaces between words.
+_UNSPACED = r"\p{IsThai}\p{IsLao}\p{IsMyanmar}\p{IsKhmer}\p{IsTai_Le}\p{IsNew_Tai_Lue}\p{IsTai_Tham}\p{IsTai_Viet}"
+_KANA = r"\p{IsKatakana}〱-〵゛゜゠ーｰ"
+
+_MARKS = r"(?:(?![\x00-\xAC])[\p{M}\p{Cf}ﾞﾟ\x{1F3FB}-\x{1F3FF}&&[^​]])*+"
+_OTHER_LETTER = rf"[\p{{IsAlphabetic}}&&[^\p{{M}}\p{{IsIdeographic}}\p{{IsHiragana}}{_KANA}{_UNSPACED}]]"
+_LETTER = f"(?:[a-zA-Zа-яА-Я]|{_OTHER_LETTER}){_MARKS}"
+_HEBREW = r"[א-ײיִ-ﭏ&&\p{Lo}]" + _MARKS
+_DIGIT = r"[\p{Nd}٫]" + _MARKS
+_KATAKANA = f"[{_KANA}]{_MARKS}"
+# The punctuation that may stand inside any word, only between letters, and only between digits.
+_INNER = r".'‘’․﹒＇．"
+_BETWEEN_LETTERS = rf"[{_INNER}:··՟״‧︓﹕：]{_MARKS}"
+_BETWEEN_DIGITS = rf"[{_INNER},;;։،؍٬߸⁄﹐﹔，；]{_MARKS}"
+_CONNECTOR = rf"(?:[\p{{Pc}} ]{_MARKS})"
 
 _RUN = (
     f"(?:(?:{_LETTER}{_BETWEEN_LETTERS}(?={_LETTER})"
@@ -45,16 +52,6 @@ _RUN = (
     f"|{_DIGIT}(?:{_BETWEEN_DIGITS}(?={_DIGIT}))?)++"
     f"|(?:{_KATAKANA})++)"
 )
-WORD_PATTERN = "|".join(
-    [
-        f"{_CONNECTOR}*+{_RUN}(?:{_CONNECTOR}++{_RUN})*+{_CONNECTOR}*+",
-        rf"(?:\p{{Line_Break=Complex_Context}}{_MARKS})++",
-        rf"[\p{{Script=Han}}\p{{Script=Hiragana}}]{_MARKS}",
-        rf"{_PICTOGRAPH}(?:(?<=\u200D){_PICTOGRAPH})*+",
-        rf"(?:\p{{WB=Regional_Indicator}}{_MARKS}){{2}}",
-        r"[#*]\uFE0F?\u20E3",
-    ]
-)
 
 
 def located_terms(text: Column | str, verbatim: Column | bool = False) -> Column:
@@ -65,38 +62,45 @@ def located_terms(text: Column | str, verbatim: Column | bool = False) -> Column
     """
     send_code_with_tasks()
     located = "array<struct<position:int,term:string,start_offset:int,end_offset:int>>"
-    return F.arrow_udf(_terms_of_batches, located)(text, F.lit(verbatim))
-
+    return F.arrow_udf(_terms_of_batches, located)(_gaps_and_words(text), F.lit(verbatim))
+
+
+@cache
+def _word_pattern() -> str:
+    runs = regex.finditer(r"\p{Extended_Pictographic}+", "".join(map(chr, range(0x20000))))
+    ranges = "".join(rf"\x{{{run.start():X}}}-\x{{{run.end() - 1:X}}}" for run in runs)
+    pictograph = f"[{ranges}]{_MARKS}"
+    beyond_ascii = [
+        rf"(?:[{_UNSPACED}&&[\p{{L}}\p{{M}}]]{_MARKS})++",
+        rf"[\p{{IsHan}}\p{{IsHiragana}}]{_MARKS}",
+        rf"{pictograph}(?:(?<=‍){pictograph})*+",
+        rf"(?:[\x{{1F1E6}}-\x{{1F1FF}}]{_MARKS}){{2}}",
+    ]
+    word, keycap = f"{_CONNECTOR}*+{_RUN}(?:{_CONNECTOR}++{_RUN})*+{_CONNECTOR}*+", r"[#*]️?⃣"
+    return rf"(?! )(?:{word}|{keycap}|(?!\p{{ASCII}})(?:{'|'.join(beyond_ascii)}))"
 
-def _terms_of_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    pattern = regex.compile(WORD_PATTERN)
-    located = pa.struct(
-        {"position": pa.int32(), "term": pa.string(), "start_offset": pa.int32(), "end_offset": pa.int32()}
-    )
 
-    @lru_cache(CACHED_TOKENS_PER_TASK)
-    def reduced(word: str, verbatim: bool) -> str | None:
-        token = word.translate(_LETTER_BY_LETTER).lower()
-        return token if verbatim else term_of(token, FULL_RUSSIAN_STOP_WORDS)
+def _gaps_and_words(text: Column | str) -> Column:
+    """The whole text as a gap, a word, a gap and so on. Two control characters mark where words begin and end."""
+    marked = F.regexp_replace(F.translate(text, "\x01\x02", "  "), _word_pattern(), "\x01$0\x02")
+    overlong = rf"(?:\x01|\G(?!\A))[^\x02]{{{MAX_WORD_LENGTH}}}+(?!\x02)"
+    return F.split(F.regexp_replace(marked, overlong, "$0\x02\x01"), r"[\x01\x02]")
 
-    def terms(text: str | None, verbatim: bool) -> list[tuple[int, str, int, int]]:
-        words = enumerate(_segment(pattern, text or ""))
-        return [(place, term, start, end) for place, (word, start, end) in words if (term := reduced(word, verbatim))]
 
+def _terms_of_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    cached_term_of = lru_cache(CACHED_TOKENS_PER_TASK)(lambda token: term_of(token, FULL_RUSSIAN_STOP_WORDS))
     for texts, verbatim in batches:
-        yield pa.array(map(terms, texts.to_pylist(), verbatim.to_pylist()), pa.list_(located))
-
-
-def _segment(pattern: regex.Pattern, text: str) -> Iterator[tuple[str, int, int]]:
-    offsets = range(len(text) + 1)
-    if max(text, default="") > "\uFFFF":
-        offsets = list(accumulate((1 + (letter > "\uFFFF") for letter in text), initial=0))
-    position = 0
-    while match := pattern.search(text, position):
-        start, position = match.span()
-        if position - start > MAX_WORD_LENGTH:
-            # An overlong word is cut, and segmentation starts afresh after the cut.
-            match = pattern.match(text, start, start + MAX_WORD_LENGTH)
-            position = match.end() if match else start + 1
-        if match:
-            yield match[0], offsets[start], offsets[position]
+        pieces, rows = texts.flatten().dictionary_encode(), texts.value_parent_indices().to_numpy()
+        distinct, codes = pieces.dictionary.to_pylist(), pieces.indices.to_numpy()
+        tokens = [piece.translate(_LETTER_BY_LETTER).lower() for piece in distinct]
+        terms = pa.array([*map(cached_term_of, tokens), *tokens], pa.string())
+        terms = terms.take(codes + len(tokens) * verbatim.to_numpy(zero_copy_only=False)[rows])
+
+        widths = np.array([len(piece.encode("utf-16-le")) // 2 for piece in distinct], np.int64)[codes]
+        before, firsts = np.cumsum(widths) - widths, np.searchsorted(rows, rows)
+        places, starts = np.arange(len(rows)) - firsts, before - before[firsts]
+        kept = (places % 2 == 1) & terms.is_valid().to_numpy(zero_copy_only=False)
+        position, start, end = (values[kept].astype(np.int32) for values in (places // 2, starts, starts + widths))
+        fields = {"position": position, "term": terms.filter(kept), "start_offset": start, "end_offset": end}
+        entries = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        yield pa.ListArray.from_arrays(np.searchsorted(rows[kept], np.arange(len(texts) + 1)), entries)
