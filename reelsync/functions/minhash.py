@@ -54,15 +54,15 @@ def _signatures_of_batch(vectors: pa.Array) -> pa.Array:
     rows = vectors.value_parent_indices().to_numpy()
     starts = np.searchsorted(rows, np.arange(len(vectors)))
     drawn = np.empty((len(vectors), SIGNATURE_LENGTH), np.uint64)
-    for place, seed in enumerate(_mixed(np.arange(1, SIGNATURE_LENGTH + 1, dtype=np.uint64))):
-        hashes = _mixed(terms.view(np.uint64) ^ seed)
+    for place, seed in enumerate(mixed(np.arange(1, SIGNATURE_LENGTH + 1, dtype=np.uint64))):
+        hashes = mixed(terms.view(np.uint64) ^ seed)
         waits = -np.log((hashes + 0.5) / 2.0**64) / weights**2
         is_first = waits == np.minimum.reduceat(waits, starts)[rows]
         drawn[:, place] = np.maximum.reduceat(hashes * is_first, starts)
     return pa.ListArray.from_arrays(np.arange(0, drawn.size + 1, SIGNATURE_LENGTH), drawn.astype(np.int32).ravel())
 
 
-def _mixed(numbers: np.ndarray) -> np.ndarray:
+def mixed(numbers: np.ndarray) -> np.ndarray:
     """The output function of the SplitMix64 generator."""
     numbers = (numbers ^ (numbers >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     numbers = (numbers ^ (numbers >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)

@@ -8,10 +8,8 @@ Two sets are related if they share at least two elements. Four things keep the w
   the most links (Chiba and Nishizeki, "Arboricity and subgraph listing algorithms", 1985), so neither a
   huge set nor an element of very many sets has its links paired with each other.
 * Of the sets that share two given elements, only the first few can be best matches on those two alone.
-* Where too many of them may share a third element as well, they are cut down to such crowded elements, which makes
-  most of them equal, and that smaller problem is solved in the same way.
-
-What stays costly is very many different sets that all overlap in many elements.
+* Sets that may share a third element as well are cut down to such crowded elements, which makes many of them equal,
+  and are left to ``dense_overlap``, which compares them as rows of bits and returns only each set's best matches.
 """
 
 from __future__ import annotations
@@ -20,35 +18,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.operators.copies import CopyGroups, best_others
+from reelsync.operators.dense_overlap import BLOCK_SIZE, best_overlaps
 from reelsync.operators.frames import having_key, union_all
 from reelsync.operators.keyed import top_per_key
+from reelsync.operators.skew import join_salted
 from reelsync.scratch import stage, stage_measured
 
-# The most sets that are compared with each other directly. It grows at each deeper level, so that the levels end.
-CROWD_SIZE = 256
-CROWD_GROWTH = 4
-
 
-def most_overlapping(sets: DataFrame, count: int, crowd_size: int = CROWD_SIZE) -> DataFrame:
+def most_overlapping(sets: DataFrame, count: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """``(item, other, shared, rank)``: each item's first ``count`` related items, by overlap, then by number.
 
-    ``crowd_size`` decides how the work is divided and never changes the result.
+    ``block_size`` decides how the work is divided and never changes the result.
     """
-    best = best_others(_best_with_self(sets, count + 1, crowd_size), count)
+    best = best_others(_best_with_self(sets, count + 1, block_size), count)
     return best.toDF("item", "other", "shared", "rank")
 
 
-def _best_with_self(sets: DataFrame, count: int, crowd_size: int) -> DataFrame:
+def _best_with_self(sets: DataFrame, count: int, block_size: int) -> DataFrame:
     """``(id, other, score)`` of each item's largest overlaps, among which that with itself competes."""
     repeated = sets.groupBy("element").agg(F.count("*").alias("holders")).where("holders > 1")
-    sets = sets.join(stage(repeated), "element")
+    sets = join_salted(sets, stage(repeated), "element")
     items = stage(_describe_sets(sets).where("size > 1"))
     copies = CopyGroups(items.withColumnRenamed("item", "id"), count)
     leaders = having_key(items, "item", copies.leaders).drop("fingerprint")
     links = stage(sets.join(leaders, "item"))
 
     with_itself = leaders.selectExpr("item AS a", "item AS b", "size AS shared")
-    found = with_itself.unionByName(_overlaps(links, items.select("item", "size"), count, crowd_size))
+    found = with_itself.unionByName(_overlaps(links, items.select("item", "size"), count, block_size))
     return copies.best_matches(found.groupBy("a", "b").agg(F.max("shared").alias("score")))
 
 
@@ -62,7 +58,7 @@ def _describe_sets(sets: DataFrame) -> DataFrame:
     )
 
 
-def _overlaps(links: DataFrame, sizes: DataFrame, count: int, crowd_size: int) -> DataFrame:
+def _overlaps(links: DataFrame, sizes: DataFrame, count: int, block_size: int) -> DataFrame:
     """Rows ``(a, b, shared)`` that never overstate an overlap, and state it exactly for every item's best matches."""
     # Cycles whose busiest node is an item: two paths between the same two items.
     between_items = _paths(links.select(_element_node().alias("middle"), _item_node().alias("end")))
@@ -73,13 +69,9 @@ def _overlaps(links: DataFrame, sizes: DataFrame, count: int, crowd_size: int) -
     front = top_per_key(members, ["a", "b"], ["item"], count).selectExpr("a", "b", "item AS fellow")
     sharing_two = members.join(stage(front), ["a", "b"]).selectExpr("item AS a", "fellow AS b", "2L AS shared")
 
-    few = members.where(F.col("crowd") <= crowd_size).select("a", "b", "item")
-    fellows = few.join(few.withColumnRenamed("item", "fellow"), ["a", "b"]).where("item < fellow")
-    pairs.append(fellows.selectExpr("item AS a", "fellow AS b"))
-    if largest_crowd > crowd_size:
-        remainder = _cut_to_crowded(links, members.where(F.col("crowd") > crowd_size))
-        best = _best_with_self(remainder, count, CROWD_GROWTH * crowd_size)
-        pairs.append(best.where("id != other").selectExpr("id AS a", "other AS b"))
+    if largest_crowd > 1:
+        best = best_overlaps(_cut_to_crowded(links, members.where("crowd > 1")), count, block_size)
+        pairs.append(best.where("id != other AND score > 1").selectExpr("id AS a", "other AS b"))
 
     counted = _count_shared(union_all(pairs), links, sizes)
     return sharing_two.unionByName(counted.selectExpr("stack(2, a, b, b, a) AS (a, b)", "shared"))
@@ -104,7 +96,8 @@ def _cut_to_crowded(links: DataFrame, crowded: DataFrame) -> DataFrame:
     """Each crowded item's set from its rarest crowded element on. A pair not yet found shares nothing rarer."""
     in_crowds = links.join(crowded.selectExpr("item", "b AS element"), ["item", "element"], "left_semi")
     cuts = stage(in_crowds.groupBy("item").agg(F.min(_element_node()).alias("cut")))
-    return stage(links.join(cuts, "item").where(_element_node() >= F.col("cut")).select("item", "element"))
+    kept = links.join(cuts, "item").where(_element_node() >= F.col("cut")).groupBy(F.col("item").alias("id"))
+    return stage(kept.agg(F.sort_array(F.collect_list(_element_node()))["node"].alias("elements")))
 
 
 def _paths(links: DataFrame) -> DataFrame:

@@ -3,28 +3,35 @@
 Texts with equal terms are compared once and matched with each other exactly. Every other text gets a
 MinHash signature, and texts whose signatures agree in a band of adjacent places are candidates. Every
 reported similarity is the true cosine; only the choice of candidates is approximate.
+
+Near copies agree in almost every band, so a crowd of them is split by how they differ from its centre instead. A text's
+nearest neighbours there either share some of its differences, or share none and lie closest to the centre.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelsync.functions.fields import evaluated_once
 from reelsync.functions.minhash import SIGNATURE_LENGTH, agreement, digest, signature
+from reelsync.functions.sparse_vectors import dot_product, drawn_difference
 from reelsync.functions.terms import postings
 from reelsync.operators.copies import CopyGroups, best_others
 from reelsync.operators.frames import having_key, union_all
 from reelsync.operators.keyed import top_per_key
+from reelsync.operators.skew import hot_keys, join_salted
 from reelsync.scratch import stage, stage_counted, stage_measured
 
 # Texts with a cosine of 0.7 agree in about half of all places, and in two adjacent ones 999 times in 1000.
 # Unrelated texts that happen to share a bucket agree in about five.
 LEAST_AGREEMENT = 10
 
-# A bucket with more texts than this is split by lengthening its band, and in the end by the hash of the id.
-BUCKET_SIZE = 256
-BAND_LENGTHS = (2, 3, 5, 12, SIGNATURE_LENGTH)
+BAND_LENGTH = 2
+# A bucket with more texts than this is a crowd, and is split until its parts are no larger.
+BUCKET_SIZE = 64
+# A crowd's centre has the weights on which most of so many of its texts agree.
+CENTRE_VOTERS = 15
 
 
 def similar_texts(
@@ -56,70 +63,71 @@ def _bags(texts: DataFrame) -> DataFrame:
 
 
 def _vectors(bags: DataFrame, leaders: DataFrame, corpus_size: int) -> DataFrame:
-    """``(id, weights, norm, typicality, signature)`` of the leaders; their copies count towards a term's rarity.
-
-    ``typicality`` grows with the cosine between the text and the sum of all texts.
-    """
-    rarity = F.log(1 + corpus_size / F.count("*"))
-    totals = rarity.alias("rarity"), (F.sum("count") * rarity).alias("corpus_weight")
-    rarities = stage(bags.select(F.inline("bag")).groupBy("term").agg(*totals))
-    entries = having_key(bags, "id", leaders).select("id", F.inline("bag")).join(rarities, "term")
+    """``(id, weights, norm, signature)`` of the leaders; their copies count towards a term's rarity."""
+    rarity = F.log(1 + corpus_size / F.count("*")).alias("rarity")
+    rarities = stage(bags.select(F.inline("bag")).groupBy("term").agg(rarity))
+    entries = join_salted(having_key(bags, "id", leaders).select("id", F.inline("bag")), rarities, "term")
     weight = F.col("count") * F.col("rarity")
-    norm = F.sqrt(F.sum(weight * weight))
     vectors = entries.groupBy("id").agg(
         F.collect_list(F.struct("term", weight.alias("weight"))).alias("weights"),
-        norm.alias("norm"),
-        (F.sum(weight * F.col("corpus_weight")) / norm).cast("float").alias("typicality"),
+        F.sqrt(F.sum(weight * weight)).alias("norm"),
     )
     return vectors.withColumn("signature", signature("weights"))
 
 
 def _candidates(vectors: DataFrame, count: int, bucket_size: int) -> DataFrame:
     """Distinct pairs ``(a, b)`` that share a bucket. No bucket is paired up before it has been split to size."""
-    texts = vectors.withColumn("text", F.struct("id", digest("signature").alias("digest")))
-    banded = texts.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(SIGNATURE_LENGTH))))
+    banded = vectors.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(SIGNATURE_LENGTH))))
+    bucket = F.xxhash64(F.slice(F.concat("signature", "signature"), "band", BAND_LENGTH))
+    filed = banded.select(bucket.alias("bucket"), F.struct("id", digest("signature").alias("digest")).alias("text"))
     pairs = []
-    for length in BAND_LENGTHS:
-        bucket = F.xxhash64(F.slice(F.concat("signature", "signature"), "band", length))
-        filed = banded.select(bucket.alias("bucket"), "band", "text", "typicality")
+    while True:
         sizes, measured = stage_measured(filed.groupBy("bucket").count().where("count > 1"), largest=F.max("count"))
-        members = stage(filed.join(sizes, "bucket"))
+        members = stage(join_salted(filed, sizes, "bucket"))
         pairs.append(_pairs_in_buckets(members.where(F.col("count") <= bucket_size)))
         if (measured["largest"] or 0) <= bucket_size:
             break
-        crowded = members.where(F.col("count") > bucket_size)
-        # The nearest neighbours in a crowd are mostly its most typical texts, so every member meets those.
-        hosts = top_per_key(crowded, ["bucket"], [F.desc("typicality"), "text.id"], count + 1)
+        crowded = stage(_around_centres(members.where(F.col("count") > bucket_size), vectors))
+        hosts = top_per_key(crowded, ["bucket"], [F.desc("closeness"), "text.id"], 2 * count)
         hosts = stage(hosts.selectExpr("bucket", "text AS b"))
-        pairs.append(crowded.join(hosts, "bucket").selectExpr("text AS a", "b"))
-        banded = texts.join(crowded.select("text.id", "band"), "id")
-    else:
-        part = F.pmod(F.xxhash64("text.id", "band"), F.ceil(F.col("count") / bucket_size))
-        pairs.append(_pairs_in_buckets(crowded.withColumn("bucket", F.xxhash64("bucket", part))))
+        pairs.append(join_salted(crowded.selectExpr("bucket", "text AS a"), hosts, "bucket").select("a", "b"))
+        filed = crowded.selectExpr("xxhash64(bucket, difference) AS bucket", "text")
 
     likely = union_all(pairs).where(agreement(F.col("a.digest"), F.col("b.digest")) >= LEAST_AGREEMENT)
     return likely.where("a.id != b.id").selectExpr("least(a.id, b.id) AS a", "greatest(a.id, b.id) AS b").distinct()
 
 
+def _around_centres(crowded: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Each text's ``closeness`` to the centre of its bucket, and one ``difference`` from that centre.
+
+    At least half of the voters lack any given difference, so splitting by it always makes a crowd smaller.
+    """
+
+    def with_weights(rows: DataFrame) -> DataFrame:
+        return rows.select("bucket", "text", "text.id").join(vectors.drop("signature"), "id")
+
+    voters = top_per_key(crowded, ["bucket"], [F.xxhash64("bucket", "text.id")], CENTRE_VOTERS)
+    ballots = with_weights(voters).withColumn("voters", F.count("*").over(Window.partitionBy("bucket")))
+    votes = ballots.select("bucket", "voters", F.explode("weights").alias("entry")).groupBy("bucket", "voters", "entry")
+    agreed = F.collect_list(F.when(2 * F.col("count") > F.col("voters"), F.col("entry"))).alias("centre")
+    centres = stage(votes.count().groupBy("bucket").agg(agreed))
+    return join_salted(with_weights(crowded), centres, "bucket", hot=hot_keys(crowded, "bucket")).select(
+        "bucket",
+        "text",
+        (dot_product("weights", "centre") / F.col("norm")).alias("closeness"),
+        drawn_difference("weights", "centre", "bucket").alias("difference"),
+    )
+
+
 def _pairs_in_buckets(members: DataFrame) -> DataFrame:
     a, b = (members.selectExpr("bucket", f"text AS {side}") for side in "ab")
     return a.join(b, "bucket").where("a.id < b.id").select("a", "b")
 
 
 def _with_cosine(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    both = pairs = stage(pairs)
     for side in "ab":
-        pairs = pairs.join(vectors.select("id", "weights", "norm").toDF(side, f"{side}_weights", f"{side}_norm"), side)
-    # Sorted together, the two entries of a shared term lie side by side.
-    dot_product = F.expr(
-        """aggregate(
-            sort_array(concat(a_weights, b_weights)),
-            named_struct('term', bigint(NULL), 'weight', 0D, 'total', 0D),
-            (seen, entry) -> named_struct(
-                'term', entry.term,
-                'weight', entry.weight,
-                'total', seen.total + if(entry.term = seen.term, entry.weight * seen.weight, 0D)
-            )
-        ).total"""
-    )
-    cosine = F.least(dot_product / (F.col("a_norm") * F.col("b_norm")), F.lit(1.0))
-    return pairs.select("a", "b", evaluated_once(cosine).alias("score"))
+        own = vectors.select("id", "weights", "norm").toDF(side, f"{side}_weights", f"{side}_norm")
+        both = join_salted(both, own, side, hot=hot_keys(pairs, side))
+    cosine = F.least(dot_product("a_weights", "b_weights") / (F.col("a_norm") * F.col("b_norm")), F.lit(1.0))
+    return both.select("a", "b", evaluated_once(cosine).alias("score"))

@@ -1,14 +1,26 @@
-"""Joins in which a few keys hold a large share of the rows."""
+"""Joins and lists in which a few keys hold a large share of the rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelsync.operators.frames import union_all
+
 # At most this many keys are split, which bounds the broadcast. Any other key holds a smaller share than one in so many.
 MOST_HOT_KEYS = 10_000
 ROWS_PER_PART = 200
 MOST_PARTS = 4096
+# A list of more values is sorted in ranges, one for each beginning of so many characters.
+LONGEST_PLAIN_LIST, RANGE_PREFIX = 2000, 3
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark, by its own estimate, would broadcast the rows. Then no task can be overloaded by them."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 def hot_keys(rows: DataFrame, key: str, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
@@ -18,15 +30,60 @@ def hot_keys(rows: DataFrame, key: str, rows_per_part: int = ROWS_PER_PART) -> D
     return counts.orderBy(F.desc("_rows"), key).limit(MOST_HOT_KEYS).select(key, parts.alias("_parts"))
 
 
-def join_salted(many: DataFrame, one: DataFrame, key: str, how: str = "inner", hot: DataFrame | None = None) -> DataFrame:
+def join_salted(
+    many: DataFrame, one: DataFrame, key: str, how: str = "inner", hot: DataFrame | None = None
+) -> DataFrame:
     """Join ``many`` with ``one`` on ``key``, dealing the rows of each hot key of ``many`` over several tasks.
 
     The rows of ``one`` are repeated once per part of their key. ``how`` is an inner, left, semi or anti join.
     ``hot`` is the result of ``hot_keys``, for callers that can count the keys more cheaply than from ``many``.
-    The salt is a hash of the row, so a retried task deals its rows as before.
+    The salt is a hash of the row, so a retried task deals its rows as before. A join that Spark will do by
+    broadcast shuffles nothing, and needs no salt.
     """
+    if is_small(one) or (how == "inner" and is_small(many)):
+        return many.join(one, key, how)
     hot = F.broadcast(hot_keys(many, key) if hot is None else hot)
     parts = F.coalesce("_parts", F.lit(1))
     dealt = many.join(hot, key, "left").withColumn("_salt", F.pmod(F.hash(*many.columns), parts))
     repeated = one.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return dealt.drop("_parts").join(repeated.drop("_parts"), [key, "_salt"], how).drop("_salt")
+
+
+def linked_to(links: DataFrame, column: str, rows: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """The links whose ``column`` is the ``id`` of one of the rows."""
+    return join_salted(links, rows.select(F.col("id").alias(column)), column, "left_semi", hot).select(*links.columns)
+
+
+def with_links(rows: DataFrame, links: DataFrame, key: str) -> DataFrame:
+    """The left outer join of rows with their links, of which one row may have very many."""
+    if is_small(links):
+        return rows.join(links, key, "left")
+    return union_all([rows.join(links.select(key).distinct(), key, "left_anti"), join_salted(links, rows, key)])
+
+
+def sorted_lists(
+    rows: DataFrame,
+    key: str,
+    order: str,
+    values: Mapping[str, Column],
+    collect: Callable[[Column], Column] = F.collect_list,
+    counted: DataFrame | None = None,
+) -> DataFrame:
+    """Per ``key``, an ascending array of each of the ``values``, which must ascend with the text column ``order``.
+
+    A long list is collected and sorted in ranges of ``order`` by many tasks, and the last task only joins them up.
+    ``counted`` has about the same keys as ``rows`` and is cheaper to read.
+    """
+
+    def listed(value: Column) -> Column:
+        return F.sort_array(collect(value))
+
+    counted = rows if counted is None else counted
+    lists = [listed(value).alias(name) for name, value in values.items()]
+    if is_small(counted):
+        return rows.groupBy(key).agg(*lists)
+    hot = F.broadcast(hot_keys(counted, key, LONGEST_PLAIN_LIST))
+    ranges = rows.join(hot, key, "left_semi").groupBy(key, F.left(order, F.lit(RANGE_PREFIX))).agg(*lists)
+    parts = union_all([rows.join(hot, key, "left_anti"), ranges.select(key, *values)])
+    whole = (F.concat(listed(value), F.flatten(F.sort_array(F.collect_list(name)))) for name, value in values.items())
+    return parts.groupBy(key).agg(*whole).toDF(key, *values)

@@ -107,7 +107,7 @@ def recall_of(found, texts):
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = vectors @ vectors.T
     np.fill_diagonal(cosines, 0)
-    true_lists = [[value for value in sorted(line, reverse=True)[:5] if value >= 0.7] for line in cosines.tolist()]
+    true_lists = [[value for value in np.sort(line)[:-6:-1] if value >= 0.7] for line in cosines]
 
     assert len({pair[:2] for pair in found}) == len(found)
     assert max(Counter(name for name, _, _ in found).values()) <= 5
@@ -134,3 +134,17 @@ def test_similar_texts_among_crowds_of_copies_and_near_copies(spark):
     texts |= {f"other{number}": words(30) for number in range(300)}
     found = similar_texts(frame_of(spark, texts.items(), "id string, text string"), 5, 0.7, 5, bucket_size=16)
     assert recall_of(tuples_of(found), texts) >= 0.9
+
+
+def test_similar_films_when_a_third_are_small_edits_of_one_text(spark, large_sample_dir):
+    dice = random.Random(5)
+    texts = {film["id"]: film["description"] for film in sql_rows(large_sample_dir, "FROM film ORDER BY id LIMIT 6000")}
+    words = " ".join(filter(None, texts.values())).split()
+    original = next(text.split() for text in texts.values() if text and 50 < len(text.split()) < 70)
+    for name in list(texts)[::3]:
+        edited = list(original)
+        for place in dice.sample(range(len(edited)), dice.randint(1, 4)):
+            edited[place] = dice.choice(["", dice.choice(words), f"{edited[place]} {dice.choice(words)}"])
+        texts[name] = " ".join(edited)
+    found = similar_texts(frame_of(spark, texts.items(), "id string, text string").repartition(8), 5, 0.7, 5)
+    assert recall_of(tuples_of(found), texts) >= 0.95
