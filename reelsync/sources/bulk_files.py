@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelsync.functions.fields import or_zero
-from reelsync.scratch import stage, stage_measured
+from reelsync.session import send_code_with_tasks
 from reelsync.sources.batches import BatchFolder
 
 DOCUMENTS_PER_FILE = 20_000
+Batches = Iterator[pa.RecordBatch]
+Split = tuple[str, int]
 ACTION_SCHEMA = "index struct<_index: string, _id: string>"
 
 
@@ -18,9 +26,13 @@ class TruncatedBulkFile(ValueError):
 
 
 def bulk_pair() -> Column:
-    """The two lines for a row of ``(index_name, id, document)``, without the final line break."""
-    action = F.struct(F.struct(F.col("index_name").alias("_index"), F.col("id").alias("_id")).alias("index"))
-    return F.concat(F.to_json(action), F.lit("\n"), "document")
+    """The two lines for a row of ``(index_name, id, document)``, without the final line break.
+
+    A null document gives the single line that deletes its id, which is for live delivery and not for files.
+    """
+    target = F.struct(F.col("index_name").alias("_index"), F.col("id").alias("_id"))
+    index, delete = (F.to_json(F.struct(target.alias(action))) for action in ("index", "delete"))
+    return F.coalesce(F.concat(index, F.lit("\n"), "document"), delete)
 
 
 def write_bulk_files(documents: DataFrame, folder: str, documents_per_file: int = DOCUMENTS_PER_FILE) -> str:
@@ -41,41 +53,55 @@ def newest_export(spark: SparkSession, folder: str) -> str | None:
 def read_bulk_files(spark: SparkSession, *paths: str) -> DataFrame:
     """``(index_name, doc_id, body)`` for each pair of lines; ``body`` is the second line, verbatim.
 
-    Lines pair by their place in the file alone. A large file is read in splits, and each split learns
-    from the line counts of those before it whether it starts with an action or with a document.
+    Lines pair by their place in the file alone, within the task that reads them, so no document is shuffled. A large
+    file is read in splits. A first pass counts their lines, and hands an action that ends one split to the next.
     """
-    text = spark.read.text(list(paths), lineSep="\n")
-    lines = stage(
-        text.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            "value",
-        )
-    )
-    line_no = F.col("serial") + F.col("shift")
-    numbered = lines.join(_split_shifts(lines), ["file", "split"]).withColumn("pair_no", F.shiftright(line_no, 1))
-    pair = ["file_no", "pair_no"]
-    actions = numbered.where(line_no % 2 == 0).select(*pair, F.from_json("value", ACTION_SCHEMA).alias("action"))
-    bodies = numbered.where(line_no % 2 == 1).select(*pair, F.col("value").alias("body"))
-    return bodies.join(actions, pair).selectExpr(
-        "action.index._index AS index_name", "action.index._id AS doc_id", "body"
-    )
-
-
-def _split_shifts(lines: DataFrame) -> DataFrame:
-    """Per file and split, a ``file_no`` and the ``shift`` from a line's serial number to its place in the file."""
-    splits = lines.groupBy("file", "split").agg(F.min("serial").alias("first"), F.count("*").alias("lines"))
-    in_file = Window.partitionBy("file")
-    earlier = F.sum("lines").over(in_file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1))
-    shifts = splits.withColumns(
-        {
-            "file_no": F.min("first").over(in_file),
-            "shift": or_zero(earlier) - F.col("first"),
-            "total": F.sum("lines").over(in_file),
-        }
+    send_code_with_tasks()
+    lines = spark.read.text(list(paths), lineSep="\n").selectExpr(
+        "_metadata.file_path AS file", "_metadata.file_block_start AS split", "value"
     )
-    shifts, found = stage_measured(shifts, truncated=F.min(F.when(F.col("total") % 2 == 1, F.col("file"))))
-    if found["truncated"]:
-        raise TruncatedBulkFile(f"{found['truncated']} ends between an action and its document")
-    return shifts.select("file", "split", "file_no", "shift")
+    pairs = lines.mapInArrow(partial(_paired, _open_actions(lines)), "action string, body string")
+    parsed = pairs.withColumn("action", F.from_json("action", ACTION_SCHEMA))
+    return parsed.selectExpr("action.index._index AS index_name", "action.index._id AS doc_id", "body")
+
+
+def _open_actions(lines: DataFrame) -> dict[Split, str]:
+    """The action that precedes each split which starts with a document: at most one short line per split."""
+    splits = lines.mapInArrow(_summarized, "file string, split long, lines long, last string")
+    in_order = Window.partitionBy("file").orderBy("split")
+    marked = splits.withColumns({"through": F.sum("lines").over(in_order), "next": F.lead("split").over(in_order)})
+    ends = marked.where(F.col("through") % 2 == 1).select("file", "next", "last").collect()
+    if truncated := [file for file, following, _ in ends if following is None]:
+        raise TruncatedBulkFile(f"{min(truncated)} ends between an action and its document")
+    return {(file, following): action for file, following, action in ends}
+
+
+def _by_split(batches: Batches) -> Iterator[tuple[Split, Iterator[pa.Array]]]:
+    """A task's splits, each with its lines in order."""
+
+    def runs() -> Iterator[tuple[Split, pa.Array]]:
+        for batch in batches:
+            ends = (pc.run_end_encode(batch[name]).run_ends.to_pylist() for name in ("file", "split"))
+            for start, end in pairwise(sorted({0}.union(*ends))):
+                yield (batch["file"][start].as_py(), batch["split"][start].as_py()), batch["value"][start:end]
+
+    return ((split, map(itemgetter(1), own)) for split, own in groupby(runs(), itemgetter(0)))
+
+
+def _summarized(batches: Batches) -> Batches:
+    for (file, split), parts in _by_split(batches):
+        count = 0
+        for lines in parts:
+            count += len(lines)
+        yield pa.record_batch({"file": [file], "split": [split], "lines": [count], "last": lines[-1:]})
+
+
+def _paired(open_actions: Mapping[Split, str], batches: Batches) -> Batches:
+    for split, parts in _by_split(batches):
+        unpaired = pa.array([open_actions[split]] if split in open_actions else [], pa.string())
+        for part in parts:
+            lines = pa.concat_arrays([unpaired, part])
+            even = len(lines) - len(lines) % 2
+            unpaired = lines[even:]
+            if even:
+                yield pa.record_batch({"action": lines[0:even:2], "body": lines[1:even:2]})
