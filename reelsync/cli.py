@@ -15,6 +15,9 @@ from threading import Event
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsync import plans, streaming
+from reelsync.model import LOG_SCHEMAS
+from reelsync.plans.catalog.extract import extract_changes
+from reelsync.plans.sync.journal import JournalSync
 from reelsync.plans.sync.runner import Sync
 from reelsync.session import build_session
 from reelsync.settings import SyncSettings, load_settings
@@ -75,7 +78,24 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     sync = Sync(spark, settings)
     job = StreamingSync(spark, sync.open_catalog, sync.indexes, work_dir)
     changes = watch_folder(spark, arguments.changes, "catalog_change", arguments.files_per_batch)
-    start(changes, job.apply, work_dir, settings.poll_seconds if arguments.follow else None).awaitTermination()
+
+    def apply(batch: DataFrame, label: str) -> None:
+        settings.backoff.run(lambda: job.apply(batch, label))
+
+    start(changes, apply, work_dir, settings.poll_seconds if arguments.follow else None).awaitTermination()
+
+
+def _journal(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Apply the new link edits and deletes in a folder of journal files to the indexes."""
+    settings, sync = arguments.settings, Sync(spark, arguments.settings)
+    job = JournalSync(spark, sync.open_catalog, sync.indexes, f"{settings.state}/journal")
+    journal = spark.read.schema(LOG_SCHEMAS["catalog_journal"]).parquet(arguments.journal)
+    settings.backoff.run(lambda: (job.sync_links(journal), job.sync_deletes(journal)))
+
+
+def _extract(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Store the source rows that changed after the default cursor, as changed_rows in the output folder."""
+    extract_changes(spark, arguments.settings)
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -129,6 +149,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     command("rebuild", _rebuild)
     command("resync", _resync).add_argument("--days", type=float, required=True, help="the length of the window")
+    command("journal", _journal).add_argument("journal", help="the Parquet file or folder of the journal")
+    command("extract", _extract)
     command("compact", _compact)
 
     commands.add_parser("jobs", help="List the jobs that 'run' takes.")

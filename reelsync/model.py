@@ -64,6 +64,9 @@ LOG_SCHEMAS = {
     "catalog_change": record(change_id=LONG, entity=TEXT, id=TEXT, updated_at=TIME, committed_at=TIME, **VALUE_COLUMNS),
     "index_write": record(write_id=LONG, batch_id=LONG, index_name=TEXT, doc_id=TEXT, sent_at=TIME, body=TEXT),
     "bulk_reply": record(reply_id=LONG, batch_id=LONG, received_at=TIME, http_status=INT, body=TEXT),
+    "catalog_journal": record(
+        entry_id=LONG, committed_at=TIME, table_name=TEXT, action=TEXT, left_id=TEXT, right_id=TEXT
+    ),
 }
 
 TABLE_SCHEMAS = CATALOG_SCHEMAS | LOG_SCHEMAS

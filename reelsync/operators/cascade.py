@@ -7,10 +7,11 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsync.model import FILM, GENRE, PERSON
+from reelsync.model import ENTITY_TABLES, FILM, GENRE, PERSON
 from reelsync.operators.catalog import Catalog
 from reelsync.operators.documents import build_documents
 from reelsync.operators.frames import union_tagged
+from reelsync.operators.skew import linked_to
 from reelsync.scratch import stage
 
 
@@ -20,8 +21,10 @@ def changed_ids(changed: DataFrame, entity: str) -> DataFrame:
 
 def links_to_changed(catalog: Catalog, changed: DataFrame, entity: str) -> DataFrame:
     """``(film_id, member_id)`` for each link to a changed person, or to a changed genre."""
-    links, member = (catalog.credits, "person_id") if entity == PERSON else (catalog.film_genre, "genre_id")
-    return catalog.only(links, member, changed_ids(changed, entity)).selectExpr("film_id", f"{member} AS member_id")
+    ids = changed_ids(changed, entity)
+    near = catalog.focused(ENTITY_TABLES[entity], ids)
+    links, member = (near.credits, "person_id") if entity == PERSON else (near.film_genre, "genre_id")
+    return linked_to(links.selectExpr("film_id", f"{member} AS member_id"), "member_id", ids)
 
 
 def film_hits(catalog: Catalog, changed: DataFrame, feeds: Collection[str]) -> DataFrame:
@@ -38,13 +41,16 @@ def affected_indexes(feeds: Collection[str]) -> list[str]:
     return [FILM, *(entity for entity in (PERSON, GENRE) if entity in feeds)] if feeds else []
 
 
+def outdated_ids(catalog: Catalog, changed: DataFrame, feeds: Collection[str], index_name: str) -> DataFrame:
+    """The ids of those documents of one index that the ``changed`` rows of the feeds make outdated."""
+    if index_name != FILM or set(feeds) == {FILM}:
+        return changed_ids(changed, index_name)
+    return stage(film_hits(catalog, changed, feeds).select("id").distinct())
+
+
 def rebuild_documents(catalog: Catalog, changed: DataFrame, feeds: Collection[str], index_name: str) -> DataFrame:
-    """The documents of one index that the ``changed`` rows of the feeds make outdated, each built once.
+    """The outdated documents of one index, each built once.
 
     Links are narrowed by the affected films, not by the changed members, so a film keeps its whole cast.
     """
-    if index_name != FILM:
-        return build_documents(catalog, index_name, changed_ids(changed, index_name))
-    if set(feeds) == {FILM}:
-        return build_documents(catalog, FILM, changed_ids(changed, FILM))
-    return build_documents(catalog, FILM, stage(film_hits(catalog, changed, feeds).select("id").distinct()))
+    return build_documents(catalog, index_name, outdated_ids(catalog, changed, feeds, index_name))

@@ -4,21 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from copy import copy
-from functools import cache, cached_property
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsync.model import CREDIT_TABLES, ENTITIES, ENTITY_ROW, ENTITY_TABLES
-from reelsync.operators.frames import having_key, union_all, union_tagged
+from reelsync.model import CATALOG_SCHEMAS, CREDIT_TABLES, ENTITIES, ENTITY_ROW, ENTITY_TABLES, LINK_TARGETS
+from reelsync.operators.frames import union_all, union_tagged
 from reelsync.operators.keyed import upsert
 
 
 class Catalog:
-    """The catalog as DataFrames. ``load`` opens a table by name, and is called only for tables in use."""
+    """The catalog as DataFrames. ``load`` opens a table by name, and is called only for tables in use.
 
-    def __init__(self, load: Callable[[str], DataFrame]):
+    A source with indexes also gives ``look_up(table, column, ids)``, which fetches just the rows with those ids.
+    """
+
+    def __init__(
+        self, load: Callable[[str], DataFrame], look_up: Callable[[str, str, DataFrame], DataFrame] | None = None
+    ):
         self.table = cache(load)
+        self._fetch = look_up
 
     @property
     def film(self) -> DataFrame:
@@ -36,24 +42,44 @@ class Catalog:
     def film_genre(self) -> DataFrame:
         return self.table("film_genre")
 
-    @cached_property
+    @property
     def credits(self) -> DataFrame:
         """The three credit tables as ``(path, film_id, person_id)``, with repeated and dangling links."""
         return union_tagged("path", {path: self.table(name) for path, name in CREDIT_TABLES.items()})
 
-    @cached_property
+    @property
     def links(self) -> DataFrame:
         """Credits and genre links together as ``(path, film_id, member_id)``."""
         genres = self.film_genre.select(F.lit("genres").alias("path"), "film_id", F.col("genre_id").alias("member_id"))
         return self.credits.withColumnRenamed("person_id", "member_id").unionByName(genres)
 
-    def only(self, rows: DataFrame, column: str, ids: DataFrame | None) -> DataFrame:
-        """Those of the catalog's ``rows`` whose ``column`` is among ``ids``; all of them without ``ids``."""
-        return rows if ids is None else having_key(self.prefilter(rows, column, ids), column, ids)
+    def focused(self, table: str, ids: DataFrame | None, links: bool = True) -> Catalog:
+        """The catalog for a caller that uses only the ``ids`` of one table, and only the ``links`` to them.
 
-    def prefilter(self, rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-        """Ahead of a join with ``ids``, let a source with indexes skip the rows whose ``column`` is not among them."""
-        return rows
+        A source with indexes then skips all other such rows. Any other source keeps them, so the caller still joins.
+        """
+        if ids is None or self._fetch is None:
+            return self
+
+        def load(name: str) -> DataFrame:
+            pointing = [column for column in CATALOG_SCHEMAS[name].names if links and LINK_TARGETS.get(column) == table]
+            columns = ["id"] if name == table else pointing
+            return self._fetch(name, columns[0], ids) if columns else self.table(name)
+
+        focused = copy(self)
+        focused.table = cache(load)
+        return focused
+
+    def overlaid(self, change: Callable[[str, DataFrame], DataFrame]) -> Catalog:
+        """The catalog with ``change(name, rows)`` applied to whatever is read of each table."""
+        overlaid = copy(self)
+        overlaid.table = cache(lambda name: change(name, self.table(name)))
+        overlaid._fetch = self._fetch and (lambda name, column, ids: change(name, self._fetch(name, column, ids)))
+        return overlaid
+
+    def sort_key(self, entity: str, text_id: Column) -> Column:
+        """An id in the form by which the source orders that entity's rows of equal time."""
+        return text_id
 
     def entity(self, entity: str) -> DataFrame:
         return self.table(ENTITY_TABLES[entity])
@@ -72,12 +98,9 @@ class Catalog:
         """The catalog after ``edits``, at most one per entity and id, have replaced or added their rows."""
         entities = {table: entity for entity, table in ENTITY_TABLES.items()}
 
-        def load(name: str) -> DataFrame:
-            rows = self.table(name)
+        def change(name: str, rows: DataFrame) -> DataFrame:
             if name not in entities:
                 return rows
             return upsert(rows, edits.where(F.col("entity") == entities[name]).select(*rows.columns), ["id"])
 
-        edited = copy(self)
-        edited.table = cache(load)
-        return edited
+        return self.overlaid(change)

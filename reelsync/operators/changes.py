@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.functions.times import format_time, parse_time, shift_time
+from reelsync.model import ENTITIES
 from reelsync.operators.catalog import Catalog
 from reelsync.operators.frames import union_all
 from reelsync.operators.keyed import latest
@@ -40,17 +42,25 @@ class Cursor:
 EPOCH = Cursor.at("1970-01-01")
 
 
-def is_pending(cursor: Cursor | None) -> Column:
-    """Whether a row lies past the cursor. Without a cursor every dated row does; an undated one never."""
+def is_pending(cursor: Cursor | None, sort_key: Callable[[Column], Column] = lambda text: text) -> Column:
+    """Whether a row lies past the cursor. Without a cursor every dated row does; an undated one never.
+
+    ``sort_key`` turns an id into the form by which rows of equal time are ordered.
+    """
     updated_at = F.col("updated_at")
     if cursor is None:
         return updated_at.isNotNull()
     time = parse_time(cursor.time)
     if cursor.id is None:
         return updated_at > time
-    position = F.struct(time.alias("updated_at"), F.lit(cursor.id).alias("id"))
+    position = feed_position(time, sort_key(F.lit(cursor.id)))
     # Only the plain bound is pushed to the source, so a database's collation never orders the ids.
-    return (updated_at >= time) & (F.struct(*FEED_ORDER) > position)
+    return (updated_at >= time) & (feed_position(updated_at, sort_key(F.col("id"))) > position)
+
+
+def feed_position(updated_at: Column, key: Column) -> Column:
+    """A value that orders the rows of a feed."""
+    return F.struct(updated_at.alias("updated_at"), key.alias("id"))
 
 
 def is_within(cursor: Cursor, look_back: timedelta) -> Column:
@@ -66,7 +76,11 @@ def next_page(rows: DataFrame, cursor: Cursor | None, page_size: int | None = No
 
 def pending_rows(catalog: Catalog, cursors: Mapping[str, Cursor | None], page_size: int | None = None) -> DataFrame:
     """``(entity, id, updated_at)`` of the next page of each feed in ``cursors``."""
-    return union_all(next_page(catalog.stamps(feed), cursor, page_size) for feed, cursor in cursors.items())
+
+    def pending(feed: str) -> DataFrame:
+        return catalog.stamps(feed).where(is_pending(cursors[feed], partial(catalog.sort_key, feed)))
+
+    return union_all(next_page(pending(feed), None, page_size) for feed in cursors)
 
 
 def feed_ends(changed: DataFrame) -> DataFrame:
@@ -77,9 +91,18 @@ def feed_ends(changed: DataFrame) -> DataFrame:
     return ends.select("entity", "found", next_cursor.alias("next_cursor"), F.col("end.id").alias("next_id"))
 
 
+def feed_summary(catalog: Catalog, feed: str) -> Column:
+    """An aggregate of ``(entity, id, updated_at)``: one feed's dated rows ``found``, and the last's ``time`` and ``id``."""
+    in_feed = (F.col("entity") == feed) & F.col("updated_at").isNotNull()
+    end = F.max(F.when(in_feed, feed_position(F.col("updated_at"), catalog.sort_key(feed, F.col("id")))))
+    time, last_id = format_time(end["updated_at"]), end["id"].cast("string")
+    return F.struct(F.count_if(in_feed).alias("found"), time.alias("time"), last_id.alias("id"))
+
+
 def end_cursors(catalog: Catalog, *feeds: str) -> dict[str, Cursor]:
     """The cursor after the last dated row of each of the given feeds, or of all three, that has such a row."""
-    return {end.entity: Cursor(end.next_cursor, end.next_id) for end in feed_ends(catalog.stamps(*feeds)).collect()}
+    ends = catalog.stamps(*feeds).agg(*(feed_summary(catalog, feed).alias(feed) for feed in feeds or ENTITIES)).first()
+    return {feed: Cursor(end.time, end.id) for feed, end in ends.asDict().items() if end.found}
 
 
 def distinct_changes(changes: DataFrame, *columns: str) -> DataFrame:

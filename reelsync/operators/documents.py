@@ -1,28 +1,30 @@
 """Folding the catalog's many-to-many relations into one nested document per film, person and genre.
 
 A document holds its lists whole, so this is the one place where all links of a film or person meet in a
-row. They are combined in each map task first, and jobs that need no documents work on the links instead.
+row. A long list is sorted in parts by many tasks first, and jobs that need no documents work on the links instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.functions.fields import document_json, full_name, or_empty
-from reelsync.model import CREDIT_KINDS, ENTITIES, FILM, GENRE, INDEXES, MEMBER_PATHS, PERSON
+from reelsync.model import CREDIT_KINDS, ENTITIES, ENTITY_TABLES, FILM, GENRE, INDEXES, MEMBER_PATHS, PERSON
 from reelsync.operators.catalog import Catalog
-from reelsync.operators.frames import union_tagged
-from reelsync.operators.relations import named_members, role_titles
+from reelsync.operators.frames import having_key, union_tagged
+from reelsync.operators.relations import member_entity, named_members, role_titles
+from reelsync.operators.skew import linked_to, sorted_lists
 from reelsync.scratch import stage
 
 
-def member_arrays(members: DataFrame) -> DataFrame:
+def member_arrays(catalog: Catalog, links: DataFrame) -> DataFrame:
     """Per ``film_id``, one array of ``(id, name)`` for each path, ascending by id, all in one shuffle."""
     member = F.struct(F.col("member_id").alias("id"), "name")
-    return members.groupBy("film_id").agg(*(_sorted_on_path(path, member).alias(path) for path in MEMBER_PATHS))
+    arrays = {path: _on_path(path, member) for path in MEMBER_PATHS}
+    return sorted_lists(named_members(catalog, links), "film_id", "member_id", arrays, counted=links)
 
 
 def role_arrays(roles: DataFrame) -> DataFrame:
@@ -32,13 +34,13 @@ def role_arrays(roles: DataFrame) -> DataFrame:
 
 def film_arrays(credits: DataFrame) -> DataFrame:
     """Per ``person_id``, the ascending film ids of each kind of credit, repeats included."""
-    lists = (_sorted_on_path(path, F.col("film_id")).alias(f"films_as_{kind}") for path, kind in CREDIT_KINDS.items())
-    return credits.groupBy("person_id").agg(*lists)
+    arrays = {f"films_as_{kind}": _on_path(path, F.col("film_id")) for path, kind in CREDIT_KINDS.items()}
+    return sorted_lists(credits, "person_id", "film_id", arrays)
 
 
 def filmographies(credits: DataFrame) -> DataFrame:
     """Per ``person_id``, the distinct ``film_ids`` of all kinds of credit, ascending."""
-    return credits.groupBy("person_id").agg(F.sort_array(F.collect_set("film_id")).alias("film_ids"))
+    return sorted_lists(credits, "person_id", "film_id", {"film_ids": F.col("film_id")}, F.collect_set)
 
 
 def attach_arrays(rows: DataFrame, arrays: DataFrame) -> DataFrame:
@@ -50,19 +52,20 @@ def attach_arrays(rows: DataFrame, arrays: DataFrame) -> DataFrame:
 
 def assemble_films(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
     """Each film's own columns with its four member arrays; only for the films in ``ids``, if given."""
-    if ids is None:
-        members = named_members(catalog, catalog.links)
-    else:
+    catalog = catalog.focused("film", ids)
+    links = catalog.links
+    if ids is not None:
         # Once staged, the links of a few films are broadcast to the scan of persons instead of shuffling it.
-        links = stage(catalog.only(catalog.links, "film_id", ids))
-        members = catalog.prefilter(named_members(catalog, links), "member_id", links.selectExpr("member_id AS id"))
-    return attach_arrays(catalog.only(catalog.film, "id", ids), member_arrays(members))
+        links = stage(linked_to(links, "film_id", ids))
+        for entity in (PERSON, GENRE):
+            members = links.where(member_entity() == entity).selectExpr("member_id AS id")
+            catalog = catalog.focused(ENTITY_TABLES[entity], members, links=False)
+    return attach_arrays(_rows_of(catalog.film, ids), member_arrays(catalog, links))
 
 
 def assemble_persons(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
     """Each person's own columns with roles and the films of each kind of credit; only for ``ids``, if given."""
-    credits = catalog.only(catalog.credits, "person_id", ids)
-    return attach_arrays(_persons_with_roles(catalog, ids), film_arrays(credits))
+    return _persons_with(catalog, ids, film_arrays)
 
 
 def build_films(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
@@ -74,14 +77,13 @@ def build_films(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
 
 def build_persons(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
     """Person documents; only for the persons in ``ids``, if given. Credits of absent films count too."""
-    credits = catalog.only(catalog.credits, "person_id", ids)
-    persons = attach_arrays(_persons_with_roles(catalog, ids), filmographies(credits))
+    persons = _persons_with(catalog, ids, filmographies)
     return persons.select("id", full_name().alias("full_name"), "roles", "film_ids", F.col("birth_day").cast("string"))
 
 
 def build_genres(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
     """Genre documents; only for the genres in ``ids``, if given."""
-    return catalog.only(catalog.genre, "id", ids).select("id", F.col("title").alias("name"), "description")
+    return _rows_of(catalog.focused("genre", ids).genre, ids).select("id", F.col("title").alias("name"), "description")
 
 
 def build_documents(catalog: Catalog, entity: str, ids: DataFrame | None = None) -> DataFrame:
@@ -102,10 +104,17 @@ def route(documents: Mapping[str, DataFrame]) -> DataFrame:
     return union_tagged("index_name", texts)
 
 
-def _persons_with_roles(catalog: Catalog, ids: DataFrame | None) -> DataFrame:
-    roles = catalog.only(role_titles(catalog), "person_id", ids)
-    return attach_arrays(catalog.only(catalog.person, "id", ids), role_arrays(roles))
+def _persons_with(catalog: Catalog, ids: DataFrame | None, list_films: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    catalog = catalog.focused("person", ids)
+    roles, credits = (
+        links if ids is None else linked_to(links, "person_id", ids) for links in (role_titles(catalog), catalog.credits)
+    )
+    return attach_arrays(attach_arrays(_rows_of(catalog.person, ids), role_arrays(roles)), list_films(credits))
 
 
-def _sorted_on_path(path: str, value: Column) -> Column:
-    return F.sort_array(F.collect_list(F.when(F.col("path") == path, value)))
+def _rows_of(table: DataFrame, ids: DataFrame | None) -> DataFrame:
+    return table if ids is None else having_key(table, "id", ids)
+
+
+def _on_path(path: str, value: Column) -> Column:
+    return F.when(F.col("path") == path, value)

@@ -31,6 +31,15 @@ def literal_frame(spark: SparkSession, name: str, values: Sequence[str]) -> Data
     return spark.range(0, 1, 1, 1).select(F.explode(distinct).alias(name))
 
 
+def conformed(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """The rows with each column in its declared type, so that ids of any type become text.
+
+    Only columns that differ are cast, since a cast keeps filters on its column from reaching the source.
+    """
+    differing = (name for name, found in rows.dtypes if found != schema[name].dataType.simpleString())
+    return rows.withColumns({name: F.col(name).cast(schema[name].dataType) for name in differing})
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Prepare a scan for costly work per row: if it is too small to occupy all cores, deal it out to them.
 

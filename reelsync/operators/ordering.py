@@ -20,6 +20,8 @@ from reelsync.scratch import stage
 
 Order = Sequence[str | Column]
 
+ORDINALS_PER_RUN = 100_000
+
 
 @dataclass(frozen=True)
 class Running:
@@ -75,6 +77,19 @@ def with_position(rows: DataFrame, name: str, order: Order, group: Sequence[str]
     return sliced.join(shifts, ["_slice", "_group"]).select(*rows.columns, position.alias(name))
 
 
+def with_ordinals(counted: DataFrame, order: Order, group: Sequence[str]) -> DataFrame:
+    """Repeat each row ``count`` times, and number the repeats of each group's rows from 0 in ``ordinal``.
+
+    This suits many small groups: only a row per slice is joined back. Counting equal rows beforehand also keeps
+    a much-repeated one from filling a slice.
+    """
+    placed = with_preceding(counted, "_first", total(F.col("count")), order, group)
+    last = F.col("_first") + F.col("count") - 1
+    runs = placed.withColumn("_run", F.explode(F.sequence("_first", last, F.lit(ORDINALS_PER_RUN))))
+    ordinals = F.sequence("_run", F.least(F.col("_run") + ORDINALS_PER_RUN - 1, last)).cast("array<int>")
+    return runs.withColumn("ordinal", F.explode(ordinals)).drop("count", "_first", "_run")
+
+
 def page_of(position: Column, page_size: int) -> Column:
     """The page, from 1, on which a position from 1 lies."""
     return F.call_function("div", position - 1, F.lit(page_size)) + 1

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.functions.fields import full_name
 from reelsync.model import GENRE, PERSON
 from reelsync.operators.catalog import Catalog
-from reelsync.operators.frames import having_key, union_tagged
+from reelsync.operators.frames import union_tagged
+from reelsync.operators.ordering import with_ordinals
+from reelsync.operators.skew import hot_keys, join_salted, linked_to
+
+# Takes (member_id, name), and may drop rows or add columns. It runs once per name, however many links there are.
+Describe = Callable[[DataFrame], DataFrame]
 
 
 def person_names(catalog: Catalog) -> DataFrame:
@@ -31,28 +38,39 @@ def member_entity(path: str = "path") -> Column:
     return F.when(F.col(path) == "genres", GENRE).otherwise(PERSON)
 
 
-def named_members(catalog: Catalog, links: DataFrame) -> DataFrame:
+def named_members(catalog: Catalog, links: DataFrame, describe: Describe = lambda names: names) -> DataFrame:
     """Add each link's ``name``. Repeated links stay, and links to absent persons or genres vanish.
 
     Genres are joined apart from persons, so that their few, very frequent ids need no shuffle.
     """
     is_genre = F.col("path") == "genres"
-    persons = links.where(~is_genre).join(person_names(catalog), "member_id")
-    return persons.unionByName(links.where(is_genre).join(genre_names(catalog), "member_id"))
+    persons = join_salted(links.where(~is_genre), describe(person_names(catalog)), "member_id")
+    return persons.unionByName(join_salted(links.where(is_genre), describe(genre_names(catalog)), "member_id"))
 
 
 def film_members(catalog: Catalog) -> DataFrame:
     """``(member_id, path, film_id, name)`` for each member of each film document."""
-    return having_key(named_members(catalog, catalog.links), "film_id", catalog.film)
+    return _of_existing_films(catalog, named_members(catalog, catalog.links))
+
+
+def numbered_members(catalog: Catalog, describe: Describe = lambda names: names) -> DataFrame:
+    """Like ``film_members``, with each member's ``ordinal`` from 0 within its film and path."""
+    members = named_members(catalog, catalog.links.groupBy("path", "film_id", "member_id").count(), describe)
+    return with_ordinals(_of_existing_films(catalog, members), ["member_id"], ["film_id", "path"])
 
 
 def film_genres(catalog: Catalog) -> DataFrame:
     """The distinct ``(film_id, genre_id)`` links to existing genres."""
-    return having_key(catalog.film_genre, "genre_id", catalog.genre).distinct()
+    return linked_to(catalog.film_genre, "genre_id", catalog.genre).distinct()
 
 
 def role_titles(catalog: Catalog) -> DataFrame:
     """``(person_id, role)`` for each link to an existing role that has a title."""
-    titled = catalog.table("role_type").where(F.col("title").isNotNull())
-    roles = titled.select(F.col("id").alias("role_id"), F.col("title").alias("role"))
-    return catalog.table("person_role").join(roles, "role_id").select("person_id", "role")
+    links = catalog.table("person_role")
+    roles = catalog.focused("role_type", links.selectExpr("role_id AS id"), links=False).table("role_type")
+    titled = roles.where(F.col("title").isNotNull()).selectExpr("id AS role_id", "title AS role")
+    return join_salted(links, titled, "role_id").select("person_id", "role")
+
+
+def _of_existing_films(catalog: Catalog, members: DataFrame) -> DataFrame:
+    return linked_to(members, "film_id", catalog.film, hot_keys(catalog.links, "film_id"))

@@ -15,8 +15,10 @@ from reelsync.model import CREDIT_TABLES, ENTITIES, FILM, INDEXES, MEMBER_PATHS,
 from reelsync.operators.documents import build_documents
 from reelsync.operators.frames import having_key, union_all, union_tagged
 from reelsync.operators.keyed import latest
-from reelsync.operators.relations import member_entity, member_names
+from reelsync.operators.relations import member_entity, member_names, named_members, role_titles
+from reelsync.operators.skew import linked_to
 from reelsync.scratch import stage
+from reelsync.session import concurrently
 from reelsync.sources.parquet import read_catalog, read_table
 
 
@@ -29,26 +31,35 @@ def stored_documents(writes: DataFrame, index_name: str) -> DataFrame:
 def index_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored indexes with a full rebuild: missing and unreadable documents, and outdated fields."""
     catalog, writes = read_catalog(spark, data_dir), read_table(spark, data_dir, "index_write")
-    found = {
-        name: differences(build_documents(catalog, name), stored_documents(writes, name), INDEXES[name])
-        for name in ENTITIES
-    }
+    found = concurrently(spark, lambda name: differences(catalog, stored_documents(writes, name), INDEXES[name]), ENTITIES)
     return union_tagged("index_name", found)
 
 
-def differences(expected: DataFrame, stored: DataFrame, index: Index) -> DataFrame:
-    """``(id, difference, write_id)`` for each way in which a stored document is not the expected one.
+def differences(catalog: Catalog, stored: DataFrame, index: Index) -> DataFrame:
+    """``(id, difference, write_id)`` for each way in which a stored document is not the one that the catalog gives.
 
     Values are compared as JSON. Order within arrays does not matter, an absent field equals null, and
-    unexpected fields are ignored.
+    unexpected fields are ignored. Arrays are compared as rows against the links, so none is ever built.
     """
-    outdated = (F.when(~_holds(J.field("document", column.name), column), column.name) for column in index.schema)
+    arrays = [column.name for column in index.schema if isinstance(column.dataType, T.ArrayType)]
+    scalars = [name for name in index.schema.names if name not in arrays]
+    held = F.struct(*(_typed(J.field("document", column.name), column) for column in index.schema))
+    stored = stage(stored.select("id", "write_id", F.when(F.col("document").isNotNull(), held).alias("held")))
+
+    def outdated(name: str) -> Column:
+        value, fits = F.col(f"held.{name}.value"), F.col(f"held.{name}.fits")
+        return F.when(~(fits if name in arrays else fits & value.eqNullSafe(F.col(name))), name)
+
     found = (
         F.when(F.col("write_id").isNull(), F.lit(["missing"]))
-        .when(F.col("document").isNull(), F.lit(["unreadable"]))
-        .otherwise(F.array(*outdated))
+        .when(F.col("held.id.fits").isNull(), F.lit(["unreadable"]))
+        .otherwise(F.array(*map(outdated, index.schema.names)))
     )
+    # Spark drops the joins that only the arrays would need.
+    expected = build_documents(catalog, index.name).select(*scalars)
     rows = expected.join(stored, "id", "left").select("id", F.explode(found).alias("difference"), "write_id")
+    if arrays:
+        rows = rows.unionByName(having_key(_differing_arrays(catalog, stored, index, arrays), "id", expected))
     return rows.where(F.col("difference").isNotNull())
 
 
@@ -105,12 +116,47 @@ def _members(*paths: str) -> Column:
     return F.concat(*map(on_path, paths))
 
 
-def _holds(value: Column, expected: T.StructField) -> Column:
-    """Whether a JSON value equals the column of that name."""
-    sides = [value.try_cast(expected.dataType), F.col(expected.name)]
-    if isinstance(expected.dataType, T.ArrayType):
-        sides = [F.sort_array(side) for side in sides]
-    return _has_type(value, expected.dataType) & sides[0].eqNullSafe(sides[1])
+def _differing_arrays(catalog: Catalog, stored: DataFrame, index: Index, arrays: list[str]) -> DataFrame:
+    """The stored arrays of the right type whose elements, counted with repeats, are not those of the links."""
+
+    def elements(name: str) -> Column:
+        listed = F.col(f"held.{name}.value")
+        members = listed if name in MEMBER_PATHS else F.transform(listed, lambda text: _member(F.lit(None), text))
+        return F.struct(F.lit(name).alias("difference"), F.col(f"held.{name}.fits"), members.alias("elements"))
+
+    fields = stored.select("id", "write_id", F.inline(F.array(*map(elements, arrays)))).where("fits")
+    held = fields.select("id", "difference", F.explode("elements").alias("element"), F.lit(1).alias("surplus"))
+    linked = _expected_elements(catalog, stored.select("id"), index.name).withColumn("surplus", F.lit(-1))
+    surplus = held.union(linked).groupBy("id", "difference", "element").agg(F.sum("surplus").alias("surplus"))
+    unequal = surplus.where("surplus != 0").select("id", "difference").distinct()
+    return fields.join(unequal, ["id", "difference"]).select("id", "difference", "write_id")
+
+
+def _expected_elements(catalog: Catalog, ids: DataFrame, index_name: str) -> DataFrame:
+    """``(id, field, element)`` for each element of each array of the documents with these ids."""
+
+    def texts(rows: DataFrame, owner: str, field: str | Column, value: str) -> DataFrame:
+        return rows.dropna(subset=value).select(owner, F.lit(field), _member(F.lit(None), F.col(value)))
+
+    if index_name == PERSON:
+        films = linked_to(catalog.credits.drop("path"), "person_id", ids).distinct()
+        roles = linked_to(role_titles(catalog), "person_id", ids)
+        return texts(films, "person_id", "film_ids", "film_id").union(texts(roles, "person_id", "roles", "role"))
+    members = stage(named_members(catalog, linked_to(catalog.links, "film_id", ids)))
+    names = texts(members, "film_id", F.concat("path", F.lit("_names")), "name")
+    return names.union(members.select("film_id", "path", _member(F.col("member_id"), F.col("name"))))
+
+
+def _member(member_id: Column, name: Column) -> Column:
+    return F.struct(member_id.cast(TEXT).alias("id"), name.alias("name"))
+
+
+def _typed(value: Column, column: T.StructField) -> Column:
+    """A JSON value as the field's type, and whether it ``fits`` that type. No document has null for an array."""
+    fits = _has_type(value, column.dataType)
+    if isinstance(column.dataType, T.ArrayType):
+        fits &= ~J.is_absent(value)
+    return F.struct(fits.alias("fits"), value.try_cast(column.dataType).alias("value")).alias(column.name)
 
 
 def _has_type(value: Column, data_type: T.DataType) -> Column:

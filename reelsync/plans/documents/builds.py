@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from reelsync.model import ENTITIES, FILM, GENRE, INDEXES, PERSON
 from reelsync.operators.catalog import Catalog
 from reelsync.operators.documents import build_documents, build_films
-from reelsync.operators.frames import having_key, union_all, union_tagged
-from reelsync.operators.ordering import with_position
-from reelsync.operators.relations import film_members
+from reelsync.operators.frames import union_all, union_tagged
+from reelsync.operators.relations import film_members, numbered_members
+from reelsync.operators.skew import linked_to
 from reelsync.scratch import output_folder, scratch_scope, stage
 from reelsync.session import concurrently
 from reelsync.sources.indexes import IndexStore
@@ -41,11 +41,9 @@ def films_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nested_members(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each member of each film as a record of its own, so that a search matches id and name together."""
-    members = film_members(read_catalog(spark, data_dir))
     with scratch_scope(spark):
-        numbered = with_position(members, "ordinal", ["member_id"], ["film_id", "path"], first=0)
-        records = numbered.select("film_id", "path", F.col("ordinal").cast("int"), "member_id", "name")
-        return publish(records, output_dir, "members")
+        members = numbered_members(read_catalog(spark, data_dir))
+        return publish(members.select("film_id", "path", "ordinal", "member_id", "name"), output_dir, "members")
 
 
 def keyword_index_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -66,7 +64,7 @@ def keywords(catalog: Catalog, index_name: str) -> DataFrame:
         parts.append(values(catalog.film.where(F.col("title").isNotNull()), "title.raw", "title", "id"))
         parts.append(values(film_members(catalog), F.concat("path", F.lit(".id")), "member_id", "film_id").distinct())
     if index_name == PERSON:
-        credits = having_key(catalog.credits, "person_id", catalog.person)
+        credits = linked_to(catalog.credits, "person_id", catalog.person)
         parts.append(values(credits, "film_ids", "film_id", "person_id").distinct())
     return union_all(parts)
 

@@ -6,18 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.functions.times import format_time, parse_time
-from reelsync.model import CREDIT_TABLES, ENTITIES
+from reelsync.model import CATALOG_SCHEMAS, CREDIT_TABLES, ENTITIES, ENTITY_TABLES
 from reelsync.operators import documents
-from reelsync.operators.frames import union_tagged
+from reelsync.operators.frames import conformed, union_tagged
 from reelsync.operators.relations import named_members, person_names, role_titles
+from reelsync.operators.skew import with_links
 from reelsync.plans.documents.builds import keywords
-from reelsync.sources.parquet import read_catalog
+from reelsync.sources.parquet import read_catalog, table_path
 
 
 def document_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index and the text id under which each catalog row is stored."""
-    stamps = read_catalog(spark, data_dir).stamps()
-    return stamps.select(F.col("entity").alias("index_name"), F.col("id").cast("string"))
+    """The index and the text id under which each catalog row is stored, whatever type its key has in the source."""
+
+    def ids_of(table: str) -> DataFrame:
+        return conformed(spark.read.parquet(table_path(data_dir, table)).select("id"), CATALOG_SCHEMAS[table])
+
+    return union_tagged("index_name", {entity: ids_of(table) for entity, table in ENTITY_TABLES.items()})
 
 
 def person_full_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +60,7 @@ def person_role_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_film_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person with each of their credits, also of absent films; a person without any has one row of nulls."""
     catalog = read_catalog(spark, data_dir)
-    return _ids(catalog.person, "person_id").join(catalog.credits, "person_id", "left")
+    return with_links(_ids(catalog.person, "person_id"), catalog.credits, "person_id")
 
 
 def persons_per_film(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,10 +132,10 @@ def _ids(table: DataFrame, name: str) -> DataFrame:
 def _films_with_members(spark: SparkSession, data_dir: str, *paths: str) -> DataFrame:
     catalog = read_catalog(spark, data_dir)
     members = named_members(catalog, catalog.links.where(F.col("path").isin(*paths)))
-    return _ids(catalog.film, "film_id").join(members, "film_id", "left").select("film_id", "path", "member_id", "name")
+    return with_links(_ids(catalog.film, "film_id"), members, "film_id").select("film_id", "path", "member_id", "name")
 
 
 def _films_with_arrays(spark: SparkSession, data_dir: str, *paths: str) -> DataFrame:
     catalog = read_catalog(spark, data_dir)
-    members = named_members(catalog, catalog.links.where(F.col("path").isin(*paths)))
-    return documents.attach_arrays(catalog.film, documents.member_arrays(members)).select("id", *paths)
+    arrays = documents.member_arrays(catalog, catalog.links.where(F.col("path").isin(*paths)))
+    return documents.attach_arrays(catalog.film, arrays).select("id", *paths)

@@ -12,6 +12,7 @@ from reelsync.operators.catalog import Catalog
 from reelsync.operators.frames import union_tagged
 from reelsync.operators.graphs import connected_components, page_rank
 from reelsync.operators.overlap import most_overlapping
+from reelsync.operators.skew import hot_keys, join_salted
 from reelsync.scratch import stage
 from reelsync.sources.parquet import read_catalog
 
@@ -40,7 +41,8 @@ def credit_graph(catalog: Catalog) -> CreditGraph:
     nodes = stage(ordered.withColumn("node", F.monotonically_increasing_id()))
     films = nodes.where(F.col("entity") == FILM).selectExpr("id AS film_id", "node AS a")
     persons = nodes.where(F.col("entity") == PERSON).where("NOT placeholder").selectExpr("id AS person_id", "node AS b")
-    edges = catalog.credits.join(persons, "person_id").join(films, "film_id").select("a", "b").distinct()
+    credits = join_salted(catalog.credits.drop("path"), persons, "person_id").select("film_id", "b")
+    edges = join_salted(credits, films, "film_id", hot=hot_keys(catalog.credits, "film_id")).select("a", "b").distinct()
     return CreditGraph(nodes.drop("placeholder"), stage(edges))
 
 
@@ -52,7 +54,7 @@ def credit_components(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("entity") == FILM).alias("films"),
         F.count_if(F.col("entity") == PERSON).alias("persons"),
     )
-    return nodes.join(stage(components), "root").select("entity", "id", "component", "films", "persons")
+    return join_salted(nodes, stage(components), "root").select("entity", "id", "component", "films", "persons")
 
 
 def credit_rank(spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from reelsync.functions.fields import full_name
 from reelsync.model import PERSON
 from reelsync.operators.analysis import term_set
-from reelsync.operators.frames import having_key, spread
+from reelsync.operators.frames import spread
+from reelsync.operators.skew import hot_keys, join_salted, linked_to
 from reelsync.scratch import stage
 from reelsync.sources.parquet import read_catalog, read_table
 
@@ -28,7 +29,8 @@ def search_members(spark: SparkSession, data_dir: str) -> DataFrame:
     # Namesakes, and spellings that reduce to the same terms, are compared only once.
     matching_terms = stage(containing_all(queries.select("wanted").distinct(), persons.select("terms").distinct()))
     matches = persons.join(matching_terms, "terms")
-    credits = having_key(catalog.credits.join(matches, "person_id"), "film_id", catalog.film)
+    credited = join_salted(catalog.credits, matches.select("person_id", "wanted"), "person_id")
+    credits = linked_to(credited, "film_id", catalog.film, hot_keys(catalog.credits, "film_id"))
     counts = credits.groupBy("wanted", "path").agg(
         F.count_distinct("person_id").alias("persons"), F.count_distinct("film_id").alias("films")
     )

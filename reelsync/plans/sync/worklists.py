@@ -91,19 +91,6 @@ def sync_run_report(spark: SparkSession, data_dir: str, since: str = BACKFILL_SI
     return report.select("entity", "found", "cascaded_films", "next_cursor", "next_id")
 
 
-def batch_counts(spark: SparkSession, data_dir: str, since: str = RECENT_SINCE) -> DataFrame:
-    """Per index, the documents that a run would write for their own change, and only through a cascade."""
-    catalog = read_catalog(spark, data_dir)
-    changed = stage(_changed(catalog, since, *ENTITIES))
-    is_film = F.col("entity") == FILM
-    hits = film_hits(catalog, changed, ENTITIES).groupBy("id").agg(F.bool_or(is_film).alias("own"))
-    films = having_key(hits, "id", catalog.film).withColumn("entity", F.lit(FILM))
-    documents = union_all([films, changed.where(~is_film).withColumn("own", F.lit(True))])
-    return documents.groupBy(F.col("entity").alias("index_name")).agg(
-        F.count_if("own").alias("direct"), F.count_if(~F.col("own")).alias("cascaded")
-    )
-
-
 def _changed(catalog: Catalog, since: str, *feeds: str) -> DataFrame:
     return pending_rows(catalog, dict.fromkeys(feeds, Cursor.at(since)))
 

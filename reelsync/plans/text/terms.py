@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,8 +17,8 @@ from reelsync.operators.catalog import Catalog
 from reelsync.operators.documents import build_documents
 from reelsync.operators.frames import having_key, spread, union_tagged
 from reelsync.operators.keyed import latest
-from reelsync.operators.ordering import with_position
-from reelsync.operators.relations import film_members, role_titles
+from reelsync.operators.ordering import with_ordinals
+from reelsync.operators.relations import film_members, numbered_members, role_titles
 from reelsync.scratch import output_folder, scratch_scope, stage
 from reelsync.session import concurrently
 from reelsync.sources.parquet import read_catalog, read_spread, read_table
@@ -46,8 +48,23 @@ def term_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def server_exact_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term of every text as a search server's own analyzer places it, with offsets for highlighting."""
     catalog = read_catalog(spark, data_dir)
-    texts = union_tagged("index_name", concurrently(spark, lambda name: index_texts(catalog, name), ENTITIES))
-    return texts.select("*", F.inline(located_terms("text", is_unstemmed_field()))).drop("text")
+    located = concurrently(spark, lambda name: index_postings(catalog, name, located_terms), ENTITIES)
+    return union_tagged("index_name", located)
+
+
+def member_term_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the terms of every film's genre, actor, writer and director names, each tied to its own member.
+
+    A search can then require all its words within one member. Each name is analyzed once, not once per credit.
+    """
+
+    def analyzed(names: DataFrame) -> DataFrame:
+        return names.select("member_id", postings("name").alias("terms"))
+
+    with scratch_scope(spark):
+        members = numbered_members(read_catalog(spark, data_dir), analyzed)
+        rows = members.select("film_id", "path", "ordinal", "member_id", F.inline("terms"))
+        return publish(rows, output_dir, "member_terms")
 
 
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,18 +97,25 @@ def term_index_update(spark: SparkSession, data_dir: str, output_dir: str | None
     return differences
 
 
-def index_postings(catalog: Catalog, index_name: str) -> DataFrame:
-    """``(id, field, ordinal, term, frequency, positions)`` of one index."""
-    return term_rows(index_texts(catalog, index_name), is_unstemmed_field())
+def index_postings(catalog: Catalog, index_name: str, analyze: Callable[..., Column] = postings) -> DataFrame:
+    """``(id, field, ordinal)`` of each text of one index, with a row for each entry that ``analyze`` finds in it.
 
+    ``ordinal`` is the text's place in an array. A member's name is analyzed once, before it is joined to its credits.
+    """
 
-def index_texts(catalog: Catalog, index_name: str) -> DataFrame:
-    """``(id, field, text, ordinal)`` for each text in the index's documents; ``ordinal`` is its place in an array."""
-    texts = _plain_texts(catalog, index_name).withColumn("ordinal", F.lit(0))
-    if (elements := _array_elements(catalog, index_name)) is None:
-        return texts
-    numbered = with_position(elements, "ordinal", ["sort_key"], ["id", "field"], first=0)
-    return texts.unionByName(numbered.select("id", "field", "text", F.col("ordinal").cast("int")))
+    def analyzed(names: DataFrame) -> DataFrame:
+        return names.dropna().select("member_id", analyze("name").alias("terms"))
+
+    terms = analyze("text", is_unstemmed_field()).alias("terms")
+    texts = _plain_texts(catalog, index_name).select("id", "field", F.lit(0).alias("ordinal"), terms)
+    if index_name == FILM:
+        members = numbered_members(catalog, analyzed)
+        texts = texts.union(members.select("film_id", F.concat("path", F.lit("_names")), "ordinal", "terms"))
+    elif index_name == PERSON:
+        roles = with_ordinals(_array_elements(catalog, PERSON).groupBy("id", "field", "text").count(), ["text"], ["id"])
+        texts = texts.union(roles.select("id", "field", "ordinal", analyze("text")))
+    # The outer form keeps Spark from analyzing each text a second time, just to see whether it has any term.
+    return texts.select("id", "field", "ordinal", F.inline_outer("terms")).where(F.col("term").isNotNull())
 
 
 def is_unstemmed_field() -> Column:
@@ -141,10 +165,10 @@ def _array_elements(catalog: Catalog, index_name: str) -> DataFrame | None:
     """The texts of the array fields, straight from the links, so that no cast is gathered in one row."""
     if index_name == FILM:
         named = film_members(catalog).where(F.col("name").isNotNull())
-        elements = named.select("film_id", F.concat("path", F.lit("_names")), "name", "member_id")
+        elements = named.select("film_id", F.concat("path", F.lit("_names")), "name")
     elif index_name == PERSON:
         roles = having_key(role_titles(catalog), "person_id", catalog.person)
-        elements = roles.select("person_id", F.lit("roles"), "role", F.col("role").alias("sort_key"))
+        elements = roles.select("person_id", F.lit("roles"), "role")
     else:
         return None
-    return elements.toDF("id", "field", "text", "sort_key")
+    return elements.toDF("id", "field", "text")

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import logging
+import math
+import re
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import TypeVar
+from urllib.error import URLError
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,12 +18,23 @@ log = logging.getLogger(__name__)
 
 V = TypeVar("V")
 
+# A failed job that names no lost connection may well fail for ever, so it gets no more tries than this.
+ATTEMPTS_WITHOUT_OUTAGE = 6
+
+# How Spark, the JVM and JDBC drivers report a connection that is lost or cannot be made.
+_LOST_CONNECTION = re.compile(
+    r"FAILED_JDBC\.CONNECTION|ConnectionProvider\.getConnection"
+    r"|java\.net\.(Connect|Socket|SocketTimeout|UnknownHost|NoRouteToHost)Exception"
+    r"|SQL(TransientConnection|NonTransientConnection|Recoverable)Exception"
+    r"|terminating connection|the database system is|An I/O error occurred"
+)
+
 
 @dataclass(frozen=True)
 class Backoff:
-    """Up to ``attempts`` tries, which may be infinite; the wait doubles from ``first_wait`` to ``max_wait`` seconds."""
+    """Up to ``attempts`` tries, by default without limit; the wait doubles from ``first_wait`` to ``max_wait`` seconds."""
 
-    attempts: float = 6
+    attempts: float = math.inf
     first_wait: float = 1.0
     max_wait: float = 60.0
 
@@ -30,18 +44,26 @@ class Backoff:
 
     def run(self, action: Callable[[], V]) -> V:
         """Call ``action``, which must be safe to repeat, until it succeeds; the last failure is raised."""
-        attempt, wait = 1, self.first_wait
+        attempt, unexplained, wait = 1, 0, self.first_wait
         while True:
             try:
                 return action()
             except Exception as error:
-                if attempt >= self.attempts or not may_pass(error):
+                unexplained += not is_outage(error)
+                if attempt >= self.attempts or unexplained >= ATTEMPTS_WITHOUT_OUTAGE or not may_pass(error):
                     raise
                 log.warning("attempt %d failed, waiting %.1f s: %.300s", attempt, wait, error)
             time.sleep(wait)
             attempt, wait = attempt + 1, min(2 * wait, self.max_wait)
 
 
+def is_outage(error: Exception) -> bool:
+    """Whether a connection was lost, timed out or could not be made."""
+    if isinstance(error, PySparkException | Py4JJavaError):
+        return bool(_LOST_CONNECTION.search(str(error)))
+    return isinstance(error, ConnectionError | TimeoutError | URLError)
+
+
 def may_pass(error: Exception) -> bool:
     """Whether this is a failed Spark job or a lost connection. Waiting would not fix a wrong plan or setting."""
     if isinstance(error, PySparkException):

@@ -5,13 +5,14 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelsync import files
 
@@ -30,7 +31,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "output")
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """Compute ``rows`` once into a shared table and return that table.
 
     The rows then survive the loss of any executor and stay the same for every later step. Spark also
@@ -39,14 +40,19 @@ def stage(rows: DataFrame) -> DataFrame:
 
     The table lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
     """
-    spark = rows.sparkSession
-    scope = _scope_folder.get()
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "stage")
-    rows.write.parquet(path)
-    if not scope:
-        file_system, location = files.locate(spark, path)
-        file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    with _staging_path(rows.sparkSession) as path:
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stage_all(spark: SparkSession, frames: Iterable[DataFrame], schema: StructType) -> DataFrame:
+    """Like ``stage`` for any number of frames, which are computed one after another into one table."""
+    with _staging_path(spark) as path:
+        parts = []
+        for number, rows in enumerate(frames):
+            parts.append(f"{path}/{number}")
+            rows.write.parquet(parts[-1])
+    return spark.read.schema(schema).parquet(*parts)
 
 
 def stage_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -75,6 +81,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def _staging_path(spark: SparkSession) -> Iterator[str]:
+    scope = _scope_folder.get()
+    path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "stage")
+    yield path
+    if not scope:
+        file_system, location = files.locate(spark, path)
+        file_system.deleteOnExit(location)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -18,6 +18,8 @@ V = TypeVar("V")
 SQL_SETTINGS = {
     # Split a hot join key even where the next step groups by the same key.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of one key compress so well that their partition rarely reaches the default of five times the median.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # The default encoding has no statistics, so time filters could not skip stored files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Standard JSON may repeat a field name; the last value counts.

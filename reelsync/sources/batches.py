@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -13,6 +14,7 @@ from reelsync import files
 # The kind of batch that supersedes all earlier ones.
 FULL = "full"
 
+_ANNOUNCED = "_announced"
 _FOLDER_NAME = re.compile(r"(\d{10})-([a-z]+)(?:-(.+))?")
 
 
@@ -26,19 +28,26 @@ class Batch(NamedTuple):
 
 
 class BatchFolder:
-    """A folder of batches with one writer at a time. A batch counts once Spark has marked it complete."""
+    """A folder of batches with one writer at a time. A batch counts once Spark has marked it complete.
+
+    Each batch is first announced by a small file named after its number. So the folder is listed only once, and
+    from then on only the next announcement is probed, however many batches there have been.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._started: list[Batch] | None = None
+        self._complete: set[Batch] = set()
+        self._lock = Lock()
 
     def next(self, kind: str, label: str | None = None) -> Batch:
         """The batch to write next. What an interrupted write left behind is passed over."""
-        number = max((batch.number for batch in self.started()), default=0) + 1
-        name = f"{number:010d}-{kind}" + (f"-{label}" if label else "")
-        return Batch(f"{self.path}/{name}", number, kind, label)
+        number = _next_number(self.started())
+        return self._batch(f"{number:010d}-{kind}" + (f"-{label}" if label else ""))
 
     def write(self, batch: Batch, writer: DataFrameWriter) -> None:
+        files.write_text(self.spark, f"{self.path}/{_ANNOUNCED}", str(batch.number), batch.path.rpartition("/")[2])
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(batch.path)
 
     def replace(self, writer: DataFrameWriter) -> str:
@@ -47,16 +56,31 @@ class BatchFolder:
         self.write(batch, writer)
         return batch.path
 
-    def started(self) -> list[Batch]:
+    def started(self) -> Sequence[Batch]:
         """All batches, complete or not, oldest first."""
-        names = filter(None, map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path)))
-        return [Batch(f"{self.path}/{name[0]}", int(name[1]), name[2], name[3]) for name in names]
-
-    def newest_first(self, label: str | None = None) -> Iterator[Batch]:
-        """The complete batches, or only those with the given label."""
+        with self._lock:
+            if self._started is None:
+                names = filter(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path))
+                self._started = list(map(self._batch, names))
+            while files.exists(self.spark, note := f"{self.path}/{_ANNOUNCED}/{_next_number(self._started)}"):
+                self._started.append(self._batch(files.read_text(self.spark, note)))
+            return self._started
+
+    def newest_first(self, label: str | None = None, kind: str | None = None) -> Iterator[Batch]:
+        """The complete batches, or only those with the given label or kind."""
         for batch in reversed(self.started()):
-            if label in (None, batch.label) and files.exists(self.spark, f"{batch.path}/_SUCCESS"):
-                yield batch
+            if label in (None, batch.label) and kind in (None, batch.kind):
+                if batch in self._complete or files.exists(self.spark, f"{batch.path}/_SUCCESS"):
+                    self._complete.add(batch)
+                    yield batch
+
+    def newest(self, label: str | None = None, kind: str | None = None) -> Batch | None:
+        return next(self.newest_first(label, kind), None)
+
+    def _batch(self, name: str) -> Batch:
+        number, kind, label = _FOLDER_NAME.fullmatch(name).groups()
+        return Batch(f"{self.path}/{name}", int(number), kind, label)
+
 
-    def newest(self, label: str | None = None) -> Batch | None:
-        return next(self.newest_first(label), None)
+def _next_number(started: Sequence[Batch]) -> int:
+    return started[-1].number + 1 if started else 1

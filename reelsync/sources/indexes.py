@@ -14,8 +14,8 @@ from reelsync.operators.documents import route
 from reelsync.operators.frames import union_tagged
 from reelsync.operators.validation import reject_reason, require_schema
 from reelsync.scratch import stage_measured
-from reelsync.sources.search_server import INDEXED, REJECTED, UNDELIVERED, SearchServer, deliver
-from reelsync.sources.tables import StoredTable
+from reelsync.sources.search_server import INDEXED, REJECTED, UNDELIVERED, DeliveryError, SearchServer, deliver
+from reelsync.sources.tables import SET_ASIDE, StoredTable
 
 REJECT = record(id=TEXT, reason=TEXT, document=TEXT)
 
@@ -57,6 +57,13 @@ class IndexStore:
         """Insert or wholly replace ``documents``, and leave the index's other documents as they are."""
         return self._store(index_name, documents, self.tables[index_name].upsert)
 
+    def delete(self, index_name: str, ids: DataFrame) -> None:
+        """Remove the documents with these distinct ids, from the server first. Absent ones do no harm."""
+        if self.server:
+            deletions = ids.select(F.lit(index_name).alias("index_name"), "id", F.lit(None).cast(TEXT).alias("document"))
+            self._send(index_name, deletions)
+        self.tables[index_name].delete(ids)
+
     def _store(self, index_name: str, documents: DataFrame, write: Callable[[DataFrame], DataFrame]) -> Written:
         index = INDEXES[index_name]
         require_schema(documents, index)
@@ -65,22 +72,28 @@ class IndexStore:
         observed = documents.observe(
             counts, F.count_if(reason.isNull()).alias("loaded"), F.count(reason).alias("rejected")
         )
-        written = Written(write(observed.where(reason.isNull())), **counts.get)
+        # One write stores both kinds, so the rejects are those that were counted even if the source has moved on.
+        written = Written(write(observed.withColumn(SET_ASIDE, reason)), **counts.get)
         if written.rejected:
-            described = {"reason": reason, "document": document_json(*documents.columns)}
-            self.rejects[index_name].append(documents.where(reason.isNotNull()).withColumns(described))
+            rejects = self.tables[index_name].set_aside().withColumnRenamed(SET_ASIDE, "reason")
+            self.rejects[index_name].append(rejects.withColumn("document", document_json(*documents.columns)))
         return self._forward(index_name, written) if self.server and written.loaded else written
 
     def _forward(self, index_name: str, written: Written) -> Written:
-        documents = route({index_name: written.documents})
+        rejected = self._send(index_name, route({index_name: written.documents}))
+        return Written(written.documents, written.loaded - rejected, written.rejected + rejected)
+
+    def _send(self, index_name: str, documents: DataFrame) -> int:
+        """Deliver the documents, keep those that the server rejects, and return their number."""
         outcome = F.col("outcome")
         failed, counts = stage_measured(
             deliver(documents, self.server).where(outcome != INDEXED),
             rejected=F.count_if(outcome == REJECTED),
             undelivered=F.count_if(outcome == UNDELIVERED),
+            example=F.max(F.when(outcome == UNDELIVERED, F.concat_ws(" ", "status", "reason"))),
         )
-        if counts["undelivered"]:
-            raise ConnectionError(f"{counts['undelivered']} {index_name} documents did not reach the search server")
+        if missed := counts["undelivered"]:
+            raise DeliveryError(f"{missed} {index_name} documents did not reach the search server: {counts['example']}")
         if counts["rejected"]:
             self.rejects[index_name].append(documents.join(failed, ["index_name", "id"]))
-        return Written(written.documents, written.loaded - counts["rejected"], written.rejected + counts["rejected"])
+        return counts["rejected"]

@@ -2,25 +2,57 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
+from http import HTTPStatus
 from http.client import HTTPException
+from itertools import chain, repeat
 from urllib.error import HTTPError
+from urllib.parse import unquote
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from reelsync.operators.replies import FIRST_SERVER_ERROR, TOO_MANY_REQUESTS, is_transient, item_outcome, with_items
+from reelsync.model import INT, LONG, TEXT, record
+from reelsync.operators.replies import FIRST_SERVER_ERROR, TOO_MANY_REQUESTS
 from reelsync.retry import Backoff
-from reelsync.scratch import stage
+from reelsync.scratch import stage, stage_all
 from reelsync.session import send_code_with_tasks
 from reelsync.sources.bulk_files import bulk_pair
 
 INDEXED, REJECTED, UNDELIVERED = "indexed", "rejected", "undelivered"
+OUTCOME = record(index_name=TEXT, id=TEXT, outcome=TEXT, status=INT, reason=TEXT, attempts=LONG)
 
-_REQUEST_LOG = "index_names array<string>, ids array<string>, attempts bigint, http_status bigint, body string"
+# These blame the address or the credentials, so no other request would fare better.
+FATAL_STATUSES = (HTTPStatus.UNAUTHORIZED, HTTPStatus.FORBIDDEN, HTTPStatus.NOT_FOUND)
+# So much of a refused request's reply is kept with each of its documents.
+REASON_LENGTH = 500
+
+
+class DeliveryError(RuntimeError):
+    """The server does not take the documents, and waiting has not helped or would not help."""
+
+
+class _StillPending(ConnectionError):
+    """Some documents of a request are worth sending again."""
+
+
+@dataclass
+class _Delivery:
+    """One document's two lines, and what has become of them so far."""
+
+    index_name: str
+    id: str
+    lines: bytes
+    outcome: str = UNDELIVERED
+    status: int | None = None
+    reason: str | None = None
+    attempts: int = 0
 
 
 def http_post(request: Request, timeout: float) -> tuple[int, bytes]:
@@ -36,74 +68,116 @@ def http_post(request: Request, timeout: float) -> tuple[int, bytes]:
 
 @dataclass(frozen=True)
 class SearchServer:
-    """A server's bulk endpoint, used over at most ``connections`` connections at a time."""
+    """A server's bulk endpoint, used over at most ``connections`` connections at a time.
+
+    A task sends about ``documents_per_task`` documents, which is all that its failure makes Spark send again.
+    """
 
     url: str
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     documents_per_request: int = 1000
     bytes_per_request: int = 5_000_000
+    documents_per_task: int = 100_000
     timeout: float = 60.0
     backoff: Backoff = field(default_factory=Backoff)
     transport: Callable[[Request, float], tuple[int, bytes]] = http_post
 
     def send_all(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send one task's ``(index_name, id, lines)`` in requests of bounded size, and yield a log row for each."""
-        pending, size = [], 0
-        for batch in batches:
-            for pair in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                full = len(pending) == self.documents_per_request or size + len(pair[-1]) > self.bytes_per_request
-                if pending and full:
-                    yield self._send(pending)
-                    pending, size = [], 0
-                pending.append(pair)
-                size += len(pair[-1])
-        if pending:
-            yield self._send(pending)
-
-    def _send(self, pairs: list[tuple[str, str, bytes]]) -> pa.RecordBatch:
-        index_names, ids, lines = zip(*pairs, strict=True)
+        """Send one task's ``(index_name, id, lines)`` in requests of bounded size, and yield their outcomes."""
+        for deliveries in self._requests(batches):
+            self._settle(deliveries)
+            yield pa.RecordBatch.from_pylist(list(map(vars, deliveries)), to_arrow_schema(OUTCOME))
+
+    def _requests(self, batches: Iterable[pa.RecordBatch]) -> Iterator[list[_Delivery]]:
+        waiting, size = [], 0
+        for delivery in (_Delivery(**row) for batch in batches for row in batch.to_pylist()):
+            size += len(delivery.lines)
+            if waiting and (len(waiting) == self.documents_per_request or size > self.bytes_per_request):
+                yield waiting
+                waiting, size = [], len(delivery.lines)
+            waiting.append(delivery)
+        if waiting:
+            yield waiting
+
+    def _settle(self, deliveries: list[_Delivery]) -> None:
+        """Send until every document has an answer that stands. Only those without one are sent again."""
+        pending = list(deliveries)
+
+        def attempt() -> int:
+            status, body = self._post(pending)
+            if status == HTTPStatus.OK:
+                items = chain(_items_of(body), repeat(None))
+                pending[:] = [own for own, item in zip(pending, items, strict=False) if not _answered(own, item)]
+                if pending:
+                    raise _StillPending(f"{len(pending)} documents were throttled or not answered")
+            return status
+
+        with suppress(_StillPending):
+            if self.backoff.run(attempt) != HTTPStatus.REQUEST_ENTITY_TOO_LARGE:
+                return
+            if half := len(pending) // 2:
+                self._settle(pending[:half])
+                self._settle(pending[half:])
+            else:
+                pending[0].outcome = REJECTED
+
+    def _post(self, deliveries: list[_Delivery]) -> tuple[int, bytes]:
         headers = {"Content-Type": "application/x-ndjson", **self.headers}
-        request = Request(f"{self.url.rstrip('/')}/_bulk", b"".join(lines), headers, method="POST")
-        attempts = 0
-
-        def post() -> tuple[int, bytes]:
-            nonlocal attempts
-            attempts += 1
-            status, body = self.transport(request, self.timeout)
-            if status == TOO_MANY_REQUESTS or status >= FIRST_SERVER_ERROR:
-                raise ConnectionError(f"the search server answered {status}")
-            return status, body
-
-        status, body = self.backoff.run(post)
-        sent = {"index_names": index_names, "ids": ids, "attempts": attempts}
-        return pa.RecordBatch.from_pylist([{**sent, "http_status": status, "body": body.decode(errors="replace")}])
+        for own in deliveries:
+            own.attempts += 1
+        request = Request(f"{self.url.rstrip('/')}/_bulk", b"".join(own.lines for own in deliveries), headers)
+        status, body = self.transport(request, self.timeout)
+        reason = body[:REASON_LENGTH].decode(errors="replace")
+        if status in FATAL_STATUSES:
+            raise DeliveryError(f"the search server answered {status}: {reason}")
+        if _is_transient(status):
+            raise ConnectionError(f"the search server answered {status}")
+        for own in deliveries:
+            own.status, own.reason = status, reason
+        return status, body
 
 
 def deliver(documents: DataFrame, server: SearchServer) -> DataFrame:
-    """Send ``(index_name, id, document)`` now, and return what became of each document.
+    """Send ``(index_name, id, document)`` now, and return what became of each document, as ``OUTCOME``.
 
-    ``outcome`` is indexed, rejected (the server refuses the document) or undelivered (worth sending again).
-    A request replaces whole documents by id, so a repeated request or task does no harm.
+    ``outcome`` is indexed, rejected (the server refuses the document) or undelivered (it refused the whole request,
+    or the attempts ran out). A request replaces whole documents by id, so a repeated request or task does no harm.
+    A null ``document`` deletes its id.
     """
     send_code_with_tasks()
-    pairs = documents.select("index_name", "id", F.encode(F.concat(bulk_pair(), F.lit("\n")), "UTF-8").alias("lines"))
-    pairs = pairs.repartition(server.connections, "index_name", "id")
+    spark, lines = documents.sparkSession, F.encode(F.concat(bulk_pair(), F.lit("\n")), "UTF-8")
+    pairs = stage(documents.select("index_name", "id", lines.alias("lines")), server.documents_per_task)
+    paths = sorted(map(unquote, pairs.inputFiles()))
+
+    def send(first: int) -> DataFrame:
+        wave = spark.read.schema(pairs.schema).parquet(*paths[first : first + server.connections])
+        return wave.coalesce(server.connections).mapInArrow(server.send_all, OUTCOME)
+
     # Staged, so that looking at the outcomes sends nothing again.
-    requests = stage(pairs.mapInArrow(server.send_all, _REQUEST_LOG))
-
-    # The server answers a request's documents in the order in which they were sent.
-    answers = F.arrays_zip("index_names", "ids", F.coalesce("items", F.array()).alias("item"))
-    rows = with_items(requests).select("attempts", F.inline(answers)).where(F.col("ids").isNotNull())
-    item = item_outcome(F.col("item"), F.lit(0))
-    answered = item["doc_id"].eqNullSafe(F.col("ids"))
-    outcome = (
-        F.when(~answered | is_transient(item["status"]), UNDELIVERED).when(item["failed"], REJECTED).otherwise(INDEXED)
-    )
-    return rows.select(
-        F.col("index_names").alias("index_name"),
-        F.col("ids").alias("id"),
-        outcome.alias("outcome"),
-        *(F.when(answered, item[name]).alias(name) for name in ("status", "reason")),
-        "attempts",
-    )
+    return stage_all(spark, map(send, range(0, len(paths), server.connections)), OUTCOME)
+
+
+def _is_transient(status: int) -> bool:
+    return status == TOO_MANY_REQUESTS or status >= FIRST_SERVER_ERROR
+
+
+def _items_of(body: bytes) -> list:
+    """The reply's items, which answer the request's documents in order; none if it is unreadable."""
+    with suppress(ValueError):
+        match json.loads(body):
+            case {"items": list(items)}:
+                return items
+    return []
+
+
+def _answered(delivery: _Delivery, item: object) -> bool:
+    """Record what the item says about the document, and tell whether that is final."""
+    match item.get("index", item.get("delete")) if isinstance(item, dict) else None:
+        case {"_id": delivery.id, "status": int(status)} as answer:
+            error = answer.get("error")
+            reason = error.get("reason") if isinstance(error, dict) else error
+            delivery.status, delivery.reason = status, str(reason) if reason else None
+            if not _is_transient(status):
+                delivery.outcome = REJECTED if error else INDEXED
+    return delivery.outcome != UNDELIVERED

@@ -8,35 +8,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelsync.model import LONG, TIME, record
+from reelsync import files
+from reelsync.model import LONG, TEXT, TIME, record
 from reelsync.operators.frames import empty_frame
 from reelsync.operators.keyed import latest, newer_than
 from reelsync.scratch import output_folder
 from reelsync.sources.batches import FULL, Batch, BatchFolder
 
 BATCH_NO = "_batch_no"
+# A written row with a reason in this column is kept with its batch, but is no part of the table.
+SET_ASIDE = "_set_aside"
 _DELETED = "_deleted"
 
 # Once there are too many deltas, their net effect is written as one folded batch, which supersedes them.
 _DELTA, _FOLDED = "delta", "folded"
 MAX_DELTAS = 32
+# If by then they have grown to this share of the full batch, a new full batch is written instead.
+COMPACTION_SHARE = 0.25
 
 
 class StoredTable:
     """A table kept as one full batch and the deltas written since.
 
-    A write costs only its own rows, however large the table is. With a ``key``, a reader sees each key's
-    row from the newest batch that has it; without one, the batches simply add up.
+    A write adds only its own rows, and every ``MAX_DELTAS`` writes the deltas are merged. With a ``key``, a reader
+    sees each key's row from the newest batch that has it. Without one the batches simply add up, and merging sums
+    the ``additive`` columns of rows that are otherwise equal.
 
     A write with a ``label`` happens once: repeating it returns the rows that the first one stored.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str] = (), additive: Sequence[str] = ()
+    ):
         self.spark = spark
         self.schema = schema
         self.key = list(key)
+        self.additive = list(additive)
         self._folder = BatchFolder(spark, path)
-        self._file_schema = record(*schema, **{BATCH_NO: LONG, _DELETED: T.BooleanType()})
+        self._file_schema = record(*schema, **{BATCH_NO: LONG, _DELETED: T.BooleanType(), SET_ASIDE: TEXT})
 
     def exists(self) -> bool:
         return self._folder.newest() is not None
@@ -90,7 +99,11 @@ class StoredTable:
     def compact(self) -> None:
         """Rewrite the table as one batch, so that reading it is a plain scan again."""
         if len(self._live_batches()) > 1:
-            self._write(self.read(with_batch_no=True).withColumn(_DELETED, F.lit(False)), FULL)
+            self._write(self._summed(self.read(with_batch_no=True).withColumn(_DELETED, F.lit(False))), FULL)
+
+    def set_aside(self) -> DataFrame:
+        """The rows that the newest write set aside, with their reasons."""
+        return self._files([self._folder.newest()]).where(F.col(SET_ASIDE).isNotNull())
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs. Removing them is left to the table's owner."""
@@ -103,10 +116,24 @@ class StoredTable:
         if batch is None:
             live = self._live_batches()
             if len(live) > MAX_DELTAS:
-                self._write(self._net_deltas(live[1:]), _FOLDED)
+                self._merge_deltas(live)
             batch = self._write(changes, _DELTA if live else FULL, label)
         return self._visible(self._scan([batch]))
 
+    def _merge_deltas(self, live: list[Batch]) -> None:
+        full, *deltas = (files.size_of(self.spark, batch.path) for batch in live)
+        if sum(deltas) >= COMPACTION_SHARE * full:
+            self.compact()
+        else:
+            self._write(self._summed(self._net_deltas(live[1:])), _FOLDED)
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        if not self.additive:
+            return rows
+        equal = rows.groupBy(*(name for name in rows.columns if name not in (*self.additive, BATCH_NO)))
+        sums = equal.agg(F.max(BATCH_NO).alias(BATCH_NO), *(F.sum(name).alias(name) for name in self.additive))
+        return sums.where(" OR ".join(f"{name} != 0" for name in self.additive))
+
     def _write(self, rows: DataFrame, kind: str, label: str | None = None) -> Batch:
         batch = self._folder.next(kind, label)
         if BATCH_NO not in rows.columns:
@@ -116,28 +143,32 @@ class StoredTable:
 
     def _live_batches(self) -> list[Batch]:
         """The newest full batch, then the batches that still apply on top of it."""
-        live, folded = [], False
+        live = []
         for batch in self._folder.newest_first():
-            if batch.kind == FULL:
-                return [batch, *reversed(live)]
-            if not folded:
-                live.append(batch)
-                folded = batch.kind == _FOLDED
-        if live:
-            raise RuntimeError(f"{self._folder.path} holds deltas, but the full batch under them is gone")
-        return []
+            live.insert(0, batch)
+            if batch.kind != _DELTA:
+                break
+        if not live or live[0].kind == FULL:
+            return live
+        for full in self._folder.newest_first(kind=FULL):
+            if full.number < live[0].number:
+                return [full, *live]
+        raise RuntimeError(f"{self._folder.path} holds deltas, but the full batch under them is gone")
 
     def _net_deltas(self, deltas: list[Batch]) -> DataFrame:
         rows = self._scan(deltas)
         return latest(rows, self.key, BATCH_NO) if self.key and len(deltas) > 1 else rows
 
     def _scan(self, batches: list[Batch]) -> DataFrame:
+        return self._files(batches).where(F.col(SET_ASIDE).isNull()).drop(SET_ASIDE)
+
+    def _files(self, batches: list[Batch]) -> DataFrame:
         if not batches:
             return empty_frame(self.spark, self._file_schema)
         return self.spark.read.schema(self._file_schema).parquet(*(batch.path for batch in batches))
 
     def _marked(self, rows: DataFrame, deleted: bool = False) -> DataFrame:
-        return rows.select(*self.schema.names, F.lit(deleted).alias(_DELETED))
+        return rows.select(*self.schema.names, *{SET_ASIDE} & {*rows.columns}, F.lit(deleted).alias(_DELETED))
 
     def _visible(self, rows: DataFrame, with_batch_no: bool = False) -> DataFrame:
         present = rows.where(~F.col(_DELETED)).drop(_DELETED)

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from reelsync.model import TABLE_SCHEMAS
 from reelsync.scratch import scratch_scope
 from reelsync.session import configure
-from reelsync.sources.batches import BatchFolder
 from reelsync.sources.parquet import read_table, table_path
 
 REPLAY_BATCHES = 3
@@ -27,20 +26,19 @@ def watch_folder(spark: SparkSession, folder: str, log: str, files_per_batch: in
 
 
 def replay_log(spark: SparkSession, data_dir: str, log: str, work_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored log as a stream of about ``batches`` micro-batches, for a backfill.
+    """A stored log as a stream of about ``batches`` micro-batches. A resumed run also gets what was added meanwhile.
 
-    A file stream cannot divide a file, so a log of too few files is first copied, unchanged, into smaller ones.
-    A resumed run keeps to that copy. For a log that still grows, use ``watch_folder``.
+    A file stream cannot divide a file, so new files of the log are first copied, unchanged, into files of bounded size.
+    That copy is a stream too: its checkpoint records the files it has taken, and it shows each row exactly once.
     """
-    rows, folder = read_table(spark, data_dir, log), table_path(data_dir, log)
-    copies = BatchFolder(spark, f"{work_dir}/replay/{log}")
-    if copies.newest() or len(rows.inputFiles()) < max(batches, 2):
-        if copies.newest() is None:
-            writer = rows.write.format("parquet").option("maxRecordsPerFile", ceil(rows.count() / batches))
-            copies.replace(writer)
-        folder = copies.newest().path
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    return watch_folder(spark, folder, log, ceil(len(rows.inputFiles()) / batches))
+    copies = f"{work_dir}/replay/{log}"
+    rows_per_file = ceil(read_table(spark, data_dir, log).count() / batches)
+    # Unlike a plain path, a pattern may name a single file as well as a folder.
+    arrivals = watch_folder(spark, table_path(data_dir, f"{{{log}}}"), log)
+    copier = arrivals.writeStream.format("parquet").option("maxRecordsPerFile", rows_per_file).trigger(availableNow=True)
+    copier.start(copies, checkpointLocation=f"{copies}-checkpoint").awaitTermination()
+    file_count = len(spark.read.schema(arrivals.schema).parquet(copies).inputFiles())
+    return watch_folder(spark, copies, log, ceil(file_count / batches))
 
 
 def start(stream: DataFrame, job: BatchJob, work_dir: str, every_seconds: float | None = None) -> StreamingQuery:

@@ -8,9 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsync.model import CATALOG_SCHEMAS, ENTITIES, LOG_SCHEMAS
-from reelsync.operators.cascade import affected_indexes, rebuild_documents
+from reelsync.model import CATALOG_SCHEMAS, ENTITIES, FILM, LOG_SCHEMAS
+from reelsync.operators.cascade import affected_indexes, outdated_ids
 from reelsync.operators.catalog import Catalog
+from reelsync.operators.documents import build_documents
+from reelsync.operators.frames import union_tagged
+from reelsync.operators.keyed import touched_by
+from reelsync.operators.relations import member_entity
+from reelsync.operators.skew import linked_to
 from reelsync.scratch import output_folder, stage
 from reelsync.session import concurrently
 from reelsync.sources.indexes import IndexStore
@@ -32,12 +37,22 @@ class StreamingSync:
         # Repeated and outdated deliveries drop out here. The label gives a replayed batch the same edits again.
         fresh = self.edits.merge(changes.where(F.col("entity").isin(*ENTITIES)), "change_id", label=label)
         feeds = [row.entity for row in fresh.select("entity").distinct().collect()]
-        catalog = self.open_snapshot().edited(stage(self.edits.read()))
+        if not feeds:
+            return
+        snapshot = self.open_snapshot()
+        outdated = {name: outdated_ids(snapshot, fresh, feeds, name) for name in affected_indexes(feeds)}
+        catalog = snapshot.edited(self._edits_in(snapshot, outdated))
 
         def upsert(index_name: str) -> None:
-            self.indexes.upsert(index_name, rebuild_documents(catalog, fresh, feeds, index_name))
+            self.indexes.upsert(index_name, build_documents(catalog, index_name, outdated[index_name]))
 
-        concurrently(self.spark, upsert, affected_indexes(feeds))
+        concurrently(self.spark, upsert, outdated)
+
+    def _edits_in(self, snapshot: Catalog, documents: dict[str, DataFrame]) -> DataFrame:
+        """The stored edits of just those rows that the documents are made from, so a batch never copies the history."""
+        members = linked_to(snapshot.focused("film", documents[FILM]).links, "film_id", documents[FILM])
+        used = union_tagged("entity", documents).union(members.select(member_entity(), "member_id"))
+        return stage(touched_by(self.edits.read(), used, ["entity", "id"]))
 
 
 def streaming_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -29,7 +29,7 @@ class TermIndex:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.films = StoredTable(spark, f"{folder}/film_terms", FILM_TERMS, ["id"])
-        self.counts = StoredTable(spark, f"{folder}/term_counts", COUNTS)
+        self.counts = StoredTable(spark, f"{folder}/term_counts", COUNTS, additive=["doc_count", "occurrences"])
 
     def initialize(self, films: DataFrame) -> None:
         """Index a snapshot of the film table, unless an earlier run has."""

@@ -19,12 +19,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class RecordingTransport:
     """Answers bulk requests and keeps each answered one as a file.
 
-    ``outages`` are raised, or returned as bare replies, first. ``refusals`` gives the status for ids to refuse.
+    ``outages`` are raised, or returned as bare replies, first. ``refusals`` gives the status for ids to refuse,
+    and ``throttled`` holds an id once for each time that it is to get a 429. A request over ``most_bytes`` gets a 413.
     """
 
     folder: Path
     outages: list = field(default_factory=list)
     refusals: dict[str, int] = field(default_factory=dict)
+    throttled: list[str] = field(default_factory=list)
+    most_bytes: int = 10**9
 
     def __call__(self, request: Request, timeout: float) -> tuple[int, bytes]:
         assert request.full_url.endswith(".invalid/_bulk")
@@ -34,11 +37,20 @@ class RecordingTransport:
             if isinstance(outage, Exception):
                 raise outage
             return outage, b"<html>Sorry</html>"
+        if len(request.data) > self.most_bytes:
+            return 413, b"too large"
         self.folder.mkdir(exist_ok=True)
         (self.folder / uuid.uuid4().hex).write_bytes(request.data)
-        items = []
-        for action in map(json.loads, request.data.split(b"\n")[:-1:2]):
-            status = self.refusals.get(action["index"]["_id"], 201)
+        items, lines = [], map(json.loads, request.data.split(b"\n")[:-1])
+        for action in lines:
+            if "delete" in action:
+                items.append({"delete": {**action["delete"], "status": 200}})
+                continue
+            next(lines)
+            status = self.refusals.get(doc_id := action["index"]["_id"], 201)
+            if doc_id in self.throttled:
+                self.throttled.remove(doc_id)
+                status = 429
             error = None if status == 201 else {"type": "refused", "reason": "not today"}
             items.append({"index": {**action["index"], "status": status, "error": error}})
         return 200, json.dumps({"items": items}).encode()

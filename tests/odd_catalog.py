@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from reelsync.model import TABLE_SCHEMAS
+from reelsync.model import LINK_TABLES, TABLE_SCHEMAS
 
 Tables = dict[str, list[tuple]]
 
@@ -182,9 +182,33 @@ def odd_tables(seed: int = 7) -> Tables:
     tables["catalog_change"] = _changes(dice, {"filmwork": films, "person": persons, "genre": genres})
     tables["index_write"] = _writes(dice)
     tables["bulk_reply"] = _replies(dice, tables["index_write"])
+    tables["catalog_journal"] = _journal(dice, tables)
     return tables
 
 
+def _journal(dice: random.Random, tables: Tables) -> list[tuple]:
+    entries = [
+        ("film_writer", "add", "f2", "p1"),
+        ("film_actor", "add", "f4", "p5"),
+        ("film_actor", "remove", "f4", "p5"),
+        ("film_actor", "add", "f5", None),
+        ("film_actor", "Add", "f5", "p3"),
+        ("film_producer", "add", "f5", "p3"),
+        ("film_actor", "delete", "f5", None),
+        ("film", "remove", "f5", "p4"),
+        *(("film", "delete", row_id, None) for row_id in ("f1", "f1", "f9", "film3")),
+        *(("person", "delete", row_id, None) for row_id in ("p9", "shared", "person17")),
+        ("genre", "delete", "g2", None),
+        ("role_type", "delete", "r4", None),
+        ("role_type", "delete", "r3", None),
+    ]
+    for name in dice.choices(LINK_TABLES, k=120):
+        (left, right), (_, other) = dice.choices(tables[name][8:30], k=2)
+        entries.append((name, dice.choice(["add", "remove"]), left, dice.choice([right, right, other])))
+    rows = [(3 * number, at("2025-01-01"), *entry) for number, entry in enumerate(entries)]
+    return dice.sample(rows + rows[::9], len(rows + rows[::9]))
+
+
 def _pairs(text: str) -> list[tuple]:
     return [tuple(pair.split(":")) for pair in text.split()]
 

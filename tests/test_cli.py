@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from pathlib import Path
 
 import pytest
 
 from reelsync.cli import find_jobs, main
 from reelsync.model import FILM, GENRE
+from reelsync.retry import Backoff
 from reelsync.settings import SyncSettings, load_settings
 from reelsync.sources.indexes import IndexStore
+from reelsync.sources.tables import read_published
 from tests.compare import assert_rows
 from tests.odd_catalog import change, write_rows
 
@@ -43,6 +46,14 @@ def test_stream_from_a_folder(spark, settings_file, tmp_path):
     assert_rows(films.select("id", "genres_names"), [("f2", ["Drama", "Action"])])
 
 
+def test_extract_and_journal_take_their_source_from_the_settings(spark, settings_file, tmp_path):
+    main(["extract", settings_file])
+    assert_rows(read_published(spark, f"{tmp_path}/indexes/changed_rows").select("id"), [("f2",), ("f3",), ("f4",)])
+    write_rows(tmp_path / "journal.parquet", "catalog_journal", [(1, None, "film_genre", "add", "f4", "g1")])
+    main(["journal", settings_file, str(tmp_path / "journal.parquet")])
+    assert_rows(IndexStore(spark, f"{tmp_path}/indexes").read(FILM).select("id", "genres_names"), [("f4", ["Drama"])])
+
+
 def test_run_a_job_with_arguments(spark, small_dir, tmp_path):
     result = str(tmp_path / "result")
     main(["run", "genre_changes", small_dir, "--set", "since='2024-01-01'", "--set", "page_size=2", "--result", result])
@@ -64,7 +75,7 @@ def test_the_example_settings_load_and_keep_secrets_out_of_logs(monkeypatch):
         monkeypatch.setenv(name, value)
     settings = load_settings(Path(__file__).parent.parent / "settings.example.toml")
     assert settings.source.properties["password"] == "made-up" and "made-up" not in repr(settings)
-    assert settings.server.backoff.attempts == 10
+    assert settings.server.backoff == Backoff(math.inf, 1, 30)
 
 
 @pytest.mark.parametrize(

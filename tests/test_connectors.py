@@ -1,10 +1,9 @@
-"""Bulk files, the database source and delivery to a search server."""
+"""Bulk files, and delivery to a search server."""
 
 from __future__ import annotations
 
 import io
 import json
-import uuid
 from http.client import IncompleteRead
 from pathlib import Path
 from urllib.error import HTTPError
@@ -13,18 +12,12 @@ from urllib.request import Request
 import pytest
 from pyspark.errors import PythonException
 
-from reelsync.model import CATALOG_SCHEMAS, FILM, INDEXES, PERSON
-from reelsync.operators.cascade import rebuild_documents
-from reelsync.operators.changes import Cursor, is_pending
-from reelsync.plans.catalog.extract import extract_changes
+from reelsync.model import FILM, INDEXES
 from reelsync.plans.loading.bulk import bulk_export, deliver_catalog, import_bulk_files
-from reelsync.plans.sync.runner import Sync
 from reelsync.retry import Backoff
-from reelsync.settings import SyncSettings
 from reelsync.sources import search_server
 from reelsync.sources.bulk_files import TruncatedBulkFile, newest_export, read_bulk_files, write_bulk_files
-from reelsync.sources.database import Database
-from reelsync.sources.parquet import read_catalog, read_table
+from reelsync.sources.parquet import read_catalog
 from reelsync.sources.search_server import SearchServer, deliver
 from tests.compare import assert_rows, frame_of, plan_of, sql_rows, tuples_of
 from tests.fakes import RecordingTransport, failing_on
@@ -42,6 +35,7 @@ def test_bulk_files_give_back_every_pair_wherever_a_split_falls(spark, set_conf,
 
     set_conf({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
     assert_rows(import_bulk_files(spark, export), [(*row, parse_object(row[2]) is not None) for row in documents])
+    assert "Exchange" not in plan_of(import_bulk_files(spark, export))
 
 
 def test_a_file_that_ends_after_an_action_is_refused(spark, tmp_path):
@@ -63,47 +57,6 @@ def test_a_new_export_replaces_the_last(spark, small_dir, tmp_path):
     assert list(json.loads(document)) == INDEXES[FILM].schema.names
 
 
-@pytest.fixture(scope="module")
-def database(spark, odd_dir):
-    """The odd catalog in Derby, which runs inside Spark's own process."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url, renamed = f"jdbc:derby:memory:catalog{uuid.uuid4().hex}", {"film": "all_films"}
-    for name, schema in CATALOG_SCHEMAS.items():
-        keys = ", ".join(f"{column} VARCHAR(100)" for column in schema.names if column.endswith("id"))
-        writer = read_table(spark, odd_dir, name).write.option("createTableColumnTypes", keys)
-        writer.jdbc(f"{url};create=true", renamed.get(name, name))
-    return Database(url, tables=renamed, partitions=3)
-
-
-def test_the_database_extract_holds_each_changed_row_once_after_an_outage(spark, odd_dir, database, monkeypatch):
-    unreachable = Database("jdbc:derby:memory:nowhere").catalog(spark)
-    attempts = iter([unreachable, unreachable, database.catalog(spark)])
-    monkeypatch.setattr(Database, "catalog", lambda *_: next(attempts))
-    extract = extract_changes(spark, database, Cursor.at("2024-12-01"), backoff=Backoff(3, 0))
-    assert_rows(extract, sql_rows(odd_dir, "FROM {{entity_rows}} SEMI JOIN {{changed_since}} USING (entity, id)"))
-
-
-def test_the_database_filters_by_time_but_never_compares_ids(spark, database):
-    plan = plan_of(database.read_table(spark, "film").where(is_pending(Cursor.at("2024-12-01", "f1"))))
-    assert "PushedFilters: [*IsNotNull(updated_at), *GreaterThanOrEqual(updated_at," in plan
-    assert "GreaterThan(id" not in plan
-
-
-@pytest.mark.parametrize("most_ids", [0, 1000])
-def test_a_small_cascade_asks_the_database_for_its_ids_only(spark, odd_dir, database, monkeypatch, most_ids):
-    monkeypatch.setattr("reelsync.sources.database.MAX_LISTED_IDS", most_ids)
-    changed = frame_of(spark, [(PERSON, "p1")], "entity string, id string")
-    films = rebuild_documents(database.catalog(spark), changed, [PERSON], FILM)
-    assert plan_of(films).count("*In(id, ") == (3 if most_ids else 0)
-    assert_rows(films, sql_rows(odd_dir, "FROM {{film_documents}} WHERE id IN ('f1', 'f2')"))
-
-
-def test_a_sync_reads_straight_from_the_database(spark, odd_dir, database, tmp_path):
-    sync = Sync(spark, SyncSettings.under(str(tmp_path), database))
-    sync.drain()
-    assert_rows(sync.indexes.read_all(), sql_rows(odd_dir, "FROM {{sync_first_run}}"))
-
-
 def server_with(transport, **settings):
     return SearchServer("http://search.invalid/", connections=1, backoff=Backoff(4, 0), transport=transport, **settings)
 
@@ -121,14 +74,40 @@ def test_delivery_outlasts_outages_and_reports_each_document(spark, small_dir, t
     unusual = {"f2": ("rejected", 400, "not today"), "p1": ("undelivered", 429, "not today")}
     assert_rows(outcomes.drop("attempts"), [(*key, *unusual.get(key[1], ("indexed", 201, None))) for key in expected])
     assert tuples_of(outcomes.select("attempts").distinct()) == [(1,), (4,)]
+    resent = sum(b'"_id":"p1"' in request for request in transport.requests()) - 1
     sizes = [(request.count(b"\n") // 2, len(request)) for request in transport.requests()]
-    assert sum(count for count, _ in sizes) == len(expected)
+    assert sum(count for count, _ in sizes) == len(expected) + resent
     assert all(count <= 4 and (size <= 700 or count == 1) for count, size in sizes)
 
 
+def genres(spark, bodies):
+    return frame_of(spark, [("genre", f"g{number}", body) for number, body in enumerate(bodies)], DOCUMENT).coalesce(1)
+
+
+def test_only_a_throttled_document_is_sent_again(spark, tmp_path):
+    transport = RecordingTransport(tmp_path, throttled=["g2", "g2"])
+    outcomes = deliver(genres(spark, ["{}"] * 4), server_with(transport))
+    assert_rows(outcomes.select("outcome", "attempts"), [("indexed", 1)] * 3 + [("indexed", 3)])
+    assert sorted(request.count(b"\n") // 2 for request in transport.requests()) == [1, 1, 4]
+
+
+def test_an_oversized_request_is_halved_until_only_the_oversized_document_is_rejected(spark, tmp_path):
+    server = server_with(RecordingTransport(tmp_path, most_bytes=200), documents_per_task=5)
+    outcomes = deliver(genres(spark, ["{}", json.dumps({"name": "x" * 300}), *["{}"] * 9]), server)
+    expected = [("rejected", 413, "too large")] + [("indexed", 201, None)] * 10
+    assert_rows(outcomes.select("outcome", "status", "reason"), expected)
+
+
+def test_a_refused_request_shows_its_status_and_wrong_credentials_fail_at_once(spark, tmp_path):
+    outcomes = deliver(genres(spark, ["{}"]), server_with(RecordingTransport(tmp_path, [400])))
+    assert_rows(outcomes, [("genre", "g0", "undelivered", 400, "<html>Sorry</html>", 1)])
+    with pytest.raises(PythonException, match="answered 401"):
+        deliver(genres(spark, ["{}"]), server_with(RecordingTransport(tmp_path, [401])))
+
+
 def test_documents_without_an_answer_are_undelivered(spark, tmp_path):
     outcomes = deliver(
-        frame_of(spark, [("genre", "g1", "{}")], DOCUMENT), server_with(RecordingTransport(tmp_path, [200]))
+        frame_of(spark, [("genre", "g1", "{}")], DOCUMENT), server_with(RecordingTransport(tmp_path, [200] * 4))
     )
     assert_rows(outcomes.select("id", "outcome"), [("g1", "undelivered")])
 

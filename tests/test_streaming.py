@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import timedelta
+from functools import partial
+from itertools import product
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelsync.model import LOG_SCHEMAS
 from reelsync.sources.batches import BatchFolder
+from reelsync.sources.indexes import IndexStore
+from reelsync.sources.parquet import read_catalog
 from reelsync.streaming.document_load import streaming_document_load
 from reelsync.streaming.edit_bursts import EditBursts, streaming_edit_bursts
 from reelsync.streaming.feed_progress import streaming_feed_progress
 from reelsync.streaming.runner import replay_log, run_to_end
-from reelsync.streaming.sync import streaming_sync
+from reelsync.streaming.sync import StreamingSync, streaming_sync
 from reelsync.streaming.term_index import streaming_term_index
 from reelsync.streaming.write_acks import streaming_write_acks
 from tests.compare import assert_rows, frame_of, sql_rows
-from tests.odd_catalog import at, change, write_rows
+from tests.odd_catalog import at, change, odd_tables, write_rows
 from tests.plain_json import load_all
 from tests.plain_text import dictionary_of
 
@@ -34,13 +40,33 @@ STREAMS = [
 ]
 
 
+@pytest.mark.parametrize("files", [0, 1, 2, 3])
+def test_a_resumed_replay_gets_the_files_added_since(spark, tmp_path, files):
+    (log := tmp_path / "catalog_change.parquet").mkdir()
+    seen = []
+    for arrived in (range(files), [files]):
+        for number in arrived:
+            write_rows(log / f"{number}.parquet", "catalog_change", [change(number, "genre", "g1", None)] * 2)
+        stream = replay_log(spark, str(tmp_path), "catalog_change", f"{tmp_path}/work")
+        run_to_end(stream, lambda batch, _: seen.extend(row.change_id for row in batch.collect()), f"{tmp_path}/work")
+    assert sorted(seen) == sorted([*range(files + 1)] * 2)
+
+
 @pytest.mark.parametrize(
-    ("job", "first", "last", "sql", "result_of"), STREAMS, ids=[stream[0].__name__ for stream in STREAMS]
+    ("files", "job", "first", "last", "sql", "result_of"),
+    [(1 + number % 3, *stream) for number, stream in enumerate(STREAMS)],
+    ids=[stream[0].__name__ for stream in STREAMS],
 )
-def test_a_stream_resumes_after_stops_within_and_after_a_batch(
-    spark, odd_dir, tmp_path, monkeypatch, job, first, last, sql, result_of
+def test_a_stream_resumes_after_stops_within_and_after_a_batch_while_its_log_grows(
+    spark, odd_dir, tmp_path, monkeypatch, files, job, first, last, sql, result_of
 ):
-    write = BatchFolder.write
+    tables, write = odd_tables(), BatchFolder.write
+    source = Path(shutil.copytree(odd_dir, tmp_path / "source", ignore=lambda *_: [f"{log}.parquet" for log in LOG_SCHEMAS]))
+
+    def arrive(numbers):
+        for log, number in product(LOG_SCHEMAS, numbers):
+            (source / f"{log}.parquet").mkdir(exist_ok=True)
+            write_rows(source / f"{log}.parquet/{number}.parquet", log, tables[log][number :: files + 1])
 
     def write_then_stop(folder, batch, writer):
         write(folder, batch, writer)
@@ -48,11 +74,25 @@ def test_a_stream_resumes_after_stops_within_and_after_a_batch(
             raise OSError("stopped")
 
     monkeypatch.setattr(BatchFolder, "write", write_then_stop)
-    for _ in range(2):
+    for numbers in (range(files), [files]):
+        arrive(numbers)
         with pytest.raises(StreamingQueryException, match="stopped"):
-            job(spark, odd_dir, str(tmp_path))
-    assert_rows(job(spark, odd_dir, str(tmp_path)), result_of(sql_rows(odd_dir, sql)))
-    assert len(list((tmp_path / "checkpoint/commits").glob("[0-9]*"))) == 3
+            job(spark, str(source), str(tmp_path))
+    assert_rows(job(spark, str(source), str(tmp_path)), result_of(sql_rows(odd_dir, sql)))
+    assert len(list((tmp_path / "checkpoint/commits").glob("[0-9]*"))) >= 3
+
+
+def test_a_batch_stages_as_little_after_many_earlier_edits_as_after_few(spark, small_dir, tmp_path, monkeypatch):
+    staged = []
+    monkeypatch.setattr("reelsync.streaming.sync.stage", lambda rows: staged.append(rows.count()) or rows)
+    edit = frame_of(spark, [change(1, "genre", "g2", None, title="Action")], LOG_SCHEMAS["catalog_change"])
+    for earlier in (10, 100_000):
+        folder = f"{tmp_path}/{earlier}"
+        job = StreamingSync(spark, partial(read_catalog, spark, small_dir), IndexStore(spark, folder), folder)
+        job.edits.replace(spark.range(earlier).selectExpr("'person' AS entity", "string(id) AS id").to(edit.schema))
+        job.apply(edit, "only")
+        assert job.indexes.read_all().count() == 2
+    assert staged == [1, 1]
 
 
 def test_batches_of_different_streams_never_share_a_label(spark, tmp_path):
@@ -64,7 +104,7 @@ def test_batches_of_different_streams_never_share_a_label(spark, tmp_path):
     for work_dir in (f"{tmp_path}/one", f"{tmp_path}/other"):
         stream = replay_log(spark, str(tmp_path), "catalog_change", work_dir)
         run_to_end(stream, lambda _, label: labels.add(label), work_dir)
-    assert len(labels) == 6 and not (tmp_path / "one/replay").exists()
+    assert len(labels) == 6
 
 
 def test_a_late_edit_joins_two_bursts(spark, tmp_path):

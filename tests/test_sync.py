@@ -8,7 +8,9 @@ from threading import Event
 
 import pytest
 
+from reelsync import files
 from reelsync.model import FILM, GENRE, PERSON
+from reelsync.operators.catalog import Catalog
 from reelsync.operators.changes import Cursor
 from reelsync.plans.sync import runs
 from reelsync.plans.sync.runner import Sync
@@ -17,7 +19,7 @@ from reelsync.retry import Backoff
 from reelsync.settings import SyncSettings
 from reelsync.sources.cursors import CursorStore
 from reelsync.sources.parquet import read_catalog
-from reelsync.sources.search_server import SearchServer
+from reelsync.sources.search_server import DeliveryError, SearchServer
 from reelsync.sqltext import statement
 from tests.compare import assert_matches_sql, assert_rows, files_under, sql_rows, tuples_of
 from tests.fakes import RecordingTransport, failing_on
@@ -107,7 +109,7 @@ def test_a_source_that_changes_after_the_poll_is_read_afresh(spark, tmp_path):
     assert sync.cursors.saved() == {FILM: Cursor.at("2024-12-01", "f1")}
 
 
-def test_following_pauses_only_when_the_feeds_are_empty(spark, small_dir, tmp_path):
+def test_following_outlasts_outages_and_pauses_only_when_the_feeds_are_empty(spark, small_dir, tmp_path, monkeypatch):
     pauses = []
 
     class StopAtFirstPause(Event):
@@ -115,16 +117,18 @@ def test_following_pauses_only_when_the_feeds_are_empty(spark, small_dir, tmp_pa
             pauses.append(timeout)
             self.set()
 
-    sync = sync_of(spark, small_dir, tmp_path, feeds=(FILM,), page_size=3, poll_seconds=7)
+    pace = {"page_size": 3, "poll_seconds": 7, "backoff": Backoff(first_wait=0)}
+    sync = Sync(spark, SyncSettings.under(str(tmp_path), small_dir, feeds=(FILM,), **pace))
+    monkeypatch.setattr(sync, "open_catalog", failing_on(set(range(1, 11)), sync.open_catalog, ConnectionRefusedError()))
     sync.follow(StopAtFirstPause())
     assert (pauses, sync.indexes.read(FILM).count()) == ([7], 4)
 
 
 def test_the_cursor_passes_a_rejected_document_but_not_an_undelivered_one(spark, small_dir, tmp_path):
     transport = RecordingTransport(tmp_path / "requests", refusals={"f2": 429})
-    server = SearchServer("http://search.invalid", connections=1, transport=transport)
+    server = SearchServer("http://search.invalid", connections=1, backoff=AT_ONCE, transport=transport)
     sync = Sync(spark, SyncSettings.under(str(tmp_path), small_dir, feeds=(FILM,), backoff=Backoff(1), server=server))
-    with pytest.raises(ConnectionError, match="1 filmwork documents"):
+    with pytest.raises(DeliveryError, match="1 filmwork documents .* 429 not today"):
         sync.cycle()
     assert sync.cursors.saved() == {}
 
@@ -134,6 +138,45 @@ def test_the_cursor_passes_a_rejected_document_but_not_an_undelivered_one(spark,
     assert_rows(sync.indexes.rejects[FILM].read().select("id", "reason"), [("f2", "not today")])
 
 
+def test_the_cursor_passes_a_document_that_is_too_large_for_the_server(spark, small_dir, tmp_path):
+    server = SearchServer("http://search.invalid", transport=RecordingTransport(tmp_path / "requests", most_bytes=550))
+    sync = sync_of(spark, small_dir, tmp_path, feeds=(FILM,), server=server)
+    assert sync.cycle().written[FILM].loaded == 3 and sync.cursors.saved()[FILM].id == "f4"
+    assert_rows(sync.indexes.rejects[FILM].read().select("id", "reason"), [("f2", "too large")])
+
+
+def test_the_stored_rejects_are_those_that_were_counted(spark, small_dir, tmp_path):
+    # Each read of these documents loses other ids, like a source that keeps changing.
+    lost = "reflect('java.lang.Math', 'random') < '0.5'"
+    genres = spark.range(200).selectExpr(f"if({lost}, NULL, string(id)) AS id", "string(id) AS name", "'' AS description")
+    indexes = sync_of(spark, small_dir, tmp_path).indexes
+    written = indexes.upsert(GENRE, genres)
+    rejects = indexes.rejects[GENRE].read().selectExpr("get_json_object(document, '$.name')")
+    assert written.rejected == rejects.count() > 0
+    assert_rows(indexes.read(GENRE).select("name").union(rejects), [(str(number),) for number in range(200)])
+
+
+def test_a_paged_drain_reads_the_backlog_once(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(Catalog, "stamps", failing_on({2}, Catalog.stamps, AssertionError("read again")))
+    reports = sync_of(spark, small_dir, tmp_path, feeds=(FILM,), page_size=1).drain()
+    assert [written_ids(report)[FILM] for report in reports] == [["f1"], ["f2"], ["f3"], ["f4"]]
+
+
+def test_only_the_first_cycle_lists_any_folder(spark, small_dir, tmp_path, monkeypatch):
+    sync, reader = (sync_of(spark, small_dir, tmp_path, feeds=(FILM,), page_size=2) for _ in range(2))
+    sync.cycle()
+    assert reader.indexes.read(FILM).count() == 2 and reader.cursors.saved()
+    monkeypatch.delattr(files, "list_names")
+    sync.cycle()
+    assert reader.indexes.read(FILM).count() == 4 and reader.cursors.saved()[FILM].id == "f4"
+
+
+def test_a_third_run_after_a_stop_and_a_restart_changes_nothing(spark, small_dir, tmp_path):
+    stored, before = tuples_of(runs.sync_restart_after_stop(spark, small_dir, str(tmp_path))), files_under(tmp_path)
+    assert tuples_of(runs.sync_restart_after_stop(spark, small_dir, str(tmp_path))) == stored
+    assert files_under(tmp_path) == before
+
+
 def test_each_feed_resumes_from_its_own_cursor(spark, small_dir, tmp_path):
     cursors = CursorStore(spark, str(tmp_path))
     cursors.save({FILM: Cursor.at("2024-12-02T06:00:00.25+03:00", "f2")})
@@ -150,3 +193,8 @@ def test_waits_double_up_to_the_limit(monkeypatch):
     with pytest.raises(ValueError, match="a bug"):
         Backoff().run(failing_on({1}, lambda: "done", ValueError("a bug")))
     assert waits == [1, 2, 4, 5, 5]
+
+
+def test_a_failure_that_is_no_outage_is_not_retried_for_ever():
+    with pytest.raises(PermissionError):
+        Backoff(first_wait=0).run(failing_on(set(range(1, 7)), lambda: "done", PermissionError()))

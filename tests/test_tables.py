@@ -24,7 +24,9 @@ def table(spark, tmp_path):
     return StoredTable(spark, str(tmp_path), ROW, ["id"])
 
 
-def test_any_sequence_of_writes_reads_like_a_dict(spark, table, monkeypatch):
+@pytest.mark.parametrize("share", [0, 1000], ids=["compacting", "folding"])
+def test_any_sequence_of_writes_reads_like_a_dict(spark, table, monkeypatch, share):
+    monkeypatch.setattr(tables, "COMPACTION_SHARE", share)
     monkeypatch.setattr(tables, "MAX_DELTAS", 3)
     dice, expected = random.Random(6), {}
     assert_rows(table.read(), [])
@@ -49,6 +51,17 @@ def test_any_sequence_of_writes_reads_like_a_dict(spark, table, monkeypatch):
         assert not [folder for folder in table.superseded() for file in table.read().inputFiles() if folder in file]
 
 
+@pytest.mark.parametrize("share", [0, 1000], ids=["compacting", "folding"])
+def test_additive_rows_are_summed_when_the_deltas_are_merged(spark, tmp_path, monkeypatch, share):
+    monkeypatch.setattr(tables, "COMPACTION_SHARE", share)
+    monkeypatch.setattr(tables, "MAX_DELTAS", 2)
+    counts = StoredTable(spark, str(tmp_path), ROW, additive=["version"])
+    for shift in (5, 1, -1, 2, 3, 1):
+        counts.append(frame_of(spark, [(1, shift, None)], ROW))
+    total, rows = counts.read().agg(F.sum("version"), F.count("*")).first()
+    assert total == 11 and rows <= 3
+
+
 def test_a_failed_write_is_invisible_and_blocks_nothing(spark, table):
     table.replace(frame_of(spark, [(1, 1, "old")], ROW))
     with pytest.raises(Exception, match="lost"):

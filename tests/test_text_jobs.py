@@ -60,6 +60,16 @@ def test_postings(spark, data_dir, job):
     assert_rows(job(spark, data_dir), all_postings(data_dir))
 
 
+def test_member_terms(spark, data_dir, tmp_path):
+    expected = [
+        (*(member[name] for name in ("film_id", "path", "ordinal", "member_id")), term, len(places), places)
+        for member in sql_rows(data_dir, "FROM {{nested_members}}")
+        for term, places in positions_by_term(analyze(member["name"])).items()
+    ]
+    for _ in range(2):
+        assert_rows(terms.member_term_index(spark, data_dir, str(tmp_path)), expected)
+
+
 def test_term_statistics(spark, data_dir):
     in_field, with_term, occurrences = defaultdict(set), defaultdict(set), Counter()
     for index, document, field, _, term, frequency, _ in all_postings(data_dir):
