@@ -1,8 +1,8 @@
 """A strict JSON parser for the few texts that exceed the limits of Spark's own.
 
 Spark refuses strings of over 20 million characters, names of over 50,000, numbers of over 1,000 digits and nesting
-1,000 deep. This parser writes the same VARIANT type (see the Parquet Variant binary encoding), with two differences that
-no schema check can see: all numbers are doubles, and containers nested ``KEPT_DEPTH`` deep are checked but left empty.
+1,000 deep. This parser writes the same VARIANT type (see the Parquet Variant binary encoding), with two differences
+that no schema check can see: numbers are doubles, and containers ``KEPT_DEPTH`` deep are checked but left empty.
 """
 
 from __future__ import annotations

@@ -44,5 +44,6 @@ def _drawn_differences_of_batch(left: pa.Array, right: pa.Array, seeds: pa.Array
     for own, other in (sides, sides[::-1]):
         differing = own[2] != _opposite(own, other)
         rows, terms, weights = (part[differing] for part in own)
-        np.maximum.at(drawn, rows, mixed(mixed(terms + weights.view(np.uint64)) ^ seeds.to_numpy().view(np.uint64)[rows]))
+        entries = mixed(terms + weights.view(np.uint64))
+        np.maximum.at(drawn, rows, mixed(entries ^ seeds.to_numpy().view(np.uint64)[rows]))
     return pa.array(drawn.view(np.int64))

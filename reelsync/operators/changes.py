@@ -92,7 +92,7 @@ def feed_ends(changed: DataFrame) -> DataFrame:
 
 
 def feed_summary(catalog: Catalog, feed: str) -> Column:
-    """An aggregate of ``(entity, id, updated_at)``: one feed's dated rows ``found``, and the last's ``time`` and ``id``."""
+    """An aggregate of ``(entity, id, updated_at)``: a feed's dated rows ``found``, and its last ``time`` and ``id``."""
     in_feed = (F.col("entity") == feed) & F.col("updated_at").isNotNull()
     end = F.max(F.when(in_feed, feed_position(F.col("updated_at"), catalog.sort_key(feed, F.col("id")))))
     time, last_id = format_time(end["updated_at"]), end["id"].cast("string")

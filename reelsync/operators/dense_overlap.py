@@ -35,8 +35,9 @@ def best_overlaps(sets: DataFrame, count: int, block_size: int = BLOCK_SIZE) ->
     send_code_with_tasks()
     halves = (F.xxhash64(F.lit(half), "elements").alias(half) for half in ("high", "low"))
     copies = CopyGroups(sets.withColumn("fingerprint", F.struct(*halves)), count)
-    filed = having_key(sets, "id", copies.leaders).selectExpr("id", "elements", "posexplode(elements) AS (place, element)")
-    filed = filed.selectExpr("element", "id", "slice(elements, place + 2, size(elements)) AS rest").where("size(rest) > 0")
+    filed = having_key(sets, "id", copies.leaders).select("*", F.posexplode("elements").alias("place", "element"))
+    rest = F.slice("elements", F.col("place") + 2, F.size("elements"))
+    filed = filed.select("element", "id", rest.alias("rest")).where(F.size("rest") > 0)
     blocks = filed.groupBy("element").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     blocks, measured = stage_measured(blocks, most=F.max("blocks"))
     filed = stage(join_salted(filed, blocks, "element").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")))
@@ -45,7 +46,7 @@ def best_overlaps(sets: DataFrame, count: int, block_size: int = BLOCK_SIZE) ->
         return entries.groupBy("element", "blocks", "block").agg(F.collect_list(F.struct("id", "rest")).alias(name))
 
     def compared(cells: DataFrame) -> DataFrame:
-        found = cells.select("seekers", "holders").mapInArrow(partial(_best_in_cells, count), "a long, b long, score long")
+        found = cells.mapInArrow(partial(_best_in_cells, count), "a long, b long, score long")
         return found.groupBy("a", "b").agg(F.max("score").alias("score"))
 
     holders = packed(filed, "holders")
@@ -55,9 +56,9 @@ def best_overlaps(sets: DataFrame, count: int, block_size: int = BLOCK_SIZE) ->
         hopeful = filed.join(reached.selectExpr("a AS id", "score"), "id", "left")
         seekers = packed(hopeful.where("size(rest) + 1 >= coalesce(score, 0)"), "seekers")
         others = "explode(array_remove(sequence(0, blocks - 1), block))"
-        cells = seekers.selectExpr("element", "block AS row", f"{others} AS column", "seekers").join(
-            holders.selectExpr("element", f"{others} AS row", "block AS column", "holders"), ["element", "row", "column"]
-        )
+        rows = seekers.selectExpr("element", "block AS row", f"{others} AS column", "seekers")
+        columns = holders.selectExpr("element", f"{others} AS row", "block AS column", "holders")
+        cells = rows.join(columns, ["element", "row", "column"])
         scores = scores.union(compared(cells)).groupBy("a", "b").agg(F.max("score").alias("score"))
     return copies.best_matches(scores)
 
@@ -65,12 +66,12 @@ def best_overlaps(sets: DataFrame, count: int, block_size: int = BLOCK_SIZE) ->
 def _best_in_cells(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         cells = zip(batch["seekers"], batch["holders"], strict=True)
-        found = np.hstack([_best_in_cell(seekers.values, holders.values.sort(by="id"), count) for seekers, holders in cells])
-        yield pa.record_batch(list(found), ["a", "b", "score"])
+        found = [_best_in_cell(seekers.values, holders.values.sort(by="id"), count) for seekers, holders in cells]
+        yield pa.record_batch(list(np.hstack(found)), ["a", "b", "score"])
 
 
 def _best_in_cell(seekers: pa.StructArray, holders: pa.StructArray, count: int) -> np.ndarray:
-    """Rows of seeker, holder and overlap, for each seeker's best holders. The holders ascend by id, which breaks ties."""
+    """Rows of seeker, holder and overlap, for each seeker's best holders. Holders ascend by id, which breaks ties."""
     common = np.intersect1d(*(side.field("rest").flatten() for side in (seekers, holders)))
 
     def matrix(rests: pa.ListArray) -> np.ndarray:
@@ -83,5 +84,6 @@ def _best_in_cell(seekers: pa.StructArray, holders: pa.StructArray, count: int)
     count = min(count, len(holders))
     columns = np.argpartition(np.arange(len(holders)) - len(holders) * further, count - 1)[:, :count].ravel()
     rows = np.repeat(np.arange(len(seekers)), count)
-    found = np.stack([seekers.field("id").to_numpy()[rows], holders.field("id").to_numpy()[columns], further[rows, columns] + 1])
+    seeker_ids, holder_ids = (side.field("id").to_numpy() for side in (seekers, holders))
+    found = np.stack([seeker_ids[rows], holder_ids[columns], further[rows, columns] + 1])
     return found[:, found[2] > 1]

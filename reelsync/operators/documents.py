@@ -106,9 +106,9 @@ def route(documents: Mapping[str, DataFrame]) -> DataFrame:
 
 def _persons_with(catalog: Catalog, ids: DataFrame | None, list_films: Callable[[DataFrame], DataFrame]) -> DataFrame:
     catalog = catalog.focused("person", ids)
-    roles, credits = (
-        links if ids is None else linked_to(links, "person_id", ids) for links in (role_titles(catalog), catalog.credits)
-    )
+    roles, credits = role_titles(catalog), catalog.credits
+    if ids is not None:
+        roles, credits = linked_to(roles, "person_id", ids), linked_to(credits, "person_id", ids)
     return attach_arrays(attach_arrays(_rows_of(catalog.person, ids), role_arrays(roles)), list_films(credits))
 
 

@@ -31,8 +31,11 @@ def stored_documents(writes: DataFrame, index_name: str) -> DataFrame:
 def index_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored indexes with a full rebuild: missing and unreadable documents, and outdated fields."""
     catalog, writes = read_catalog(spark, data_dir), read_table(spark, data_dir, "index_write")
-    found = concurrently(spark, lambda name: differences(catalog, stored_documents(writes, name), INDEXES[name]), ENTITIES)
-    return union_tagged("index_name", found)
+
+    def audit(name: str) -> DataFrame:
+        return differences(catalog, stored_documents(writes, name), INDEXES[name])
+
+    return union_tagged("index_name", concurrently(spark, audit, ENTITIES))
 
 
 def differences(catalog: Catalog, stored: DataFrame, index: Index) -> DataFrame:

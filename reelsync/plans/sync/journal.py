@@ -97,10 +97,9 @@ class JournalSync:
             hit = union_tagged("outcome", {REMOVED: gone, REBUILT: self._owners_of_links_to(gone)})
             # Of the two outcomes, removed sorts last and so prevails.
             hit = hit.groupBy(F.col("entity").alias("index_name"), "id").agg(F.max("outcome").alias("outcome"))
-            outcomes = self.outcomes.upsert(self.indexes.read_all().select(*DOCUMENT_KEY).join(stage(hit), DOCUMENT_KEY))
-            removed, rebuilt = (
-                outcomes.where(F.col("outcome") == own).selectExpr("index_name AS entity", "id") for own in (REMOVED, REBUILT)
-            )
+            stored = self.indexes.read_all().select(*DOCUMENT_KEY)
+            outcomes = self.outcomes.upsert(stored.join(stage(hit), DOCUMENT_KEY)).toDF("entity", "id", "outcome")
+            removed, rebuilt = (outcomes.where(F.col("outcome") == own) for own in (REMOVED, REBUILT))
             self.deleted_rows.merge(entries, "entry_id")
             concurrently(self.spark, lambda name: self.indexes.delete(name, changed_ids(removed, name)), ENTITIES)
             written = self._rebuild(rebuilt, (FILM, PERSON))
@@ -124,7 +123,10 @@ class JournalSync:
             linked_to(catalog.focused("film", films).credits, "film_id", films),
             linked_to(catalog.focused("role_type", roles).table("person_role"), "role_id", roles),
         ]
-        owners = {FILM: film_hits(catalog, gone, (PERSON, GENRE)), PERSON: union_all(links).selectExpr("person_id AS id")}
+        owners = {
+            FILM: film_hits(catalog, gone, (PERSON, GENRE)),
+            PERSON: union_all(links).selectExpr("person_id AS id"),
+        }
         return union_tagged("entity", {entity: rows.select("id") for entity, rows in owners.items()})
 
     def _rebuild(self, touched: DataFrame, index_names: Collection[str]) -> dict[str, Written]:

@@ -32,7 +32,7 @@ _LOST_CONNECTION = re.compile(
 
 @dataclass(frozen=True)
 class Backoff:
-    """Up to ``attempts`` tries, by default without limit; the wait doubles from ``first_wait`` to ``max_wait`` seconds."""
+    """Up to ``attempts`` tries, by default endless; the wait doubles from ``first_wait`` to ``max_wait`` seconds."""
 
     attempts: float = math.inf
     first_wait: float = 1.0

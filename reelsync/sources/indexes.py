@@ -60,7 +60,7 @@ class IndexStore:
     def delete(self, index_name: str, ids: DataFrame) -> None:
         """Remove the documents with these distinct ids, from the server first. Absent ones do no harm."""
         if self.server:
-            deletions = ids.select(F.lit(index_name).alias("index_name"), "id", F.lit(None).cast(TEXT).alias("document"))
+            deletions = ids.select(F.lit(index_name).alias("index_name"), "id", F.expr("string(NULL) AS document"))
             self._send(index_name, deletions)
         self.tables[index_name].delete(ids)
 

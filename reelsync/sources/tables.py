@@ -38,7 +38,12 @@ class StoredTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str] = (), additive: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        key: Sequence[str] = (),
+        additive: Sequence[str] = (),
     ):
         self.spark = spark
         self.schema = schema

@@ -35,8 +35,8 @@ def replay_log(spark: SparkSession, data_dir: str, log: str, work_dir: str, batc
     rows_per_file = ceil(read_table(spark, data_dir, log).count() / batches)
     # Unlike a plain path, a pattern may name a single file as well as a folder.
     arrivals = watch_folder(spark, table_path(data_dir, f"{{{log}}}"), log)
-    copier = arrivals.writeStream.format("parquet").option("maxRecordsPerFile", rows_per_file).trigger(availableNow=True)
-    copier.start(copies, checkpointLocation=f"{copies}-checkpoint").awaitTermination()
+    copier = arrivals.writeStream.format("parquet").option("maxRecordsPerFile", rows_per_file)
+    copier.trigger(availableNow=True).start(copies, checkpointLocation=f"{copies}-checkpoint").awaitTermination()
     file_count = len(spark.read.schema(arrivals.schema).parquet(copies).inputFiles())
     return watch_folder(spark, copies, log, ceil(file_count / batches))
 

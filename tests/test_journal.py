@@ -13,7 +13,7 @@ from reelsync.sources.parquet import read_catalog, read_table
 from reelsync.sources.search_server import SearchServer
 from tests.compare import assert_rows, files_under, sql_rows
 from tests.fakes import RecordingTransport, failing_on
-from tests.odd_catalog import at, odd_tables, small_catalog, write_tables
+from tests.odd_catalog import odd_tables, small_catalog, write_tables
 
 
 def test_a_later_run_builds_on_the_stored_link_edits_and_a_third_writes_nothing(spark, odd_dir, tmp_path):
@@ -39,7 +39,7 @@ def test_deletes_survive_a_stop_before_the_cursor_and_are_then_done(spark, odd_d
 
 
 def test_a_delete_reaches_the_server_and_a_later_link_revives_nothing(spark, tmp_path):
-    journal = [(1, at("2025-01-01"), "person", "delete", "p1", None), (2, at("2025-01-02"), "film_actor", "add", "f4", "p1")]
+    journal = [(1, None, "person", "delete", "p1", None), (2, None, "film_actor", "add", "f4", "p1")]
     source = write_tables(tmp_path / "source", small_catalog())
     delete_sync(spark, source, str(tmp_path))
     transport = RecordingTransport(tmp_path / "requests")

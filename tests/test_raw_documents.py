@@ -75,7 +75,8 @@ def test_bodies_beyond_the_limits_of_the_built_in_parser_get_their_true_verdicts
         f'{{"title": {deep}}} x': ("malformed", []),
         f'{{"title": {deep}': ("malformed", []),
     }
-    writes = frame_of(spark, [("filmwork", *row) for row in enumerate(expected)], "index_name string, no long, body string")
+    rows = [("filmwork", *row) for row in enumerate(expected)]
+    writes = frame_of(spark, rows, "index_name string, no long, body string")
     verdicts = with_verdicts(writes).select("no", "verdict", "fields")
     assert_rows(verdicts, [(number, *verdict) for number, verdict in enumerate(expected.values())])
 

@@ -29,8 +29,10 @@ def hot_dir(tmp_path_factory):
 
 def test_no_join_task_holds_a_whole_hot_person_or_film(spark, hot_dir):
     catalog = read_catalog(spark, hot_dir)
-    for joined, hot in ((named_members(catalog, catalog.links), "member_id = 'p1'"), (film_members(catalog), "film_id = 'f1'")):
-        per_task = [count for _, count in tuples_of(joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr(hot))))]
+    joins = {"member_id = 'p1'": named_members(catalog, catalog.links), "film_id = 'f1'": film_members(catalog)}
+    for hot, joined in joins.items():
+        counts = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr(hot)))
+        per_task = [count for _, count in tuples_of(counts)]
         assert max(per_task) < sum(per_task) / 2
 
 
@@ -43,7 +45,13 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
 
 @pytest.mark.parametrize(
     "job",
-    [stages.film_documents, stages.person_documents, stages.films_per_person, stages.person_film_links, builds.nested_members],
+    [
+        stages.film_documents,
+        stages.person_documents,
+        stages.films_per_person,
+        stages.person_film_links,
+        builds.nested_members,
+    ],
 )
 def test_documents_with_very_long_lists_are_whole_and_in_order(spark, hot_dir, job):
     assert_matches_sql(job(spark, hot_dir), hot_dir, statement(job.__name__))

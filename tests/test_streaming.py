@@ -61,7 +61,8 @@ def test_a_stream_resumes_after_stops_within_and_after_a_batch_while_its_log_gro
     spark, odd_dir, tmp_path, monkeypatch, files, job, first, last, sql, result_of
 ):
     tables, write = odd_tables(), BatchFolder.write
-    source = Path(shutil.copytree(odd_dir, tmp_path / "source", ignore=lambda *_: [f"{log}.parquet" for log in LOG_SCHEMAS]))
+    logs = shutil.ignore_patterns(*(f"{log}.parquet" for log in LOG_SCHEMAS))
+    source = Path(shutil.copytree(odd_dir, tmp_path / "source", ignore=logs))
 
     def arrive(numbers):
         for log, number in product(LOG_SCHEMAS, numbers):

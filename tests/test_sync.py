@@ -119,7 +119,8 @@ def test_following_outlasts_outages_and_pauses_only_when_the_feeds_are_empty(spa
 
     pace = {"page_size": 3, "poll_seconds": 7, "backoff": Backoff(first_wait=0)}
     sync = Sync(spark, SyncSettings.under(str(tmp_path), small_dir, feeds=(FILM,), **pace))
-    monkeypatch.setattr(sync, "open_catalog", failing_on(set(range(1, 11)), sync.open_catalog, ConnectionRefusedError()))
+    ten_outages = failing_on(set(range(1, 11)), sync.open_catalog, ConnectionRefusedError())
+    monkeypatch.setattr(sync, "open_catalog", ten_outages)
     sync.follow(StopAtFirstPause())
     assert (pauses, sync.indexes.read(FILM).count()) == ([7], 4)
 
@@ -148,7 +149,9 @@ def test_the_cursor_passes_a_document_that_is_too_large_for_the_server(spark, sm
 def test_the_stored_rejects_are_those_that_were_counted(spark, small_dir, tmp_path):
     # Each read of these documents loses other ids, like a source that keeps changing.
     lost = "reflect('java.lang.Math', 'random') < '0.5'"
-    genres = spark.range(200).selectExpr(f"if({lost}, NULL, string(id)) AS id", "string(id) AS name", "'' AS description")
+    genres = spark.range(200).selectExpr(
+        f"if({lost}, NULL, string(id)) AS id", "string(id) AS name", "'' AS description"
+    )
     indexes = sync_of(spark, small_dir, tmp_path).indexes
     written = indexes.upsert(GENRE, genres)
     rejects = indexes.rejects[GENRE].read().selectExpr("get_json_object(document, '$.name')")
