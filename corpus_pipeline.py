@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All but the
-last return the columns that they were given. ``run`` writes each result as Parquet and reads it back for the next stage,
-so a lost executor costs at most the stage that is running.
+last return the columns that they were given. ``run`` writes each result as Parquet and reads it back for the next
+stage, so a lost executor costs at most the stage that is running.
 """
 
 from __future__ import annotations

@@ -23,7 +23,7 @@ PRICED_LENGTHS = 12
 
 
 def plan_bins(demand: np.ndarray) -> Counter[Configuration]:
-    """How many bins get each configuration, to hold exactly ``demand[length]`` items. The last index is the capacity."""
+    """How many bins get each configuration, for exactly ``demand[length]`` items; the last index is the capacity."""
     fractional = solve_relaxation(demand)
     return min((round_solution(fractional, demand, waste) for waste in (len(demand), 0)), key=Counter.total)
 

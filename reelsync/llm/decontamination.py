@@ -117,8 +117,8 @@ def find_leaks(
     Texts are read whole; repeated rows repeat, and other columns are ignored.
     """
     spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-    answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
-    items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text"), answer.cast("string").alias("answer"))
+    answer = (F.col("answer") if "answer" in benchmark.columns else F.lit(None)).cast("string")
+    items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text"), answer.alias("answer"))
     items, measured = stage_measured(items, chars=F.sum(F.length(F.concat_ws("", "text", "answer"))))
     blocks = -(-(measured["chars"] or 0) // block_chars)
     idf, found = inverse_frequencies(texts.select("text")), [empty_frame(spark, StructType.fromDDL(LEAKS))]

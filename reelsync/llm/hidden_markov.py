@@ -106,7 +106,7 @@ def train_markov_model(
     counted = map_batches(texts, _count_words, "word string, shape int, count long")
     vocabulary = stage(counted.groupBy("word", "shape").agg(F.sum("count").alias("count")))
     frequent = most_frequent(vocabulary, "count", max(broadcast_words, emitted_words))
-    by_shape = vocabulary.groupBy("shape").agg(F.sum("count"), F.count("*")).collect()
+    by_shape = vocabulary.groupBy("shape").agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).collect()
 
     own = frequent.slice(0, emitted_words)
     own_counts, text_count = own["count"].to_numpy(), docs.count()
@@ -120,8 +120,9 @@ def train_markov_model(
     parts = [texts.where(F.pmod(F.hash("text"), F.lit(folds)) == fold) for fold in range(folds)]
     for part in [*parts, *[texts] * iterations]:
         chain = baum_welch_step(part, chain, words, overall)
-    tokens, distinct = (sum(row[column] for row in by_shape) for column in (1, 2))
-    return MarkovModel(chain, vocabulary, frequent, shares, text_count, tokens + text_count, distinct + (text_count > 0))
+    tokens = sum(row.tokens for row in by_shape) + text_count
+    distinct_tokens = sum(row.words for row in by_shape) + (text_count > 0)
+    return MarkovModel(chain, vocabulary, frequent, shares, text_count, tokens, distinct_tokens)
 
 
 def baum_welch_step(texts: DataFrame, chain: Chain, words: pa.Array, overall: np.ndarray) -> Chain:
@@ -193,7 +194,8 @@ def _count_words(batches: Batches) -> Batches:
     """Word counts, summed over several batches so that the shuffle sees a word far less often than it occurs."""
 
     def summed(tables: list[pa.Table]) -> Batches:
-        for batch in pa.concat_tables(tables).group_by("word", use_threads=False).aggregate([("n", "sum")]).to_batches():
+        totals = pa.concat_tables(tables).group_by("word", use_threads=False).aggregate([("n", "sum")])
+        for batch in totals.to_batches():
             shapes = _shapes(batch["word"]).astype(np.int32)
             yield pa.record_batch([batch["word"], shapes, batch["n_sum"]], ["word", "shape", "count"])
 

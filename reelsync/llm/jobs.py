@@ -55,16 +55,19 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
     """For each vector whose id is a multiple of ``query_every``, the ``k`` others with the highest inner products."""
-    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", quantized(F.col("embedding"), 256).alias("vector"))
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized(F.col("embedding"), 256).alias("vector"))
     return search_top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that give away a benchmark item: one row per document and item, with the passage and the evidence."""
+    """The documents that give away a benchmark item: a row per document and item, with the passage and evidence."""
     return find_leaks(read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, capacity: int = 4096, tokenizer_path: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, capacity: int = 4096, tokenizer_path: str | None = None
+) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with a checksum in place of its ids."""
     pieces = token_pieces(read_documents(spark, data_dir), capacity, tokenizer_path)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)

@@ -107,8 +107,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str
         known = lettered & bool(languages)
         bits = model.code_lengths(texts) if languages else np.zeros((len(texts), 1))
         shortest = bits.min(axis=1)
+        best = np.where(known, bits.argmin(axis=1), len(languages))
         return {
-            "lang_pred": pa.array([*languages, UNDETERMINED]).take(np.where(known, bits.argmin(axis=1), len(languages))),
+            "lang_pred": pa.array([*languages, UNDETERMINED]).take(best),
             "score": known / np.exp2(shortest[:, None] - bits).sum(axis=1),
             "bits_per_byte": pa.array(shortest / np.maximum(np.diff(texts.offsets), 1), mask=~known),
         }

@@ -12,9 +12,12 @@ from pyspark.sql.types import StructType
 from reelsync.llm.arrays import offsets_of
 from reelsync.llm.cutting_stock import Configuration, plan_bins
 from reelsync.llm.tables import Batches, map_batches
+from reelsync.model import LONG, record
 from reelsync.operators.ordering import with_position
 from reelsync.scratch import stage
 
+PLACE = record(sequence_id=LONG, offset=LONG)
+
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows of ``(doc_id, piece, length)``; each sequence is gapless from 0.
@@ -24,7 +27,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     A row whose length is null or not from 1 to ``capacity`` fits no sequence, and gets nulls. Repeated rows get
     slots of their own. Other columns are carried along, but for the two that are replaced.
     """
-    whole = pieces.drop("sequence_id", "offset")
+    whole = pieces.drop(*PLACE.names)
     fitting = F.when(F.col("length").between(1, capacity), F.col("length")).alias("length")
     pieces = stage(whole.select(fitting, "doc_id", "piece", F.struct("*").alias("row")))
     demand = np.zeros(capacity + 1, np.int64)
@@ -42,12 +45,12 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
             yield batch.append_column("offset", first_offsets[run] + copy * lengths[run])
 
     numbered = with_position(pieces, "slot", [F.asc_nulls_last("length"), "doc_id", "piece"], first=0)
-    placed = map_batches(numbered, place, StructType([*numbered.schema, *StructType.fromDDL("sequence_id long, offset long")]))
-    return placed.select("row.*", *(F.when(F.col("length") > 0, F.col(name)).alias(name) for name in ("sequence_id", "offset")))
+    placed = map_batches(numbered, place, StructType([*numbered.schema, *PLACE]))
+    return placed.select("row.*", *(F.when(F.col("length") > 0, F.col(name)).alias(name) for name in PLACE.names))
 
 
 def packed_sequences(placed: DataFrame) -> DataFrame:
-    """From placed pieces with their ``ids``: per ``sequence_id`` its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """From placed pieces with ``ids``: each sequence's ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, own: F.concat(joined, own))
     columns = [ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")]
@@ -55,7 +58,7 @@ def packed_sequences(placed: DataFrame) -> DataFrame:
 
 
 def _slot_runs(plan: Counter[Configuration]) -> np.ndarray:
-    """By ascending length: ``(length, copies per bin, first offset, first bin, bins)``, and a last run without slots."""
+    """By ascending length: ``(length, copies per bin, first offset, first bin, bins)``, then a run without slots."""
     runs, first_bin = [], 0
     for configuration, bins in sorted(plan.items()):
         offset = 0

@@ -62,7 +62,7 @@ def _is_phone(text: str) -> bool:
 
 
 def _from_run_start(run: str, rest: str) -> regex.Pattern:
-    """``run+rest``. If it fails at the start of a run it fails within it too, so skipping those tries keeps it linear."""
+    """``run+rest``, in linear time: what fails at the start of a run fails within it too, and is not tried there."""
     return regex.compile(rf"(?:\G|(?<!{run})){run}++{rest}")
 
 
@@ -90,7 +90,7 @@ FORMATS = {
 KINDS = tuple(FORMATS)
 
 # Harmless numbers that training shows in the same surroundings as personal ones. Each # becomes a random digit.
-LOOKALIKES = ("20##-0#-1#", "1#.0#.19##", "#,###,###.##", "v#.##.#", "19##-20##", "1#:3#:0#", "(19##)", "#a##f#c###e#b##")
+LOOKALIKES = "20##-0#-1# 1#.0#.19## #,###,###.## v#.##.# 19##-20## 1#:3#:0# (19##) #a##f#c###e#b##".split()
 
 
 def format_spans(column: pa.Array) -> list[list[Span]]:
@@ -103,7 +103,9 @@ def format_spans(column: pa.Array) -> list[list[Span]]:
     return spans
 
 
-def train_tagger(docs: DataFrame, max_documents: int = 40_000, max_examples: int = 16_000, steps: int = 400) -> Tagger | None:
+def train_tagger(
+    docs: DataFrame, max_documents: int = 40_000, max_examples: int = 16_000, steps: int = 400
+) -> Tagger | None:
     """Train on spans that the formats label, in a sample of at most ``max_documents`` ids of ``docs``.
 
     Each span is shown in its surroundings, once as it is and once in another spelling, which teaches the tagger
@@ -190,11 +192,16 @@ def _all_spans(column: pa.Array, tagger: Tagger | None) -> list[list[Span]]:
 def _plausible(text: str, kind: str, start: int, end: int) -> list[Span]:
     """A tagged stretch if it is plausible as a whole, or else those of its words that are."""
 
-    def passing(places: list[tuple[int, int]]) -> list[Span]:
-        whole = (own for own in places if not any(0 < cut < len(text) and text[cut - 1 : cut + 1].isalnum() for cut in own))
-        return [Span(kind, *own, learned=True) for own in whole if FORMATS[kind].plausible(text[slice(*own)])]
+    def cuts_a_word(place: int) -> bool:
+        return 0 < place < len(text) and text[place - 1 : place + 1].isalnum()
 
-    return passing([(start, end)]) or passing([word.span() for word in regex.finditer(r"\S+", text, pos=start, endpos=end)])
+    def passes(first: int, stop: int) -> bool:
+        return not cuts_a_word(first) and not cuts_a_word(stop) and bool(FORMATS[kind].plausible(text[first:stop]))
+
+    if passes(start, end):
+        return [Span(kind, start, end, learned=True)]
+    words = regex.finditer(r"\S+", text, pos=start, endpos=end)
+    return [Span(kind, *word.span(), learned=True) for word in words if passes(*word.span())]
 
 
 def _examples(text: str, spans: list[Span]) -> Iterator[tuple[bool, bytes, bytes]]:

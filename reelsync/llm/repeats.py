@@ -42,7 +42,8 @@ class RepeatIndex:
         if width < 8:
             raise ValueError("width must be at least 8")
         self._width, self._choices = width, width - seed_length(width) + 1
-        self._docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), valid_text().cast("binary").alias("text")))
+        texts = docs.select(F.col("doc_id").cast("long"), valid_text().cast("binary").alias("text"))
+        self._docs = one_row_per_id(texts)
         schema = "seed long, doc_id long, place long, again boolean"
         anchors = recurring(map_batches(self._docs, partial(_anchor_rows, width), schema), "seed")
         self._places = stage(anchors.groupBy("doc_id").agg(F.collect_list("place").alias("places")))
@@ -56,7 +57,8 @@ class RepeatIndex:
             if not count or grain == 1:
                 self._levels[grain] = distinct
                 break
-            self._levels[grain], contexts = (distinct.join(crowded, "bucket", how) for how in ("left_anti", "left_semi"))
+            self._levels[grain] = distinct.join(crowded, "bucket", "left_anti")
+            contexts = distinct.join(crowded, "bucket", "left_semi")
 
     def without_repeats(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_bytes``, the maximal ``removed`` runs ``(start, end)``, and the ``kept`` bytes.
@@ -87,10 +89,14 @@ class RepeatIndex:
 
     def _occurrences(self) -> DataFrame:
         """The context of every anchor whose seed recurs. They are cut before exploding, which would copy the text."""
-        cut = f"""transform(places, place -> named_struct(
-            'start', shiftright(place, 32), 'lead', int(place & 65535),
-            'context', substring(text, shiftright(place, 32) + 1, (shiftright(place, 16) & 65535) + {self._width - 1})))"""
-        return self._docs.join(self._places, "doc_id").selectExpr("doc_id", f"inline_outer({cut})", "1L AS copies")
+
+        def cut(place: Column) -> Column:
+            start, windows = F.shiftright(place, 32), F.shiftright(place, 16).bitwiseAND(0xFFFF)
+            lead, context = place.bitwiseAND(0xFFFF), F.substring("text", start + 1, windows + self._width - 1)
+            return F.struct(start.alias("start"), lead.cast("int").alias("lead"), context.alias("context"))
+
+        contexts = F.inline_outer(F.transform("places", cut))
+        return self._docs.join(self._places, "doc_id").select("doc_id", contexts, F.lit(1).alias("copies"))
 
     def _split(self, contexts: DataFrame, grain: int) -> DataFrame:
         """Cut contexts where their windows' leads pass a multiple of ``grain``. A part's bucket is what all share."""
@@ -98,10 +104,12 @@ class RepeatIndex:
         lows = F.sequence(least_lead - least_lead % grain, lead, F.lit(grain))
         low, high = F.col("low"), F.least(F.col("low") + grain, F.lit(self._choices)) - 1
         shift = lead - F.least(lead, high)
+        shared = F.substring("context", lead - low + 1, low + self._width - high)
+        part = F.substring("context", shift + 1, lead - shift - F.greatest(least_lead, low) + self._width)
         return contexts.withColumn("low", F.explode_outer(lows)).select(
-            F.xxhash64(F.lit(grain), low, F.substring("context", lead - low + 1, low + self._width - high)).alias("bucket"),
+            F.xxhash64(F.lit(grain), low, shared).alias("bucket"),
             (lead - shift).alias("lead"),
-            F.substring("context", shift + 1, lead - shift - F.greatest(least_lead, low) + self._width).alias("context"),
+            part.alias("context"),
             "doc_id",
             (F.col("start") + shift).alias("start"),
             "copies",
@@ -178,7 +186,8 @@ def _group_members(width: int, batches: Batches) -> Batches:
         members, so_far = ranges(firsts, ends - firsts), offsets_of(copies)
         lengths, occurrences = np.repeat([lengths, so_far[ends] - so_far[firsts]], ends - firsts, axis=1)
         columns = {name: contexts[name].take(array.rows[members]) for name in ("lead", "context", "bucket")}
-        yield pa.record_batch({**columns, "shift": array.shifts[members], "length": lengths, "occurrences": occurrences})
+        columns |= {"shift": array.shifts[members], "length": lengths, "occurrences": occurrences}
+        yield pa.record_batch(columns)
 
 
 def _cut_out(width: int, batches: Batches) -> Batches:

@@ -79,7 +79,8 @@ def find_secrets(
         def uncovered(new: Column) -> Column:
             return ~F.exists(spans, lambda old: (old["start"] <= new["start"]) & (new["end"] <= old["end"]))
 
-        return F.sort_array(F.concat(spans, _entropy_spans(F.filter(_matches(text, CANDIDATE), uncovered), classes, allowed)))
+        candidates = F.filter(_matches(text, CANDIDATE), uncovered)
+        return F.sort_array(F.concat(spans, _entropy_spans(candidates, classes, allowed)))
 
     def public(span: Column) -> Column:
         return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end", "entropy")))

@@ -86,7 +86,9 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
-def sum_over_partitions(rows: DataFrame, add: Callable[[Batches, np.ndarray], None], shape: tuple[int, ...]) -> np.ndarray:
+def sum_over_partitions(
+    rows: DataFrame, add: Callable[[Batches, np.ndarray], None], shape: tuple[int, ...]
+) -> np.ndarray:
     """The sum of one array of a fixed shape per partition, which ``add`` fills from the partition's batches.
 
     The arrays are cut into rows and summed by a shuffle, so the caller receives one array however many tasks ran.

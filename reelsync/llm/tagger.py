@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from reelsync.llm.arrays import Lockstep, offsets_of, ranges
+from reelsync.llm.arrays import Lockstep
 
 # The ASCII characters are their own symbols. One more stands for all others, and one for what lies beyond a text.
 NON_ASCII, BEYOND, SYMBOLS = 128, 129, 130
@@ -38,7 +38,7 @@ FAMILIES = _families()
 
 
 class Tagger(NamedTuple):
-    """The weights. ``cells[direction]`` maps ``(embedding, 1, hidden)`` to the input, forget and output gates and update."""
+    """The weights. ``cells[direction]`` maps ``(embedding, 1, state)`` to the three gates and the cell's update."""
 
     families: np.ndarray
     symbols: np.ndarray
@@ -82,7 +82,7 @@ class Tagger(NamedTuple):
         return tags
 
     def scores(self, windows: np.ndarray, traces: tuple[list, list] | None = None) -> np.ndarray:
-        """``(time, tag, window)`` scores for rows of symbols. ``traces`` receives what ``gradient`` needs of each step."""
+        """``(time, tag, window)`` scores for rows of symbols. ``traces`` records each step for ``gradient``."""
         (count, length), (width, _), hidden = windows.shape, self.symbols.shape, self.outputs.shape[2]
         embedding, by_time = self.families[:, FAMILIES] + self.symbols, windows.T.astype(np.intp, order="C")
         embedding = np.ascontiguousarray(embedding.T)
@@ -179,7 +179,9 @@ def viterbi(scores: np.ndarray, offsets: np.ndarray, transitions: np.ndarray) ->
     return path
 
 
-def _crf_gradient(scores: np.ndarray, tags: np.ndarray, transitions: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _crf_gradient(
+    scores: np.ndarray, tags: np.ndarray, transitions: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """By forward-backward: the loss, and expected minus observed counts of each tag and each transition."""
     shifted = scores - scores.max(axis=1, keepdims=True)
     emitted, moves = np.exp(shifted), np.exp(transitions)

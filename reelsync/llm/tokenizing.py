@@ -77,7 +77,8 @@ def _encode_words(tokenizer: Tokenizer, cache: dict[str, bytes], column: pa.Arra
     for first in range(0, len(unknown), WORDS_PER_CALL):
         missing = unknown[first : first + WORDS_PER_CALL]
         encoding = tokenizer.encode(missing, is_pretokenized=True, add_special_tokens=False)
-        ids, bounds = np.array(encoding.ids, "<u4").tobytes(), np.searchsorted(encoding.word_ids, range(len(missing) + 1))
+        ids = np.array(encoding.ids, "<u4").tobytes()
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(missing) + 1))
         cache.update(zip(missing, [ids[start:end] for start, end in pairwise((4 * bounds).tolist())], strict=True))
     joined = Texts(pa.array([cache[word] for word in distinct], pa.binary()).take(encoded.indices))
     return joined.data.view("<u4"), joined.offsets[word_offsets] // 4

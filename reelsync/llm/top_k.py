@@ -80,7 +80,7 @@ def list_heads(lists: np.ndarray, k: int) -> Entries:
 
 
 def sufficient_entries(lists: np.ndarray, cutoffs: np.ndarray) -> Entries:
-    """``(query, vector)`` for all that may reach the cutoff, judged only by entries at or above the uniform threshold."""
+    """``(query, vector)`` for all that may reach the cutoff, judged only by entries that reach the threshold."""
     thresholds = -(-cutoffs // len(lists))
     queries, vectors = np.nonzero((lists >= thresholds[:, None]).any(axis=0))
     upper_bounds = np.maximum(lists[:, queries, vectors], thresholds[queries] - 1).sum(axis=0)

@@ -61,7 +61,7 @@ class ToxicityModel:
         return maximal_segments(np.append(self.scores, self.other_score)[places.to_numpy()], words.offsets)
 
     def surprise(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Minus the logarithm of how many segments with such a score a clean text of that length is expected to have."""
+        """Minus the logarithm of the expected number of such segments in a clean text of that length."""
         return self.decay * scores - self.log_k - np.log(np.maximum(lengths, 1))
 
     def evidence(self, owners: np.ndarray, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -75,7 +75,7 @@ class ToxicityModel:
 
 
 def maximal_segments(scores: np.ndarray, offsets: np.ndarray) -> Segments:
-    """The maximal scoring segments of each sequence. They start and end on positive scores, so only those are visited."""
+    """Each sequence's maximal scoring segments. They start and end on positive scores, so only those are visited."""
     places = np.flatnonzero(scores > 0)
     totals = np.concatenate([[0], np.cumsum(scores)])
     owners = np.searchsorted(offsets, places, "right") - 1

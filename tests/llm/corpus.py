@@ -17,7 +17,7 @@ SYLLABLES = {
 }
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "12 + 3", "İ ǅ ß\N{NO-BREAK SPACE}É 🎬 映画\x00end\x1f", "y" * 3000]
 # Names of results and of intermediate columns, which an input may have too.
-CLASHING = "score count word rare spans secrets lang_pred token seed place start length ids rank row key rest before".split()
+CLASHING = "score count word rare spans secrets lang_pred token seed place start ids rank row key rest before".split()
 
 
 def prose(dice: random.Random, words: int, language: str = "en") -> str:

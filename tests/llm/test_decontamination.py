@@ -53,12 +53,14 @@ def test_verbatim_reworded_and_partial_leaks_are_found_and_nothing_else(spark, r
     leaks += [(6, f"{prose(dice, dice.randrange(90))} {' '.join(items[6])} {prose(dice, 40)}") for _ in range(100)]
     clean = [*ODD_TEXTS, reworded(items[5], 2), " ".join(sorted(items[7])), *(prose(dice, 150) for _ in range(200))]
     texts = [*(text for _, text in leaks), *clean]
-    benchmark = [(item_id, " ".join(words), "forty-two" if item_id == 5 else None) for item_id, words in enumerate(items)]
+    benchmark = [(item_id, " ".join(words), {5: "forty-two"}.get(item_id)) for item_id, words in enumerate(items)]
     benchmark = documents(spark, [*benchmark, (90, None, None), (91, "...", "x"), (None, "unused words", None)], ITEM)
 
-    found = find_leaks(documents(spark, [*enumerate(texts), (0, texts[0])]), benchmark, rank=rank, block_chars=block_chars)
+    docs = documents(spark, [*enumerate(texts), (0, texts[0])])
+    found = find_leaks(docs, benchmark, rank=rank, block_chars=block_chars)
     assert_rows(found.select("doc_id", "item_id"), [(0, 0), *((doc_id, leak[0]) for doc_id, leak in enumerate(leaks))])
-    assert all(planted[0] in texts[row["doc_id"]][row["start"] : row["end"]] for row in rows_of(found.where("item_id = 0")))
+    for row in rows_of(found.where("item_id = 0")):
+        assert planted[0] in texts[row["doc_id"]][row["start"] : row["end"]]
 
 
 def test_the_basis_captures_nearly_as_much_as_the_exact_one(spark):

@@ -28,7 +28,9 @@ def test_forward_and_backward_equal_sums_over_all_paths():
     likelihoods, expected, found = [], *(Chain(*map(np.zeros_like, chain)) for _ in range(2))
     for symbols in sequences:
         weights = {
-            path: chain.initial[path[0]] * chain.transition[path[:-1], path[1:]].prod() * chain.emission[symbols, path].prod()
+            path: chain.initial[path[0]]
+            * chain.transition[path[:-1], path[1:]].prod()
+            * chain.emission[symbols, path].prod()
             for path in product(range(3), repeat=len(symbols))
         }
         likelihoods.append(sum(weights.values()))
@@ -45,7 +47,8 @@ def test_forward_and_backward_equal_sums_over_all_paths():
 
 def test_scores_are_exact_and_beat_the_unigram_model_on_new_text(spark):
     dice = random.Random(2)
-    training = [*(prose(dice, 150, language) for language in SYLLABLES for _ in range(100)), *ODD_TEXTS, "Twice", "Twice"]
+    training = [prose(dice, 150, language) for language in SYLLABLES for _ in range(100)]
+    training += [*ODD_TEXTS, "Twice", "Twice"]
     fresh = [prose(dice, 200, language) for language in SYLLABLES]
     texts = dict(enumerate([*fresh, prose(dice, 60_000), "never seen AT all", *ODD_TEXTS]))
     model = train_markov_model(documents(spark, enumerate(training)), states=4, emitted_words=200, broadcast_words=600)

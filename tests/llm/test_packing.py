@@ -50,7 +50,8 @@ def test_pricing_finds_the_best_configuration():
         lengths, prices, available = dice.choice(np.arange(1, 31), 5, replace=False), np.zeros(31), np.full(31, 3)
         prices[lengths] = dice.random(5) * lengths
         best = max(prices[lengths] @ counts for counts in product(range(4), repeat=5) if lengths @ counts <= 30)
-        assert sum(prices[length] * copies for length, copies in most_valuable(prices, available)) == pytest.approx(best)
+        found = sum(prices[length] * copies for length, copies in most_valuable(prices, available))
+        assert found == pytest.approx(best)
 
 
 @given(st.dictionaries(st.integers(1, 64), st.sampled_from([1, 2, 7, 1000, 10**11]), max_size=50))
@@ -76,7 +77,8 @@ def test_sequences_give_back_every_document(spark):
     texts = dict(enumerate([*(prose(dice, dice.randrange(50)) for _ in range(200)), *ODD_TEXTS, "a " * 63, "a " * 64]))
     texts |= dict.fromkeys(range(300, 400), texts[5]) | {500: prose(dice, 5000)}
     placed = pack_pieces(token_pieces(documents(spark, with_odd_ids(texts)), 64), 64)
-    sequences = {row["sequence_id"]: np.frombuffer(row["ids"], "<u4").tolist() for row in rows_of(packed_sequences(placed))}
+    joined = rows_of(packed_sequences(placed))
+    sequences = {row["sequence_id"]: np.frombuffer(row["ids"], "<u4").tolist() for row in joined}
 
     found = defaultdict(list)
     for row in rows_of(placed.orderBy("piece")):
@@ -84,12 +86,13 @@ def test_sequences_give_back_every_document(spark):
         found[row["doc_id"]] += sequences[row["sequence_id"]][row["offset"] : row["offset"] + row["length"]]
     assert found == {doc_id: [*plain_ids(text), 1] for doc_id, text in texts.items()}
     lengths = list(map(len, sequences.values()))
-    assert sum(lengths) == sum(map(len, found.values())) and max(lengths) <= 64 and len(lengths) <= 1.1 * sum(lengths) / 64
+    assert sum(lengths) == sum(map(len, found.values()))
+    assert max(lengths) <= 64 and len(lengths) <= 1.1 * sum(lengths) / 64
 
 
 def test_odd_lengths_repeated_rows_and_no_rows(spark):
     rows = [(1, 0, 5, 9), (1, 0, 5, 9), (2, 0, None, 9), (3, 0, 0, 9), (None, None, 11, 9)]
-    placed = pack_pieces(documents(spark, rows, "doc_id long, piece int, size long, offset long").drop("length").withColumnRenamed("size", "length"), 10)
+    placed = pack_pieces(documents(spark, rows, "doc_id long, piece int, length long, offset long"), 10)
     expected = [(1, 0, 0), (1, 0, 5), (2, None, None), (3, None, None), (None, None, None)]
     assert_rows(placed.select("doc_id", "sequence_id", "offset"), expected)
     assert pack_pieces(token_pieces(documents(spark, []), 64), 64).isEmpty()

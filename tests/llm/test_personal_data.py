@@ -35,7 +35,10 @@ PLAIN_FORMATS = {
 }
 
 
-@given(st.lists(st.sampled_from([*"a_.@+- (é🎬٣", "0", "1.", "255.", "256", "@b.c", "0000", "0" * 12, "+1 555"]), max_size=20))
+FRAGMENTS = [*"a_.@+- (é🎬٣", "0", "1.", "255.", "256", "@b.c", "0000", "0" * 12, "+1 555"]
+
+
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=20))
 @settings(deadline=None, database=None, max_examples=1000)
 def test_formats_equal_the_plain_patterns(parts):
     text = "".join(parts)
@@ -108,7 +111,10 @@ def test_skipping_sure_characters_changes_no_tag(tagger):
 def test_the_tagger_adds_other_spellings_also_across_windows_and_leaves_clean_text_alone(spark, tagger):
     dice = random.Random(10)
     spellings = {"(415) 555-0132": "phone", "10[.]2[.]33[.]4": "ip", "4111.1111.1111.1111": "card"}
-    cases = [(f"{prose(dice, 200)[: CORE - 8]} {own} {prose(dice, 9)}", [(kind, own, True)]) for own, kind in spellings.items()]
+    cases = [
+        (f"{prose(dice, 200)[: CORE - 8]} {own} {prose(dice, 9)}", [(kind, own, True)])
+        for own, kind in spellings.items()
+    ]
     cases += [(f"🎬 {prose(dice, 40_000)} ann@example.com", [("email", "ann@example.com", False)])]
     cases += [(text, []) for text in [*ODD_TEXTS, "On 2020-01-05 we sold 1,200 of order 4111111111111112 for 3.50."]]
     rows = [(doc_id, text) for doc_id, (text, _) in enumerate(cases)]

@@ -53,9 +53,11 @@ def test_groups_hold_all_occurrences_and_cover_every_repeated_window(spark, buck
         groups[row["repeat"].decode(), row["occurrences"]].append((row["doc_id"], row["start"]))
 
     def places_of(part):
-        return [(doc_id, start) for doc_id, text in texts.items() for start in range(len(text)) if text.startswith(part, start)]
+        pattern = re.compile(f"(?={re.escape(part)})")
+        return [(doc_id, match.start()) for doc_id, text in texts.items() for match in pattern.finditer(text)]
 
-    assert all(sorted(places) == places_of(repeat) and len(places) == count > 1 for (repeat, count), places in groups.items())
+    for (repeat, count), places in groups.items():
+        assert sorted(places) == places_of(repeat) and len(places) == count > 1
     windows = {text[start : start + 30] for text in texts.values() for start in range(len(text) - 29)}
     for window in windows:
         largest = max((count for repeat, count in groups if window in repeat), default=1)

@@ -33,8 +33,9 @@ def plain_spans(text):
 
 def test_known_formats_equal_the_plain_patterns(spark):
     dice = random.Random(21)
-    parts = ["ToKen", "api_key", "ſecret", " = ", ":", '"', "AKIA", "ABCDEFG", "0123abcd", "deadbeef", " ", "🎬", "é", "\n"]
-    texts = [*ODD_TEXTS, *("".join(dice.choices(parts, k=40)) for _ in range(1500)), "token=short token=longenoughvalue"]
+    parts = ["ToKen", "api_key", "ſecret", " = ", "AKIA", "ABCDEFG", "0123abcd", "deadbeef", *':" 🎬é\n']
+    texts = [*ODD_TEXTS, "token=short token=longenoughvalue"]
+    texts += ["".join(dice.choices(parts, k=40)) for _ in range(1500)]
     texts += [" é ".join(f"{dice.getrandbits(64):016x}" for _ in range(700)), f"{prose(dice, 50_000)} {'a' * 16}"]
     scanned = find_secrets(documents(spark, [*enumerate(texts), (9, texts[9])]))
     rows = rows_of(scanned)

@@ -53,7 +53,8 @@ def test_cutting_and_laying_out_by_step():
 
 def test_one_row_stands_for_each_id(spark):
     texts = {1: "b", 2: None, 3: ""}
-    assert_rows(one_row_per_id(documents(spark, [*with_odd_ids(texts), (2, None)])).select("doc_id", "text"), texts.items())
+    chosen = one_row_per_id(documents(spark, [*with_odd_ids(texts), (2, None)]))
+    assert_rows(chosen.select("doc_id", "text"), texts.items())
 
 
 def test_samples_and_top_lists_are_bounded_and_ignore_partitioning(spark):

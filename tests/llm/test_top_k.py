@@ -18,7 +18,7 @@ VECTOR = "vec_id long, vector array<long>"
 
 def best_of(vectors, query_ids, k):
     for query_id in query_ids:
-        scores = {own: sum(a * b for a, b in zip(vectors[query_id], vector, strict=False)) for own, vector in vectors.items()}
+        scores = {own: sum(map(int.__mul__, vectors[query_id], vector)) for own, vector in vectors.items()}
         ranked = sorted((-score, own) for own, score in scores.items() if own != query_id)
         yield from ((query_id, rank, own, -score) for rank, (score, own) in enumerate(ranked[:k], 1))
 

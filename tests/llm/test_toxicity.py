@@ -46,7 +46,8 @@ def test_held_out_documents_and_their_passages(spark):
     # A toxic text with many near copies must not make its ordinary words look toxic.
     ordinary = prose(dice, 150, "de")
     labelled = [(number % 5 == 0, text_of(number % 5 == 0)) for number in range(500)]
-    labelled += [(True, f"{ordinary} zorp zorp copy{number}") for number in range(200)] + [(False, None), (None, "zorp")]
+    labelled += [(True, f"{ordinary} zorp zorp copy{number}") for number in range(200)]
+    labelled += [(False, None), (None, "zorp")]
     labels = [(doc_id, toxic if toxic is None else int(toxic)) for doc_id, (toxic, _) in enumerate(labelled)]
     training = documents(spark, enumerate(text for _, text in labelled))
     model = train_toxicity_model(training, frame_of(spark, [*labels, labels[0], (None, 1), (9999, 1)], LABEL))
