@@ -71,14 +71,14 @@ def mask_private_details(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, piece, start, length, sequence_id, offset, ids)``: every document's token ids and their places.
+    """``(doc_id, piece, start, length, ids_crc32, sequence_id, offset, ids)``: all token ids and their places.
 
     The places are planned from the lengths alone, and the texts are tokenized again for their ids: that is cheaper than
     storing and sorting the ids. A null or empty text is just the end token. Rows without an id go, of rows that share
     one the greatest text counts, and other columns are ignored. ``packed_sequences`` joins the pieces of each sequence.
     """
     pieces = token_pieces(spread(docs), SEQUENCE_TOKENS)
-    places = stage(pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS))
+    places = stage(pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS))
     return places.join(pieces.select("doc_id", "piece", "ids"), ["doc_id", "piece"])
 
 

@@ -10,7 +10,7 @@ The benchmark is searched in blocks of bounded size, so neither the basis nor an
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DoubleType
 
 from reelsync.llm.arrays import cut, offsets_of, owners_of, run_starts, sums_of
 from reelsync.llm.tables import Batches, map_batches, sum_over_partitions
 from reelsync.llm.texts import Texts, Words, valid_text
+from reelsync.model import INT, LONG, record
 from reelsync.operators.frames import empty_frame, union_all
 from reelsync.scratch import stage, stage_measured
 
@@ -36,19 +37,30 @@ KEPT_WEIGHT = 0.85
 OVERSAMPLING = 8
 # An item without an answer is taken as a completion task, whose answer is its last words.
 CLOSING_WORDS = 5
+# Of a long item, only so many words on each side of the matching passage are aligned with a candidate.
+SECTION_REACH = 128
 PASSAGES_PER_STEP = 2048
-LEAKS = "doc_id long, item_id long, start long, end long, cosine double, overlap double, run int, answered boolean"
+LEAK = record(
+    **dict.fromkeys(("doc_id", "item_id", "start", "end"), LONG),
+    **dict.fromkeys(("cosine", "overlap"), DoubleType()),
+    run=INT,
+    answered=BooleanType(),
+)
 
 
 @dataclass(frozen=True)
 class LeakRules:
-    """A candidate needs ``cosine``. It is a leak if it holds ``overlap`` of the item's words in order, or
-    ``answered_overlap`` of them and the answer, or ``run`` consecutive ones."""
+    """What makes a passage a candidate, and a candidate a leak.
+
+    A candidate needs ``cosine``. It is a leak if it holds ``overlap`` of the item's words in order, or
+    ``answered_overlap`` of them and the answer, or ``run`` consecutive ones. Fewer than ``words`` prove nothing.
+    """
 
     cosine: float = 0.15
     overlap: float = 0.6
     answered_overlap: float = 0.4
     run: int = 13
+    words: int = 6
 
 
 class Passages(NamedTuple):
@@ -121,7 +133,7 @@ def find_leaks(
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text"), answer.alias("answer"))
     items, measured = stage_measured(items, chars=F.sum(F.length(F.concat_ws("", "text", "answer"))))
     blocks = -(-(measured["chars"] or 0) // block_chars)
-    idf, found = inverse_frequencies(texts.select("text")), [empty_frame(spark, StructType.fromDDL(LEAKS))]
+    idf, found = inverse_frequencies(texts.select("text")), [empty_frame(spark, LEAK)]
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow().sort_by("item_id")
         words = Texts(block["text"].combine_chunks()).plain_words()
@@ -129,7 +141,7 @@ def find_leaks(
             passages = Passages.of(words, idf)
             columns = _columns_for(passages)
             basis = randomised_svd(texts.select("text"), passages, idf, columns, rank)
-            found.append(_search(texts, block, idf, columns, basis, rules))
+            found.append(map_batches(texts, _Searcher(block, idf, columns, basis, rules).search, LEAK))
     return stage(union_all(found))
 
 
@@ -206,55 +218,62 @@ def _columns_for(items: Passages) -> np.ndarray:
     return columns
 
 
-def _search(
-    texts: DataFrame, block: pa.Table, idf: np.ndarray, columns: np.ndarray, basis: np.ndarray, rules: LeakRules
-) -> DataFrame:
-    questions, answers = (Texts(block[name].combine_chunks()).plain_words() for name in ("text", "answer"))
-    item_ids, passages = block["item_id"].to_pylist(), Passages.of(questions, idf)
-    latent = np.vstack([rows.times(basis) for rows in passages.restricted(columns)])
-    # Dividing by the squared length makes up for what the projection loses, so a copy of a passage has cosine 1.
-    targets = (latent / np.maximum(np.square(latent).sum(axis=1, keepdims=True), 1e-12)).T
-    target_items, schema = passages.owners, to_arrow_schema(StructType.fromDDL(LEAKS))
-
-    def candidates(words: Words) -> Iterable[tuple]:
-        """``(text, item, first word, end word, cosine)`` for each passage and item that are close enough."""
-        hits = []
-        for rows in Passages.of(words, idf).restricted(columns):
-            cosines = rows.times(basis) @ targets
-            row, target = np.nonzero(cosines >= rules.cosine)
-            parts = (rows.owners[row], target_items[target], rows.firsts[row], rows.ends[row], cosines[row, target])
-            hits += zip(*(part.tolist() for part in parts), strict=True)
-        return {hit[:4]: hit for hit in sorted(hits)}.values()
-
-    def judged(words: Words, row: int, item: int, first: int, end: int) -> tuple[float, int, bool] | None:
-        question, answer = (own.hashes[own.offsets[item] : own.offsets[item + 1]] for own in (questions, answers))
+class _Searcher:
+    """One block of the benchmark in its latent space, ready to be held against batches of documents."""
+
+    def __init__(self, block: pa.Table, idf: np.ndarray, columns: np.ndarray, basis: np.ndarray, rules: LeakRules):
+        self.idf, self.columns, self.basis, self.rules = idf, columns, basis, rules
+        self.item_ids = block["item_id"].to_pylist()
+        self.items, self.answers = (Texts(block[name].combine_chunks()).plain_words() for name in ("text", "answer"))
+        passages = Passages.of(self.items, idf)
+        latent = np.vstack([rows.times(basis) for rows in passages.restricted(columns)])
+        # Dividing by the squared length makes up for what the projection loses, so a copy of a passage has cosine 1.
+        self.targets = (latent / np.maximum(np.square(latent).sum(axis=1, keepdims=True), 1e-12)).T
+        # For each target, its item and the words of it that a candidate is aligned with.
+        first = np.maximum(passages.firsts - SECTION_REACH, self.items.offsets[passages.owners])
+        end = np.minimum(passages.ends + SECTION_REACH, self.items.offsets[passages.owners + 1])
+        self.sections = list(zip(passages.owners.tolist(), first.tolist(), end.tolist(), strict=True))
+
+    def search(self, batches: Batches) -> Batches:
+        schema = to_arrow_schema(LEAK)
+        for batch in batches:
+            texts, best = Texts(batch["text"]), {}
+            words = texts.plain_words()
+            for (row, first, end, section), cosine in self._candidates(words).items():
+                if verdict := self._verdict(words, row, first, end, section):
+                    key, leak = (row, section[0]), (*verdict, cosine, words.starts[first], words.ends[end - 1])
+                    best[key] = max(leak, best.get(key, leak))
+            if best:
+                (rows, items), (overlaps, runs, answered, cosines, *places) = zip(*best), zip(*best.values())
+                found = [batch["doc_id"].take(list(rows)), [self.item_ids[item] for item in items]]
+                found += [*texts.code_points(np.array(rows), np.array(places)), cosines, overlaps, runs, answered]
+                yield pa.record_batch([pa.array(*typed) for typed in zip(found, schema.types)], schema=schema)
+
+    def _candidates(self, words: Words) -> dict[tuple, float]:
+        """By ``(text, first word, end word, section)``, the cosine of each passage that is close to an item's."""
+        hits: dict[tuple, float] = {}
+        for rows in Passages.of(words, self.idf).restricted(self.columns):
+            cosines = rows.times(self.basis) @ self.targets
+            for row, target in np.argwhere(cosines >= self.rules.cosine).tolist():
+                key = rows.owners[row], rows.firsts[row], rows.ends[row], self.sections[target]
+                hits[key] = max(hits.get(key, 0.0), min(float(cosines[row, target]), 1.0))
+        return hits
+
+    def _verdict(self, words: Words, row: int, first: int, end: int, section: tuple) -> tuple[float, int, bool] | None:
+        """``(overlap, run, answered)`` if the text around a passage gives the item away."""
+        item, question = section[0], self.items.hashes[section[1] : section[2]]
+        answer = self.answers.hashes[self.answers.offsets[item] : self.answers.offsets[item + 1]]
         reach = len(question) + len(answer)
         nearby = words.hashes[max(first - reach, words.offsets[row]) : min(end + reach, words.offsets[row + 1])]
         answered = (answer if len(answer) else question[-CLOSING_WORDS:]).tobytes() in nearby.tobytes()
         # Common words alone make a long subsequence in any long text, so only the densest stretch is aligned.
-        weights = np.cumsum(np.isin(nearby, question) * idf[nearby.astype(np.int32) & (TERMS - 1)])
+        weights = np.cumsum((nearby[:, None] == question).any(axis=1) * self.idf[nearby.astype(np.int32) & (TERMS - 1)])
         width = min(len(nearby), len(question) * 3 // 2)
         densest = np.argmax(weights[width - 1 :] - np.append(0, weights[:-width]))
         common, run = common_words(question.tolist(), nearby[densest : densest + width].tolist())
-        overlap = common / len(question)
-        leaks = overlap >= (rules.answered_overlap if answered else rules.overlap) or run >= rules.run
-        return (overlap, run, answered) if leaks else None
-
-    def search(batches: Batches) -> Batches:
-        for batch in batches:
-            own, best = Texts(batch["text"]), {}
-            words = own.plain_words()
-            for row, item, first, end, cosine in candidates(words):
-                if verdict := judged(words, row, item, first, end):
-                    leak = (*verdict, min(cosine, 1.0), words.starts[first], words.ends[end - 1])
-                    best[row, item] = max(leak, best.get((row, item), leak))
-            if best:
-                (rows, items), (overlaps, runs, answered, cosines, *places) = zip(*best), zip(*best.values())
-                found = [batch["doc_id"].take(list(rows)), [item_ids[item] for item in items]]
-                found += [*own.code_points(np.array(rows), np.array(places)), cosines, overlaps, runs, answered]
-                yield pa.record_batch([pa.array(*typed) for typed in zip(found, schema.types)], schema=schema)
-
-    return map_batches(texts, search, LEAKS)
+        needed = (self.rules.answered_overlap if answered else self.rules.overlap) * len(question)
+        leaks = common >= max(needed, self.rules.words) or run >= self.rules.run
+        return (common / len(question), run, answered) if leaks else None
 
 
 def _sparse_product(offsets: np.ndarray, columns: np.ndarray, weights: np.ndarray, matrix: np.ndarray) -> np.ndarray:

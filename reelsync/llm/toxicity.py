@@ -197,18 +197,22 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
         found = model.segments(words)
         return {"length": np.diff(words.offsets), "scores": lists_of(found.owners, len(column), found.scores)}
 
-    scanned = annotate(examples, scan, "length long, scores array<double>", ["toxic", "vote"]).toArrow()
-    toxic, votes, lengths = (scanned[name].to_numpy() for name in ("toxic", "vote", "length"))
-    listed = scanned["scores"].combine_chunks()
-    owners, scores = pc.list_parent_indices(listed).to_numpy(), listed.flatten().to_numpy()
-
+    scanned = stage(annotate(examples, scan, "length long, scores array<double>", ["toxic", "vote"]))
+    totals = (F.size("scores"), F.aggregate("scores", F.lit(0.0), lambda total, own: total + own), F.col("length"))
+    clean = scanned.where(~F.col("toxic")).agg(*(F.sum(F.col("vote") * own) for own in totals)).first()
     # The maximum-likelihood fit of the island method, with one imagined segment so that it always exists.
-    clean_votes = votes * ~toxic
-    islands = clean_votes[owners].sum() + 1
-    decay = islands / (clean_votes[owners] @ scores + 1)
-    model = replace(model, decay=decay, log_k=np.log(islands / (clean_votes @ lengths + 1)))
-    slope, intercept = _fit_logistic(model.evidence(owners, scores, lengths), toxic, votes)
-    return replace(model, slope=slope, intercept=intercept)
+    islands, score, words = ((own or 0) + 1 for own in clean)
+    fitted = replace(model, decay=islands / score, log_k=np.log(islands / words))
+
+    def weigh(batches: Batches) -> Batches:
+        for batch in batches:
+            owners, scores = pc.list_parent_indices(batch["scores"]).to_numpy(), batch["scores"].flatten().to_numpy()
+            evidence = fitted.evidence(owners, scores, batch["length"].to_numpy())
+            yield pa.record_batch([evidence, batch["toxic"], batch["vote"]], ["evidence", "toxic", "vote"])
+
+    weighed = map_batches(scanned, weigh, "evidence double, toxic boolean, vote double").toArrow()
+    slope, intercept = _fit_logistic(*(column.to_numpy() for column in weighed.columns))
+    return replace(fitted, slope=slope, intercept=intercept)
 
 
 def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray, votes: np.ndarray) -> np.ndarray:

@@ -82,6 +82,13 @@ def test_the_basis_captures_nearly_as_much_as_the_exact_one(spark):
     assert np.linalg.norm(matrix @ basis) > 0.99 * np.linalg.norm(np.linalg.svdvals(matrix)[:6])
 
 
+def test_a_very_long_item_is_found_and_a_very_short_one_proves_nothing(spark):
+    long = prose(random.Random(25), 6000)
+    benchmark = documents(spark, [(1, long, None), (2, "yes or no", None)], ITEM)
+    found = find_leaks(documents(spark, [(7, long[10_000:20_000]), (8, "Yes or no?")]), benchmark)
+    assert_rows(found.select("doc_id", "item_id", "overlap"), [(7, 1, 1.0)])
+
+
 def test_empty_tables_have_no_leaks(spark):
     assert find_leaks(documents(spark, []), documents(spark, [(1, "some item", None)], ITEM)).isEmpty()
     assert find_leaks(documents(spark, [(1, "some text")]), documents(spark, [], "item_id long, text string")).isEmpty()
