@@ -3,7 +3,8 @@
 If two sets are similar enough, their first few shingles overlap under *any* order of the shingles (Chaudhuri, Ganti
 and Kaushik, 2006). Candidates come from the prefixes under one order, and must also share a prefix shingle under each
 further order (Rong et al., "Efficient and scalable processing of string similarity join", 2013) before their sets
-are compared. Every order puts common shingles last, and shuffles the others by its own hash.
+are compared. Every order puts common shingles last, and shuffles the others by its own hash. Sets of very different
+sizes cannot link, so each class of sizes has its own lists.
 
 Only connected components are wanted, so no group is ever paired up. In the list of documents that share a prefix
 shingle, a few probes are compared with the rest and then leave the list. A list is finished as soon as all that remain
@@ -36,6 +37,8 @@ from reelsync.scratch import stage, stage_counted, stage_measured
 
 # Common shingles are looked up in a table of this size. It only steers the orders, so its errors cost just time.
 SLOTS, MOST_COMMON_SLOTS = 1 << 23, 1 << 19
+# A key is how common its shingle is, followed by so many bits of hash.
+HASH_BITS = 57
 # The first step probes one document of each list, and each further step so many times more.
 PROBE_GROWTH = 16
 # Once no more comparisons per listed document are left than this, one last step makes them all.
@@ -59,12 +62,21 @@ class Similarity:
 
     def prefixes(self, shingles: np.ndarray, offsets: np.ndarray, levels: np.ndarray, order: int) -> tuple:
         """The keys of each set's prefix under one order, ascending, and their offsets."""
-        keys = _levels_of(shingles, levels).astype(np.uint64) << np.uint64(57)
-        keys |= mix(shingles + np.uint64(order)) >> np.uint64(7)
+        keys = _levels_of(shingles, levels).astype(np.uint64) << np.uint64(HASH_BITS)
+        keys |= mix(shingles + np.uint64(order)) >> np.uint64(64 - HASH_BITS)
         sizes = np.diff(offsets)
         lengths = np.minimum(sizes * (100 - self.percent) // 100 + 1, sizes)
         return _sort_each(keys, offsets)[ranges(offsets[:-1], lengths)].view(np.int64), offsets_of(lengths)
 
+    def size_classes(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each set's class, and how much of its prefix it also files in the next, if it could link with a set there.
+
+        The smaller set of a pair needs a shorter prefix (Xiao et al., "Efficient similarity joins", 2008).
+        """
+        bounds = float(max(2, -(-100 // self.percent))) ** np.arange(64)
+        own, highest = (np.searchsorted(bounds, size, "right") for size in (sizes, sizes * 100 // self.percent))
+        return own, (sizes * (100 - self.percent) // (100 + self.percent) + 1) * (highest > own)
+
     def reached_by(self, common: Column, sizes: Column) -> Column:
         """Whether two sets link, given the size of their intersection and the sum of their sizes."""
         return (100 + self.percent) * common >= self.percent * sizes
@@ -84,11 +96,11 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -
 
     # The least id stands for all documents with the same set.
     leaders = stage(cards.groupBy("digest", "size", "parity").agg(F.min("doc_id").alias("doc_id")))
-    nodes = _connect(postings, leaders, similarity, partial(_verified, docs, similarity, levels))
+    nodes = _connect(postings, leaders, cards, similarity, partial(_verified, docs, similarity, levels))
     least = stage(nodes.groupBy("component").agg(F.min("doc_id").alias("least")))
     by_digest = stage(join_salted(nodes.select("digest", "component"), least, "component"))
     component_id = F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id"))
-    named = join_salted(cards.drop("parity"), by_digest, "digest")
+    named = join_salted(cards.select("doc_id", "size", "digest"), by_digest, "digest")
     return named.select("doc_id", F.col("size").alias("n_shingles"), component_id.alias("component_id"))
 
 
@@ -103,23 +115,22 @@ def _sort_each(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _measure(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, np.ndarray]:
-    """Every set's size, digest and parity bits, and by slot the logarithm of how often shingles recur within batches."""
+    """Every set's size, digest and parities, and by slot the logarithm of how often shingles recur within batches."""
 
     def measure(column: pa.Array) -> dict:
-        (shingles, offsets), bits = similarity.sets(column), 64 * PARITY_WORDS
-        cells = owners_of(offsets) * bits + (shingles.view(np.int64) & (bits - 1))
-        parity = np.packbits(np.bincount(cells, minlength=len(column) * bits).astype(np.uint8) & 1).view(np.int64)
-        digests = [hashlib.sha256(shingles[start:end]).digest()[:16] for start, end in pairwise(offsets)]
-        shingles.sort()
-        slots, counts = np.unique(shingles[~run_starts(shingles)].view(np.int64) & (SLOTS - 1), return_counts=True)
+        shingles, offsets = similarity.sets(column)
+        ordered, sizes = np.sort(shingles), np.diff(offsets)
+        slots, counts = np.unique(ordered[~run_starts(ordered)].view(np.int64) & (SLOTS - 1), return_counts=True)
         return {
-            "size": np.diff(offsets),
-            "digest": digests,
-            "parity": lists_of(np.arange(len(parity)) // PARITY_WORDS, len(column), parity),
+            "size": sizes,
+            "digest": [hashlib.sha256(shingles[start:end]).digest()[:16] for start, end in pairwise(offsets)],
+            "parity": _parities(shingles, offsets, np.full(len(sizes), PARITY_WORDS)),
+            "fine_parity": _parities(shingles, offsets, 1 << np.log2(sizes // 32 + 1).astype(np.int64)),
             "recurrences": lists_of(np.zeros(len(slots)), len(column), {"slot": slots, "count": counts}),
         }
 
-    added = "size long, digest binary, parity array<long>, recurrences array<struct<slot: long, count: long>>"
+    added = "size long, digest binary, parity array<long>, fine_parity array<long>"
+    added += ", recurrences array<struct<slot: long, count: long>>"
     measured = stage(annotate(docs, measure, added, ["doc_id"]))
     counts = stage(measured.select(F.inline("recurrences")).groupBy("slot").agg(F.sum("count").alias("count")))
     common, levels = most_frequent(counts, "count", MOST_COMMON_SLOTS), np.zeros(SLOTS, np.uint8)
@@ -127,6 +138,14 @@ def _measure(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, np.nda
     return measured.drop("recurrences"), levels
 
 
+def _parities(shingles: np.ndarray, offsets: np.ndarray, words: np.ndarray) -> pa.ListArray:
+    """Per set, so many words (a power of two) whose bits tell whether an odd number of its shingles hash there."""
+    owners, ends = owners_of(offsets), offsets_of(words)
+    cells = 64 * ends[owners] + (shingles.view(np.int64) & (64 * words - 1)[owners])
+    odd = np.bincount(cells, minlength=64 * ends[-1]).astype(np.uint8) & 1
+    return lists_of(owners_of(ends), len(words), np.packbits(odd).view(np.int64))
+
+
 def _postings(similarity: Similarity, levels: np.ndarray, batches: Batches) -> Batches:
     """A row per prefix shingle. ``private`` is the share of its document's shingles that are not common."""
     for batch in batches:
@@ -134,17 +153,25 @@ def _postings(similarity: Similarity, levels: np.ndarray, batches: Batches) -> B
         uncommon = sums_of(_levels_of(shingles, levels) == 0, set_offsets, np.int64)
         private = (uncommon / np.maximum(np.diff(set_offsets), 1)).astype(np.float32)
         tokens, offsets = similarity.prefixes(shingles, set_offsets, levels, 0)
-        owners, positions = owners_of(offsets), ranges(0, np.diff(offsets))
+        classes, shorter = similarity.size_classes(np.diff(set_offsets))
+        upwards = ranges(offsets[:-1], shorter)
+        places = np.concatenate([np.arange(len(tokens)), upwards])
+        owners = owners_of(offsets)[places]
+        tokens, positions = np.concatenate([tokens, tokens[upwards] + 1]) + classes[owners], places - offsets[owners]
         columns = [tokens, batch["doc_id"].take(owners), positions, private[owners], occurs_again(tokens)]
         yield pa.record_batch(columns, ["token", "doc_id", "position", "private", "again"])
 
 
 def _connect(
-    postings: DataFrame, leaders: DataFrame, similarity: Similarity, verify: Callable[[DataFrame], DataFrame]
+    postings: DataFrame,
+    leaders: DataFrame,
+    cards: DataFrame,
+    similarity: Similarity,
+    verify: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Add to each leader its ``component``, a number that exactly the leaders linked with it share."""
     nodes, quota = leaders.withColumn("component", F.col("doc_id")), 1
-    hot = stage(hot_keys(postings, "token", 1000))
+    hot = stage(hot_keys(postings.where(F.shiftright("token", HASH_BITS) > 0), "token", 1000))
     while True:
         lists, comparisons = _open_lists(postings.join(nodes, "doc_id"))
         if not comparisons:
@@ -153,9 +180,11 @@ def _connect(
         postings = stage(join_salted(postings, lists, "token", hot=hot))
         listed = postings.join(nodes, "doc_id")
         probes = listed.where(F.col("component") != F.col("largest"))
-        probes = probes if last else stage(top_per_key(probes, ["token"], ["private", "doc_id"], quota))
+        probes = probes if last else top_per_key(probes, ["token"], ["private", "doc_id"], quota)
+        probes = stage(probes.select("token", "doc_id", "position"))
 
-        pairs, count = stage_counted(_candidates(probes, listed, hot, similarity))
+        pairs = stage(_candidates(probes.join(nodes, "doc_id"), listed, hot, similarity))
+        pairs, count = stage_counted(_sifted(pairs, cards, similarity))
         if count:
             rooted = connected_components(nodes.withColumnRenamed("component", "node"), verify(pairs))
             nodes = stage(rooted.select(*leaders.columns, F.col("root").alias("component")))
@@ -188,7 +217,8 @@ def _candidates(probes: DataFrame, listed: DataFrame, hot: DataFrame, similarity
     their parities differ proves a shingle that only one of them has.
     """
     card = F.struct("doc_id", "component", "size", "position", "parity")
-    pairs = join_salted(listed.select("token", card.alias("b")), probes.select("token", card.alias("a")), "token", hot=hot)
+    probes, listed = probes.select("token", card.alias("a")), listed.select("token", card.alias("b"))
+    pairs = join_salted(listed, probes, "token", hot=hot)
     a, b = F.col("a"), F.col("b")
     sizes = a["size"] + b["size"]
     unshared = reduce(add, (F.bit_count(a.parity[word].bitwiseXOR(b.parity[word])) for word in range(PARITY_WORDS)))
@@ -197,7 +227,29 @@ def _candidates(probes: DataFrame, listed: DataFrame, hot: DataFrame, similarity
         & similarity.reached_by(F.least(a["size"] - a.position, b["size"] - b.position), sizes)
         & similarity.reached_by(sizes - unshared, 2 * sizes)
     )
-    return possible.selectExpr("a.doc_id AS probe", "b.doc_id AS other", "a.component AS a", "b.component AS b").distinct()
+    named = possible.selectExpr("a.doc_id AS probe", "b.doc_id AS other", "a.component AS a", "b.component AS b")
+    return named.distinct()
+
+
+def _sifted(pairs: DataFrame, cards: DataFrame, similarity: Similarity) -> DataFrame:
+    """Large sets overflow the few parity bits that travel with the lists, so they are held against more of them."""
+    large, sifted = cards.where(F.col("size") > 64 * PARITY_WORDS), pairs
+    for end, side in (("other", "x"), ("probe", "y")):
+        own = large.select(F.col("doc_id").alias(end), F.struct("size", F.col("fine_parity").alias("bits")).alias(side))
+        sifted = join_salted(sifted, own, end, "left", hot_keys(pairs, end))
+    words = F.least(F.size("x.bits"), F.size("y.bits"))
+
+    def folded(bits: str, word: Column) -> Column:
+        """One word of a parity that is folded to the length of the shorter one."""
+        places = F.sequence(word, F.size(bits) - 1, words)
+        return F.aggregate(places, F.lit(0).cast("long"), lambda so_far, place: so_far.bitwiseXOR(F.get(bits, place)))
+
+    def add_differing(total: Column, word: Column) -> Column:
+        return total + F.bit_count(folded("x.bits", word).bitwiseXOR(folded("y.bits", word)))
+
+    sizes = F.col("x.size") + F.col("y.size")
+    unshared = F.aggregate(F.sequence(F.lit(0), words - 1), F.lit(0), add_differing)
+    return sifted.where(sizes.isNull() | similarity.reached_by(sizes - unshared, 2 * sizes)).drop("x", "y")
 
 
 def _verified(docs: DataFrame, similarity: Similarity, levels: np.ndarray, pairs: DataFrame) -> DataFrame:
@@ -209,12 +261,16 @@ def _verified(docs: DataFrame, similarity: Similarity, levels: np.ndarray, pairs
 
     def describe(column: pa.Array) -> dict:
         sets = similarity.sets(column)
-        parts = {"shingles": sets} | {name: similarity.prefixes(*sets, levels, order) for name, order in further.items()}
-        return {name: lists_of(owners_of(ends), len(column), keys.view(np.int64)) for name, (keys, ends) in parts.items()}
+        parts = {name: similarity.prefixes(*sets, levels, order) for name, order in further.items()}
+        return {
+            name: lists_of(owners_of(offsets), len(column), keys.view(np.int64))
+            for name, (keys, offsets) in {"shingles": sets, **parts}.items()
+        }
 
     paired = docs.join(stage(pairs.selectExpr("stack(2, probe, other) AS doc_id").distinct()), "doc_id")
-    sets = stage(annotate(paired, describe, ", ".join(f"{name} array<long>" for name in ("shingles", *further)), ["doc_id"]))
-    others, probes = (sets.select(F.col("doc_id").alias(end), F.struct("*").alias(f"{end}_set")) for end in ("other", "probe"))
+    added = ", ".join(f"{name} array<long>" for name in ("shingles", *further))
+    sets = stage(annotate(paired, describe, added, ["doc_id"])).select("doc_id", F.struct("*"))
+    others, probes = sets.toDF("other", "other_set"), sets.toDF("probe", "probe_set")
     both = join_salted(pairs.join(others, "other"), probes, "probe", hot=hot_keys(pairs, "probe", 50))
 
     def common(name: str) -> Column:

@@ -22,7 +22,8 @@ def plain_components(texts, similarity):
         sets[doc_id] = {tuple(words[start : start + similarity.words]) for start in starts}
     groups = {doc_id: {doc_id} for doc_id in texts}
     for a, b in combinations(texts, 2):
-        if b not in groups[a] and sets[a] and 100 * len(sets[a] & sets[b]) >= similarity.percent * len(sets[a] | sets[b]):
+        union = len(sets[a]) + len(sets[b]) - (common := len(sets[a] & sets[b]))
+        if b not in groups[a] and common and 100 * common >= similarity.percent * union:
             groups |= dict.fromkeys(joined := groups[a] | groups[b], joined)
     return [(doc_id, len(sets[doc_id]), min(groups[doc_id])) for doc_id in texts]
 
@@ -40,11 +41,17 @@ def test_chains_crowds_copies_and_pairs_at_the_threshold(spark, monkeypatch, sim
     edge = [f"e{number}" for number in range(15)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, "A  b\tC", "a b c", "a b", "É", "é", "z " * 9, "z " * 5, "z " * 4]
     texts += [" ".join(edge[:14]), " ".join(edge[:12]), " ".join(edge[3:]), *[prose(dice, 30)] * 30]
-    texts += [edited(dice.randint(1, 4)) for _ in range(120)] + [" ".join(chain[at : at + 60]) for at in range(0, 100, 5)]
+    texts += [edited(dice.randint(1, 4)) for _ in range(120)]
+    texts += [" ".join(chain[start : start + 60]) for start in range(0, 100, 5)]
     texts += [f"{shared} {prose(dice, dice.randrange(3, 40))}" for _ in range(60)]
     texts += [long := prose(dice, 8000), f"{prose(dice, 500)} {long}", f"{long[:20_000]} {prose(dice, 4000)}"]
+    # These pairs lie on both sides of a boundary between size classes.
+    for size in (4, 7, 13, 52, 63, 1700):
+        words = [f"s{size}_{number}" for number in range(size * 5 // 4 + 4)]
+        texts += [" ".join(words), " ".join(words[: size + 4])]
     texts = dict(zip(dice.sample(range(-50, 900), len(texts)), texts, strict=True))
-    assert_rows(similar_components(documents(spark, with_odd_ids(texts)), similarity), plain_components(texts, similarity))
+    found = similar_components(documents(spark, with_odd_ids(texts)), similarity)
+    assert_rows(found, plain_components(texts, similarity))
 
 
 def test_no_documents(spark):
