@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelsync.llm.decontamination import find_leaks
 from reelsync.llm.jaccard_join import similar_components
-from reelsync.llm.language_id import UNDETERMINED, identify_languages, train_language_model
+from reelsync.llm.language_id import UNDETERMINED, UNIFORM_BITS, identify_languages, train_language_model
 from reelsync.llm.packing import pack_pieces
 from reelsync.llm.personal_data import mask_personal_data, train_tagger
 from reelsync.llm.tables import one_row_per_id, read_corpus_table
@@ -21,11 +21,13 @@ from reelsync.operators.frames import spread
 from reelsync.scratch import stage
 
 LEAST_LANGUAGE_SCORE = 0.5
+# A few rare bytes can make a shorter text incompressible in its own language.
+SHORTEST_FOREIGN_TEXT = 32
 SEQUENCE_TOKENS = 4096
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or whose likeliest language is less likely than not.
+    """Drop the documents that have no letter, no language likelier than not, or none that compresses them at all.
 
     The languages are learnt from ``lang``, and the prediction fills it in where it is null. If no document has one,
     nothing can be judged, and all with a letter stay. Repeated rows stay, and other columns pass through.
@@ -34,7 +36,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     identified = identify_languages(_wrapped(docs), model, keep=["rest", "text"])
-    accepted = identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    sure = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
+    foreign = (F.col("bits_per_byte") >= UNIFORM_BITS) & (F.octet_length("text") >= SHORTEST_FOREIGN_TEXT)
+    accepted = identified.where(sure & ~foreign)
     filled = F.col("rest").withField("lang", F.coalesce("rest.lang", "lang_pred"))
     return _unwrapped(accepted.withColumn("rest", filled), docs)
 

@@ -28,6 +28,8 @@ UNDETERMINED = "und"
 # No UTF-8 text holds this byte, so it stands for what precedes a text.
 BEFORE_TEXT = 0xFF
 MOST_LANGUAGES = 1024
+# What a byte costs after escaping even the empty context.
+UNIFORM_BITS = 8.0
 
 
 class Level(NamedTuple):
@@ -49,18 +51,20 @@ class LanguageModel:
     def code_lengths(self, texts: Texts) -> np.ndarray:
         """The bits that each language's tree needs for each whole text, as ``(texts, languages)``."""
         encoded = pa.array(_grams(texts, len(self.levels) - 1)).dictionary_encode()
-        places = encoded.indices.to_numpy().astype(np.intp)
-        bits = self._bits(encoded.dictionary.to_numpy())
-        return np.stack([sums_of(own.take(places), texts.offsets) for own in bits], axis=1)
-
-    def _bits(self, full_grams: np.ndarray) -> np.ndarray:
-        bits = np.full((len(self.languages), len(full_grams)), 8.0)
+        full_grams, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+        paths = []
         for depth, level in enumerate(self.levels):
             grams = full_grams >> 8 * (len(self.levels) - 1 - depth)
-            direct = level.gram_bits[:, _find(level.grams, grams)]
-            escaped = bits + level.escape_bits[:, _find(level.contexts, _context(grams, depth))]
-            bits = np.where(np.isnan(direct), escaped, direct)
-        return bits
+            paths.append((level, _find(level.grams, grams), _find(level.contexts, _context(grams, depth))))
+
+        def lengths_in(language: int) -> np.ndarray:
+            bits = UNIFORM_BITS
+            for level, nodes, contexts in paths:
+                direct = level.gram_bits[language, nodes]
+                bits = np.where(np.isnan(direct), bits + level.escape_bits[language, contexts], direct)
+            return sums_of(bits.take(places), texts.offsets)
+
+        return np.stack([lengths_in(language) for language in range(len(self.languages))], axis=1)
 
 
 def train_language_model(docs: DataFrame, order: int = 3, max_cells: int = 4_000_000) -> LanguageModel:
@@ -150,7 +154,7 @@ def _compile(nodes: pa.Table, languages: list[str], order: int) -> LanguageModel
         gram, count = own["gram"].to_numpy(), own["n"].to_numpy()
         grams, gram_place = np.unique(gram, return_inverse=True)
         contexts, context_place = np.unique(_context(gram, depth), return_inverse=True)
-        suffix_bits = levels[-1].gram_bits[language, _find(levels[-1].grams, gram >> 8)] if levels else 8.0
+        suffix_bits = levels[-1].gram_bits[language, _find(levels[-1].grams, gram >> 8)] if levels else UNIFORM_BITS
 
         total, distinct, excluded = np.zeros((3, len(languages), len(contexts) + 1))
         for sums, values in ((total, count + 1), (distinct, 1), (excluded, np.exp2(-suffix_bits))):

@@ -51,7 +51,7 @@ CLASSES = (
 ALLOWED = (
     "^[0-9+/_-]+$",
     "^[A-Z+/_-]+$",
-    "^[+/_-]*+(?:[A-Z]?[a-z]{2,}+[0-9]{0,4}+[+/_-]*+)++$",
+    "^[+/_-]*+(?:[A-Z]?[a-z]{2,}+(?:[0-9]{1,4}+(?![a-z]))?+[+/_-]*+)++$",
     "^[A-Z]?[a-z+/_-]+$",
     "^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     "^sha(?:1|256|384|512)-",

@@ -31,6 +31,7 @@ NO_SCORE = -(1 << 62)
 # Below this squared norm no sum of products leaves 64 bits, and below the second doubles are exact too.
 MOST_SQUARED_NORM, EXACT_IN_DOUBLES = 2.0**60, 2.0**52
 SCORES_PER_STEP = 1 << 20
+MOST_TASKS = 50_000
 
 Entries = tuple[np.ndarray, np.ndarray]
 
@@ -58,8 +59,9 @@ def search_top_k(
 
     def best(cutoffs: DataFrame, choose: Callable[[np.ndarray, np.ndarray], Entries]) -> DataFrame:
         asked = _packed(cutoffs, "block", blocks, "queries").withColumn("shard", _each_of(shards))
-        cells = [side.repartition(shards * blocks, "shard", "block") for side in (stored, asked)]
-        joined = cells[0].join(cells[1].hint("shuffle_hash"), ["shard", "block"]).select("queries", "vectors")
+        # A cell is little data but much work, so the number of tasks follows the cells and not their bytes.
+        left, right = (side.repartition(min(shards * blocks, MOST_TASKS), "shard", "block") for side in (stored, asked))
+        joined = left.join(right.hint("merge"), ["shard", "block"]).select("queries", "vectors")
         found = map_batches(joined, partial(_answer, choose, k, slices), "query_id long, vec_id long, score long")
         return top_per_key(found, ["query_id"], [F.desc("score"), F.asc("vec_id")], k)
 

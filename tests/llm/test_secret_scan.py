@@ -57,7 +57,7 @@ def test_incremental_entropy_equals_counting_each_window(spark):
 
 
 def test_entropy_finds_random_strings_unless_they_are_allowed(spark):
-    secrets = [RANDOM_KEY, "9F8A7C6E5D4B3A2F1E0D9C8B", "a" * 200 + RANDOM_KEY + "a" * 200]
+    secrets = [RANDOM_KEY, "9F8A7C6E5D4B3A2F1E0D9C8B", "qz7px0lv9bk2rt4nw8cy", "a" * 200 + RANDOM_KEY + "a" * 200]
     harmless = [
         "Donaudampfschifffahrtsgesellschaftskapitaen",
         "getQuickBrownFoxJumpingOverLazyDog",
