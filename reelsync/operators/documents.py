@@ -16,7 +16,7 @@ from reelsync.model import CREDIT_KINDS, ENTITIES, ENTITY_TABLES, FILM, GENRE, I
 from reelsync.operators.catalog import Catalog
 from reelsync.operators.frames import having_key, union_tagged
 from reelsync.operators.relations import member_entity, named_members, role_titles
-from reelsync.operators.skew import linked_to, sorted_lists
+from reelsync.operators.skew import is_small, linked_to, sorted_lists
 from reelsync.scratch import stage
 
 
@@ -109,6 +109,7 @@ def _persons_with(catalog: Catalog, ids: DataFrame | None, list_films: Callable[
     roles, credits = role_titles(catalog), catalog.credits
     if ids is not None:
         roles, credits = linked_to(roles, "person_id", ids), linked_to(credits, "person_id", ids)
+        credits = credits if is_small(credits) else stage(credits)
     return attach_arrays(attach_arrays(_rows_of(catalog.person, ids), role_arrays(roles)), list_films(credits))
 
 

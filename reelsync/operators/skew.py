@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +31,14 @@ def hot_keys(rows: DataFrame, key: str, rows_per_part: int = ROWS_PER_PART) -> D
 
 
 def join_salted(
-    many: DataFrame, one: DataFrame, key: str, how: str = "inner", hot: DataFrame | None = None
+    many: DataFrame,
+    one: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot: DataFrame | None = None,
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """Join ``many`` with ``one`` on ``key``, dealing the rows of each hot key of ``many`` over several tasks.
+    """Join ``many`` with ``one`` on ``key`` and the ``also`` columns, dealing each hot key over several tasks.
 
     The rows of ``one`` are repeated once per part of their key. ``how`` is an inner, left, semi or anti join.
     ``hot`` is the result of ``hot_keys``, for callers that can count the keys more cheaply than from ``many``.
@@ -41,12 +46,12 @@ def join_salted(
     broadcast shuffles nothing, and needs no salt.
     """
     if is_small(one) or (how == "inner" and is_small(many)):
-        return many.join(one, key, how)
+        return many.join(one, [key, *also], how)
     hot = F.broadcast(hot_keys(many, key) if hot is None else hot)
     parts = F.coalesce("_parts", F.lit(1))
     dealt = many.join(hot, key, "left").withColumn("_salt", F.pmod(F.hash(*many.columns), parts))
     repeated = one.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return dealt.drop("_parts").join(repeated.drop("_parts"), [key, "_salt"], how).drop("_salt")
+    return dealt.drop("_parts").join(repeated.drop("_parts"), [key, *also, "_salt"], how).drop("_salt")
 
 
 def linked_to(links: DataFrame, column: str, rows: DataFrame, hot: DataFrame | None = None) -> DataFrame:

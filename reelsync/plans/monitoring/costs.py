@@ -13,6 +13,7 @@ from reelsync.operators.changes import distinct_changes, latest_edits
 from reelsync.operators.documents import build_films
 from reelsync.operators.frames import having_key, union_all
 from reelsync.operators.relations import member_entity
+from reelsync.operators.skew import hot_keys, join_salted
 from reelsync.scratch import stage
 from reelsync.session import concurrently
 from reelsync.sources.parquet import read_catalog, read_table
@@ -43,7 +44,7 @@ def cascade_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an edit of each person or genre costs: the films to rebuild, and the link rows to read for them."""
     catalog = read_catalog(spark, data_dir)
     sizes = stage(having_key(catalog.links.groupBy("film_id").count(), "film_id", catalog.film))
-    reach = _embeddings(catalog).distinct().join(sizes, "film_id")
+    reach = join_salted(_embeddings(catalog).distinct(), sizes, "film_id", hot=hot_keys(catalog.links, "film_id"))
     costs = reach.groupBy("entity", "id").agg(F.count("*").alias("films"), F.sum("count").alias("link_rows"))
     return catalog.stamps(PERSON, GENRE).drop("updated_at").join(costs, ["entity", "id"], "left").fillna(0)
 
@@ -68,7 +69,7 @@ def _films_per_day(catalog: Catalog, edited: DataFrame) -> DataFrame:
     )
     masks = stage(masks)
     direct = masks.where(F.col("entity") == FILM).withColumnRenamed("id", "film_id")
-    hits = union_all([direct, _embeddings(catalog).join(masks, ["entity", "id"])])
+    hits = union_all([direct, join_salted(_embeddings(catalog), masks, "id", also=["entity"])])
 
     reached = {name: F.when(F.col("entity") == feed, F.col("days")) for name, feed in FILMS_BY_FEED.items()}
     reached["distinct_films"] = F.col("days")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelsync.functions.fields import or_empty, or_zero
 from reelsync.operators.keyed import top_per_key
 from reelsync.operators.ordering import page_of, with_position
+from reelsync.operators.skew import hot_keys, join_salted
 from reelsync.plans.defaults import PAGE_SIZE
 from reelsync.scratch import stage
 from reelsync.sources.parquet import read_catalog
@@ -43,7 +44,8 @@ def person_filmography(spark: SparkSession, data_dir: str, known_for: int = 3) -
     catalog = read_catalog(spark, data_dir)
     kinds = (F.bool_or(F.col("path") == path).alias(name) for name, path in CREDIT_COUNTS.items())
     credited = catalog.credits.groupBy("film_id", "person_id").agg(*kinds)
-    films = stage(credited.join(catalog.film.selectExpr("id AS film_id", "rating"), "film_id"))
+    ratings = catalog.film.selectExpr("id AS film_id", "rating")
+    films = stage(join_salted(credited, ratings, "film_id", hot=hot_keys(catalog.credits, "film_id")))
 
     totals = films.groupBy("person_id").agg(
         *(F.count_if(name).alias(name) for name in CREDIT_COUNTS),

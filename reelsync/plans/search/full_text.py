@@ -13,6 +13,7 @@ from reelsync.operators.analysis import film_texts, inverse_document_frequency,
 from reelsync.operators.frames import having_key, literal_frame, union_all
 from reelsync.operators.keyed import top_per_key
 from reelsync.operators.relations import film_genres, member_entity, member_names
+from reelsync.operators.skew import join_salted
 from reelsync.scratch import stage, stage_measured
 from reelsync.sources.parquet import read_catalog, read_spread, read_table
 
@@ -85,7 +86,7 @@ def search_facets(spark: SparkSession, data_dir: str, queries: Sequence[str] = S
 
     # A name is analyzed once, not once per film, and only the matching names are joined to the links.
     names = stage(matching(member_names(catalog).withColumnRenamed("name", "text")))
-    in_names = catalog.links.withColumn("entity", member_entity()).join(names, ["entity", "member_id"])
+    in_names = join_salted(catalog.links.withColumn("entity", member_entity()), names, "member_id", also=["entity"])
     found = union_all([in_names, matching(film_texts(read_spread(spark, data_dir, "film")))])
     hits = found.groupBy("query", "film_id", "terms").agg(F.count_distinct("term").alias("found"))
     hits = stage(hits.where(F.col("found") == F.col("terms")).select("query", "film_id"))

@@ -29,7 +29,7 @@ from reelsync.operators.cascade import changed_ids, film_hits
 from reelsync.operators.catalog import Catalog
 from reelsync.operators.documents import build_documents
 from reelsync.operators.frames import empty_frame, union_all, union_tagged
-from reelsync.operators.skew import join_salted, linked_to
+from reelsync.operators.skew import hot_keys, is_small, join_salted, linked_to
 from reelsync.scratch import output_folder, scratch_scope, stage, stage_measured
 from reelsync.session import concurrently
 from reelsync.sources.cursors import Positions
@@ -191,6 +191,9 @@ def _without_deleted(deleted: DataFrame, name: str, rows: DataFrame) -> DataFram
 
     if name not in LINK_TABLES:
         return rows.join(ids_in(name, "id"), "id", "left_anti")
-    for column in (columns := rows.columns):
-        rows = join_salted(rows, ids_in(LINK_TARGETS[column], column), column, "left_anti")
-    return rows.select(*columns)
+    kept = rows
+    for column in rows.columns:
+        # The hot keys are staged, or every later use of the table would repeat their plan.
+        hot = None if is_small(deleted) else stage(hot_keys(rows, column))
+        kept = join_salted(kept, ids_in(LINK_TARGETS[column], column), column, "left_anti", hot)
+    return kept.select(*rows.columns)

@@ -21,7 +21,7 @@ V = TypeVar("V")
 # A failed job that names no lost connection may well fail for ever, so it gets no more tries than this.
 ATTEMPTS_WITHOUT_OUTAGE = 6
 
-# How Spark, the JVM and JDBC drivers report a connection that is lost or cannot be made.
+# How Spark, the JVM and databases report a connection that is lost or cannot be made.
 _LOST_CONNECTION = re.compile(
     r"FAILED_JDBC\.CONNECTION|ConnectionProvider\.getConnection"
     r"|java\.net\.(Connect|Socket|SocketTimeout|UnknownHost|NoRouteToHost)Exception"
