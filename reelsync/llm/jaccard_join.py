@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from reelsync.llm.arrays import lists_of, mix, offsets_of, owners_of, ranges, run_starts, sums_of
 from reelsync.llm.recurring import occurs_again, recurring
-from reelsync.llm.tables import Batches, map_batches, most_frequent, one_row_per_id
+from reelsync.llm.tables import Batches, freeing_shuffles, map_batches, most_frequent, one_row_per_id
 from reelsync.llm.texts import Texts, annotate, shingles_of, valid_text
 from reelsync.operators.graphs import connected_components
 from reelsync.operators.keyed import top_per_key
@@ -90,13 +90,13 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     and of rows that share one the greatest text counts. Texts are read whole, and other columns are ignored.
     """
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), valid_text().alias("text")))
-    cards, levels = _measure(docs, similarity)
     schema = "token long, doc_id long, position long, private float, again boolean"
-    postings = stage(recurring(map_batches(docs, partial(_postings, similarity, levels), schema), "token"))
-
-    # The least id stands for all documents with the same set.
-    leaders = stage(cards.groupBy("digest", "size", "parity").agg(F.min("doc_id").alias("doc_id")))
-    nodes = _connect(postings, leaders, cards, similarity, partial(_verified, docs, similarity, levels))
+    with freeing_shuffles(docs.sparkSession):
+        cards, levels = _measure(docs, similarity)
+        postings = stage(recurring(map_batches(docs, partial(_postings, similarity, levels), schema), "token"))
+        # The least id stands for all documents with the same set.
+        leaders = stage(cards.groupBy("digest", "size", "parity").agg(F.min("doc_id").alias("doc_id")))
+        nodes = _connect(postings, leaders, cards, similarity, partial(_verified, docs, similarity, levels))
     least = stage(nodes.groupBy("component").agg(F.min("doc_id").alias("least")))
     by_digest = stage(join_salted(nodes.select("digest", "component"), least, "component"))
     component_id = F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reelsync.llm.arrays import binaries_of, lists_of, offsets_of, ranges, run_starts
 from reelsync.llm.recurring import occurs_again, recurring
 from reelsync.llm.suffix_array import SuffixArray, anchors_of, seed_length
-from reelsync.llm.tables import Batches, map_batches, one_row_per_id
+from reelsync.llm.tables import Batches, freeing_shuffles, map_batches, one_row_per_id
 from reelsync.llm.texts import Texts, valid_text
 from reelsync.operators.frames import union_all
 from reelsync.operators.skew import join_salted
@@ -46,19 +46,9 @@ class RepeatIndex:
         self._docs = one_row_per_id(texts)
         schema = "seed long, doc_id long, place long, again boolean"
         anchors = recurring(map_batches(self._docs, partial(_anchor_rows, width), schema), "seed")
-        self._places = stage(anchors.groupBy("doc_id").agg(F.collect_list("place").alias("places")))
-
-        self._levels: dict[int, DataFrame] = {}
-        contexts = self._occurrences()
-        for grain in (self._choices, *(own for own in GRAINS if own < self._choices)):
-            distinct = stage(_distinct(self._split(contexts, grain)))
-            sizes = distinct.groupBy("bucket").count()
-            crowded, count = stage_counted(sizes.where(F.col("count") > bucket_size).select("bucket"))
-            if not count or grain == 1:
-                self._levels[grain] = distinct
-                break
-            self._levels[grain] = distinct.join(crowded, "bucket", "left_anti")
-            contexts = distinct.join(crowded, "bucket", "left_semi")
+        with freeing_shuffles(docs.sparkSession):
+            self._places = stage(anchors.groupBy("doc_id").agg(F.collect_list("place").alias("places")))
+            self._levels = dict(self._small_buckets(bucket_size))
 
     def without_repeats(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_bytes``, the maximal ``removed`` runs ``(start, end)``, and the ``kept`` bytes.
@@ -67,7 +57,8 @@ class RepeatIndex:
         the same one. So the first occurrence of every repeat stays. Runs count bytes, and may end inside a character.
         """
         originals = map_batches(self._sorted(), partial(_original_windows, self._width), "doc_id long, place long")
-        originals = stage(originals.groupBy("doc_id").agg(F.collect_list("place").alias("originals")))
+        with freeing_shuffles(originals.sparkSession):
+            originals = stage(originals.groupBy("doc_id").agg(F.collect_list("place").alias("originals")))
         marked = self._docs.join(self._places, "doc_id", "left").join(originals, "doc_id", "left")
         schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
         return map_batches(marked, partial(_cut_out, self._width), schema)
@@ -87,6 +78,19 @@ class RepeatIndex:
         joined = join_salted(every, members.select(key, repeat, "shift", "occurrences"), "key")
         return joined.select("repeat", "occurrences", "doc_id", (F.col("start") + F.col("shift")).alias("start"))
 
+    def _small_buckets(self, bucket_size: int) -> Iterator[tuple[int, DataFrame]]:
+        """By grain, the distinct contexts of the buckets that are small enough at it."""
+        contexts = self._occurrences()
+        for grain in (self._choices, *(own for own in GRAINS if own < self._choices)):
+            distinct = stage(_distinct(self._split(contexts, grain)))
+            sizes = distinct.groupBy("bucket").count()
+            crowded, count = stage_counted(sizes.where(F.col("count") > bucket_size).select("bucket"))
+            if not count or grain == 1:
+                yield grain, distinct
+                return
+            yield grain, distinct.join(crowded, "bucket", "left_anti")
+            contexts = distinct.join(crowded, "bucket", "left_semi")
+
     def _occurrences(self) -> DataFrame:
         """The context of every anchor whose seed recurs. They are cut before exploding, which would copy the text."""
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,8 @@ CORPUS_SETTINGS = {
     # Texts are long, so batches for Python are bounded by their bytes rather than by their rows.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    # Whatever is used twice is staged, so the shuffle files of a finished step are only dead weight.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 VALUES_PER_ROW = 4096
 
@@ -38,6 +38,23 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"))
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop each step's shuffle files as soon as the step ends, unless the session's owner has decided.
+
+    That suits steps which stage whatever they use twice. It must not stay on: a result that is read after its step has
+    ended, as by ``toLocalIterator``, would race with the cleanup.
+    """
+    undecided = spark.conf.get(SHUFFLE_CLEANUP, None) is None
+    if undecided:
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if undecided:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the checksum of ``doc_id`` leaves this remainder; false without an id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -11,7 +11,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelsync.llm.arrays import Lockstep, cut, offsets_of, owners_of
-from reelsync.llm.tables import bounded_sample, most_frequent, one_row_per_id, sum_over_partitions
+from reelsync.llm.tables import (
+    SHUFFLE_CLEANUP,
+    bounded_sample,
+    freeing_shuffles,
+    most_frequent,
+    one_row_per_id,
+    sum_over_partitions,
+)
 from reelsync.llm.texts import Texts
 from tests.compare import assert_rows, tuples_of
 from tests.llm.corpus import documents, with_odd_ids
@@ -64,6 +71,12 @@ def test_samples_and_top_lists_are_bounded_and_ignore_partitioning(spark):
     assert top["id"].to_pylist() == [*range(99, 1000, 100), 98, 198]
 
 
+def test_early_shuffle_cleanup_does_not_outlast_its_block(spark):
+    with freeing_shuffles(spark):
+        assert spark.conf.get(SHUFFLE_CLEANUP) == "true"
+    assert spark.conf.get(SHUFFLE_CLEANUP, None) is None
+
+
 def test_arrays_are_summed_over_partitions(spark):
     def add(batches, total):
         for batch in batches:
