@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from reelsync.model import CATALOG_SCHEMAS, CREDIT_TABLES, ENTITIES, ENTITY_ROW, ENTITY_TABLES, LINK_TARGETS
 from reelsync.operators.frames import union_all, union_tagged
 from reelsync.operators.keyed import upsert
+from reelsync.scratch import stage
 
 
 class Catalog:
     """The catalog as DataFrames. ``load`` opens a table by name, and is called only for tables in use.
 
-    A source with indexes also gives ``look_up(table, column, ids)``, which fetches just the rows with those ids.
+    A source with indexes also gives ``look_up(table, column, ids)``, to fetch just the rows with those distinct ids.
     """
 
     def __init__(
@@ -60,11 +61,12 @@ class Catalog:
         """
         if ids is None or self._fetch is None:
             return self
+        distinct_ids = cache(lambda: stage(ids.select("id").dropna().distinct()))
 
         def load(name: str) -> DataFrame:
             pointing = [column for column in CATALOG_SCHEMAS[name].names if links and LINK_TARGETS.get(column) == table]
             columns = ["id"] if name == table else pointing
-            return self._fetch(name, columns[0], ids) if columns else self.table(name)
+            return self._fetch(name, columns[0], distinct_ids()) if columns else self.table(name)
 
         focused = copy(self)
         focused.table = cache(load)
