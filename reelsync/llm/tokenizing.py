@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Callable
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -20,10 +21,11 @@ from reelsync.llm.texts import Texts, valid_text
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 CACHED_WORDS = 600_000
-WORDS_PER_CALL = 500
+# The small letters of Latin-1 and of Russian.
+PLAIN_LETTERS = frozenset(map(chr, [*range(0x61, 0x7B), *range(0xDF, 0xF7), *range(0xF8, 0x100), *range(0x430, 0x450)]))
 TRAILING_MARKS = np.isin(np.arange(256), list(b".,;:!?#$%&*"))
 # Made-up text on which a tokenizer shows whether it minds case, spacing or a cut before punctuation.
-PROBE = " The Quick,  brown fox's 12 Cafés!\n\tNew York; e.g. A.B... R&D? x#1 Zürich: OK "
+PROBE = " The Quick,  brown fox's 12 Cafés!\n\tNew York; e.g. A.B... R&D? x#1 Zürich: OK мир "
 
 Encoded = tuple[np.ndarray, np.ndarray]
 
@@ -58,7 +60,7 @@ def encoder_for(definition: str) -> Callable[[pa.Array], Encoded]:
     tokenizer = Tokenizer.from_str(definition)
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     probe = pa.array([PROBE, *added, *(token.capitalize() for token in added)])
-    by_word, by_text = partial(_encode_words, tokenizer, {}), partial(_encode_texts, tokenizer)
+    by_word, by_text = partial(_encode_words, _WordIds(tokenizer)), partial(_encode_texts, tokenizer)
     return by_word if all(map(np.array_equal, by_word(probe), by_text(probe))) else by_text
 
 
@@ -67,20 +69,35 @@ def _encode_texts(tokenizer: Tokenizer, column: pa.Array) -> Encoded:
     return np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(list(map(len, ids)))
 
 
-def _encode_words(tokenizer: Tokenizer, cache: dict[str, bytes], column: pa.Array) -> Encoded:
+class _WordIds(dict):
+    """The ids of words, as bytes, computed on first use.
+
+    A word of plain small letters needs neither normalizing nor splitting, so it goes straight to the tokenizer's
+    model, in the spelling that the tokenizer gives those letters. That takes a third of the time.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        split = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else lambda letter: [(letter,)]
+        self.spelling = {ord(letter): split(letter)[0][0] for letter in PLAIN_LETTERS}
+
+    def __missing__(self, word: str) -> bytes:
+        if PLAIN_LETTERS.issuperset(word):
+            ids = [token.id for token in self.model.tokenize(word.translate(self.spelling))]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
+
+
+def _encode_words(known: _WordIds, column: pa.Array) -> Encoded:
     words, word_offsets = _words(Texts(column))
     encoded = words.dictionary_encode()
-    distinct = encoded.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-    if len(cache) > CACHED_WORDS:
-        cache.clear()
-    unknown = [word for word in distinct if word not in cache]
-    for first in range(0, len(unknown), WORDS_PER_CALL):
-        missing = unknown[first : first + WORDS_PER_CALL]
-        encoding = tokenizer.encode(missing, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(missing) + 1))
-        cache.update(zip(missing, [ids[start:end] for start, end in pairwise((4 * bounds).tolist())], strict=True))
-    joined = Texts(pa.array([cache[word] for word in distinct], pa.binary()).take(encoded.indices))
+    distinct = encoded.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
+    if len(known) > CACHED_WORDS:
+        known.clear()
+    joined = Texts(pa.array([known[word] for word in distinct.tolist()], pa.binary()).take(encoded.indices))
     return joined.data.view("<u4"), joined.offsets[word_offsets] // 4
 
 
