@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,14 @@ from reelsync.session import send_code_with_tasks
 BLOCK_SIZE = 1024
 
 
+class _Block(NamedTuple):
+    """The ids of some sets, and each of their elements with the row of its set."""
+
+    ids: np.ndarray
+    rows: np.ndarray
+    elements: np.ndarray
+
+
 def best_overlaps(sets: DataFrame, count: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """From ``(id, elements)`` with the rarest element first: each id's ``count`` best ``(id, other, score)``.
 
@@ -43,7 +53,8 @@ def best_overlaps(sets: DataFrame, count: int, block_size: int = BLOCK_SIZE) ->
     filed = stage(join_salted(filed, blocks, "element").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")))
 
     def packed(entries: DataFrame, name: str) -> DataFrame:
-        return entries.groupBy("element", "blocks", "block").agg(F.collect_list(F.struct("id", "rest")).alias(name))
+        by_id = F.sort_array(F.collect_list(F.struct("id", "rest")))
+        return entries.groupBy("element", "blocks", "block").agg(by_id.alias(name))
 
     def compared(cells: DataFrame) -> DataFrame:
         found = cells.mapInArrow(partial(_best_in_cells, count), "a long, b long, score long")
@@ -65,25 +76,30 @@ def best_overlaps(sets: DataFrame, count: int, block_size: int = BLOCK_SIZE) ->
 
 def _best_in_cells(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cells = zip(batch["seekers"], batch["holders"], strict=True)
-        found = [_best_in_cell(seekers.values, holders.values.sort(by="id"), count) for seekers, holders in cells]
-        yield pa.record_batch(list(np.hstack(found)), ["a", "b", "score"])
+        found = map(partial(_best_in_cell, count), _blocks(batch["seekers"]), _blocks(batch["holders"]))
+        yield pa.record_batch(list(np.hstack(list(found))), ["a", "b", "score"])
+
+
+def _blocks(column: pa.ListArray) -> Iterator[_Block]:
+    ids, rests = column.flatten().flatten()
+    ids, rows, elements = (part.to_numpy() for part in (ids, rests.value_parent_indices(), rests.flatten()))
+    bounds = np.searchsorted(column.value_parent_indices().to_numpy(), np.arange(len(column) + 1))
+    for (first, end), (low, high) in zip(pairwise(bounds), pairwise(np.searchsorted(rows, bounds)), strict=True):
+        yield _Block(ids[first:end], rows[low:high] - first, elements[low:high])
 
 
-def _best_in_cell(seekers: pa.StructArray, holders: pa.StructArray, count: int) -> np.ndarray:
+def _best_in_cell(count: int, seekers: _Block, holders: _Block) -> np.ndarray:
     """Rows of seeker, holder and overlap, for each seeker's best holders. Holders ascend by id, which breaks ties."""
-    common = np.intersect1d(*(side.field("rest").flatten() for side in (seekers, holders)))
+    elements = np.union1d(seekers.elements, holders.elements)
 
-    def matrix(rests: pa.ListArray) -> np.ndarray:
-        bits, elements = np.zeros((len(rests), len(common)), np.float32), rests.flatten().to_numpy()
-        shared = np.isin(elements, common)
-        bits[rests.value_parent_indices().to_numpy()[shared], np.searchsorted(common, elements[shared])] = 1
+    def matrix(block: _Block) -> np.ndarray:
+        bits = np.zeros((len(block.ids), len(elements)), np.float32)
+        bits[block.rows, elements.searchsorted(block.elements)] = 1
         return bits
 
-    further = (matrix(seekers.field("rest")) @ matrix(holders.field("rest")).T).astype(np.int64)
-    count = min(count, len(holders))
-    columns = np.argpartition(np.arange(len(holders)) - len(holders) * further, count - 1)[:, :count].ravel()
-    rows = np.repeat(np.arange(len(seekers)), count)
-    seeker_ids, holder_ids = (side.field("id").to_numpy() for side in (seekers, holders))
-    found = np.stack([seeker_ids[rows], holder_ids[columns], further[rows, columns] + 1])
+    further, width = (matrix(seekers) @ matrix(holders).T).astype(np.int64), len(holders.ids)
+    count = min(count, width)
+    columns = (np.arange(width) - width * further).argpartition(count - 1)[:, :count].ravel()
+    rows = np.arange(len(columns)) // count
+    found = np.array([seekers.ids[rows], holders.ids[columns], further[rows, columns] + 1])
     return found[:, found[2] > 1]

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelsync.operators.skew import is_small
 from reelsync.scratch import stage
 
 
@@ -33,8 +34,9 @@ def newer_than(rows: DataFrame, stored: DataFrame, key: Sequence[str], version:
 
 
 def touched_by(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``changes``. The distinct keys are staged, so a few of them shuffle nothing."""
-    return rows.join(stage(changes.select(*key).distinct()), list(key), "left_semi")
+    """The rows whose key occurs in ``changes``. Spark is made to know the keys' size, so a few shuffle nothing."""
+    keys = changes.select(*key)
+    return rows.join(keys if is_small(keys) else stage(keys.distinct()), list(key), "left_semi")
 
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], count: int) -> DataFrame:

@@ -12,7 +12,6 @@ from reelsync.model import CATALOG_SCHEMAS, ENTITIES, FILM, LOG_SCHEMAS
 from reelsync.operators.cascade import affected_indexes, outdated_ids
 from reelsync.operators.catalog import Catalog
 from reelsync.operators.documents import build_documents
-from reelsync.operators.frames import union_tagged
 from reelsync.operators.keyed import touched_by
 from reelsync.operators.relations import member_entity
 from reelsync.operators.skew import linked_to
@@ -37,21 +36,19 @@ class StreamingSync:
         # Repeated and outdated deliveries drop out here. The label gives a replayed batch the same edits again.
         fresh = self.edits.merge(changes.where(F.col("entity").isin(*ENTITIES)), "change_id", label=label)
         feeds = [row.entity for row in fresh.select("entity").distinct().collect()]
-        if not feeds:
-            return
         snapshot = self.open_snapshot()
-        outdated = {name: outdated_ids(snapshot, fresh, feeds, name) for name in affected_indexes(feeds)}
-        catalog = snapshot.edited(self._edits_in(snapshot, outdated))
 
         def upsert(index_name: str) -> None:
-            self.indexes.upsert(index_name, build_documents(catalog, index_name, outdated[index_name]))
+            ids = outdated_ids(snapshot, fresh, feeds, index_name)
+            edits = self._edits_of_films(snapshot, ids) if index_name == FILM else fresh
+            self.indexes.upsert(index_name, build_documents(snapshot.edited(edits), index_name, ids))
 
-        concurrently(self.spark, upsert, outdated)
+        concurrently(self.spark, upsert, affected_indexes(feeds))
 
-    def _edits_in(self, snapshot: Catalog, documents: dict[str, DataFrame]) -> DataFrame:
-        """The stored edits of just those rows that the documents are made from, so a batch never copies the history."""
-        members = linked_to(snapshot.focused("film", documents[FILM]).links, "film_id", documents[FILM])
-        used = union_tagged("entity", documents).union(members.select(member_entity(), "member_id"))
+    def _edits_of_films(self, snapshot: Catalog, films: DataFrame) -> DataFrame:
+        """The stored edits of just these films and their members, so that a batch never copies the history."""
+        members = linked_to(snapshot.focused("film", films).links, "film_id", films)
+        used = films.select(F.lit(FILM).alias("entity"), "id").union(members.select(member_entity(), "member_id"))
         return stage(touched_by(self.edits.read(), used, ["entity", "id"]))
 
 
