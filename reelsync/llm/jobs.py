@@ -75,7 +75,8 @@ def packed_pieces(
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats earlier text, and a digest of what is left without it."""
-    return RepeatIndex(read_documents(spark, data_dir)).without_repeats().select(
+    cleaned = RepeatIndex(read_documents(spark, data_dir)).without_repeats()
+    return cleaned.select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),

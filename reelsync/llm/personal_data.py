@@ -43,7 +43,7 @@ class Format(NamedTuple):
 
 
 def _digits(text: str) -> list[int]:
-    return [int(character) for character in text if character.isdigit()]
+    return [int(character) for character in text if "0" <= character <= "9"]
 
 
 def _is_address(text: str) -> bool:

@@ -23,7 +23,7 @@ from reelsync.llm.tokenizing import DEFAULT_TOKENIZER, encoder_for, token_pieces
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_odd_ids
 
-FRAGMENTS = [*"aJTİΣéßйÿ.,!'s1 \n\x1c\x85̌̈ 🎬", "The", "<|endoftext|>", "<|ENDOFTEXT|>", "'LL"]
+FRAGMENTS = [*"aJTİΣéßйÿ.,!'s1 \n\x1c\x85\u030C\u0308\u00A0🎬", "The", "<|endoftext|>", "<|ENDOFTEXT|>", "'LL"]
 
 
 @cache

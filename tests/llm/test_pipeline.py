@@ -31,7 +31,8 @@ def test_each_stage_takes_effect_and_keeps_everything_else(spark, corpus_dir):
     texts = {doc_id: prose(dice, 80) for doc_id in range(10, 40)} | {9: prose(dice, 6000), 4: prose(dice, 20, "ru")}
     texts |= {1: None, 2: "", 3: "12 + 3", 41: texts[10], 42: f"{texts[11]} more", 43: f"{prose(dice, 60)} {ITEM}"}
     texts[44] = f"{prose(dice, 30)} ann@example.com {prose(dice, 30)}"
-    rows = [(doc_id, text, None if doc_id in (4, 12) else "en", None, len(text or "")) for doc_id, text in texts.items()]
+    unlabelled = {4: None, 12: None}
+    rows = [(doc_id, text, unlabelled.get(doc_id, "en"), None, len(text or "")) for doc_id, text in texts.items()]
     docs = given = documents(spark, [*rows, rows[3]], DOCUMENT)
 
     for (_, function), dropped in zip(corpus_pipeline.STAGES, [(1, 2, 3, 4), (41, 42), (43,), ()], strict=False):
