@@ -31,19 +31,19 @@ _LETTER_BY_LETTER = str.maketrans("İΣ", "iσ")
 
 # The scripts that are written without spaces between words.
 _UNSPACED = r"\p{IsThai}\p{IsLao}\p{IsMyanmar}\p{IsKhmer}\p{IsTai_Le}\p{IsNew_Tai_Lue}\p{IsTai_Tham}\p{IsTai_Viet}"
-_KANA = r"\p{IsKatakana}〱-〵゛゜゠ーｰ"
+_KANA = r"\p{IsKatakana}\u3031-\u3035\u309B\u309C\u30A0\u30FC\uFF70"
 
-_MARKS = r"(?:(?![\x00-\xAC])[\p{M}\p{Cf}ﾞﾟ\x{1F3FB}-\x{1F3FF}&&[^​]])*+"
+_MARKS = r"(?:(?![\x00-\xAC])[\p{M}\p{Cf}\uFF9E\uFF9F\x{1F3FB}-\x{1F3FF}&&[^\u200B]])*+"
 _OTHER_LETTER = rf"[\p{{IsAlphabetic}}&&[^\p{{M}}\p{{IsIdeographic}}\p{{IsHiragana}}{_KANA}{_UNSPACED}]]"
 _LETTER = f"(?:[a-zA-Zа-яА-Я]|{_OTHER_LETTER}){_MARKS}"
-_HEBREW = r"[א-ײיִ-ﭏ&&\p{Lo}]" + _MARKS
-_DIGIT = r"[\p{Nd}٫]" + _MARKS
+_HEBREW = r"[\u05D0-\u05F2\uFB1D-\uFB4F&&\p{Lo}]" + _MARKS
+_DIGIT = r"[\p{Nd}\u066B]" + _MARKS
 _KATAKANA = f"[{_KANA}]{_MARKS}"
 # The punctuation that may stand inside any word, only between letters, and only between digits.
-_INNER = r".'‘’․﹒＇．"
-_BETWEEN_LETTERS = rf"[{_INNER}:··՟״‧︓﹕：]{_MARKS}"
-_BETWEEN_DIGITS = rf"[{_INNER},;;։،؍٬߸⁄﹐﹔，；]{_MARKS}"
-_CONNECTOR = rf"(?:[\p{{Pc}} ]{_MARKS})"
+_INNER = r".'\u2018\u2019\u2024\uFE52\uFF07\uFF0E"
+_BETWEEN_LETTERS = rf"[{_INNER}:\u00B7\u0387\u055F\u05F4\u2027\uFE13\uFE55\uFF1A]{_MARKS}"
+_BETWEEN_DIGITS = rf"[{_INNER},;\u037E\u0589\u060C\u060D\u066C\u07F8\u2044\uFE50\uFE54\uFF0C\uFF1B]{_MARKS}"
+_CONNECTOR = rf"(?:[\p{{Pc}}\u202F]{_MARKS})"
 
 _RUN = (
     f"(?:(?:{_LETTER}{_BETWEEN_LETTERS}(?={_LETTER})"
@@ -73,10 +73,10 @@ def _word_pattern() -> str:
     beyond_ascii = [
         rf"(?:[{_UNSPACED}&&[\p{{L}}\p{{M}}]]{_MARKS})++",
         rf"[\p{{IsHan}}\p{{IsHiragana}}]{_MARKS}",
-        rf"{pictograph}(?:(?<=‍){pictograph})*+",
+        rf"{pictograph}(?:(?<=\u200D){pictograph})*+",
         rf"(?:[\x{{1F1E6}}-\x{{1F1FF}}]{_MARKS}){{2}}",
     ]
-    word, keycap = f"{_CONNECTOR}*+{_RUN}(?:{_CONNECTOR}++{_RUN})*+{_CONNECTOR}*+", r"[#*]️?⃣"
+    word, keycap = f"{_CONNECTOR}*+{_RUN}(?:{_CONNECTOR}++{_RUN})*+{_CONNECTOR}*+", r"[#*]\uFE0F?\u20E3"
     return rf"(?! )(?:{word}|{keycap}|(?!\p{{ASCII}})(?:{'|'.join(beyond_ascii)}))"
 
 

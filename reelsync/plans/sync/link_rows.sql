@@ -1,5 +1,6 @@
 -- The five link tables as one, with the table that each side points at.
-SELECT 'film_actor' AS table_name, 'film' AS left_table, film_id AS left_id, 'person' AS right_table, person_id AS right_id
+SELECT 'film_actor' AS table_name, 'film' AS left_table, film_id AS left_id,
+       'person' AS right_table, person_id AS right_id
 FROM film_actor
 UNION ALL SELECT 'film_writer', 'film', film_id, 'person', person_id FROM film_writer
 UNION ALL SELECT 'film_director', 'film', film_id, 'person', person_id FROM film_director
