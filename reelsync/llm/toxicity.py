@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from reelsync.llm.arrays import lists_of, mix, owners_of, run_starts
 from reelsync.llm.tables import Batches, bounded_sample, map_batches
 from reelsync.llm.texts import Texts, Words, annotate, shingles_of, valid_text
+from reelsync.operators.skew import join_salted
 from reelsync.scratch import stage
 
 # The least log-likelihood ratio statistic of a word with a score of its own; chance reaches it once in 100,000 words.
@@ -149,7 +150,7 @@ def _with_votes(texts: DataFrame, sample: DataFrame) -> DataFrame:
 
     sketched = annotate(texts.join(F.broadcast(sample), "doc_id"), sketch, "least array<long>", ["doc_id", "toxic"])
     hashes = stage(sketched).select("doc_id", "toxic", F.explode("least").alias("least"))
-    shared = hashes.join(F.broadcast(hashes.groupBy("least").count()), "least")
+    shared = join_salted(hashes, hashes.groupBy("least").count(), "least")
     return stage(shared.groupBy("doc_id", "toxic").agg((1 / F.median("count")).alias("vote")))
 
 
