@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reelsync.llm.arrays import binaries_of, lists_of, offsets_of, ranges, run_starts
 from reelsync.llm.recurring import occurs_again, recurring
+from reelsync.llm.repeat_groups import maximal_groups
 from reelsync.llm.suffix_array import SuffixArray, anchors_of, seed_length
 from reelsync.llm.tables import Batches, freeing_shuffles, map_batches, one_row_per_id
 from reelsync.llm.texts import Texts, valid_text
@@ -64,19 +65,21 @@ class RepeatIndex:
         return map_batches(marked, partial(_cut_out, self._width), schema)
 
     def groups(self) -> DataFrame:
-        """``(repeat, occurrences, doc_id, start)``: every occurrence of the bytes of every maximal repeat.
+        """``(repeat, occurrences, doc_id, start)``: maximal repeats at their full length, with every occurrence.
 
-        Repeats are maximal within their contexts, so a long one comes as a chain of overlapping groups, each shorter
-        than two windows. A group is spread over rows, since it may have an occurrence in most documents.
+        No repeat can be extended to either side without losing an occurrence, and every repeated window lies in one
+        that occurs as often as it does. A rarer repeat that is only a chain of more frequent ones may be left out: a
+        run of n equal bytes would otherwise make n * n / 2 rows. A group is spread over rows, since it may have an
+        occurrence in most documents.
         """
-        schema = "lead int, context binary, bucket long, shift long, length long, occurrences long"
+        schema = "lead int, context binary, bucket long, shift long, doc_id long, start long, end long"
         key = F.struct("bucket", "lead", "context").alias("key")
         members = map_batches(self._sorted(), partial(_group_members, self._width), schema)
-        repeat = F.substring("context", F.col("shift") + 1, F.col("length")).alias("repeat")
+        members = members.select(key, "shift", F.struct("doc_id", "start", "end").alias("part"))
         every = union_all(self._split(self._occurrences(), grain) for grain in self._levels)
         every = stage(every.select(key, "doc_id", "start"))
-        joined = join_salted(every, members.select(key, repeat, "shift", "occurrences"), "key")
-        return joined.select("repeat", "occurrences", "doc_id", (F.col("start") + F.col("shift")).alias("start"))
+        parts = join_salted(every, members, "key").withColumn("start", F.col("start") + F.col("shift"))
+        return maximal_groups(parts, self._docs)
 
     def _small_buckets(self, bucket_size: int) -> Iterator[tuple[int, DataFrame]]:
         """By grain, the distinct contexts of the buckets that are small enough at it."""
@@ -180,18 +183,20 @@ def _original_windows(width: int, batches: Batches) -> Batches:
 
 
 def _group_members(width: int, batches: Batches) -> Batches:
+    """For each repeat that is maximal within the contexts: where it lies in each of them, and its first occurrence."""
     for contexts, array in _suffix_arrays(width, batches):
-        copies = contexts["copies"].to_numpy()[array.rows]
+        doc_ids, starts, copies = (contexts[name].to_numpy()[array.rows] for name in ("doc_id", "start", "copies"))
+        starts = starts + array.shifts
         # A context with copies is a repeat by itself, unless an interval already has its full length.
         alone = array.lengths > np.maximum(array.common[:-1], array.common[1:])
         leaves = np.flatnonzero(alone & (copies > 1) & (array.shifts == 0))
         groups = np.vstack([array.maximal_repeats(), np.stack([array.lengths[leaves], leaves, leaves + 1], axis=1)])
         lengths, firsts, ends = groups.T
-        members, so_far = ranges(firsts, ends - firsts), offsets_of(copies)
-        lengths, occurrences = np.repeat([lengths, so_far[ends] - so_far[firsts]], ends - firsts, axis=1)
+        members, sizes, by_age = ranges(firsts, ends - firsts), ends - firsts, np.lexsort((starts, doc_ids))
+        oldest = np.repeat(by_age[np.minimum.reduceat(np.argsort(by_age)[members], offsets_of(sizes)[:-1])], sizes)
         columns = {name: contexts[name].take(array.rows[members]) for name in ("lead", "context", "bucket")}
-        columns |= {"shift": array.shifts[members], "length": lengths, "occurrences": occurrences}
-        yield pa.record_batch(columns)
+        columns |= {"shift": array.shifts[members], "doc_id": doc_ids[oldest], "start": starts[oldest]}
+        yield pa.record_batch({**columns, "end": starts[oldest] + np.repeat(lengths, sizes)})
 
 
 def _cut_out(width: int, batches: Batches) -> Batches:

@@ -70,5 +70,37 @@ def test_a_repeat_is_reported_once_at_its_full_length(spark):
     assert_rows(found, [(b"abcdefghi", 4, doc_id, int(doc_id > 1)) for doc_id, _ in texts])
 
 
+def test_long_repeats_are_maximal_across_contexts_and_commoner_stretches(spark, as_on_a_cluster):
+    dice = random.Random(21)
+    head, common, tail = (prose(dice, words, "de") for words in (60, 250, 80))
+    whole = head + common + tail
+    texts = [whole, whole, f"<{common}>", f"1{head}{common[:700]}2", f"3{common[-650:]}{tail}", None, ""]
+    texts += ["ab" * 400, "\0" * 150, "🎬" * 60, prose(dice, 50) * 3]
+    framed = prose(dice, 30, "ru") + (middle := prose(dice, 150)) + prose(dice, 30, "ru")
+    texts += [f"4{framed}5", f"6{framed}7", middle]
+    data = {doc_id: (text or "").encode() for doc_id, text in enumerate(texts)}
+    groups, windows = defaultdict(list), defaultdict(list)
+    for row in rows_of(RepeatIndex(documents(spark, enumerate(texts))).groups()):
+        groups[bytes(row["repeat"]), row["occurrences"]].append((row["doc_id"], row["start"]))
+    for doc_id, own in data.items():
+        for start in range(len(own) - 99):
+            windows[own[start : start + 100]].append((doc_id, start))
+
+    def extendable(places, shift):
+        found = {data[doc_id][start + shift : start + shift + 1] for doc_id, start in places}
+        return len(found) == 1 and found != {b""}
+
+    for (repeat, count), places in groups.items():
+        every = [(doc_id, at) for doc_id, at in windows[repeat[:100]] if data[doc_id].startswith(repeat, at)]
+        assert sorted(places) == every and len(places) == count > 1
+        assert not extendable(places, -1) and not extendable(places, len(repeat))
+    for window, places in windows.items():
+        assert max((count for repeat, count in groups if window in repeat), default=1) == len(places)
+    assert {(framed.encode(), 2), (middle.encode(), 3), (common.encode(), 3)} <= groups.keys()
+    # The stated limit: each window of this repeat also occurs in a third text, so only its commoner stretches show.
+    assert (whole.encode(), 2) not in groups
+
+
 def test_no_documents(spark):
-    assert RepeatIndex(documents(spark, [])).without_repeats().isEmpty()
+    index = RepeatIndex(documents(spark, []))
+    assert index.without_repeats().isEmpty() and index.groups().isEmpty()
