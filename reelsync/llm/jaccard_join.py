@@ -28,7 +28,14 @@ from pyspark.sql import functions as F
 
 from reelsync.llm.arrays import lists_of, mix, offsets_of, owners_of, ranges, run_starts, sums_of
 from reelsync.llm.recurring import occurs_again, recurring
-from reelsync.llm.tables import Batches, freeing_shuffles, map_batches, most_frequent, one_row_per_id
+from reelsync.llm.tables import (
+    Batches,
+    freeing_shuffles,
+    map_batches,
+    most_frequent,
+    one_row_per_id,
+    release_finished_steps,
+)
 from reelsync.llm.texts import Texts, annotate, shingles_of, valid_text
 from reelsync.operators.graphs import connected_components
 from reelsync.operators.keyed import top_per_key
@@ -93,10 +100,12 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     schema = "token long, doc_id long, position long, private float, again boolean"
     with freeing_shuffles(docs.sparkSession):
         cards, levels = _measure(docs, similarity)
+        release_finished_steps(docs.sparkSession)
         postings = stage(recurring(map_batches(docs, partial(_postings, similarity, levels), schema), "token"))
         # The least id stands for all documents with the same set.
         leaders = stage(cards.groupBy("digest", "size", "parity").agg(F.min("doc_id").alias("doc_id")))
         nodes = _connect(postings, leaders, cards, similarity, partial(_verified, docs, similarity, levels))
+    release_finished_steps(docs.sparkSession)
     least = stage(nodes.groupBy("component").agg(F.min("doc_id").alias("least")))
     by_digest = stage(join_salted(nodes.select("digest", "component"), least, "component"))
     component_id = F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id"))
@@ -170,9 +179,10 @@ def _connect(
     verify: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Add to each leader its ``component``, a number that exactly the leaders linked with it share."""
-    nodes, quota = leaders.withColumn("component", F.col("doc_id")), 1
+    spark, nodes, quota = leaders.sparkSession, leaders.withColumn("component", F.col("doc_id")), 1
     hot = stage(hot_keys(postings.where(F.shiftright("token", HASH_BITS) > 0), "token", 1000))
     while True:
+        release_finished_steps(spark)
         lists, comparisons = _open_lists(postings.join(nodes, "doc_id"))
         if not comparisons:
             return nodes
@@ -183,10 +193,13 @@ def _connect(
         probes = probes if last else top_per_key(probes, ["token"], ["private", "doc_id"], quota)
         probes = stage(probes.select("token", "doc_id", "position"))
 
+        release_finished_steps(spark)
         pairs = stage(_candidates(probes.join(nodes, "doc_id"), listed, hot, similarity))
         pairs, count = stage_counted(_sifted(pairs, cards, similarity))
         if count:
-            rooted = connected_components(nodes.withColumnRenamed("component", "node"), verify(pairs))
+            links = verify(pairs)
+            release_finished_steps(spark)
+            rooted = connected_components(nodes.withColumnRenamed("component", "node"), links)
             nodes = stage(rooted.select(*leaders.columns, F.col("root").alias("component")))
         if last:
             return nodes

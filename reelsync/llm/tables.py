@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -55,6 +56,16 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(SHUFFLE_CLEANUP)
 
 
+def release_finished_steps(spark: SparkSession) -> None:
+    """Free the plans and broadcasts of steps whose results are staged, and let the heap shrink again.
+
+    Spark drops a broadcast, on the executors too, only once the session's JVM has collected it, and forces a
+    collection just twice an hour. Dozens of steps in a row would meanwhile take the heap to its limit.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the checksum of ``doc_id`` leaves this remainder; false without an id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
