@@ -107,11 +107,18 @@ def most_frequent(counts: DataFrame, weight: str, limit: int) -> pa.Table:
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """``mapInArrow`` with bounded batches, for executors that need no copy of this package.
 
-    Spark broadcasts whatever model ``function`` refers to, so every such model has a size bound.
+    Spark broadcasts whatever model ``function`` refers to, so every such model has a size bound. Python workers
+    outlive their tasks, so each task hands the memory that it has freed back to the system.
     """
+
+    def mapped(batches: Batches) -> Batches:
+        yield from function(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
     configure(rows.sparkSession, CORPUS_SETTINGS)
     send_code_with_tasks()
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(mapped, schema)
 
 
 def sum_over_partitions(
