@@ -6,20 +6,21 @@ further order (Rong et al., "Efficient and scalable processing of string similar
 are compared. Every order puts common shingles last, and shuffles the others by its own hash. Sets of very different
 sizes cannot link, so each class of sizes has its own lists.
 
-Only connected components are wanted, so no group is ever paired up. In the list of documents that share a prefix
-shingle, a few probes are compared with the rest and then leave the list. A list is finished as soon as all that remain
-in it are connected, which in a group of near copies takes one probe. The last step probes whatever is left, so no link
-that would join two components is lost. Shingles are represented by 64-bit hashes.
+Documents with equal sets are joined as one. ``similar_pairs`` returns every link between different sets, whereas
+``similar_components`` never pairs up a group: in the list of documents that share a prefix shingle, a few probes are
+compared with the rest and then leave the list. A list is finished as soon as all that remain in it are connected, which
+in a group of near copies takes one probe. The last step probes whatever is left, so no link that would join two
+components is lost. Shingles are represented by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
 from operator import add, and_
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -89,6 +90,52 @@ class Similarity:
         return (100 + self.percent) * common >= self.percent * sizes
 
 
+class Links(NamedTuple):
+    """A self-join in which the least id represents all documents with the same set of shingles.
+
+    ``members`` has every ``doc_id`` with its ``n_shingles`` and ``representative``. ``pairs`` has each link between two
+    representatives once: ``left_id``, a greater ``right_id``, and their ``jaccard`` similarity.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+    def counts(self) -> DataFrame:
+        """``members`` with ``n_links``: how many other documents each one links with, its copies included."""
+        copies = stage(self.members.groupBy("representative").agg(F.count("*").alias("copies")))
+        arcs = self.pairs.selectExpr("stack(2, left_id, right_id, right_id, left_id) AS (representative, partner)")
+        partners = join_salted(arcs, copies.toDF("partner", "copies"), "partner").drop("partner")
+        reached = copies.unionByName(partners).groupBy("representative").agg((F.sum("copies") - 1).alias("n_links"))
+        return join_salted(self.members, stage(reached), "representative").select(*self.members.columns, "n_links")
+
+
+class _Index(NamedTuple):
+    """The texts, a card per document, a leader per distinct set, and the lists of documents by prefix token."""
+
+    docs: DataFrame
+    cards: DataFrame
+    leaders: DataFrame
+    postings: DataFrame
+    hot_tokens: DataFrame
+    levels: np.ndarray
+
+
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Links:
+    """Every link between documents with different sets, and which documents share a set.
+
+    Thousands of different near copies of one text make millions of pairs; ``similar_components`` finds such groups in
+    linear time. Odd rows are treated as there, so a text without words represents only itself and is in no pair.
+    """
+    with freeing_shuffles(docs.sparkSession):
+        index = _indexed(docs, similarity)
+        listed = index.postings.join(index.leaders.withColumn("component", F.col("doc_id")), "doc_id")
+        candidates = _candidates(listed, listed, index.hot_tokens, similarity).where("probe < other")
+        links = _verified(_survivors(candidates, index.cards, similarity)[0], index, similarity)
+        pairs = stage(links.selectExpr("probe AS left_id", "other AS right_id", "jaccard"))
+    by_digest = index.leaders.select("digest", F.col("doc_id").alias("least"))
+    return Links(stage(_named(index.cards, by_digest, "representative")), pairs)
+
+
 def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, and ``component_id``, the least id that links lead to from it.
 
@@ -96,21 +143,31 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     them all as its only one; a null text or one without words links with nothing. Rows without an id are left out,
     and of rows that share one the greatest text counts. Texts are read whole, and other columns are ignored.
     """
-    docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), valid_text().alias("text")))
-    schema = "token long, doc_id long, position long, private float, again boolean"
     with freeing_shuffles(docs.sparkSession):
-        cards, levels = _measure(docs, similarity)
-        release_finished_steps(docs.sparkSession)
-        postings = stage(recurring(map_batches(docs, partial(_postings, similarity, levels), schema), "token"))
-        # The least id stands for all documents with the same set.
-        leaders = stage(cards.groupBy("digest", "size", "parity").agg(F.min("doc_id").alias("doc_id")))
-        nodes = _connect(postings, leaders, cards, similarity, partial(_verified, docs, similarity, levels))
+        index = _indexed(docs, similarity)
+        nodes = _connect(index, similarity)
     release_finished_steps(docs.sparkSession)
     least = stage(nodes.groupBy("component").agg(F.min("doc_id").alias("least")))
     by_digest = stage(join_salted(nodes.select("digest", "component"), least, "component"))
-    component_id = F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id"))
+    return _named(index.cards, by_digest, "component_id")
+
+
+def _indexed(docs: DataFrame, similarity: Similarity) -> _Index:
+    docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), valid_text().alias("text")))
+    cards, levels = _measure(docs, similarity)
+    release_finished_steps(docs.sparkSession)
+    schema = "token long, doc_id long, position long, private float, again boolean"
+    postings = stage(recurring(map_batches(docs, partial(_postings, similarity, levels), schema), "token"))
+    leaders = stage(cards.groupBy("digest", "size", "parity").agg(F.min("doc_id").alias("doc_id")))
+    hot_tokens = stage(hot_keys(postings.where(F.shiftright("token", HASH_BITS) > 0), "token", 1000))
+    return _Index(docs, cards, leaders, postings, hot_tokens, levels)
+
+
+def _named(cards: DataFrame, by_digest: DataFrame, name: str) -> DataFrame:
+    """Each document with its size and its digest's ``least`` id, or its own if its set is empty."""
+    least = F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id"))
     named = join_salted(cards.select("doc_id", "size", "digest"), by_digest, "digest")
-    return named.select("doc_id", F.col("size").alias("n_shingles"), component_id.alias("component_id"))
+    return named.select("doc_id", F.col("size").alias("n_shingles"), least.alias(name))
 
 
 def _levels_of(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
@@ -171,16 +228,10 @@ def _postings(similarity: Similarity, levels: np.ndarray, batches: Batches) -> B
         yield pa.record_batch(columns, ["token", "doc_id", "position", "private", "again"])
 
 
-def _connect(
-    postings: DataFrame,
-    leaders: DataFrame,
-    cards: DataFrame,
-    similarity: Similarity,
-    verify: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
+def _connect(index: _Index, similarity: Similarity) -> DataFrame:
     """Add to each leader its ``component``, a number that exactly the leaders linked with it share."""
+    leaders, postings, hot = index.leaders, index.postings, index.hot_tokens
     spark, nodes, quota = leaders.sparkSession, leaders.withColumn("component", F.col("doc_id")), 1
-    hot = stage(hot_keys(postings.where(F.shiftright("token", HASH_BITS) > 0), "token", 1000))
     while True:
         release_finished_steps(spark)
         lists, comparisons = _open_lists(postings.join(nodes, "doc_id"))
@@ -194,10 +245,10 @@ def _connect(
         probes = stage(probes.select("token", "doc_id", "position"))
 
         release_finished_steps(spark)
-        pairs = stage(_candidates(probes.join(nodes, "doc_id"), listed, hot, similarity))
-        pairs, count = stage_counted(_sifted(pairs, cards, similarity))
+        candidates = _candidates(probes.join(nodes, "doc_id"), listed, hot, similarity)
+        pairs, count = _survivors(candidates, index.cards, similarity)
         if count:
-            links = verify(pairs)
+            links = _verified(pairs, index, similarity).selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
             release_finished_steps(spark)
             rooted = connected_components(nodes.withColumnRenamed("component", "node"), links)
             nodes = stage(rooted.select(*leaders.columns, F.col("root").alias("component")))
@@ -244,6 +295,11 @@ def _candidates(probes: DataFrame, listed: DataFrame, hot: DataFrame, similarity
     return named.distinct()
 
 
+def _survivors(candidates: DataFrame, cards: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
+    """The candidates that no parity rules out, staged, and their number."""
+    return stage_counted(_sifted(stage(candidates), cards, similarity))
+
+
 def _sifted(pairs: DataFrame, cards: DataFrame, similarity: Similarity) -> DataFrame:
     """Large sets overflow the few parity bits that travel with the lists, so they are held against more of them."""
     large, sifted = cards.where(F.col("size") > 64 * PARITY_WORDS), pairs
@@ -265,11 +321,12 @@ def _sifted(pairs: DataFrame, cards: DataFrame, similarity: Similarity) -> DataF
     return sifted.where(sizes.isNull() | similarity.reached_by(sizes - unshared, 2 * sizes)).drop("x", "y")
 
 
-def _verified(docs: DataFrame, similarity: Similarity, levels: np.ndarray, pairs: DataFrame) -> DataFrame:
-    """The components ``(a, b)`` of those pairs that pass all further orders and then truly link.
+def _verified(pairs: DataFrame, index: _Index, similarity: Similarity) -> DataFrame:
+    """Those pairs that pass all further orders and then truly link, with their ``jaccard`` similarity.
 
     Sets take more room than their texts, so they are made only now, and only for the documents in some pair.
     """
+    docs, levels = index.docs, index.levels
     further = {f"prefix_{order}": order for order in range(1, similarity.orders)}
 
     def describe(column: pa.Array) -> dict:
@@ -292,4 +349,4 @@ def _verified(docs: DataFrame, similarity: Similarity, levels: np.ndarray, pairs
     passes = reduce(and_, (common(name) > 0 for name in further), F.lit(True))
     sizes = F.size("other_set.shingles").cast("long") + F.size("probe_set.shingles")
     linked = both.where(F.when(passes, similarity.reached_by(common("shingles"), sizes)))
-    return linked.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    return linked.select(*pairs.columns, (common("shingles") / (sizes - common("shingles"))).alias("jaccard"))

@@ -1,4 +1,4 @@
-"""Components against comparing every pair."""
+"""Components and links against comparing every pair."""
 
 from __future__ import annotations
 
@@ -9,18 +9,22 @@ from itertools import combinations
 import pytest
 
 from reelsync.llm import jaccard_join
-from reelsync.llm.jaccard_join import Similarity, similar_components
+from reelsync.llm.jaccard_join import Similarity, similar_components, similar_pairs
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_odd_ids
 
 
-def plain_components(texts, similarity):
+def plain_sets(texts, similarity):
     sets = {}
     for doc_id, text in texts.items():
         words = re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower())
         starts = range(max(len(words) - similarity.words + 1, bool(words)))
         sets[doc_id] = {tuple(words[start : start + similarity.words]) for start in starts}
-    groups = {doc_id: {doc_id} for doc_id in texts}
+    return sets
+
+
+def plain_components(texts, similarity):
+    sets, groups = plain_sets(texts, similarity), {doc_id: {doc_id} for doc_id in texts}
     for a, b in combinations(texts, 2):
         union = len(sets[a]) + len(sets[b]) - (common := len(sets[a] & sets[b]))
         if b not in groups[a] and common and 100 * common >= similarity.percent * union:
@@ -28,9 +32,8 @@ def plain_components(texts, similarity):
     return [(doc_id, len(sets[doc_id]), min(groups[doc_id])) for doc_id in texts]
 
 
-@pytest.mark.parametrize(("similarity", "last_step"), [(Similarity(), 2000), (Similarity(2, 90, 1), 10)])
-def test_chains_crowds_copies_and_pairs_at_the_threshold(spark, monkeypatch, similarity, last_step):
-    monkeypatch.setattr(jaccard_join, "LAST_STEP_COMPARISONS", last_step)
+@pytest.fixture(scope="module")
+def texts():
     dice = random.Random(20)
     centre, chain, shared = prose(dice, 100).split(), [f"w{number}" for number in range(200)], prose(dice, 40)
 
@@ -49,10 +52,33 @@ def test_chains_crowds_copies_and_pairs_at_the_threshold(spark, monkeypatch, sim
     for size in (4, 7, 13, 52, 63, 1700):
         words = [f"s{size}_{number}" for number in range(size * 5 // 4 + 4)]
         texts += [" ".join(words), " ".join(words[: size + 4])]
-    texts = dict(zip(dice.sample(range(-50, 900), len(texts)), texts, strict=True))
+    return dict(zip(dice.sample(range(-50, 900), len(texts)), texts, strict=True))
+
+
+@pytest.mark.parametrize(("similarity", "last_step"), [(Similarity(), 2000), (Similarity(2, 90, 1), 10)])
+def test_chains_crowds_copies_and_pairs_at_the_threshold(spark, monkeypatch, texts, similarity, last_step):
+    monkeypatch.setattr(jaccard_join, "LAST_STEP_COMPARISONS", last_step)
     found = similar_components(documents(spark, with_odd_ids(texts)), similarity)
     assert_rows(found, plain_components(texts, similarity))
 
 
+def test_every_link_is_listed_once_and_copies_are_counted(spark, as_on_a_cluster, texts):
+    sets = plain_sets(texts, Similarity())
+    first = {a: min(b for b in sets if b == a or (sets[a] and sets[a] == sets[b])) for a in sets}
+    degrees, pairs = dict.fromkeys(sets, 0), []
+    for a, b in combinations(sorted(sets), 2):
+        union = len(sets[a]) + len(sets[b]) - (common := len(sets[a] & sets[b]))
+        if common and 100 * common >= 80 * union:
+            degrees[a], degrees[b] = degrees[a] + 1, degrees[b] + 1
+            if (first[a], first[b]) == (a, b):
+                pairs.append((a, b, common / union))
+
+    links = similar_pairs(documents(spark, with_odd_ids(texts)))
+    assert_rows(links.pairs, pairs)
+    assert_rows(links.counts(), [(doc_id, len(sets[doc_id]), first[doc_id], degrees[doc_id]) for doc_id in sets])
+
+
 def test_no_documents(spark):
     assert similar_components(documents(spark, [])).isEmpty()
+    links = similar_pairs(documents(spark, []))
+    assert links.pairs.isEmpty() and links.counts().isEmpty()
