@@ -109,7 +109,8 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 
 def _unwrapped(rows: DataFrame, like: DataFrame) -> DataFrame:
-    return rows.select("text", "rest.*").select(*like.columns)
+    """The columns of ``like`` again. Their names are quoted, since a dot in one would be read as a field access."""
+    return rows.select("text", "rest.*").select(*(f"`{name.replace('`', '``')}`" for name in like.columns))
 
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

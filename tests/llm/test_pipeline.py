@@ -56,6 +56,14 @@ def test_a_stage_on_nothing_but_nulls_and_empty_texts(spark, corpus_dir, number,
     assert [row["doc_id"] for row in rows_of(result.orderBy("doc_id"))] == kept
 
 
+@pytest.mark.parametrize("function", [function for _, function in corpus_pipeline.STAGES[:-1]])
+def test_extra_columns_pass_through_whatever_their_names(spark, corpus_dir, function):
+    schema = f"{DOCUMENT}, `meta.url` string, `a``b` string, rest string, before string, row string, count string"
+    docs = frame_of(spark, [(1, "one two one two", "en", None, 15, *"uvwxyz")] * 2, schema)
+    result = function(spark, docs, corpus_dir)
+    assert result.dtypes == docs.dtypes and set(result.collect()) == set(docs.collect())
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, corpus_dir):
     assert corpus_pipeline.run(spark, corpus_dir).isEmpty()
 
