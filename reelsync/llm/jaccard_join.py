@@ -52,6 +52,8 @@ PROBE_GROWTH = 16
 # Once no more comparisons per listed document are left than this, one last step makes them all.
 LAST_STEP_COMPARISONS = 2000
 PARITY_WORDS = 16
+# Larger sets overflow the few parity bits that travel with the lists.
+LARGE_SET = 64 * PARITY_WORDS
 
 
 @dataclass(frozen=True)
@@ -291,21 +293,26 @@ def _candidates(probes: DataFrame, listed: DataFrame, hot: DataFrame, similarity
         & similarity.reached_by(F.least(a["size"] - a.position, b["size"] - b.position), sizes)
         & similarity.reached_by(sizes - unshared, 2 * sizes)
     )
-    named = possible.selectExpr("a.doc_id AS probe", "b.doc_id AS other", "a.component AS a", "b.component AS b")
-    return named.distinct()
+    large = F.least(a["size"], b["size"]) > LARGE_SET
+    named = possible.select(a.doc_id, b.doc_id, a.component, b.component, large)
+    return named.toDF("probe", "other", "a", "b", "large").distinct()
 
 
 def _survivors(candidates: DataFrame, cards: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
-    """The candidates that no parity rules out, staged, and their number."""
-    return stage_counted(_sifted(stage(candidates), cards, similarity))
+    """The candidates that no parity rules out, staged, and their number. Only pairs of large sets are joined again."""
+    pairs, counted = stage_measured(candidates, small=F.count_if(~F.col("large")), large=F.count_if("large"))
+    if not counted["large"]:
+        return pairs, counted["small"]
+    sifted, count = stage_counted(_sifted(pairs.where("large"), cards, similarity))
+    return pairs.where("NOT large").unionByName(sifted), counted["small"] + count
 
 
 def _sifted(pairs: DataFrame, cards: DataFrame, similarity: Similarity) -> DataFrame:
-    """Large sets overflow the few parity bits that travel with the lists, so they are held against more of them."""
-    large, sifted = cards.where(F.col("size") > 64 * PARITY_WORDS), pairs
+    """Those pairs of large sets that their finer parities let pass."""
+    large, sifted = cards.where(F.col("size") > LARGE_SET), pairs
     for end, side in (("other", "x"), ("probe", "y")):
         own = large.select(F.col("doc_id").alias(end), F.struct("size", F.col("fine_parity").alias("bits")).alias(side))
-        sifted = join_salted(sifted, own, end, "left", hot_keys(pairs, end))
+        sifted = join_salted(sifted, own, end, hot=hot_keys(pairs, end))
     words = F.least(F.size("x.bits"), F.size("y.bits"))
 
     def folded(bits: str, word: Column) -> Column:
@@ -318,7 +325,7 @@ def _sifted(pairs: DataFrame, cards: DataFrame, similarity: Similarity) -> DataF
 
     sizes = F.col("x.size") + F.col("y.size")
     unshared = F.aggregate(F.sequence(F.lit(0), words - 1), F.lit(0), add_differing)
-    return sifted.where(sizes.isNull() | similarity.reached_by(sizes - unshared, 2 * sizes)).drop("x", "y")
+    return sifted.where(similarity.reached_by(sizes - unshared, 2 * sizes)).drop("x", "y")
 
 
 def _verified(pairs: DataFrame, index: _Index, similarity: Similarity) -> DataFrame:
