@@ -299,12 +299,15 @@ def _candidates(probes: DataFrame, listed: DataFrame, hot: DataFrame, similarity
 
 
 def _survivors(candidates: DataFrame, cards: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
-    """The candidates that no parity rules out, staged, and their number. Only pairs of large sets are joined again."""
+    """The candidates that no parity rules out, and their number. Only pairs of large sets are joined again.
+
+    They are staged as one table, so that Spark knows their size and need not shuffle the sets to meet a few.
+    """
     pairs, counted = stage_measured(candidates, small=F.count_if(~F.col("large")), large=F.count_if("large"))
     if not counted["large"]:
-        return pairs, counted["small"]
-    sifted, count = stage_counted(_sifted(pairs.where("large"), cards, similarity))
-    return pairs.where("NOT large").unionByName(sifted), counted["small"] + count
+        return pairs.drop("large"), counted["small"]
+    sifted = _sifted(pairs.where("large"), cards, similarity)
+    return stage_counted(pairs.where("NOT large").unionByName(sifted).drop("large"))
 
 
 def _sifted(pairs: DataFrame, cards: DataFrame, similarity: Similarity) -> DataFrame:
