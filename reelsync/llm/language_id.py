@@ -5,24 +5,27 @@ escape for each longer one (method C with exclusion: Moffat, "Implementing the P
 The statistics are frozen after training, so a text's code length is a plain sum, and the shortest code wins.
 
 A node of a tree is a gram: a context and the byte after it, packed into an integer with the earliest byte lowest.
+The trees are stored as cells whose bits add up: a context's cell charges its escape, and a gram's cell replaces that
+escape and the suffix's code by the gram's own. So any number of cells can be applied, a bounded block at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelsync.llm.arrays import eight_bytes, sums_of
-from reelsync.llm.tables import Batches, map_batches, most_frequent
-from reelsync.llm.texts import Texts, annotate
-from reelsync.scratch import stage
+from reelsync.llm.tables import Batches, map_batches, release_finished_steps
+from reelsync.llm.texts import Texts, annotate, valid_text
+from reelsync.scratch import stage, stage_all
 
 UNDETERMINED = "und"
 # No UTF-8 text holds this byte, so it stands for what precedes a text.
@@ -30,48 +33,91 @@ BEFORE_TEXT = 0xFF
 MOST_LANGUAGES = 1024
 # What a byte costs after escaping even the empty context.
 UNIFORM_BITS = 8.0
+# Above its bytes, a cell's key holds twice its depth, plus one if it is a gram.
+KIND_SHIFT = 56
+SHORTEST_CODE = "language int, bits double, weight double"
 
 
-class Level(NamedTuple):
-    """One depth of all trees. Both tables have a row per language, and a last column for keys that no tree has."""
+class Block(NamedTuple):
+    """The whole trees of the languages from ``first`` up to ``end``, or one of several ``parts`` of a single tree."""
 
-    grams: np.ndarray
-    gram_bits: np.ndarray
-    contexts: np.ndarray
-    escape_bits: np.ndarray
+    first: int
+    end: int
+    part: int = 0
+    parts: int = 1
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """The context trees of all languages, from the empty context down."""
+class Trees:
+    """The cells of one block: the sorted keys and their bits, for each language from ``first`` on."""
 
-    languages: list[str]
-    levels: list[Level]
+    order: int
+    first: int
+    keys: list[np.ndarray]
+    bits: list[np.ndarray]
 
     def code_lengths(self, texts: Texts) -> np.ndarray:
-        """The bits that each language's tree needs for each whole text, as ``(texts, languages)``."""
-        encoded = pa.array(_grams(texts, len(self.levels) - 1)).dictionary_encode()
+        """The bits that these cells charge for each whole text, as ``(texts, languages)``."""
+        encoded = pa.array(_grams(texts, self.order)).dictionary_encode()
         full_grams, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
         paths = []
-        for depth, level in enumerate(self.levels):
-            grams = full_grams >> 8 * (len(self.levels) - 1 - depth)
-            paths.append((level, _find(level.grams, grams), _find(level.contexts, _context(grams, depth))))
+        for depth in range(self.order + 1):
+            grams = full_grams >> 8 * (self.order - depth)
+            for kind, values in enumerate((_context(grams, depth), grams), 2 * depth):
+                paths.append(np.unique(values | kind << KIND_SHIFT, return_inverse=True))
+
+        def lengths_in(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
+            bits = np.append(bits, 0.0)
+            by_gram = sum(bits[_find(keys, wanted)].take(owners) for wanted, owners in paths)
+            return sums_of(by_gram.take(places), texts.offsets)
+
+        return np.stack(list(map(lengths_in, self.keys, self.bits)), axis=1)
+
+    def shortest_codes(self, column: pa.Array) -> dict:
+        """Each text's best ``language`` here, its ``bits``, and the ``weight`` of all languages here relative to it.
+
+        A text without a letter has no language.
+        """
+        lettered = pc.fill_null(pc.match_substring_regex(column, r"\pL"), False).to_numpy(zero_copy_only=False)
+        bits = self.code_lengths(Texts(column))
+        shortest = bits.min(axis=1)
+        return {
+            "language": pa.array(self.first + bits.argmin(axis=1), pa.int32(), mask=~lettered),
+            "bits": shortest,
+            "weight": np.exp2(shortest[:, None] - bits).sum(axis=1),
+        }
+
 
-        def lengths_in(language: int) -> np.ndarray:
-            bits = UNIFORM_BITS
-            for level, nodes, contexts in paths:
-                direct = level.gram_bits[language, nodes]
-                bits = np.where(np.isnan(direct), bits + level.escape_bits[language, contexts], direct)
-            return sums_of(bits.take(places), texts.offsets)
+@dataclass(frozen=True)
+class LanguageModel:
+    """The whole context trees of all languages: a table of ``(language, key, bits)``, and its division into blocks."""
+
+    languages: list[str]
+    order: int
+    cells: DataFrame
+    blocks: list[Block]
+
+    def trees(self, block: Block) -> Trees:
+        """Fetch the cells of one block."""
+        in_part = F.pmod(F.xxhash64("key"), F.lit(block.parts)) == block.part
+        own = self.cells.where(F.col("language").between(block.first, block.end - 1) & in_part).toArrow()
+        own = own.sort_by([("language", "ascending"), ("key", "ascending")])
+        cuts = np.searchsorted(own["language"].to_numpy(), np.arange(block.first + 1, block.end))
+        return Trees(self.order, block.first, *(np.split(own[name].to_numpy(), cuts) for name in ("key", "bits")))
 
-        return np.stack([lengths_in(language) for language in range(len(self.languages))], axis=1)
+    def code_lengths(self, texts: Texts) -> np.ndarray:
+        """The bits that each language's tree needs for each whole text, as ``(texts, languages)``."""
+        bits = np.zeros((len(texts), len(self.languages)))
+        for block in self.blocks:
+            bits[:, block.first : block.end] += self.trees(block).code_lengths(texts)
+        return bits
 
 
 def train_language_model(docs: DataFrame, order: int = 3, max_cells: int = 4_000_000) -> LanguageModel:
     """Count the contexts of up to ``order`` (at most 6) bytes in every ``text`` whose ``lang`` is not null.
 
-    The model is broadcast, so it keeps at most ``max_cells`` nodes times languages: the nodes that are most frequent
-    within their language. A byte whose node is pruned is coded through the escape, like an unseen one.
+    Every node is kept. About ``max_cells`` cells at most are broadcast at a time, and each such block takes one pass
+    over the texts to identify, so the bound sets memory and time but no result.
     """
 
     def count(batches: Batches) -> Batches:
@@ -80,21 +126,20 @@ def train_language_model(docs: DataFrame, order: int = 3, max_cells: int = 4_000
                 counted = pc.value_counts(_grams(Texts(batch["text"].filter(pc.equal(batch["lang"], language))), order))
                 yield pa.record_batch([pa.repeat(language, len(counted)), *counted.flatten()], ["lang", "gram", "n"])
 
-    labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
+    labelled = docs.select(F.col("lang").cast("string"), valid_text().alias("text")).dropna()
     deepest = map_batches(labelled, count, "lang string, gram long, n long").groupBy("lang", "gram").agg(_total())
     suffixes = deepest.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(order))))
     suffixes = suffixes.withColumn("gram", F.expr(f"shiftright(gram, 8 * ({order} - depth))"))
-    nodes = stage(suffixes.groupBy("lang", "depth", "gram").agg(_total()))
+    nodes = suffixes.groupBy("lang", "depth", "gram").agg(_total())
+    nodes = nodes.withColumn("context", F.expr("gram & (shiftleft(1L, 8 * depth) - 1)"))
+    nodes = stage(nodes.withColumn("total", _over_context(F.sum(F.col("n") + 1))))
 
-    sizes = nodes.where("depth = 0").groupBy("lang").agg(_total()).limit(MOST_LANGUAGES + 1).collect()
+    size = F.count("*") + F.count_distinct("depth", "context")
+    sizes = dict(sorted(nodes.groupBy("lang").agg(size).limit(MOST_LANGUAGES + 1).collect()))
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
-    if not sizes:
-        return LanguageModel([], [])
-    size = F.create_map(*(F.lit(value) for row in sizes for value in row))[F.col("lang")]
-    # Among equal shares the shallower node comes first, so a kept node's suffix is always kept too.
-    shares = nodes.select("depth", "lang", "gram", "n", (F.col("n") / size).alias("share"))
-    return _compile(most_frequent(shares, "share", max_cells // len(sizes)), sorted(row.lang for row in sizes), order)
+    languages = list(sizes)
+    return LanguageModel(languages, order, stage(_cells(nodes, languages)), _blocks(list(sizes.values()), max_cells))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -104,21 +149,54 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str
     no letter, and any text if the model knows no language, is ``und`` with score 0 and null bits.
     Texts are read whole; repeated rows repeat, and other columns are ignored.
     """
-
-    def identify(column: pa.Array) -> dict:
-        languages, texts = model.languages, Texts(column)
-        lettered = pc.fill_null(pc.match_substring_regex(column, r"\pL"), False).to_numpy(zero_copy_only=False)
-        known = lettered & bool(languages)
-        bits = model.code_lengths(texts) if languages else np.zeros((len(texts), 1))
-        shortest = bits.min(axis=1)
-        best = np.where(known, bits.argmin(axis=1), len(languages))
-        return {
-            "lang_pred": pa.array([*languages, UNDETERMINED]).take(best),
-            "score": known / np.exp2(shortest[:, None] - bits).sum(axis=1),
-            "bits_per_byte": pa.array(shortest / np.maximum(np.diff(texts.offsets), 1), mask=~known),
-        }
-
-    return annotate(docs, identify, "lang_pred string, score double, bits_per_byte double", keep)
+    kept = [name for name in keep if name not in ("lang_pred", "score", "bits_per_byte")]
+    # The kept columns travel inside a struct, where no name can clash with them.
+    others = [name for name in kept if name != "text"]
+    carried = [F.col(name).alias(f"kept_{place}") for place, name in enumerate(others)]
+    rows = docs.select(*others, valid_text().alias("text"))
+    rows = rows.select("text", F.struct(F.octet_length("text").alias("bytes"), *carried).alias("rest"))
+    coded = _with_shortest_codes(rows, model, ["rest", "text"] if "text" in kept else ["rest"])
+
+    known = F.col("language").isNotNull()
+    return coded.select(
+        *(F.col(f"rest.kept_{others.index(name)}" if name in others else name).alias(name) for name in kept),
+        F.coalesce(F.get(_names(model.languages), "language"), F.lit(UNDETERMINED)).alias("lang_pred"),
+        F.when(known, 1 / F.col("weight")).otherwise(0.0).alias("score"),
+        F.when(known, F.col("bits") / F.col("rest.bytes")).alias("bits_per_byte"),
+    )
+
+
+def _with_shortest_codes(rows: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:
+    """The ``keep`` columns, and those of ``Trees.shortest_codes`` over all blocks of the model."""
+    spark, schema = rows.sparkSession, StructType.fromDDL(SHORTEST_CODE)
+    if not model.blocks:
+        return rows.select(*keep, *(F.lit(None).cast(own.dataType).alias(own.name) for own in schema))
+    if len(model.blocks) == 1:
+        return annotate(rows, model.trees(model.blocks[0]).shortest_codes, SHORTEST_CODE, keep)
+    rows = stage(rows.withColumn("row", F.monotonically_increasing_id()))
+
+    def passes() -> Iterator[DataFrame]:
+        for block in model.blocks:
+            yield annotate(rows, model.trees(block).shortest_codes, SHORTEST_CODE, ["row"])
+            release_finished_steps(spark)
+
+    parts = stage_all(spark, passes(), StructType([rows.schema["row"], *schema])).repartition("row")
+    # Sums are taken in sorted order, so that equal trees tie exactly however the rows arrive.
+    whole = F.aggregate(F.sort_array(F.collect_list("bits")), F.lit(0.0), lambda total, bits: total + bits)
+    codes = parts.groupBy("row", "language").agg(whole.alias("bits"), F.max("weight").alias("weight"))
+    ranked = codes.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("bits", "language", "weight"))).alias("all"))
+    best = F.col("all")[0]
+    weight = F.aggregate("all", F.lit(0.0), lambda total, own: total + own.weight * F.pow(2.0, best.bits - own.bits))
+    shortest = ranked.select("row", best.language.alias("language"), best.bits.alias("bits"), weight.alias("weight"))
+    return rows.join(shortest, "row").select(*keep, *schema.names)
+
+
+def _names(languages: list[str]) -> Column:
+    return F.lit(languages).cast("array<string>")
+
+
+def _over_context(aggregate: Column) -> Column:
+    return aggregate.over(Window.partitionBy("lang", "depth", "context"))
 
 
 def _total() -> Column:
@@ -145,22 +223,36 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(np.append(keys, -1)[places] == wanted, places, len(keys))
 
 
-def _compile(nodes: pa.Table, languages: list[str], order: int) -> LanguageModel:
+def _cells(nodes: DataFrame, languages: list[str]) -> DataFrame:
     """Turn counts into code lengths. Exclusion is folded into the escapes, by rescaling what the suffix has left."""
-    levels: list[Level] = []
-    for depth in range(order + 1):
-        own = nodes.filter(pc.field("depth") == depth)
-        language = pc.index_in(own["lang"], pa.array(languages)).to_numpy()
-        gram, count = own["gram"].to_numpy(), own["n"].to_numpy()
-        grams, gram_place = np.unique(gram, return_inverse=True)
-        contexts, context_place = np.unique(_context(gram, depth), return_inverse=True)
-        suffix_bits = levels[-1].gram_bits[language, _find(levels[-1].grams, gram >> 8)] if levels else UNIFORM_BITS
-
-        total, distinct, excluded = np.zeros((3, len(languages), len(contexts) + 1))
-        for sums, values in ((total, count + 1), (distinct, 1), (excluded, np.exp2(-suffix_bits))):
-            np.add.at(sums, (language, context_place), values)
-        gram_bits = np.full((len(languages), len(grams) + 1), np.nan)
-        gram_bits[language, gram_place] = -np.log2(count / total[language, context_place])
-        escape = np.divide(distinct, total * (1 - excluded), out=np.ones_like(total), where=total > 0)
-        levels.append(Level(grams, gram_bits, contexts, -np.log2(escape)))
-    return LanguageModel(languages, levels)
+    shorter = nodes.selectExpr("lang", "depth + 1 AS depth", "gram AS suffix", "n AS suffix_n", "total AS suffix_total")
+    linked = nodes.withColumn("suffix", F.shiftright("gram", 8))
+    linked = linked.join(shorter.hint("merge"), ["lang", "depth", "suffix"], "left")
+    # Below the empty context, all bytes are equally likely.
+    linked = linked.fillna({"suffix_n": 1, "suffix_total": 256})
+
+    left = (F.col("suffix_total") - _over_context(F.sum("suffix_n"))) / F.col("suffix_total")
+    escape = -F.log2(_over_context(F.count("*")) / (F.col("total") * left))
+    linked = linked.withColumns({"escape": escape, "opens": F.col("gram") == _over_context(F.min("gram"))})
+
+    def cell(kind: int, value: str, bits: Column) -> Column:
+        key = F.shiftleft((2 * F.col("depth") + kind).cast("long"), KIND_SHIFT) + F.col(value)
+        return F.struct(key.alias("key"), bits.alias("bits"))
+
+    context = cell(0, "context", F.col("escape") + F.when(F.col("depth") == 0, UNIFORM_BITS).otherwise(0.0))
+    gram = cell(1, "gram", F.expr("log2(suffix_n / suffix_total) - log2(n / total)") - F.col("escape"))
+    language = (F.array_position(_names(languages), F.col("lang")) - 1).cast("int").alias("language")
+    return linked.select(language, F.inline(F.when(F.col("opens"), F.array(context, gram)).otherwise(F.array(gram))))
+
+
+def _blocks(sizes: list[int], max_cells: int) -> list[Block]:
+    """Put neighbouring trees together while they fit, and split a tree that is too large by the hashes of its keys."""
+    blocks, room = [], 0
+    for language, size in enumerate(sizes):
+        if size <= room:
+            blocks[-1] = blocks[-1]._replace(end=language + 1)
+        else:
+            parts, room = -(-size // max_cells), max_cells
+            blocks += [Block(language, language + 1, part, parts) for part in range(parts)]
+        room -= size
+    return blocks

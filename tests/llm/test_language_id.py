@@ -57,7 +57,7 @@ def test_code_lengths_are_those_of_a_plain_coder(spark, training, order):
 
 
 @pytest.mark.parametrize("max_cells", [900, 4_000_000])
-def test_new_texts_get_their_language_also_from_a_pruned_model(spark, training, max_cells):
+def test_new_texts_get_their_language_also_from_a_model_in_blocks(spark, training, max_cells):
     dice = random.Random(6)
     cases = [(language, prose(dice, words, language)) for language in SYLLABLES for words in (8, 50)]
     cases += [("de", f"{prose(dice, 3000)} {prose(dice, 50_000, 'de')}"), cases[0]]
@@ -68,6 +68,24 @@ def test_new_texts_get_their_language_also_from_a_pruned_model(spark, training,
     assert_rows(found.select("lang", "lang_pred", "score"), expected)
 
 
+def test_a_model_in_blocks_scores_like_a_plain_coder(spark, training):
+    rows = [*training[:20], *(("twin", text) for _, text in training[:20]), ("a", "on"), ("b", "an"), ("z", "in")]
+    model = train_language_model(documents(spark, rows, LABELLED), max_cells=1500)
+    texts = ["n", "on", "ther schön ново qq", training[3][1]]
+    cases = [(None, text) for text in [*texts, texts[0], None, "12"]]
+    found = identify_languages(documents(spark, cases), model, keep=["text", "row"]).collect()
+    assert Counter(row[:2] for row in found) == Counter((text, "extra") for _, text in cases)
+    for text, _, *result in found:
+        if text not in texts:
+            assert result == ["und", 0.0, None]
+            continue
+        bits = {name: plain_bits([own for lang, own in rows if lang == name], text, 3) for name in model.languages}
+        best = min(bits, key=bits.get)
+        score = 1 / sum(2 ** (bits[best] - own) for own in bits.values())
+        assert result[0] == best and result[1:] == pytest.approx([score, bits[best] / len(text.encode())], rel=1e-9)
+    assert any(block.parts > 1 for block in model.blocks) and any(block.end > block.first + 1 for block in model.blocks)
+
+
 def test_ties_go_to_the_first_language_and_no_training_gives_none(spark):
     text = documents(spark, [(1, "same")])
     twins = train_language_model(documents(spark, [("b", "same"), ("a", "same")], LABELLED))

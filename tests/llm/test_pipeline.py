@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 
 import numpy as np
 import pytest
@@ -49,6 +50,18 @@ def test_each_stage_takes_effect_and_keeps_everything_else(spark, corpus_dir):
     assert all(np.frombuffer(ids[doc_id], "<u4").tolist() == [*plain_ids(text), 1] for doc_id, text in texts.items())
 
 
+def test_clean_documents_stay_among_a_hundred_languages(spark, corpus_dir):
+    # Made up for the test: one language with a wide alphabet, and 99 stray labels on a line of noise each.
+    dice, letters = random.Random(26), [*string.ascii_lowercase * 6, *map(chr, range(0x100, 0x2B0))]
+    words = ["".join(dice.choices(letters, k=5)) for _ in range(400)]
+    labelled = [(" ".join(dice.choices(words, k=80)), "main") for _ in range(100)]
+    noise = string.ascii_uppercase + string.digits + string.punctuation
+    labelled += [("".join(dice.choices(noise, k=125)), f"stray{number}") for number in range(99)]
+    docs = documents(spark, [(doc_id, *own, None, None) for doc_id, own in enumerate(labelled)], DOCUMENT)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, corpus_dir)
+    assert kept.where("lang = 'main'").count() == 100 and kept.count() == len(labelled)
+
+
 @pytest.mark.parametrize(("number", "kept"), [*enumerate([[], [1, 2], [None, 1, 2, 2], [None, 1, 2, 2], [1, 2]])])
 def test_a_stage_on_nothing_but_nulls_and_empty_texts(spark, corpus_dir, number, kept):
     rows = [(None,) * 5, (1, *(None,) * 4), *[(2, "", None, None, None)] * 2]
