@@ -3,6 +3,7 @@
 Texts are cut into overlapping passages with TF-IDF weights. A randomised SVD of the passages gives a space of low
 rank, in which every passage of the corpus is compared with the benchmark's by cosine. The few candidates are then
 checked word by word: by their longest common subsequence with the item, and by whether they give its answer.
+A short excerpt can drown in its passage, so one that shares a long run of words with an item is a candidate too.
 
 The space only spans the terms that matter to the benchmark; all other words just add to a passage's norm.
 The benchmark is searched in blocks of bounded size, so neither the basis nor any broadcast grows with it.
@@ -21,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, DoubleType
 
-from reelsync.llm.arrays import cut, offsets_of, owners_of, run_starts, sums_of
+from reelsync.llm.arrays import cut, offsets_of, owners_of, ranges, run_starts, sums_of
 from reelsync.llm.tables import Batches, map_batches, sum_over_partitions
-from reelsync.llm.texts import Texts, Words, valid_text
+from reelsync.llm.texts import Texts, Words, shingles_of, valid_text
 from reelsync.model import INT, LONG, record
 from reelsync.operators.frames import empty_frame, union_all
 from reelsync.scratch import stage, stage_measured
@@ -53,7 +54,8 @@ class LeakRules:
     """What makes a passage a candidate, and a candidate a leak.
 
     A candidate needs ``cosine``. It is a leak if it holds ``overlap`` of the item's words in order, or
-    ``answered_overlap`` of them and the answer, or ``run`` consecutive ones. Fewer than ``words`` prove nothing.
+    ``answered_overlap`` of them and the answer; fewer than ``words`` prove nothing. ``run`` consecutive words of
+    the item are a leak at any cosine.
     """
 
     cosine: float = 0.15
@@ -218,6 +220,19 @@ def _columns_for(items: Passages) -> np.ndarray:
     return columns
 
 
+def _runs(words: Words, passages: Passages, length: int, slots: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The hashes of the runs of ``length`` words, only in the marked ``slots`` if given, and the passage of each."""
+    hashes, offsets = shingles_of(words, length)
+    places = np.arange(len(hashes)) if slots is None else np.flatnonzero(slots.take(_slots(hashes)))
+    owners = np.searchsorted(offsets, places, "right") - 1
+    firsts = words.offsets[owners] + places - offsets[owners]
+    return hashes[places], np.searchsorted(passages.firsts, firsts, "right") - 1
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return hashes.view(np.int64) & (TERMS - 1)
+
+
 class _Searcher:
     """One block of the benchmark in its latent space, ready to be held against batches of documents."""
 
@@ -233,14 +248,18 @@ class _Searcher:
         first = np.maximum(passages.firsts - SECTION_REACH, self.items.offsets[passages.owners])
         end = np.minimum(passages.ends + SECTION_REACH, self.items.offsets[passages.owners + 1])
         self.sections = list(zip(passages.owners.tolist(), first.tolist(), end.tolist(), strict=True))
+        runs, targets = _runs(self.items, passages, rules.run)
+        order = np.argsort(runs)
+        self.runs, self.run_targets = runs[order], targets[order]
+        self.run_slots = np.bincount(_slots(runs), minlength=TERMS) > 0
 
     def search(self, batches: Batches) -> Batches:
         schema = to_arrow_schema(LEAK)
         for batch in batches:
             texts, best = Texts(batch["text"]), {}
             words = texts.plain_words()
-            for (row, first, end, section), cosine in self._candidates(words).items():
-                if verdict := self._verdict(words, row, first, end, section):
+            for (row, first, end, section, copied), cosine in self._candidates(words).items():
+                if verdict := self._verdict(words, row, first, end, section, copied):
                     key, leak = (row, section[0]), (*verdict, cosine, words.starts[first], words.ends[end - 1])
                     best[key] = max(leak, best.get(key, leak))
             if best:
@@ -250,16 +269,31 @@ class _Searcher:
                 yield pa.record_batch([pa.array(*typed) for typed in zip(found, schema.types)], schema=schema)
 
     def _candidates(self, words: Words) -> dict[tuple, float]:
-        """By ``(text, first word, end word, section)``, the cosine of each passage that is close to an item's."""
+        """By ``(text, first word, end word, section, copied)``, the cosine of each close or copying passage."""
         hits: dict[tuple, float] = {}
-        for rows in Passages.of(words, self.idf).restricted(self.columns):
+        passages = Passages.of(words, self.idf)
+        copies = self._copies(words, passages)
+        for step, rows in enumerate(passages.restricted(self.columns)):
             cosines = rows.times(self.basis) @ self.targets
-            for row, target in np.argwhere(cosines >= self.rules.cosine).tolist():
-                key = rows.owners[row], rows.firsts[row], rows.ends[row], self.sections[target]
-                hits[key] = max(hits.get(key, 0.0), min(float(cosines[row, target]), 1.0))
+            copied = copies.get(step, set())
+            for row, target in copied.union(map(tuple, np.argwhere(cosines >= self.rules.cosine).tolist())):
+                key = rows.owners[row], rows.firsts[row], rows.ends[row], self.sections[target], (row, target) in copied
+                hits[key] = max(hits.get(key, -1.0), min(float(cosines[row, target]), 1.0))
         return hits
 
-    def _verdict(self, words: Words, row: int, first: int, end: int, section: tuple) -> tuple[float, int, bool] | None:
+    def _copies(self, words: Words, passages: Passages) -> dict[int, set[tuple[int, int]]]:
+        """By step of ``PASSAGES_PER_STEP``, the ``(passage in it, target)`` that share ``rules.run`` words in a row."""
+        runs, holders = _runs(words, passages, self.rules.run, self.run_slots)
+        first, end = (np.searchsorted(self.runs, runs, side) for side in ("left", "right"))
+        copies: dict[int, set[tuple[int, int]]] = {}
+        targets = self.run_targets[ranges(first, end - first)]
+        for passage, target in zip(np.repeat(holders, end - first).tolist(), targets.tolist(), strict=True):
+            copies.setdefault(passage // PASSAGES_PER_STEP, set()).add((passage % PASSAGES_PER_STEP, target))
+        return copies
+
+    def _verdict(
+        self, words: Words, row: int, first: int, end: int, section: tuple, copied: bool
+    ) -> tuple[float, int, bool] | None:
         """``(overlap, run, answered)`` if the text around a passage gives the item away."""
         item, question = section[0], self.items.hashes[section[1] : section[2]]
         answer = self.answers.hashes[self.answers.offsets[item] : self.answers.offsets[item + 1]]
@@ -271,6 +305,9 @@ class _Searcher:
         width = min(len(nearby), len(question) * 3 // 2)
         densest = np.argmax(weights[width - 1 :] - np.append(0, weights[:-width]))
         common, run = common_words(question.tolist(), nearby[densest : densest + width].tolist())
+        if copied and run < self.rules.run:
+            # The copied run lies outside the densest stretch.
+            _, run = common_words(question.tolist(), nearby.tolist())
         needed = (self.rules.answered_overlap if answered else self.rules.overlap) * len(question)
         leaks = common >= max(needed, self.rules.words) or run >= self.rules.run
         return (common / len(question), run, answered) if leaks else None

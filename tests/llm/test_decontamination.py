@@ -63,6 +63,24 @@ def test_verbatim_reworded_and_partial_leaks_are_found_and_nothing_else(spark, r
         assert planted[0] in texts[row["doc_id"]][row["start"] : row["end"]]
 
 
+def test_every_excerpt_of_thirteen_words_is_found_whatever_its_cosine(spark):
+    dice = random.Random(27)
+    items = [prose(dice, words).split() for words in [60, 100, 400] * 10]
+    texts, leaks = [], []
+    for doc_id, (item_id, length) in enumerate(product(range(len(items)), [12, 13, 13, 13, 14, 15, 17, 20])):
+        first = dice.randint(0, len(items[item_id]) - length)
+        excerpt = " ".join(items[item_id][first : first + length])
+        before, after = (prose(dice, dice.choice([0, dice.randrange(40, 100)]), "de") for _ in range(2))
+        texts.append(f"{before} {excerpt} {after}")
+        leaks += [(doc_id, item_id, length)] * (length >= 13)
+    benchmark = documents(spark, [(item_id, " ".join(words), None) for item_id, words in enumerate(items)], ITEM)
+    docs = documents(spark, enumerate([*texts, *(prose(dice, 1000) for _ in range(300))]))
+    found = find_leaks(docs, benchmark)
+    assert found.count() == len(leaks)
+    assert_rows(found.select("doc_id", "item_id", "run"), leaks)
+    assert not found.where("cosine < 0.15").isEmpty()
+
+
 def test_the_basis_captures_nearly_as_much_as_the_exact_one(spark):
     dice = random.Random(14)
     corpus, benchmark = [prose(dice, 100) for _ in range(60)], [prose(dice, 20) for _ in range(10)] * 2
