@@ -106,8 +106,9 @@ def format_spans(column: pa.Array) -> list[list[Span]]:
 def train_tagger(
     docs: DataFrame, max_documents: int = 40_000, max_examples: int = 16_000, steps: int = 400
 ) -> Tagger | None:
-    """Train on spans that the formats label, in a sample of at most ``max_documents`` ids of ``docs``.
+    """Train on spans that the formats label, in two samples of at most ``max_documents`` documents each.
 
+    One sample is drawn from all of ``docs``, and one from those that have a span, however rare they are.
     Each span is shown in its surroundings, once as it is and once in another spelling, which teaches the tagger
     what the formats miss. At most ``max_examples`` windows of ``EXAMPLE_LENGTH`` characters are collected, half of
     them around spans. Without any span there is nothing to learn, and no tagger.
@@ -119,8 +120,14 @@ def train_tagger(
             if examples := [example for text, spans in labelled if text for example in _examples(text, spans)]:
                 yield pa.record_batch(list(map(list, zip(*examples))), ["around_span", "symbols", "tags"])
 
-    chosen = F.broadcast(bounded_sample(docs.select("doc_id"), max_documents))
-    texts = docs.join(chosen, "doc_id", "left_semi").select(valid_text().alias("text"))
+    def mark(column: pa.Array) -> dict:
+        return {"has_span": pa.array(map(bool, format_spans(column)), pa.bool_())}
+
+    # Ids may be null or shared, so a document's key covers its text too.
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text")
+    marked = stage(annotate(keyed, mark, "has_span boolean", ["key"]))
+    general, labelled = (bounded_sample(own.select("key"), max_documents) for own in (marked, marked.where("has_span")))
+    texts = keyed.join(F.broadcast(general.union(labelled)), "key", "left_semi").select(valid_text().alias("text"))
     found = stage(map_batches(texts, windows, "around_span boolean, symbols binary, tags binary").distinct())
     first = found.orderBy(F.xxhash64("symbols"), "symbols", "tags")
     positive, negative = (first.where(F.col("around_span") == own).take(max_examples // 2) for own in (True, False))

@@ -124,6 +124,13 @@ def test_the_tagger_adds_other_spellings_also_across_windows_and_leaves_clean_te
         assert [(span["kind"], text[span["start"] : span["end"]], span["learned"]) for span in row["spans"]] == expected
 
 
+@pytest.mark.parametrize("doc_id", [5000, None])
+def test_a_single_span_among_many_documents_is_learnt_from(spark, doc_id):
+    dice = random.Random(28)
+    rows = [*enumerate(prose(dice, 8) for _ in range(2000)), (doc_id, "write to ann@example.com today")]
+    assert train_tagger(documents(spark, rows), max_documents=10, steps=2) is not None
+
+
 def test_masking_merges_overlaps_and_needs_no_tagger(spark):
     assert train_tagger(documents(spark, [])) is None and find_personal_data(documents(spark, []), None).isEmpty()
     texts = {"é 10.0.0.1@example.com, +1 555 010 0199.": "é [EMAIL], [PHONE].", "": "", None: None}
