@@ -26,11 +26,15 @@ class Format(NamedTuple):
 
 
 class CharacterClass(NamedTuple):
-    """A candidate that matches ``pattern`` is a secret if some ``window`` of it has ``bits`` per character."""
+    """A candidate that matches ``pattern`` is a secret if some ``window`` of it has ``bits`` per character.
+
+    A short candidate has few windows to choose from, so ``short_bits`` holds the cutoffs for one, two and more windows.
+    """
 
     pattern: str
     window: int
     bits: float
+    short_bits: tuple[float, ...] = ()
 
 
 FORMATS = (
@@ -41,11 +45,19 @@ FORMATS = (
 
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 CANDIDATE = "[A-Za-z0-9+/_-]{20,}"
+# What the best window of 99.9% of random strings reaches, from 20 characters on, until that is the class's own cutoff.
+# Each is from 100,000 simulated strings, over 16, 32 and 62 symbols.
+SHORT_HEX = (2.70, 2.76, 2.80, 2.83, 2.84, 2.88, 2.90, 2.92, 2.94, 2.97)
+SHORT_ONE_CASE = (
+    *(3.16, 3.20, 3.24, 3.28, 3.30, 3.34, 3.34, 3.38, 3.40, 3.42, 3.44),
+    *(3.44, 3.48, 3.48, 3.52, 3.52, 3.54, 3.54, 3.54, 3.58, 3.58, 3.58),
+)
+SHORT_MIXED = (3.48, 3.54, 3.54, 3.58, 3.62, 3.64, 3.64, 3.68, 3.68, 3.72, 3.72, 3.74, 3.78, 3.78, 3.78, 3.78)
 # From the narrowest alphabet to the widest: hexadecimal, base 32 or 36 in one case, and base 64.
 CLASSES = (
-    CharacterClass("^[0-9a-fA-F]+$", 20, 3.0),
-    CharacterClass("^(?:[A-Z0-9]+|[a-z0-9]+)$", 20, 3.6),
-    CharacterClass("", 20, 3.8),
+    CharacterClass("^[0-9a-fA-F]+$", 20, 3.0, SHORT_HEX),
+    CharacterClass("^(?:[A-Z0-9]+|[a-z0-9]+)$", 20, 3.6, SHORT_ONE_CASE),
+    CharacterClass("", 20, 3.8, SHORT_MIXED),
 )
 # Harmless strings: numbers, words, identifiers and paths made of words, UUIDs, integrity digests and placeholders.
 ALLOWED = (
@@ -69,7 +81,7 @@ def find_secrets(
 
     Spans count code points, with exclusive ends, and ascend by start and then by kind in the order of ``FORMATS``.
     Every match of a format is reported. A candidate string that none of them covers is added as kind ``entropy``
-    if it reaches the bits of its first matching class, unless a pattern in ``allowed`` is found in it.
+    if it reaches its first matching class's bits for its length, unless a pattern in ``allowed`` is found in it.
     A null or empty text has no secrets. Texts are read whole; repeated rows repeat, and other columns are ignored.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -135,11 +147,15 @@ def _format_spans(text: Column, rank: int, own: Format) -> Column:
 
 def _entropy_spans(candidates: Column, classes: Sequence[CharacterClass], allowed: Sequence[str]) -> Column:
     def judged(match: Column) -> Column:
-        def of_class(name: str) -> Column:
-            return F.coalesce(*(F.when(match["value"].rlike(own.pattern), getattr(own, name)) for own in classes))
+        def of_class(value: Callable[[CharacterClass], Column | int]) -> Column:
+            return F.coalesce(*(F.when(match["value"].rlike(own.pattern), value(own)) for own in classes))
+
+        def cutoff(own: CharacterClass) -> Column:
+            by_length = F.lit(list(own.short_bits)).cast("array<double>")
+            return F.coalesce(F.get(by_length, F.length(match["value"]) - own.window), F.lit(own.bits))
 
-        bits = _let(of_class("window"), lambda window: window_entropy(match["value"], window))
-        return _let(bits, lambda found: F.when(found >= of_class("bits"), _span(match, len(FORMATS), ENTROPY, found)))
+        bits = _let(of_class(lambda own: own.window), lambda window: window_entropy(match["value"], window))
+        return _let(bits, lambda found: F.when(found >= of_class(cutoff), _span(match, len(FORMATS), ENTROPY, found)))
 
     if allowed:
         harmless = "|".join(f"(?:{pattern})" for pattern in allowed)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import string
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -56,6 +57,16 @@ def test_incremental_entropy_equals_counting_each_window(spark):
         assert math.isclose(row["bits"], max(bits), abs_tol=1e-9) if bits else row["bits"] is None
 
 
+def test_random_keys_of_barely_one_window_reach_their_cutoff(spark):
+    dice, upper, digits = random.Random(29), string.ascii_uppercase, string.digits
+    alphabets = [f"{digits}ABCDEF", f"{upper}234567", upper.lower() + digits, string.ascii_letters + digits]
+    kinds = [(alphabet, length) for alphabet in alphabets for length in (20, 24, 32)]
+    keys = [(f"{len(own)}/{length}", "".join(dice.choices(own, k=length))) for own, length in kinds * 1000]
+    scanned = find_secrets(documents(spark, keys, "kind string, text string"), allowed=(), keep=["kind"])
+    missed = Counter(row["kind"] for row in rows_of(scanned) if not row["secrets"])
+    assert max(missed.values(), default=0) <= 5, missed
+
+
 def test_entropy_finds_random_strings_unless_they_are_allowed(spark):
     secrets = [RANDOM_KEY, "9F8A7C6E5D4B3A2F1E0D9C8B", "qz7px0lv9bk2rt4nw8cy", "a" * 200 + RANDOM_KEY + "a" * 200]
     harmless = [
