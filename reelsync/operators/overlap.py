@@ -21,6 +21,7 @@ from reelsync.operators.copies import CopyGroups, best_others
 from reelsync.operators.dense_overlap import BLOCK_SIZE, best_overlaps
 from reelsync.operators.frames import having_key, union_all
 from reelsync.operators.keyed import top_per_key
+from reelsync.operators.sieves import sieved
 from reelsync.operators.skew import join_salted
 from reelsync.scratch import stage, stage_measured
 
@@ -88,7 +89,8 @@ def _groups_by_two_elements(links: DataFrame) -> tuple[DataFrame, int]:
     groups = paths.groupBy("a", "b").agg(F.count("*").alias("items"), F.count_if(may_share_more).alias("crowd"))
     groups, measured = stage_measured(groups.where("items > 1"), largest=F.max("crowd"))
     crowd = F.when(may_share_more, F.col("crowd")).alias("crowd")
-    members = paths.join(groups, ["a", "b"]).select("a", "b", F.col("via").alias("item"), crowd)
+    shared = sieved(paths, ["a", "b"], groups.select("a", "b"))
+    members = shared.join(groups, ["a", "b"]).select("a", "b", F.col("via").alias("item"), crowd)
     return stage(members), measured["largest"] or 0
 
 

@@ -20,7 +20,8 @@ from reelsync.functions.terms import postings
 from reelsync.operators.copies import CopyGroups, best_others
 from reelsync.operators.frames import having_key, union_all
 from reelsync.operators.keyed import top_per_key
-from reelsync.operators.skew import hot_keys, join_salted
+from reelsync.operators.sieves import sieved
+from reelsync.operators.skew import hot_among, hot_keys, join_salted
 from reelsync.scratch import stage, stage_counted, stage_measured
 
 # Texts with a cosine of 0.7 agree in about half of all places, and in two adjacent ones 999 times in 1000.
@@ -41,7 +42,9 @@ def similar_texts(
 
     Only texts with ``least_terms`` distinct terms take part. The signatures are tuned for thresholds from 0.7.
     """
-    bags, corpus_size = stage_counted(_bags(texts).where(F.size("bag") >= least_terms))
+    # A text is filed once for each term and band, so a number stands in for its id until the cosines are known.
+    bags = _bags(texts).where(F.size("bag") >= least_terms).withColumn("number", F.monotonically_increasing_id())
+    bags, corpus_size = stage_counted(bags)
     copies = CopyGroups(bags, count + 1)
     vectors = stage(_vectors(bags, copies.leaders, corpus_size))
     close = _with_cosine(_candidates(vectors, count, bucket_size), vectors).where(F.col("score") >= threshold)
@@ -63,38 +66,41 @@ def _bags(texts: DataFrame) -> DataFrame:
 
 
 def _vectors(bags: DataFrame, leaders: DataFrame, corpus_size: int) -> DataFrame:
-    """``(id, weights, norm, signature)`` of the leaders; their copies count towards a term's rarity."""
+    """``(number, weights, norm, id, signature)`` of the leaders; their copies count towards a term's rarity."""
     rarity = F.log(1 + corpus_size / F.count("*")).alias("rarity")
-    rarities = stage(bags.select(F.inline("bag")).groupBy("term").agg(rarity))
-    entries = join_salted(having_key(bags, "id", leaders).select("id", F.inline("bag")), rarities, "term")
+    rarities = stage(bags.select(F.inline("bag")).groupBy("term").agg(rarity, F.count("*").alias("texts")))
+    entries = having_key(bags, "id", leaders).select("number", F.inline("bag"))
+    entries = join_salted(entries, rarities.drop("texts"), "term", hot=hot_among(rarities.drop("rarity"), "term"))
     weight = F.col("count") * F.col("rarity")
-    vectors = entries.groupBy("id").agg(
+    vectors = entries.groupBy("number").agg(
         F.collect_list(F.struct("term", weight.alias("weight"))).alias("weights"),
         F.sqrt(F.sum(weight * weight)).alias("norm"),
     )
-    return vectors.withColumn("signature", signature("weights"))
+    return vectors.join(bags.select("number", "id"), "number").withColumn("signature", signature("weights"))
 
 
 def _candidates(vectors: DataFrame, count: int, bucket_size: int) -> DataFrame:
-    """Distinct pairs ``(a, b)`` that share a bucket. No bucket is paired up before it has been split to size."""
+    """Distinct pairs of numbers ``(a, b)`` that share a bucket. No bucket is paired up before it is split to size."""
     banded = vectors.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(SIGNATURE_LENGTH))))
     bucket = F.xxhash64(F.slice(F.concat("signature", "signature"), "band", BAND_LENGTH))
-    filed = banded.select(bucket.alias("bucket"), F.struct("id", digest("signature").alias("digest")).alias("text"))
+    filed = banded.select(bucket.alias("bucket"), F.struct("number", digest("signature").alias("digest")).alias("text"))
     pairs = []
     while True:
         sizes, measured = stage_measured(filed.groupBy("bucket").count().where("count > 1"), largest=F.max("count"))
-        members = stage(join_salted(filed, sizes, "bucket"))
+        sharing = sieved(filed, ["bucket"], sizes.select("bucket"))
+        members = stage(join_salted(sharing, sizes, "bucket", hot=hot_among(sizes, "bucket")))
         pairs.append(_pairs_in_buckets(members.where(F.col("count") <= bucket_size)))
         if (measured["largest"] or 0) <= bucket_size:
             break
         crowded = stage(_around_centres(members.where(F.col("count") > bucket_size), vectors))
-        hosts = top_per_key(crowded, ["bucket"], [F.desc("closeness"), "text.id"], 2 * count)
+        hosts = top_per_key(crowded, ["bucket"], [F.desc("closeness"), "id"], 2 * count)
         hosts = stage(hosts.selectExpr("bucket", "text AS b"))
         pairs.append(join_salted(crowded.selectExpr("bucket", "text AS a"), hosts, "bucket").select("a", "b"))
         filed = crowded.selectExpr("xxhash64(bucket, difference) AS bucket", "text")
 
     likely = union_all(pairs).where(agreement(F.col("a.digest"), F.col("b.digest")) >= LEAST_AGREEMENT)
-    return likely.where("a.id != b.id").selectExpr("least(a.id, b.id) AS a", "greatest(a.id, b.id) AS b").distinct()
+    ordered = likely.selectExpr("least(a.number, b.number) AS a", "greatest(a.number, b.number) AS b")
+    return ordered.where("a != b").distinct()
 
 
 def _around_centres(crowded: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -103,16 +109,21 @@ def _around_centres(crowded: DataFrame, vectors: DataFrame) -> DataFrame:
     At least half of the voters lack any given difference, so splitting by it always makes a crowd smaller.
     """
 
-    def with_weights(rows: DataFrame) -> DataFrame:
-        return rows.select("bucket", "text", "text.id").join(vectors.drop("signature"), "id")
+    def vectors_of(rows: DataFrame) -> DataFrame:
+        return sieved(vectors, ["number"], rows.select("number"))
 
-    voters = top_per_key(crowded, ["bucket"], [F.xxhash64("bucket", "text.id")], CENTRE_VOTERS)
-    ballots = with_weights(voters).withColumn("voters", F.count("*").over(Window.partitionBy("bucket")))
+    crowded = crowded.select("bucket", "text", "text.number")
+    named = crowded.drop("text").join(vectors_of(crowded).select("number", "id"), "number")
+    voters = stage(top_per_key(named, ["bucket"], [F.xxhash64("bucket", "id")], CENTRE_VOTERS).drop("id", "rank"))
+    ballots = voters.join(vectors_of(voters), "number")
+    ballots = ballots.withColumn("voters", F.count("*").over(Window.partitionBy("bucket")))
     votes = ballots.select("bucket", "voters", F.explode("weights").alias("entry")).groupBy("bucket", "voters", "entry")
     agreed = F.collect_list(F.when(2 * F.col("count") > F.col("voters"), F.col("entry"))).alias("centre")
     centres = stage(votes.count().groupBy("bucket").agg(agreed))
-    return join_salted(with_weights(crowded), centres, "bucket", hot=hot_keys(crowded, "bucket")).select(
+    # A centre is mostly far shorter than a text, so it travels to the texts, whose weights then move only once.
+    return join_salted(crowded, centres, "bucket").join(vectors_of(crowded), "number").select(
         "bucket",
+        "id",
         "text",
         (dot_product("weights", "centre") / F.col("norm")).alias("closeness"),
         drawn_difference("weights", "centre", "bucket").alias("difference"),
@@ -121,13 +132,14 @@ def _around_centres(crowded: DataFrame, vectors: DataFrame) -> DataFrame:
 
 def _pairs_in_buckets(members: DataFrame) -> DataFrame:
     a, b = (members.selectExpr("bucket", f"text AS {side}") for side in "ab")
-    return a.join(b, "bucket").where("a.id < b.id").select("a", "b")
+    return a.join(b, "bucket").where("a.number < b.number").select("a", "b")
 
 
 def _with_cosine(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     both = pairs = stage(pairs)
     for side in "ab":
-        own = vectors.select("id", "weights", "norm").toDF(side, f"{side}_weights", f"{side}_norm")
+        own = sieved(vectors, ["number"], pairs.select(side)).select("number", "id", "weights", "norm")
+        own = own.toDF(side, f"{side}_id", f"{side}_weights", f"{side}_norm")
         both = join_salted(both, own, side, hot=hot_keys(pairs, side))
     cosine = F.least(dot_product("a_weights", "b_weights") / (F.col("a_norm") * F.col("b_norm")), F.lit(1.0))
-    return both.select("a", "b", evaluated_once(cosine).alias("score"))
+    return both.select("a_id", "b_id", evaluated_once(cosine)).toDF("a", "b", "score")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from reelsync.model import ENTITIES, FILM, GENRE, INDEXES, PERSON
 from reelsync.operators.catalog import Catalog
+from reelsync.operators.digests import join_on_id
 from reelsync.operators.documents import build_documents, build_films
 from reelsync.operators.frames import union_all, union_tagged
 from reelsync.operators.relations import film_members, numbered_members
-from reelsync.operators.skew import linked_to
 from reelsync.scratch import output_folder, scratch_scope, stage
 from reelsync.session import concurrently
 from reelsync.sources.indexes import IndexStore
@@ -62,10 +62,12 @@ def keywords(catalog: Catalog, index_name: str) -> DataFrame:
     parts = [values(catalog.entity(index_name), "id", "id", "id")]
     if index_name == FILM:
         parts.append(values(catalog.film.where(F.col("title").isNotNull()), "title.raw", "title", "id"))
-        parts.append(values(film_members(catalog), F.concat("path", F.lit(".id")), "member_id", "film_id").distinct())
+        members = film_members(catalog, lambda names: names.drop("name"), distinct=True)
+        parts.append(values(members, F.concat("path", F.lit(".id")), "member_id", "film_id"))
     if index_name == PERSON:
-        credits = linked_to(catalog.credits, "person_id", catalog.person)
-        parts.append(values(credits, "film_ids", "film_id", "person_id").distinct())
+        persons = catalog.person.select(F.col("id").alias("person_id"))
+        credits = join_on_id(catalog.credits.drop("path"), persons, "person_id", distinct=True)
+        parts.append(values(credits, "film_ids", "film_id", "person_id"))
     return union_all(parts)
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from reelsync.functions.times import format_time, parse_time
 from reelsync.model import CATALOG_SCHEMAS, CREDIT_TABLES, ENTITIES, ENTITY_TABLES
 from reelsync.operators import documents
+from reelsync.operators.digests import digest, digested
 from reelsync.operators.frames import conformed, union_tagged
 from reelsync.operators.relations import named_members, person_names, role_titles
-from reelsync.operators.skew import with_links
+from reelsync.operators.skew import hot_keys, with_links
 from reelsync.plans.documents.builds import keywords
 from reelsync.sources.parquet import read_catalog, table_path
 
@@ -131,8 +132,10 @@ def _ids(table: DataFrame, name: str) -> DataFrame:
 
 def _films_with_members(spark: SparkSession, data_dir: str, *paths: str) -> DataFrame:
     catalog = read_catalog(spark, data_dir)
-    members = named_members(catalog, catalog.links.where(F.col("path").isin(*paths)))
-    return with_links(_ids(catalog.film, "film_id"), members, "film_id").select("film_id", "path", "member_id", "name")
+    links = digested(catalog.links.where(F.col("path").isin(*paths)), "film_id")
+    films = catalog.film.select("id", digest("id").alias("film_id"))
+    joined = with_links(films, named_members(catalog, links), "film_id", hot_keys(links, "film_id"))
+    return joined.select(F.col("id").alias("film_id"), "path", "member_id", "name")
 
 
 def _films_with_arrays(spark: SparkSession, data_dir: str, *paths: str) -> DataFrame:

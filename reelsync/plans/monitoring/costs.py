@@ -10,6 +10,7 @@ from reelsync.model import ENTITIES, FILM, GENRE, INDEXES, PERSON
 from reelsync.operators.cascade import film_hits
 from reelsync.operators.catalog import Catalog
 from reelsync.operators.changes import distinct_changes, latest_edits
+from reelsync.operators.digests import digest
 from reelsync.operators.documents import build_films
 from reelsync.operators.frames import having_key, union_all
 from reelsync.operators.relations import member_entity
@@ -32,7 +33,9 @@ def effective_film_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     added = F.col("old").isNull()
     fields = sorted(INDEXES[FILM].schema.names)
     differing = F.array(*(F.when(~added & ~F.col(name).eqNullSafe(F.col(f"old.{name}")), name) for name in fields))
-    compared = new.join(old.select("id", F.struct(*fields).alias("old")), "id", "left").select(
+    before = old.select(F.col("id").alias("old_id"), F.struct(*fields).alias("old"))
+    # Both versions were assembled by the digest of the id, so they meet on it without another shuffle.
+    compared = new.join(before, digest("id") == digest("old_id"), "left").select(
         F.col("id").alias("film_id"),
         F.when(added, "added").otherwise("changed").alias("action"),
         F.array_compact(differing).alias("changed_fields"),

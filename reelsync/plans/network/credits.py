@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelsync.model import FILM, PERSON
 from reelsync.operators.catalog import Catalog
+from reelsync.operators.digests import digested
 from reelsync.operators.frames import union_tagged
 from reelsync.operators.graphs import connected_components, page_rank
 from reelsync.operators.overlap import most_overlapping
@@ -41,9 +42,10 @@ def credit_graph(catalog: Catalog) -> CreditGraph:
     nodes = stage(ordered.withColumn("node", F.monotonically_increasing_id()))
     films = nodes.where(F.col("entity") == FILM).selectExpr("id AS film_id", "node AS a")
     persons = nodes.where(F.col("entity") == PERSON).where("NOT placeholder").selectExpr("id AS person_id", "node AS b")
-    credits = join_salted(catalog.credits.drop("path"), persons, "person_id").select("film_id", "b")
-    edges = join_salted(credits, films, "film_id", hot=hot_keys(catalog.credits, "film_id")).select("a", "b").distinct()
-    return CreditGraph(nodes.drop("placeholder"), stage(edges))
+    links = digested(catalog.credits.drop("path"), "film_id", "person_id")
+    credits = join_salted(links, digested(persons, "person_id"), "person_id").select("film_id", "b")
+    edges = join_salted(credits, digested(films, "film_id"), "film_id", hot=hot_keys(links, "film_id"), distinct=True)
+    return CreditGraph(nodes.drop("placeholder"), stage(edges.select("a", "b")))
 
 
 def credit_components(spark: SparkSession, data_dir: str) -> DataFrame:

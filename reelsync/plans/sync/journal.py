@@ -29,6 +29,7 @@ from reelsync.operators.cascade import changed_ids, film_hits
 from reelsync.operators.catalog import Catalog
 from reelsync.operators.documents import build_documents
 from reelsync.operators.frames import empty_frame, union_all, union_tagged
+from reelsync.operators.sieves import sieved, with_suspicion, without_keys
 from reelsync.operators.skew import hot_keys, is_small, join_salted, linked_to
 from reelsync.scratch import output_folder, scratch_scope, stage, stage_measured
 from reelsync.session import concurrently
@@ -120,7 +121,7 @@ class JournalSync:
             catalog = catalog.overlaid(partial(_with_link_edits, self.link_edits.read()))
         films, roles = changed_ids(gone, FILM), changed_ids(gone, "role_type")
         links = [
-            linked_to(catalog.focused("film", films).credits, "film_id", films),
+            linked_to(sieved(catalog.focused("film", films).credits, ["film_id"], films), "film_id", films),
             linked_to(catalog.focused("role_type", roles).table("person_role"), "role_id", roles),
         ]
         owners = {
@@ -164,7 +165,8 @@ def delete_sync(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     sync.sync_deletes(read_table(spark, data_dir, "catalog_journal"))
 
     outcomes, is_removed = sync.outcomes.read(), F.col("outcome") == REMOVED
-    stored = indexes.read_all().join(outcomes.where(~is_removed), DOCUMENT_KEY, "left").fillna({"outcome": KEPT})
+    stored = indexes.read_flagged("outcome", outcomes.where(~is_removed))
+    stored = stored.withColumn("outcome", F.when(F.col("outcome"), REBUILT).otherwise(KEPT))
     return union_all([stored, outcomes.where(is_removed)])
 
 
@@ -180,7 +182,7 @@ def _with_link_edits(edits: DataFrame, name: str, rows: DataFrame) -> DataFrame:
     if name not in LINK_TABLES:
         return rows
     own = edits.where(F.col("table_name") == name).select("left_id", "right_id", "action").toDF(*rows.columns, "action")
-    return rows.join(own, rows.columns, "left_anti").unionByName(own.where("action = 'add'").drop("action"))
+    return without_keys(rows, own.drop("action")).unionByName(own.where("action = 'add'").drop("action"))
 
 
 def _without_deleted(deleted: DataFrame, name: str, rows: DataFrame) -> DataFrame:
@@ -190,10 +192,20 @@ def _without_deleted(deleted: DataFrame, name: str, rows: DataFrame) -> DataFram
         return deleted.where(F.col("table_name") == table).select(F.col("left_id").alias(column))
 
     if name not in LINK_TABLES:
-        return rows.join(ids_in(name, "id"), "id", "left_anti")
-    kept = rows
-    for column in rows.columns:
-        # The hot keys are staged, or every later use of the table would repeat their plan.
-        hot = None if is_small(deleted) else stage(hot_keys(rows, column))
-        kept = join_salted(kept, ids_in(LINK_TARGETS[column], column), column, "left_anti", hot)
-    return kept.select(*rows.columns)
+        return without_keys(rows, ids_in(name, "id"))
+    gone = {column: ids_in(LINK_TARGETS[column], column) for column in rows.columns}
+
+    def remaining(links: DataFrame) -> DataFrame:
+        kept = links
+        for column, ids in gone.items():
+            kept = join_salted(kept, ids, column, "left_anti", hot_keys(links, column))
+        return kept.select(*rows.columns)
+
+    if all(map(is_small, gone.values())):
+        return remaining(rows)
+    flagged = rows
+    for column, ids in gone.items():
+        flagged = with_suspicion(flagged, [column], ids, f"_{column}_gone")
+    suspect = F.greatest(*(f"_{column}_gone" for column in gone))
+    # The links that were suspected in vain are staged, or every later use of the table would repeat their joins.
+    return flagged.where(~suspect).select(*rows.columns).unionByName(stage(remaining(flagged.where(suspect))))

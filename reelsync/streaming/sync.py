@@ -12,9 +12,8 @@ from reelsync.model import CATALOG_SCHEMAS, ENTITIES, FILM, LOG_SCHEMAS
 from reelsync.operators.cascade import affected_indexes, outdated_ids
 from reelsync.operators.catalog import Catalog
 from reelsync.operators.documents import build_documents
-from reelsync.operators.keyed import touched_by
 from reelsync.operators.relations import member_entity
-from reelsync.operators.skew import linked_to
+from reelsync.operators.sieves import sieved
 from reelsync.scratch import output_folder, stage
 from reelsync.session import concurrently
 from reelsync.sources.indexes import IndexStore
@@ -46,10 +45,10 @@ class StreamingSync:
         concurrently(self.spark, upsert, affected_indexes(feeds))
 
     def _edits_of_films(self, snapshot: Catalog, films: DataFrame) -> DataFrame:
-        """The stored edits of just these films and their members, so that a batch never copies the history."""
-        members = linked_to(snapshot.focused("film", films).links, "film_id", films)
+        """The stored edits of these films and their members, and few others, so that no batch copies the history."""
+        members = sieved(snapshot.focused("film", films).links, ["film_id"], films)
         used = films.select(F.lit(FILM).alias("entity"), "id").union(members.select(member_entity(), "member_id"))
-        return stage(touched_by(self.edits.read(), used, ["entity", "id"]))
+        return stage(sieved(self.edits.read(), ["entity", "id"], used))
 
 
 def streaming_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
