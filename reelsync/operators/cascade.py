@@ -7,6 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelsync.functions.ids import packed, unpacked
 from reelsync.model import ENTITY_TABLES, FILM, GENRE, PERSON
 from reelsync.operators.catalog import Catalog
 from reelsync.operators.digests import join_on_id
@@ -14,7 +15,7 @@ from reelsync.operators.documents import build_documents
 from reelsync.operators.frames import union_tagged
 from reelsync.operators.sieves import sieved
 from reelsync.operators.skew import is_small, linked_to
-from reelsync.scratch import stage
+from reelsync.scratch import COMPRESSION, stage
 
 
 def changed_ids(changed: DataFrame, entity: str) -> DataFrame:
@@ -29,8 +30,9 @@ def links_to_changed(catalog: Catalog, changed: DataFrame, entity: str) -> DataF
     links = links.selectExpr("film_id", f"{member} AS member_id")
     if is_small(ids):
         return linked_to(links, "member_id", ids)
-    suspects = sieved(links, ["member_id"], ids)
-    return join_on_id(suspects, ids.toDF("member_id").distinct(), "member_id").select(*links.columns)
+    suspects = sieved(links, ["member_id"], ids).withColumn("film_id", packed("film_id"))
+    found = join_on_id(suspects, ids.toDF("member_id").distinct(), "member_id")
+    return found.select(unpacked("film_id").alias("film_id"), "member_id")
 
 
 def film_hits(catalog: Catalog, changed: DataFrame, feeds: Collection[str]) -> DataFrame:
@@ -51,7 +53,8 @@ def outdated_ids(catalog: Catalog, changed: DataFrame, feeds: Collection[str], i
     """The ids of those documents of one index that the ``changed`` rows of the feeds make outdated."""
     if index_name != FILM or set(feeds) == {FILM}:
         return changed_ids(changed, index_name)
-    return stage(film_hits(catalog, changed, feeds).select("id").distinct())
+    films = film_hits(catalog, changed, feeds).select(packed("id").alias("id")).distinct()
+    return stage(films.select(unpacked("id").alias("id")), compression=COMPRESSION)
 
 
 def rebuild_documents(catalog: Catalog, changed: DataFrame, feeds: Collection[str], index_name: str) -> DataFrame:

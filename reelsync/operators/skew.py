@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelsync.functions.ids import packed, unpacked
 from reelsync.operators.frames import union_all
 
 # At most this many keys are split, which bounds the broadcast. Any other key holds a smaller share than one in so many.
@@ -112,4 +113,5 @@ def sorted_lists(
     parts = union_all([rows.join(hot, key, "left_anti"), ranges.select(key, *values)])
     whole = (F.concat(listed(value), F.flatten(F.sort_array(F.collect_list(name)))) for name, value in values.items())
     # Lists begun before the shuffle would drop no value, and be bulkier than the plain rows.
-    return parts.repartition(key).groupBy(key).agg(*whole).toDF(key, *values)
+    gathered = parts.withColumn(order, packed(order)).repartition(key).withColumn(order, unpacked(order))
+    return gathered.groupBy(key).agg(*whole).toDF(key, *values)

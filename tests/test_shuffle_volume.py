@@ -92,16 +92,22 @@ def shuffle_files(spark):
     return sizes
 
 
-@pytest.mark.parametrize(("job", "budget", "sql"), BUDGETS, ids=[job.__name__ for job, _, _ in BUDGETS])
-def test_a_job_shuffles_few_ids_per_link(spark, long_ids_dir, job, budget, sql):
+def run_watched(spark, job, data_dir):
+    """The job's rows, and the bytes that it shuffled."""
     earlier, seen = shuffle_files(spark), {}
     # Spark removes the files of finished steps at any time, so they are watched while the job runs.
     with ThreadPoolExecutor(1) as pool:
-        run = pool.submit(lambda: stage(job(spark, long_ids_dir)))
+        run = pool.submit(lambda: stage(job(spark, data_dir)))
         while wait([run], timeout=0.2).not_done:
             seen |= shuffle_files(spark)
     rows, seen = run.result(), seen | shuffle_files(spark)
-    assert 0 < sum(size for path, size in seen.items() if path not in earlier) / (LINKS * ID_LENGTH) < budget
+    return rows, sum(size for path, size in seen.items() if path not in earlier)
+
+
+@pytest.mark.parametrize(("job", "budget", "sql"), BUDGETS, ids=[job.__name__ for job, _, _ in BUDGETS])
+def test_a_job_shuffles_few_ids_per_link(spark, long_ids_dir, job, budget, sql):
+    rows, shuffled = run_watched(spark, job, long_ids_dir)
+    assert 0 < shuffled / (LINKS * ID_LENGTH) < budget
     assert not rows.isEmpty()
     if sql:
         assert_matches_sql(rows, long_ids_dir, statement(sql))
