@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelsync.model import TABLE_SCHEMAS
-from reelsync.scratch import scratch_scope
+from reelsync.scratch import COMPRESSION, scratch_scope
 from reelsync.session import configure
 from reelsync.sources.parquet import read_table, table_path
 
@@ -35,7 +35,7 @@ def replay_log(spark: SparkSession, data_dir: str, log: str, work_dir: str, batc
     rows_per_file = ceil(read_table(spark, data_dir, log).count() / batches)
     # Unlike a plain path, a pattern may name a single file as well as a folder.
     arrivals = watch_folder(spark, table_path(data_dir, f"{{{log}}}"), log)
-    copier = arrivals.writeStream.format("parquet").option("maxRecordsPerFile", rows_per_file)
+    copier = arrivals.writeStream.format("parquet").options(maxRecordsPerFile=rows_per_file, compression=COMPRESSION)
     copier.trigger(availableNow=True).start(copies, checkpointLocation=f"{copies}-checkpoint").awaitTermination()
     file_count = len(spark.read.schema(arrivals.schema).parquet(copies).inputFiles())
     return watch_folder(spark, copies, log, ceil(file_count / batches))

@@ -14,7 +14,7 @@ from reelsync.operators.catalog import Catalog
 from reelsync.operators.documents import build_documents
 from reelsync.operators.relations import member_entity
 from reelsync.operators.sieves import sieved
-from reelsync.scratch import output_folder, stage
+from reelsync.scratch import COMPRESSION, output_folder, stage
 from reelsync.session import concurrently
 from reelsync.sources.indexes import IndexStore
 from reelsync.sources.parquet import check_schemas, read_catalog
@@ -48,7 +48,7 @@ class StreamingSync:
         """The stored edits of these films and their members, and few others, so that no batch copies the history."""
         members = sieved(snapshot.focused("film", films).links, ["film_id"], films)
         used = films.select(F.lit(FILM).alias("entity"), "id").union(members.select(member_entity(), "member_id"))
-        return stage(sieved(self.edits.read(), ["entity", "id"], used))
+        return stage(sieved(self.edits.read(), ["entity", "id"], used), compression=COMPRESSION)
 
 
 def streaming_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

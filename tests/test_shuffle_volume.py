@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelsync.model import FILM, GENRE, INDEXES, PERSON, TABLE_SCHEMAS
@@ -22,6 +23,7 @@ from reelsync.scratch import stage
 from reelsync.sources.indexes import IndexStore
 from reelsync.sqltext import statement
 from reelsync.streaming import sync
+from reelsync.streaming.runner import replay_log
 from tests.compare import assert_matches_sql, assert_rows, frame_of, plan_of
 from tests.odd_catalog import write_tables
 
@@ -124,3 +126,13 @@ def test_reading_an_upserted_index_shuffles_only_its_keys(spark, tmp_path):
     assert_rows(store.read(GENRE), expected.values())
     shuffled = re.findall(r"^\(\d+\) Exchange\n(Input.*)", plan_of(store.read(GENRE)), re.MULTILINE)
     assert shuffled and not any("description" in columns for columns in shuffled)
+
+
+def codecs_of(paths):
+    footers = [pq.read_metadata(str(path).removeprefix("file://")) for path in paths]
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
+def test_a_replayed_log_is_copied_compressed(spark, odd_dir, tmp_path):
+    replay_log(spark, odd_dir, "catalog_change", str(tmp_path))
+    assert codecs_of(tmp_path.rglob("*.parquet")) == {"ZSTD"}
