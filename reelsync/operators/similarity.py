@@ -21,8 +21,8 @@ from reelsync.operators.copies import CopyGroups, best_others
 from reelsync.operators.frames import having_key, union_all
 from reelsync.operators.keyed import top_per_key
 from reelsync.operators.sieves import sieved
-from reelsync.operators.skew import hot_among, hot_keys, join_salted
-from reelsync.scratch import stage, stage_counted, stage_measured
+from reelsync.operators.skew import hot_among, hot_keys, is_small, join_salted
+from reelsync.scratch import COMPRESSION, stage, stage_counted, stage_measured
 
 # Texts with a cosine of 0.7 agree in about half of all places, and in two adjacent ones 999 times in 1000.
 # Unrelated texts that happen to share a bucket agree in about five.
@@ -46,7 +46,7 @@ def similar_texts(
     bags = _bags(texts).where(F.size("bag") >= least_terms).withColumn("number", F.monotonically_increasing_id())
     bags, corpus_size = stage_counted(bags)
     copies = CopyGroups(bags, count + 1)
-    vectors = stage(_vectors(bags, copies.leaders, corpus_size))
+    vectors = stage(_vectors(bags, copies.leaders, corpus_size), compression=COMPRESSION)
     close = _with_cosine(_candidates(vectors, count, bucket_size), vectors).where(F.col("score") >= threshold)
     scores = close.selectExpr("stack(2, a, b, b, a) AS (a, b)", "score").unionByName(
         copies.leaders.selectExpr("id AS a", "id AS b", "1D AS score")
@@ -71,6 +71,9 @@ def _vectors(bags: DataFrame, leaders: DataFrame, corpus_size: int) -> DataFrame
     rarities = stage(bags.select(F.inline("bag")).groupBy("term").agg(rarity, F.count("*").alias("texts")))
     entries = having_key(bags, "id", leaders).select("number", F.inline("bag"))
     entries = join_salted(entries, rarities.drop("texts"), "term", hot=hot_among(rarities.drop("rarity"), "term"))
+    if not is_small(rarities.drop("texts")):
+        # The join leaves the entries in runs of one term, which compress far better than the beginnings of vectors.
+        entries = entries.repartition("number")
     weight = F.col("count") * F.col("rarity")
     vectors = entries.groupBy("number").agg(
         F.collect_list(F.struct("term", weight.alias("weight"))).alias("weights"),

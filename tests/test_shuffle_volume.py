@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelsync.model import FILM, GENRE, INDEXES, PERSON, TABLE_SCHEMAS
+from reelsync.operators import similarity
 from reelsync.plans.documents import builds, stages
 from reelsync.plans.monitoring import costs
 from reelsync.plans.network import credits
@@ -136,3 +137,11 @@ def codecs_of(paths):
 def test_a_replayed_log_is_copied_compressed(spark, odd_dir, tmp_path):
     replay_log(spark, odd_dir, "catalog_change", str(tmp_path))
     assert codecs_of(tmp_path.rglob("*.parquet")) == {"ZSTD"}
+
+
+def test_weights_are_shuffled_as_plain_rows(spark):
+    schema = "id string, number long, bag array<struct<term: long, count: int>>"
+    bags = frame_of(spark, [("f1", 1, [{"term": 7, "count": 2}])], schema)
+    plan = plan_of(similarity._vectors(bags, bags.select("id"), 1))
+    shuffled = re.findall(r"^\(\d+\) Exchange\n(Input.*)", plan, re.MULTILINE)
+    assert shuffled and not any("buf#" in columns for columns in shuffled)
