@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelsync.functions.times import utc_date
 from reelsync.model import ENTITIES, FILM, GENRE, INDEXES, PERSON
-from reelsync.operators.cascade import film_hits
+from reelsync.operators.cascade import outdated_ids
 from reelsync.operators.catalog import Catalog
 from reelsync.operators.changes import distinct_changes, latest_edits
 from reelsync.operators.digests import digest
@@ -15,7 +15,7 @@ from reelsync.operators.documents import build_films
 from reelsync.operators.frames import having_key, union_all
 from reelsync.operators.relations import member_entity
 from reelsync.operators.skew import hot_keys, join_salted
-from reelsync.scratch import stage
+from reelsync.scratch import COMPRESSION, stage
 from reelsync.session import concurrently
 from reelsync.sources.parquet import read_catalog, read_table
 
@@ -25,8 +25,8 @@ FILMS_BY_FEED = {"direct_films": FILM, "via_persons": PERSON, "via_genres": GENR
 def effective_film_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The film documents that the logged edits really alter, and in which fields; other writes can be skipped."""
     catalog = read_catalog(spark, data_dir)
-    edits = stage(latest_edits(read_table(spark, data_dir, "catalog_change")))
-    reached = stage(film_hits(catalog, edits, ENTITIES).select("id").distinct())
+    edits = stage(latest_edits(read_table(spark, data_dir, "catalog_change")), compression=COMPRESSION)
+    reached = outdated_ids(catalog, edits, ENTITIES, FILM)
     versions = [catalog, catalog.edited(edits)]
     old, new = concurrently(spark, lambda version: build_films(version, reached), versions).values()
 
