@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelsync.functions.ids import packed, unpacked
 from reelsync.functions.times import format_time, parse_time
 from reelsync.model import CATALOG_SCHEMAS, CREDIT_TABLES, ENTITIES, ENTITY_TABLES
 from reelsync.operators import documents
@@ -134,8 +135,9 @@ def _films_with_members(spark: SparkSession, data_dir: str, *paths: str) -> Data
     catalog = read_catalog(spark, data_dir)
     links = digested(catalog.links.where(F.col("path").isin(*paths)), "film_id")
     films = catalog.film.select("id", digest("id").alias("film_id"))
-    joined = with_links(films, named_members(catalog, links), "film_id", hot_keys(links, "film_id"))
-    return joined.select(F.col("id").alias("film_id"), "path", "member_id", "name")
+    members = named_members(catalog, links).withColumn("member_id", packed("member_id"))
+    joined = with_links(films, members, "film_id", hot_keys(links, "film_id"))
+    return joined.select(F.col("id").alias("film_id"), "path", unpacked("member_id").alias("member_id"), "name")
 
 
 def _films_with_arrays(spark: SparkSession, data_dir: str, *paths: str) -> DataFrame:
