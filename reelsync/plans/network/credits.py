@@ -14,7 +14,7 @@ from reelsync.operators.frames import union_tagged
 from reelsync.operators.graphs import connected_components, page_rank
 from reelsync.operators.overlap import most_overlapping
 from reelsync.operators.skew import hot_keys, join_salted
-from reelsync.scratch import stage
+from reelsync.scratch import COMPRESSION, stage
 from reelsync.sources.parquet import read_catalog
 
 # The first and last name of the person who stands in for unidentified cast members, and so connects nothing.
@@ -39,13 +39,13 @@ def credit_graph(catalog: Catalog) -> CreditGraph:
         PERSON: catalog.person.select("id", placeholder.alias("placeholder")),
     }
     ordered = union_tagged("entity", rows).orderBy("entity", "id")
-    nodes = stage(ordered.withColumn("node", F.monotonically_increasing_id()))
+    nodes = stage(ordered.withColumn("node", F.monotonically_increasing_id()), compression=COMPRESSION)
     films = nodes.where(F.col("entity") == FILM).selectExpr("id AS film_id", "node AS a")
     persons = nodes.where(F.col("entity") == PERSON).where("NOT placeholder").selectExpr("id AS person_id", "node AS b")
     links = digested(catalog.credits.drop("path"), "film_id", "person_id")
     credits = join_salted(links, digested(persons, "person_id"), "person_id").select("film_id", "b")
     edges = join_salted(credits, digested(films, "film_id"), "film_id", hot=hot_keys(links, "film_id"), distinct=True)
-    return CreditGraph(nodes.drop("placeholder"), stage(edges.select("a", "b")))
+    return CreditGraph(nodes.drop("placeholder"), stage(edges.select("a", "b"), compression=COMPRESSION))
 
 
 def credit_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from reelsync.plans.sync import journal, runs
 from reelsync.plans.text import terms
 from reelsync.scratch import stage
 from reelsync.sources.indexes import IndexStore
+from reelsync.sources.parquet import read_catalog
 from reelsync.sqltext import statement
 from reelsync.streaming import sync
 from reelsync.streaming.runner import replay_log
@@ -145,3 +146,8 @@ def test_weights_are_shuffled_as_plain_rows(spark):
     plan = plan_of(similarity._vectors(bags, bags.select("id"), 1))
     shuffled = re.findall(r"^\(\d+\) Exchange\n(Input.*)", plan, re.MULTILINE)
     assert shuffled and not any("buf#" in columns for columns in shuffled)
+
+
+def test_the_credit_graph_is_staged_compressed(spark, small_dir):
+    graph = credits.credit_graph(read_catalog(spark, small_dir))
+    assert codecs_of([*graph.nodes.inputFiles(), *graph.edges.inputFiles()]) == {"ZSTD"}
