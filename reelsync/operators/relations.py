@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelsync.functions.fields import full_name
+from reelsync.functions.ids import packed, unpacked
 from reelsync.model import GENRE, PERSON
 from reelsync.operators.catalog import Catalog
 from reelsync.operators.digests import digest, digested, join_digested, join_on_id
@@ -68,7 +69,8 @@ def numbered_members(catalog: Catalog, describe: Describe = lambda names: names)
 
     films = catalog.film.select("id").distinct().withColumn("film_id", digest("id"))
     ordinal = F.row_number().over(Window.partitionBy("film_id", "_salt", "path").orderBy("member_id")) - 1
-    placed = join_in_parts(members, films, "film_id", hot).withColumn("ordinal", ordinal)
+    placed = join_in_parts(members.withColumn("member_id", packed("member_id")), films, "film_id", hot)
+    placed = placed.withColumn("member_id", unpacked("member_id")).withColumn("ordinal", ordinal)
     placed = stage(placed.withColumn("film_id", F.col("id")).drop("id", "_salt"), compression=COMPRESSION)
     long_lists = with_ordinals(placed.where("count IS NOT NULL").drop("ordinal"), ["member_id"], ["film_id", "path"])
     return placed.where("count IS NULL").drop("count").unionByName(long_lists)
