@@ -93,4 +93,5 @@ def _of_existing_films(catalog: Catalog, members: DataFrame, distinct: bool = Fa
     """The members whose ``film_id`` is the digest of a film's id, with that id in its place."""
     films = catalog.film.select(F.col("id").alias("film_id")).distinct()
     hot = hot_keys(digested(catalog.links, "film_id"), "film_id")
-    return join_digested(members, films, "film_id", hot, distinct).select(*members.columns)
+    found = join_digested(members.withColumn("member_id", packed("member_id")), films, "film_id", hot, distinct)
+    return found.withColumn("member_id", unpacked("member_id")).select(*members.columns)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelsync.functions.ids import packed, unpacked
 from reelsync.model import ENTITIES, FILM, GENRE, INDEXES, PERSON
 from reelsync.operators.catalog import Catalog
 from reelsync.operators.digests import join_on_id
@@ -66,7 +67,8 @@ def keywords(catalog: Catalog, index_name: str) -> DataFrame:
         parts.append(values(members, F.concat("path", F.lit(".id")), "member_id", "film_id"))
     if index_name == PERSON:
         persons = catalog.person.select(F.col("id").alias("person_id"))
-        credits = join_on_id(catalog.credits.drop("path"), persons, "person_id", distinct=True)
+        links = catalog.credits.select(packed("film_id").alias("film_id"), "person_id")
+        credits = join_on_id(links, persons, "person_id", distinct=True).withColumn("film_id", unpacked("film_id"))
         parts.append(values(credits, "film_ids", "film_id", "person_id"))
     return union_all(parts)
 
