@@ -14,7 +14,7 @@ Two sets are related if they share at least two elements. Four things keep the w
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelsync.operators.copies import CopyGroups, best_others
@@ -68,7 +68,10 @@ def _overlaps(links: DataFrame, sizes: DataFrame, count: int, block_size: int) -
     # Cycles whose busiest node is an element: the items on the paths between the same two elements form a group.
     members, largest_crowd = _groups_by_two_elements(links)
     front = top_per_key(members, ["a", "b"], ["item"], count).selectExpr("a", "b", "item AS fellow")
-    sharing_two = members.join(stage(front), ["a", "b"]).selectExpr("item AS a", "fellow AS b", "2L AS shared")
+    fellows = members.join(stage(front), ["a", "b"]).selectExpr("item AS a", "fellow AS b", "2L AS shared")
+    # Ties go to the smaller number, so over all of an item's groups, too, only the first fellows matter.
+    placed = fellows.withColumn("place", F.dense_rank().over(Window.partitionBy("a").orderBy("b")))
+    sharing_two = placed.where(F.col("place") <= count).drop("place")
 
     if largest_crowd > 1:
         best = best_overlaps(_cut_to_crowded(links, members.where("crowd > 1")), count, block_size)
@@ -116,7 +119,8 @@ def _count_shared(pairs: DataFrame, links: DataFrame, sizes: DataFrame) -> DataF
     sized = distinct.join(sizes.toDF("x", "x_size"), "x").join(sizes.toDF("y", "y_size"), "y")
     oriented = sized.selectExpr("if(x_size <= y_size, x, y) AS a", "if(x_size <= y_size, y, x) AS b")
     elements = links.select("item", "element")
-    common = oriented.join(elements.toDF("a", "element"), "a").join(elements.toDF("b", "element"), ["b", "element"])
+    sought = sieved(oriented.join(elements.toDF("a", "element"), "a"), ["b", "element"], elements)
+    common = sought.join(elements.toDF("b", "element"), ["b", "element"])
     return common.groupBy("a", "b").agg(F.count("*").alias("shared"))
 
 
