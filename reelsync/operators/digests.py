@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsync.operators.skew import is_small, join_salted
+from reelsync.operators.skew import busiest_keys, is_small, join_salted
 
 # Among a billion ids, the odds that any two share a digest are below one in a hundred billion.
 DIGEST_BYTES = 12
@@ -33,4 +33,4 @@ def join_on_id(many: DataFrame, one: DataFrame, key: str, distinct: bool = False
     """An inner ``join_salted`` on a text id, which only the rows of ``one`` carry through the shuffle."""
     if is_small(one) or is_small(many):
         return join_salted(many, one, key, distinct=distinct)
-    return join_digested(digested(many, key), one, key, distinct=distinct)
+    return join_digested(digested(many, key), one, key, busiest_keys(many, key, key_of=digest), distinct)

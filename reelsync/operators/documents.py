@@ -21,12 +21,16 @@ from reelsync.operators.sieves import sieved
 from reelsync.operators.skew import is_small, sorted_lists
 from reelsync.scratch import stage
 
+# Gives the form of an id column by which arrays are gathered and attached.
+KeyOf = Callable[[str], Column]
 
-def member_arrays(catalog: Catalog, links: DataFrame) -> DataFrame:
+
+def member_arrays(catalog: Catalog, links: DataFrame, key_of: KeyOf = F.col) -> DataFrame:
     """Per ``film_id``, one array of ``(id, name)`` for each path, ascending by id, all in one shuffle."""
     member = F.struct(F.col("member_id").alias("id"), "name")
     arrays = {path: _on_path(path, member) for path in MEMBER_PATHS}
-    return sorted_lists(named_members(catalog, links), "film_id", "member_id", arrays, counted=links)
+    members = named_members(catalog, links.withColumn("film_id", key_of("film_id")))
+    return sorted_lists(members, "film_id", "member_id", arrays, counted=links, key_of=key_of)
 
 
 def role_arrays(roles: DataFrame) -> DataFrame:
@@ -34,18 +38,20 @@ def role_arrays(roles: DataFrame) -> DataFrame:
     return roles.groupBy("person_id").agg(F.sort_array(F.collect_list("role")).alias("roles"))
 
 
-def film_arrays(credits: DataFrame) -> DataFrame:
+def film_arrays(credits: DataFrame, key_of: KeyOf = F.col) -> DataFrame:
     """Per ``person_id``, the ascending film ids of each kind of credit, repeats included."""
     arrays = {f"films_as_{kind}": _on_path(path, F.col("film_id")) for path, kind in CREDIT_KINDS.items()}
-    return sorted_lists(credits, "person_id", "film_id", arrays)
+    keyed = credits.withColumn("person_id", key_of("person_id"))
+    return sorted_lists(keyed, "person_id", "film_id", arrays, counted=credits, key_of=key_of)
 
 
-def filmographies(credits: DataFrame) -> DataFrame:
+def filmographies(credits: DataFrame, key_of: KeyOf = F.col) -> DataFrame:
     """Per ``person_id``, the distinct ``film_ids`` of all kinds of credit, ascending."""
-    return sorted_lists(credits, "person_id", "film_id", {"film_ids": F.col("film_id")}, F.collect_set)
+    keyed = credits.withColumn("person_id", key_of("person_id"))
+    return sorted_lists(keyed, "person_id", "film_id", {"film_ids": F.col("film_id")}, F.collect_set, credits, key_of)
 
 
-def attach_arrays(rows: DataFrame, arrays: DataFrame, key_of: Callable[[str], Column] = F.col) -> DataFrame:
+def attach_arrays(rows: DataFrame, arrays: DataFrame, key_of: KeyOf = F.col) -> DataFrame:
     """Add the arrays whose first column is the ``key_of`` each row's ``id``; a row without any gets empty ones."""
     key, *names = arrays.columns
     joined = rows.join(arrays.withColumnRenamed(key, "_key"), key_of("id") == F.col("_key"), "left").drop("_key")
@@ -63,7 +69,7 @@ def assemble_films(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
         for entity in (PERSON, GENRE):
             members = links.where(member_entity() == entity).selectExpr("member_id AS id")
             catalog = catalog.focused(ENTITY_TABLES[entity], members, links=False)
-    return _with_arrays(catalog.film, ids, member_arrays(catalog, digested(links, "film_id")))
+    return _with_arrays(catalog.film, ids, member_arrays(catalog, links, digest))
 
 
 def assemble_persons(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
@@ -107,14 +113,13 @@ def route(documents: Mapping[str, DataFrame]) -> DataFrame:
     return union_tagged("index_name", texts)
 
 
-def _persons_with(catalog: Catalog, ids: DataFrame | None, list_films: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _persons_with(catalog: Catalog, ids: DataFrame | None, list_films: Callable[..., DataFrame]) -> DataFrame:
     catalog = catalog.focused("person", ids)
     roles, credits = role_titles(catalog), catalog.credits
     if ids is not None:
         roles, credits = (sieved(links, ["person_id"], ids.select("id")) for links in (roles, credits))
         credits = stage(credits) if is_small(ids) and not is_small(credits) else credits
-    roles, credits = digested(roles, "person_id"), digested(credits, "person_id")
-    return _with_arrays(catalog.person, ids, role_arrays(roles), list_films(credits))
+    return _with_arrays(catalog.person, ids, role_arrays(digested(roles, "person_id")), list_films(credits, digest))
 
 
 def _with_arrays(table: DataFrame, ids: DataFrame | None, *arrays: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from reelsync.operators.frames import union_all
 
 # At most this many keys are split, which bounds the broadcast. Any other key holds a smaller share than one in so many.
 MOST_HOT_KEYS = 10_000
+# Hash buckets per shuffle partition, and how many of the fullest are searched for busy keys.
+BUCKETS_PER_TASK, FULLEST_PER_TASK = 64, 4
 ROWS_PER_PART = 200
 MOST_PARTS = 4096
 # A list of more values is sorted in ranges, one for each beginning of so many characters.
@@ -29,6 +31,21 @@ def hot_keys(rows: DataFrame, key: str, rows_per_part: int = ROWS_PER_PART) -> D
     return hot_among(rows.groupBy(key).count(), key, rows_per_part)
 
 
+def busiest_keys(
+    rows: DataFrame, key: str, rows_per_part: int = ROWS_PER_PART, key_of: Callable[[str], Column] = F.col
+) -> DataFrame:
+    """Like ``hot_keys`` for the ``key_of`` each key, but may omit keys with under a quarter of an average task's rows.
+
+    Counting every key shuffles nearly a row per link of a large table. Here the rows are first counted by hash
+    bucket, and only the keys in the fullest buckets are counted one by one.
+    """
+    tasks = rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+    keys = rows.select(key, F.pmod(F.xxhash64(key), F.lit(BUCKETS_PER_TASK * tasks)).alias("_bucket"))
+    fullest = keys.groupBy("_bucket").count().orderBy(F.desc("count"), "_bucket").limit(FULLEST_PER_TASK * tasks)
+    candidates = keys.join(F.broadcast(fullest.drop("count")), "_bucket")
+    return hot_among(candidates.groupBy(key_of(key)).count(), key, rows_per_part)
+
+
 def hot_among(counts: DataFrame, key: str, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """Like ``hot_keys``, for callers that already have ``(key, count)``."""
     counts = counts.toDF(key, "_rows").where(F.col("_rows") > rows_per_part)
@@ -94,11 +111,12 @@ def sorted_lists(
     values: Mapping[str, Column],
     collect: Callable[[Column], Column] = F.collect_list,
     counted: DataFrame | None = None,
+    key_of: Callable[[str], Column] = F.col,
 ) -> DataFrame:
     """Per ``key``, an ascending array of each of the ``values``, which must ascend with the text column ``order``.
 
     A long list is collected and sorted in ranges of ``order`` by many tasks, and the last task only joins them up.
-    ``counted`` has about the same keys as ``rows`` and is cheaper to read.
+    ``counted`` is cheaper to read than ``rows``, which hold the ``key_of`` about the same keys.
     """
 
     def listed(value: Column) -> Column:
@@ -108,7 +126,7 @@ def sorted_lists(
     lists = [listed(value).alias(name) for name, value in values.items()]
     if is_small(counted):
         return rows.groupBy(key).agg(*lists)
-    hot = F.broadcast(hot_keys(counted, key, LONGEST_PLAIN_LIST))
+    hot = F.broadcast(busiest_keys(counted, key, LONGEST_PLAIN_LIST, key_of))
     ranges = rows.join(hot, key, "left_semi").groupBy(key, F.left(order, F.lit(RANGE_PREFIX))).agg(*lists)
     parts = union_all([rows.join(hot, key, "left_anti"), ranges.select(key, *values)])
     whole = (F.concat(listed(value), F.flatten(F.sort_array(F.collect_list(name)))) for name, value in values.items())

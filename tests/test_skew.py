@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelsync.operators.relations import film_members, named_members
-from reelsync.operators.skew import join_salted
+from reelsync.operators.skew import busiest_keys, join_salted
 from reelsync.plans.documents import builds, stages
 from reelsync.sources.parquet import read_catalog
 from reelsync.sqltext import statement
 from tests.compare import assert_matches_sql, assert_rows, rows_of, tuples_of
 from tests.odd_catalog import small_catalog, write_tables
+from tests.test_shuffle_volume import run_watched
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -55,3 +56,11 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
 )
 def test_documents_with_very_long_lists_are_whole_and_in_order(spark, hot_dir, job):
     assert_matches_sql(job(spark, hot_dir), hot_dir, statement(job.__name__))
+
+
+def test_busy_keys_are_counted_exactly_without_shuffling_the_rare_ones(spark):
+    key = "CASE WHEN id % 10 = 0 THEN 'star' WHEN id % 50 = 1 THEN 'extra' ELSE md5(string(id)) END AS key"
+    rows = spark.range(50_000).selectExpr(key)
+    hot, shuffled = run_watched(spark, lambda *_: busiest_keys(rows, "key"), None)
+    assert_rows(hot, [("star", 25), ("extra", 5)])
+    assert shuffled < 8 * 50_000
