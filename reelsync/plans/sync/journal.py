@@ -31,7 +31,7 @@ from reelsync.operators.documents import build_documents
 from reelsync.operators.frames import empty_frame, union_all, union_tagged
 from reelsync.operators.sieves import sieved, with_suspicion, without_keys
 from reelsync.operators.skew import hot_keys, is_small, join_salted, linked_to
-from reelsync.scratch import output_folder, scratch_scope, stage, stage_measured
+from reelsync.scratch import COMPRESSION, output_folder, scratch_scope, stage, stage_measured
 from reelsync.session import concurrently
 from reelsync.sources.cursors import Positions
 from reelsync.sources.indexes import IndexStore, Written
@@ -98,8 +98,9 @@ class JournalSync:
             hit = union_tagged("outcome", {REMOVED: gone, REBUILT: self._owners_of_links_to(gone)})
             # Of the two outcomes, removed sorts last and so prevails.
             hit = hit.groupBy(F.col("entity").alias("index_name"), "id").agg(F.max("outcome").alias("outcome"))
-            stored = self.indexes.read_all().select(*DOCUMENT_KEY)
-            outcomes = self.outcomes.upsert(stored.join(stage(hit), DOCUMENT_KEY)).toDF("entity", "id", "outcome")
+            hit = stage(hit, compression=COMPRESSION)
+            stored = sieved(self.indexes.read_all().select(*DOCUMENT_KEY), DOCUMENT_KEY, hit.select(*DOCUMENT_KEY))
+            outcomes = self.outcomes.upsert(stored.join(hit, DOCUMENT_KEY)).toDF("entity", "id", "outcome")
             removed, rebuilt = (outcomes.where(F.col("outcome") == own) for own in (REMOVED, REBUILT))
             self.deleted_rows.merge(entries, "entry_id")
             concurrently(self.spark, lambda name: self.indexes.delete(name, changed_ids(removed, name)), ENTITIES)

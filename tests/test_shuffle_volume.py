@@ -14,6 +14,7 @@ import pytest
 
 from reelsync.model import FILM, GENRE, INDEXES, PERSON, TABLE_SCHEMAS
 from reelsync.operators import similarity
+from reelsync.operators.documents import build_films
 from reelsync.plans.documents import builds, stages
 from reelsync.plans.monitoring import costs
 from reelsync.plans.network import credits
@@ -27,7 +28,7 @@ from reelsync.sqltext import statement
 from reelsync.streaming import sync
 from reelsync.streaming.runner import replay_log
 from tests.compare import assert_matches_sql, assert_rows, frame_of, plan_of
-from tests.odd_catalog import write_tables
+from tests.odd_catalog import small_catalog, write_tables
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -151,3 +152,23 @@ def test_weights_are_shuffled_as_plain_rows(spark):
 def test_the_credit_graph_is_staged_compressed(spark, small_dir):
     graph = credits.credit_graph(read_catalog(spark, small_dir))
     assert codecs_of([*graph.nodes.inputFiles(), *graph.edges.inputFiles()]) == {"ZSTD"}
+
+
+def test_a_delete_does_not_shuffle_the_keys_of_untouched_documents(spark, tmp_path_factory, tmp_path):
+    # Made-up films whose ids outweigh all else.
+    random, tables = Random(2), small_catalog()
+    films = [random.randbytes(ID_LENGTH // 2).hex() for _ in range(1000)]
+    tables["film"] += [row_of("film", id=film, title="Film") for film in films]
+    catalog = read_catalog(spark, write_tables(tmp_path_factory.mktemp("many_films"), tables))
+    store = IndexStore(spark, str(tmp_path / "indexes"))
+    store.replace(FILM, build_films(catalog))
+    deletes = journal.JournalSync(spark, lambda: catalog, store, str(tmp_path / "state"))
+    entry = row_of("catalog_journal", entry_id=1, table_name="film", action="delete", left_id=films[0])
+
+    def outcomes(spark, _):
+        deletes.sync_deletes(frame_of(spark, [entry], journal.ENTRY))
+        return deletes.outcomes.read()
+
+    rows, shuffled = run_watched(spark, outcomes, None)
+    assert_rows(rows, [(FILM, films[0], journal.REMOVED)])
+    assert shuffled < len(films) * ID_LENGTH / 4
