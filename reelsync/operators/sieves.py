@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelsync.functions.ids import packed, unpacked
+from reelsync.model import TEXT
 from reelsync.operators.digests import digest
 from reelsync.operators.skew import is_small
 
@@ -34,11 +36,14 @@ def sieved(rows: DataFrame, columns: Sequence[str], keys: DataFrame) -> DataFram
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The anti join on the columns of ``keys``. Only the rows that may have a match are shuffled."""
+    """The anti join on the columns of ``keys``. Only the rows that may have a match are shuffled, with packed ids."""
     if is_small(keys) or is_small(rows):
         return rows.join(keys, keys.columns, "left_anti").select(*rows.columns)
     flagged = with_suspicion(rows, keys.columns, keys, "_suspect")
-    cleared = flagged.where("_suspect").join(keys, keys.columns, "left_anti")
+    texts = [name for name in keys.columns if rows.schema[name].dataType == keys.schema[name].dataType == TEXT]
+    short = {name: packed(name) for name in texts}
+    cleared = flagged.where("_suspect").withColumns(short).join(keys.withColumns(short), keys.columns, "left_anti")
+    cleared = cleared.withColumns({name: unpacked(name) for name in texts})
     return flagged.where("NOT _suspect").unionByName(cleared).drop("_suspect")
 
 

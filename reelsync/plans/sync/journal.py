@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.functions.fields import look_up
+from reelsync.functions.ids import packed, unpacked
 from reelsync.model import (
     CATALOG_SCHEMAS,
     CREDIT_TABLES,
@@ -79,7 +80,9 @@ class JournalSync:
             self.link_edits.merge(entries, "entry_id")
             owners = entries.select(F.when(table == "person_role", PERSON).otherwise(FILM), "left_id")
             credited = entries.where(table.isin(*CREDIT_TABLES.values())).select(F.lit(PERSON), "right_id")
-            written = self._rebuild(stage(owners.union(credited).toDF("entity", "id").distinct()), (FILM, PERSON))
+            touched = owners.union(credited).toDF("entity", "id").withColumn("id", packed("id")).distinct()
+            touched = stage(touched.withColumn("id", unpacked("id")), compression=COMPRESSION)
+            written = self._rebuild(touched, (FILM, PERSON))
         self.cursors.save({LINKS: last})
         return written
 

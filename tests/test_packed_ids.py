@@ -10,6 +10,7 @@ import pytest
 from reelsync.functions.ids import packed, unpacked
 from reelsync.model import FILM, PERSON
 from reelsync.operators.cascade import outdated_ids
+from reelsync.operators.sieves import without_keys
 from reelsync.plans.documents import builds, stages
 from reelsync.sources.parquet import read_catalog
 from reelsync.sqltext import statement
@@ -72,3 +73,12 @@ def test_a_cascade_carries_packed_ids(spark, uuid_dirs):
 
     credited = "SELECT DISTINCT film_id AS id FROM {{credit_links}} WHERE person_id IN (SELECT id FROM person)"
     assert_rows(packed_run(spark, films_of_all_persons, uuid_dirs), sql_rows(uuid_dirs[0], credited))
+
+
+def test_edited_links_are_dropped_by_packed_ids(spark, uuid_dirs):
+    def remaining(spark, folder):
+        links = read_catalog(spark, folder).table("film_actor")
+        return without_keys(links, links.where("film_id != 'f1'"))
+
+    kept = "SELECT * FROM film_actor WHERE film_id = 'f1'"
+    assert_rows(packed_run(spark, remaining, uuid_dirs), sql_rows(uuid_dirs[0], kept))
