@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelsync import files
+from reelsync.functions.ids import packed
 from reelsync.model import LONG, TEXT, TIME, record
 from reelsync.operators.frames import empty_frame
 from reelsync.operators.keyed import latest, newer_than
@@ -72,7 +73,7 @@ class StoredTable:
         live = self._live_batches()
         joined = [self._scan(live[1:]), *flags.values()] if live[1:] else flags.values()
         if self.wide and live and not all(map(is_small, joined)) and self._files(live).count() <= MOST_BITS:
-            present = self._present(live, self._scan_places, flags)
+            present = self._present(live, self._scan_places, {flag: self._packed(keys) for flag, keys in flags.items()})
             rows = rows_at(with_places(self._files(live)).drop(SET_ASIDE), present, list(flags))
         else:
             rows = self._present(live, self._scan, flags)
@@ -192,7 +193,11 @@ class StoredTable:
         return self._files(batches).where(F.col(SET_ASIDE).isNull()).drop(SET_ASIDE)
 
     def _scan_places(self, batches: list[Batch]) -> DataFrame:
-        return with_places(self._files(batches)).where(F.col(SET_ASIDE).isNull()).select(*self.key, BATCH_NO, *PLACE)
+        rows = with_places(self._files(batches)).where(F.col(SET_ASIDE).isNull())
+        return self._packed(rows.select(*self.key, BATCH_NO, *PLACE))
+
+    def _packed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: packed(name) for name in self.key if self.schema[name].dataType == TEXT})
 
     def _files(self, batches: list[Batch]) -> DataFrame:
         if not batches:

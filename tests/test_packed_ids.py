@@ -13,6 +13,7 @@ from reelsync.operators.cascade import outdated_ids
 from reelsync.operators.sieves import without_keys
 from reelsync.plans.documents import builds, stages
 from reelsync.sources.parquet import read_catalog
+from reelsync.sources.tables import StoredTable
 from reelsync.sqltext import statement
 from tests.compare import assert_matches_sql, assert_rows, frame_of, sql_rows
 from tests.odd_catalog import small_catalog, write_tables
@@ -82,3 +83,14 @@ def test_edited_links_are_dropped_by_packed_ids(spark, uuid_dirs):
 
     kept = "SELECT * FROM film_actor WHERE film_id = 'f1'"
     assert_rows(packed_run(spark, remaining, uuid_dirs), sql_rows(uuid_dirs[0], kept))
+
+
+def test_replayed_rows_are_matched_by_packed_ids(spark, uuid_dirs, tmp_path_factory):
+    def replayed(spark, folder):
+        persons = read_catalog(spark, folder).person.select("id", "first_name")
+        table = StoredTable(spark, str(tmp_path_factory.mktemp("replayed")), persons.schema, ["id"], wide=True)
+        table.upsert(persons)
+        return table.read(replayed=table.upsert(persons.where("id < '8'")))
+
+    flagged = "SELECT id, first_name, id < '8' AS replayed FROM person"
+    assert_rows(packed_run(spark, replayed, uuid_dirs), sql_rows(uuid_dirs[0], flagged))
