@@ -62,4 +62,18 @@ def rebuild_documents(catalog: Catalog, changed: DataFrame, feeds: Collection[st
 
     Links are narrowed by the affected films, not by the changed members, so a film keeps its whole cast.
     """
-    return build_documents(catalog, index_name, outdated_ids(catalog, changed, feeds, index_name))
+    overlapping = index_name == FILM and {FILM} < set(feeds)
+    searched = _with_links_of_other_films(catalog, changed_ids(changed, FILM)) if overlapping else catalog
+    return build_documents(catalog, index_name, outdated_ids(searched, changed, feeds, index_name))
+
+
+def _with_links_of_other_films(catalog: Catalog, outdated: DataFrame) -> Catalog:
+    """The catalog for a cascade, which need not reach the films that are ``outdated`` anyway.
+
+    If these are most films, as in a first run or a backfill, their links are sieved out where they are read.
+    """
+    if catalog.has_indexes or is_small(outdated) or 2 * outdated.count() < catalog.film.count():
+        return catalog
+    films, known = (rows.select(packed("id").alias("id")) for rows in (catalog.film, outdated))
+    others = stage(films.join(known, "id", "left_anti").select(unpacked("id").alias("id")), compression=COMPRESSION)
+    return catalog.overlaid(lambda _, rows: sieved(rows, ["film_id"], others) if "film_id" in rows.columns else rows)

@@ -27,6 +27,10 @@ class Catalog:
         self.table = cache(load)
         self._fetch = look_up
 
+    @property
+    def has_indexes(self) -> bool:
+        return self._fetch is not None
+
     @property
     def film(self) -> DataFrame:
         return self.table("film")

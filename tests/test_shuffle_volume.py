@@ -14,6 +14,7 @@ import pytest
 
 from reelsync.model import FILM, GENRE, INDEXES, PERSON, TABLE_SCHEMAS
 from reelsync.operators import similarity
+from reelsync.operators.cascade import rebuild_documents
 from reelsync.operators.documents import build_films
 from reelsync.plans.documents import builds, stages
 from reelsync.plans.monitoring import costs
@@ -172,3 +173,15 @@ def test_a_delete_does_not_shuffle_the_keys_of_untouched_documents(spark, tmp_pa
     rows, shuffled = run_watched(spark, outcomes, None)
     assert_rows(rows, [(FILM, films[0], journal.REMOVED)])
     assert shuffled < len(films) * ID_LENGTH / 4
+
+
+def test_a_cascade_skips_the_links_of_films_that_changed_themselves(spark, long_ids_dir):
+    catalog = read_catalog(spark, long_ids_dir)
+    changed = catalog.stamps().where(f"entity != '{FILM}' OR id >= '1'")
+
+    def rebuilt(spark, _):
+        return rebuild_documents(catalog, changed, [FILM, PERSON, GENRE], FILM).select("id")
+
+    rows, shuffled = run_watched(spark, rebuilt, None)
+    assert_matches_sql(rows, long_ids_dir, "SELECT id FROM film")
+    assert shuffled / (LINKS * ID_LENGTH) < 0.5
