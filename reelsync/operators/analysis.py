@@ -7,12 +7,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelsync.functions.terms import postings
 from reelsync.functions.tokens import tokens
 
 FILM_TEXT_FIELDS = ("title", "description")
 
+# Control characters, which no term contains.
+_BETWEEN_ENTRIES, _BETWEEN_FIELDS = "\x01", "\x02"
+
 
 def film_texts(films: DataFrame) -> DataFrame:
     """``(film_id, field, text)`` for each film's title and description."""
@@ -29,6 +33,31 @@ def term_rows(texts: DataFrame, verbatim: Column | bool = False) -> DataFrame:
     return texts.select("*", F.inline(postings("text", verbatim))).drop("text")
 
 
+def entries_as_text(entries: Column, entry: T.StructType) -> Column:
+    """An array of terms with their numbers as one text, which takes far fewer bytes in a shuffle than nested arrays."""
+
+    def text_of(value: Column, kind: T.DataType) -> Column:
+        return F.array_join(value.cast("array<string>"), ",") if isinstance(kind, T.ArrayType) else value.cast("string")
+
+    def joined(own: Column) -> Column:
+        return F.concat_ws(_BETWEEN_FIELDS, *(text_of(own[field.name], field.dataType) for field in entry))
+
+    return F.array_join(F.transform(entries, joined), _BETWEEN_ENTRIES)
+
+
+def entry_rows(rows: DataFrame, column: str, entry: T.StructType) -> DataFrame:
+    """Replace a ``column`` made by ``entries_as_text`` with a row for each entry."""
+
+    def value_of(place: int, field: T.StructField) -> Column:
+        text = F.col("_fields")[place]
+        value = F.split(text, ",") if isinstance(field.dataType, T.ArrayType) else text
+        return value.cast(field.dataType).alias(field.name)
+
+    entries = rows.where(F.col(column) != "").withColumn(column, F.explode(F.split(column, _BETWEEN_ENTRIES)))
+    fields = entries.withColumn("_fields", F.split(column, _BETWEEN_FIELDS))
+    return fields.select(*rows.drop(column).columns, *(value_of(place, field) for place, field in enumerate(entry)))
+
+
 def term_set(text: Column | str) -> Column:
     """The text's distinct terms, ascending."""
     return F.sort_array(postings(text)["term"])

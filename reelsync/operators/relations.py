@@ -14,7 +14,7 @@ from reelsync.operators.catalog import Catalog
 from reelsync.operators.digests import digest, digested, join_digested, join_on_id
 from reelsync.operators.frames import union_all, union_tagged
 from reelsync.operators.ordering import with_ordinals
-from reelsync.operators.skew import LONGEST_PLAIN_LIST, hot_keys, join_in_parts, join_salted, linked_to
+from reelsync.operators.skew import LONGEST_PLAIN_LIST, busiest_keys, hot_keys, join_in_parts, join_salted, linked_to
 from reelsync.scratch import COMPRESSION, stage
 
 # Takes (member_id, name), and may drop rows or add columns. It runs once per name, however many links there are.
@@ -63,7 +63,7 @@ def numbered_members(catalog: Catalog, describe: Describe = lambda names: names)
     has the ``count`` of its equal links taken and is numbered again in ranges.
     """
     links = digested(catalog.links, "film_id")
-    hot = F.broadcast(stage(hot_keys(links, "film_id", LONGEST_PLAIN_LIST)))
+    hot = F.broadcast(stage(busiest_keys(catalog.links, "film_id", LONGEST_PLAIN_LIST, digest)))
     counted = links.join(hot, "film_id", "left_semi").groupBy(*links.columns).count()
     members = named_members(catalog, union_all([links.join(hot, "film_id", "left_anti"), counted]), describe)
 

@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelsync.functions.fields import or_empty
-from reelsync.functions.terms import postings
+from reelsync.functions.terms import POSTINGS, postings
 from reelsync.functions.word_breaks import located_terms
 from reelsync.model import ENTITIES, FILM, INDEXES, INT, PERSON, TEXT, record
-from reelsync.operators.analysis import FILM_TEXT_FIELDS, film_texts, inverse_document_frequency, term_rows
+from reelsync.operators.analysis import (
+    FILM_TEXT_FIELDS,
+    entries_as_text,
+    entry_rows,
+    film_texts,
+    inverse_document_frequency,
+    term_rows,
+)
 from reelsync.operators.catalog import Catalog
 from reelsync.operators.documents import build_documents
 from reelsync.operators.frames import having_key, spread, union_tagged
@@ -59,12 +66,12 @@ def member_term_index(spark: SparkSession, data_dir: str, output_dir: str | None
     """
 
     def analyzed(names: DataFrame) -> DataFrame:
-        return names.select("member_id", postings("name").alias("terms"))
+        return names.select("member_id", entries_as_text(postings("name"), POSTINGS.elementType).alias("terms"))
 
     with scratch_scope(spark):
         members = numbered_members(read_catalog(spark, data_dir), analyzed)
-        rows = members.select("film_id", "path", "ordinal", "member_id", F.inline("terms"))
-        return publish(rows, output_dir, "member_terms")
+        rows = members.select("film_id", "path", "ordinal", "member_id", "terms")
+        return publish(entry_rows(rows, "terms", POSTINGS.elementType), output_dir, "member_terms")
 
 
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
