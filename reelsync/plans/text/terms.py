@@ -109,20 +109,23 @@ def index_postings(catalog: Catalog, index_name: str, analyze: Callable[..., Col
 
     ``ordinal`` is the text's place in an array. A member's name is analyzed once, before it is joined to its credits.
     """
-
-    def analyzed(names: DataFrame) -> DataFrame:
-        return names.dropna().select("member_id", analyze("name").alias("terms"))
-
     terms = analyze("text", is_unstemmed_field()).alias("terms")
     texts = _plain_texts(catalog, index_name).select("id", "field", F.lit(0).alias("ordinal"), terms)
-    if index_name == FILM:
-        members = numbered_members(catalog, analyzed)
-        texts = texts.union(members.select("film_id", F.concat("path", F.lit("_names")), "ordinal", "terms"))
-    elif index_name == PERSON:
+    if index_name == PERSON:
         roles = with_ordinals(_array_elements(catalog, PERSON).groupBy("id", "field", "text").count(), ["text"], ["id"])
         texts = texts.union(roles.select("id", "field", "ordinal", analyze("text")))
     # The outer form keeps Spark from analyzing each text a second time, just to see whether it has any term.
-    return texts.select("id", "field", "ordinal", F.inline_outer("terms")).where(F.col("term").isNotNull())
+    rows = texts.select("id", "field", "ordinal", F.inline_outer("terms")).where(F.col("term").isNotNull())
+    if index_name != FILM:
+        return rows
+    entry = texts.schema["terms"].dataType.elementType
+
+    def analyzed(names: DataFrame) -> DataFrame:
+        return names.dropna().select("member_id", entries_as_text(analyze("name"), entry).alias("terms"))
+
+    members = numbered_members(catalog, analyzed)
+    members = members.select("film_id", F.concat("path", F.lit("_names")).alias("field"), "ordinal", "terms")
+    return rows.union(entry_rows(members, "terms", entry))
 
 
 def is_unstemmed_field() -> Column:

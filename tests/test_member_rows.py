@@ -40,3 +40,8 @@ def test_entries_survive_their_text_form(spark, analyze):
 def test_member_terms_travel_as_text(spark, small_dir, staged_members):
     terms.member_term_index(spark, small_dir)
     assert {type(member.terms) for member in staged_members} == {str}
+
+
+def test_located_terms_travel_as_text(spark, small_dir, staged_members):
+    terms.server_exact_terms(spark, small_dir)
+    assert {type(member.terms) for member in staged_members} == {str}
