@@ -56,11 +56,13 @@ def film_members(catalog: Catalog, describe: Describe = lambda names: names, dis
     return _of_existing_films(catalog, named_members(catalog, digested(catalog.links, "film_id"), describe), distinct)
 
 
-def numbered_members(catalog: Catalog, describe: Describe = lambda names: names) -> DataFrame:
+def numbered_members(catalog: Catalog, describe: Describe = lambda names: names, with_ids: bool = True) -> DataFrame:
     """Like ``film_members``, with each member's ``ordinal`` from 0 within its film and path.
 
     Members are numbered where they meet their film. Only a very long list, which is dealt over several tasks there,
     has the ``count`` of its equal links taken and is numbered again in ranges.
+
+    ``member_id`` is the bulk of a staged row, so a caller that does not need it can turn ``with_ids`` off.
     """
     links = digested(catalog.links, "film_id")
     hot = F.broadcast(stage(busiest_keys(catalog.links, "film_id", LONGEST_PLAIN_LIST, digest)))
@@ -71,9 +73,12 @@ def numbered_members(catalog: Catalog, describe: Describe = lambda names: names)
     ordinal = F.row_number().over(Window.partitionBy("film_id", "_salt", "path").orderBy("member_id")) - 1
     placed = join_in_parts(members.withColumn("member_id", packed("member_id")), films, "film_id", hot)
     placed = placed.withColumn("member_id", unpacked("member_id")).withColumn("ordinal", ordinal)
+    if not with_ids:
+        placed = placed.withColumn("member_id", F.when(F.col("count").isNotNull(), F.col("member_id")))
     placed = stage(placed.withColumn("film_id", F.col("id")).drop("id", "_salt"), compression=COMPRESSION)
     long_lists = with_ordinals(placed.where("count IS NOT NULL").drop("ordinal"), ["member_id"], ["film_id", "path"])
-    return placed.where("count IS NULL").drop("count").unionByName(long_lists)
+    numbered = placed.where("count IS NULL").drop("count").unionByName(long_lists)
+    return numbered if with_ids else numbered.drop("member_id")
 
 
 def film_genres(catalog: Catalog) -> DataFrame:

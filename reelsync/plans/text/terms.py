@@ -123,7 +123,7 @@ def index_postings(catalog: Catalog, index_name: str, analyze: Callable[..., Col
     def analyzed(names: DataFrame) -> DataFrame:
         return names.dropna().select("member_id", entries_as_text(analyze("name"), entry).alias("terms"))
 
-    members = numbered_members(catalog, analyzed)
+    members = numbered_members(catalog, analyzed, with_ids=False)
     members = members.select("film_id", F.concat("path", F.lit("_names")).alias("field"), "ordinal", "terms")
     return rows.union(entry_rows(members, "terms", entry))
 

@@ -10,6 +10,7 @@ from reelsync.functions.word_breaks import located_terms
 from reelsync.operators import analysis, relations
 from reelsync.plans.text import terms
 from reelsync.scratch import stage
+from reelsync.sources.parquet import read_catalog
 from tests.compare import assert_rows, frame_of, rows_of
 
 
@@ -45,3 +46,15 @@ def test_member_terms_travel_as_text(spark, small_dir, staged_members):
 def test_located_terms_travel_as_text(spark, small_dir, staged_members):
     terms.server_exact_terms(spark, small_dir)
     assert {type(member.terms) for member in staged_members} == {str}
+
+
+def test_the_term_table_stages_no_member_ids(spark, small_dir, staged_members):
+    terms.term_table(spark, small_dir)
+    assert {member.member_id for member in staged_members} == {None}
+
+
+def test_long_lists_keep_their_order_without_ids(spark, small_dir, monkeypatch):
+    catalog = read_catalog(spark, small_dir)
+    expected = rows_of(relations.numbered_members(catalog).drop("member_id"))
+    monkeypatch.setattr(relations, "LONGEST_PLAIN_LIST", 2)
+    assert_rows(relations.numbered_members(catalog, with_ids=False), expected)
