@@ -69,13 +69,14 @@ def numbered_members(catalog: Catalog, describe: Describe = lambda names: names,
     counted = links.join(hot, "film_id", "left_semi").groupBy(*links.columns).count()
     members = named_members(catalog, union_all([links.join(hot, "film_id", "left_anti"), counted]), describe)
 
-    films = catalog.film.select("id").distinct().withColumn("film_id", digest("id"))
-    ordinal = F.row_number().over(Window.partitionBy("film_id", "_salt", "path").orderBy("member_id")) - 1
+    films = catalog.film.select(packed("id").alias("id")).distinct().withColumn("film_id", digest(unpacked("id")))
+    ordinal = F.row_number().over(Window.partitionBy("film_id", "_salt", "path").orderBy(unpacked("member_id"))) - 1
     placed = join_in_parts(members.withColumn("member_id", packed("member_id")), films, "film_id", hot)
-    placed = placed.withColumn("member_id", unpacked("member_id")).withColumn("ordinal", ordinal)
+    placed = placed.withColumn("ordinal", ordinal)
     if not with_ids:
         placed = placed.withColumn("member_id", F.when(F.col("count").isNotNull(), F.col("member_id")))
     placed = stage(placed.withColumn("film_id", F.col("id")).drop("id", "_salt"), compression=COMPRESSION)
+    placed = placed.withColumns({name: unpacked(name) for name in ("film_id", "member_id")})
     long_lists = with_ordinals(placed.where("count IS NOT NULL").drop("ordinal"), ["member_id"], ["film_id", "path"])
     numbered = placed.where("count IS NULL").drop("count").unionByName(long_lists)
     return numbered if with_ids else numbered.drop("member_id")

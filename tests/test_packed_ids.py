@@ -5,11 +5,13 @@ from __future__ import annotations
 from random import Random
 from uuid import UUID
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelsync.functions.ids import packed, unpacked
 from reelsync.model import FILM, PERSON
 from reelsync.operators.cascade import outdated_ids
+from reelsync.operators.relations import numbered_members
 from reelsync.operators.sieves import without_keys
 from reelsync.plans.documents import builds, stages
 from reelsync.sources.parquet import read_catalog
@@ -94,3 +96,10 @@ def test_replayed_rows_are_matched_by_packed_ids(spark, uuid_dirs, tmp_path_fact
 
     flagged = "SELECT id, first_name, id < '8' AS replayed FROM person"
     assert_rows(packed_run(spark, replayed, uuid_dirs), sql_rows(uuid_dirs[0], flagged))
+
+
+def test_numbered_members_are_staged_with_packed_ids(spark, uuid_dirs):
+    files = numbered_members(read_catalog(spark, uuid_dirs[0])).inputFiles()
+    staged = [row for path in files for row in pq.read_table(path.removeprefix("file://")).to_pylist()]
+    assert len(staged) > LINKS
+    assert max(len(row[name]) for row in staged for name in ("film_id", "member_id")) == 17
