@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelsync.functions.ids import packed, unpacked
 from reelsync.operators.skew import busiest_keys, is_small, join_salted
 
 # Among a billion ids, the odds that any two share a digest are below one in a hundred billion.
@@ -25,8 +26,8 @@ def join_digested(
     many: DataFrame, one: DataFrame, key: str, hot: DataFrame | None = None, distinct: bool = False
 ) -> DataFrame:
     """An inner ``join_salted`` in which ``many`` and ``hot`` have the digest as ``key``, and the result the id."""
-    keyed = digested(one.withColumn("_id", F.col(key)), key)
-    return join_salted(many, keyed, key, hot=hot, distinct=distinct).withColumn(key, F.col("_id")).drop("_id")
+    keyed = digested(one.withColumn("_id", packed(key)), key)
+    return join_salted(many, keyed, key, hot=hot, distinct=distinct).withColumn(key, unpacked("_id")).drop("_id")
 
 
 def join_on_id(many: DataFrame, one: DataFrame, key: str, distinct: bool = False) -> DataFrame:

@@ -14,7 +14,7 @@ from reelsync.operators.catalog import Catalog
 from reelsync.operators.digests import digest, digested, join_digested, join_on_id
 from reelsync.operators.frames import union_all, union_tagged
 from reelsync.operators.ordering import with_ordinals
-from reelsync.operators.skew import LONGEST_PLAIN_LIST, busiest_keys, hot_keys, join_in_parts, join_salted, linked_to
+from reelsync.operators.skew import LONGEST_PLAIN_LIST, busiest_keys, join_in_parts, join_salted, linked_to
 from reelsync.scratch import COMPRESSION, stage
 
 # Takes (member_id, name), and may drop rows or add columns. It runs once per name, however many links there are.
@@ -98,6 +98,6 @@ def role_titles(catalog: Catalog) -> DataFrame:
 def _of_existing_films(catalog: Catalog, members: DataFrame, distinct: bool = False) -> DataFrame:
     """The members whose ``film_id`` is the digest of a film's id, with that id in its place."""
     films = catalog.film.select(F.col("id").alias("film_id")).distinct()
-    hot = hot_keys(digested(catalog.links, "film_id"), "film_id")
+    hot = busiest_keys(catalog.links, "film_id", key_of=digest)
     found = join_digested(members.withColumn("member_id", packed("member_id")), films, "film_id", hot, distinct)
     return found.withColumn("member_id", unpacked("member_id")).select(*members.columns)

@@ -11,6 +11,7 @@ import pytest
 from reelsync.functions.ids import packed, unpacked
 from reelsync.model import FILM, PERSON
 from reelsync.operators.cascade import outdated_ids
+from reelsync.operators.digests import join_on_id
 from reelsync.operators.relations import numbered_members
 from reelsync.operators.sieves import without_keys
 from reelsync.plans.documents import builds, stages
@@ -103,3 +104,13 @@ def test_numbered_members_are_staged_with_packed_ids(spark, uuid_dirs):
     staged = [row for path in files for row in pq.read_table(path.removeprefix("file://")).to_pylist()]
     assert len(staged) > LINKS
     assert max(len(row[name]) for row in staged for name in ("film_id", "member_id")) == 17
+
+
+def test_the_rows_that_links_point_at_carry_packed_ids(spark, uuid_dirs):
+    def credited(spark, folder):
+        catalog = read_catalog(spark, folder)
+        links, persons = catalog.table("film_actor").select("person_id"), catalog.person.selectExpr("id AS person_id")
+        return join_on_id(links, persons, "person_id")
+
+    existing = "SELECT person_id FROM film_actor WHERE person_id IN (SELECT id FROM person)"
+    assert_rows(packed_run(spark, credited, uuid_dirs), sql_rows(uuid_dirs[0], existing))
