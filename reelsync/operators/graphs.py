@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsync.scratch import stage, stage_counted
+from reelsync.scratch import COMPRESSION, stage, stage_counted
+from reelsync.session import send_code_with_tasks
 
 # While the hash stays the same, a winning node keeps winning, which swallows a closely knit graph fastest.
 STEPS_WITH_ONE_HASH = 6
@@ -13,6 +18,12 @@ STEPS_WITH_ONE_HASH = 6
 NEIGHBOURS_PER_ROW = 1000
 ITERATIONS_PER_CHECKPOINT = 5
 
+# Nodes whose numbers differ only in so many last bits form a block, within which one byte tells them apart.
+BLOCK_BITS = 7
+# A task adds up about so many shares at a time, which bounds its memory.
+SHARES_AT_ONCE = 4_000_000
+_BLOCK_SUMS = "block long, places array<tinyint>, sums array<double>"
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge as ``(node, neighbour)`` in both directions."""
@@ -52,28 +63,55 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     A node's neighbours are kept in rows of bounded length, and the row's number is part of the join key.
     So an iteration joins one row per node rather than per edge, and a hub is spread over many tasks.
+    Each task adds up the shares that it sends to the same node, and shuffles the sums in a row per block of nodes.
     """
+    send_code_with_tasks()
     arcs = both_ways(edges)
     degrees, node_count = stage_counted(arcs.groupBy("node").agg(F.count("*").alias("degree")))
     parts = F.ceil(F.col("degree") / NEIGHBOURS_PER_ROW)
     parted = arcs.join(degrees, "node").withColumn("part", F.pmod(F.xxhash64("neighbour"), parts))
-    adjacency = stage(parted.groupBy("node", "part").agg(F.collect_list("neighbour").alias("neighbours")))
+    adjacency = parted.groupBy("node", "part", "degree").agg(F.collect_list("neighbour").alias("neighbours"))
+    adjacency = stage(adjacency, compression=COMPRESSION)
+    hubs = stage(degrees.where(parts > 1).select("node", parts.alias("parts")))
 
     even_share = 1 / max(node_count, 1)
-    score = (1 - damping) * even_share + damping * F.sum("share")
-    scores = degrees.withColumn("score", F.lit(even_share))
+    score = (1 - damping) * even_share + damping * F.sum("sums")
+    node = F.shiftleft("block", BLOCK_BITS) + F.col("places")
+    scores = degrees.select("node", F.lit(even_share).alias("score"))
     for done in range(iterations):
         if done and done % ITERATIONS_PER_CHECKPOINT == 0:
             scores = stage(scores)
-        shares = scores.select(
-            "node",
-            F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
-            (F.col("score") / F.col("degree")).alias("share"),
-        )
-        received = shares.join(adjacency, ["node", "part"]).select(F.explode("neighbours").alias("node"), "share")
-        # Every neighbour sends one share, so counting them gives the degree without another join.
-        scores = received.groupBy("node").agg(F.count("*").alias("degree"), score.alias("score"))
-    return scores
+        part = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
+        senders = scores.join(hubs, "node", "left").withColumn("part", part).join(adjacency, ["node", "part"])
+        shares = senders.select("neighbours", (F.col("score") / F.col("degree")).alias("share"))
+        blocks = shares.mapInArrow(_summed_shares, _BLOCK_SUMS).repartition("block")
+        received = blocks.select("block", F.inline(F.arrays_zip("places", "sums")))
+        scores = received.groupBy("block", "places").agg(score.alias("score")).select(node.alias("node"), "score")
+    return degrees.join(scores, "node")
+
+
+def _summed_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn rows of ``(neighbours, share)`` into the sums that the neighbours receive."""
+    nodes, shares, held = [], [], 0
+    for batch in batches:
+        neighbours = batch["neighbours"]
+        nodes.append(neighbours.flatten().to_numpy())
+        shares.append(np.repeat(batch["share"].to_numpy(), neighbours.value_lengths().to_numpy()))
+        held += len(nodes[-1])
+        if held >= SHARES_AT_ONCE:
+            yield _block_sums(np.concatenate(nodes), np.concatenate(shares))
+            nodes, shares, held = [], [], 0
+    if held:
+        yield _block_sums(np.concatenate(nodes), np.concatenate(shares))
+
+
+def _block_sums(nodes: np.ndarray, shares: np.ndarray) -> pa.RecordBatch:
+    distinct, owners = np.unique(nodes, return_inverse=True)
+    blocks, starts = np.unique(distinct >> BLOCK_BITS, return_index=True)
+    bounds = np.append(starts, len(distinct)).astype(np.int32)
+    places = pa.ListArray.from_arrays(bounds, (distinct % 2**BLOCK_BITS).astype(np.int8))
+    sums = pa.ListArray.from_arrays(bounds, np.bincount(owners, shares))
+    return pa.record_batch({"block": blocks.astype(np.int64), "places": places, "sums": sums})
 
 
 def _by_hash(node: str, seed: int) -> Column:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from reelsync.model import FILM, PERSON
 from reelsync.operators.catalog import Catalog
-from reelsync.operators.digests import digested
+from reelsync.operators.digests import digest, digested
 from reelsync.operators.frames import union_tagged
 from reelsync.operators.graphs import connected_components, page_rank
 from reelsync.operators.overlap import most_overlapping
-from reelsync.operators.skew import hot_keys, join_salted
+from reelsync.operators.skew import busiest_keys, join_salted
 from reelsync.scratch import COMPRESSION, stage
 from reelsync.sources.parquet import read_catalog
 
@@ -43,8 +43,9 @@ def credit_graph(catalog: Catalog) -> CreditGraph:
     films = nodes.where(F.col("entity") == FILM).selectExpr("id AS film_id", "node AS a")
     persons = nodes.where(F.col("entity") == PERSON).where("NOT placeholder").selectExpr("id AS person_id", "node AS b")
     links = digested(catalog.credits.drop("path"), "film_id", "person_id")
-    credits = join_salted(links, digested(persons, "person_id"), "person_id").select("film_id", "b")
-    edges = join_salted(credits, digested(films, "film_id"), "film_id", hot=hot_keys(links, "film_id"), distinct=True)
+    hot_films, hot_persons = (busiest_keys(catalog.credits, key, key_of=digest) for key in ("film_id", "person_id"))
+    credits = join_salted(links, digested(persons, "person_id"), "person_id", hot=hot_persons).select("film_id", "b")
+    edges = join_salted(credits, digested(films, "film_id"), "film_id", hot=hot_films, distinct=True)
     return CreditGraph(nodes.drop("placeholder"), stage(edges.select("a", "b"), compression=COMPRESSION))
 
 

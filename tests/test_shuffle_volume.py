@@ -9,11 +9,12 @@ from datetime import UTC, datetime
 from pathlib import Path
 from random import Random
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from reelsync.model import FILM, GENRE, INDEXES, PERSON, TABLE_SCHEMAS
-from reelsync.operators import similarity
+from reelsync.operators import graphs, similarity
 from reelsync.operators.cascade import rebuild_documents
 from reelsync.operators.documents import build_films
 from reelsync.plans.documents import builds, stages
@@ -185,3 +186,29 @@ def test_a_cascade_skips_the_links_of_films_that_changed_themselves(spark, long_
     rows, shuffled = run_watched(spark, rebuilt, None)
     assert_matches_sql(rows, long_ids_dir, "SELECT id FROM film")
     assert shuffled / (LINKS * ID_LENGTH) < 0.5
+
+
+def ranked(spark, pairs, iterations):
+    """The bytes that PageRank shuffles for the edges. Its scores must be those of a plain computation."""
+    edges = stage(frame_of(spark, pairs, "a long, b long"))
+    rows, shuffled = run_watched(spark, lambda *_: graphs.page_rank(edges, iterations, 0.85), None)
+    nodes, ends, degrees = np.unique(np.ravel(pairs), return_inverse=True, return_counts=True)
+    others, scores = ends.reshape(-1, 2)[:, ::-1].ravel(), np.full(len(nodes), 1 / len(nodes))
+    for _ in range(iterations):
+        scores = 0.15 / len(nodes) + 0.85 * np.bincount(ends, (scores / degrees)[others])
+    found = rows.toArrow().sort_by("node").to_pydict()
+    assert found == {"node": list(nodes), "degree": list(degrees), "score": pytest.approx(list(scores), rel=1e-9)}
+    return shuffled
+
+
+def test_an_iteration_of_page_rank_shuffles_few_bytes_per_edge(spark):
+    random = Random(3)
+    pairs = sorted({(random.randrange(4000), random.randrange(4000, 8000)) for _ in range(40_000)})
+    assert (ranked(spark, pairs, 3) - ranked(spark, pairs, 1)) / 2 < 20 * len(pairs)
+
+
+def test_page_rank_adds_up_shares_in_portions(spark, monkeypatch, set_conf):
+    monkeypatch.setattr(graphs, "SHARES_AT_ONCE", 50)
+    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+    hub = [(2**40, node) for node in range(-1200, 1200)]
+    ranked(spark, hub + [(node, node + 1) for node in range(-300, 300)], 2)
