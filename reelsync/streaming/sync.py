@@ -8,19 +8,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelsync import scratch
 from reelsync.model import CATALOG_SCHEMAS, ENTITIES, FILM, LOG_SCHEMAS
 from reelsync.operators.cascade import affected_indexes, outdated_ids
 from reelsync.operators.catalog import Catalog
 from reelsync.operators.documents import build_documents
 from reelsync.operators.relations import member_entity
 from reelsync.operators.sieves import sieved
-from reelsync.scratch import COMPRESSION, output_folder, stage
+from reelsync.scratch import COMPRESSION, output_folder
 from reelsync.session import concurrently
 from reelsync.sources.indexes import IndexStore
 from reelsync.sources.parquet import check_schemas, read_catalog
 from reelsync.sources.tables import StoredTable
 from reelsync.streaming.runner import replay_log, run_to_end
 
+# What a batch stages is full of ids.
+stage = partial(scratch.stage, compression=COMPRESSION)
+
 
 class StreamingSync:
     """Lays the newest edit of each row over a catalog snapshot, and rebuilds the documents that a batch touches."""
@@ -48,7 +52,7 @@ class StreamingSync:
         """The stored edits of these films and their members, and few others, so that no batch copies the history."""
         members = sieved(snapshot.focused("film", films).links, ["film_id"], films)
         used = films.select(F.lit(FILM).alias("entity"), "id").union(members.select(member_entity(), "member_id"))
-        return stage(sieved(self.edits.read(), ["entity", "id"], used), compression=COMPRESSION)
+        return stage(sieved(self.edits.read(), ["entity", "id"], used))
 
 
 def streaming_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
