streaming_sync: stop rescanning the link tables in every batch

Symptom: Each micro-batch read the credit tables twelve times, although edits change no link.
Evidence: Eight of those scans only searched for hot keys, one only picked the members' edits, and two selected the same persons' credits.
Fix: Count hot keys once per stream, select the credits of a batch's persons and of its films once each, and build edited persons and genres from their edits.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1711 -> 1455 s, shuffle 3.75 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 11.93 -> 7.44 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 272 -> 272 MB; at 6 GB of input CPU 8370 -> 5842 s, shuffle 27.02 -> 25.64 GB, spill 0.00 -> 0.00 GB, read 93.70 -> 43.92 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 366 -> 366 MB; with hot keys, at 1 GB of input CPU 1830 -> 1641 s, shuffle 3.22 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 10.87 -> 7.82 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 358 -> 290 MB.

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.functions.ids import packed, unpacked
-from reelsync.model import ENTITY_TABLES, FILM, GENRE, PERSON
+from reelsync.model import CREDIT_TABLES, ENTITY_TABLES, FILM, GENRE, PERSON
+from reelsync.operators.busy import BusyIds, hot_finder
 from reelsync.operators.catalog import Catalog
 from reelsync.operators.digests import join_on_id
 from reelsync.operators.documents import build_documents
@@ -22,7 +23,16 @@ def changed_ids(changed: DataFrame, entity: str) -> DataFrame:
     return changed.where(F.col("entity") == entity).select("id")
 
 
-def links_to_changed(catalog: Catalog, changed: DataFrame, entity: str) -> DataFrame:
+def with_credits_of_changed(catalog: Catalog, changed: DataFrame) -> Catalog:
+    """The catalog for the changed persons' documents and their cascade, which then share one scan of the credits."""
+    if catalog.has_indexes or is_small(catalog.credits):
+        return catalog
+    own = stage(sieved(catalog.credits, ["person_id"], changed_ids(changed, PERSON)), compression=COMPRESSION)
+    tables = {name: own.where(F.col("path") == path).drop("path") for path, name in CREDIT_TABLES.items()}
+    return catalog.overlaid(lambda name, rows: tables.get(name, rows))
+
+
+def links_to_changed(catalog: Catalog, changed: DataFrame, entity: str, busy: BusyIds | None = None) -> DataFrame:
     """``(film_id, member_id)`` for each link to a changed person, or to a changed genre."""
     ids = changed_ids(changed, entity)
     near = catalog.focused(ENTITY_TABLES[entity], ids)
@@ -31,16 +41,16 @@ def links_to_changed(catalog: Catalog, changed: DataFrame, entity: str) -> DataF
     if is_small(ids):
         return linked_to(links, "member_id", ids)
     suspects = sieved(links, ["member_id"], ids).withColumn("film_id", packed("film_id"))
-    found = join_on_id(suspects, ids.toDF("member_id").distinct(), "member_id")
+    found = join_on_id(suspects, ids.toDF("member_id").distinct(), "member_id", find_hot=hot_finder(busy, entity))
     return found.select(unpacked("film_id").alias("film_id"), "member_id")
 
 
-def film_hits(catalog: Catalog, changed: DataFrame, feeds: Collection[str]) -> DataFrame:
+def film_hits(catalog: Catalog, changed: DataFrame, feeds: Collection[str], busy: BusyIds | None = None) -> DataFrame:
     """``(entity, id)`` for each way in which a change of one of the feeds reaches a film id."""
     hits = {FILM: changed_ids(changed, FILM)} if FILM in feeds else {}
     for entity in (PERSON, GENRE):
         if entity in feeds:
-            hits[entity] = links_to_changed(catalog, changed, entity).select(F.col("film_id").alias("id"))
+            hits[entity] = links_to_changed(catalog, changed, entity, busy).select(F.col("film_id").alias("id"))
     return union_tagged("entity", hits)
 
 
@@ -49,11 +59,13 @@ def affected_indexes(feeds: Collection[str]) -> list[str]:
     return [FILM, *(entity for entity in (PERSON, GENRE) if entity in feeds)] if feeds else []
 
 
-def outdated_ids(catalog: Catalog, changed: DataFrame, feeds: Collection[str], index_name: str) -> DataFrame:
+def outdated_ids(
+    catalog: Catalog, changed: DataFrame, feeds: Collection[str], index_name: str, busy: BusyIds | None = None
+) -> DataFrame:
     """The ids of those documents of one index that the ``changed`` rows of the feeds make outdated."""
     if index_name != FILM or set(feeds) == {FILM}:
         return changed_ids(changed, index_name)
-    films = film_hits(catalog, changed, feeds).select(packed("id").alias("id")).distinct()
+    films = film_hits(catalog, changed, feeds, busy).select(packed("id").alias("id")).distinct()
     return stage(films.select(unpacked("id").alias("id")), compression=COMPRESSION)
 
 

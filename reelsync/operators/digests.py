@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.functions.ids import packed, unpacked
-from reelsync.operators.skew import busiest_keys, is_small, join_salted
+from reelsync.operators.skew import ROWS_PER_PART, FindHot, busiest_keys, is_small, join_salted
 
 # Among a billion ids, the odds that any two share a digest are below one in a hundred billion.
 DIGEST_BYTES = 12
@@ -30,8 +30,10 @@ def join_digested(
     return join_salted(many, keyed, key, hot=hot, distinct=distinct).withColumn(key, unpacked("_id")).drop("_id")
 
 
-def join_on_id(many: DataFrame, one: DataFrame, key: str, distinct: bool = False) -> DataFrame:
+def join_on_id(
+    many: DataFrame, one: DataFrame, key: str, distinct: bool = False, find_hot: FindHot = busiest_keys
+) -> DataFrame:
     """An inner ``join_salted`` on a text id, which only the rows of ``one`` carry through the shuffle."""
     if is_small(one) or is_small(many):
         return join_salted(many, one, key, distinct=distinct)
-    return join_digested(digested(many, key), one, key, busiest_keys(many, key, key_of=digest), distinct)
+    return join_digested(digested(many, key), one, key, find_hot(many, key, ROWS_PER_PART, digest), distinct)

@@ -13,24 +13,31 @@ from pyspark.sql import functions as F
 
 from reelsync.functions.fields import document_json, full_name, or_empty
 from reelsync.model import CREDIT_KINDS, ENTITIES, ENTITY_TABLES, FILM, GENRE, INDEXES, MEMBER_PATHS, PERSON
+from reelsync.operators.busy import BusyIds, hot_finder
 from reelsync.operators.catalog import Catalog
 from reelsync.operators.digests import digest, digested
 from reelsync.operators.frames import having_key, union_tagged
 from reelsync.operators.relations import member_entity, named_members, role_titles
 from reelsync.operators.sieves import sieved
-from reelsync.operators.skew import is_small, sorted_lists
+from reelsync.operators.skew import FindHot, busiest_keys, is_small, sorted_lists
 from reelsync.scratch import stage
 
 # Gives the form of an id column by which arrays are gathered and attached.
 KeyOf = Callable[[str], Column]
 
 
-def member_arrays(catalog: Catalog, links: DataFrame, key_of: KeyOf = F.col) -> DataFrame:
-    """Per ``film_id``, one array of ``(id, name)`` for each path, ascending by id, all in one shuffle."""
+def member_arrays(
+    catalog: Catalog, links: DataFrame, key_of: KeyOf = F.col, busy: BusyIds | None = None, ids: DataFrame | None = None
+) -> DataFrame:
+    """Per ``film_id``, one array of ``(id, name)`` for each path, ascending by id, all in one shuffle.
+
+    If the links are those of the films in ``ids``, no other ``busy`` film is searched for among them.
+    """
     member = F.struct(F.col("member_id").alias("id"), "name")
     arrays = {path: _on_path(path, member) for path in MEMBER_PATHS}
-    members = named_members(catalog, links.withColumn("film_id", key_of("film_id")))
-    return sorted_lists(members, "film_id", "member_id", arrays, counted=links, key_of=key_of)
+    members = named_members(catalog, links.withColumn("film_id", key_of("film_id")), busy=busy)
+    find_hot = hot_finder(busy, FILM, ids)
+    return sorted_lists(members, "film_id", "member_id", arrays, counted=links, key_of=key_of, find_hot=find_hot)
 
 
 def role_arrays(roles: DataFrame) -> DataFrame:
@@ -38,17 +45,18 @@ def role_arrays(roles: DataFrame) -> DataFrame:
     return roles.groupBy("person_id").agg(F.sort_array(F.collect_list("role")).alias("roles"))
 
 
-def film_arrays(credits: DataFrame, key_of: KeyOf = F.col) -> DataFrame:
+def film_arrays(credits: DataFrame, key_of: KeyOf = F.col, find_hot: FindHot = busiest_keys) -> DataFrame:
     """Per ``person_id``, the ascending film ids of each kind of credit, repeats included."""
     arrays = {f"films_as_{kind}": _on_path(path, F.col("film_id")) for path, kind in CREDIT_KINDS.items()}
     keyed = credits.withColumn("person_id", key_of("person_id"))
-    return sorted_lists(keyed, "person_id", "film_id", arrays, counted=credits, key_of=key_of)
+    return sorted_lists(keyed, "person_id", "film_id", arrays, counted=credits, key_of=key_of, find_hot=find_hot)
 
 
-def filmographies(credits: DataFrame, key_of: KeyOf = F.col) -> DataFrame:
+def filmographies(credits: DataFrame, key_of: KeyOf = F.col, find_hot: FindHot = busiest_keys) -> DataFrame:
     """Per ``person_id``, the distinct ``film_ids`` of all kinds of credit, ascending."""
     keyed = credits.withColumn("person_id", key_of("person_id"))
-    return sorted_lists(keyed, "person_id", "film_id", {"film_ids": F.col("film_id")}, F.collect_set, credits, key_of)
+    arrays = {"film_ids": F.col("film_id")}
+    return sorted_lists(keyed, "person_id", "film_id", arrays, F.collect_set, credits, key_of, find_hot)
 
 
 def attach_arrays(rows: DataFrame, arrays: DataFrame, key_of: KeyOf = F.col) -> DataFrame:
@@ -58,18 +66,32 @@ def attach_arrays(rows: DataFrame, arrays: DataFrame, key_of: KeyOf = F.col) ->
     return joined.withColumns({name: or_empty(name) for name in names})
 
 
-def assemble_films(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
-    """Each film's own columns with its four member arrays; only for the films in ``ids``, if given."""
+def links_of_films(catalog: Catalog, ids: DataFrame) -> DataFrame:
+    """All links of the films in ``ids``, and perhaps some others."""
+    links = sieved(catalog.links, ["film_id"], ids.select("id"))
+    # Once staged, the links of a few films are broadcast to the scan of persons instead of shuffling it.
+    return stage(links) if is_small(ids) else links
+
+
+def assemble_films(
+    catalog: Catalog, ids: DataFrame | None = None, busy: BusyIds | None = None, links: DataFrame | None = None
+) -> DataFrame:
+    """Each film's own columns with its four member arrays; only for the films in ``ids``, if given.
+
+    A caller that already has their ``links_of_films`` passes them as ``links``.
+    """
     catalog = catalog.focused("film", ids)
-    links = catalog.links
-    if ids is not None:
-        links = sieved(links, ["film_id"], ids.select("id"))
-        # Once staged, the links of a few films are broadcast to the scan of persons instead of shuffling it.
-        links = stage(links) if is_small(ids) else links
+    if ids is None:
+        links = catalog.links
+    else:
+        if links is None:
+            links = links_of_films(catalog, ids)
+            # The links of a few films are cheaper to count than the whole catalog.
+            busy = None if is_small(ids) else busy
         for entity in (PERSON, GENRE):
             members = links.where(member_entity() == entity).selectExpr("member_id AS id")
             catalog = catalog.focused(ENTITY_TABLES[entity], members, links=False)
-    return _with_arrays(catalog.film, ids, member_arrays(catalog, links, digest))
+    return _with_arrays(catalog.film, ids, member_arrays(catalog, links, digest, busy, ids))
 
 
 def assemble_persons(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
@@ -77,16 +99,18 @@ def assemble_persons(catalog: Catalog, ids: DataFrame | None = None) -> DataFram
     return _persons_with(catalog, ids, film_arrays)
 
 
-def build_films(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
+def build_films(
+    catalog: Catalog, ids: DataFrame | None = None, busy: BusyIds | None = None, links: DataFrame | None = None
+) -> DataFrame:
     """Film documents, each with all its members; only for the films in ``ids``, if given."""
     names = {f"{path}_names": F.array_compact(f"{path}.name") for path in MEMBER_PATHS}
-    films = assemble_films(catalog, ids).withColumns({"rating": F.col("rating").cast("double"), **names})
+    films = assemble_films(catalog, ids, busy, links).withColumns({"rating": F.col("rating").cast("double"), **names})
     return films.select(*INDEXES[FILM].schema.names)
 
 
-def build_persons(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
+def build_persons(catalog: Catalog, ids: DataFrame | None = None, busy: BusyIds | None = None) -> DataFrame:
     """Person documents; only for the persons in ``ids``, if given. Credits of absent films count too."""
-    persons = _persons_with(catalog, ids, filmographies)
+    persons = _persons_with(catalog, ids, filmographies, busy)
     return persons.select("id", full_name().alias("full_name"), "roles", "film_ids", F.col("birth_day").cast("string"))
 
 
@@ -95,9 +119,13 @@ def build_genres(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
     return _rows_of(catalog.focused("genre", ids).genre, ids).select("id", F.col("title").alias("name"), "description")
 
 
-def build_documents(catalog: Catalog, entity: str, ids: DataFrame | None = None) -> DataFrame:
-    """The documents of one index."""
-    return {FILM: build_films, PERSON: build_persons, GENRE: build_genres}[entity](catalog, ids)
+def build_documents(
+    catalog: Catalog, entity: str, ids: DataFrame | None = None, busy: BusyIds | None = None
+) -> DataFrame:
+    """The documents of one index. Builds that share ``busy`` do not each search the links for hot keys."""
+    if entity == GENRE:
+        return build_genres(catalog, ids)
+    return {FILM: build_films, PERSON: build_persons}[entity](catalog, ids, busy)
 
 
 def build_all(catalog: Catalog) -> dict[str, DataFrame]:
@@ -113,13 +141,17 @@ def route(documents: Mapping[str, DataFrame]) -> DataFrame:
     return union_tagged("index_name", texts)
 
 
-def _persons_with(catalog: Catalog, ids: DataFrame | None, list_films: Callable[..., DataFrame]) -> DataFrame:
+def _persons_with(
+    catalog: Catalog, ids: DataFrame | None, list_films: Callable[..., DataFrame], busy: BusyIds | None = None
+) -> DataFrame:
     catalog = catalog.focused("person", ids)
     roles, credits = role_titles(catalog), catalog.credits
     if ids is not None:
         roles, credits = (sieved(links, ["person_id"], ids.select("id")) for links in (roles, credits))
-        credits = stage(credits) if is_small(ids) and not is_small(credits) else credits
-    return _with_arrays(catalog.person, ids, role_arrays(digested(roles, "person_id")), list_films(credits, digest))
+        if is_small(ids) and not is_small(credits):
+            credits, busy = stage(credits), None
+    films = list_films(credits, digest, hot_finder(busy, PERSON, ids))
+    return _with_arrays(catalog.person, ids, role_arrays(digested(roles, "person_id")), films)
 
 
 def _with_arrays(table: DataFrame, ids: DataFrame | None, *arrays: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelsync.functions.fields import full_name
 from reelsync.functions.ids import packed, unpacked
 from reelsync.model import GENRE, PERSON
+from reelsync.operators.busy import BusyIds, hot_finder
 from reelsync.operators.catalog import Catalog
 from reelsync.operators.digests import digest, digested, join_digested, join_on_id
 from reelsync.operators.frames import union_all, union_tagged
@@ -41,14 +42,20 @@ def member_entity(path: str = "path") -> Column:
     return F.when(F.col(path) == "genres", GENRE).otherwise(PERSON)
 
 
-def named_members(catalog: Catalog, links: DataFrame, describe: Describe = lambda names: names) -> DataFrame:
+def named_members(
+    catalog: Catalog, links: DataFrame, describe: Describe = lambda names: names, busy: BusyIds | None = None
+) -> DataFrame:
     """Add each link's ``name``. Repeated links stay, and links to absent persons or genres vanish.
 
     Genres are joined apart from persons, so that their few, very frequent ids need no shuffle.
     """
+
+    def named(entity: str, own: DataFrame, names: DataFrame) -> DataFrame:
+        return join_on_id(own, describe(names), "member_id", find_hot=hot_finder(busy, entity))
+
     is_genre = F.col("path") == "genres"
-    persons = join_on_id(links.where(~is_genre), describe(person_names(catalog)), "member_id")
-    return persons.unionByName(join_on_id(links.where(is_genre), describe(genre_names(catalog)), "member_id"))
+    persons = named(PERSON, links.where(~is_genre), person_names(catalog))
+    return persons.unionByName(named(GENRE, links.where(is_genre), genre_names(catalog)))
 
 
 def film_members(catalog: Catalog, describe: Describe = lambda names: names, distinct: bool = False) -> DataFrame:

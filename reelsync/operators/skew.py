@@ -19,6 +19,9 @@ MOST_PARTS = 4096
 # A list of more values is sorted in ranges, one for each beginning of so many characters.
 LONGEST_PLAIN_LIST, RANGE_PREFIX = 2000, 3
 
+# Called like ``busiest_keys``, by steps that can also use keys which were counted before.
+FindHot = Callable[[DataFrame, str, int, Callable[[str], Column]], DataFrame]
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark, by its own estimate, would broadcast the rows. Then no task can be overloaded by them."""
@@ -32,14 +35,19 @@ def hot_keys(rows: DataFrame, key: str, rows_per_part: int = ROWS_PER_PART) -> D
 
 
 def busiest_keys(
-    rows: DataFrame, key: str, rows_per_part: int = ROWS_PER_PART, key_of: Callable[[str], Column] = F.col
+    rows: DataFrame,
+    key: str,
+    rows_per_part: int = ROWS_PER_PART,
+    key_of: Callable[[str], Column] = F.col,
+    shuffles: int = 1,
 ) -> DataFrame:
     """Like ``hot_keys`` for the ``key_of`` each key, but may omit keys with under a quarter of an average task's rows.
 
     Counting every key shuffles nearly a row per link of a large table. Here the rows are first counted by hash
-    bucket, and only the keys in the fullest buckets are counted one by one.
+    bucket, and only the keys in the fullest buckets are counted one by one. Rows that hold the keys of several
+    ``shuffles`` get the buckets of all their tasks.
     """
-    tasks = rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+    tasks = shuffles * rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
     keys = rows.select(key, F.pmod(F.xxhash64(key), F.lit(BUCKETS_PER_TASK * tasks)).alias("_bucket"))
     fullest = keys.groupBy("_bucket").count().orderBy(F.desc("count"), "_bucket").limit(FULLEST_PER_TASK * tasks)
     candidates = keys.join(F.broadcast(fullest.drop("count")), "_bucket")
@@ -112,6 +120,7 @@ def sorted_lists(
     collect: Callable[[Column], Column] = F.collect_list,
     counted: DataFrame | None = None,
     key_of: Callable[[str], Column] = F.col,
+    find_hot: FindHot = busiest_keys,
 ) -> DataFrame:
     """Per ``key``, an ascending array of each of the ``values``, which must ascend with the text column ``order``.
 
@@ -126,7 +135,7 @@ def sorted_lists(
     lists = [listed(value).alias(name) for name, value in values.items()]
     if is_small(counted):
         return rows.groupBy(key).agg(*lists)
-    hot = F.broadcast(busiest_keys(counted, key, LONGEST_PLAIN_LIST, key_of))
+    hot = F.broadcast(find_hot(counted, key, LONGEST_PLAIN_LIST, key_of))
     ranges = rows.join(hot, key, "left_semi").groupBy(key, F.left(order, F.lit(RANGE_PREFIX))).agg(*lists)
     parts = union_all([rows.join(hot, key, "left_anti"), ranges.select(key, *values)])
     whole = (F.concat(listed(value), F.flatten(F.sort_array(F.collect_list(name)))) for name, value in values.items())

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync import scratch
-from reelsync.model import CATALOG_SCHEMAS, ENTITIES, FILM, LOG_SCHEMAS
-from reelsync.operators.cascade import affected_indexes, outdated_ids
+from reelsync.model import CATALOG_SCHEMAS, ENTITIES, ENTITY_TABLES, FILM, LOG_SCHEMAS, PERSON
+from reelsync.operators.busy import BusyIds
+from reelsync.operators.cascade import affected_indexes, outdated_ids, with_credits_of_changed
 from reelsync.operators.catalog import Catalog
-from reelsync.operators.documents import build_documents
+from reelsync.operators.documents import build_documents, build_films, links_of_films
 from reelsync.operators.relations import member_entity
-from reelsync.operators.sieves import sieved
+from reelsync.operators.sieves import sieved, with_suspicion
+from reelsync.operators.skew import is_small
 from reelsync.scratch import COMPRESSION, output_folder
 from reelsync.session import concurrently
 from reelsync.sources.indexes import IndexStore
@@ -34,25 +36,38 @@ class StreamingSync:
         self.open_snapshot = open_snapshot
         self.indexes = indexes
         self.edits = StoredTable(spark, f"{state_dir}/edits", LOG_SCHEMAS["catalog_change"], ["entity", "id"])
+        # Edits change no link, so one count serves all batches.
+        self._busy = BusyIds(open_snapshot)
 
     def apply(self, changes: DataFrame, label: str) -> None:
         # Repeated and outdated deliveries drop out here. The label gives a replayed batch the same edits again.
         fresh = self.edits.merge(changes.where(F.col("entity").isin(*ENTITIES)), "change_id", label=label)
         feeds = [row.entity for row in fresh.select("entity").distinct().collect()]
         snapshot = self.open_snapshot()
+        busy = None if snapshot.has_indexes else self._busy
+        near = with_credits_of_changed(snapshot, fresh) if PERSON in feeds else snapshot
 
         def upsert(index_name: str) -> None:
-            ids = outdated_ids(snapshot, fresh, feeds, index_name)
-            edits = self._edits_of_films(snapshot, ids) if index_name == FILM else fresh
-            self.indexes.upsert(index_name, build_documents(snapshot.edited(edits), index_name, ids))
+            ids = outdated_ids(near, fresh, feeds, index_name, busy)
+            if index_name == FILM:
+                links = links_of_films(snapshot.focused("film", ids), ids)
+                documents = build_films(snapshot.edited(self._edits_of_films(snapshot, ids, links)), ids, busy, links)
+            else:
+                # A person or genre is outdated only by its own edit, which replaces the snapshot's row.
+                edited = _emptied(near, ENTITY_TABLES[index_name]).edited(fresh)
+                documents = build_documents(edited, index_name, ids, busy)
+            self.indexes.upsert(index_name, documents)
 
         concurrently(self.spark, upsert, affected_indexes(feeds))
 
-    def _edits_of_films(self, snapshot: Catalog, films: DataFrame) -> DataFrame:
-        """The stored edits of these films and their members, and few others, so that no batch copies the history."""
-        members = sieved(snapshot.focused("film", films).links, ["film_id"], films)
-        used = films.select(F.lit(FILM).alias("entity"), "id").union(members.select(member_entity(), "member_id"))
-        return stage(sieved(self.edits.read(), ["entity", "id"], used))
+    def _edits_of_films(self, snapshot: Catalog, films: DataFrame, links: DataFrame) -> DataFrame:
+        """The stored edits that these films and their members need, so that no batch copies the whole history."""
+        if snapshot.has_indexes or is_small(films):
+            used = films.select(F.lit(FILM).alias("entity"), "id").union(links.select(member_entity(), "member_id"))
+            return stage(sieved(self.edits.read(), ["entity", "id"], used))
+        # Many films are joined with the names of all members anyway, so picking among those is not worth a scan.
+        edits = with_suspicion(self.edits.read(), ["id"], films, "_outdated")
+        return stage(edits.where(F.col("_outdated") | (F.col("entity") != FILM)).drop("_outdated"))
 
 
 def streaming_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,3 +78,7 @@ def streaming_sync(spark: SparkSession, data_dir: str, output_dir: str | None =
     sync = StreamingSync(spark, partial(read_catalog, spark, data_dir), indexes, folder)
     run_to_end(replay_log(spark, data_dir, "catalog_change", folder), sync.apply, folder)
     return indexes.read_all()
+
+
+def _emptied(catalog: Catalog, table: str) -> Catalog:
+    return catalog.overlaid(lambda name, rows: rows.limit(0) if name == table else rows)
