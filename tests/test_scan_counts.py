@@ -11,6 +11,7 @@ from reelsync.model import FILM, GENRE, LOG_SCHEMAS, PERSON
 from reelsync.operators.busy import BusyIds
 from reelsync.operators.documents import build_documents
 from reelsync.operators.relations import named_members
+from reelsync.plans.sync.runs import sync_restart_after_stop
 from reelsync.sources import parquet
 from reelsync.sources.indexes import IndexStore
 from reelsync.sources.parquet import read_catalog, read_table
@@ -92,3 +93,9 @@ def test_a_further_batch_of_edits_reads_the_credits_twice(spark, busy_dir, tmp_p
     assert_matches_sql(indexes.read_all(), busy_dir, statement("streaming_sync"))
     assert scans_of("film_actor") - credits <= 2
     assert scans_of("person") - persons <= 2
+
+
+def test_a_stopped_and_a_restarted_run_each_count_hot_keys_once(spark, busy_dir, scans_of):
+    assert_matches_sql(sync_restart_after_stop(spark, busy_dir), busy_dir, statement("sync_restart_after_stop"))
+    # Per run: two scans to count, one to cascade, and for films and persons one each for short and for long lists.
+    assert scans_of("film_actor") <= 2 * 7
