@@ -11,7 +11,9 @@ from reelsync.model import FILM, GENRE, LOG_SCHEMAS, PERSON
 from reelsync.operators.busy import BusyIds
 from reelsync.operators.documents import build_documents
 from reelsync.operators.relations import named_members
+from reelsync.plans.sync.runner import Sync
 from reelsync.plans.sync.runs import sync_restart_after_stop
+from reelsync.settings import SyncSettings
 from reelsync.sources import parquet
 from reelsync.sources.indexes import IndexStore
 from reelsync.sources.parquet import read_catalog, read_table
@@ -99,3 +101,11 @@ def test_a_stopped_and_a_restarted_run_each_count_hot_keys_once(spark, busy_dir,
     assert_matches_sql(sync_restart_after_stop(spark, busy_dir), busy_dir, statement("sync_restart_after_stop"))
     # Per run: two scans to count, one to cascade, and for films and persons one each for short and for long lists.
     assert scans_of("film_actor") <= 2 * 7
+
+
+def test_a_rebuild_counts_hot_keys_once_for_all_indexes(spark, busy_dir, tmp_path, scans_of):
+    sync = Sync(spark, SyncSettings.under(str(tmp_path), busy_dir))
+    sync.rebuild()
+    assert_matches_sql(sync.indexes.read_all(), busy_dir, statement("all_documents"))
+    # Two scans to count, and for films and persons one each for short and for long lists.
+    assert scans_of("film_actor") <= 6
